@@ -1,0 +1,78 @@
+"""An Avro record schema flattened into the list of slots that its binary form consists of.
+
+Layouts are plain data. They are joined to records like any lookup value, so one plan serves every
+schema and a new version needs no code. Supported are the types that event schemas use: records,
+string, int, long, boolean, unions of null with one of those, and defaults.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from typing import Any
+
+# A record's values by path: "" is the record itself, ".repo.name" a nested field.
+CELLS = "map<string, struct<kind: string, text: string>>"
+LAYOUT = f"""array<struct<
+    path: string, parent: string, type: string, null_branch: int, default: {CELLS}>>"""
+ROOT = ""
+
+_PRIMITIVES = ("string", "int", "long", "boolean")
+
+
+class UnsupportedSchema(ValueError):
+    """The schema uses a part of Avro that event schemas do not."""
+
+
+def layout_of(schema_json: str) -> list[dict[str, Any]]:
+    """The slots of a record schema in wire order; an optional field is preceded by its union."""
+    schema = json.loads(schema_json)
+    if not isinstance(schema, dict) or schema.get("type") != "record":
+        raise UnsupportedSchema("an event schema must be a record")
+    return list(_record_slots(schema, ROOT, {}))
+
+
+def _record_slots(record: dict, parent: str, finished: dict[str, dict]) -> Iterator[dict]:
+    for field in record["fields"]:
+        path, declared = f"{parent}.{field['name']}", field["type"]
+        slot = {"path": path, "parent": parent}
+        if "default" in field:
+            slot["default"] = dict(_default_cells(path, field["default"]))
+        if isinstance(declared, list):
+            branches = [_resolved(branch, finished) for branch in declared]
+            if len(branches) != 2 or "null" not in branches:
+                raise UnsupportedSchema(f"{path}: only unions of null with one type are supported")
+            slot["null_branch"] = branches.index("null")
+            yield {**slot, "type": "union"}
+            declared = branches[1 - slot["null_branch"]]
+
+        declared = _resolved(declared, finished)
+        if isinstance(declared, dict):
+            yield {**slot, "type": "record"}
+            yield from _record_slots(declared, path, finished)
+        elif declared in _PRIMITIVES:
+            yield {**slot, "type": declared}
+        else:
+            raise UnsupportedSchema(f"{path}: type {declared!r} is not supported")
+    finished[record["name"].rpartition(".")[2]] = record
+
+
+def _resolved(declared: Any, finished: dict[str, dict]) -> Any:
+    """A record definition or the bare name of a type."""
+    if isinstance(declared, dict):
+        return declared if declared["type"] == "record" else _resolved(declared["type"], finished)
+    return finished.get(str(declared).rpartition(".")[2], declared)
+
+
+def _default_cells(path: str, value: Any) -> Iterator[tuple[str, dict]]:
+    if isinstance(value, dict):
+        yield path, {"kind": "object"}
+        for name, inner in value.items():
+            yield from _default_cells(f"{path}.{name}", inner)
+    elif value is None:
+        yield path, {"kind": "null"}
+    elif isinstance(value, str):
+        yield path, {"kind": "string", "text": value}
+    else:
+        kind = "boolean" if isinstance(value, bool) else "number"
+        yield path, {"kind": kind, "text": json.dumps(value)}

@@ -1,0 +1,64 @@
+"""Scoring texts with a table of word valences."""
+
+from __future__ import annotations
+
+import json
+import zlib
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from feedmill.functions import sentiment
+from feedmill.functions.columns import computed_once
+from feedmill.operators.joins import lookup
+
+# Lexicons up to this many words travel with the plan; larger ones are joined.
+INLINE_LIMIT = 50_000
+
+Scoring = Callable[[Column, sentiment.Valence], Column]
+
+
+class Lexicon:
+    """A table of `token, valence`, with each token once."""
+
+    def __init__(self, entries: DataFrame, inline_limit: int = INLINE_LIMIT) -> None:
+        self._entries = entries.select("token", "valence")
+        first = self._entries.take(inline_limit + 1)
+        self._inline = _hashed_lookup(first) if len(first) <= inline_limit else None
+
+    def score(self, rows: DataFrame, scoring: Scoring = sentiment.plain_score) -> DataFrame:
+        """Add the `compound` score and the `sentiment` label of each row's `message`."""
+        source, valence = (rows, self._inline) if self._inline else self._joined(rows)
+        scored = source.withColumn("compound", computed_once(scoring(F.col("message"), valence)))
+        return scored.select(
+            *rows.columns, "compound", sentiment.label(F.col("compound")).alias("sentiment")
+        )
+
+    def _joined(self, rows: DataFrame) -> tuple[DataFrame, sentiment.Valence]:
+        """Attach to each row the valences of its own words; equal messages are looked up once."""
+        keyed = rows.withColumn("_digest", F.unhex(F.sha2(F.coalesce("message", F.lit("")), 256)))
+        tokens = keyed.select("_digest", F.explode(sentiment.words("message")).alias("token"))
+        known = (
+            lookup(tokens.distinct(), self._entries, "token")
+            .groupBy("_digest")
+            .agg(F.map_from_entries(F.collect_list(F.struct("token", "valence"))).alias("_known"))
+        )
+        return (
+            lookup(keyed, known, "_digest", "left"),
+            lambda word: F.coalesce(F.col("_known")[word], F.lit(0.0)),
+        )
+
+
+def _hashed_lookup(entries: list[Row]) -> sentiment.Valence:
+    """Spark searches a map entry by entry, so spread the words over many tiny maps by checksum."""
+    buckets: list[dict[str, float]] = [{} for _ in range(len(entries) // 2 + 1)]
+    for token, valence in entries:
+        buckets[zlib.crc32(token.encode()) % len(buckets)][token] = valence
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+
+    def valence_of(word: Column) -> Column:
+        bucket = F.get(table, (F.crc32(word.cast("binary")) % len(buckets)).cast("int"))
+        return F.coalesce(bucket[word], F.lit(0.0))
+
+    return valence_of

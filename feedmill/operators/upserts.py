@@ -1,0 +1,104 @@
+"""Bringing stored tables up to date from a batch, reading and rewriting as little as possible."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedmill.operators.joins import having_key
+from feedmill.sinks.scratch import cached
+from feedmill.sinks.table import Batch, Table, partitions_in
+
+# Ids of this length and longer share one range when stored rows are pruned.
+_LONG_ID = 40
+
+
+def append_new_records(
+    table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch | None = None
+) -> None:
+    """Append the rows of records that are not stored yet, each once.
+
+    Copies of a record are equal, so only stored rows of the same dates and `ingest_ts` span are
+    compared, however long the history.
+    """
+    if table.has(batch):
+        return
+    if not table.partitions:
+        table.append(rows.distinct(), batch)
+        return
+    with cached(rows.distinct()) as fresh:
+        arrival = F.unix_micros("ingest_ts")
+        first, last = fresh.agg(F.min(arrival), F.max(arrival)).first()
+        span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last)]
+        nearby = table.read(partitions_in(fresh)).where(F.col("ingest_ts").between(*span))
+        table.append(fresh.join(nearby, list(identity), "left_anti").select(*rows.columns), batch)
+
+
+def upsert_by_id(
+    table: Table, events: DataFrame, precedence: Column, batch: Batch | None = None
+) -> None:
+    """Store events with distinct ids; one replaces the stored copy if its `precedence` is lower.
+
+    New ids are appended. Only dates that lose a row are rewritten.
+    """
+    if table.has(batch):
+        return
+    if not table.partitions:
+        table.append(events, batch)
+        return
+    with cached(events):
+        rivals = table.read().where(_id_ranges(events))
+        rivals = rivals.select("id", precedence.alias("_rival"), F.col("date").alias("_rival_date"))
+        wins = F.isnull("_rival") | (precedence < F.col("_rival"))
+        with cached(events.join(rivals, "id", "left").where(wins)) as winners:
+            replacing = winners.where(F.isnotnull("_rival"))
+            rows = winners.select(*events.columns)
+            if dates := partitions_in(replacing, "_rival_date"):
+                survivors = table.read(dates).join(replacing, "id", "left_anti")
+                table.replace(rows.unionByName(survivors), dates, batch)
+            else:
+                table.append(rows, batch)
+
+
+def refresh_view(
+    view: Table,
+    source: Table,
+    derive: Callable[[DataFrame], DataFrame],
+    scope: Sequence[str],
+    reads_next_day: bool = False,
+) -> None:
+    """Keep `view` equal to `derive(source)` by recomputing only the groups that gained rows.
+
+    `source` is only appended to and both are partitioned alike. `derive` treats each group of the
+    `scope` columns on its own, within a partition or, if it `reads_next_day`, within two.
+    """
+    changes = source.changes_for(view)
+    if not changes:
+        return
+    stale = needed = changes.partitions
+    if reads_next_day:
+        successive = list(pairwise(sorted(source.partitions)))
+        stale = stale | {date for date, following in successive if following in stale}
+        needed = stale | {following for date, following in successive if date in stale}
+
+    if view.last_batch(changes.batch.writer) is None:
+        rows = derive(source.read(needed))
+    else:
+        rows = derive(having_key(source.read(needed), changes.rows, scope))
+        if needed != stale:
+            rows = rows.where(F.col("date").cast("string").isin(*stale))
+        rows = rows.unionByName(having_key(view.read(stale), changes.rows, scope, wanted=False))
+    view.replace(rows, stale, changes.batch)
+    view.drop_own_replaced()
+
+
+def _id_ranges(events: DataFrame) -> Column:
+    """A filter that all these ids pass. Ids rise with time, so Parquet skips most of the history."""
+    length = F.least(F.length("id"), F.lit(_LONG_ID))
+    ranges = events.groupBy(length).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    within = [F.col("id").between(row.low, row.high) for row in ranges.collect()]
+    return reduce(lambda left, right: left | right, within, F.lit(False))

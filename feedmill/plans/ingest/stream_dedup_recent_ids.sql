@@ -1,0 +1,2 @@
+-- Holds when the table fits into one micro-batch, so that no id is forgotten in between.
+SELECT DISTINCT id FROM repo_events WHERE id != ''

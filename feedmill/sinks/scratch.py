@@ -1,0 +1,54 @@
+"""Intermediate results that survive the loss of executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path below the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+    Only a session on a single machine may leave that setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmill-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back.
+
+    This cuts their lineage, and gives Spark their true size for choosing join strategies.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and also return one aggregate of the rows as they were stored."""
+    stored = materialize(rows)
+    return stored, stored.agg(measure).collect()[0][0]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory or on disk while several outputs are written from them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
