@@ -18,7 +18,7 @@ from feedmill.operators.ranking import top_per_group
 from feedmill.sinks.scratch import materialize
 
 # The holders of a common token are compared in slices of about this many.
-_SLICE_SIZE = 512
+SLICE_SIZE = 512
 
 
 def overlapping_pairs(holdings: DataFrame, min_shared: int, tolerance: int = 0) -> DataFrame:
@@ -42,7 +42,7 @@ def overlapping_pairs(holdings: DataFrame, min_shared: int, tolerance: int = 0)
 def _matches(offered: DataFrame, tolerance: int) -> DataFrame:
     """Join holders of a token within the same or the next cell of `at`, slice by slice."""
     cells = offered.select("item", "token", "at", floor_div(F.col("at"), tolerance + 1).alias("cell"))
-    crowds = cells.groupBy("token", "cell").agg(F.ceil(F.count("*") / _SLICE_SIZE).alias("slices"))
+    crowds = cells.groupBy("token", "cell").agg(F.ceil(F.count("*") / SLICE_SIZE).alias("slices"))
     reach = [F.col("cell"), F.col("cell") + 1] if tolerance else [F.col("cell")]
 
     hosts = lookup(cells, crowds, ["token", "cell"]).select(

@@ -43,7 +43,7 @@ def upsert_by_id(
 ) -> None:
     """Store events with distinct ids; one replaces the stored copy if its `precedence` is lower.
 
-    New ids are appended. Only dates that lose a row are rewritten.
+    New ids are appended. Only the dates of replaced events are rewritten.
     """
     if table.has(batch):
         return
@@ -55,13 +55,15 @@ def upsert_by_id(
         rivals = rivals.select("id", precedence.alias("_rival"), F.col("date").alias("_rival_date"))
         wins = F.isnull("_rival") | (precedence < F.col("_rival"))
         with cached(events.join(rivals, "id", "left").where(wins)) as winners:
-            replacing = winners.where(F.isnotnull("_rival"))
-            rows = winners.select(*events.columns)
-            if dates := partitions_in(replacing, "_rival_date"):
-                survivors = table.read(dates).join(replacing, "id", "left_anti")
-                table.replace(rows.unionByName(survivors), dates, batch)
+            new = winners.where(F.isnull("_rival")).select(*events.columns)
+            better = winners.where(F.isnotnull("_rival"))
+            dates = partitions_in(better.select(F.explode(F.array("date", "_rival_date")).alias("date")))
+            if dates:
+                survivors = table.read(dates).join(better, "id", "left_anti")
+                corrected = better.select(*events.columns).unionByName(survivors)
+                table.replace(corrected, dates, batch, also_append=new)
             else:
-                table.append(rows, batch)
+                table.append(new, batch)
 
 
 def refresh_view(

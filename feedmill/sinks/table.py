@@ -27,12 +27,12 @@ from pyspark.sql.types import StructType
 
 from feedmill.sinks.files import Folder
 
-VERSIONS = "_versions"
 # This many pieces of like age in one partition are folded into one.
 FOLD_AT = 16
 # How long readers get to finish with a piece after it has been replaced.
 GRACE_SECONDS = 3600
 
+_VERSIONS = "_versions"
 _PIECE = "piece"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -63,7 +63,9 @@ class _Version:
     partition_by: str | None = None
     merge: dict[str, str] = field(default_factory=dict)
     times_folded: dict[str, int] = field(default_factory=dict)
-    added: list[str] = field(default_factory=list)
+    # What this version did: pieces with new rows, other pieces, and partitions that lost rows.
+    appended: list[str] = field(default_factory=list)
+    replacements: list[str] = field(default_factory=list)
     rewritten: list[Partition] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
@@ -99,6 +101,11 @@ class Table:
         version = cls(spark, path)._written()
         return cls(spark, path, version.partition_by, version.merge)
 
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether the path holds such a table, as opposed to plain Parquet."""
+        return Folder(spark, path).exists(_VERSIONS)
+
     @property
     def path(self) -> str:
         """The table's folder."""
@@ -128,7 +135,8 @@ class Table:
     ) -> None:
         """Add rows. With `order`, they stay in their tasks and each file is sorted that way."""
         if not self.has(batch):
-            self._commit(rows, self._write(rows, order), batch=batch)
+            pieces = self._write(rows, order)
+            self._commit(rows, pieces, batch=batch, appended=pieces)
             self._fold_crowded()
 
     def replace(
@@ -136,6 +144,7 @@ class Table:
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
         batch: Batch | None = None,
+        also_append: DataFrame | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Drop the given partitions, or all, and add the rows, in one step.
@@ -144,17 +153,31 @@ class Table:
         """
         if self.has(batch):
             return
-        rewritten = self.partitions if partitions is None else set(partitions)
-        pieces = self._write(rows)
+        rewritten = list(self.partitions if partitions is None else partitions)
+        replacements = self._write(rows)
+        appended = [] if also_append is None else self._write(also_append)
         if check:
-            check(self._scan(rows.schema, pieces))
-        self._commit(rows, pieces, self._latest().pieces(rewritten), rewritten, batch)
+            check(self._scan(rows.schema, replacements))
+        self._commit(
+            rows,
+            replacements + appended,
+            dropped=self._latest().pieces(rewritten),
+            batch=batch,
+            appended=appended,
+            replacements=replacements,
+            rewritten=rewritten,
+        )
 
     def version_stream(self, max_versions: int = 1000) -> DataFrame:
         """A stream with the `number` of every version, for jobs that follow this table."""
-        self._folder.make(VERSIONS)
+        self._folder.make(_VERSIONS)
         reader = self.spark.readStream.schema("number bigint")
-        return reader.option("maxFilesPerTrigger", max_versions).json(f"{self.path}/{VERSIONS}")
+        return reader.option("maxFilesPerTrigger", max_versions).json(f"{self.path}/{_VERSIONS}")
+
+    def appended_in(self, numbers: Collection[int]) -> DataFrame:
+        """The rows that these versions appended; corrections of older rows are not among them."""
+        pieces = [piece for number in numbers for piece in self._load(number).appended]
+        return self._rows(self._written(), pieces)
 
     def changes_for(self, follower: Table, up_to: int | None = None) -> Changes | None:
         """What `follower` has not seen yet; it notes them as seen by writing with their batch."""
@@ -165,7 +188,8 @@ class Table:
             return None
         last = versions[-1]
         rewritten = {partition for version in versions for partition in version.rewritten}
-        added = [p for version in versions for p in version.added if _partition(p) not in rewritten]
+        written = [piece for version in versions for piece in version.appended + version.replacements]
+        added = [piece for piece in written if _partition(piece) not in rewritten]
         return Changes(
             rows=self._rows(last, added + last.pieces(rewritten)),
             partitions=rewritten | {_partition(piece) for piece in added},
@@ -206,9 +230,9 @@ class Table:
         rows: DataFrame,
         pieces: list[str],
         dropped: Collection[str] = (),
-        rewritten: Collection[Partition] = (),
         batch: Batch | None = None,
         times_folded: int = 0,
+        **deeds: list,
     ) -> None:
         before, gone = self._latest(), set(dropped)
         kept = {piece: times for piece, times in before.times_folded.items() if piece not in gone}
@@ -219,9 +243,8 @@ class Table:
             partition_by=self.partition_by,
             merge=self._merge,
             times_folded=kept | dict.fromkeys(pieces, times_folded),
-            added=[] if times_folded else pieces,
-            rewritten=list(rewritten),
             last_batches=before.last_batches | dict([batch] if batch else []),
+            **deeds,
         )
         self._folder.create_text(_version_file(version.number), [json.dumps(asdict(version))])
         self._known = version
@@ -280,7 +303,7 @@ def partitions_in(rows: DataFrame, column: str = "date") -> set[Partition]:
 
 
 def _version_file(number: int) -> str:
-    return f"{VERSIONS}/{number}.json"
+    return f"{_VERSIONS}/{number}.json"
 
 
 def _partition(piece: str) -> Partition:

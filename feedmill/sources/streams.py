@@ -16,6 +16,9 @@ from feedmill.sources.tables import table_path
 
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
+# Session setting that bounds the micro-batches of the ready-made queries.
+MAX_FILES_SETTING = "spark.feedmill.maxFilesPerBatch"
+
 _FIRST_START = "first_start_millis"
 
 
@@ -30,6 +33,11 @@ class Intake:
     max_files: int | None = None
     max_records: int = 50_000_000
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Intake:
+        """The default bounds, or the number of files that the session's setting asks for."""
+        return cls(max_files=int(spark.conf.get(MAX_FILES_SETTING, "0")) or None)
+
     @property
     def file_options(self) -> dict[str, int]:
         """The bound as options of Spark's file source."""
@@ -58,7 +66,7 @@ def stream_parquet(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], Intake.of(spark))
 
 
 def stream_records(

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import schemas
-from feedmill.sinks.files import Folder
-from feedmill.sinks.table import VERSIONS, Table
+from feedmill.sinks.table import Table
 from feedmill.sources import kafka
 
 
@@ -26,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Any Parquet file or folder with its own schema, including the tables that jobs write."""
-    if Folder(spark, path).exists(VERSIONS):
+    if Table.is_at(spark, path):
         return Table.open(spark, path).read()
     return spark.read.parquet(path)
 

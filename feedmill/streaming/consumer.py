@@ -13,12 +13,12 @@ from feedmill.operators.lexicon import Lexicon
 from feedmill.operators.metrics import standard_metrics
 from feedmill.operators.polls import good_pages, page_elements
 from feedmill.operators.tracing import spans
-from feedmill.sinks.table import Batch, Changes, Table
+from feedmill.sinks.table import Batch, Table
 from feedmill.sinks.topics import TopicFolder
 from feedmill.streaming.ingest import EventLog, PublishedFeedIngest
 from feedmill.streaming.metrics import MetricFolder, TopRepos
 from feedmill.streaming.producer import publish_elements
-from feedmill.streaming.runner import Job, batch_job, changes_job, follower_job
+from feedmill.streaming.runner import Job, batch_job, follower_job
 
 
 class MetricsConsumer:
@@ -65,16 +65,11 @@ class FeedToTopRepos:
 
     def stages(self, polls: DataFrame) -> list[list[Job]]:
         """The jobs to run on a stream of polls."""
-        events, counts = self.ingest.events, self._top.counts
-
-        def ingest(changes: Changes) -> None:
-            self.ingest.process(changes.rows, changes.batch)
-
         return [
             [batch_job("topics", polls, self._publish)],
-            [changes_job("events", self.records.table, events, ingest)],
-            [counts.following(events)],
-            [batch_job("top_repos_1h", counts.table.version_stream(), lambda *_: self._top.rank())],
+            [batch_job("events", self.records.table, self.ingest.process)],
+            [self._top.counts.following(self.ingest.events)],
+            [batch_job("top_repos_1h", self._top.counts.table, lambda *_: self._top.rank())],
         ]
 
     def read(self) -> DataFrame:

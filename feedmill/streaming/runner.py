@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmill.sinks.table import Batch, Changes, Table
+from feedmill.sinks.table import Batch, Table
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _WATCH_SECONDS = 1
@@ -38,40 +37,38 @@ class View(Protocol):
         """The result so far."""
 
 
-def batch_job(name: str, stream: DataFrame, process: Callable[[DataFrame, Batch], None]) -> Job:
-    """Hand each micro-batch to `process`, identified so that a replay can be recognised."""
+def batch_job(
+    name: str, source: DataFrame | Table, process: Callable[[DataFrame, Batch], None]
+) -> Job:
+    """Hand each micro-batch to `process`, identified so that a replay can be recognised.
+
+    The source is a streaming DataFrame, or a table whose appended rows form the stream.
+    """
 
     def handle(rows: DataFrame, number: int) -> None:
         # The query id lasts as long as the checkpoint, and so as long as the numbering.
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        if isinstance(source, Table):
+            rows = source.appended_in(_version_numbers(rows))
         process(rows, Batch(query_id or name, number))
 
+    stream = source.version_stream() if isinstance(source, Table) else source
     return Job(name, stream.writeStream.foreachBatch(handle))
 
 
-def changes_job(name: str, source: Table, target: Table, apply: Callable[[Changes], None]) -> Job:
-    """Stream the versions of `source`; `apply` must write their changes to `target`."""
-
-    def handle(versions: DataFrame, _: int) -> None:
-        newest = versions.orderBy(F.desc("number")).first()
-        if newest and (changes := source.changes_for(target, newest.number)):
-            apply(changes)
-
-    return Job(name, source.version_stream().writeStream.foreachBatch(handle))
-
-
 def follower_job(
     name: str, source: Table, target: Table, derive: Callable[[DataFrame], DataFrame]
 ) -> Job:
-    """Follow a table: append `derive` of its new rows, and redo the dates that it rewrote."""
+    """Follow a table with its corrections: append `derive` of new rows, and redo rewritten dates."""
 
-    def apply(changes: Changes) -> None:
-        if changes.rewritten:
+    def handle(versions: DataFrame, _: int) -> None:
+        changes = source.changes_for(target, max(_version_numbers(versions), default=None))
+        if changes and changes.rewritten:
             target.replace(derive(changes.rows), changes.rewritten, changes.batch)
-        else:
+        elif changes:
             target.append(derive(changes.rows), changes.batch)
 
-    return changes_job(name, source, target, apply)
+    return Job(name, source.version_stream().writeStream.foreachBatch(handle))
 
 
 def parquet_job(name: str, stream: DataFrame, path: str) -> Job:
@@ -136,3 +133,8 @@ class Runner:
                     fresh.append({**json.loads(progress.json), "name": name})
         if fresh:
             self.on_progress(fresh)
+
+
+def _version_numbers(versions: DataFrame) -> list[int]:
+    """A micro-batch of `Table.version_stream`, which bounds its length."""
+    return [row.number for row in versions.collect()]

@@ -1,0 +1,84 @@
+"""A plain, slow Avro codec written from the specification, to check the Spark expressions with."""
+
+from __future__ import annotations
+
+import io
+
+_BITS = {"int": 32, "long": 64}
+
+
+def encode(schema, value) -> bytes:
+    """Raises ValueError if the value does not match the schema."""
+    if isinstance(schema, list):
+        branch = next(n for n, choice in enumerate(schema) if (choice == "null") == (value is None))
+        return _varint(branch) + (b"" if value is None else encode(schema[branch], value))
+    if isinstance(schema, dict) and isinstance(value, dict):
+        if any(f["name"] not in value and "default" not in f for f in schema["fields"]):
+            raise ValueError("a field without default is absent")
+        return b"".join(encode(f["type"], value.get(f["name"], f.get("default"))) for f in schema["fields"])
+    if schema == "string" and isinstance(value, str):
+        return _varint(len(value.encode())) + value.encode()
+    if schema == "boolean" and isinstance(value, bool):
+        return bytes([value])
+    if schema in ("int", "long") and type(value) is int:
+        return _varint(_in_range(value, schema))
+    raise ValueError(f"{value!r} is no {schema}")
+
+
+def decode(schema, body: bytes):
+    """Raises ValueError unless the body begins with a complete value."""
+    return _read(schema, io.BytesIO(body))
+
+
+def frame(schema_id: int, body: bytes) -> bytes:
+    return b"\x00" + schema_id.to_bytes(4, "big") + body
+
+
+def _read(schema, stream: io.BytesIO):
+    if isinstance(schema, dict):
+        return {field["name"]: _read(field["type"], stream) for field in schema["fields"]}
+    if schema == "null":
+        return None
+    if schema == "boolean":
+        return _choose([False, True], _take(stream, 1)[0])
+    number = _read_varint(stream)
+    if isinstance(schema, list):
+        return _read(_choose(schema, number), stream)
+    return _take(stream, _in_range(number, "int")).decode() if schema == "string" else _in_range(number, schema)
+
+
+def _choose(choices: list, index: int):
+    if not 0 <= index < len(choices):
+        raise ValueError("no such branch")
+    return choices[index]
+
+
+def _take(stream: io.BytesIO, length: int) -> bytes:
+    data = stream.read(max(length, 0))
+    if len(data) != length:
+        raise ValueError("cut off")
+    return data
+
+
+def _in_range(number: int, kind: str) -> int:
+    if not -(2 ** (_BITS[kind] - 1)) <= number < 2 ** (_BITS[kind] - 1):
+        raise ValueError("out of range")
+    return number
+
+
+def _varint(number: int) -> bytes:
+    rest, out = 2 * number if number >= 0 else -2 * number - 1, bytearray()
+    while rest > 127:
+        rest, low = divmod(rest, 128)
+        out.append(low + 128)
+    return bytes([*out, rest])
+
+
+def _read_varint(stream: io.BytesIO) -> int:
+    zigzag = 0
+    for position in range(10):
+        byte = _take(stream, 1)[0]
+        zigzag += byte % 128 * 128**position
+        if byte < 128:
+            return zigzag // 2 if zigzag % 2 == 0 else -(zigzag + 1) // 2
+    raise ValueError("varint too long")
