@@ -10,8 +10,9 @@ from feedmill.functions.columns import computed_once, or_zero
 from feedmill.functions.times import period_index, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.ordered import as_of, highest, neighbours
+from feedmill.operators.partitioning import spread
 from feedmill.operators.records import distinct_records, read_dead_letters
-from feedmill.schemas import PARTITION_KEY, PAYLOAD_FIELDS
+from feedmill.schemas import PARTITION_KEY, PAYLOAD_FIELDS, RECORD_KEY
 
 PEAK_SECONDS = 30
 UNREADABLE = "unreadable"
@@ -101,15 +102,11 @@ def dead_letter_summary(records: DataFrame, topics: Topics = DEFAULT_TOPICS) ->
 
 def payload_field_census(records: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """Which payload fields occur on which topic, as which JSON kind, and from when to when."""
-    payload = json_text.member_object(json_text.utf8_text("msg_value"), "payload")
-    payloads = records.where(topics.is_event_topic()).withColumn("payload", computed_once(payload))
-    fields = F.transform(
-        json_text.object_members(F.col("payload")),
-        lambda m: F.struct(m["key"].alias("field_name"), m["value"]["kind"].alias("json_kind")),
-    )
+    fields = json_text.member_kinds(json_text.utf8_text("msg_value"), "payload")
+    described = spread(records.where(topics.is_event_topic()), *RECORD_KEY).withColumn("fields", computed_once(fields))
     return (
-        distinct_records(payloads.withColumn("fields", computed_once(fields)), "ingest_ts", "fields")
-        .select("topic", "ingest_ts", F.inline("fields"))
+        distinct_records(described, "ingest_ts", "fields")
+        .select("topic", "ingest_ts", F.inline("fields").alias("field_name", "json_kind"))
         .groupBy("topic", "field_name", "json_kind")
         .agg(
             F.count("*").alias("records"),

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_text
-from feedmill.functions.columns import computed_once, let, or_zero
+from feedmill.functions.columns import computed_once, or_zero
 from feedmill.functions.times import HOUR, period_start
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
+from feedmill.operators.partitioning import spread
 from feedmill.operators.polls import (
     HTTP_OK,
     POLL_COLUMNS,
@@ -21,6 +22,7 @@ from feedmill.operators.polls import (
     with_marks,
 )
 from feedmill.operators.records import distinct_records
+from feedmill.schemas import RECORD_KEY
 from feedmill.sinks.scratch import materialize
 
 HTTP_NOT_MODIFIED = 304
@@ -35,7 +37,8 @@ def poll_health(polls: DataFrame) -> DataFrame:
     status, remaining = F.col("http_status"), header_number("rate_remaining")
     wait = F.greatest(header_number("rate_reset") - F.unix_seconds("polled_at") + 1, F.lit(0))
     return (
-        polls.withColumn("good", is_good_poll())
+        spread(polls, "poll_id")
+        .withColumn("good", is_good_poll())
         .groupBy("poller_id", period_start("polled_at", HOUR).alias("window_start"))
         .agg(
             F.count("*").alias("polls"),
@@ -76,18 +79,10 @@ def delivery_reconciliation(
     polls: DataFrame, records: DataFrame, topics: Topics = DEFAULT_TOPICS
 ) -> DataFrame:
     """The fate of every polled id: delivered, dead_lettered, pending or missing."""
-    text = json_text.utf8_text("msg_value")
-
-    def id_at(fields: str, *path: str) -> Column:
-        def pick(parsed: Column) -> Column:
-            holder = parsed[path[0]] if path else parsed
-            return F.when(json_text.fits(parsed), holder["id"])
-
-        return let(json_text.parse_object(text, fields), pick)
-
-    dead = topics.is_dead_letter()
-    sent_id = F.when(dead, id_at("original struct<id: string>", "original")).otherwise(id_at("id string"))
-    sent = records.where(dead | topics.is_event_topic()).withColumn("id", computed_once(sent_id))
+    text, dead = json_text.utf8_text("msg_value"), topics.is_dead_letter()
+    original = json_text.member(text, "original", "struct<id: string>")
+    sent_id = F.when(dead, original["id"]).otherwise(json_text.member(text, "id", "string"))
+    sent = spread(records.where(dead | topics.is_event_topic()), *RECORD_KEY).withColumn("id", computed_once(sent_id))
     sent = distinct_records(sent, "id").select("id", dead.alias("dead"))
     polled = with_id_and_type(page_elements(good_pages(polls))).select("id", "polled_at")
 

@@ -30,8 +30,10 @@ from feedmill.jobs.delivery import bounded_delivery_check
 from feedmill.operators.lexicon import Lexicon
 from feedmill.plans.catalog import all_queries
 from feedmill.schemas import PUSH
+from feedmill.sinks.parquet import write_parquet
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import open_topics
+from feedmill.sinks.totals import read_combined
 from feedmill.sources.registry import bundled_push_schema, register
 from feedmill.sources.synthetic import synthetic_pushes
 from feedmill.sources.tables import read_parquet, read_records
@@ -163,7 +165,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Add late events to a table of hourly repository counts, which a first run creates."""
     counts, events = Table(spark, args.table), read_parquet(spark, args.parquet)
-    if not counts.partitions:
+    if counts.is_new():
         counts.append(archive.hourly_counts(events, late=False))
     archive.backfill(counts, events)
 
@@ -176,16 +178,17 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add(TABLE, required("--output", "new folder"))
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Copy a table's current rows to plain Parquet, for tools that do not read its versions."""
-    table = Table.open(spark, args.table)
-    table.read().write.parquet(args.output, partitionBy=table.partition_by)
+    """Copy a table's current rows to plain Parquet, with one folder per partition."""
+    table = _existing_table(spark, args.table)
+    write_parquet(read_combined(table), args.output, table.partition_by)
 
 
 @COMMANDS.add(TABLE)
-def unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a table's current version does not use; nothing is deleted."""
-    for path in Table.open(spark, args.table).unused_folders():
-        print(path)
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the batch folders that hold none of a table's current rows; nothing is deleted."""
+    table = _existing_table(spark, args.table)
+    for name in table.superseded_batches():
+        print(f"{table.path}/{name}")
 
 
 @COMMANDS.add(optional("--count", "number of events", type=int, default=5), RESULT)
@@ -202,3 +205,10 @@ def synthesize(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
     emit(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _existing_table(spark: SparkSession, path: str) -> Table:
+    table = Table.find(spark, path)
+    if not table:
+        raise SystemExit(f"no job has written a table to {path}")
+    return table

@@ -62,7 +62,7 @@ def topics_of(args: Namespace) -> Topics:
 def registry_at(spark: SparkSession, path: str) -> Registry:
     """The schemas in a folder of schema files, or else in a table."""
     files = Registry.from_folder(spark, path)
-    return files if files.schemas else Registry.from_table(read_parquet(spark, path))
+    return files if files.entries else Registry.from_table(read_parquet(spark, path))
 
 
 def emit(rows: DataFrame, args: Namespace) -> None:

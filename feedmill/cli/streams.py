@@ -43,7 +43,7 @@ from feedmill.streaming.metrics import HeavyRepos, MetricFolder, Throughput, Top
 from feedmill.streaming.producer import FeedPublisher
 from feedmill.streaming.progress import ProgressLog, counting_rejects
 from feedmill.streaming.resume import Backlog
-from feedmill.streaming.runner import Job, Runner, View, batch_job, parquet_job
+from feedmill.streaming.runner import Job, Runner, View, parquet_job
 from feedmill.streaming.watchlists import WatchlistDigest
 
 COMMANDS = Commands()
@@ -179,11 +179,11 @@ def closed_windows(spark: SparkSession, args: Namespace) -> None:
 )
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep a metric, serving table or alert table up to date from flat events."""
-    if Table.is_at(spark, args.events):
-        events = Table(spark, args.events)
+    if table := Table.find(spark, args.events):
+        events = streams.stream_added_rows(table, schemas.EVENTS, _intake(args))
     else:
         events = streams.stream_parquet(spark, args.events, schemas.EVENTS, _intake(args))
-    _run(spark, args, [batch_job(args.view, events, _view(spark, args).process)])
+    _run(spark, args, [_view(spark, args).job(args.view, events)])
 
 
 @COMMANDS.add(
@@ -233,7 +233,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _consume(spark: SparkSession, args: Namespace, view: View) -> None:
-    _run(spark, args, [batch_job(args.run.__name__, _records(spark, args), view.process)])
+    _run(spark, args, [view.job(args.run.__name__, _records(spark, args))])
 
 
 def _run(spark: SparkSession, args: Namespace, *stages: Sequence[Job]) -> None:

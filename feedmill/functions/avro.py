@@ -1,26 +1,33 @@
-"""Avro bodies and registry frames as built-in Spark expressions, with the schema chosen per row.
+"""Avro bodies and registry frames as column expressions.
 
-Values are exchanged as *cells*: a map from field path to `kind, text`, with the kinds of JSON.
-A decoded long has the kind "long", so that it is never narrowed to an int. Whatever cannot be
-encoded or decoded gives null instead of an error.
+Spark's own `from_avro` and `to_avro` need an extra module and one fixed schema per column, while a
+topic mixes types and versions. Frames and the encoding of columns are built-in expressions here.
+Reading a body is sequential by nature, so that and JSON conversion run on Arrow batches.
+Whatever cannot be encoded or decoded gives null instead of an error.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Hashable, Mapping
+from typing import Any
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructType
 
-from feedmill.functions.avro_layout import LAYOUT, ROOT, layout_of
-from feedmill.functions.columns import let
+from feedmill.functions import avro_codec
+from feedmill.functions.avro_codec import MISMATCH, Schema, reader, write_number, writer
+
+# The codec travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(avro_codec)
 
 # A frame is a zero byte, the schema id as four big-endian bytes, and the body.
 FRAME_MARK = b"\x00"
 FRAME_HEADER_BYTES = 5
 
-_MAX_VARINT_BYTES = 10
-
 
 def frame(schema_id: Column, body: Column) -> Column:
     """Put the registry's header in front of a body."""
@@ -36,7 +43,7 @@ def starts_like_frame(value: Column) -> Column:
 def frame_schema_id(value: Column) -> Column:
     """The unsigned schema id of a frame; null if the value is no frame."""
     is_frame = starts_like_frame(value) & (F.length(value) >= FRAME_HEADER_BYTES)
-    return F.when(is_frame, _unsigned(F.substring(value, 2, 4)))
+    return F.when(is_frame, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint"))
 
 
 def frame_body(value: Column) -> Column:
@@ -44,154 +51,85 @@ def frame_body(value: Column) -> Column:
     return F.substr(value, F.lit(FRAME_HEADER_BYTES + 1))
 
 
-def layout_literal(schema_json: str) -> Column:
-    """The layout of one schema as a constant, for when all rows have the same."""
-    return F.from_json(F.lit(json.dumps(layout_of(schema_json))), LAYOUT)
-
-
-def cell(kind: str, text: Column | None = None) -> Column:
-    """A cell of the given kind."""
-    content = F.lit(None) if text is None else text
-    return F.struct(F.lit(kind).alias("kind"), content.cast("string").alias("text"))
-
-
-def cell_text(cells: Column, path: str) -> Column:
-    """The value at a dotted path such as "repo.name", as text; null if absent or null."""
-    return cells[f".{path}"]["text"]
+def encode(schema: Schema, value: Column, value_type: DataType) -> Column:
+    """The Avro body of a column. Struct fields match by name; missing ones take their defaults."""
+    if isinstance(schema, list):
+        branch = 1 - schema.index("null")
+        tagged = F.concat(F.lit(write_number(branch)), encode(schema[branch], value, value_type))
+        return F.when(value.isNull(), F.lit(write_number(1 - branch))).otherwise(tagged)
+    if isinstance(schema, dict) and "fields" in schema and isinstance(value_type, StructType):
+        parts = [_encode_field(field, value, value_type) for field in schema["fields"]]
+        return F.when(value.isNotNull(), F.concat(F.lit(b""), *parts))
+    if schema == "string" and isinstance(value_type, StringType):
+        return F.concat(_varint(F.octet_length(value)), value.cast("binary"))
+    if schema in ("int", "long") and isinstance(value_type, IntegralType):
+        return _varint(value.try_cast(schema))
+    if schema == "boolean" and isinstance(value_type, BooleanType):
+        return F.unhex(F.hex(value.cast("int")))
+    return F.lit(None).cast("binary")
 
 
-def encode(layout: Column, cells: Column) -> Column:
-    """The Avro body for the cells; absent fields take their defaults and extra cells are ignored."""
+def body_to_json(key: Column, body: Column, schemas: Mapping[Hashable, Schema]) -> Column:
+    """JSON text of the value that `body` begins with, read with the schema that `key` chooses."""
 
-    def add_default(known: Column, slot: Column) -> Column:
-        applies = slot["default"].isNotNull() & _is_open(known, slot)
-        return F.when(applies, F.map_concat(known, slot["default"])).otherwise(known)
+    def converter(schema: Schema) -> Callable[[bytes], str]:
+        read, as_json = reader(schema), json.JSONEncoder(ensure_ascii=False, check_circular=False).encode
+        return lambda data: as_json(read(data, 0)[0])
 
-    def written(known: Column) -> Column:
-        def add_slot(body: Column, slot: Column) -> Column:
-            data = let(known[slot["path"]], lambda value: _slot_bytes(slot, value))
-            return F.when(_has_parent(known, slot), F.concat(body, data)).otherwise(body)
+    return _convert(key, body, schemas, converter, "string")
 
-        return F.when(known.isNotNull(), F.aggregate(layout, F.lit(b""), add_slot))
 
-    return F.aggregate(layout, cells, add_default, written)
+def json_to_body(key: Column, text: Column, schemas: Mapping[Hashable, Schema]) -> Column:
+    """The Avro body of a JSON object, written with the schema that `key` chooses."""
 
+    def converter(schema: Schema) -> Callable[[str], bytes]:
+        write = writer(schema)
+        return lambda document: write(json.loads(document))
 
-def decode(layout: Column, body: Column) -> Column:
-    """The cells of the Avro value that `body` begins with; bytes after it are ignored."""
+    return _convert(key, text, schemas, converter, "binary")
 
-    def read_slot(state: Column, slot: Column) -> Column:
-        known = state["cells"]
-        return (
-            F.when(~_is_open(known, slot), state)
-            .when(slot["type"] == "record", _cursor(state["at"], known, slot, cell("object")))
-            .otherwise(
-                let(_read_long(body, state["at"]), lambda lead: _read_rest(body, lead, known, slot))
-            )
-        )
 
-    start = _cursor(F.lit(1), F.create_map(F.lit(ROOT), cell("object")))
-    return F.aggregate(layout, start, read_slot, lambda state: state["cells"])
+def resolve_body(key: Column, body: Column, schema_pairs: Mapping[Hashable, tuple[Schema, Schema]]) -> Column:
+    """A body carried from the first to the second schema of the pair that `key` chooses."""
 
+    def converter(pair: tuple[Schema, Schema]) -> Callable[[bytes], bytes]:
+        read, write = reader(pair[0]), writer(pair[1])
+        return lambda data: write(read(data, 0)[0])
 
-def _has_parent(cells: Column, slot: Column) -> Column:
-    return cells[slot["parent"]]["kind"].eqNullSafe("object")
-
-
-def _is_open(cells: Column, slot: Column) -> Column:
-    """The slot's record exists and the slot has no value yet."""
-    return _has_parent(cells, slot) & cells[slot["path"]].isNull()
-
-
-def _slot_bytes(slot: Column, value: Column) -> Column:
-    """Every slot but a record is one varint, followed by the text if it is a string."""
-    wanted, kind, text = slot["type"], value["kind"], value["text"]
-    branch = F.when(kind == "null", slot["null_branch"]).otherwise(1 - slot["null_branch"])
-    lead = (
-        F.when((wanted == "string") & (kind == "string"), F.octet_length(text))
-        .when(wanted == "union", branch)
-        .when((wanted == "int") & (kind == "number"), text.try_cast("int"))
-        .when((wanted == "long") & kind.isin("number", "long"), text.try_cast("bigint"))
-        # The byte 1 that stands for true is the varint of -1.
-        .when((wanted == "boolean") & (kind == "boolean"), -(text == "true").cast("int"))
-    )
-    rest = F.when(wanted == "string", text.cast("binary")).otherwise(F.lit(b""))
-    left_out = (kind == "null") & (wanted != "union") & slot["null_branch"].isNotNull()
-    has_no_bytes = left_out | ((wanted == "record") & (kind == "object"))
-    return F.when(has_no_bytes, F.lit(b"")).otherwise(F.concat(let(lead, _write_long), rest))
-
-
-def _read_rest(body: Column, lead: Column, known: Column, slot: Column) -> Column:
-    """The cursor after the slot whose leading varint is `lead`; null if the slot is malformed."""
-    wanted, number, at = slot["type"], lead["number"], lead["end"]
-    text = F.substr(body, at, number.cast("int")).cast("string")
-    is_text = number.between(0, F.length(body) - at + 1)
-    value = (
-        F.when(wanted == "string", F.when(is_text, F.when(F.is_valid_utf8(text), cell("string", text))))
-        .when((wanted == "union") & (number == slot["null_branch"]), cell("null"))
-        .when((wanted == "int") & number.between(-(2**31), 2**31 - 1), cell("number", number))
-        .when((wanted == "long") & number.isNotNull(), cell("long", number))
-        .when((wanted == "boolean") & number.isin(0, -1), cell("boolean", number == -1))
-    )
-    end = F.when(wanted == "string", at + number.cast("int")).otherwise(at)
-    return F.when((wanted == "union") & (number == 1 - slot["null_branch"]), _cursor(at, known)).otherwise(
-        let(value, lambda found: F.when(found.isNotNull(), _cursor(end, known, slot, found)))
-    )
+    return _convert(key, body, schema_pairs, converter, "binary")
 
 
-def _cursor(
-    at: Column, cells: Column, slot: Column | None = None, value: Column | None = None
+def _convert(
+    key: Column, value: Column, schemas: Mapping[Hashable, Any], converter: Callable[[Any], Callable], result: str
 ) -> Column:
-    """Where decoding stands: the next byte, counted from 1, and the cells read so far."""
-    if slot is not None:
-        cells = F.map_concat(cells, F.create_map(slot["path"], value))
-    return F.struct(at.alias("at"), cells.alias("cells"))
+    def convert_batch(keys: pa.Array, values: pa.Array) -> pa.Array:
+        converters = {found: converter(schemas[found]) for found in keys.unique().to_pylist() if found in schemas}
+        results = []
+        for convert, item in zip(map(converters.get, keys.to_pylist()), values.to_pylist()):
+            try:
+                results.append(None if convert is None or item is None else convert(item))
+            except (*MISMATCH, RecursionError):
+                results.append(None)
+        return pa.array(results, pa.type_for_alias(result))
+
+    return F.arrow_udf(convert_batch, result)(key, value)
 
 
-def _write_long(number: Column) -> Column:
-    """Zigzag varint: seven bits per byte, low bits first, the top bit set while more follow."""
+def _encode_field(field: dict, record: Column, record_type: StructType) -> Column:
+    name = field["name"]
+    if name in record_type.names:
+        return encode(field["type"], record[name], record_type[name].dataType)
+    return F.lit(writer(field["type"])(field["default"]) if "default" in field else None).cast("binary")
 
-    def many_bytes(zigzag: Column) -> Column:
-        shifts = F.sequence(F.lit(0), F.lit(63), F.lit(7))
-        rests = F.transform(shifts, lambda by: F.call_function("shiftrightunsigned", zigzag, by))
-        digits = F.transform(
-            F.filter(rests, lambda rest: rest != 0),
-            lambda rest: F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128),
-        )
-        return F.array_join(F.transform(digits, lambda digit: F.lpad(F.hex(digit), 2, "0")), "")
 
+def _varint(number: Column) -> Column:
+    """`avro_codec.write_number` as an expression, with a shortcut for numbers of one byte."""
+    number = number.cast("bigint")
     zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+    rests = F.transform(F.expr("sequence(0, 63, 7)"), lambda by: F.call_function("shiftrightunsigned", zigzag, by))
+    digits = F.transform(
+        F.array_remove(rests, 0),
+        lambda rest: F.lpad(F.hex(F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)), 2, "0"),
+    )
     one_byte = number.between(-64, 63)
-    return F.unhex(F.when(one_byte, F.hex(zigzag)).when(~one_byte, many_bytes(zigzag)))
-
-
-def _read_long(body: Column, at: Column) -> Column:
-    """`number, end` of the zigzag varint at byte `at`; null if it is cut off or too long."""
-
-    def byte(offset: Column) -> Column:
-        return F.substr(body, at + offset, F.lit(1))
-
-    def is_last(offset: Column) -> Column:
-        return byte(offset).between(F.lit(b"\x00"), F.lit(b"\x7f"))
-
-    def found(zigzag: Column, width: Column) -> Column:
-        number = let(zigzag, lambda z: F.shiftrightunsigned(z, 1).bitwiseXOR(-z.bitwiseAND(1)))
-        return F.struct(number.alias("number"), (at + width).alias("end"))
-
-    def many_bytes(width: Column) -> Column:
-        zigzag = F.aggregate(
-            F.sequence(width - 1, F.lit(0)),
-            F.lit(0).cast("bigint"),
-            lambda high, offset: F.shiftleft(high, 7).bitwiseOR(_unsigned(byte(offset)) % 128),
-        )
-        return F.when(width > 0, found(zigzag, width))
-
-    first = F.lit(0)
-    offsets = F.sequence(first, F.lit(_MAX_VARINT_BYTES - 1))
-    width = F.array_position(F.transform(offsets, is_last), True).cast("int")
-    one_byte = found(F.ascii(byte(first).cast("string")).cast("bigint"), F.lit(1))
-    return F.when(is_last(first), one_byte).otherwise(let(width, many_bytes))
-
-
-def _unsigned(big_endian: Column) -> Column:
-    return F.conv(F.hex(big_endian), 16, 10).cast("bigint")
+    return F.unhex(F.when(one_byte, F.hex(zigzag)).when(~one_byte, F.array_join(digits, "")))

@@ -1,0 +1,186 @@
+"""Avro's binary form of a single value, for the tasks of `functions.avro`.
+
+It covers what event schemas use: records, arrays, string, int, long, boolean, unions of null with
+one of those, and defaults. A schema is turned into a function once and then applied to each value.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from typing import Any
+
+# A type's name, the two branches of a union, or the definition of a record or array.
+Schema = str | list | dict
+# Takes bytes and a position; gives the value there and the position after it.
+Reader = Callable[[bytes, int], tuple[Any, int]]
+Writer = Callable[[Any], bytes]
+
+# What readers and writers raise for data that does not match their schema.
+MISMATCH = (ValueError, LookupError)
+
+
+class UnsupportedSchema(ValueError):
+    """The schema uses a part of Avro that event schemas do not."""
+
+
+class Long(int):
+    """A number that was read as a long, which schema resolution must not narrow to an int."""
+
+
+def parse_schema(schema_json: str) -> dict:
+    """A record schema with the names of records replaced by their definitions."""
+    schema = _resolved(json.loads(schema_json), {})
+    if not isinstance(schema, dict) or "fields" not in schema:
+        raise UnsupportedSchema("an event schema must be a record")
+    return schema
+
+
+def reader(schema: Schema) -> Reader:
+    """A function that reads one value of the schema; records become dictionaries."""
+    if isinstance(schema, str):
+        return _READERS[schema]
+    if isinstance(schema, list):
+        branches = dict(enumerate(map(reader, schema)))
+
+        def read_union(data: bytes, at: int) -> tuple[Any, int]:
+            branch, at = _read_number(data, at)
+            return branches[branch](data, at)
+
+        return read_union
+    if "items" in schema:
+        return _array_reader(reader(schema["items"]))
+    fields = [(field["name"], reader(field["type"])) for field in schema["fields"]]
+
+    def read_record(data: bytes, at: int) -> tuple[dict, int]:
+        record = {}
+        for name, read in fields:
+            record[name], at = read(data, at)
+        return record, at
+
+    return read_record
+
+
+def writer(schema: Schema) -> Writer:
+    """A function that writes one value; absent fields take their defaults and others are ignored."""
+    if isinstance(schema, str):
+        return _WRITERS[schema]
+    if isinstance(schema, list):
+        branch = 1 - schema.index("null")
+        absent, present, write = write_number(1 - branch), write_number(branch), writer(schema[branch])
+        return lambda value: absent if value is None else present + write(value)
+    if "items" in schema:
+        return _array_writer(writer(schema["items"]))
+    fields = [(field["name"], writer(field["type"])) for field in schema["fields"]]
+    defaults = {field["name"]: field["default"] for field in schema["fields"] if "default" in field}
+
+    def write_record(record: Any) -> bytes:
+        filled = defaults | _checked(record, dict)
+        return b"".join([write(filled[name]) for name, write in fields])
+
+    return write_record
+
+
+def write_number(number: int, bits: int = 64) -> bytes:
+    """Zigzag varint: seven bits per byte, low bits first, the top bit set while more follow."""
+    rest, digits = 2 * number if number >= 0 else ~(2 * number), []
+    if rest >> bits:
+        raise ValueError("number out of range")
+    while rest > 0x7F:
+        digits.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    return bytes([*digits, rest])
+
+
+def _read_number(data: bytes, at: int, bits: int = 32) -> tuple[int, int]:
+    zigzag = shift = 0
+    while data[at] > 0x7F and shift < 63:
+        zigzag |= (data[at] & 0x7F) << shift
+        at, shift = at + 1, shift + 7
+    zigzag |= data[at] << shift
+    if zigzag >> bits:
+        raise ValueError("number out of range")
+    return (zigzag >> 1) ^ -(zigzag & 1), at + 1
+
+
+def _read_long(data: bytes, at: int) -> tuple[Long, int]:
+    number, at = _read_number(data, at, 64)
+    return Long(number), at
+
+
+def _read_string(data: bytes, at: int) -> tuple[str, int]:
+    length, at = _read_number(data, at)
+    if not 0 <= length <= len(data) - at:
+        raise ValueError("string cut off")
+    return data[at : at + length].decode(), at + length
+
+
+def _write_string(text: Any) -> bytes:
+    data = _checked(text, str).encode()
+    return write_number(len(data)) + data
+
+
+def _array_reader(read_item: Reader) -> Reader:
+    def read_array(data: bytes, at: int) -> tuple[list, int]:
+        items = []
+        while True:
+            count, at = _read_number(data, at)
+            if count == 0:
+                return items, at
+            if count < 0:
+                _, at = _read_long(data, at)
+            if len(items) + abs(count) > len(data):
+                raise ValueError("array cut off")
+            for _ in range(abs(count)):
+                item, at = read_item(data, at)
+                items.append(item)
+
+    return read_array
+
+
+def _array_writer(write_item: Writer) -> Writer:
+    def write_array(items: Any) -> bytes:
+        block = b"".join(map(write_item, _checked(items, list)))
+        return (write_number(len(items)) + block if items else b"") + write_number(0)
+
+    return write_array
+
+
+def _checked(value: Any, *types: type) -> Any:
+    if type(value) not in types:
+        raise ValueError(f"expected {types[0].__name__}")
+    return value
+
+
+def _resolved(declared: Any, records: dict[str, dict]) -> Schema:
+    if isinstance(declared, list):
+        if len(declared) != 2 or "null" not in declared:
+            raise UnsupportedSchema("only unions of null with one type are supported")
+        return [branch if branch == "null" else _resolved(branch, records) for branch in declared]
+    if isinstance(declared, str):
+        known = declared if declared in _WRITERS else records.get(declared.rpartition(".")[2])
+        if not known:
+            raise UnsupportedSchema(f"type {declared!r} is not supported")
+        return known
+    if declared["type"] == "array":
+        return {"items": _resolved(declared["items"], records)}
+    if declared["type"] != "record":
+        return _resolved(declared["type"], records)
+    fields = [field | {"type": _resolved(field["type"], records)} for field in declared["fields"]]
+    record = records[declared["name"].rpartition(".")[2]] = {"fields": fields}
+    return record
+
+
+_READERS: dict[str, Reader] = {
+    "null": lambda _, at: (None, at),
+    "boolean": lambda data, at: ((False, True)[data[at]], at + 1),
+    "int": _read_number,
+    "long": _read_long,
+    "string": _read_string,
+}
+_WRITERS: dict[str, Writer] = {
+    "boolean": lambda value: bytes([_checked(value, bool)]),
+    "int": lambda value: write_number(_checked(value, int), 32),
+    "long": lambda value: write_number(_checked(value, int, Long)),
+    "string": _write_string,
+}

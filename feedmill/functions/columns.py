@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -33,6 +34,11 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
+def looked_up(key: Column, numbers: Mapping[str | int, int]) -> Column:
+    """The number that a small dictionary of settings has for the key, else null."""
+    return F.from_json(F.lit(json.dumps(numbers)), "map<string, bigint>")[key.cast("string")]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -55,7 +61,8 @@ def last_per_key(entries: Column) -> Column:
             later = F.slice(items["key"], index + 2, F.array_size(items))
             return ~F.array_contains(later, item["key"])
 
-        return F.filter(items, is_last)
+        no_repeats = F.array_size(F.array_distinct(items["key"])) == F.array_size(items)
+        return F.when(no_repeats, items).otherwise(F.filter(items, is_last))
 
     return let(F.filter(entries, lambda item: item["key"].isNotNull()), keep_last)
 

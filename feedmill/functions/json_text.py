@@ -1,8 +1,7 @@
 """Strict JSON reading, including documents whose layout is not known in advance.
 
 Spark reads any JSON value into a string column, but drops the quotes of a JSON string, so that
-"12" and 12 look alike. To tell them apart, the document is read a second time with all strings
-emptied: whatever is empty there was a string.
+"12" and 12 look alike. Where that matters, every string of the document is first given a mark.
 """
 
 from __future__ import annotations
@@ -18,8 +17,10 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_STRING_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
+# A JSON string; the group is all of it but the opening quote.
+_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+# No other kind of JSON value begins with this letter.
+_STRING_MARK = "s"
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -38,73 +39,74 @@ def fits(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_UNREADABLE].isNull()
 
 
+def member(text: Column, name: str, layout: str) -> Column:
+    """One member of a JSON object, as the DDL type `layout`; null unless the object is whole and fits."""
+    return let(parse_object(text, f"`{name}` {layout}"), lambda parsed: F.when(fits(parsed), parsed[name]))
+
+
 def is_object(text: Column) -> Column:
     """True where the text begins with a complete JSON object of any layout."""
     return let(parse_object(text, "id string"), fits)
 
 
-def quoted(text: Column) -> Column:
-    """Text written as a JSON string; null becomes the JSON null."""
-    return let(F.to_json(F.array(text)), lambda one: F.substr(one, F.lit(2), F.length(one) - 2))
-
-
 def is_array(text: Column | str) -> Column:
     """True where the text holds a complete JSON array."""
     return _items(text).isNotNull()
 
 
+def quoted(text: Column) -> Column:
+    """Text written as a JSON string; null becomes the JSON null."""
+    return let(F.to_json(F.array(text)), lambda one: F.substr(one, F.lit(2), F.length(one) - 2))
+
+
 def array_elements(text: Column) -> Column:
     """The elements of a JSON array, each as JSON text; null if the text is no array."""
 
-    def restore(item: Column, emptied: Column) -> Column:
-        return F.when(emptied != "", item).otherwise(quoted(item))
+    def restore(item: Column, marked: Column) -> Column:
+        return F.when(~marked.startswith(_STRING_MARK), item).otherwise(quoted(item))
 
     def as_json(items: Column) -> Column:
-        only_objects = F.forall(items, lambda item: item.startswith("{"))
-        return F.when(only_objects & ~text.rlike(_STRING_OPENING_WITH_BRACE), items).otherwise(
-            F.zip_with(items, _items(_with_empty_strings(text)), restore)
-        )
+        # Nearly always all elements are objects, and no string could pose as one.
+        may_pose = text.contains('"{') | text.contains(r'"\u007')
+        only_objects = F.forall(items, lambda item: item.startswith("{")) & ~may_pose
+        return F.when(only_objects, items).otherwise(F.zip_with(items, _items(_marked(text)), restore))
 
     return let(_items(text), as_json)
 
 
-def object_members(text: Column) -> Column:
-    """The members of a JSON object as entries `key, value: struct<kind, text>`.
+def member_object(text: Column, name: str) -> Column:
+    """JSON text of the named member of an object, provided that it is an object itself."""
+    return F.when(member(text, name, "struct<id: string>").isNotNull(), member(text, name, "string"))
 
-    `kind` is string, number, boolean, null, array or object. `text` is the content of a string and
-    the JSON text of anything else. Of a repeated name the last counts. Null if there is no object.
-    """
 
-    def described(member: Column, emptied: Column) -> Column:
-        value = F.struct(_kind(emptied).alias("kind"), member["value"].alias("text"))
-        return F.struct(member["key"].alias("key"), value.alias("value"))
+def member_kinds(text: Column, name: str) -> Column:
+    """Entries `key, kind` for the fields of the object that is the named member of a JSON object.
 
-    members = F.map_entries(F.from_json(text, "map<string, string>", _STRICT))
-    shapes = F.map_values(F.from_json(_with_empty_strings(text), "map<string, string>", _STRICT))
-    return last_per_key(F.zip_with(members, shapes, described))
+    `kind` is string, number, boolean, null, array or object. Of a repeated name the last counts.
+    """
 
+    def described(field: Column) -> Column:
+        key = F.substr(field["key"], F.lit(len(_STRING_MARK) + 1))
+        return F.struct(key.alias("key"), _kind(field["value"]).alias("kind"))
 
-def member_object(text: Column, name: str) -> Column:
-    """JSON text of the named member of an object, provided that it is an object itself."""
-    nested = parse_object(text, f"`{name}` struct<id: string>")
-    is_nested = let(nested, lambda parsed: fits(parsed) & parsed[name].isNotNull())
-    return F.when(is_nested, parse_object(text, f"`{name}` string")[name])
+    fields = member(_marked(text), _STRING_MARK + name, "map<string, string>")
+    return last_per_key(F.transform(F.map_entries(fields), described))
 
 
 def _items(text: Column | str) -> Column:
     return F.from_json(text, "array<string>", _STRICT)
 
 
-def _with_empty_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _STRING_LITERAL, '""')
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
 
 
-def _kind(emptied: Column) -> Column:
+def _kind(marked: Column) -> Column:
     return (
-        F.when(emptied.isNull(), "null")
-        .when(emptied == "", "string")
-        .when(emptied.startswith("{"), "object")
-        .when(emptied.startswith("["), "array")
-        .when(emptied.isin("true", "false"), "boolean")
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(_STRING_MARK), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )

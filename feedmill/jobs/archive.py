@@ -11,7 +11,7 @@ from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.dimensions import owner_of
 from feedmill.operators.events import accepted, commit_count, parse_records
 from feedmill.operators.ranking import first_per_group
-from feedmill.operators.records import set_aside
+from feedmill.operators.records import set_aside, value_if_rejected
 from feedmill.operators.upserts import append_new_records, upsert_by_id
 from feedmill.schemas import EVENT_COLUMNS, RECORD_KEY
 from feedmill.sinks.scratch import cached
@@ -41,8 +41,7 @@ def merge_records(
     archive: Table, records: DataFrame, rejects: Table, topics: Topics = DEFAULT_TOPICS
 ) -> None:
     """Upsert the valid events of a broker log into the archive, and set the other records aside."""
-    rejected_bytes = F.when(F.isnotnull("reason"), F.col("msg_value")).alias("msg_value")
-    parsed = parse_records(records, topics).select(*EVENT_COLUMNS, *RECORD_KEY, "reason", rejected_bytes)
+    parsed = parse_records(records, topics).select(*EVENT_COLUMNS, *RECORD_KEY, "reason", value_if_rejected())
     with cached(parsed):
         append_new_records(rejects, set_aside(parsed), RECORD_KEY)
         upsert_latest(archive, accepted(parsed))

@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import avro
-from feedmill.functions.columns import computed_once, is_filled
+from feedmill.functions.columns import is_filled
 from feedmill.functions.times import format_instant
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.avro_values import ENCODE_FAILED, encode_elements, event_cells, upgrade_frames
-from feedmill.operators.events import (
-    BAD_TIME,
-    MISSING_ID,
-    accepted,
-    event_json,
-    parse_events,
-    parse_records,
-)
+from feedmill.operators.avro_values import ENCODE_FAILED, encode_elements, encode_events, upgrade_frames
+from feedmill.operators.events import BAD_TIME, MISSING_ID, accepted, event_json, parse_events, parse_records
+from feedmill.operators.partitioning import spread
 from feedmill.operators.polls import good_pages, page_elements, with_id_and_type
 from feedmill.operators.records import as_dead_letters, read_dead_letters, route, set_aside
 from feedmill.operators.tracing import continue_traces
@@ -42,18 +36,16 @@ def publish_pushes(
     topics: Topics = DEFAULT_TOPICS,
 ) -> None:
     """Send stored pushes as Avro, framed if a `schema_id` is given; dead-letter unfit ones."""
-    value = avro.encode(avro.layout_literal(schema_json), event_cells())
-    if schema_id is not None:
-        value = avro.frame(F.lit(schema_id).cast("bigint"), value)
+    body = F.col("body")
+    value = body if schema_id is None else avro.frame(F.lit(schema_id).cast("bigint"), body)
     reason = (
         F.when(~is_filled("id"), MISSING_ID)
         .when(F.isnull("repo_name"), MISSING_REPO)
         .when(F.isnull("event_ts"), BAD_TIME)
-        .when(F.isnull("value"), ENCODE_FAILED)
+        .when(body.isNull(), ENCODE_FAILED)
     )
-    pushes = events.where(F.col("type") == PUSH).withColumn("value", computed_once(value))
-    records = route(pushes.withColumn("reason", reason), topics, F.col("value"), ["id", "ingest_ts"], event_json())
-    sink.publish(records, order=["ingest_ts"])
+    pushes = encode_events(events.where(F.col("type") == PUSH), schema_json).withColumn("reason", reason)
+    sink.publish(route(pushes, topics, value, ["id", "ingest_ts"], event_json()), order=["ingest_ts"])
 
 
 def publish_polled_events(
@@ -79,7 +71,7 @@ def forward(records: DataFrame, sink: TopicSink, topics: Topics = DEFAULT_TOPICS
 
 def upgrade(records: DataFrame, registry: Registry, sink: TopicSink, rejects: Table) -> None:
     """Send framed Avro records on in their type's newest schema; set the others aside."""
-    with cached(upgrade_frames(records.distinct(), registry)) as checked:
+    with cached(upgrade_frames(spread(records, *RECORD_KEY).distinct(), registry)) as checked:
         upgraded = accepted(checked).withColumn("msg_value", F.col("upgraded")).drop("upgraded")
         sink.publish(upgraded, order=_LOG_ORDER)
         failed = set_aside(checked, [*RECORD_KEY, "from_schema_id", "to_schema_id"])

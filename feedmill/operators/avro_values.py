@@ -1,4 +1,4 @@
-"""Avro encoding and decoding of whole DataFrames, with schemas looked up in the registry."""
+"""Avro encoding and decoding of whole DataFrames, with schemas from the registry."""
 
 from __future__ import annotations
 
@@ -6,146 +6,107 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import avro, json_text
-from feedmill.functions.avro_layout import CELLS, ROOT, layout_of
-from feedmill.functions.columns import computed_once
+from feedmill.functions.avro_codec import parse_schema
+from feedmill.functions.columns import computed_once, looked_up
 from feedmill.functions.times import format_instant
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.events import BAD_JSON, commit_count, parse_records, validate
+from feedmill.operators.events import commit_count, parse_events
+from feedmill.operators.partitioning import spread
+from feedmill.schemas import RECORD_KEY
 from feedmill.sources.registry import Registry
 
 EMPTY, BAD_FRAME, UNKNOWN_SCHEMA, BAD_BODY = "empty", "bad_frame", "unknown_schema", "bad_body"
 ENCODE_FAILED, UNRESOLVABLE = "encode_failed", "unresolvable"
 JSON, AVRO, AVRO_PLAIN, AVRO_FRAMED = "json", "avro", "avro_plain", "avro_framed"
 
-# Flat event columns and their paths in an Avro record.
-EVENT_PATHS = {
-    "id": "id",
-    "type": "type",
-    "created_at": "created_at",
-    "repo_name": "repo.name",
-    "actor_login": "actor.display_login",
-}
+
+def encode_events(events: DataFrame, schema_json: str) -> DataFrame:
+    """Add each stored event's Avro `body`; null if the event lacks a field that the schema needs."""
+    record = F.struct(
+        "id",
+        "type",
+        format_instant("event_ts").alias("created_at"),
+        F.struct(F.col("repo_name").alias("name")).alias("repo"),
+        F.when(F.isnotnull("actor_login"), F.struct(F.col("actor_login").alias("display_login"))).alias("actor"),
+        F.struct(commit_count().alias("size")).alias("payload"),
+    )
+    nested = events.withColumn("_record", record)
+    body = avro.encode(parse_schema(schema_json), F.col("_record"), nested.schema["_record"].dataType)
+    return nested.withColumn("body", body).drop("_record")
+
+
+def encode_elements(elements: DataFrame, registry: Registry) -> DataFrame:
+    """Serialise each JSON `element` as Avro if its `type` has a schema, else leave it as JSON.
+
+    Adds `encoding` (avro, json or encode_failed) and the bytes as `value`, null on failure.
+    """
+    schemas = {event_type: entry.schema for event_type, entry in registry.newest().items()}
+    element, has_schema = F.col("element"), F.col("type").isin(list(schemas))
+    body = avro.json_to_body(F.col("type"), F.when(has_schema, element), schemas)
+    value = F.when(has_schema, body).otherwise(element.cast("binary"))
+    encoding = F.when(F.isnull("value"), ENCODE_FAILED).when(has_schema, AVRO).otherwise(JSON)
+    return elements.withColumn("value", value).withColumn("encoding", encoding)
 
 
 def decode_frames(records: DataFrame, registry: Registry) -> DataFrame:
-    """Add each frame's `schema_id`, `event_type` and `cells`, or the `reason` that it has none."""
+    """Add each frame's `schema_id` and its content as a JSON `document`, or else a `reason`."""
     value = F.col("msg_value")
-    reason = (
-        F.when(value.isNull() | (F.length(value) == 0), EMPTY)
-        .when(F.col("schema_id").isNull(), BAD_FRAME)
-        .when(F.col("layout").isNull(), UNKNOWN_SCHEMA)
-        .when(F.col("cells").isNull(), BAD_BODY)
-    )
+    document = avro.body_to_json(F.col("schema_id"), avro.frame_body(value), registry.schemas_by_id())
     return (
         records.withColumn("schema_id", avro.frame_schema_id(value))
-        .join(registry.layouts(), "schema_id", "left")
-        .withColumn("cells", computed_once(avro.decode(F.col("layout"), avro.frame_body(value))))
-        .withColumn("reason", reason)
-        .drop("layout")
+        .withColumn("document", document)
+        .withColumn("reason", _frame_flaw(registry, "schema_id", F.isnull("document")))
     )
 
 
 def upgrade_frames(records: DataFrame, registry: Registry) -> DataFrame:
     """Add each frame rewritten in its type's newest schema as `upgraded`, or a `reason`."""
-    newest = registry.newest().layouts().withColumnRenamed("schema_id", "to_schema_id")
-    upgraded = avro.frame(F.col("to_schema_id"), avro.encode(F.col("layout"), F.col("cells")))
+    newest = registry.newest()
+    targets = {entry.schema_id: newest[entry.event_type] for entry in registry.entries}
+    pairs = {entry.schema_id: (entry.schema, targets[entry.schema_id].schema) for entry in registry.entries}
+    old_id, body = F.col("from_schema_id"), avro.frame_body(F.col("msg_value"))
+    new_id = looked_up(old_id, {schema_id: target.schema_id for schema_id, target in targets.items()})
+    # Only failures are decoded a second time, to tell a bad body from one that does not resolve.
+    failed = F.isnull("upgraded")
+    unreadable = failed & avro.body_to_json(old_id, F.when(failed, body), registry.schemas_by_id()).isNull()
     return (
-        decode_frames(records, registry)
-        .withColumnRenamed("schema_id", "from_schema_id")
-        .join(newest, "event_type", "left")
-        .withColumn("upgraded", computed_once(upgraded))
-        .withColumn("reason", F.coalesce("reason", F.when(F.isnull("upgraded"), UNRESOLVABLE)))
-        .drop("event_type", "layout", "cells")
+        records.withColumn("from_schema_id", avro.frame_schema_id(F.col("msg_value")))
+        .withColumn("to_schema_id", new_id)
+        .withColumn("upgraded", avro.frame(F.col("to_schema_id"), avro.resolve_body(old_id, body, pairs)))
+        .withColumn("reason", _frame_flaw(registry, "from_schema_id", unreadable).when(failed, UNRESOLVABLE))
     )
 
 
-def parse_mixed_records(
-    records: DataFrame, registry: Registry, topics: Topics = DEFAULT_TOPICS
-) -> DataFrame:
+def parse_mixed_records(records: DataFrame, registry: Registry, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """Like `parse_records` for topics that mix JSON, framed Avro and plain Avro; adds `encoding`.
 
-    A plain body names no schema, so it is read with the first version of its topic's type.
+    Avro is turned into JSON, so that all three are flattened and validated alike. A plain body
+    names no schema, and is read with the first version of its topic's type.
     """
-    value, encoding = F.col("msg_value"), F.col("encoding")
-    is_json = ~F.col("reason").eqNullSafe(BAD_JSON) | json_text.is_object(json_text.utf8_text(value))
-    detected = F.when(avro.starts_like_frame(value), AVRO_FRAMED).when(is_json, JSON)
-    first_versions = registry.oldest().layouts().select(
-        topics.name_for("event_type").alias("topic"), F.col("schema_id").alias("_plain_id")
-    )
-    schema_id = F.when(encoding == AVRO_PLAIN, F.col("_plain_id")).otherwise(avro.frame_schema_id(value))
-    body = F.when(encoding == AVRO_PLAIN, value).otherwise(avro.frame_body(value))
+    value, text = F.col("msg_value"), json_text.utf8_text("msg_value")
+    is_framed, is_plain = (F.col("encoding") == encoding for encoding in (AVRO_FRAMED, AVRO_PLAIN))
+    detected = F.when(avro.starts_like_frame(value), AVRO_FRAMED).when(json_text.is_object(text), JSON)
+    first_ids = {f"{topics.prefix}.{event_type}": entry.schema_id for event_type, entry in registry.oldest().items()}
+    schema_id = F.when(is_plain, looked_up(F.col("topic"), first_ids)).otherwise(avro.frame_schema_id(value))
+    body = F.when(is_plain, value).when(is_framed, avro.frame_body(value))
     decoded = (
-        parse_records(records, topics)
+        spread(records.where(topics.is_event_topic()), *RECORD_KEY)
         .withColumn("encoding", computed_once(detected.otherwise(AVRO_PLAIN)))
-        .join(first_versions, "topic", "left")
         .withColumn("schema_id", schema_id)
-        .join(registry.layouts(), "schema_id", "left")
-        .withColumn("cells", computed_once(avro.decode(F.col("layout"), body)))
+        .withColumn("document", avro.body_to_json(F.col("schema_id"), body, registry.schemas_by_id()))
     )
-    fields = {
-        name: F.when(encoding == JSON, F.col(name)).otherwise(avro.cell_text(F.col("cells"), path))
-        for name, path in EVENT_PATHS.items()
-    }
-    undecodable = (
-        F.when(encoding == JSON, F.col("reason"))
-        .when((encoding == AVRO_FRAMED) & F.isnull("schema_id"), BAD_FRAME)
-        .when(F.isnull("layout"), UNKNOWN_SCHEMA)
-        .when(F.isnull("cells"), BAD_BODY)
+    is_avro = is_framed | is_plain
+    undecodable = F.when(is_plain & F.isnull("schema_id"), UNKNOWN_SCHEMA).when(
+        is_avro, _frame_flaw(registry, "schema_id", F.isnull("document"))
     )
-    checked = validate(decoded.withColumns(fields), undecodable)
-    return checked.drop("_plain_id", "schema_id", "event_type", "layout", "cells")
-
+    checked = parse_events(decoded, F.when(is_avro, F.col("document")).otherwise(text))
+    return checked.withColumn("reason", F.coalesce(undecodable, "reason")).drop("schema_id", "document")
 
-def encode_elements(elements: DataFrame, registry: Registry) -> DataFrame:
-    """Serialise each JSON `element` as Avro if its `type` has a schema, else leave it as JSON.
 
-    Adds `encoding` (avro, json or encode_failed) and the bytes as `value`, null on failure.
-    """
-    newest = registry.newest()
-    layouts = newest.layouts().select(F.col("event_type").alias("type"), "layout")
-    records = {s["path"] for e in newest.schemas for s in layout_of(e.schema_json) if s["type"] == "record"}
-    body = avro.encode(F.col("layout"), _json_cells(F.col("element"), sorted(records)))
-    plain = F.isnull("layout")
-    value = F.when(plain, F.col("element").cast("binary")).otherwise(body)
-    encoding = F.when(plain, JSON).when(F.isnull("value"), ENCODE_FAILED).otherwise(AVRO)
+def _frame_flaw(registry: Registry, schema_id: str, has_bad_body: Column) -> Column:
     return (
-        elements.join(layouts, "type", "left")
-        .withColumn("value", computed_once(value))
-        .withColumn("encoding", encoding)
-        .drop("layout")
+        F.when(F.isnull("msg_value") | (F.length("msg_value") == 0), EMPTY)
+        .when(F.isnull(schema_id), BAD_FRAME)
+        .when(~F.col(schema_id).isin([entry.schema_id for entry in registry.entries]), UNKNOWN_SCHEMA)
+        .when(has_bad_body, BAD_BODY)
     )
-
-
-def event_cells() -> Column:
-    """A stored event row as cells for `avro.encode`."""
-
-    def unless_null(value: Column, kind: str = "string") -> Column:
-        return F.when(value.isNull(), avro.cell("null")).otherwise(avro.cell(kind, value))
-
-    cells = {
-        ROOT: avro.cell("object"),
-        ".id": unless_null(F.col("id")),
-        ".type": unless_null(F.col("type")),
-        ".created_at": unless_null(format_instant("event_ts")),
-        ".repo": avro.cell("object"),
-        ".repo.name": unless_null(F.col("repo_name")),
-        ".actor": unless_null(F.col("actor_login"), "object"),
-        ".actor.display_login": unless_null(F.col("actor_login")),
-        ".payload": avro.cell("object"),
-        ".payload.size": avro.cell("number", commit_count()),
-    }
-    return F.create_map(*[part for path, cell in cells.items() for part in (F.lit(path), cell)])
-
-
-def _json_cells(text: Column, record_paths: list[str]) -> Column:
-    """A JSON object as cells, opening the nested objects at the given paths, parents first."""
-
-    def open_object(cells: Column, path: Column) -> Column:
-        members = F.map_from_entries(json_text.object_members(cells[path]["text"]))
-        # No Avro field has a dot in its name, and such a member could pose as a nested one.
-        named = F.map_filter(members, lambda name, _: ~name.contains("."))
-        inner = F.transform_keys(named, lambda name, _: F.concat_ws(".", path, name))
-        return F.when(cells[path]["kind"] == "object", F.map_concat(cells, inner)).otherwise(cells)
-
-    root = F.create_map(F.lit(ROOT), avro.cell("object", text)).cast(CELLS)
-    return F.aggregate(F.lit([ROOT, *record_paths]), root, open_object)

@@ -9,7 +9,8 @@ from feedmill.functions import json_text
 from feedmill.functions.columns import computed_once, is_filled, length_or_zero
 from feedmill.functions.times import format_instant, parse_instant, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.schemas import EVENT_JSON
+from feedmill.operators.partitioning import spread
+from feedmill.schemas import EVENT_JSON, RECORD_KEY
 
 BAD_JSON, MISSING_ID, BAD_TIME = "bad_json", "missing_id", "bad_time"
 
@@ -31,20 +32,19 @@ def parse_events(rows: DataFrame, text: Column) -> DataFrame:
             "created_at": F.col("_event.created_at"),
         }
     )
-    return validate(flat, F.when(~json_text.fits(F.col("_event")), BAD_JSON)).drop("_event")
-
-
-def validate(events: DataFrame, undecodable: Column) -> DataFrame:
-    """Add `event_ts`, `date` and `reason`; `undecodable` is the reason that precedes all others."""
-    flaw = F.when(~is_filled("id"), MISSING_ID).when(F.col("event_ts").isNull(), BAD_TIME)
-    return events.withColumn("event_ts", parse_instant(F.col("created_at"))).withColumns(
-        {"date": utc_date("event_ts"), "reason": F.coalesce(undecodable, flaw)}
+    reason = (
+        F.when(~json_text.fits(F.col("_event")), BAD_JSON)
+        .when(~is_filled("id"), MISSING_ID)
+        .when(F.isnull("event_ts"), BAD_TIME)
     )
+    timed = flat.withColumn("event_ts", parse_instant(F.col("created_at")))
+    return timed.withColumns({"date": utc_date("event_ts"), "reason": reason}).drop("_event")
 
 
 def parse_records(records: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """`parse_events` for the values of the broker's event topics."""
-    return parse_events(records.where(topics.is_event_topic()), json_text.utf8_text("msg_value"))
+    on_event_topics = spread(records.where(topics.is_event_topic()), *RECORD_KEY)
+    return parse_events(on_event_topics, json_text.utf8_text("msg_value"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

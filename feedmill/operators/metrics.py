@@ -12,7 +12,6 @@ from feedmill.functions.columns import length_or_zero, present
 from feedmill.functions.times import DAY, HOUR, period_start, utc_date
 from feedmill.operators.dimensions import current_profiles
 from feedmill.operators.events import commit_messages
-from feedmill.operators.joins import lookup
 from feedmill.operators.lexicon import Lexicon
 from feedmill.operators.ordered import as_of, highest
 from feedmill.operators.ranking import top_per_group
@@ -20,29 +19,37 @@ from feedmill.operators.ranking import top_per_group
 WINDOW_COLUMNS = ("window_start", "window_end", "date")
 TOP_PLACES = 10
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Metric:
     """A count per tumbling window of event time and `key`, in a column named `measure`.
 
-    `weigh` turns events into rows of `event_ts`, the key and a `weight`. A row of weight 0 makes
-    its group appear without counting.
+    `weigh` works row by row: it narrows events to `event_ts`, a `weight` and the key, or what
+    `look_up_key` needs to find that. A row of weight 0 makes its group appear without counting.
     """
 
     name: str
     seconds: int
     key: str
     measure: str
-    weigh: Callable[[DataFrame], DataFrame]
+    weigh: Step
+    look_up_key: Step | None = None
 
-    def per_window(self, events: DataFrame) -> DataFrame:
-        """The counts with Spark's `window` struct, which further streaming aggregates need."""
+    def per_window(self, weighed: DataFrame) -> DataFrame:
+        """Summed weights with Spark's `window` struct, which further streaming aggregates need."""
+        keyed = self.look_up_key(weighed) if self.look_up_key else weighed
         window = F.window("event_ts", f"{self.seconds} seconds")
-        return self.weigh(events).groupBy(window, self.key).agg(F.sum("weight").alias(self.measure))
+        return keyed.groupBy(window, self.key).agg(F.sum("weight").alias(self.measure))
+
+    def total(self, weighed: DataFrame) -> DataFrame:
+        """Summed weights with `window_start`, `window_end` and the UTC `date` of the start."""
+        return self.per_window(weighed).select(*window_columns(), self.key, self.measure)
 
     def count(self, events: DataFrame) -> DataFrame:
-        """The counts with `window_start`, `window_end` and the UTC `date` of the start."""
-        return self.per_window(events).select(*window_columns(), self.key, self.measure)
+        """The metric of these events, in the columns of `total`."""
+        return self.total(self.weigh(events))
 
     def as_long_form(self, counts: DataFrame) -> DataFrame:
         """The counts in the columns that all metrics share, so that they can be stacked."""
@@ -61,48 +68,46 @@ def window_columns() -> list[Column]:
     return [value.alias(name) for name, value in zip(WINDOW_COLUMNS, values)]
 
 
-def _by_id(events: DataFrame) -> DataFrame:
-    return events.withColumn("weight", F.isnotnull("id").cast("bigint"))
+def _events_by(key: str) -> Step:
+    """Events weigh 1 if they have an id."""
+    return lambda events: events.selectExpr("event_ts", key, "bigint(id IS NOT NULL) AS weight")
 
 
-def _by_messages(events: DataFrame) -> DataFrame:
+def _commits_by_repo(events: DataFrame) -> DataFrame:
+    """Events with commit entries weigh as many as have a message."""
     pushes = events.select("event_ts", "repo_name", F.col("commits.message").alias("messages"))
     weight = F.array_size(F.array_compact("messages"))
     return pushes.where(length_or_zero("messages") > 0).withColumn("weight", weight).drop("messages")
 
 
-def _without_zone(events: DataFrame) -> DataFrame:
-    return _by_id(events).withColumn("timezone", F.lit(None).cast("string"))
+def _commits_by_message(events: DataFrame) -> DataFrame:
+    """Commit entries weigh 1 if they have a message."""
+    return commit_messages(events, "event_ts").withColumn("weight", F.isnotnull("message").cast("bigint"))
 
 
-EVENTS_BY_REPO_1H = Metric("events_by_repo_1h", HOUR, "repo_name", "events_count", _by_id)
-TYPES_1H = Metric("types_1h", HOUR, "type", "count", _by_id)
-TYPES_24H = Metric("types_24h", DAY, "type", "count", _by_id)
-COMMITS_1H = Metric("commits_1h", HOUR, "repo_name", "commits", _by_messages)
+EVENTS_BY_REPO_1H = Metric("events_by_repo_1h", HOUR, "repo_name", "events_count", _events_by("repo_name"))
+TYPES_1H = Metric("types_1h", HOUR, "type", "count", _events_by("type"))
+TYPES_24H = Metric("types_24h", DAY, "type", "count", _events_by("type"))
+COMMITS_1H = Metric("commits_1h", HOUR, "repo_name", "commits", _commits_by_repo)
 # Events carry no time zone, so without profiles a day's events form one group.
-UNKNOWN_ZONES_24H = Metric("tz_24h", DAY, "timezone", "count", _without_zone)
+UNKNOWN_ZONES_24H = Metric("tz_24h", DAY, "timezone", "count", _events_by("string(NULL) AS timezone"))
 
 
 def sentiment_1h(lexicon: Lexicon) -> Metric:
     """Commit messages per hour and sentiment label."""
-
-    def weigh(events: DataFrame) -> DataFrame:
-        scored = lexicon.score(commit_messages(events, "event_ts"))
-        return scored.withColumn("weight", F.isnotnull("message").cast("bigint"))
-
-    return Metric("sentiment_1h", HOUR, "sentiment", "count", weigh)
+    return Metric("sentiment_1h", HOUR, "sentiment", "count", _commits_by_message, lexicon.score)
 
 
 def timezones_24h(profiles: DataFrame) -> Metric:
     """Events per day and their actor's declared time zone; for batches and micro-batches."""
     zones = current_profiles(profiles).where("timezone != ''").select("actor_login", "timezone")
 
-    def weigh(events: DataFrame) -> DataFrame:
+    def with_zone(weighed: DataFrame) -> DataFrame:
         day = period_start("event_ts", DAY).alias("event_ts")
-        per_actor = events.groupBy(day, "actor_login").agg(F.count("id").alias("weight"))
+        per_actor = weighed.groupBy(day, "actor_login").agg(F.sum("weight").alias("weight"))
         return per_actor.join(zones, "actor_login", "left")
 
-    return Metric("timezones_24h", DAY, "timezone", "count", weigh)
+    return Metric("timezones_24h", DAY, "timezone", "count", _events_by("actor_login"), with_zone)
 
 
 def languages_1h(snapshots: DataFrame) -> Metric:
@@ -113,13 +118,13 @@ def languages_1h(snapshots: DataFrame) -> Metric:
         F.max(F.struct("fetched_at", "snapshot_id", "main_language")).alias("snapshot")
     )
 
-    def weigh(events: DataFrame) -> DataFrame:
-        pushes = _by_messages(events).where(present("event_ts"))
-        moments = pushes.groupBy(repo, "event_ts").agg(F.sum("weight").alias("weight"))
+    def with_language(pushes: DataFrame) -> DataFrame:
+        counted = pushes.where(present("event_ts") & (F.col("weight") > 0))
+        moments = counted.groupBy(repo, "event_ts").agg(F.sum("weight").alias("weight"))
         dated = as_of(moments, history, ["repo"], "event_ts", {"current": highest("snapshot")})
-        return dated.where("weight > 0").select("event_ts", "current.main_language", "weight")
+        return dated.select("event_ts", "current.main_language", "weight")
 
-    return Metric("languages_1h", HOUR, "main_language", "commits", weigh)
+    return Metric("languages_1h", HOUR, "main_language", "commits", _commits_by_repo, with_language)
 
 
 def standard_metrics(lexicon: Lexicon) -> list[Metric]:

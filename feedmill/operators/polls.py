@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions import json_text
 from feedmill.functions.columns import computed_once, let
 from feedmill.operators.ordered import highest, time_block, with_running
+from feedmill.operators.partitioning import spread
 
 HTTP_OK = 200
 POLL_ORDER = ("polled_at", "poll_id")
@@ -26,7 +27,7 @@ def is_good_poll() -> Column:
 def good_pages(polls: DataFrame) -> DataFrame:
     """One row per good poll with its `elements` as JSON text, newest first."""
     elements = computed_once(json_text.array_elements(F.col("body"))).alias("elements")
-    answered = polls.where(F.col("http_status") == HTTP_OK)
+    answered = spread(polls.where(F.col("http_status") == HTTP_OK), "poll_id")
     return answered.select(*POLL_COLUMNS, elements).where(F.col("elements").isNotNull())
 
 

@@ -55,6 +55,11 @@ def route(
     return rows.select(*keep, topic.alias("topic"), key.alias("msg_key"), value.alias("msg_value"))
 
 
+def value_if_rejected() -> Column:
+    """`msg_value` only where `set_aside` will need it, which keeps cached records small."""
+    return F.when(F.isnotnull("reason"), F.col("msg_value")).alias("msg_value")
+
+
 def set_aside(checked: DataFrame, identity: Sequence[str] = RECORD_KEY) -> DataFrame:
     """The rejected records with their `original` bytes, `reason` and time of rejection `ts`."""
     return rejected(checked).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import headers
 from feedmill.functions.columns import computed_once
-from feedmill.functions.times import millis_between
+from feedmill.functions.times import millis_between, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.records import distinct_records
 from feedmill.schemas import RECORD_KEY
@@ -38,7 +38,7 @@ def spans(events: DataFrame) -> DataFrame:
         F.col("context.span_id").alias("parent_span_id"),
         headers.is_sampled(F.col("context.flags")).alias("sampled"),
         "ingest_ts",
-        "date",
+        utc_date("event_ts").alias("date"),
     )
 
 

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.joins import having_key
 from feedmill.sinks.scratch import cached
-from feedmill.sinks.table import Batch, Table, partitions_in
+from feedmill.sinks.table import Table, partitions_in
+from feedmill.sinks.totals import read_combined
 
 # Ids of this length and longer share one range when stored rows are pruned.
 _LONG_ID = 40
 
 
-def append_new_records(
-    table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch | None = None
-) -> None:
+def append_new_records(table: Table, rows: DataFrame, identity: Sequence[str], batch: str | None = None) -> None:
     """Append the rows of records that are not stored yet, each once.
 
     Copies of a record are equal, so only stored rows of the same dates and `ingest_ts` span are
@@ -27,7 +26,7 @@ def append_new_records(
     """
     if table.has(batch):
         return
-    if not table.partitions:
+    if table.is_new():
         table.append(rows.distinct(), batch)
         return
     with cached(rows.distinct()) as fresh:
@@ -38,16 +37,14 @@ def append_new_records(
         table.append(fresh.join(nearby, list(identity), "left_anti").select(*rows.columns), batch)
 
 
-def upsert_by_id(
-    table: Table, events: DataFrame, precedence: Column, batch: Batch | None = None
-) -> None:
+def upsert_by_id(table: Table, events: DataFrame, precedence: Column, batch: str | None = None) -> None:
     """Store events with distinct ids; one replaces the stored copy if its `precedence` is lower.
 
     New ids are appended. Only the dates of replaced events are rewritten.
     """
     if table.has(batch):
         return
-    if not table.partitions:
+    if table.is_new():
         table.append(events, batch)
         return
     with cached(events):
@@ -69,33 +66,34 @@ def upsert_by_id(
 def refresh_view(
     view: Table,
     source: Table,
+    batch: str,
     derive: Callable[[DataFrame], DataFrame],
     scope: Sequence[str],
     reads_next_day: bool = False,
 ) -> None:
-    """Keep `view` equal to `derive(source)` by recomputing only the groups that gained rows.
+    """Keep `view` equal to `derive(source)` by recomputing only the groups that `batch` changed.
 
-    `source` is only appended to and both are partitioned alike. `derive` treats each group of the
-    `scope` columns on its own, within a partition or, if it `reads_next_day`, within two.
+    Both are partitioned alike. `derive` treats each group of the `scope` columns on its own,
+    within a partition or, if it `reads_next_day`, within two.
     """
-    changes = source.changes_for(view)
-    if not changes:
+    if view.has(batch):
+        return
+    if view.is_new():
+        view.replace(derive(read_combined(source)), batch=batch)
         return
+
+    changes = source.changes(batch)
     stale = needed = changes.partitions
     if reads_next_day:
         successive = list(pairwise(sorted(source.partitions)))
         stale = stale | {date for date, following in successive if following in stale}
         needed = stale | {following for date, following in successive if date in stale}
-
-    if view.last_batch(changes.batch.writer) is None:
-        rows = derive(source.read(needed))
-    else:
-        rows = derive(having_key(source.read(needed), changes.rows, scope))
-        if needed != stale:
-            rows = rows.where(F.col("date").cast("string").isin(*stale))
-        rows = rows.unionByName(having_key(view.read(stale), changes.rows, scope, wanted=False))
-    view.replace(rows, stale, changes.batch)
-    view.drop_own_replaced()
+    recomputed = derive(having_key(read_combined(source, needed), changes.rows, scope))
+    if needed != stale:
+        recomputed = recomputed.where(F.col("date").cast("string").isin(*stale))
+    untouched = having_key(view.read(stale - changes.replaced), changes.rows, scope, wanted=False)
+    view.replace(recomputed.unionByName(untouched), stale, batch)
+    view.drop_own_superseded()
 
 
 def _id_ranges(events: DataFrame) -> Column:

@@ -50,7 +50,7 @@ def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store events in hourly files as a stream would, compact them by date, and describe each date."""
     work = Workspace(spark, "compact_event_table")
     arrivals = archive.with_arrival_hour(read_table(spark, data_dir, "repo_events"))
-    landed = work.store("events", arrivals, partition_by=archive.ARRIVAL_HOUR)
+    landed = work.store("landed", arrivals, partition_by=archive.ARRIVAL_HOUR)
     compacted = work.table("events")
     archive.compact(landed, compacted)
     return archive.describe_dates(compacted.read())

@@ -29,10 +29,10 @@ def avro_publish_framed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "avro_publish_framed")
     topics, events = work.topics(), read_table(spark, data_dir, "repo_events")
     known = Registry.from_table(read_table(spark, data_dir, "avro_schemas"))
-    versions = known.versions_of(PUSH)
-    schema_json = versions[-1].schema_json if versions else bundled_push_schema()
+    newest = known.newest().get(PUSH)
+    schema_json = newest.schema_json if newest else bundled_push_schema()
     schema = register(work.table("new_schemas", partition_by=None), PUSH, schema_json, known)
-    publish_pushes(events if versions else events.limit(0), schema_json, topics, schema.schema_id)
+    publish_pushes(events if newest else events.limit(0), schema_json, topics, schema.schema_id)
     return delivered(topics).selectExpr(
         "id",
         "topic",

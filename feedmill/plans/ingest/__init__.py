@@ -20,7 +20,7 @@ from feedmill.streaming.ingest import DistinctEvents, EventIngest, MixedFormatLo
 from feedmill.streaming.progress import ProgressLog, counting_rejects
 from feedmill.streaming.resume import Backlog
 from feedmill.streaming.runner import Job, Runner, parquet_job
-from feedmill.streaming.watermarked import closed_windows, recently_distinct, replay
+from feedmill.streaming.watermarked import DELAY_SECONDS, closed_windows, recently_distinct, replay
 
 _MONITORED_STEPS = 3
 
@@ -35,11 +35,12 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole consumer on raw records and return its six metrics, stacked."""
-    work = Workspace(spark, "consume_metrics")
-    lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
-    consumer = MetricsConsumer(spark, work.output, lexicon)
-    work.run(*consumer.stages(stream_table(spark, data_dir, "topic_records")))
-    return consumer.read()
+    return _consumed(spark, data_dir, watermark_seconds=None)
+
+
+def consume_closed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer with a ten-minute watermark: its six metrics, for the windows that have closed."""
+    return _consumed(spark, data_dir, DELAY_SECONDS)
 
 
 def mixed_format_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +98,11 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     runner = Runner(work.checkpoint, on_progress=log.record)
     replay(records, f"{work.root}/landing", runner, jobs, _MONITORED_STEPS)
     return log.read().drop("run_id")
+
+
+def _consumed(spark: SparkSession, data_dir: str, watermark_seconds: int | None) -> DataFrame:
+    work = Workspace(spark, "consume_metrics")
+    lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
+    consumer = MetricsConsumer(spark, work.output, lexicon, watermark_seconds=watermark_seconds)
+    work.run(*consumer.stages(stream_table(spark, data_dir, "topic_records")))
+    return consumer.read()

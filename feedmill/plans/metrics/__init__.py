@@ -10,8 +10,8 @@ from feedmill.plans.workspace import Workspace
 from feedmill.sources.streams import stream_table
 from feedmill.sources.tables import read_table
 from feedmill.streaming.metrics import HeavyRepos, MetricFolder, Throughput, TopRepos
-from feedmill.streaming.runner import Job, Runner, parquet_job
-from feedmill.streaming.watermarked import closed_top_repos, closed_windows, replay, with_dropped_rows
+from feedmill.streaming.runner import Runner
+from feedmill.streaming.watermarked import ClosedWindowFolder, closed_top_repos, replay, with_dropped_rows
 
 _REPLAY_STEPS = 4
 
@@ -73,13 +73,9 @@ def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work, metric = Workspace(spark, "late_drops"), metrics.EVENTS_BY_REPO_1H
     events = read_table(spark, data_dir, "repo_events").select("id", "repo_name", "event_ts", "ingest_ts")
-
-    def jobs(stream: DataFrame) -> list[Job]:
-        return [parquet_job(metric.name, closed_windows(stream, metric), work.output)]
-
-    replay(events, f"{work.root}/landing", Runner(work.checkpoint), jobs, _REPLAY_STEPS)
-    emitted = spark.read.schema(metric.count(events).schema.toDDL()).parquet(work.output)
-    return with_dropped_rows(emitted, events, metric)
+    folder, runner = ClosedWindowFolder(spark, work.output, metric), Runner(work.checkpoint)
+    replay(events, f"{work.root}/landing", runner, lambda stream: [folder.job(metric.name, stream)], _REPLAY_STEPS)
+    return with_dropped_rows(folder.read(), events, metric)
 
 
 def stream_throughput_30s(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions.topics import DEFAULT_TOPICS
+from feedmill.sinks.parquet import write_parquet
 from feedmill.sinks.scratch import scratch_folder
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicFolder
-from feedmill.streaming.runner import Job, Runner, View, batch_job, parquet_job
+from feedmill.streaming.runner import Job, Runner, View, parquet_job
 
 
 class Workspace:
@@ -32,10 +33,9 @@ class Workspace:
         return TopicFolder(self._spark, f"{self.output}/topics")
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = "date") -> DataFrame:
-        """Write the rows as a table and read them back."""
-        table = self.table(name, partition_by)
-        table.append(rows)
-        return table.read()
+        """Write the rows as Parquet and read them back."""
+        write_parquet(rows, f"{self.output}/{name}", partition_by)
+        return self._read_back(rows, f"{self.output}/{name}")
 
     def run(self, *stages: Sequence[Job]) -> None:
         """Run streaming jobs until their input is worked off."""
@@ -43,13 +43,16 @@ class Workspace:
 
     def maintain(self, view: View, stream: DataFrame) -> DataFrame:
         """Feed the whole stream to the view and return its result."""
-        self.run([batch_job(self._name, stream, view.process)])
+        self.run([view.job(self._name, stream)])
         return view.read()
 
     def append_all(self, stream: DataFrame) -> DataFrame:
         """Append the whole stream to the output folder and return what it holds."""
         self.run([parquet_job(self._name, stream, self.output)])
-        return self._spark.read.schema(stream.schema.toDDL()).parquet(self.output).select(*stream.columns)
+        return self._read_back(stream, self.output)
+
+    def _read_back(self, written: DataFrame, path: str) -> DataFrame:
+        return self._spark.read.schema(written.schema.toDDL()).parquet(path).select(*written.columns)
 
 
 def delivered(topics: TopicFolder) -> DataFrame:

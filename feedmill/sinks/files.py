@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._new_path(path).getFileSystem(settings)
+        self._fs = self._new_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, name: str) -> bool:
         """Whether the file or folder is there."""
@@ -25,19 +25,20 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._fs.isFile(self._new_path(self.path))
 
-    def make(self, name: str) -> None:
-        """Create a sub-folder and its parents."""
+    def make(self, name: str = "") -> None:
+        """Create the folder or a sub-folder, with its parents."""
         self._fs.mkdirs(self._resolve(name))
 
     def total_bytes(self) -> int:
         """Size of everything in the folder."""
         return self._fs.getContentSummary(self._new_path(self.path)).getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """Relative names that match the pattern."""
+    def glob(self, pattern: str, after: str = "") -> list[str]:
+        """Relative names that match the pattern, sorted; only those `after` a name are fetched."""
         depth = pattern.count("/") + 1
         matches = self._fs.globStatus(self._resolve(pattern)) or []
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        names = ("/".join(match.getPath().toString().split("/")[-depth:]) for match in reversed(matches))
+        return sorted(takewhile(lambda name: name > after, names))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -49,22 +50,29 @@ class Folder:
 
     def create_text(self, name: str, chunks: Iterable[str]) -> None:
         """Write a new UTF-8 file that appears whole or not at all; an existing one is an error."""
-        target = self._resolve(name)
-        if self._fs.exists(target):
-            raise FileExistsError(target.toString())
-        draft = self._new_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        self._require_unused(name)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._resolve(draft), False)
         try:
             for chunk in chunks:
                 stream.write(chunk.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, target):
-            raise OSError(f"could not create {target.toString()}")
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must not be taken."""
+        self._require_unused(name)
+        if not self._fs.rename(self._resolve(draft), self._resolve(name)):
+            raise OSError(f"could not create {self.path}/{name}")
 
     def remove(self, name: str) -> None:
         """Delete a sub-folder; only for folders that the caller created in this run."""
         self._fs.delete(self._resolve(name), True)
 
+    def _require_unused(self, name: str) -> None:
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,9 +39,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and also return one aggregate of the rows as they were stored."""
-    stored = materialize(rows)
-    return stored, stored.agg(measure).collect()[0][0]
+    """Like `materialize`, and also return one aggregate of the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
 
 
 @contextmanager

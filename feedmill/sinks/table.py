@@ -1,14 +1,14 @@
 """A partitioned Parquet folder that takes each batch whole and exactly once.
 
-Overwriting a partition in place is neither atomic nor safe to repeat after a crash. So every write
-goes to new folders, called pieces, and then one small file names the pieces that count::
+Every write is staged out of sight and then renamed to a folder of its own::
 
-    events/date=2025-03-01/piece=9f2c.../part-00000.parquet
-    events/_versions/7.json
+    events/batch=00000007_<batch>/kind=new/date=2025-03-01/part-00000.parquet
 
-A write that stops midway is never named and so never read. The version file also notes the last
-batch of each writer, which makes a replayed micro-batch a no-op. A table has one writing process
-at a time.
+So a job that stops midway changes nothing, and a replayed micro-batch finds its folder and is
+skipped. `kind=new` holds added rows; a table that only grows is plain Parquet for any reader.
+`kind=full` holds the complete new content of a partition and supersedes its earlier folders.
+
+Like Spark's checkpoints, this needs a file system with atomic renames and one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,275 +24,167 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.sinks.files import Folder
+from feedmill.sinks.parquet import write_parquet
 
-# This many pieces of like age in one partition are folded into one.
-FOLD_AT = 16
-# How long readers get to finish with a piece after it has been replaced.
+NEW, FULL = "kind=new", "kind=full"
+BATCH_FOLDERS = "batch=*_*"
+# How long readers get to finish with a batch after all of it has been superseded.
 GRACE_SECONDS = 3600
 
-_VERSIONS = "_versions"
-_PIECE = "piece"
+_LAYOUT = "_layout.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A value of the partition column, as text.
 Partition = str | None
 
 
-class Batch(NamedTuple):
-    """One numbered unit of a writer's work, such as a micro-batch of a streaming query."""
-
-    writer: str
-    number: int
-
-
 class Changes(NamedTuple):
-    """What a table gained: rows added to `partitions`, and all rows of the `rewritten` ones."""
+    """What one batch wrote: its `rows`, their `partitions`, and those of them that it `replaced`."""
 
     rows: DataFrame
     partitions: set[Partition]
-    rewritten: set[Partition]
-    batch: Batch
-
-
-@dataclass(frozen=True)
-class _Version:
-    table_id: str
-    number: int = 0
-    schema: dict | None = None
-    partition_by: str | None = None
-    merge: dict[str, str] = field(default_factory=dict)
-    times_folded: dict[str, int] = field(default_factory=dict)
-    # What this version did: pieces with new rows, other pieces, and partitions that lost rows.
-    appended: list[str] = field(default_factory=list)
-    replacements: list[str] = field(default_factory=list)
-    rewritten: list[Partition] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    def pieces(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        return [p for p in self.times_folded if partitions is None or _partition(p) in partitions]
+    replaced: set[Partition]
 
 
 class Table:
     """The table at `path`, partitioned by one column or none.
 
-    `merge` maps measure columns to the aggregate that combines them, such as `{"events": "sum"}`.
-    Rows that agree in all other columns are then read as one, so that a batch only appends its own
-    partial totals, however late its events and however large the table.
+    Writes take the name of their `batch`. A second write under the same name does nothing.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = "date",
-        merge: Mapping[str, str] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = "date") -> None:
         self.spark = spark
+        self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._merge = dict(merge or {})
-        self._folder = Folder(spark, path)
-        self._known = _Version(table_id=uuid.uuid4().hex)
-        self._own_pieces: dict[str, float] = {}
+        self._files = Folder(spark, path)
+        self._known_batches: dict[str, str] = {}
+        self._listed: dict[str, list[str]] = {}
+        self._own_batches: dict[str, float | None] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the partitioning and merge rules that it was written with."""
-        version = cls(spark, path)._written()
-        return cls(spark, path, version.partition_by, version.merge)
-
-    @staticmethod
-    def is_at(spark: SparkSession, path: str) -> bool:
-        """Whether the path holds such a table, as opposed to plain Parquet."""
-        return Folder(spark, path).exists(_VERSIONS)
-
-    @property
-    def path(self) -> str:
-        """The table's folder."""
-        return self._folder.path
+    def find(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table that was written to `path`; None if there is plain Parquet or nothing."""
+        table = cls(spark, path)
+        if table.is_new():
+            return None
+        table.partition_by = table._layout()["partition_by"]
+        return table
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._batches()
+
+    def has(self, batch: str | None) -> bool:
+        """Whether a batch of this name has been written."""
+        return batch in self._batches()
+
+    def folders(self, partitions: Collection[Partition] | None = None) -> dict[Partition, list[str]]:
+        """The folders that hold the current rows of all or some partitions."""
+        current: dict[Partition, list[str]] = {}
+        for batch_folder in self._batches().values():
+            for folder in self._contents(batch_folder):
+                if FULL in folder:
+                    current.pop(_partition_of(folder), None)
+                current.setdefault(_partition_of(folder), []).append(folder)
+        return {key: found for key, found in current.items() if partitions is None or key in partitions}
 
     @property
     def partitions(self) -> set[Partition]:
-        """Values of the partition column that have rows, as text; empty for an empty table."""
-        return {_partition(piece) for piece in self._latest().pieces()}
+        """The partitions that have been written; empty for a new table."""
+        return set(self.folders())
 
-    def last_batch(self, writer: str) -> int | None:
-        """The number of the writer's last batch in this table, if there is one."""
-        return self._latest().last_batches.get(writer)
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows of all or some partitions; later writes do not change the result."""
+        return self.scan(folder for found in self.folders(partitions).values() for folder in found)
 
-    def has(self, batch: Batch | None) -> bool:
-        """Whether the batch has been written already."""
-        last = self.last_batch(batch.writer) if batch else None
-        return last is not None and last >= batch.number
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
+        schema = StructType.fromJson(self._layout()["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions; later writes do not change the result."""
-        version = self._written()
-        return self._rows(version, version.pieces(partitions))
+    def changes(self, batch: str) -> Changes:
+        """What the named batch wrote, for bringing derived tables up to date."""
+        folders = self._contents(self._batches()[batch])
+        replaced = {_partition_of(folder) for folder in folders if FULL in folder}
+        return Changes(self.scan(folders), set(map(_partition_of, folders)), replaced)
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, order: Sequence[Column | str] = ()
-    ) -> None:
-        """Add rows. With `order`, they stay in their tasks and each file is sorted that way."""
+    def append(self, rows: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()) -> None:
+        """Add rows; with `order`, each file is sorted that way."""
         if not self.has(batch):
-            pieces = self._write(rows, order)
-            self._commit(rows, pieces, batch=batch, appended=pieces)
-            self._fold_crowded()
+            draft = _new_draft()
+            write_parquet(rows, f"{self.path}/{draft}/{NEW}", self.partition_by, order)
+            self._publish(draft, rows.schema, batch)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
-        batch: Batch | None = None,
+        batch: str | None = None,
         also_append: DataFrame | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Drop the given partitions, or all, and add the rows, in one step.
+        """Make `rows` the content of their own partitions and of the given ones, by default all.
 
         `check` sees the rows as they were written and can raise to leave the table as it is.
         """
         if self.has(batch):
             return
-        rewritten = list(self.partitions if partitions is None else partitions)
-        replacements = self._write(rows)
-        appended = [] if also_append is None else self._write(also_append)
+        draft = _new_draft()
+        content = f"{self.path}/{draft}/{FULL}"
+        write_parquet(rows, content, self.partition_by)
         if check:
-            check(self._scan(rows.schema, replacements))
-        self._commit(
-            rows,
-            replacements + appended,
-            dropped=self._latest().pieces(rewritten),
-            batch=batch,
-            appended=appended,
-            replacements=replacements,
-            rewritten=rewritten,
-        )
-
-    def version_stream(self, max_versions: int = 1000) -> DataFrame:
-        """A stream with the `number` of every version, for jobs that follow this table."""
-        self._folder.make(_VERSIONS)
-        reader = self.spark.readStream.schema("number bigint")
-        return reader.option("maxFilesPerTrigger", max_versions).json(f"{self.path}/{_VERSIONS}")
-
-    def appended_in(self, numbers: Collection[int]) -> DataFrame:
-        """The rows that these versions appended; corrections of older rows are not among them."""
-        pieces = [piece for number in numbers for piece in self._load(number).appended]
-        return self._rows(self._written(), pieces)
-
-    def changes_for(self, follower: Table, up_to: int | None = None) -> Changes | None:
-        """What `follower` has not seen yet; it notes them as seen by writing with their batch."""
-        latest = self._latest()
-        seen = follower.last_batch(latest.table_id) or 0
-        versions = [self._load(number) for number in range(seen + 1, (up_to or latest.number) + 1)]
-        if not versions:
-            return None
-        last = versions[-1]
-        rewritten = {partition for version in versions for partition in version.rewritten}
-        written = [piece for version in versions for piece in version.appended + version.replacements]
-        added = [piece for piece in written if _partition(piece) not in rewritten]
-        return Changes(
-            rows=self._rows(last, added + last.pieces(rewritten)),
-            partitions=rewritten | {_partition(piece) for piece in added},
-            rewritten=rewritten,
-            batch=Batch(last.table_id, last.number),
-        )
-
-    def unused_folders(self) -> list[str]:
-        """Pieces that the current version does not name, for the owner's retention policy."""
-        found = self._folder.glob(f"{_PIECE}=*") + self._folder.glob(f"*/{_PIECE}=*")
-        return sorted(f"{self.path}/{piece}" for piece in set(found) - set(self._latest().pieces()))
-
-    def drop_own_replaced(self, grace_seconds: float = GRACE_SECONDS) -> None:
-        """Delete pieces that this very object wrote and that were replaced a while ago."""
-        now, live = time.monotonic(), set(self._latest().pieces())
-        for piece, last_live in list(self._own_pieces.items()):
-            if piece not in live and now - last_live >= grace_seconds:
-                self._folder.remove(piece)
-                del self._own_pieces[piece]
-
-    def _write(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> list[str]:
-        name = uuid.uuid4().hex
-        partition = [self.partition_by] if self.partition_by else []
-        # Rebalancing gives few large files per partition, yet splits a partition that is hot.
-        arranged = (
-            rows.sortWithinPartitions(*partition, *order)
-            if order
-            else rows.hint("rebalance", *partition)
-        )
-        writer = arranged.withColumn(_PIECE, F.lit(name)).write.mode("append")
-        writer.partitionBy(*partition, _PIECE).parquet(self.path)
-        pieces = self._folder.glob("*/" * len(partition) + f"{_PIECE}={name}")
-        self._own_pieces.update(dict.fromkeys(pieces, time.monotonic()))
-        return pieces
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        pieces: list[str],
-        dropped: Collection[str] = (),
-        batch: Batch | None = None,
-        times_folded: int = 0,
-        **deeds: list,
-    ) -> None:
-        before, gone = self._latest(), set(dropped)
-        kept = {piece: times for piece, times in before.times_folded.items() if piece not in gone}
-        version = _Version(
-            table_id=before.table_id,
-            number=before.number + 1,
-            schema=rows.schema.jsonValue(),
-            partition_by=self.partition_by,
-            merge=self._merge,
-            times_folded=kept | dict.fromkeys(pieces, times_folded),
-            last_batches=before.last_batches | dict([batch] if batch else []),
-            **deeds,
-        )
-        self._folder.create_text(_version_file(version.number), [json.dumps(asdict(version))])
-        self._known = version
-        self._own_pieces.update(dict.fromkeys(gone & self._own_pieces.keys(), time.monotonic()))
-
-    def _fold_crowded(self, times: int = 0) -> None:
-        """Keep the pieces few: a row is rewritten once per sixteenfold growth of its partition."""
-        version, alike = self._latest(), defaultdict(list)
-        for piece, times_folded in version.times_folded.items():
-            if times_folded == times:
-                alike[_partition(piece)].append(piece)
-        crowded = [piece for pieces in alike.values() if len(pieces) >= FOLD_AT for piece in pieces]
-        if crowded:
-            rows = self._rows(version, crowded)
-            self._commit(rows, self._write(rows), crowded, times_folded=times + 1)
-            self._fold_crowded(times + 1)
-
-    def _rows(self, version: _Version, pieces: list[str]) -> DataFrame:
-        rows = self._scan(StructType.fromJson(version.schema), pieces)
-        if not version.merge or len({_partition(piece) for piece in pieces}) == len(pieces):
-            return rows
-        keys = [name for name in rows.columns if name not in version.merge]
-        merged = [F.call_function(how, F.col(name)).alias(name) for name, how in version.merge.items()]
-        return rows.groupBy(*keys).agg(*merged).select(*rows.columns)
-
-    def _scan(self, schema: StructType, pieces: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{piece}" for piece in pieces]).select(*schema.names)
-
-    def _written(self) -> _Version:
-        version = self._latest()
-        if not version.number:
+            check(self.spark.read.schema(rows.schema).parquet(content))
+        if self.partition_by:
+            # A partition that has lost all its rows is superseded by an empty folder.
+            for value in self.partitions if partitions is None else partitions:
+                self._files.make(f"{draft}/{FULL}/{self.partition_by}={value or _NULL_PARTITION}")
+        if also_append is not None:
+            write_parquet(also_append, f"{self.path}/{draft}/{NEW}", self.partition_by)
+        self._publish(draft, rows.schema, batch)
+
+    def superseded_batches(self) -> list[str]:
+        """Batch folders that hold no current rows, for the owner's retention policy."""
+        in_use = {folder.split("/")[0] for found in self.folders().values() for folder in found}
+        # The newest batch is needed in any case, to recognise its replay.
+        return [name for name in list(self._batches().values())[:-1] if name not in in_use]
+
+    def drop_own_superseded(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Delete batches that this very object wrote and that were superseded a while ago."""
+        now = time.monotonic()
+        for name in self._own_batches.keys() & self.superseded_batches():
+            since = self._own_batches[name] = self._own_batches[name] or now
+            if now - since >= grace_seconds:
+                self._files.remove(name)
+                del self._own_batches[name], self._listed[name], self._known_batches[_batch_of(name)]
+
+    def _publish(self, draft: str, schema: StructType, batch: str | None) -> None:
+        layout = {"partition_by": self.partition_by, "schema": schema.jsonValue()}
+        self._files.create_text(f"{draft}/{_LAYOUT}", [json.dumps(layout)])
+        numbers = [int(name.removeprefix("batch=").partition("_")[0]) for name in self._batches().values()]
+        name = f"batch={max(numbers, default=0) + 1:08d}_{batch or uuid.uuid4().hex}"
+        self._files.publish(draft, name)
+        self._own_batches[name] = None
+
+    def _batches(self) -> dict[str, str]:
+        """Each batch's folder by its name, oldest first."""
+        known = self._known_batches
+        newer = self._files.glob(BATCH_FOLDERS, after=max(known.values(), default=""))
+        self._known_batches = known | {_batch_of(folder): folder for folder in newer}
+        return self._known_batches
+
+    def _contents(self, batch_folder: str) -> list[str]:
+        """A batch's partition folders, full ones first. They never change, so are listed once."""
+        if batch_folder not in self._listed:
+            below = f"/{self.partition_by}=*" if self.partition_by else ""
+            self._listed[batch_folder] = self._files.glob(f"{batch_folder}/kind=*{below}")
+        return self._listed[batch_folder]
+
+    def _layout(self) -> dict:
+        newest = max(self._batches().values(), default=None)
+        if not newest:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return version
-
-    def _latest(self) -> _Version:
-        """Versions are consecutive, so growing and shrinking steps find the last without listing."""
-        known = self._known
-        number, step = known.number, 1
-        while step:
-            if self._folder.exists(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != known.number:
-            known = self._known = self._load(number)
-        return known
-
-    def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return json.loads(self._files.read_text(f"{newest}/{_LAYOUT}"))
 
 
 def partitions_in(rows: DataFrame, column: str = "date") -> set[Partition]:
@@ -302,10 +192,15 @@ def partitions_in(rows: DataFrame, column: str = "date") -> set[Partition]:
     return {row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()}
 
 
-def _version_file(number: int) -> str:
-    return f"{_VERSIONS}/{number}.json"
+def _new_draft() -> str:
+    return f"_staging/{uuid.uuid4().hex}"
+
+
+def _batch_of(batch_folder: str) -> str:
+    return batch_folder.partition("_")[2]
 
 
-def _partition(piece: str) -> Partition:
-    value = piece.rpartition("/")[0].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else value
+def _partition_of(folder: str) -> Partition:
+    _, _, *partition = folder.split("/")
+    value = partition[0].partition("=")[2] if partition else _NULL_PARTITION
+    return None if value == _NULL_PARTITION else value

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.sinks.table import Batch, Table
+from feedmill.sinks.table import Table
 from feedmill.sources import kafka
 
 _FOLDER_COLUMN = "topic_folder"
@@ -22,7 +22,7 @@ class TopicSink(Protocol):
     """Takes records that name their own topic."""
 
     def publish(
-        self, records: DataFrame, batch: Batch | None = None, order: Sequence[Column | str] = ()
+        self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()
     ) -> None:
         """Send the records; each task sends its share of a topic in the given order."""
 
@@ -34,7 +34,7 @@ class TopicFolder:
         self.table = Table(spark, path, partition_by=_FOLDER_COLUMN)
 
     def publish(
-        self, records: DataFrame, batch: Batch | None = None, order: Sequence[Column | str] = ()
+        self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()
     ) -> None:
         """Append the records to their topics' folders."""
         # Topic names come from the data, so the folder gets a spelling that any file system takes.
@@ -54,9 +54,9 @@ class KafkaTopics:
         self._servers = servers
 
     def publish(
-        self, records: DataFrame, batch: Batch | None = None, order: Sequence[Column | str] = ()
+        self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()
     ) -> None:
-        """Send the records. Kafka keeps no batch numbers, so a replayed batch is sent again."""
+        """Send the records. Kafka keeps no batch names, so a replayed batch is sent again."""
         ordered = records.sortWithinPartitions(*order) if order else records
         writer = kafka.to_connector_columns(ordered).write.format("kafka")
         writer.option(kafka.SERVERS_OPTION, self._servers).save()

@@ -4,24 +4,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
 from importlib import resources
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmill import schemas
-from feedmill.functions.avro_layout import LAYOUT, layout_of
+from feedmill.functions.avro_codec import parse_schema
 from feedmill.sinks.files import Folder
 from feedmill.sinks.table import Table
 from feedmill.sources.tables import literal_rows
 
-# A registry is configuration. A table beyond this size is refused as the wrong input.
+# A registry is configuration and travels with the tasks. A larger table is refused as the wrong input.
 MAX_SCHEMAS = 10_000
 
 
-@dataclass(frozen=True)
-class Schema:
+class Entry(NamedTuple):
     """One registered schema."""
 
     schema_id: int
@@ -29,6 +27,11 @@ class Schema:
     schema_version: int
     schema_json: str
 
+    @property
+    def schema(self) -> dict:
+        """The schema as the Avro functions take it."""
+        return parse_schema(self.schema_json)
+
 
 def bundled_push_schema() -> str:
     """The schema file for push events that ships with the library."""
@@ -36,77 +39,57 @@ def bundled_push_schema() -> str:
 
 
 class Registry:
-    """A set of schemas, offered to jobs as small lookup tables of layouts."""
+    """At most `MAX_SCHEMAS` schemas, oldest versions first."""
 
-    def __init__(self, spark: SparkSession, entries: Iterable[Schema]) -> None:
-        self._spark = spark
-        self.schemas = sorted(entries, key=lambda entry: (entry.schema_version, entry.schema_id))
-        if len(self.schemas) > MAX_SCHEMAS:
+    def __init__(self, entries: Iterable[Entry] = ()) -> None:
+        self.entries = sorted(entries, key=lambda entry: (entry.schema_version, entry.schema_id))
+        if len(self.entries) > MAX_SCHEMAS:
             raise ValueError(f"a registry holds at most {MAX_SCHEMAS} schemas")
 
     @classmethod
     def from_table(cls, rows: DataFrame) -> Registry:
         """Load rows of `schema_id, event_type, schema_version, schema_json`."""
-        found = rows.select(*Schema.__dataclass_fields__).take(MAX_SCHEMAS + 1)
-        return cls(rows.sparkSession, [Schema(*row) for row in found])
+        return cls(Entry(*row) for row in rows.select(*Entry._fields).take(MAX_SCHEMAS + 1))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> Registry:
         """Load files named `<event type>.avsc`; a missing folder is an empty registry."""
         folder = Folder(spark, path)
-        names = enumerate(sorted(folder.glob("*.avsc")), start=1)
-        return cls(
-            spark,
-            [Schema(n, name.removesuffix(".avsc"), 1, folder.read_text(name)) for n, name in names],
-        )
+        names = enumerate(folder.glob("*.avsc"), start=1)
+        return cls(Entry(number, name.removesuffix(".avsc"), 1, folder.read_text(name)) for number, name in names)
 
-    def newest(self) -> Registry:
+    def newest(self) -> dict[str, Entry]:
         """The highest version of each event type."""
-        return Registry(self._spark, {entry.event_type: entry for entry in self.schemas}.values())
+        return {entry.event_type: entry for entry in self.entries}
 
-    def oldest(self) -> Registry:
+    def oldest(self) -> dict[str, Entry]:
         """The lowest version of each event type."""
-        by_type = {entry.event_type: entry for entry in reversed(self.schemas)}
-        return Registry(self._spark, by_type.values())
+        return {entry.event_type: entry for entry in reversed(self.entries)}
 
-    def versions_of(self, event_type: str) -> list[Schema]:
-        """The schemas of one event type, oldest first."""
-        return [entry for entry in self.schemas if entry.event_type == event_type]
+    def schemas_by_id(self) -> dict[int, dict]:
+        """Every schema under the id that frames name it by."""
+        return {entry.schema_id: entry.schema for entry in self.entries}
 
-    def entry_for(self, event_type: str, schema_json: str) -> Schema:
+    def entry_for(self, event_type: str, schema_json: str) -> Entry:
         """The entry of a known schema, or the one that a new schema gets: next id, next version."""
-        layout_of(schema_json)
-        versions = self.versions_of(event_type)
+        parse_schema(schema_json)
+        versions = [entry for entry in self.entries if entry.event_type == event_type]
         for entry in reversed(versions):
             if json.loads(entry.schema_json) == json.loads(schema_json):
                 return entry
-        next_id = max((entry.schema_id for entry in self.schemas), default=0) + 1
+        next_id = max((entry.schema_id for entry in self.entries), default=0) + 1
         next_version = versions[-1].schema_version + 1 if versions else 1
-        return Schema(next_id, event_type, next_version, schema_json)
-
-    def rows(self) -> DataFrame:
-        """The schemas as rows of the registry table."""
-        entries = [asdict(entry) for entry in self.schemas]
-        return literal_rows(self._spark, entries, schemas.TABLES["avro_schemas"])
-
-    def layouts(self) -> DataFrame:
-        """`schema_id, event_type, layout`, marked for broadcast: `MAX_SCHEMAS` bounds it."""
-        entries = [
-            {"schema_id": s.schema_id, "event_type": s.event_type, "layout": layout_of(s.schema_json)}
-            for s in self.schemas
-        ]
-        fields = f"schema_id bigint, event_type string, layout {LAYOUT}"
-        return F.broadcast(literal_rows(self._spark, entries, fields))
+        return Entry(next_id, event_type, next_version, schema_json)
 
 
-def register(table: Table, event_type: str, schema_json: str, base: Registry | None = None) -> Schema:
+def register(table: Table, event_type: str, schema_json: str, base: Registry | None = None) -> Entry:
     """Register a schema: a known one keeps its id, a new one gets the next and is stored in `table`.
 
     `base` holds schemas registered elsewhere, which count as known.
     """
-    stored = Registry.from_table(table.read()).schemas if table.partitions else []
-    known = Registry(table.spark, stored + (base.schemas if base else []))
+    stored = [] if table.is_new() else Registry.from_table(table.read()).entries
+    known = Registry(stored + (base.entries if base else []))
     entry = known.entry_for(event_type, schema_json)
-    if entry not in known.schemas:
-        table.append(Registry(table.spark, [entry]).rows())
+    if entry not in known.entries:
+        table.append(literal_rows(table.spark, [entry._asdict()], schemas.TABLES["avro_schemas"]))
     return entry

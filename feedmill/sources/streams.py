@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedmill import schemas
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.sinks.files import Folder
+from feedmill.sinks.table import BATCH_FOLDERS, NEW, Table
 from feedmill.sources import kafka
 from feedmill.sources.tables import table_path
 
@@ -64,6 +65,12 @@ def stream_parquet(
     return spark.readStream.schema(schema).options(**intake.file_options).parquet(path)
 
 
+def stream_added_rows(table: Table, schema: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
+    """The rows that are appended to a table, without its partition column; rewrites are not repeated."""
+    reader = table.spark.readStream.schema(schema).options(**intake.file_options)
+    return reader.parquet(f"{table.path}/{BATCH_FOLDERS}/{NEW}", recursiveFileLookup=True)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables as a stream."""
     return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], Intake.of(spark))

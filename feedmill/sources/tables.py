@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill import schemas
 from feedmill.sinks.table import Table
+from feedmill.sinks.totals import read_combined
 from feedmill.sources import kafka
 
 
@@ -25,9 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Any Parquet file or folder with its own schema, including the tables that jobs write."""
-    if Table.is_at(spark, path):
-        return Table.open(spark, path).read()
-    return spark.read.parquet(path)
+    table = Table.find(spark, path)
+    return read_combined(table) if table else spark.read.parquet(path)
 
 
 def read_records(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live tables about repositories and developers, corrected in place when late events arrive."""
+"""Live tables about repositories and developers, corrected when late events arrive."""
 
 from __future__ import annotations
 
@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import present
-from feedmill.functions.times import (
-    DAY,
-    MICROS_PER_SECOND,
-    MINUTE,
-    period_index,
-    seconds_between,
-    utc_date,
-)
+from feedmill.functions.times import DAY, MICROS_PER_SECOND, MINUTE, period_index, seconds_between, utc_date
 from feedmill.operators.events import commit_count
 from feedmill.operators.ordered import as_of, lowest, merge_intervals
 from feedmill.operators.upserts import refresh_view
 from feedmill.schemas import FORK, PULL_REQUEST, STAR
 from feedmill.sinks.scratch import cached
-from feedmill.sinks.table import Batch, Table, partitions_in
+from feedmill.sinks.table import Table, partitions_in
+from feedmill.sinks.totals import RunningTotals
+from feedmill.streaming.runner import View
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 PULL_REQUEST_WAIT_SECONDS = DAY
 
 
-class RepoTotals:
-    """One current row per repository, in hash buckets of which a batch rewrites those it touches."""
+class RepoTotals(View):
+    """One current row per repository, in hash buckets of which a batch rewrites those it touches.
+
+    Keep the number of `buckets` the same for the life of the table.
+    """
 
     _COUNTS = ("events", "stars", "forks", "commits")
 
@@ -34,11 +32,9 @@ class RepoTotals:
         self._table = Table(spark, output, partition_by="bucket")
         self._buckets = buckets
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
-        """Upsert one micro-batch: each event is a one-event total to combine with the stored one."""
-        if self._table.has(batch):
-            return
-        singles = events.where(present("repo_name", "event_ts")).select(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each event as the totals of a repository that has had no other."""
+        return stream.where(present("repo_name", "event_ts")).select(
             "repo_name",
             F.lit(1).alias("events"),
             F.col("type").eqNullSafe(STAR).cast("int").alias("stars"),
@@ -48,13 +44,16 @@ class RepoTotals:
             F.col("event_ts").alias("last_event_ts"),
             F.col("actor_login").alias("last_actor"),
         )
-        if not self._table.partitions:
-            self._table.append(self._combined(singles), batch)
-            return
-        with cached(self._combined(singles)) as fresh:
-            touched = partitions_in(fresh, "bucket")
-            self._table.replace(self._combined(fresh.union(self._table.read(touched))), touched, batch)
-        self._table.drop_own_replaced()
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        """Upsert one micro-batch by combining its totals with the stored ones."""
+        if self._table.is_new():
+            self._table.replace(self._combined(rows), batch=batch)
+        elif not self._table.has(batch):
+            with cached(self._combined(rows)) as fresh:
+                touched = partitions_in(fresh, "bucket")
+                self._table.replace(self._combined(fresh.union(self._table.read(touched))), touched, batch)
+            self._table.drop_own_superseded()
 
     def read(self) -> DataFrame:
         """The serving table."""
@@ -71,7 +70,7 @@ class RepoTotals:
         return combined.withColumn("bucket", F.pmod(F.hash("repo_name"), F.lit(self._buckets)))
 
 
-class ActorSessions:
+class ActorSessions(View):
     """Each developer's working sessions: runs of events at most half an hour apart.
 
     Events are first summed per half hour, within which no gap can end a session. So the busiest
@@ -81,26 +80,29 @@ class ActorSessions:
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._table = Table(spark, output)
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Who acted when, with how many commits."""
+        usable = stream.where(present("actor_login", "event_ts"))
+        return usable.select("actor_login", "event_ts", commit_count().alias("entries"))
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Extend, join or add sessions; those that ended before the batch's reach stay untouched."""
         if self._table.has(batch):
             return
-        usable = events.where(present("actor_login", "event_ts"))
-        slot = period_index("event_ts", SESSION_GAP_SECONDS).alias("slot")
-        parts = usable.withColumn("entries", commit_count()).groupBy("actor_login", slot).agg(
+        parts = rows.groupBy("actor_login", period_index("event_ts", SESSION_GAP_SECONDS).alias("slot")).agg(
             F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
             F.count("*").alias("events"),
             F.sum("entries").alias("commits"),
         )
-        reachable = self._reachable_dates(usable)
+        reachable = self._reachable_dates(rows)
         if reachable:
             parts = parts.unionByName(self._table.read(reachable), allowMissingColumns=True)
         sessions = merge_intervals(
             parts, ["actor_login"], "session_start", "session_end", SESSION_GAP_SECONDS, ["events", "commits"]
         )
         self._table.replace(sessions.withColumn("date", utc_date("session_end")), reachable, batch)
-        self._table.drop_own_replaced()
+        self._table.drop_own_superseded()
 
     def read(self) -> DataFrame:
         """All sessions, unfinished ones included."""
@@ -113,29 +115,32 @@ class ActorSessions:
         return {date for date in stored if since and date >= since}
 
 
-class ForkFollowUps:
+class ForkFollowUps(View):
     """For each fork, the same developer's first pull request there within a day, if any."""
 
     _PAIR = ("actor_login", "repo_name")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._steps = Table(spark, f"{output}/forks_and_pull_requests")
+        self._steps = RunningTotals(spark, f"{output}/forks_and_pull_requests", {"copies": "sum"})
         self._outcomes = Table(spark, f"{output}/outcomes")
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The forks and pull requests."""
+        steps = stream.where(present(*self._PAIR, "event_ts") & F.col("type").isin(FORK, PULL_REQUEST))
+        return steps.select(*self._PAIR, "type", "event_ts", utc_date("event_ts").alias("date"))
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Note one micro-batch's forks and pull requests, and settle the pairs they concern."""
-        steps = events.where(present(*self._PAIR, "event_ts") & F.col("type").isin(FORK, PULL_REQUEST))
-        steps = steps.select(*self._PAIR, "type", "event_ts", utc_date("event_ts").alias("date"))
-        self._steps.append(steps, batch)
-        refresh_view(self._outcomes, self._steps, self._settle, self._PAIR, reads_next_day=True)
+        self._steps.add(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), batch)
+        refresh_view(self._outcomes, self._steps.table, batch, self._settle, self._PAIR, reads_next_day=True)
 
     def read(self) -> DataFrame:
         """One row per fork; `pull_ts` is null while no pull request has answered it."""
         return self._outcomes.read().drop("date")
 
     def _settle(self, steps: DataFrame) -> DataFrame:
-        forks = steps.where(F.col("type") == FORK).distinct()
-        pulls = steps.where(F.col("type") == PULL_REQUEST).distinct().withColumn("pulled", F.col("event_ts"))
+        forks = steps.where(F.col("type") == FORK)
+        pulls = steps.where(F.col("type") == PULL_REQUEST).withColumn("pulled", F.col("event_ts"))
         answered = as_of(forks, pulls, self._PAIR, "event_ts", {"next": lowest("pulled")}, look_ahead=True)
         wait = F.unix_micros("next") - F.unix_micros("event_ts")
         pull_ts = F.when(wait <= PULL_REQUEST_WAIT_SECONDS * MICROS_PER_SECOND, F.col("next"))

@@ -9,30 +9,34 @@ from feedmill.functions.columns import present
 from feedmill.operators.metrics import WINDOW_COLUMNS, window_columns
 from feedmill.operators.upserts import refresh_view
 from feedmill.schemas import FORK
-from feedmill.sinks.table import Batch, Table
+from feedmill.sinks.table import Table
+from feedmill.sinks.totals import RunningTotals
+from feedmill.streaming.runner import View
 
 # A credential's name, an assignment, and the secret as the only group.
 LEAK_PATTERN = r"""(?i)(?:password|secret|token|api_key) *[=:] *['"]?([A-Za-z0-9_-]{16,})"""
 
 
-class MassForkAlerts:
+class MassForkAlerts(View):
     """Ten-minute windows, sliding by five, in which many accounts fork the same repository."""
 
     def __init__(self, spark: SparkSession, output: str, min_actors: int = 10) -> None:
-        extremes = {"first_fork_ts": "min", "last_fork_ts": "max"}
-        self._forkers = Table(spark, f"{output}/forkers", merge=extremes)
+        self._forkers = RunningTotals(spark, f"{output}/forkers", {"first_fork_ts": "min", "last_fork_ts": "max"})
         self._alerts = Table(spark, f"{output}/alerts")
         self._min_actors = min_actors
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Who forked what when."""
+        forks = stream.where((F.col("type") == FORK) & present("repo_name", "actor_login"))
+        return forks.select("repo_name", "actor_login", "event_ts")
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Note who forked what in which window, and check the windows that changed."""
-        forkers = (
-            events.where((F.col("type") == FORK) & present("repo_name", "actor_login"))
-            .groupBy(F.window("event_ts", "10 minutes", "5 minutes"), "repo_name", "actor_login")
-            .agg(F.min("event_ts").alias("first_fork_ts"), F.max("event_ts").alias("last_fork_ts"))
+        forkers = rows.groupBy(F.window("event_ts", "10 minutes", "5 minutes"), "repo_name", "actor_login").agg(
+            F.min("event_ts").alias("first_fork_ts"), F.max("event_ts").alias("last_fork_ts")
         )
-        self._forkers.append(forkers.select(*window_columns(), "*").drop("window"), batch)
-        refresh_view(self._alerts, self._forkers, self._crowded, ["window_start", "repo_name"])
+        self._forkers.add(forkers.select(*window_columns(), "*").drop("window"), batch)
+        refresh_view(self._alerts, self._forkers.table, batch, self._crowded, ["window_start", "repo_name"])
 
     def read(self) -> DataFrame:
         """One row per window and repository with an alert."""
@@ -47,7 +51,7 @@ class MassForkAlerts:
         return windows.where(F.col("actors") >= self._min_actors)
 
 
-class CredentialAlerts:
+class CredentialAlerts(View):
     """Credentials in commit messages, by repository.
 
     A secret is replaced by its SHA-256 in the task that finds it, so it reaches no shuffle file,
@@ -57,21 +61,20 @@ class CredentialAlerts:
     _ALERT_KEY = ("fingerprint", "repo_name")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._sightings = Table(spark, f"{output}/sightings", "shard", {"first_seen": "min"})
-        self._alerts = Table(spark, f"{output}/alerts", "shard")
-
-    def process(self, events: DataFrame, batch: Batch) -> None:
-        """Scan the whole of every message, and update the alerts of the secrets found."""
-        commits = events.select("repo_name", "ingest_ts", F.inline("commits"))
-        secrets = F.regexp_extract_all("message", F.lit(LEAK_PATTERN), 1)
-        fingerprints = F.transform(secrets, lambda secret: F.sha2(secret, 256))
-        sightings = (
-            commits.withColumn("fingerprint", F.explode(fingerprints))
-            .groupBy(*self._ALERT_KEY, "sha")
-            .agg(F.min("ingest_ts").alias("first_seen"))
-        )
-        self._sightings.append(sightings.withColumn("shard", F.substring("fingerprint", 1, 1)), batch)
-        refresh_view(self._alerts, self._sightings, self._summed, self._ALERT_KEY)
+        self._sightings = RunningTotals(spark, f"{output}/sightings", {"first_seen": "min"}, partition_by="shard")
+        self._alerts = Table(spark, f"{output}/alerts", partition_by="shard")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """One row per secret found in the whole of any message."""
+        commits = stream.select("repo_name", "ingest_ts", F.inline("commits"))
+        secrets = commits.withColumn("secret", F.explode(F.regexp_extract_all("message", F.lit(LEAK_PATTERN), 1)))
+        return secrets.select(F.sha2("secret", 256).alias("fingerprint"), "repo_name", "sha", "ingest_ts")
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        """Note one micro-batch's sightings and update the alerts of those secrets."""
+        sightings = rows.groupBy(*self._ALERT_KEY, "sha").agg(F.min("ingest_ts").alias("first_seen"))
+        self._sightings.add(sightings.withColumn("shard", F.substring("fingerprint", 1, 1)), batch)
+        refresh_view(self._alerts, self._sightings.table, batch, self._summed, self._ALERT_KEY)
 
     def read(self) -> DataFrame:
         """One row per secret and repository."""

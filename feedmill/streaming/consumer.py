@@ -10,44 +10,57 @@ from pyspark.sql import functions as F
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.events import parse_events
 from feedmill.operators.lexicon import Lexicon
-from feedmill.operators.metrics import standard_metrics
+from feedmill.operators.metrics import Metric, standard_metrics
 from feedmill.operators.polls import good_pages, page_elements
 from feedmill.operators.tracing import spans
-from feedmill.sinks.table import Batch, Table
+from feedmill.schemas import EVENTS, HEADERS
 from feedmill.sinks.topics import TopicFolder
+from feedmill.sources.streams import stream_added_rows
 from feedmill.streaming.ingest import EventLog, PublishedFeedIngest
 from feedmill.streaming.metrics import MetricFolder, TopRepos
-from feedmill.streaming.producer import publish_elements
-from feedmill.streaming.runner import Job, batch_job, follower_job
+from feedmill.streaming.producer import PUBLISHED_ELEMENTS, publish_elements
+from feedmill.streaming.runner import Job, batch_job, parquet_job
+from feedmill.streaming.watermarked import ClosedWindowFolder
+
+_LOGGED_EVENTS = f"{EVENTS}, headers {HEADERS}, topic string, partition_no int, msg_offset bigint"
 
 
 class MetricsConsumer:
     """From raw records to six metric folders and a span log.
 
     Records are read and parsed once, into an event table. The seven outputs follow that table as
-    separate queries, each reading only the columns that it needs.
+    separate queries, each with its own checkpoint and reading only the columns that it needs.
+
+    By default every event counts, however late. With `watermark_seconds`, each window is instead
+    appended once, that long after its end, and later events are dropped.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, lexicon: Lexicon, topics: Topics = DEFAULT_TOPICS
+        self,
+        spark: SparkSession,
+        output: str,
+        lexicon: Lexicon,
+        topics: Topics = DEFAULT_TOPICS,
+        watermark_seconds: int | None = None,
     ) -> None:
+        def folder_for(metric: Metric) -> MetricFolder | ClosedWindowFolder:
+            if watermark_seconds is None:
+                return MetricFolder(spark, f"{output}/{metric.name}", metric)
+            return ClosedWindowFolder(spark, f"{output}/{metric.name}", metric, watermark_seconds)
+
         self.log = EventLog(spark, output, topics)
-        self.spans = Table(spark, f"{output}/spans")
-        self.folders = [
-            MetricFolder(spark, f"{output}/{metric.name}", metric)
-            for metric in standard_metrics(lexicon)
-        ]
+        self.spans_path = f"{output}/spans"
+        self.folders = [folder_for(metric) for metric in standard_metrics(lexicon)]
 
     def stages(self, records: DataFrame) -> list[list[Job]]:
         """The jobs to run on a stream of records."""
-        outputs = [folder.following(self.log.events) for folder in self.folders]
-        outputs.append(follower_job("spans", self.log.events, self.spans, spans))
-        return [[batch_job("events", records, self.log.process)], outputs]
+        events = stream_added_rows(self.log.events, _LOGGED_EVENTS)
+        outputs = [folder.job(folder.metric.name, events) for folder in self.folders]
+        return [[self.log.job("events", records)], [*outputs, parquet_job("spans", spans(events), self.spans_path)]]
 
     def read(self) -> DataFrame:
         """All six metrics stacked: `metric, window_start, window_end, group_key, n`."""
-        stacked = [folder.metric.as_long_form(folder.read()) for folder in self.folders]
-        return reduce(DataFrame.union, stacked)
+        return reduce(DataFrame.union, [folder.metric.as_long_form(folder.read()) for folder in self.folders])
 
 
 class FeedToTopRepos:
@@ -65,17 +78,19 @@ class FeedToTopRepos:
 
     def stages(self, polls: DataFrame) -> list[list[Job]]:
         """The jobs to run on a stream of polls."""
-        return [
-            [batch_job("topics", polls, self._publish)],
-            [batch_job("events", self.records.table, self.ingest.process)],
-            [self._top.counts.following(self.ingest.events)],
-            [batch_job("top_repos_1h", self._top.counts.table, lambda *_: self._top.rank())],
-        ]
+        records = self.ingest.prepare(stream_added_rows(self.records.table, PUBLISHED_ELEMENTS))
+        return [[batch_job("topics", polls, self._publish)], [batch_job("events", records, self._consume)]]
 
     def read(self) -> DataFrame:
         """One row per hour and place."""
         return self._top.read()
 
-    def _publish(self, polls: DataFrame, batch: Batch) -> None:
+    def _publish(self, polls: DataFrame, batch: str) -> None:
         checked = parse_events(page_elements(good_pages(polls)), F.col("element"))
         publish_elements(checked, F.col("element"), self.records, self._topics, batch)
+
+    def _consume(self, records: DataFrame, batch: str) -> None:
+        """Each step reads what the one before has stored, and is skipped if a replay finds it done."""
+        self.ingest.process(records, batch)
+        self._top.counts.follow(self.ingest.events, batch)
+        self._top.rank(batch)

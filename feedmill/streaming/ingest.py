@@ -7,25 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions import avro, json_text
+from feedmill.functions import json_text
 from feedmill.functions.times import utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.avro_values import EVENT_PATHS, decode_frames, parse_mixed_records
+from feedmill.operators.avro_values import decode_frames, parse_mixed_records
 from feedmill.operators.events import accepted, parse_events, parse_records
+from feedmill.operators.partitioning import spread
 from feedmill.operators.polls import ELEMENT_KEY
 from feedmill.operators.ranking import first_per_group
-from feedmill.operators.records import set_aside
+from feedmill.operators.records import set_aside, value_if_rejected
 from feedmill.operators.tracing import spans
 from feedmill.operators.upserts import append_new_records, upsert_by_id
 from feedmill.schemas import EVENT_COLUMNS, RECORD_KEY
 from feedmill.sinks.scratch import cached
-from feedmill.sinks.table import Batch, Table
+from feedmill.sinks.table import Table
 from feedmill.sources.registry import Registry
+from feedmill.streaming.runner import View
 
 STORED_EVENT_COLUMNS = (*EVENT_COLUMNS, "created_at", "headers", "date")
 
 
-class EventLog:
+class EventLog(View):
     """Stores every valid JSON record of the event topics once; an id sent again is kept again.
 
     Below `output`, `events` holds the flat events by their date and `dead_letters` the other
@@ -41,11 +43,13 @@ class EventLog:
         self.dead_letters = Table(spark, f"{output}/dead_letters")
         self.topics = topics
 
-    def process(self, records: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The records of the event topics; dead letters are never read back in."""
+        return stream.where(self.topics.is_event_topic()).drop("msg_key")
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Decode one micro-batch once and write both outputs from it."""
-        rejected_bytes = F.when(F.isnotnull("reason"), F.col("msg_value")).alias("msg_value")
-        checked = self.check(records).select(*self.columns, *self.identity, "reason", rejected_bytes)
-        with cached(checked):
+        with cached(self.check(rows).select(*self.columns, *self.identity, "reason", value_if_rejected())) as checked:
             rejects = set_aside(checked, [*self.identity, *self.reject_notes])
             append_new_records(self.dead_letters, rejects, self.identity, batch)
             self.store(accepted(checked).drop("msg_value"), batch)
@@ -54,7 +58,7 @@ class EventLog:
         """The records with their decoded `columns`, and a `reason` if they cannot be used."""
         return parse_records(records, self.topics)
 
-    def store(self, events: DataFrame, batch: Batch) -> None:
+    def store(self, events: DataFrame, batch: str) -> None:
         """Write the usable records of a micro-batch."""
         append_new_records(self.events, events, self.identity, batch)
 
@@ -66,7 +70,7 @@ class EventLog:
 class EventIngest(EventLog):
     """Stores one event per id, the first to reach the broker, however far apart its copies are."""
 
-    def store(self, events: DataFrame, batch: Batch) -> None:
+    def store(self, events: DataFrame, batch: str) -> None:
         """Keep the earliest copy, also when an earlier one is read after a later one."""
         arrival = ["ingest_ts", *self.identity]
         upsert_by_id(self.events, first_per_group(events, ["id"], arrival), F.struct(*arrival), batch)
@@ -77,10 +81,13 @@ class PublishedFeedIngest(EventIngest):
 
     identity = ELEMENT_KEY
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """All but the dead letters; such a folder holds no other topics."""
+        return stream.where(~self.topics.is_dead_letter())
+
     def check(self, records: DataFrame) -> DataFrame:
-        """Parse all but the dead letters; such a folder holds no other topics."""
-        published = records.where(~self.topics.is_dead_letter())
-        return parse_events(published, json_text.utf8_text("msg_value"))
+        """Parse every record."""
+        return parse_events(records, json_text.utf8_text("msg_value"))
 
 
 class MixedFormatLog(EventLog):
@@ -89,9 +96,7 @@ class MixedFormatLog(EventLog):
     columns = (*STORED_EVENT_COLUMNS, "encoding")
     reject_notes = ("encoding",)
 
-    def __init__(
-        self, spark: SparkSession, output: str, registry: Registry, topics: Topics = DEFAULT_TOPICS
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, registry: Registry, topics: Topics = DEFAULT_TOPICS) -> None:
         super().__init__(spark, output, topics)
         self._registry = registry
 
@@ -103,39 +108,58 @@ class MixedFormatLog(EventLog):
 class FramedAvroLog(EventLog):
     """Decodes framed Avro records of any topic, by date of arrival, without judging the content."""
 
-    columns = ("schema_id", *EVENT_PATHS, "payload_size", "ingest_ts", "date")
+    _LAYOUT = """
+        id string, type string, created_at string, repo struct<name: string>,
+        actor struct<display_login: string>, payload struct<size: bigint>"""
+    _PATHS = {
+        "id": "id",
+        "type": "type",
+        "created_at": "created_at",
+        "repo_name": "repo.name",
+        "actor_login": "actor.display_login",
+        "payload_size": "payload.size",
+    }
+
+    columns = ("schema_id", *_PATHS, "ingest_ts", "date")
     reject_notes = ("schema_id",)
 
     def __init__(self, spark: SparkSession, output: str, registry: Registry) -> None:
         super().__init__(spark, output)
         self._registry = registry
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The values of all topics."""
+        return stream.select(*RECORD_KEY, "ingest_ts", "msg_value")
+
     def check(self, records: DataFrame) -> DataFrame:
         """Decode each frame with the schema that it names."""
-        cells = F.col("cells")
-        fields = {name: avro.cell_text(cells, path) for name, path in EVENT_PATHS.items()}
-        fields["payload_size"] = avro.cell_text(cells, "payload.size").try_cast("bigint")
-        fields["date"] = utc_date("ingest_ts")
-        return decode_frames(records, self._registry).withColumns(fields)
+        decoded = decode_frames(spread(records, *RECORD_KEY), self._registry)
+        fields = {name: F.col(f"content.{path}") for name, path in self._PATHS.items()}
+        content = json_text.parse_object("document", self._LAYOUT)
+        return decoded.withColumn("content", content).withColumns({**fields, "date": utc_date("ingest_ts")})
 
     def read(self) -> DataFrame:
         """Every record with its `status`: ok and its fields, or why it failed."""
         decoded = self.events.read().withColumn("status", F.lit("ok"))
         failed = self.dead_letters.read().withColumnRenamed("reason", "status")
         both = decoded.unionByName(failed, allowMissingColumns=True)
-        return both.select(*RECORD_KEY, "status", "schema_id", *EVENT_PATHS, "payload_size")
+        return both.select(*RECORD_KEY, "status", "schema_id", *self._PATHS)
 
 
-class SpanLog:
+class SpanLog(View):
     """Appends one processing span per valid record of the event topics."""
 
     def __init__(self, spark: SparkSession, output: str, topics: Topics = DEFAULT_TOPICS) -> None:
         self._table = Table(spark, output)
         self._topics = topics
 
-    def process(self, records: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The records of the event topics, with their headers."""
+        return stream.where(self._topics.is_event_topic()).drop("msg_key")
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Append the spans of records that have none yet."""
-        events = accepted(parse_records(records, self._topics))
+        events = accepted(parse_records(rows, self._topics))
         append_new_records(self._table, spans(events), RECORD_KEY, batch)
 
     def read(self) -> DataFrame:
@@ -143,20 +167,21 @@ class SpanLog:
         return self._table.read().drop("ingest_ts", "date")
 
 
-class DistinctEvents:
+class DistinctEvents(View):
     """Keeps one row per id of a stream of flat events; the stored ids are its memory."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._table = Table(spark, output)
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The events that have an id."""
+        return stream.where("id != ''").withColumn("date", utc_date("event_ts"))
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Store ids not seen yet, or seen only in a copy that arrived later."""
         ties = ("event_ts", "repo_name", "type", "actor_login")
-        nulls_last = [part for name in ties for part in (F.isnull(name), F.col(name))]
-        precedence = F.struct("ingest_ts", *nulls_last)
-        identified = events.where("id != ''").withColumn("date", utc_date("event_ts"))
-        firsts = first_per_group(identified, ["id"], [precedence, "commits"])
-        upsert_by_id(self._table, firsts, precedence, batch)
+        order = [F.col("ingest_ts"), *[part for name in ties for part in (F.isnull(name), F.col(name))]]
+        upsert_by_id(self._table, first_per_group(rows, ["id"], [*order, "commits"]), F.struct(*order), batch)
 
     def read(self) -> DataFrame:
         """The kept events."""

@@ -1,7 +1,8 @@
 """Windowed metrics that count every event, however late, and show the open window too.
 
-No state is held between batches: each batch appends its own counts to a table that adds them up
-when read. For results that appear once, when their window closes, see `watermarked`.
+A streaming aggregate could only do that by keeping every window in its state for ever. Here no
+state is held between batches: each adds its own counts to `RunningTotals`. For results that appear
+once, when a watermark closes their window, see `watermarked`.
 """
 
 from __future__ import annotations
@@ -15,123 +16,135 @@ from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.metrics import EVENTS_BY_REPO_1H, Metric, top_repos_per_hour
 from feedmill.operators.ordered import total, with_running
 from feedmill.operators.upserts import refresh_view
-from feedmill.sinks.table import Batch, Table
-from feedmill.streaming.runner import Job, follower_job
+from feedmill.schemas import PARTITION_KEY, RECORD_KEY
+from feedmill.sinks.table import Table
+from feedmill.sinks.totals import RunningTotals
+from feedmill.streaming.runner import View
 
 THROUGHPUT_SECONDS = 30
 
 
-class MetricFolder:
+class MetricFolder(View):
     """One metric as Parquet partitioned by the date of its windows."""
 
     def __init__(self, spark: SparkSession, output: str, metric: Metric) -> None:
         self.metric = metric
-        self.table = Table(spark, output, merge={metric.measure: "sum"})
+        self.totals = RunningTotals(spark, output, {metric.measure: "sum"})
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The events' weights."""
+        return self.metric.weigh(stream)
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Add the counts of one micro-batch."""
-        self.table.append(self.metric.count(events), batch)
+        self.totals.add(self.metric.total(rows), batch)
 
-    def following(self, events: Table) -> Job:
-        """A job that keeps the metric up to date from a stored event table."""
-        return follower_job(self.metric.name, events, self.table, self.metric.count)
+    def follow(self, events: Table, batch: str) -> None:
+        """Count what a batch wrote to an event table; the dates that it corrected are counted anew."""
+        changes = events.changes(batch)
+        self.totals.add(self.metric.count(changes.rows), batch, replacing=changes.replaced)
 
     def read(self) -> DataFrame:
         """One row per window and key."""
-        return self.table.read()
+        return self.totals.read()
 
 
-class TopRepos:
+class TopRepos(View):
     """The ten most active repositories of every hour, ranked from stored hourly counts."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.counts = MetricFolder(spark, f"{output}/{EVENTS_BY_REPO_1H.name}", EVENTS_BY_REPO_1H)
         self._ranking = Table(spark, f"{output}/top_repos_1h")
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The events' weights."""
+        return self.counts.prepare(stream)
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Count one micro-batch and rank again."""
-        self.counts.process(events, batch)
-        self.rank()
+        self.counts.process(rows, batch)
+        self.rank(batch)
 
-    def rank(self) -> None:
-        """Rank the hours whose counts changed since the last ranking."""
-        refresh_view(self._ranking, self.counts.table, top_repos_per_hour, ["window_start"])
+    def rank(self, batch: str) -> None:
+        """Rank the hours whose counts the batch changed."""
+        refresh_view(self._ranking, self.counts.totals.table, batch, top_repos_per_hour, ["window_start"])
 
     def read(self) -> DataFrame:
         """One row per hour and place."""
         return self._ranking.read()
 
 
-class Throughput:
+class Throughput(View):
     """Records per 30 seconds on the event topics, as a rate and as a running total.
 
     Counted offsets are remembered as one bit each, so a record that is read again adds nothing.
     """
 
     def __init__(self, spark: SparkSession, output: str, topics: Topics = DEFAULT_TOPICS) -> None:
-        self._offsets = Table(spark, f"{output}/counted_offsets", merge={"bits": "bit_or"})
+        self._offsets = RunningTotals(spark, f"{output}/counted_offsets", {"bits": "bit_or"})
         self._readings = Table(spark, f"{output}/readings")
         self._topics = topics
 
-    def process(self, records: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Where and when each record arrived; values are not read."""
+        return stream.where(self._topics.is_event_topic()).select(*RECORD_KEY, "ingest_ts")
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Note the offsets of one micro-batch and update the readings from its first day on."""
         interval = period_start("ingest_ts", THROUGHPUT_SECONDS).alias("interval_start")
         word = F.shiftright("msg_offset", 6).alias("word")
-        bitmaps = (
-            records.where(self._topics.is_event_topic())
-            .groupBy(utc_date("ingest_ts").alias("date"), interval, "topic", "partition_no", word)
-            .agg(F.expr("bit_or(shiftleft(1L, CAST(msg_offset & 63 AS int)))").alias("bits"))
+        bitmaps = rows.groupBy(utc_date("ingest_ts").alias("date"), interval, *PARTITION_KEY, word).agg(
+            F.expr("bit_or(shiftleft(1L, CAST(msg_offset & 63 AS int)))").alias("bits")
         )
-        self._offsets.append(bitmaps, batch)
-        if changes := self._offsets.changes_for(self._readings):
-            self._update_readings(changes.partitions, changes.batch)
+        self._offsets.add(bitmaps, batch)
+        self._update_readings(self._offsets.table.changes(batch).partitions, batch)
 
     def read(self) -> DataFrame:
         """One row per interval that holds a record."""
         return self._readings.read().drop("date")
 
-    def _update_readings(self, changed: set[str], batch: Batch) -> None:
+    def _update_readings(self, changed: set[str], batch: str) -> None:
         recounted = self._offsets.read(changed).groupBy("date", "interval_start")
         counts = recounted.agg(F.sum(F.bit_count("bits")).alias("records"))
         if unchanged := self._readings.partitions - changed:
             counts = counts.union(self._readings.read(unchanged).select(*counts.columns))
         rated = counts.withColumn("events_per_second", F.col("records") / THROUGHPUT_SECONDS)
-        readings = with_running(
-            rated, [], F.col("date"), ["interval_start"], {"events_processed": total("records")}
-        )
-        stale = [date for date in self._offsets.partitions if changed and date >= min(changed)]
+        readings = with_running(rated, [], F.col("date"), ["interval_start"], {"events_processed": total("records")})
+        stale = [date for date in changed | unchanged if changed and date >= min(changed)]
         self._readings.replace(readings.where(F.col("date").cast("string").isin(stale)), stale, batch)
-        self._readings.drop_own_replaced()
+        self._readings.drop_own_superseded()
 
 
-class HeavyRepos:
+class HeavyRepos(View):
     """The repositories that dominate the stream, from a summary of fixed size.
 
     A Misra-Gries summary, merged with each batch's counts (Agarwal et al., PODS 2012). With N
     events so far, an estimate is too low by at most N / (counters + 1), for any order and batching.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, min_share: float = 0.005, counters: int = 2000
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, min_share: float = 0.005, counters: int = 2000) -> None:
         if min_share * (counters + 1) <= 1:
             raise ValueError(f"{counters} counters cannot find a share of {min_share}")
         self._summary = Table(spark, output, partition_by=None)
         self._min_share = min_share
         self._counters = counters
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The events' repositories."""
+        return stream.select("repo_name").dropna()
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Merge one micro-batch into the summary; its row without a name holds the exact total."""
-        counts = events.where(present("repo_name")).rollup("repo_name").agg(F.count("*").alias("n"))
-        if self._summary.partitions:
+        counts = rows.rollup("repo_name").agg(F.count("*").alias("n"))
+        if not self._summary.is_new():
             counts = counts.union(self._summary.read()).groupBy("repo_name").agg(F.sum("n").alias("n"))
         order = [F.desc("n"), F.asc_nulls_first("repo_name")]
         largest = counts.orderBy(*order).limit(self._counters + 2)
-        everything = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        first_left_out = or_zero(F.nth_value("n", self._counters + 2).over(everything))
+        all_kept = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        first_left_out = or_zero(F.nth_value("n", self._counters + 2).over(all_kept))
         lowered = F.col("n") - F.when(F.isnull("repo_name"), 0).otherwise(first_left_out)
         self._summary.replace(largest.withColumn("n", lowered).where("n > 0"), batch=batch)
-        self._summary.drop_own_replaced()
+        self._summary.drop_own_superseded()
 
     def read(self) -> DataFrame:
         """Every repository that may have reached the share, with its estimate and the total."""

@@ -11,7 +11,6 @@ from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.avro_values import ENCODE_FAILED, encode_elements
 from feedmill.operators.polls import (
     ELEMENT_KEY,
-    POLL_COLUMNS,
     POLL_ORDER,
     good_pages,
     id_number,
@@ -22,17 +21,20 @@ from feedmill.operators.polls import (
 )
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import route
+from feedmill.schemas import HEADERS
 from feedmill.sinks.scratch import cached
-from feedmill.sinks.table import Batch, Table, partitions_in
 from feedmill.sinks.topics import TopicSink
+from feedmill.sinks.totals import RunningTotals
 from feedmill.sources.registry import Registry
 from feedmill.streaming.runner import Job, batch_job
 
 UNUSABLE_ID = "unusable_id"
+# What consumers read of a topic folder that `publish_elements` wrote.
+PUBLISHED_ELEMENTS = f"poll_id bigint, pos int, ingest_ts timestamp, topic string, msg_value binary, headers {HEADERS}"
 
 
 def publish_elements(
-    elements: DataFrame, value: Column, sink: TopicSink, topics: Topics, batch: Batch | None = None
+    elements: DataFrame, value: Column, sink: TopicSink, topics: Topics, batch: str | None = None
 ) -> None:
     """Send polled elements that have `id`, `type` and `reason`, each poll's oldest first.
 
@@ -67,7 +69,7 @@ class FeedPublisher:
         registry: Registry | None = None,
     ) -> None:
         self._sink = sink
-        self._heads = Table(spark, state)
+        self._heads = RunningTotals(spark, state, {"head": "max"})
         self._topics = topics
         self._registry = registry
 
@@ -81,11 +83,11 @@ class FeedPublisher:
             return [publishing]
         return [[batch_job("note_marks", good_pages(polls), self._note_heads)], publishing]
 
-    def process(self, polls: DataFrame, batch: Batch) -> None:
+    def process(self, polls: DataFrame, batch: str) -> None:
         """Publish one micro-batch of polls."""
         with cached(good_pages(polls)) as pages:
             self._note_heads(pages, batch)
-            marked = pages.join(self._marks(pages), "poll_id")
+            marked = pages.join(self._marks(batch), "poll_id")
             number = id_number(F.col("id"))
             elements = (
                 with_id_and_type(page_elements(marked))
@@ -99,14 +101,14 @@ class FeedPublisher:
                 elements = encode_elements(elements, self._registry).withColumn("reason", failure)
             publish_elements(elements, value, self._sink, self._topics, batch)
 
-    def _note_heads(self, pages: DataFrame, batch: Batch) -> None:
-        heads = page_heads(pages).withColumn("date", utc_date("polled_at"))
-        self._heads.append(heads, batch)
+    def _note_heads(self, pages: DataFrame, batch: str) -> None:
+        self._heads.add(page_heads(pages).withColumn("date", utc_date("polled_at")), batch)
 
-    def _marks(self, pages: DataFrame) -> DataFrame:
-        """`poll_id, mark` for the days of these pages; of older days only the last head matters."""
-        dates = partitions_in(pages.select(utc_date("polled_at").alias("date")))
-        others = self._heads.read(self._heads.partitions - dates).where(F.isnotnull("head"))
-        last_heads = first_per_group(others, ["poller_id", "date"], [F.desc(c) for c in POLL_ORDER])
-        heads = self._heads.read(dates).union(last_heads).select(*POLL_COLUMNS, "head").distinct()
+    def _marks(self, batch: str) -> DataFrame:
+        """`poll_id, mark` for the days of the batch's pages; of other days only the last head matters."""
+        dates = self._heads.table.changes(batch).partitions
+        heads = self._heads.read(dates)
+        if other_dates := self._heads.table.partitions - dates:
+            others = self._heads.table.read(other_dates).where(F.isnotnull("head"))
+            heads = heads.union(first_per_group(others, ["poller_id", "date"], [F.desc(c) for c in POLL_ORDER]))
         return with_marks(heads).select("poll_id", "mark")

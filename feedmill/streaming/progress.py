@@ -39,7 +39,7 @@ class ProgressLog:
         self._table = Table(spark, path)
         self._landed_rows = landed_rows
         self._totals: Counter[str] = Counter()
-        if self._table.partitions:
+        if not self._table.is_new():
             per_query = self._table.read().groupBy("query_name").agg(F.max("total_rows"))
             self._totals.update(dict(per_query.collect()))
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import or_zero
 from feedmill.functions.times import utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.upserts import append_new_records
 from feedmill.schemas import PARTITION_KEY, RECORD_KEY
 from feedmill.sinks.scratch import materialize
-from feedmill.sinks.table import Batch, Table
+from feedmill.sinks.table import Table
+from feedmill.sinks.totals import RunningTotals
+from feedmill.streaming.runner import View
 
 
-class Backlog:
+class Backlog(View):
     """Copies the records that `consumer` has not read to `<output>/records`, each once.
 
     `saved` has the columns of the `consumer_offsets` table. The last position saved counts, even
@@ -33,25 +34,27 @@ class Backlog:
     ) -> None:
         self.records = Table(spark, f"{output}/records")
         self.positions = Table(spark, f"{output}/positions", partition_by=None)
-        self._extents = Table(
-            spark, f"{output}/extents", partition_by=None, merge={"lowest": "min", "highest": "max"}
-        )
+        extremes = {"lowest": "min", "highest": "max"}
+        self._extents = RunningTotals(spark, f"{output}/extents", extremes, partition_by=None)
         own = saved.where(F.col("consumer") == consumer)
         latest = first_per_group(own, PARTITION_KEY, [F.desc("committed_at"), F.desc("next_offset")])
         self._saved = materialize(latest.select(*PARTITION_KEY, F.col("next_offset").alias("saved")))
         self._consumer = consumer
         self._topics = topics
 
-    def process(self, records: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The records of the event topics."""
+        return stream.where(self._topics.is_event_topic())
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Copy the unread records of one micro-batch."""
-        records = records.where(self._topics.is_event_topic())
-        positioned = lookup(records, self._saved, PARTITION_KEY, "left")
+        positioned = rows.join(self._saved, list(PARTITION_KEY), "left")
         unread = positioned.where("saved IS NULL OR msg_offset >= saved").drop("saved")
         append_new_records(self.records, unread.withColumn("date", utc_date("ingest_ts")), RECORD_KEY, batch)
-        extents = records.groupBy(*PARTITION_KEY).agg(
+        extents = rows.groupBy(*PARTITION_KEY).agg(
             F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
         )
-        self._extents.append(extents, batch)
+        self._extents.add(extents, batch)
 
     def save_positions(self) -> None:
         """Append the new positions to `<output>/positions`, for a later run to start from.

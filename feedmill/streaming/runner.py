@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import json
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmill.sinks.table import Batch, Table
-
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _WATCH_SECONDS = 1
 
@@ -27,56 +25,46 @@ class Job:
     writer: DataStreamWriter
 
 
-class View(Protocol):
-    """A stored result that is kept up to date batch by batch."""
-
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Take in one micro-batch; taking the same one again must change nothing."""
-
-    def read(self) -> DataFrame:
-        """The result so far."""
-
-
-def batch_job(
-    name: str, source: DataFrame | Table, process: Callable[[DataFrame, Batch], None]
-) -> Job:
-    """Hand each micro-batch to `process`, identified so that a replay can be recognised.
-
-    The source is a streaming DataFrame, or a table whose appended rows form the stream.
-    """
+def batch_job(name: str, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> Job:
+    """Hand each micro-batch to `process`, with a name that stays the same if it is replayed."""
 
-    def handle(rows: DataFrame, number: int) -> None:
+    def handle(rows: DataFrame, batch_id: int) -> None:
         # The query id lasts as long as the checkpoint, and so as long as the numbering.
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        if isinstance(source, Table):
-            rows = source.appended_in(_version_numbers(rows))
-        process(rows, Batch(query_id or name, number))
+        process(rows, f"{query_id[:8]}-{batch_id}")
 
-    stream = source.version_stream() if isinstance(source, Table) else source
     return Job(name, stream.writeStream.foreachBatch(handle))
 
 
-def follower_job(
-    name: str, source: Table, target: Table, derive: Callable[[DataFrame], DataFrame]
-) -> Job:
-    """Follow a table with its corrections: append `derive` of new rows, and redo rewritten dates."""
-
-    def handle(versions: DataFrame, _: int) -> None:
-        changes = source.changes_for(target, max(_version_numbers(versions), default=None))
-        if changes and changes.rewritten:
-            target.replace(derive(changes.rows), changes.rewritten, changes.batch)
-        elif changes:
-            target.append(derive(changes.rows), changes.batch)
-
-    return Job(name, source.version_stream().writeStream.foreachBatch(handle))
-
-
 def parquet_job(name: str, stream: DataFrame, path: str) -> Job:
     """Append a stream to Parquet partitioned by date, with Spark's own exactly-once file sink."""
     writer = stream.writeStream.format("parquet").outputMode("append")
     return Job(name, writer.partitionBy("date").option("path", path))
 
 
+class View(ABC):
+    """A stored result that a stream keeps up to date, one micro-batch at a time."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that `process` needs.
+
+        Spark cannot prune a scan from inside `foreachBatch`, so this part runs on the stream.
+        """
+        return stream
+
+    @abstractmethod
+    def process(self, rows: DataFrame, batch: str) -> None:
+        """Take in one micro-batch of prepared rows; taking it in again must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+    def job(self, name: str, stream: DataFrame) -> Job:
+        """The streaming query that feeds this view."""
+        return batch_job(name, self.prepare(stream), self.process)
+
+
 @dataclass(frozen=True)
 class Runner:
     """Runs jobs, each with a checkpoint folder of its name below `checkpoint`.
@@ -133,8 +121,3 @@ class Runner:
                     fresh.append({**json.loads(progress.json), "name": name})
         if fresh:
             self.on_progress(fresh)
-
-
-def _version_numbers(versions: DataFrame) -> list[int]:
-    """A micro-batch of `Table.version_stream`, which bounds its length."""
-    return [row.number for row in versions.collect()]

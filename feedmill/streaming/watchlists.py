@@ -16,7 +16,8 @@ from feedmill.operators.joins import lookup
 from feedmill.operators.ordered import as_of, highest, merge_intervals, time_block, total
 from feedmill.schemas import ISSUE, PUSH, RELEASE
 from feedmill.sinks.scratch import cached, materialize
-from feedmill.sinks.table import Batch, Table
+from feedmill.sinks.totals import RunningTotals
+from feedmill.streaming.runner import View
 
 _TYPE_COUNTS = {"pushes": PUSH, "releases": RELEASE, "issues": ISSUE}
 _COUNTS = ("events", *_TYPE_COUNTS)
@@ -24,31 +25,31 @@ _WATCH = ("team_id", "repo_name")
 _STILL_WATCHED = "TIMESTAMP '9999-12-31 23:59:59Z'"
 
 
-class WatchlistDigest:
+class WatchlistDigest(View):
     """Events per team, repository and day, counted while the team watched; case is ignored."""
 
     def __init__(self, spark: SparkSession, output: str, watchlists: DataFrame) -> None:
-        merge = dict.fromkeys(_COUNTS, "sum") | {"last_event_ts": "max"}
-        self._table = Table(spark, output, merge=merge)
+        self._totals = RunningTotals(spark, output, dict.fromkeys(_COUNTS, "sum") | {"last_event_ts": "max"})
         self._periods = materialize(watch_periods(watchlists))
 
-    def process(self, events: DataFrame, batch: Batch) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What happened where and when."""
+        return stream.where(present("event_ts")).select(F.lower("repo_name").alias("repo_name"), "type", "event_ts")
+
+    def process(self, rows: DataFrame, batch: str) -> None:
         """Add the activity of one micro-batch."""
-        if self._table.has(batch):
-            return
-        named = events.where(present("event_ts")).withColumn("repo_name", F.lower("repo_name"))
-        watched = lookup(named, self._periods.select("repo_name").distinct(), "repo_name")
+        watched = lookup(rows, self._periods.select("repo_name").distinct(), "repo_name")
         moments = watched.groupBy("repo_name", utc_date("event_ts").alias("date"), "event_ts").agg(
             F.count("*").alias("events"),
             *[F.count_if(F.col("type") == kind).alias(name) for name, kind in _TYPE_COUNTS.items()],
             F.max("event_ts").alias("last_event_ts"),
         )
         with cached(moments):
-            self._table.append(_digest(moments, self._periods), batch)
+            self._totals.add(_digest(moments, self._periods), batch)
 
     def read(self) -> DataFrame:
         """One row per team, repository and day with activity."""
-        return self._table.read()
+        return self._totals.read()
 
 
 def watch_periods(watchlists: DataFrame) -> DataFrame:

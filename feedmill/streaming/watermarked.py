@@ -8,21 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import or_zero, present
 from feedmill.functions.times import HOUR, MINUTE, utc_date
-from feedmill.operators.metrics import (
-    EVENTS_BY_REPO_1H,
-    TOP_PLACES,
-    WINDOW_COLUMNS,
-    Metric,
-    window_columns,
-)
+from feedmill.operators.metrics import EVENTS_BY_REPO_1H, TOP_PLACES, WINDOW_COLUMNS, Metric, window_columns
 from feedmill.sinks.files import Folder
 from feedmill.sources.streams import stream_parquet
-from feedmill.streaming.runner import Job, Runner
+from feedmill.streaming.runner import Job, Runner, parquet_job
 
 DELAY_SECONDS = 10 * MINUTE
 DEDUP_HORIZON_SECONDS = HOUR
@@ -33,7 +27,27 @@ _RANKING_LOTS = 1024
 
 def closed_windows(events: DataFrame, metric: Metric, delay: int = DELAY_SECONDS) -> DataFrame:
     """A stream of the metric's counts, each emitted once, `delay` seconds after its window."""
-    return metric.count(_watermarked(events, delay))
+    return metric.total(_watermarked(metric.weigh(events), delay))
+
+
+class ClosedWindowFolder:
+    """`closed_windows` of one metric as Parquet partitioned by the date of its windows."""
+
+    def __init__(self, spark: SparkSession, output: str, metric: Metric, delay: int = DELAY_SECONDS) -> None:
+        self.metric = metric
+        self._spark = spark
+        self._output = output
+        self._delay = delay
+
+    def job(self, name: str, events: DataFrame) -> Job:
+        """The streaming query that feeds this folder."""
+        return parquet_job(name, closed_windows(events, self.metric, self._delay), self._output)
+
+    def read(self) -> DataFrame:
+        """One row per closed window and key."""
+        key, measure = self.metric.key, self.metric.measure
+        layout = f"window_start timestamp, window_end timestamp, date date, {key} string, {measure} bigint"
+        return self._spark.read.schema(layout).parquet(self._output).select(*WINDOW_COLUMNS, key, measure)
 
 
 def closed_top_repos(events: DataFrame, delay: int = DELAY_SECONDS) -> DataFrame:
@@ -45,7 +59,8 @@ def closed_top_repos(events: DataFrame, delay: int = DELAY_SECONDS) -> DataFrame
     def best(entries: Column) -> Column:
         return F.slice(F.sort_array(entries), 1, TOP_PLACES).alias("best")
 
-    counts = EVENTS_BY_REPO_1H.per_window(_watermarked(events.where(present("id", "repo_name")), delay))
+    weighed = EVENTS_BY_REPO_1H.weigh(events.where(present("id", "repo_name")))
+    counts = EVENTS_BY_REPO_1H.per_window(_watermarked(weighed, delay))
     entry = F.struct((-F.col("events_count")).alias("negated"), "repo_name")
     lot = F.pmod(F.xxhash64("repo_name"), F.lit(_RANKING_LOTS)).alias("lot")
     lots = counts.groupBy("window", lot).agg(best(F.collect_list(entry)))
@@ -100,7 +115,7 @@ def replay(
     spark, arrival = rows.sparkSession, F.unix_micros("ingest_ts")
     first, last = rows.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first()
     cuts = [first + (last + 1 - first) * step // steps for step in range(steps + 1)]
-    Folder(spark, landing).make("")
+    Folder(spark, landing).make()
     jobs = jobs_for(stream_parquet(spark, landing, rows.schema.toDDL()))
     for start, end in zip(cuts, cuts[1:]):
         span = [F.timestamp_micros(F.lit(micros)) for micros in (start, end - 1)]

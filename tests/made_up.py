@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tests import avro_codec
+from tests import plain_avro
 
 START = datetime(2025, 3, 6)
 
@@ -241,7 +241,7 @@ class _Awkward(random.Random):
         schema_id = self.choice(list(SCHEMAS))
         while True:
             try:
-                return avro_codec.frame(schema_id, avro_codec.encode(SCHEMAS[schema_id][2], self.document()))
+                return plain_avro.frame(schema_id, plain_avro.encode(SCHEMAS[schema_id][2], self.document()))
             except ValueError:
                 continue
 

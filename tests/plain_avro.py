@@ -1,4 +1,4 @@
-"""A plain, slow Avro codec written from the specification, to check the Spark expressions with."""
+"""A plain, slow Avro codec written from the specification, to check the library against."""
 
 from __future__ import annotations
 

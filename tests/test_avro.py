@@ -9,14 +9,14 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.functions.avro_layout import UnsupportedSchema, layout_of
+from feedmill.functions.avro_codec import MISMATCH, UnsupportedSchema, parse_schema, reader, writer
 from feedmill.jobs.publishing import publish_pushes, upgrade
 from feedmill.plans import avro, feed, ingest
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicFolder
 from feedmill.sources.registry import Registry, bundled_push_schema, register
 from feedmill.sources.tables import read_table
-from tests import avro_codec
+from tests import plain_avro
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import (
     SCHEMAS,
@@ -55,7 +55,7 @@ def unframe(value: bytes | None, schemas: dict) -> tuple[str, int | None, dict]:
     if schema_id not in schemas:
         return "unknown_schema", schema_id, {}
     try:
-        return "ok", schema_id, avro_codec.decode(schemas[schema_id][1], value[5:])
+        return "ok", schema_id, plain_avro.decode(schemas[schema_id][1], value[5:])
     except ValueError:
         return "bad_body", schema_id, {}
 
@@ -84,7 +84,7 @@ def stored_pushes(data_dir: str) -> list[dict]:
 def test_plain_bodies(spark, data_dir):
     schema = json.loads(bundled_push_schema())
     expected = [
-        (push["id"], "code_events.PushEvent", "PushEvent", avro_codec.encode(schema, push).hex().upper())
+        (push["id"], "code_events.PushEvent", "PushEvent", plain_avro.encode(schema, push).hex().upper())
         for push in stored_pushes(data_dir)
     ]
     assert_same_rows(rows_of(avro.avro_publish_plain(spark, data_dir)), expected)
@@ -93,7 +93,8 @@ def test_plain_bodies(spark, data_dir):
 def test_framed_bodies(spark, data_dir):
     schemas = registered(data_dir)
     schema_id = newest_ids(schemas)["PushEvent"]
-    frames = [(p["id"], avro_codec.frame(schema_id, avro_codec.encode(schemas[schema_id][1], p))) for p in stored_pushes(data_dir)]
+    bodies = [(push["id"], plain_avro.encode(schemas[schema_id][1], push)) for push in stored_pushes(data_dir)]
+    frames = [(id, plain_avro.frame(schema_id, body)) for id, body in bodies]
     expected = [(id, "code_events.PushEvent", "PushEvent", schema_id, data.hex().upper()) for id, data in frames]
     assert_same_rows(rows_of(avro.avro_publish_framed(spark, data_dir)), expected)
 
@@ -119,7 +120,7 @@ def test_upgrading_frames(spark, data_dir):
         if status == "ok":
             new_id = newest_ids(schemas)[schemas[old_id][0]]
             narrows = "long" in str(schemas[old_id]) and "long" not in str(schemas[new_id])
-            data = None if narrows else avro_codec.frame(new_id, avro_codec.encode(schemas[new_id][1], content))
+            data = None if narrows else plain_avro.frame(new_id, plain_avro.encode(schemas[new_id][1], content))
             expected.append((*key, old_id, new_id, data and data.hex().upper()))
     assert_same_rows(rows_of(avro.avro_upgrade_records(spark, data_dir)), expected)
 
@@ -148,7 +149,7 @@ def test_encoding_polled_events(spark, data_dir):
             kind, outcome = element.get("type"), ("json", None)
             if kind in newest_ids(schemas):
                 try:
-                    outcome = "avro", avro_codec.encode(schemas[newest_ids(schemas)[kind]][1], element).hex().upper()
+                    outcome = "avro", plain_avro.encode(schemas[newest_ids(schemas)[kind]][1], element).hex().upper()
                 except ValueError:
                     outcome = "encode_failed", None
             expected.append((row["poll_id"], pos, f"code_events.{'unknown' if kind is None else kind}", *outcome))
@@ -175,7 +176,7 @@ def decode_any(topic: str, value: bytes, schemas: dict) -> tuple[str, dict]:
         layout = {"actor": {}, "repo": {}, "payload": {"commits": [{"author": {}}]}}
         return "json", content if fits(content, layout) else {}
     first_id = next((n for n, (kind, _) in schemas.items() if topic == f"code_events.{kind}"), 0)
-    return "avro_plain", unframe(avro_codec.frame(first_id, value), schemas)[2]
+    return "avro_plain", unframe(plain_avro.frame(first_id, value), schemas)[2]
 
 
 def test_mixed_formats(spark, data_dir):
@@ -183,26 +184,29 @@ def test_mixed_formats(spark, data_dir):
     for key, value in values_by_record(data_dir, "topic_records").items():
         encoding, content = decode_any(key[0], value or b"", schemas)
         created_at = str(content.get("created_at"))
-        readable = re.fullmatch(r"[\d-]{10}T[\d:]{8}(\.\d+)?(Z|[+-]\d\d:\d\d)", created_at) and "02-30" not in created_at
+        well_formed = re.fullmatch(r"[\d-]{10}T[\d:]{8}(\.\d+)?(Z|[+-]\d\d:\d\d)", created_at)
+        readable = well_formed and "02-30" not in created_at
         if re.fullmatch(r"code_events\.[^.]+", key[0]) and content.get("id") not in (None, "") and readable:
             moment = datetime.fromisoformat(created_at).astimezone(UTC).replace(tzinfo=None)
-            expected.append((*key, encoding, str(content["id"]), content.get("type"), field(content, "repo.name"), moment))
+            fields = (str(content["id"]), content.get("type"), field(content, "repo.name"))
+            expected.append((*key, encoding, *fields, moment))
     assert {row[3] for row in expected} == {"json", "avro_plain", "avro_framed"}
     assert_same_rows(rows_of(ingest.mixed_format_ingest(spark, data_dir)), expected)
 
 
 def test_numbers_and_lengths_of_every_width_survive_both_ways(spark, tmp_path):
     schema_id = 2**31 + 5
-    sizes = [sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)] + [2**63 - 1, -(2**63)]
+    sizes = [sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)]
+    sizes += [2**63 - 1, -(2**63)]
     names = ["é" * length for length in (0, 31, 32, 4095, 4096, 600_000)]
     contents = [document(payload={"size": size}) for size in sizes]
     contents += [document(payload={"size": 0, "ref": None}, repo={"name": name}) for name in names]
-    bodies = [avro_codec.encode(SCHEMAS[schema_id][2], content) for content in contents]
+    bodies = [plain_avro.encode(SCHEMAS[schema_id][2], content) for content in contents]
     data_dir = write_tables(
         tmp_path,
         avro_schemas=schema_rows(),
         feed_polls=[poll(1, contents)],
-        avro_records=[record(n, avro_codec.frame(schema_id, body)) for n, body in enumerate(bodies)],
+        avro_records=[record(n, plain_avro.frame(schema_id, body)) for n, body in enumerate(bodies)],
     )
     encoded = rows_of(feed.encode_feed_values(spark, data_dir), "pos", "avro_hex")
     assert [bytes.fromhex(text) for _, text in encoded] == bodies
@@ -211,28 +215,32 @@ def test_numbers_and_lengths_of_every_width_survive_both_ways(spark, tmp_path):
 
 
 def test_hostile_bodies_are_reported_not_raised(spark, tmp_path):
+    # Deliberately corrupted bytes, made up for this test.
     strings = b"\x02a" * 4
     bodies = [
         b"\xff" * 30,
         b"\x01",
-        avro_codec.encode("long", 2**63 - 1),
-        avro_codec.encode("long", 2**31 - 1) + b"x",
+        plain_avro.encode("long", 2**63 - 1),
+        plain_avro.encode("long", 2**31 - 1) + b"x",
         b"\x02\xff" + strings,
-        strings + avro_codec.encode("long", 2**31),
+        strings + plain_avro.encode("long", 2**31),
         strings + b"\x80",
     ]
-    frames = [avro_codec.frame(1, body) for body in bodies]
-    frames += [avro_codec.frame(2**31 + 5, body) for body in (b"\x04" + strings * 3, b"\x00" + strings + b"\x02\x02\x00")]
+    frames = [plain_avro.frame(1, body) for body in bodies]
+    bad_branch, bad_boolean = b"\x04" + strings * 3, b"\x00" + strings + b"\x02\x02\x00"
+    frames += [plain_avro.frame(2**31 + 5, body) for body in (bad_branch, bad_boolean)]
     data_dir = write_tables(tmp_path, avro_schemas=schema_rows(), avro_records=[record(*f) for f in enumerate(frames)])
     assert rows_of(avro.avro_consume_framed(spark, data_dir), "status", "id") == [("bad_body", None)] * len(frames)
 
 
 def test_pushes_that_cannot_be_encoded_become_dead_letters(spark, tmp_path):
-    events = [event("ok"), event(""), event("a", repo_name=None), event("b", event_ts=None), event("c", actor_login=None)]
+    events = [event("ok"), event(""), event("a", repo_name=None), event("b", event_ts=None)]
+    events.append(event("c", actor_login=None))
     schema = record_schema("Push", actor=record_schema("Actor", display_login="string"))
     sink = TopicFolder(spark, str(tmp_path))
     publish_pushes(frame_of(spark, "repo_events", events), json.dumps(schema), sink)
-    letters = [json.loads(value) for (value,) in rows_of(sink.read().where(F.col("topic") == "code_events_dlq"), "msg_value")]
+    dead = sink.read().where(F.col("topic") == "code_events_dlq")
+    letters = [json.loads(value) for (value,) in rows_of(dead, "msg_value")]
     reasons = {letter["original"]["id"]: letter["reason"] for letter in letters}
     assert reasons == {"": "missing_id", "a": "missing_repo", "b": "bad_time", "c": "encode_failed"}
 
@@ -248,11 +256,21 @@ def test_a_known_schema_keeps_its_id_and_a_new_one_gets_the_next(spark, tmp_path
 
 def test_schema_files_are_found_by_event_type(spark, tmp_path):
     (tmp_path / "PushEvent.avsc").write_text(bundled_push_schema())
-    assert [entry.event_type for entry in Registry.from_folder(spark, str(tmp_path)).schemas] == ["PushEvent"]
-    assert not Registry.from_folder(spark, str(tmp_path / "missing")).schemas
+    assert [entry.event_type for entry in Registry.from_folder(spark, str(tmp_path)).entries] == ["PushEvent"]
+    assert not Registry.from_folder(spark, str(tmp_path / "missing")).entries
 
 
-@pytest.mark.parametrize("kind", ["double", ["int", "string"], {"type": "array", "items": "int"}, ["null", "Loop"]])
+@pytest.mark.parametrize("kind", ["double", ["int", "string"], {"type": "map", "values": "int"}, ["null", "Loop"]])
 def test_unsupported_schemas_are_refused(kind):
     with pytest.raises(UnsupportedSchema):
-        layout_of(json.dumps(record_schema("Loop", value=kind)))
+        parse_schema(json.dumps(record_schema("Loop", value=kind)))
+
+
+def test_arrays_follow_the_examples_of_the_specification():
+    schema = parse_schema(json.dumps(record_schema("Holder", sizes={"type": "array", "items": {"type": "long"}})))
+    assert writer(schema)({"sizes": [3, 27]}) == bytes.fromhex("04063600")
+    assert writer(schema)({"sizes": []}) == b"\x00"
+    one_block, sized_blocks = bytes.fromhex("04063600"), bytes.fromhex("010206023600")
+    assert reader(schema)(one_block, 0)[0] == reader(schema)(sized_blocks, 0)[0] == {"sizes": [3, 27]}
+    with pytest.raises(MISMATCH):
+        reader(schema)(bytes.fromhex("feffffff0f06"), 0)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedmill.plans.catalog import all_queries, expected_sql
 from feedmill.plans.workspace import Workspace
-from feedmill.sinks import table
+from feedmill.sinks import totals
 from feedmill.sinks.files import Folder
 from feedmill.sources.streams import MAX_FILES_SETTING
 from tests.comparison import assert_same_table, run_sql
@@ -41,16 +41,16 @@ CRASH = "simulated crash"
 
 @pytest.fixture
 def restarts(monkeypatch, configure) -> list[str]:
-    """One file per batch, early folding, and a crash just before and just after a commit."""
+    """One file per batch, early combining of totals, and a crash just before and just after a commit."""
     configure({MAX_FILES_SETTING: 1})
-    monkeypatch.setattr(table, "FOLD_AT", 3)
+    monkeypatch.setattr(totals, "COMBINE_AT", 2)
     commits, seen = itertools.count(1), []
-    create_text, run = Folder.create_text, Workspace.run
+    publish, run = Folder.publish, Workspace.run
 
-    def unreliable(self, name, chunks):
-        number = next(commits)
+    def unreliable(self, draft, name):
+        number = next(commits) if name.startswith("batch=") else None
         if number != 2:
-            create_text(self, name, chunks)
+            publish(self, draft, name)
         if number in (2, 4):
             raise RuntimeError(CRASH)
 
@@ -63,7 +63,7 @@ def restarts(monkeypatch, configure) -> list[str]:
             seen.append(str(error))
             run_until_done(self, *stages)
 
-    monkeypatch.setattr(Folder, "create_text", unreliable)
+    monkeypatch.setattr(Folder, "publish", unreliable)
     monkeypatch.setattr(Workspace, "run", run_until_done)
     return seen
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 
 from feedmill.plans import community, metrics, quality
-from feedmill.sinks.table import Batch, Table
+from feedmill.sources.tables import read_parquet
 from feedmill.streaming.metrics import HeavyRepos
 from tests.comparison import rows_of
 from tests.made_up import event, frame_of, read_rows
@@ -82,7 +82,7 @@ def test_heavy_repos_keep_a_small_summary_across_restarts(spark, tmp_path):
         counts.update(names)
         batch = frame_of(spark, "repo_events", [event(repo_name=name) for name in [*names, None]])
         view = HeavyRepos(spark, str(tmp_path), min_share=0.1, counters=49)
-        view.process(batch, Batch("test", number))
-    view.process(batch, Batch("test", number))
-    assert Table.open(spark, str(tmp_path)).read().count() <= 50
+        view.process(view.prepare(batch), str(number))
+    view.process(view.prepare(batch), str(number))
+    assert read_parquet(spark, str(tmp_path)).count() <= 50
     assert_heavy(rows_of(view.read()), counts, 0.1, 0.02)

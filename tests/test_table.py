@@ -1,17 +1,19 @@
-"""Tables take batches whole and once, and keep their number of files small."""
+"""Tables take batches whole and once, and running totals keep their number of files small."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from feedmill.sinks import table as table_module
+from feedmill.sinks import totals as totals_module
 from feedmill.sinks.files import Folder
 from feedmill.sinks.scratch import materialize
-from feedmill.sinks.table import Batch, Table
+from feedmill.sinks.table import Table
+from feedmill.sinks.totals import RunningTotals
+from feedmill.sources.streams import stream_added_rows
 from feedmill.sources.tables import literal_rows, read_parquet
+from feedmill.streaming.runner import Runner, batch_job
 from tests.comparison import rows_of
 
 MONDAY, TUESDAY = "2025-03-03", "2025-03-04"
@@ -20,67 +22,80 @@ MONDAY, TUESDAY = "2025-03-03", "2025-03-04"
 @pytest.fixture
 def counts(spark):
     def build(*rows: tuple):
-        return literal_rows(spark, [dict(zip(("date", "key", "n"), row)) for row in rows], "date date, key string, n long")
+        named = [dict(zip(("date", "key", "n"), row)) for row in rows]
+        return literal_rows(spark, named, "date date, key string, n long")
 
     return build
 
 
-def test_a_replayed_batch_is_ignored_but_another_writer_is_not(spark, tmp_path, counts):
-    for writer in ("first", "first", "second"):
-        Table(spark, str(tmp_path)).append(counts((MONDAY, writer, 1)), Batch(writer, 0))
-    assert rows_of(read_parquet(spark, str(tmp_path)), "key") == [("first",), ("second",)]
+def test_a_replayed_batch_is_ignored_and_the_folder_is_plain_parquet(spark, tmp_path, counts):
+    for batch in ("first", "first", "second", None, None):
+        Table(spark, str(tmp_path)).append(counts((MONDAY, batch, 1)), batch)
+    plain = spark.read.parquet(str(tmp_path)).where(f"date = '{MONDAY}'")
+    assert rows_of(plain, "key") == [(None,), (None,), ("first",), ("second",)]
 
 
-def test_partial_totals_are_read_as_one_row_per_key(spark, tmp_path, counts):
-    table = Table(spark, str(tmp_path), merge={"n": "sum"})
-    table.append(counts((MONDAY, "a", 1), (MONDAY, None, 2), (None, "a", 4)))
-    table.append(counts((MONDAY, "a", 10), (MONDAY, None, 20), (TUESDAY, "a", 40)))
-    assert rows_of(read_parquet(spark, str(tmp_path)), "n") == [(4,), (11,), (22,), (40,)]
-    assert rows_of(table.read({None, TUESDAY}), "n") == [(4,), (40,)]
-    assert (tmp_path / f"date={MONDAY}").is_dir()
-
-
-def test_a_write_that_stops_before_its_version_is_never_read(spark, tmp_path, counts, monkeypatch):
+def test_a_write_that_stops_midway_is_never_read(spark, tmp_path, counts, monkeypatch):
     table = Table(spark, str(tmp_path))
     table.append(counts((MONDAY, "kept", 1)))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Folder, "create_text", lambda *_: 1 / 0)
+        patch.setattr(Folder, "publish", lambda *_: 1 / 0)
         table.replace(counts((MONDAY, "lost", 1)))
     assert rows_of(read_parquet(spark, str(tmp_path)), "key") == [("kept",)]
-    assert len(table.unused_folders()) == 1
+    assert rows_of(spark.read.parquet(str(tmp_path)), "key") == [("kept",)]
 
 
 def test_replacing_spares_other_partitions_and_earlier_readers(spark, tmp_path, counts):
     table = Table(spark, str(tmp_path))
-    table.append(counts((MONDAY, "old", 1), (TUESDAY, "other", 1)))
+    table.append(counts((MONDAY, "old", 1), (TUESDAY, "other", 1), (None, "emptied", 1)))
     earlier, files = table.read(), table.read({TUESDAY}).inputFiles()
-    table.replace(counts((MONDAY, "new", 1)), {MONDAY})
-    assert rows_of(table.read(), "key") == [("new",), ("other",)]
-    assert rows_of(earlier, "key") == [("old",), ("other",)]
+    table.replace(counts((MONDAY, "new", 1)), {MONDAY, None}, "fix", also_append=counts((MONDAY, "added", 1)))
+    assert rows_of(read_parquet(spark, table.path), "key") == [("added",), ("new",), ("other",)]
+    assert rows_of(earlier, "key") == [("emptied",), ("old",), ("other",)]
     assert table.read({TUESDAY}).inputFiles() == files
+    changes = table.changes("fix")
+    assert rows_of(changes.rows, "key") == [("added",), ("new",)] and changes.replaced == {MONDAY, None}
+
+
+def test_a_stream_of_added_rows_does_not_repeat_rewritten_ones(spark, tmp_path, counts):
+    table, seen = Table(spark, f"{tmp_path}/table"), []
+    job = batch_job("follow", stream_added_rows(table, "key string"), lambda rows, _: seen.extend(rows_of(rows)))
+    table.append(counts((MONDAY, "first", 1)))
+    table.replace(table.read(), also_append=counts((TUESDAY, "second", 1)))
+    Runner(f"{tmp_path}/checkpoint").run([job])
+    assert seen == [("first",), ("second",)]
+
+
+def test_partial_totals_are_read_as_one_row_per_key(spark, tmp_path, counts):
+    totals = RunningTotals(spark, str(tmp_path), {"n": "sum"})
+    totals.add(counts((MONDAY, "a", 1), (MONDAY, None, 2), (None, "a", 4)))
+    totals.add(counts((MONDAY, "a", 10), (MONDAY, None, 20), (TUESDAY, "a", 40)))
+    assert rows_of(read_parquet(spark, str(tmp_path)), "n") == [(4,), (11,), (22,), (40,)]
+    assert rows_of(totals.read({None, TUESDAY}), "n") == [(4,), (40,)]
+    totals.add(counts((MONDAY, "a", 5), (TUESDAY, "a", 1)), replacing={MONDAY})
+    assert rows_of(totals.read(), "n") == [(4,), (5,), (41,)]
 
 
-def test_folding_bounds_the_files_and_is_invisible_to_followers(spark, tmp_path, counts, monkeypatch):
-    monkeypatch.setattr(table_module, "FOLD_AT", 3)
-    table = Table(spark, f"{tmp_path}/source", merge={"n": "sum"})
+@pytest.mark.parametrize("partition_by", ["date", None])
+def test_many_partial_totals_are_combined_on_disk(spark, tmp_path, counts, monkeypatch, partition_by):
+    monkeypatch.setattr(totals_module, "COMBINE_AT", 3)
+    totals = RunningTotals(spark, str(tmp_path), {"n": "sum"}, partition_by)
     for number in range(10):
-        table.append(counts((MONDAY, "a", 1)), Batch("writer", number))
-    assert len(table.read().inputFiles()) == 2
-    assert rows_of(read_parquet(spark, table.path), "n") == [(10,)]
-    changes = table.changes_for(Table(spark, f"{tmp_path}/follower"))
-    assert rows_of(changes.rows, "n") == [(10,)] and not changes.rewritten
-    assert rows_of(table.appended_in(range(1, changes.batch.number + 1)), "n") == [(10,)]
+        totals.add(counts((MONDAY, "a", 1)), str(number))
+    assert len(totals.read().inputFiles()) == 2
+    assert rows_of(read_parquet(spark, str(tmp_path)), "n") == [(10,)]
 
 
-def test_only_pieces_of_the_same_run_are_ever_deleted(spark, tmp_path, counts):
+def test_only_batches_of_the_same_run_are_ever_deleted(spark, tmp_path, counts):
     Table(spark, str(tmp_path)).append(counts((MONDAY, "earlier run", 1)))
     table = Table(spark, str(tmp_path))
     table.replace(counts((MONDAY, "replaced", 1)))
     table.replace(counts((MONDAY, "current", 1)))
-    table.drop_own_replaced()
-    assert len(table.unused_folders()) == 2
-    table.drop_own_replaced(grace_seconds=0)
+    table.drop_own_superseded()
+    assert len(table.superseded_batches()) == 2
+    table.drop_own_superseded(grace_seconds=0)
     assert rows_of(spark.read.parquet(str(tmp_path)), "key") == [("current",), ("earlier run",)]
+    assert rows_of(table.read(), "key") == [("current",)]
 
 
 def test_an_empty_table_has_its_columns_and_an_unwritten_one_is_an_error(spark, tmp_path, counts):
