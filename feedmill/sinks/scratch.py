@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,10 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and also return one aggregate of the rows, taken while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    """Like `materialize`, and also return one aggregate of the stored rows.
+
+    An `Observation` would save a job, but in Spark 4.1 it leaves the session unable to apply ML models.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(measure).first()[0]
 
 
 @contextmanager
