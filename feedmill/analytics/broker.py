@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions import json_text
+from feedmill.functions import avro, json_text
 from feedmill.functions.columns import computed_once, or_zero
+from feedmill.functions.offsets import offset_bits, offset_word
 from feedmill.functions.times import period_index, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.ordered import as_of, highest, neighbours
+from feedmill.operators.ordered import as_of, highest, neighbours, time_block
 from feedmill.operators.partitioning import spread
 from feedmill.operators.records import distinct_records, read_dead_letters
-from feedmill.schemas import PARTITION_KEY, PAYLOAD_FIELDS, RECORD_KEY
+from feedmill.schemas import PARTITION_KEY, PAYLOAD_FIELDS
 
 PEAK_SECONDS = 30
 UNREADABLE = "unreadable"
@@ -23,11 +24,17 @@ _OFFSET_BLOCK_BITS = 16
 
 def delivery_check(records: DataFrame) -> DataFrame:
     """Per topic, the records delivered against those that its offset ranges promise."""
-    reads = records.groupBy(*PARTITION_KEY, "msg_offset").agg(F.count("*").alias("reads"))
-    partitions = reads.groupBy(*PARTITION_KEY).agg(
-        (F.max("msg_offset") - F.min("msg_offset") + 1).alias("expected"),
-        F.count("*").alias("delivered"),
-        (F.sum("reads") - F.count("*")).alias("repeated_reads"),
+    words = records.groupBy(*PARTITION_KEY, offset_word()).agg(
+        offset_bits(),
+        F.count("*").alias("reads"),
+        F.min("msg_offset").alias("lowest"),
+        F.max("msg_offset").alias("highest"),
+    )
+    delivered = F.sum(F.bit_count("bits"))
+    partitions = words.groupBy(*PARTITION_KEY).agg(
+        (F.max("highest") - F.min("lowest") + 1).alias("expected"),
+        delivered.alias("delivered"),
+        (F.sum("reads") - delivered).alias("repeated_reads"),
     )
     sums = [F.sum(name).alias(name) for name in ("expected", "delivered", "repeated_reads")]
     topics = partitions.groupBy("topic").agg(F.count("*").alias("partitions"), *sums)
@@ -74,9 +81,7 @@ def partition_load(records: DataFrame) -> DataFrame:
 
 def consumer_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     """How far each saved position was behind the end that its partition had at that moment."""
-    saved = positions.groupBy("consumer", *PARTITION_KEY, "committed_at").agg(
-        F.max("next_offset").alias("next_offset")
-    )
+    saved = _saved_positions(positions)
     ends = records.groupBy(*PARTITION_KEY, F.col("ingest_ts").alias("committed_at")).agg(
         (F.max("msg_offset") + 1).alias("end")
     )
@@ -85,6 +90,37 @@ def consumer_lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     return measured.withColumn("offset_lag", F.when(lag < 0, 0).otherwise(lag))
 
 
+def consumer_rewinds(positions: DataFrame) -> DataFrame:
+    """The saved positions that lie before the same consumer's previous one on that partition."""
+    reader = ["consumer", *PARTITION_KEY]
+    steps = neighbours(_saved_positions(positions), reader, time_block("committed_at"), ["committed_at", "next_offset"])
+    return steps.where("later.next_offset < earlier.next_offset").selectExpr(
+        *reader,
+        "later.committed_at",
+        "earlier.next_offset AS from_offset",
+        "later.next_offset AS to_offset",
+        "earlier.next_offset - later.next_offset AS offsets_repeated",
+    )
+
+
+def schema_usage(records: DataFrame, registered: DataFrame) -> DataFrame:
+    """Per day and schema id, the frames that name it and what the registry knows about it."""
+    frames = distinct_records(records, "ingest_ts", avro.frame_schema_id(F.col("msg_value")).alias("schema_id"))
+    days = frames.where("schema_id IS NOT NULL").groupBy(utc_date("ingest_ts").alias("date"), "schema_id")
+    usage = days.agg(F.count("*").alias("records"), F.max("ingest_ts").alias("last_seen"))
+    newest = F.max("schema_version").over(Window.partitionBy("event_type"))
+    standing = F.when(F.col("schema_version") == newest, "newest").otherwise("outdated")
+    return usage.join(registered.withColumn("standing", standing), "schema_id", "left").select(
+        "date",
+        "schema_id",
+        "event_type",
+        "schema_version",
+        F.coalesce("standing", F.lit("unregistered")).alias("standing"),
+        "records",
+        "last_seen",
+    )
+
+
 def dead_letter_summary(records: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """Dead letters and the distinct events in them, by day, reason and event type."""
     event = computed_once(json_text.parse_object("original", "id string, type string"))
@@ -103,7 +139,7 @@ def dead_letter_summary(records: DataFrame, topics: Topics = DEFAULT_TOPICS) ->
 def payload_field_census(records: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """Which payload fields occur on which topic, as which JSON kind, and from when to when."""
     fields = json_text.member_kinds(json_text.utf8_text("msg_value"), "payload")
-    described = spread(records.where(topics.is_event_topic()), *RECORD_KEY).withColumn("fields", computed_once(fields))
+    described = spread(records.where(topics.is_event_topic())).withColumn("fields", computed_once(fields))
     return (
         distinct_records(described, "ingest_ts", "fields")
         .select("topic", "ingest_ts", F.inline("fields").alias("field_name", "json_kind"))
@@ -115,3 +151,8 @@ def payload_field_census(records: DataFrame, topics: Topics = DEFAULT_TOPICS) ->
         )
         .withColumn("in_schema", F.col("field_name").isin(*PAYLOAD_FIELDS))
     )
+
+
+def _saved_positions(positions: DataFrame) -> DataFrame:
+    """Of the positions that a consumer saved for a partition at the same instant, the furthest."""
+    return positions.groupBy("consumer", *PARTITION_KEY, "committed_at").agg(F.max("next_offset").alias("next_offset"))

@@ -38,7 +38,7 @@ def coordinated_stars(events: DataFrame, min_repos: int = 3, within_seconds: int
     """Pairs of accounts that first starred several repositories at nearly the same time."""
     stars = _stars(events.where(present("event_ts"))).groupBy("actor_login", "repo_name")
     holdings = stars.agg(F.unix_micros(F.min("event_ts"))).toDF("item", "token", "at")
-    pairs = overlapping_pairs(materialize(holdings), min_repos, within_seconds * MICROS_PER_SECOND)
+    pairs = overlapping_pairs(holdings, min_repos, within_seconds * MICROS_PER_SECOND)
     return pairs.selectExpr(
         "item_a AS actor_a", "item_b AS actor_b", "shared AS repos", "timestamp_micros(first_at) AS first_ts"
     )
@@ -46,8 +46,7 @@ def coordinated_stars(events: DataFrame, min_repos: int = 3, within_seconds: int
 
 def related_repos(events: DataFrame, places: int = 5, min_shared: int = 2) -> DataFrame:
     """Each repository's closest neighbours by the Jaccard similarity of those who starred them."""
-    holdings = _stars(events).selectExpr("repo_name AS item", "actor_login AS token", "0L AS at")
-    holdings = materialize(holdings.distinct())
+    holdings = _stars(events).selectExpr("repo_name AS item", "actor_login AS token", "0L AS at").distinct()
     audiences = holdings.groupBy("item").count()
     pairs = overlapping_pairs(holdings, min_shared)
     for side in ("a", "b"):

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.analytics.quality import hourly_latency
 from feedmill.functions import json_text
 from feedmill.functions.columns import computed_once, or_zero
 from feedmill.functions.times import HOUR, period_start
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
+from feedmill.operators.events import accepted, parse_events
 from feedmill.operators.partitioning import spread
 from feedmill.operators.polls import (
     HTTP_OK,
@@ -21,8 +23,8 @@ from feedmill.operators.polls import (
     with_id_and_type,
     with_marks,
 )
+from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import distinct_records
-from feedmill.schemas import RECORD_KEY
 from feedmill.sinks.scratch import materialize
 
 HTTP_NOT_MODIFIED = 304
@@ -37,7 +39,7 @@ def poll_health(polls: DataFrame) -> DataFrame:
     status, remaining = F.col("http_status"), header_number("rate_remaining")
     wait = F.greatest(header_number("rate_reset") - F.unix_seconds("polled_at") + 1, F.lit(0))
     return (
-        spread(polls, "poll_id")
+        spread(polls)
         .withColumn("good", is_good_poll())
         .groupBy("poller_id", period_start("polled_at", HOUR).alias("window_start"))
         .agg(
@@ -75,6 +77,13 @@ def poll_coverage(polls: DataFrame) -> DataFrame:
     )
 
 
+def feed_freshness(polls: DataFrame) -> DataFrame:
+    """Per hour, exact percentiles of how old the valid events were when a poll first returned them."""
+    events = accepted(parse_events(page_elements(good_pages(polls)), F.col("element")))
+    sightings = first_per_group(events.select("id", "polled_at", "event_ts"), ["id"], ["polled_at", "event_ts"])
+    return hourly_latency(sightings.withColumnRenamed("polled_at", "ingest_ts"))
+
+
 def delivery_reconciliation(
     polls: DataFrame, records: DataFrame, topics: Topics = DEFAULT_TOPICS
 ) -> DataFrame:
@@ -82,7 +91,7 @@ def delivery_reconciliation(
     text, dead = json_text.utf8_text("msg_value"), topics.is_dead_letter()
     original = json_text.member(text, "original", "struct<id: string>")
     sent_id = F.when(dead, original["id"]).otherwise(json_text.member(text, "id", "string"))
-    sent = spread(records.where(dead | topics.is_event_topic()), *RECORD_KEY).withColumn("id", computed_once(sent_id))
+    sent = spread(records.where(dead | topics.is_event_topic())).withColumn("id", computed_once(sent_id))
     sent = distinct_records(sent, "id").select("id", dead.alias("dead"))
     polled = with_id_and_type(page_elements(good_pages(polls))).select("id", "polled_at")
 

@@ -17,6 +17,7 @@ from feedmill.operators.joins import lookup
 from feedmill.operators.metrics import TOP_PLACES
 from feedmill.operators.ranking import top_per_group
 from feedmill.schemas import FORK, PULL_REQUEST, STAR
+from feedmill.sinks.scratch import materialize
 
 _HISTORY_HOURS = 24
 
@@ -57,15 +58,15 @@ def activity_spikes(events: DataFrame, min_events: int = 10, factor: int = 5) ->
 def commits_across_repos(events: DataFrame) -> DataFrame:
     """Commits pushed to several repositories: where each first appeared and when it spread."""
     commits = commit_shas(events.where(present("repo_name", "event_ts")), "repo_name", "event_ts")
-    arrivals = commits.where("sha != ''").groupBy("sha", "repo_name").agg(F.min("event_ts").alias("ts"))
-    spread = (
-        arrivals.groupBy("sha")
-        .agg(F.count("*").alias("repos"), F.min("ts").alias("first_ts"))
-        .where("repos > 1")
+    origins = commits.where("sha != ''").groupBy("sha").agg(
+        F.min(F.struct(F.col("event_ts").alias("first_ts"), F.col("repo_name").alias("origin_repo"))).alias("origin"),
+        (F.min("repo_name") != F.max("repo_name")).alias("has_spread"),
     )
-    first_two = top_per_group(lookup(arrivals, spread, "sha"), ["sha"], ["ts", "repo_name"], 2)
-    traced = first_two.groupBy("sha", "repos", "first_ts").agg(
-        F.min_by("repo_name", "place").alias("origin_repo"), F.max("ts").alias("spread_ts")
+    # Few commits spread. Storing them first lets Spark see that, and spares a second shuffle of all.
+    spread = materialize(origins.where("has_spread").select("sha", "origin.*"))
+    traced = commits.join(spread, "sha").groupBy(*spread.columns).agg(
+        F.count_distinct("repo_name").alias("repos"),
+        F.min(F.when(F.col("repo_name") != F.col("origin_repo"), F.col("event_ts"))).alias("spread_ts"),
     )
     return traced.select("sha", "repos", "origin_repo", "first_ts", "spread_ts")
 

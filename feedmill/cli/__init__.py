@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import textwrap
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 import feedmill
 from feedmill.cli import batch, streams
+from feedmill.plans.catalog import all_queries
 from feedmill.session import build_session
 
 
@@ -16,7 +19,8 @@ def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, named and described after its function."""
     parser = argparse.ArgumentParser(prog="feedmill", description=feedmill.__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    parser.add_argument("--list-queries", action="store_true", help="describe the ready-made queries and exit")
+    choices = parser.add_subparsers(dest="command", metavar="COMMAND")
     for run, options in (*streams.COMMANDS, *batch.COMMANDS):
         name = run.__name__.replace("_", "-")
         sub = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -28,6 +32,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = build_parser().parse_args(arguments)
-    session = spark or build_session(f"feedmill {args.run.__name__}", args.master)
-    return args.run(session, args) or 0
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    if args.list_queries:
+        for name, query in all_queries().items():
+            print(f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}\n")
+        return 0
+    if not args.command:
+        parser.error("name a command")
+    return args.run(spark or build_session(f"feedmill {args.command}", args.master), args) or 0

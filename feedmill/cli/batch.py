@@ -198,7 +198,7 @@ def synthesize(spark: SparkSession, args: Namespace) -> None:
 
 
 @COMMANDS.add(
-    ("name", {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"}),
+    ("name", {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see --list-queries"}),
     required("--data-dir", "folder with the input tables as <name>.parquet"),
     RESULT,
 )

@@ -21,14 +21,12 @@ from feedmill.cli.options import (
     topics_of,
 )
 from feedmill.operators import metrics
-from feedmill.operators.events import accepted, parse_records
 from feedmill.operators.lexicon import Lexicon
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import open_topics
 from feedmill.sources import streams
 from feedmill.sources.streams import DEFAULT_INTAKE, Intake
 from feedmill.sources.tables import read_parquet
-from feedmill.streaming import watermarked
 from feedmill.streaming.activity import ActorSessions, ForkFollowUps, RepoTotals
 from feedmill.streaming.alerts import CredentialAlerts, MassForkAlerts
 from feedmill.streaming.consumer import FeedToTopRepos, MetricsConsumer
@@ -41,10 +39,11 @@ from feedmill.streaming.ingest import (
 )
 from feedmill.streaming.metrics import HeavyRepos, MetricFolder, Throughput, TopRepos
 from feedmill.streaming.producer import FeedPublisher
-from feedmill.streaming.progress import ProgressLog, counting_rejects
+from feedmill.streaming.progress import ProgressLog
 from feedmill.streaming.resume import Backlog
-from feedmill.streaming.runner import Job, Runner, View, parquet_job
+from feedmill.streaming.runner import Job, Runner, View
 from feedmill.streaming.watchlists import WatchlistDigest
+from feedmill.streaming.watermarked import ClosedTopRepos
 
 COMMANDS = Commands()
 
@@ -85,6 +84,7 @@ _LOOKUP_METRICS: dict[str, Callable[[DataFrame], metrics.Metric]] = {
 }
 _PLAIN_VIEWS: dict[str, Callable[[SparkSession, str], View]] = {
     "top_repos_1h": TopRepos,
+    "closed_top_repos_1h": ClosedTopRepos,
     "heavy_repos": HeavyRepos,
     "distinct_events": DistinctEvents,
     "repo_totals": RepoTotals,
@@ -94,7 +94,6 @@ _PLAIN_VIEWS: dict[str, Callable[[SparkSession, str], View]] = {
     "credential_alerts": CredentialAlerts,
 }
 _WATCHLIST_VIEW = "watchlist_digest"
-_CLOSED_TOP_REPOS = "top_repos_1h"
 
 
 @COMMANDS.add(*POLLING, TOPIC_OUTPUT, optional("--avro", "send Avro by these schemas: a table or folder"))
@@ -120,11 +119,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _consume(spark, args, EventIngest(spark, args.output, topics_of(args)))
 
 
-@COMMANDS.add(*CONSUMING, required("--lexicon", "Parquet table of token and valence"))
+@COMMANDS.add(
+    *CONSUMING,
+    required("--lexicon", "Parquet table of token and valence"),
+    optional("--watermark", "append each window once, this many seconds after its end, and drop later events", type=int),
+)
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Keep six windowed metrics and a span log from the event topics."""
     lexicon = Lexicon(read_parquet(spark, args.lexicon))
-    consumer = MetricsConsumer(spark, args.output, lexicon, topics_of(args))
+    consumer = MetricsConsumer(spark, args.output, lexicon, topics_of(args), args.watermark)
     _run(spark, args, *consumer.stages(_records(spark, args)))
 
 
@@ -153,23 +156,6 @@ def throughput(spark: SparkSession, args: Namespace) -> None:
     _consume(spark, args, Throughput(spark, args.output, topics_of(args)))
 
 
-@COMMANDS.add(
-    ("metrics", {"nargs": "+", "choices": [*_PLAIN_METRICS, _CLOSED_TOP_REPOS]}),
-    *CONSUMING,
-    optional("--delay", "seconds to wait for late events", type=int, default=watermarked.DELAY_SECONDS),
-)
-def closed_windows(spark: SparkSession, args: Namespace) -> None:
-    """Append metrics to plain Parquet as a watermark closes their windows."""
-    events = accepted(counting_rejects(parse_records(_records(spark, args), topics_of(args))))
-
-    def closed(name: str) -> DataFrame:
-        if name == _CLOSED_TOP_REPOS:
-            return watermarked.closed_top_repos(events, args.delay)
-        return watermarked.closed_windows(events, _PLAIN_METRICS[name], args.delay)
-
-    _run(spark, args, [parquet_job(name, closed(name), f"{args.output}/{name}") for name in args.metrics])
-
-
 @COMMANDS.add(
     ("view", {"choices": [*_PLAIN_METRICS, *_LOOKUP_METRICS, *_PLAIN_VIEWS, _WATCHLIST_VIEW]}),
     required("--events", "the event table that ingest writes, or a folder that flat events land in"),

@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(column: Column | str) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def present(*names: str) -> Column:
     """True where none of the named columns is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

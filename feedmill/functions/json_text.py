@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import last_per_key, let
+from feedmill.functions.columns import as_column, last_per_key, let
 
 _UNREADABLE = "_unreadable"
 _STRICT = {
@@ -25,8 +25,7 @@ _STRING_MARK = "s"
 
 def utf8_text(value: Column | str) -> Column:
     """Bytes as text, or null where they are not valid UTF-8."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.try_validate_utf8(column.cast("string"))
+    return F.try_validate_utf8(as_column(value).cast("string"))
 
 
 def parse_object(text: Column | str, fields: str) -> Column:

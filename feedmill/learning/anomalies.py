@@ -9,7 +9,7 @@ from feedmill.functions.columns import present
 from feedmill.functions.times import utc_date
 from feedmill.operators.events import commit_count
 from feedmill.operators.ranking import top_per_group
-from feedmill.schemas import FORK, PULL_REQUEST, PUSH, STAR
+from feedmill.schemas import DELETE, FORK, PULL_REQUEST, PUSH, STAR
 from feedmill.sinks.scratch import materialize_measuring
 
 _TYPE_SIGNALS = {
@@ -17,7 +17,7 @@ _TYPE_SIGNALS = {
     "pull_requests": PULL_REQUEST,
     "stars": STAR,
     "forks": FORK,
-    "deletions": "DeleteEvent",
+    "deletions": DELETE,
 }
 SIGNALS = ("events", "repos", "commits", *_TYPE_SIGNALS)
 

@@ -12,35 +12,44 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import or_zero, present
 from feedmill.functions.times import DAY, utc_weekday
 from feedmill.learning.common import is_held_out
-from feedmill.learning.segments import type_shares
+from feedmill.learning.segments import MIX_TYPES, type_shares
 from feedmill.operators.dimensions import BOT, HUMAN, current_profiles
 from feedmill.operators.ordered import total, with_running
+from feedmill.schemas import CREATE, DELETE, REVIEW
 from feedmill.sinks.scratch import materialize_measuring
 
+# Branch housekeeping and reviews separate the two kinds as well as the main event types do.
+_TELLING_TYPES = (*MIX_TYPES, CREATE, DELETE, REVIEW)
+# Automated dependency updates name a version in their commit messages.
+_VERSION_NUMBER = r"\d\.\d"
 _SCORE_BLOCKS = 1024
 
 
 def behaviour(events: DataFrame) -> DataFrame:
-    """Per account its number of `events` and an array of `traits`."""
-    time_of_day = F.unix_seconds("event_ts") % DAY * (2 * math.pi / DAY)
-    lengths = F.transform(F.array_compact("commits.message"), lambda text: F.log1p(F.length(text)))
-    noted = events.where(present("actor_login")).withColumns({"angle": time_of_day, "lengths": lengths})
+    """Per account its number of `events` and an array of `traits`: rhythm, commit habits and event mix."""
+    texts = F.array_compact("commits.message")
+    noted = events.where(present("actor_login")).withColumns(
+        {
+            "angle": F.unix_seconds("event_ts") % DAY * (2 * math.pi / DAY),
+            "messages": F.array_size(texts),
+            "lengths": F.aggregate(texts, F.lit(0.0), lambda so_far, text: so_far + F.log1p(F.length(text))),
+            "updates": F.array_size(F.filter(texts, lambda text: text.rlike(_VERSION_NUMBER))),
+        }
+    )
 
     # Squared length of the summed clock hands: about 1 per event without a daily rhythm, far more
     # with one.
     resultant = F.pow(F.sum(F.sin("angle")), 2) + F.pow(F.sum(F.cos("angle")), 2)
-    timed = F.count("angle")
-    messages = F.sum(F.array_size("lengths"))
-    summed_lengths = F.sum(F.aggregate("lengths", F.lit(0.0), lambda so_far, length: so_far + length))
+    timed, messages = F.count("angle"), F.sum("messages")
     traits = [
         F.log(F.count("*")),
-        F.try_divide(resultant - timed, timed * timed),
+        F.try_divide(resultant - timed, F.pow(timed, 2)),
         F.log1p(F.try_divide(resultant, timed)),
         F.avg((utc_weekday("event_ts") > 5).cast("int")),
         F.signum(messages),
-        F.try_divide(summed_lengths, messages),
-        F.max(F.array_max("lengths")),
-        *type_shares(),
+        F.try_divide(F.sum("lengths"), messages),
+        F.try_divide(F.sum("updates"), messages),
+        *type_shares(_TELLING_TYPES),
     ]
     return noted.groupBy("actor_login").agg(
         F.count("*").alias("events"), F.array(*map(or_zero, traits)).alias("traits")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,9 +16,9 @@ from feedmill.sinks.scratch import materialize_measuring
 MIX_TYPES = (PUSH, PULL_REQUEST, ISSUE, ISSUE_COMMENT, STAR, FORK)
 
 
-def type_shares() -> list[Column]:
-    """Aggregates giving the share of a group's events that is of each of the main types."""
-    return [F.expr(f"count_if(type = '{kind}') / count(*)") for kind in MIX_TYPES]
+def type_shares(types: Sequence[str] = MIX_TYPES) -> list[Column]:
+    """Aggregates giving the share of a group's events that is of each of the types."""
+    return [F.count_if(F.col("type") == kind) / F.count("*") for kind in types]
 
 
 def segment_actors(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

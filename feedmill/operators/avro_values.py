@@ -12,7 +12,6 @@ from feedmill.functions.times import format_instant
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.events import commit_count, parse_events
 from feedmill.operators.partitioning import spread
-from feedmill.schemas import RECORD_KEY
 from feedmill.sources.registry import Registry
 
 EMPTY, BAD_FRAME, UNKNOWN_SCHEMA, BAD_BODY = "empty", "bad_frame", "unknown_schema", "bad_body"
@@ -90,7 +89,7 @@ def parse_mixed_records(records: DataFrame, registry: Registry, topics: Topics =
     schema_id = F.when(is_plain, looked_up(F.col("topic"), first_ids)).otherwise(avro.frame_schema_id(value))
     body = F.when(is_plain, value).when(is_framed, avro.frame_body(value))
     decoded = (
-        spread(records.where(topics.is_event_topic()), *RECORD_KEY)
+        spread(records.where(topics.is_event_topic()))
         .withColumn("encoding", computed_once(detected.otherwise(AVRO_PLAIN)))
         .withColumn("schema_id", schema_id)
         .withColumn("document", avro.body_to_json(F.col("schema_id"), body, registry.schemas_by_id()))

@@ -40,7 +40,7 @@ def _choose(edges: DataFrame, size: float, side: str, other: str, others: DataFr
     """Each node of `side` joins the community that it has most links to beyond chance."""
     volumes = others.groupBy("community").agg(F.sum(_degree(other)).alias("volume"))
     options = (
-        lookup(edges, others.select(other, "community"), other)
+        edges.join(others.select(other, "community"), other)
         .groupBy(side, _degree(side), "community")
         .agg(F.count("*").alias("links"))
     )
@@ -53,8 +53,8 @@ def _merge(
     edges: DataFrame, size: float, left: str, right: str, lefts: DataFrame, rights: DataFrame
 ) -> DataFrame:
     """Relabel `rights` so that a community joins its best partner, if that is larger and stays."""
-    ends = lookup(edges, lefts.select(left, F.col("community").alias("u")), left)
-    ends = lookup(ends, rights.select(right, F.col("community").alias("v")), right)
+    ends = edges.join(lefts.select(left, F.col("community").alias("u")), left)
+    ends = ends.join(rights.select(right, F.col("community").alias("v")), right)
     between = materialize(
         ends.select(both_ways("u", "v")).groupBy("node", "other").agg(F.count("*").alias("links"))
     )

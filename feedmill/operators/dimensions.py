@@ -1,14 +1,20 @@
-"""The current view of accounts and repositories, which are stored with their history."""
+"""Accounts and repositories, which are stored with their history, as they are now or were then."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.ranking import first_per_group
+from feedmill.functions.columns import length_or_zero
+from feedmill.operators.ordered import as_of, highest
+from feedmill.operators.ranking import first_per_group, top_per_group
+from feedmill.sinks.scratch import materialize
 
 BOT, HUMAN = "bot", "human"
 
+# A repository with at most this many snapshots has them all joined to each of its events.
+SHORT_HISTORY = 32
+
 # The continents and oceans that IANA zone names of the form Area/City begin with.
 _ZONE_AREAS = "Africa|America|Antarctica|Arctic|Asia|Atlantic|Australia|Europe|Indian|Pacific"
 
@@ -24,6 +30,35 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return first_per_group(snapshots, ["repo_name"], [F.desc("fetched_at"), F.desc("snapshot_id")])
 
 
+class LanguageHistory:
+    """The main language that each repository had at any time, by its snapshots.
+
+    Nearly all histories are short and become one array per repository, so a lookup is one join.
+    A long history is merged with its repository's events in time order instead.
+    """
+
+    def __init__(self, snapshots: DataFrame, short_history: int = SHORT_HISTORY) -> None:
+        snapshot = F.struct("fetched_at", "snapshot_id", "main_language").alias("snapshot")
+        self._snapshots = snapshots.select("repo_name", F.col("fetched_at").alias("event_ts"), snapshot)
+        earliest = top_per_group(self._snapshots, ["repo_name"], ["snapshot"], short_history + 1)
+        self._histories = materialize(earliest.groupBy("repo_name").agg(F.collect_list("snapshot").alias("history")))
+        self._is_long = length_or_zero("history") > short_history
+        self._has_long = not self._histories.where(self._is_long).isEmpty()
+
+    def attribute(self, weights: DataFrame) -> DataFrame:
+        """Turn rows of `repo_name, event_ts, weight` into rows of `main_language, event_ts, weight`."""
+        joined = weights.join(self._histories, "repo_name", "left")
+        so_far = F.filter("history", lambda snapshot: snapshot["fetched_at"] <= F.col("event_ts"))
+        dated = joined.where(~self._is_long).withColumn("current", F.array_max(so_far)).drop("history")
+        if self._has_long:
+            moment = ["repo_name", "event_ts"]
+            probes = joined.where(self._is_long).groupBy(*moment).agg(F.sum("weight").alias("weight"))
+            history = self._snapshots.groupBy(*moment).agg(F.max("snapshot").alias("snapshot"))
+            merged = as_of(probes, history, ["repo_name"], "event_ts", {"current": highest("snapshot")})
+            dated = dated.unionByName(merged)
+        return dated.select("current.main_language", "event_ts", "weight")
+
+
 def known_zone(zone: Column) -> Column:
     """The self-declared zone if it is an existing IANA Area/City name, else null."""
     noon = [F.lit(part) for part in (2000, 1, 1, 12, 0, 0)]

@@ -10,7 +10,7 @@ from feedmill.functions.columns import computed_once, is_filled, length_or_zero
 from feedmill.functions.times import format_instant, parse_instant, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.partitioning import spread
-from feedmill.schemas import EVENT_JSON, RECORD_KEY
+from feedmill.schemas import EVENT_JSON
 
 BAD_JSON, MISSING_ID, BAD_TIME = "bad_json", "missing_id", "bad_time"
 
@@ -43,7 +43,7 @@ def parse_events(rows: DataFrame, text: Column) -> DataFrame:
 
 def parse_records(records: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """`parse_events` for the values of the broker's event topics."""
-    on_event_topics = spread(records.where(topics.is_event_topic()), *RECORD_KEY)
+    on_event_topics = spread(records.where(topics.is_event_topic()))
     return parse_events(on_event_topics, json_text.utf8_text("msg_value"))
 
 

@@ -1,19 +1,24 @@
 """Graph algorithms as repeated joins.
 
-Every pass is written to the shared folder, which keeps plans short and lets a lost executor cost
-one pass at most. Only a count or a sum per pass comes back to the application.
+Passes are written to the shared folder, which keeps plans short and lets a lost executor cost a few
+passes at most. Spark then knows each side's size: it broadcasts a small one, and splits the hot
+keys of a large join. Only a few numbers per pass come back to the application.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import or_zero
 from feedmill.operators.joins import lookup
-from feedmill.sinks.scratch import cached, materialize, materialize_measuring
+from feedmill.sinks.scratch import ScratchTable, materialize
+
+# Keeping an order lets the leaves of a hub follow the same leader; changing it breaks up bad luck.
+_PASSES_PER_ORDER = 4
+_WAVES_PER_WRITE = 5
 
 
 def both_ways(u: str, v: str) -> Column:
@@ -25,19 +30,18 @@ def both_ways(u: str, v: str) -> Column:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, leader` for the nodes of undirected edges `u, v`; a path means the same leader.
 
-    In each pass every node merges into its neighbour with the lowest hash, itself included. That
-    shrinks any component by a constant factor on average, so even a long chain needs only
-    logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020).
+    In each pass every node merges into its neighbour with the lowest hash, itself included. A
+    random order shrinks any component by a constant factor on average, so even a long chain needs
+    only logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020).
     """
     merges: list[DataFrame] = []
-    remaining = None
-    while remaining != 0:
-        seed = F.lit(len(merges))
+    while not merges or not edges.isEmpty():
+        seed = F.lit(len(merges) // _PASSES_PER_ORDER)
         ranked = [F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in ("node", "other")]
         arcs = edges.select(both_ways("u", "v"))
-        leaders = arcs.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("leader"))
-        merges.append(materialize(leaders))
-        edges, remaining = materialize_measuring(_contract(edges, merges[-1]), F.count("*"))
+        leaders = materialize(arcs.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("leader")))
+        merges.append(leaders)
+        edges = materialize(_contract(edges, leaders))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         onward = lookup(earlier, later.toDF("leader", "final"), "leader", "left")
@@ -52,24 +56,21 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     Nodes whose chain runs into a loop are left out. Each pass jumps to the ancestor's ancestor, so
     the distance covered doubles; once a pass reaches no new root, only loops remain.
     """
-    climbing = materialize(
-        parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
-    )
-    arrived: list[DataFrame] = []
-    arrivals = None
-    while arrivals != 0:
-        known = reduce(DataFrame.union, arrived, climbing)
-        above = known.toDF("ancestor", "next", "further", "next_is_root")
-        jumped = lookup(climbing, above, "ancestor", "left").selectExpr(
-            "node",
-            "coalesce(next, ancestor) AS ancestor",
-            "depth + coalesce(further, 0) AS depth",
-            "coalesce(next_is_root, true) AS arrived",
+    climbing = parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
+    arrived = climbing.where("arrived")
+    while True:
+        above = climbing.union(arrived).toDF("ancestor", "next", "further", "next_is_root")
+        jumped = materialize(
+            climbing.join(above, "ancestor", "left").selectExpr(
+                "node",
+                "coalesce(next, ancestor) AS ancestor",
+                "depth + coalesce(further, 0) AS depth",
+                "coalesce(next_is_root, true) AS arrived",
+            )
         )
-        jumped, arrivals = materialize_measuring(jumped, F.count_if("arrived"))
-        arrived.append(jumped.where("arrived"))
-        climbing = jumped.where("NOT arrived")
-    return reduce(DataFrame.union, arrived).selectExpr("node", "ancestor AS root", "depth")
+        if jumped.where("arrived").isEmpty():
+            return arrived.selectExpr("node", "ancestor AS root", "depth")
+        climbing, arrived = jumped.where("NOT arrived"), arrived.union(jumped.where("arrived"))
 
 
 def shortest_hops(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -77,49 +78,61 @@ def shortest_hops(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     A breadth-first search for all origins at once; each pass extends only the newest layer.
     """
-    links = materialize(links)
-    layers = [materialize(starts.select("origin", "node").distinct().withColumn("hops", F.lit(0)))]
-    while True:
-        reached = reduce(DataFrame.union, layers)
-        onward = lookup(layers[-1], links, "node").select("origin", F.col("target").alias("node"))
-        fresh = onward.distinct().join(reached, ["origin", "node"], "left_anti")
-        layer, size = materialize_measuring(fresh.withColumn("hops", F.lit(len(layers))), F.count("*"))
-        if not size:
-            return reached
-        layers.append(layer)
+    links, reached = materialize(links), ScratchTable(starts.sparkSession)
+    fresh = starts.select("origin", "node").distinct()
+    for hops in count():
+        layer = reached.append(fresh.withColumn("hops", F.lit(hops)))
+        if layer.isEmpty():
+            break
+        onward = layer.join(links, "node").select("origin", F.col("target").alias("node"))
+        fresh = onward.distinct().join(reached.read(), ["origin", "node"], "left_anti")
+    return reached.read()
 
 
 def page_rank(adjacency: DataFrame, passes: int, damping: float) -> DataFrame:
     """`node, score, in_degree` from one row of `node, targets` (a distinct array) per source.
 
-    The score of nodes without links is spread over all nodes. Scores add up to 1, so whatever does
-    not flow along links in a pass is that even share, and a pass needs just one join and one sum.
+    Each pass hands out evenly whatever score does not flow along links, and that *even share* then
+    travels on in later passes. So a score is a weighted sum of *waves*: wave k is what arrives
+    over paths of k links if every node sends 1. Waves need no global sum between them, and only
+    hold the nodes that such paths still reach.
     """
     share = F.try_divide(F.lit(damping), F.array_size("targets")).alias("share")
     links = materialize(adjacency.select("node", share, F.explode_outer("targets").alias("target")))
     flowing = links.where(F.isnotnull("target"))
     mentions = links.select("node", F.lit(0).alias("n")).union(flowing.select("target", F.lit(1)))
-    nodes, count = materialize_measuring(
-        mentions.groupBy("node").agg(F.sum("n").alias("in_degree")), F.count("*")
-    )
-
-    inflow, flowed = nodes.limit(0).select("node", F.lit(0.0).alias("inflow")), 0.0
-
-    def score() -> Column:
-        return or_zero("inflow") + (1 - flowed) / max(count, 1)
-
-    with cached(flowing.repartition("node")) as by_source:
-        for _ in range(passes):
-            sent = by_source.join(inflow, "node", "left").groupBy(F.col("target").alias("node"))
-            inflow, flowed = materialize_measuring(
-                sent.agg(F.sum(score() * F.col("share")).alias("inflow")), or_zero(F.sum("inflow"))
-            )
-    return nodes.join(inflow, "node", "left").select("node", score().alias("score"), "in_degree")
+    nodes = materialize(mentions.groupBy("node").agg(F.sum("n").alias("in_degree")))
+
+    waves = _waves(nodes, flowing, passes)
+    totals = dict(waves.groupBy("length").agg(F.sum("weight")).collect())
+    even_shares: list[float] = []
+    for _ in range(passes + 1):
+        travelling = sum(even * totals.get(age, 0.0) for age, even in enumerate(even_shares, start=1))
+        even_shares.insert(0, (1 - travelling) / totals.get(0, 1.0))
+
+    score = F.sum(F.col("weight") * F.get(F.lit(even_shares), "length")).alias("score")
+    return waves.groupBy("node").agg(score).join(nodes, "node")
+
+
+def _waves(nodes: DataFrame, links: DataFrame, longest: int) -> DataFrame:
+    """`node, weight, length` for the waves over paths of 0 to `longest` links."""
+    stored = ScratchTable(nodes.sparkSession)
+    wave = nodes.select("node", F.lit(1.0).alias("weight"))
+    pending = []
+    for length in range(longest + 1):
+        if length:
+            # A wave is already partitioned by node, and the waves of one write share a shuffle of the links.
+            sent = links.join(wave.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node"))
+            wave = sent.agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))
+        pending.append(wave.withColumn("length", F.lit(length)))
+        if length == longest or (length and length % _WAVES_PER_WRITE == 0):
+            written = stored.append(reduce(DataFrame.union, pending))
+            wave, pending = written.where(F.col("length") == length).drop("length"), []
+    return stored.read()
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     for end in ("u", "v"):
-        edges = lookup(edges, leaders.toDF(end, "leader"), end)
-        edges = edges.drop(end).withColumnRenamed("leader", end)
+        edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
     return edges.where("u != v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v").distinct()

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows whose keys may be hot to a table of any size.
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose keys may be hot to a computed table of any size.
 
     Adaptive execution measures the table, broadcasts it if it is small, and otherwise splits the
     hot keys of `rows` over many tasks. It only splits a join that reads two shuffles directly, so
-    the table gets its own even if an earlier aggregate left it partitioned by the key.
+    the table gets its own even if an earlier aggregate left it partitioned by the key. For a table
+    read straight from storage, a plain join does the same.
     """
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 

@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import length_or_zero, present
+from feedmill.functions.columns import length_or_zero
 from feedmill.functions.times import DAY, HOUR, period_start, utc_date
-from feedmill.operators.dimensions import current_profiles
+from feedmill.operators.dimensions import LanguageHistory, current_profiles
 from feedmill.operators.events import commit_messages
 from feedmill.operators.lexicon import Lexicon
-from feedmill.operators.ordered import as_of, highest
 from feedmill.operators.ranking import top_per_group
 
 WINDOW_COLUMNS = ("window_start", "window_end", "date")
@@ -37,15 +36,12 @@ class Metric:
     weigh: Step
     look_up_key: Step | None = None
 
-    def per_window(self, weighed: DataFrame) -> DataFrame:
-        """Summed weights with Spark's `window` struct, which further streaming aggregates need."""
-        keyed = self.look_up_key(weighed) if self.look_up_key else weighed
-        window = F.window("event_ts", f"{self.seconds} seconds")
-        return keyed.groupBy(window, self.key).agg(F.sum("weight").alias(self.measure))
-
     def total(self, weighed: DataFrame) -> DataFrame:
         """Summed weights with `window_start`, `window_end` and the UTC `date` of the start."""
-        return self.per_window(weighed).select(*window_columns(), self.key, self.measure)
+        keyed = self.look_up_key(weighed) if self.look_up_key else weighed
+        window = F.window("event_ts", f"{self.seconds} seconds")
+        summed = keyed.groupBy(window, self.key).agg(F.sum("weight").alias(self.measure))
+        return summed.select(*window_columns(), self.key, self.measure)
 
     def count(self, events: DataFrame) -> DataFrame:
         """The metric of these events, in the columns of `total`."""
@@ -112,17 +108,10 @@ def timezones_24h(profiles: DataFrame) -> Metric:
 
 def languages_1h(snapshots: DataFrame) -> Metric:
     """Commits per hour and the language their repository had then; for batches and micro-batches."""
-    # Keys must not be null; a push without a repository gets one that no snapshot has.
-    repo = F.coalesce(F.concat(F.lit("/"), "repo_name"), F.lit("")).alias("repo")
-    history = snapshots.groupBy(repo, F.col("fetched_at").alias("event_ts")).agg(
-        F.max(F.struct("fetched_at", "snapshot_id", "main_language")).alias("snapshot")
-    )
+    history = LanguageHistory(snapshots)
 
     def with_language(pushes: DataFrame) -> DataFrame:
-        counted = pushes.where(present("event_ts") & (F.col("weight") > 0))
-        moments = counted.groupBy(repo, "event_ts").agg(F.sum("weight").alias("weight"))
-        dated = as_of(moments, history, ["repo"], "event_ts", {"current": highest("snapshot")})
-        return dated.select("event_ts", "current.main_language", "weight")
+        return history.attribute(pushes.where("event_ts IS NOT NULL AND weight > 0"))
 
     return Metric("languages_1h", HOUR, "main_language", "commits", _commits_by_repo, with_language)
 

@@ -4,7 +4,7 @@ A plain window sorts each group in a single task. Here the caller cuts the order
 such as hours or runs of offsets. Rows are sorted only within their block, and just one summary
 row per block takes part in the pass over the whole group.
 
-In all functions, keys and blocks must not be null, and the block must not fall along the order.
+In all functions the block must not be null and must not decrease along the order.
 """
 
 from __future__ import annotations
@@ -12,38 +12,38 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import or_zero
+from feedmill.functions.columns import as_column
 from feedmill.functions.times import MICROS_PER_SECOND, MINUTE, period_index
 
 BLOCK_SECONDS = 10 * MINUTE
 
-_BLOCK = "_block"
+_BLOCK, _IS_CARRY = "_block", "_is_carry"
 
 
 class Running(NamedTuple):
-    """An aggregate of `value`, and how its results over two runs of rows are combined."""
+    """An aggregate of `value` that can be applied to its own results, and what it gives for no rows."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    empty: int | None = None
 
 
 def total(value: Column | str) -> Running:
     """Running sum; 0 before the first value."""
-    return Running(value, F.sum, lambda left, right: or_zero(left) + or_zero(right))
+    return Running(value, F.sum, empty=0)
 
 
 def highest(value: Column | str) -> Running:
     """Running maximum, skipping nulls."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max)
 
 
 def lowest(value: Column | str) -> Running:
     """Running minimum, skipping nulls."""
-    return Running(value, F.min, F.least)
+    return Running(value, F.min)
 
 
 def time_block(ts: Column | str) -> Column:
@@ -59,24 +59,35 @@ def with_running(
     columns: Mapping[str, Running],
     include_current: bool = True,
 ) -> DataFrame:
-    """Add aggregates over each row's predecessors in its group, and by default the row itself."""
+    """Add aggregates over each row's predecessors in its group, and by default the row itself.
+
+    Every block is given one extra first row, the *carry*, which sums up all blocks before it.
+    """
+
+    def aggregated(frame: WindowSpec) -> dict[str, Column]:
+        return {name: running.aggregate(name).over(frame) for name, running in columns.items()}
+
     scope = [*keys, _BLOCK]
-    blocked = rows.withColumn(_BLOCK, block)
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*scope).orderBy(*order)
-    within = within.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    blocked = rows.withColumns({_BLOCK: block} | {name: as_column(running.value) for name, running in columns.items()})
 
-    carries = {f"_carried_{name}": running for name, running in columns.items()}
-    carried = (
+    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carries = (
         blocked.groupBy(*scope)
-        .agg(*[running.aggregate(running.value).alias(name) for name, running in carries.items()])
-        .withColumns({name: running.aggregate(name).over(earlier) for name, running in carries.items()})
+        .agg(*[running.aggregate(name).alias(name) for name, running in columns.items()])
+        .withColumns(aggregated(earlier))
+        .dropna(how="all", subset=list(columns))
+        .withColumn(_IS_CARRY, F.lit(True))
+    )
+
+    within = Window.partitionBy(*scope).orderBy(F.desc(_IS_CARRY), *order)
+    within = within.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    return (
+        blocked.unionByName(carries, allowMissingColumns=True)
+        .withColumns(aggregated(within))
+        .where(F.isnull(_IS_CARRY))
+        .withColumns({name: F.coalesce(name, F.lit(running.empty)) for name, running in columns.items()})
+        .drop(_BLOCK, _IS_CARRY)
     )
-    results = {
-        name: running.combine(F.col(f"_carried_{name}"), running.aggregate(running.value).over(within))
-        for name, running in columns.items()
-    }
-    return blocked.join(carried, scope).withColumns(results).drop(_BLOCK, *carries)
 
 
 def as_of(
@@ -107,16 +118,15 @@ def neighbours(rows: DataFrame, keys: Sequence[str], block: Column, item: Sequen
 
     The `item` columns are both the content of the structs and their order.
     """
-
-    def pairs(items: DataFrame, scope: Sequence[str], first: str, last: str) -> DataFrame:
-        earlier = F.lag(last).over(Window.partitionBy(*scope).orderBy(first))
-        paired = items.select(*keys, earlier.alias("earlier"), F.col(first).alias("later"))
-        return paired.where(F.col("earlier").isNotNull())
-
-    items = rows.select(*keys, *item).distinct()
-    items = items.select(*keys, block.alias(_BLOCK), F.struct(*item).alias("item"))
-    ends = items.groupBy(*keys, _BLOCK).agg(F.min("item").alias("first"), F.max("item").alias("last"))
-    return pairs(items, [*keys, _BLOCK], "item", "item").union(pairs(ends, keys, "first", "last"))
+    items = rows.select(*keys, *item).distinct().select(*keys, block.alias(_BLOCK), F.struct(*item).alias("later"))
+    within = Window.partitionBy(*keys, _BLOCK).orderBy("later")
+    linked = items.withColumns({"earlier": F.lag("later").over(within), "following": F.lead("later").over(within)})
+
+    # A block's first item follows the last one of the block before.
+    edges = linked.where("earlier IS NULL OR following IS NULL")
+    edges = edges.withColumn("previous_edge", F.lag("later").over(Window.partitionBy(*keys).orderBy("later")))
+    across = edges.where("earlier IS NULL").select(*keys, "previous_edge", "later")
+    return linked.select(*keys, "earlier", "later").union(across).where("earlier IS NOT NULL")
 
 
 def merge_intervals(

@@ -29,13 +29,13 @@ def overlapping_pairs(holdings: DataFrame, min_shared: int, tolerance: int = 0)
     """
     weights = holdings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     # A token with one holder is shared with nobody.
-    shareable = lookup(holdings, weights, "token")
+    shareable = materialize(lookup(holdings, weights, "token"))
     commonest = top_per_group(shareable, ["item"], [F.desc("holders"), "token"], min_shared - 1)
-    held_back = materialize(commonest.select("item", "token", "at"))
+    held_back = materialize(commonest.drop("holders"))
     offered = shareable.join(held_back, ["item", "token"], "left_anti")
 
     candidates = materialize(_tally(_matches(offered, tolerance)))
-    late_matches = _held_back_matches(candidates, held_back, holdings, tolerance)
+    late_matches = _held_back_matches(candidates, held_back, shareable, tolerance)
     return _tally(candidates.unionByName(late_matches)).where(F.col("shared") >= min_shared)
 
 
@@ -70,11 +70,11 @@ def _held_back_matches(
     pair = ["item_a", "item_b"]
     sides = candidates.select(*pair, F.explode(F.array(*pair)).alias("item"))
     partner = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    asked = lookup(sides, held_back, "item").select(
+    asked = sides.join(held_back, "item").select(
         *pair, "token", F.col("at").alias("asked_at"), partner.alias("item")
     )
     return (
-        lookup(asked, holdings, ["item", "token"])
+        asked.join(holdings, ["item", "token"])
         .where(F.abs(F.col("at") - F.col("asked_at")) <= tolerance)
         .select(*pair, "token", F.lit(1).alias("shared"), F.least("at", "asked_at").alias("first_at"))
         .distinct()

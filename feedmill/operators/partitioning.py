@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scan or micro-batch by `keys` if it has too few splits to occupy the cluster.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan or micro-batch evenly if it has too few splits to occupy the cluster.
 
     JSON compresses so well that a single split can hold minutes of parsing. An input of more than
     one wave of tasks is left alone, so no large table is ever shuffled for this.
@@ -14,4 +14,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)

@@ -27,7 +27,7 @@ def is_good_poll() -> Column:
 def good_pages(polls: DataFrame) -> DataFrame:
     """One row per good poll with its `elements` as JSON text, newest first."""
     elements = computed_once(json_text.array_elements(F.col("body"))).alias("elements")
-    answered = spread(polls.where(F.col("http_status") == HTTP_OK), "poll_id")
+    answered = spread(polls.where(F.col("http_status") == HTTP_OK))
     return answered.select(*POLL_COLUMNS, elements).where(F.col("elements").isNotNull())
 
 

@@ -62,17 +62,12 @@ def continue_traces(records: DataFrame) -> DataFrame:
 def trace_summary(records: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """Size, duration and dead letters of each producer trace, across all topics."""
     traced = with_context(records).where(F.isnotnull("context"))
-    # Grouping by span first spreads a huge trace over many tasks.
-    per_span = (
-        distinct_records(traced, "ingest_ts", "context.trace_id", "context.span_id")
-        .groupBy("trace_id", "span_id", "topic")
-        .agg(F.count("*").alias("n"), F.min("ingest_ts").alias("first"), F.max("ingest_ts").alias("last"))
-    )
-    return per_span.groupBy("trace_id").agg(
-        F.sum("n").alias("records"),
+    once = distinct_records(traced, "ingest_ts", "context.trace_id", "context.span_id")
+    return once.groupBy("trace_id").agg(
+        F.count("*").alias("records"),
         F.count_distinct("span_id").alias("parent_spans"),
         F.count_distinct("topic").alias("topics"),
-        F.sum(F.when(topics.is_dead_letter(), F.col("n")).otherwise(0)).alias("dead_letters"),
-        F.min("first").alias("first_ts"),
-        millis_between(F.min("first"), F.max("last")).alias("duration_ms"),
+        F.count_if(topics.is_dead_letter()).alias("dead_letters"),
+        F.min("ingest_ts").alias("first_ts"),
+        millis_between(F.min("ingest_ts"), F.max("ingest_ts")).alias("duration_ms"),
     )

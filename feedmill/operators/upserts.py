@@ -27,14 +27,15 @@ def append_new_records(table: Table, rows: DataFrame, identity: Sequence[str], b
     if table.has(batch):
         return
     if table.is_new():
-        table.append(rows.distinct(), batch)
+        table.append(rows.distinct(), batch, rebalance=False)
         return
     with cached(rows.distinct()) as fresh:
         arrival = F.unix_micros("ingest_ts")
         first, last = fresh.agg(F.min(arrival), F.max(arrival)).first()
         span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last)]
         nearby = table.read(partitions_in(fresh)).where(F.col("ingest_ts").between(*span))
-        table.append(fresh.join(nearby, list(identity), "left_anti").select(*rows.columns), batch)
+        unseen = fresh.join(nearby, list(identity), "left_anti")
+        table.append(unseen.select(*rows.columns), batch, rebalance=False)
 
 
 def upsert_by_id(table: Table, events: DataFrame, precedence: Column, batch: str | None = None) -> None:
@@ -45,7 +46,7 @@ def upsert_by_id(table: Table, events: DataFrame, precedence: Column, batch: str
     if table.has(batch):
         return
     if table.is_new():
-        table.append(events, batch)
+        table.append(events, batch, rebalance=False)
         return
     with cached(events):
         rivals = table.read().where(_id_ranges(events))
@@ -60,7 +61,7 @@ def upsert_by_id(table: Table, events: DataFrame, precedence: Column, batch: str
                 corrected = better.select(*events.columns).unionByName(survivors)
                 table.replace(corrected, dates, batch, also_append=new)
             else:
-                table.append(new, batch)
+                table.append(new, batch, rebalance=False)
 
 
 def refresh_view(

@@ -13,13 +13,20 @@ from feedmill.sources.tables import read_table
 
 
 def commit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the commits nested in events as a table of their own, partitioned by date."""
+    """Store the commits nested in events as a table of their own, partitioned by date.
+
+    One row per list entry, null entries included, with its event's id, repository and time.
+    """
     commits = commit_rows(read_table(spark, data_dir, "repo_events"))
-    return Workspace(spark, "commit_table").store("commits", commits)
+    return Workspace(spark, "commit_table").store("commits", commits, rebalance=False)
 
 
 def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored events to their topics as nested JSON."""
+    """Replay the stored events to their topics as nested JSON.
+
+    A new consumer can rebuild its state from them. Events without an id are left out; repeated ones are
+    sent again.
+    """
     topics = Workspace(spark, "republish_archive").topics()
     republish(read_table(spark, data_dir, "repo_events"), topics)
     return topics.read().selectExpr(
@@ -28,7 +35,10 @@ def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the broker's valid events into the stored ones, and say what happened to each id."""
+    """Upsert the broker's valid events into the stored ones, and say what happened to each id.
+
+    The delivery with the latest `ingest_ts` wins. `outcome` is inserted, updated or kept.
+    """
     work = Workspace(spark, "merge_into_archive")
     events = work.table("events")
     archive.upsert_latest(events, read_table(spark, data_dir, "repo_events"))
@@ -38,7 +48,11 @@ def merge_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_late_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the hourly counts of punctual events, then correct them with the late ones."""
+    """Store the hourly counts of punctual events, then correct them with the late ones.
+
+    An event is late if it arrived more than ten minutes after its hour. Returns the corrected table, in
+    which `late_count` is part of `events_count`.
+    """
     events = read_table(spark, data_dir, "repo_events")
     counts = Workspace(spark, "backfill_late_metrics").table(EVENTS_BY_REPO_1H.name)
     counts.append(archive.hourly_counts(events, late=False))
@@ -47,7 +61,10 @@ def backfill_late_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store events in hourly files as a stream would, compact them by date, and describe each date."""
+    """Store events in hourly files as a stream would, compact them by date, and describe each date.
+
+    No row is changed or lost: repeats stay, and events without a time get a null date.
+    """
     work = Workspace(spark, "compact_event_table")
     arrivals = archive.with_arrival_hour(read_table(spark, data_dir, "repo_events"))
     landed = work.store("landed", arrivals, partition_by=archive.ARRIVAL_HOUR)
@@ -57,6 +74,10 @@ def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly repository counts and roll that folder up to days, owners and a total."""
+    """Store hourly repository counts and roll that folder up to days, owners and a total.
+
+    `level` is repo, owner, day or total. Each group has its events, its hours with any, and the events
+    of its busiest hour.
+    """
     counts = EVENTS_BY_REPO_1H.count(read_table(spark, data_dir, "repo_events"))
     return archive.roll_up(Workspace(spark, "rollup_stored_metrics").store(EVENTS_BY_REPO_1H.name, counts))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.analytics.broker import schema_usage
 from feedmill.jobs.publishing import publish_pushes, upgrade
 from feedmill.operators.avro_values import UNRESOLVABLE
 from feedmill.plans.workspace import Workspace, delivered
@@ -16,7 +17,11 @@ from feedmill.streaming.ingest import FramedAvroLog
 
 
 def avro_publish_plain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish stored pushes as bare Avro bodies in the schema of the bundled schema file."""
+    """Publish stored pushes as bare Avro bodies in the schema of the bundled schema file.
+
+    Pushes without an id, a repository or a time become dead letters. Returns the sent records with
+    their bytes in hex.
+    """
     topics = Workspace(spark, "avro_publish_plain").topics()
     publish_pushes(read_table(spark, data_dir, "repo_events"), bundled_push_schema(), topics)
     return delivered(topics).selectExpr(
@@ -25,7 +30,11 @@ def avro_publish_plain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avro_publish_framed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish stored pushes framed with the newest registered push schema; without one, none."""
+    """Publish stored pushes framed with the newest registered push schema; without one, none.
+
+    As `avro_publish_plain`, but each value starts with the schema's id, so that readers can follow
+    schema changes.
+    """
     work = Workspace(spark, "avro_publish_framed")
     topics, events = work.topics(), read_table(spark, data_dir, "repo_events")
     known = Registry.from_table(read_table(spark, data_dir, "avro_schemas"))
@@ -43,7 +52,11 @@ def avro_publish_framed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avro_consume_framed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every framed record with the schema that it names, or say why that fails."""
+    """Decode every framed record with the schema that it names, or say why that fails.
+
+    One row per record. `status` is ok, empty, bad_frame, unknown_schema or bad_body; fields are null
+    unless it is ok and the schema has them.
+    """
     work = Workspace(spark, "avro_consume_framed")
     registry = Registry.from_table(read_table(spark, data_dir, "avro_schemas"))
     log = FramedAvroLog(spark, work.output, registry)
@@ -51,7 +64,11 @@ def avro_consume_framed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avro_upgrade_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite decodable frames in their type's newest schema; null where that does not resolve."""
+    """Rewrite decodable frames in their type's newest schema, so that old versions can be retired.
+
+    Follows Avro's rules of schema resolution. `value_hex` is the new frame, or null where the two
+    schemas do not resolve.
+    """
     work = Workspace(spark, "avro_upgrade_records")
     topics, rejects = work.topics(), work.table("dead_letters")
     registry = Registry.from_table(read_table(spark, data_dir, "avro_schemas"))
@@ -62,3 +79,11 @@ def avro_upgrade_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(unresolved, allowMissingColumns=True)
         .select(*RECORD_KEY, "from_schema_id", "to_schema_id", F.hex("msg_value").alias("value_hex"))
     )
+
+
+def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which schema versions producers still send, per day, to know when one can be retired.
+
+    `standing` is newest, outdated or unregistered. Only the frames' headers are read.
+    """
+    return schema_usage(read_table(spark, data_dir, "avro_records"), read_table(spark, data_dir, "avro_schemas"))

@@ -11,34 +11,63 @@ from feedmill.sources.tables import read_table
 
 
 def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each topic delivers as many records as its offsets promise."""
+    """Whether each topic delivers as many records as its offsets promise.
+
+    A partition is `expected` to hold every offset from its lowest to its highest. Records that were
+    read twice count once.
+    """
     return broker.delivery_check(read_table(spark, data_dir, "topic_records"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of offsets that are missing from the log and need fetching again."""
+    """The runs of offsets that are missing from the log and need fetching again.
+
+    Each run comes with the broker times of the records on either side of it.
+    """
     return broker.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, share and peak rate of each partition."""
+    """Volume, share and peak rate of each partition.
+
+    Shows how uneven keying by event type is. The peak is that of the busiest 30 seconds.
+    """
     return broker.partition_load(read_table(spark, data_dir, "topic_records"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far behind the log each consumer was whenever it saved a position."""
+    """How far behind the log each consumer was whenever it saved a position.
+
+    `end_offset` is where the partition ended at that moment; it and `offset_lag` are null while it had
+    no record.
+    """
     return broker.consumer_lag(
         read_table(spark, data_dir, "consumer_offsets"), read_table(spark, data_dir, "topic_records")
     )
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments at which a consumer's saved position moved backwards.
+
+    The `offsets_repeated` are read a second time, which explains duplicates downstream.
+    """
+    return broker.consumer_rewinds(read_table(spark, data_dir, "consumer_offsets"))
+
+
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the producer failed to publish, by day, reason and event type."""
+    """What the producer failed to publish, by day, reason and event type.
+
+    Counts `letters` and the `distinct_events` in them. A letter that is no JSON object has the reason
+    "unreadable".
+    """
     return broker.dead_letter_summary(read_table(spark, data_dir, "topic_records"))
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish again, once each, the dead-lettered events that never got through."""
+    """Publish again, once each, the dead-lettered events that never got through.
+
+    Each comes from its earliest letter. Letters that hold no valid event are kept aside instead.
+    """
     work = Workspace(spark, "dead_letter_replay")
     topics = work.topics()
     replay_dead_letters(read_table(spark, data_dir, "topic_records"), topics, work.table("unusable"))
@@ -48,5 +77,9 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload fields of each topic with their JSON kinds, to spot schema drift."""
+    """The payload fields of each topic with their JSON kinds, to spot schema drift.
+
+    A field that changed its kind has one row per kind. `in_schema` is false for fields outside the
+    documented layout.
+    """
     return broker.payload_field_census(read_table(spark, data_dir, "topic_records"))

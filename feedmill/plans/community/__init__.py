@@ -10,37 +10,59 @@ from feedmill.sources.tables import read_table
 
 
 def trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten repositories whose stars grew most over the day before."""
+    """Each day's ten repositories whose stars grew most over the day before.
+
+    An account's stars count once per repository and day. Only repositories that grew are ranked.
+    """
     return repositories.trending(read_table(spark, data_dir, "repo_events"))
 
 
 def repo_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which a repository is far busier than during the day before."""
+    """Hours in which a repository is far busier than during the day before.
+
+    A spike has at least ten events and five times the mean of the previous 24 hours. The first day has
+    no history and so no spikes.
+    """
     return repositories.activity_spikes(read_table(spark, data_dir, "repo_events"))
 
 
 def commits_across_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits found in several repositories, traced to where they first appeared."""
+    """Commits found in several repositories, traced to where they first appeared.
+
+    `spread_ts` is the time at which a commit first reached another repository.
+    """
     return repositories.commits_across_repos(read_table(spark, data_dir, "repo_events"))
 
 
 def contribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per repository, how many go from a star to a fork to a pull request."""
+    """Per repository, how many developers go from a star to a fork to a pull request.
+
+    The steps must come in that order, any time apart.
+    """
     return repositories.contribution_funnel(read_table(spark, data_dir, "repo_events"))
 
 
 def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How few people each repository depends on."""
+    """How few people each repository depends on, as a risk for those who rely on it.
+
+    Developers are weighed by their distinct commits. `key_people` is the fewest who made half of them.
+    """
     return repositories.contributor_concentration(read_table(spark, data_dir, "repo_events"))
 
 
 def approx_repo_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different people who act on each repository."""
+    """The estimated number of different people who act on each repository.
+
+    Uses at most 16 KB per repository, for a standard error below 1%. `events` is exact.
+    """
     return repositories.approximate_audience(read_table(spark, data_dir, "repo_events"))
 
 
 def top_developers_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten developers with most commits in each language, known bots aside."""
+    """The ten developers with most distinct commits in each language, known bots aside.
+
+    A repository's language is that of its latest snapshot.
+    """
     return developers.top_by_language(
         read_table(spark, data_dir, "repo_events"),
         read_table(spark, data_dir, "repo_snapshots"),
@@ -49,24 +71,36 @@ def top_developers_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_actors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily and weekly active developers, with newcomers and those back from the day before."""
+    """Exact daily and weekly active developers, with newcomers and those back from the day before.
+
+    `active_7d` covers the date and the six before it.
+    """
     return developers.daily_active(read_table(spark, data_dir, "repo_events"))
 
 
 def actor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many developers of each starting day come back on each later day."""
+    """How many developers of each starting day come back on each later day.
+
+    Every cohort has a row for each day up to the last of the data, also if nobody came back.
+    """
     return developers.retention(read_table(spark, data_dir, "repo_events"))
 
 
 def local_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When developers work by their own clocks."""
+    """When developers work by their own clocks: events per time zone, weekday and hour.
+
+    Monday is weekday 1. Accounts that declare no existing Area/City zone are left out.
+    """
     return developers.local_activity(
         read_table(spark, data_dir, "repo_events"), read_table(spark, data_dir, "actor_profiles")
     )
 
 
 def approx_weekly_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of developers per type and day, and estimate trailing weeks from those."""
+    """Store a sketch of developers per type and day, and estimate trailing weeks from those.
+
+    Sketches merge, so a week's estimate counts each developer once without reading events again.
+    """
     sketches = developers.daily_actor_sketches(read_table(spark, data_dir, "repo_events"))
     stored = Workspace(spark, "approx_weekly_actors").store("actor_sketches", sketches)
     return developers.weekly_actor_estimates(stored)

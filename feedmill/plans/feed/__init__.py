@@ -18,7 +18,12 @@ from feedmill.streaming.producer import FeedPublisher
 
 
 def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the polled events above each poller's high-water mark, one topic per type."""
+    """Publish the polled events above each poller's high-water mark, one topic per type.
+
+    Consecutive polls overlap, so an element is sent only if its numeric id exceeds the first id of the
+    poller's previous answer. Elements without such an id become dead letters. Returns the sent records,
+    each with its poll, its index there and its whole JSON.
+    """
     work = Workspace(spark, "publish_feed")
     topics = work.topics()
     publisher = FeedPublisher(spark, topics, f"{work.checkpoint}/poll_heads")
@@ -30,7 +35,11 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run polls through topics and the event table to each hour's ten busiest repositories."""
+    """Run polls through topics and the event table to each hour's ten busiest repositories.
+
+    Every valid event counts once, by the copy that was polled first, however many polls and pollers
+    returned it. Equal counts are ranked by name.
+    """
     work = Workspace(spark, "feed_to_top_repos")
     application = FeedToTopRepos(spark, work.output)
     work.run(*application.stages(stream_table(spark, data_dir, "feed_polls")))
@@ -38,7 +47,12 @@ def feed_to_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serialise each polled event as Avro or JSON; `topic` is where it went or was meant to go."""
+    """Serialise each polled event as Avro if its type has a schema, else as JSON.
+
+    Returns one row per element with an id. `encoding` is avro, json or encode_failed; a failure does
+    not match its type's newest schema and is dead-lettered, so its `topic` is where it was meant to go.
+    `avro_hex` shows the Avro body.
+    """
     topics = Workspace(spark, "encode_feed_values").topics()
     registry = Registry.from_table(read_table(spark, data_dir, "avro_schemas"))
     publish_polled_events(read_table(spark, data_dir, "feed_polls"), registry, topics)
@@ -52,17 +66,39 @@ def encode_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where polling loses events: pages that leave a gap, and new ids that the mark skips."""
+    """Where polling loses events: pages that leave a gap, and new ids that the mark skips.
+
+    One row per good poll, counting its distinct numeric `ids`, the `new_ids` that its poller had not
+    seen, and the `skipped_ids` among those that the high-water mark hides. `possible_gap` means that
+    the page does not reach back to the mark, so polling is too slow.
+    """
     return feed.poll_coverage(read_table(spark, data_dir, "feed_polls"))
 
 
 def poll_health_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each poller's hourly failures and its waits for the feed's request budget."""
+    """Each poller's hourly failures and its waits for the feed's request budget.
+
+    A poll is good if it brought a JSON array with status 200; status 304 is neither good nor failed.
+    `wait_seconds` adds up the time until renewal for each answer that left at most one request.
+    """
     return feed.poll_health(read_table(spark, data_dir, "feed_polls"))
 
 
+def feed_freshness_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old events are when a poller first sees them, to tune the polling interval.
+
+    Each valid event counts once, in the hour of its first poll. Percentiles are exact, in milliseconds.
+    """
+    return feed.feed_freshness(read_table(spark, data_dir, "feed_polls"))
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each polled event was delivered, dead-lettered, is pending or went missing."""
+    """Whether each polled event was delivered, dead-lettered, is pending or went missing.
+
+    One row per polled id with the number of its JSON records on the event topics and of its dead
+    letters. An id that has neither is only pending if it was first polled after the log's newest
+    record.
+    """
     return feed.delivery_reconciliation(
         read_table(spark, data_dir, "feed_polls"), read_table(spark, data_dir, "topic_records")
     )

@@ -26,7 +26,12 @@ _MONITORED_STEPS = 3
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse, validate and de-duplicate the event topics into the event table."""
+    """Parse, validate and de-duplicate the event topics into the event table.
+
+    Of each id the record that reached the broker first is kept. Records with bad JSON, no id or an
+    unreadable time go to a dead-letter table. Returns the stored events, with the number of their
+    commits in place of the list.
+    """
     work = Workspace(spark, "ingest_events")
     events = work.maintain(EventIngest(spark, work.output), stream_table(spark, data_dir, "topic_records"))
     entries = commit_count().alias("commit_count")
@@ -34,17 +39,29 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole consumer on raw records and return its six metrics, stacked."""
+    """Run the whole consumer on raw records and return its six metrics, stacked.
+
+    The metrics are events per repository and hour, per type and hour or day, per time zone and day, and
+    commits per repository or sentiment and hour. A record counts once even if it is read twice or comes
+    days late. A span log is written too.
+    """
     return _consumed(spark, data_dir, watermark_seconds=None)
 
 
 def consume_closed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the consumer with a ten-minute watermark: its six metrics, for the windows that have closed."""
+    """Run the consumer with a ten-minute watermark: its six metrics, for the windows that have closed.
+
+    Unlike in `consume_metrics`, each row is appended once to plain Parquet and never changes.
+    """
     return _consumed(spark, data_dir, DELAY_SECONDS)
 
 
 def mixed_format_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read JSON, plain Avro and framed Avro from the same topics into one event table."""
+    """Read JSON, plain Avro and framed Avro from the same topics into one event table.
+
+    A JSON-only consumer would lose the Avro events. Returns one row per record that holds a valid
+    event, with the `encoding` that it came in; the others are dead-lettered.
+    """
     work = Workspace(spark, "mixed_format_ingest")
     registry = Registry.from_table(read_table(spark, data_dir, "avro_schemas"))
     log = MixedFormatLog(spark, work.output, registry)
@@ -53,7 +70,11 @@ def mixed_format_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside every event-topic record that is no valid event, with its bytes and the reason."""
+    """Set aside every event-topic record that is no valid event, with its bytes and the reason.
+
+    `reason` is bad_json, missing_id or bad_time, whichever applies first, and `ts` the time of
+    rejection in epoch seconds. Each reject is also announced on the dead-letter topic.
+    """
     work = Workspace(spark, "quarantine_bad_records")
     rejects = work.table("dead_letters")
     quarantine(read_table(spark, data_dir, "topic_records"), rejects, work.topics())
@@ -61,21 +82,31 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first copy of each event id, however much later it is delivered again."""
+    """Keep the first copy of each event id, however much later it is delivered again.
+
+    First means by `ingest_ts`, not by order of reading. Rows without an id are dropped.
+    """
     work = Workspace(spark, "stream_dedup_events")
     kept = work.maintain(DistinctEvents(spark, work.output), stream_table(spark, data_dir, "repo_events"))
     return kept.drop("commits", "date")
 
 
 def stream_dedup_recent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids passed on by a de-duplication whose memory reaches back one hour of arrivals."""
+    """The ids passed on by a de-duplication whose memory reaches back one hour of arrivals.
+
+    Its cost does not grow with history, unlike that of `stream_dedup_events`.
+    """
     work = Workspace(spark, "stream_dedup_recent_ids")
     kept = recently_distinct(stream_table(spark, data_dir, "repo_events"))
     return work.append_all(kept).select("id")
 
 
 def stream_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the backlog of the consumer "ingest" from its saved positions, and save new ones."""
+    """Work off the backlog of the consumer "ingest" from its saved positions, and save new ones.
+
+    One row per partition of the event topics: where reading began, the records and bytes read, and the
+    offset to go on from.
+    """
     work = Workspace(spark, "stream_resume_from_offsets")
     backlog = Backlog(spark, work.output, read_table(spark, data_dir, "consumer_offsets"), "ingest")
     progress = work.maintain(backlog, stream_table(spark, data_dir, "topic_records"))
@@ -84,7 +115,11 @@ def stream_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, rates, batch times, backlog and state size of two streams that catch up on the log."""
+    """Rows, rates, batch times, backlog and state size of two streams that catch up on the log.
+
+    The log is replayed in order of arrival to an hourly count and a span log. One row per stream and
+    micro-batch; a backlog that does not shrink calls for more capacity.
+    """
     work = Workspace(spark, "stream_progress_log")
     records = read_table(spark, data_dir, "topic_records")
     backlog = records.count()

@@ -11,7 +11,10 @@ from feedmill.sources.tables import read_table
 
 
 def learn_commit_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn sentiment from ratings; store the model, its held-out labels and their accuracy."""
+    """Learn sentiment from ratings; store the model, its held-out labels and their accuracy.
+
+    Returns a label and a confidence for every message that is unrated or in the held-out fifth.
+    """
     work = Workspace(spark, "learn_commit_sentiment")
     training, others = sentiment_model.split_ratings(read_table(spark, data_dir, "commit_labels"))
     model = sentiment_model.train(training)
@@ -22,7 +25,10 @@ def learn_commit_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_actor_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer time zones from hours of activity; store them and their held-out accuracy."""
+    """Infer time zones from hours of activity; store them and their held-out accuracy.
+
+    Returns every developer who declares no usable zone or is in the held-out fifth.
+    """
     work = Workspace(spark, "infer_actor_timezone")
     inferred = timezones.infer_timezones(
         read_table(spark, data_dir, "repo_events"), read_table(spark, data_dir, "actor_profiles")
@@ -33,7 +39,10 @@ def infer_actor_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_bot_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how automated each account behaves; store the scores and their held-out quality."""
+    """Score how automated each account behaves; store the scores and their held-out quality.
+
+    Returns a `bot_score` from 0 to 1 for every account that is unreviewed or in the held-out fifth.
+    """
     work = Workspace(spark, "classify_bot_actors")
     scored = bots.score_accounts(
         read_table(spark, data_dir, "repo_events"), read_table(spark, data_dir, "actor_profiles")
@@ -44,21 +53,38 @@ def classify_bot_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_actor_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of developers, by their mix of event types."""
+    """Five segments of developers, by their mix of event types.
+
+    `distance` tells how far a developer's mix lies from the mean of their segment.
+    """
     return segments.segment_actors(read_table(spark, data_dir, "repo_events"))
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's hourly events per type as forecast from the days before, beside the actuals."""
+    """The last day's hourly events per type as forecast from the days before, beside the actuals.
+
+    Shows how far `forecast_next_day` can be trusted.
+    """
     return forecast.backtest_last_day(read_table(spark, data_dir, "repo_events"))
 
 
+def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly events per type to expect on the day after the data ends, to size broker and cluster."""
+    return forecast.forecast_next_day(read_table(spark, data_dir, "repo_events"))
+
+
 def recommend_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten untouched repositories per developer, learned without the last three days."""
+    """Ten untouched repositories per developer, learned without the last three days.
+
+    Those days are left for measuring how many recommendations come true.
+    """
     training, _ = recommender.split_by_time(read_table(spark, data_dir, "repo_events"))
     return recommender.recommend(training)
 
 
 def unusual_actor_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred account-days that depart most from learned normal behaviour."""
+    """The hundred account-days that depart most from learned normal behaviour, for security review.
+
+    Each has its `score`, the `main_signal` behind it, and the day's counts.
+    """
     return anomalies.unusual_days(read_table(spark, data_dir, "repo_events"))

@@ -16,32 +16,53 @@ from feedmill.streaming.watchlists import WatchlistDigest
 
 
 def stream_repo_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row of totals per repository, upserted batch by batch."""
+    """One current row of totals per repository, upserted batch by batch.
+
+    Holds events, stars, forks and commits, the first and last event time, and who acted last. Last is
+    by event time, so a late event never replaces a newer one.
+    """
     return _maintained(spark, data_dir, "repo_totals", RepoTotals)
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each developer's working sessions, which end after half an hour without an event."""
+    """Each developer's working sessions, which end after more than half an hour without an event.
+
+    Unfinished sessions are included, and a late event can join two sessions into one.
+    """
     return _maintained(spark, data_dir, "actor_sessions", ActorSessions)
 
 
 def stream_fork_to_pull_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fork, with its developer's first pull request there within a day."""
+    """Every fork, with its developer's first pull request there within a day.
+
+    `pull_ts` and `wait_seconds` stay null until one is seen. The two events may arrive in either order.
+    """
     return _maintained(spark, data_dir, "fork_follow_ups", ForkFollowUps)
 
 
 def stream_mass_fork_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for ten or more accounts forking one repository within ten minutes."""
+    """Alerts for ten or more accounts forking one repository within ten minutes.
+
+    Windows start every five minutes, so one burst can raise two alerts.
+    """
     return _maintained(spark, data_dir, "mass_fork_alerts", MassForkAlerts)
 
 
 def stream_credential_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for credentials in commit messages, naming each only by its fingerprint."""
+    """Alerts for credentials in commit messages, naming each only by its fingerprint.
+
+    One row per secret and repository, with the secret's SHA-256, the number of commits that hold it and
+    the time at which the first of them arrived.
+    """
     return _maintained(spark, data_dir, "credential_alerts", CredentialAlerts)
 
 
 def stream_watchlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's daily digest of the repositories that it was watching."""
+    """Each team's daily digest of the repositories that it was watching.
+
+    Counts events, pushes, releases and issues that happened while a repository was on the team's list.
+    Names match in any case, and overlapping entries do not count an event twice.
+    """
     watchlists = read_table(spark, data_dir, "watchlists")
     return _maintained(spark, data_dir, "watchlist_activity", WatchlistDigest, watchlists)
 

@@ -1,4 +1,8 @@
-"""Queries that keep windowed metrics of a stream up to date."""
+"""Queries that keep windowed metrics of a stream up to date.
+
+Windows are aligned to UTC and follow event time; events without one are left out. Unless a query
+names a watermark, late events count and the newest window is included.
+"""
 
 from __future__ import annotations
 
@@ -11,65 +15,93 @@ from feedmill.sources.streams import stream_table
 from feedmill.sources.tables import read_table
 from feedmill.streaming.metrics import HeavyRepos, MetricFolder, Throughput, TopRepos
 from feedmill.streaming.runner import Runner
-from feedmill.streaming.watermarked import ClosedWindowFolder, closed_top_repos, replay, with_dropped_rows
+from feedmill.streaming.watermarked import ClosedTopRepos, ClosedWindowFolder, replay, with_dropped_rows
 
 _REPLAY_STEPS = 4
 
 
 def stream_events_by_repo_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per hour and repository."""
+    """Events per hour and repository.
+
+    Only events with an id count, so a group can show 0. Events without a repository form a group of
+    their own.
+    """
     return _maintained(spark, data_dir, metrics.EVENTS_BY_REPO_1H)
 
 
 def stream_types_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per hour and type."""
+    """Events per hour and type.
+
+    Only events with an id count, so a group can show 0. Events without a type form a group of their
+    own.
+    """
     return _maintained(spark, data_dir, metrics.TYPES_1H)
 
 
 def stream_types_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per UTC day and type."""
+    """Events per UTC day and type, counted as in `stream_types_1h`."""
     return _maintained(spark, data_dir, metrics.TYPES_24H)
 
 
 def stream_commits_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits with a message per hour and repository."""
+    """Commits with a message per hour and repository.
+
+    A group whose commit entries all lack a message shows 0.
+    """
     return _maintained(spark, data_dir, metrics.COMMITS_1H)
 
 
 def stream_sentiment_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive, negative and neutral commit messages per hour."""
+    """Positive, negative and neutral commit messages per hour.
+
+    Labels are those of `commit_sentiment`. An entry without a message is neutral but adds nothing to
+    the count.
+    """
     lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
     return _maintained(spark, data_dir, metrics.sentiment_1h(lexicon))
 
 
 def stream_timezones_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per UTC day and the time zone that their actor declares."""
+    """Events per UTC day and the time zone that their actor declares.
+
+    The zone is taken as typed in the actor's current profile; it is null where there is none.
+    """
     profiles = read_table(spark, data_dir, "actor_profiles")
     return _maintained(spark, data_dir, metrics.timezones_24h(profiles))
 
 
 def stream_languages_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits per hour and the language that their repository had at the time."""
+    """Commits per hour and the language that their repository had at the time.
+
+    That is the language of the last snapshot fetched up to the push; null if there was none yet.
+    """
     snapshots = read_table(spark, data_dir, "repo_snapshots")
     return _maintained(spark, data_dir, metrics.languages_1h(snapshots))
 
 
 def stream_top_repos_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most active repositories of every hour, late events and the open hour included."""
+    """The ten most active repositories of every hour, late events and the open hour included.
+
+    Equal counts are ranked by name. Only the hours that a batch changed are ranked again.
+    """
     work = Workspace(spark, "top_repos_1h")
     return work.maintain(TopRepos(spark, work.output), stream_table(spark, data_dir, "repo_events"))
 
 
 def stream_closed_top_repos_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most active repositories of every hour that a ten-minute watermark has closed."""
+    """The ten most active repositories of every hour that a ten-minute watermark has closed.
+
+    Unlike in `stream_top_repos_1h`, a published ranking is final.
+    """
     work = Workspace(spark, "closed_top_repos_1h")
-    return work.append_all(closed_top_repos(stream_table(spark, data_dir, "repo_events")))
+    return work.maintain(ClosedTopRepos(spark, work.output), stream_table(spark, data_dir, "repo_events"))
 
 
 def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly repository counts as a ten-minute watermark emits them, and the rows that it drops.
 
-    The stored events are replayed in their order of arrival.
+    The stored events are replayed in their order of arrival. One row per closed hour and repository:
+    `events_count` is what was appended, and `dropped_rows` came after the hour had closed.
     """
     work, metric = Workspace(spark, "late_drops"), metrics.EVENTS_BY_REPO_1H
     events = read_table(spark, data_dir, "repo_events").select("id", "repo_name", "event_ts", "ingest_ts")
@@ -79,13 +111,20 @@ def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_throughput_30s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per 30 seconds on the event topics, as a rate and as a running total."""
+    """Records per 30 seconds on the event topics, as a rate and as a running total.
+
+    Intervals follow broker time. Every record counts once, whatever its value holds.
+    """
     work = Workspace(spark, "throughput_30s")
     return work.maintain(Throughput(spark, work.output), stream_table(spark, data_dir, "topic_records"))
 
 
 def stream_heavy_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repositories with half a percent or more of all events, from a summary of fixed size."""
+    """The repositories with half a percent or more of all events, from a summary of fixed size.
+
+    `events_estimate` is never too high, and too low by less than 0.05% of `total_events`. Repositories
+    within that margin of the bar may be listed as well.
+    """
     work = Workspace(spark, "heavy_repos")
     return work.maintain(HeavyRepos(spark, work.output), stream_table(spark, data_dir, "repo_events"))
 

@@ -9,39 +9,62 @@ from feedmill.sources.tables import read_table
 
 
 def collaboration_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who continues whose work, from consecutive pushes to a repository."""
+    """Who continues whose work, from consecutive pushes to a repository.
+
+    One row per ordered pair of developers, with how often, in how many repositories and when last.
+    """
     return collaboration.handoffs(read_table(spark, data_dir, "repo_events"))
 
 
 def coordinated_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that starred three or more repositories within a minute of each other."""
+    """Pairs of accounts that starred three or more repositories within a minute of each other.
+
+    A sign of bought stars. Only an account's first star on a repository counts.
+    """
     return collaboration.coordinated_stars(read_table(spark, data_dir, "repo_events"))
 
 
 def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's five closest neighbours by the people who starred both."""
+    """Each repository's five closest neighbours by the people who starred both.
+
+    `similarity` is the Jaccard index of the two audiences, which must share at least two people.
+    """
     return collaboration.related_repos(read_table(spark, data_dir, "repo_events"))
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of developers and repositories that contributions connect."""
+    """The groups of developers and repositories that pushes and pull requests connect.
+
+    One row per developer and per repository. A `component` is named after its first repository by name.
+    """
     return collaboration.components(read_table(spark, data_dir, "repo_events"))
 
 
 def developer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tightly knit communities within the collaboration graph."""
+    """Tightly knit communities within the collaboration graph.
+
+    Splits the groups of `collaboration_components` by modularity; the same events always give the same
+    communities.
+    """
     return collaboration.communities(read_table(spark, data_dir, "repo_events"))
 
 
 def fork_network_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every repository's original, and the activity of its fork network."""
+    """Every repository's original, and the activity of its fork network.
+
+    `depth` counts the forks in between. A repository whose chain of parents loops has nulls.
+    """
     return ecosystem.fork_networks(
         read_table(spark, data_dir, "repo_snapshots"), read_table(spark, data_dir, "repo_events")
     )
 
 
 def dependency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that each team's watched repositories depend on, with the latest releases."""
+    """Everything that each team's watched repositories depend on, with the latest releases.
+
+    `hops` is the shortest distance from a repository that the team still watches. Names are
+    lower-cased.
+    """
     return ecosystem.dependency_exposure(
         read_table(spark, data_dir, "watchlists"),
         read_table(spark, data_dir, "repo_snapshots"),
@@ -50,5 +73,9 @@ def dependency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dependency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories scored by how much of the ecosystem rests on them."""
+    """Repositories scored by how much of the ecosystem rests on them.
+
+    Twenty passes of PageRank over the latest dependencies. Scores add up to 1; `dependents` are the
+    direct ones.
+    """
     return ecosystem.dependency_rank(read_table(spark, data_dir, "repo_snapshots"))

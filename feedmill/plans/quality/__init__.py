@@ -9,25 +9,43 @@ from feedmill.sources.tables import read_table
 
 
 def ingest_latency_1h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact delivery latency percentiles per hour of arrival."""
+    """Exact delivery latency percentiles per hour of arrival.
+
+    Latency is the time from event to arrival in milliseconds, negative if clocks disagree. Each
+    percentile is a value that occurs.
+    """
     return quality.hourly_latency(read_table(spark, data_dir, "repo_events"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated delivery latency percentiles per event type, in bounded memory."""
+    """Estimated delivery latency percentiles per event type, in bounded memory.
+
+    Each is a latency that occurs, within 0.01% of the wanted rank.
+    """
     return quality.latency_by_type(read_table(spark, data_dir, "repo_events"))
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events each of four watermark delays would lose, per day."""
+    """How many events each of four watermark delays would lose, per day.
+
+    Assumes batches of ten seconds. An event is `behind` if it is older than its batch's watermark, and
+    `lost` if its hour had closed by then.
+    """
     return quality.watermark_losses(read_table(spark, data_dir, "repo_events"))
 
 
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events stored more than once, which shows how long de-duplication must remember ids."""
+    """Events stored more than once, which shows how long de-duplication must remember ids.
+
+    `spread_seconds` lies between the first and last arrival; `conflicting` copies differ in more than
+    that.
+    """
     return quality.redeliveries(read_table(spark, data_dir, "repo_events"))
 
 
 def event_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that fail each of eight checks, per day of arrival."""
+    """Events that fail each of eight checks, per day of arrival.
+
+    The checks look for missing fields, times in the future, empty pushes and commits without a message.
+    """
     return quality.daily_flaws(read_table(spark, data_dir, "repo_events"))

@@ -12,19 +12,28 @@ from feedmill.sources.tables import read_parquet, read_table, table_path
 
 
 def event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns, top repositories, event types and the commit total."""
+    """Rows, columns, top repositories, event types and the commit total.
+
+    One row per `metric` and `item`. For a column, `n` is its position; otherwise it is a count.
+    """
     return reporting.profile(_stored_events(spark, data_dir))
 
 
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the Markdown report and return its numbered lines."""
+    """Write the Markdown report and return its numbered lines.
+
+    It has a summary, the ten busiest repositories and all event types, each list by falling count.
+    """
     lines = materialize(reporting.report_lines(_stored_events(spark, data_dir)))
     reporting.write_report(lines, Workspace(spark, "analytics_report").output)
     return lines
 
 
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data of the charts: top repositories, event types, events per minute and sentiment."""
+    """The data of the charts: top repositories, event types, events per minute and sentiment.
+
+    One row per `figure` and `label`, with its count `n` and its `place` along the chart's axis.
+    """
     lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
     return reporting.dashboard_datasets(_stored_events(spark, data_dir), lexicon)
 

@@ -25,12 +25,19 @@ _EXAMPLE_PHRASES = {
 
 
 def commit_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and label every commit message by the valences of its words."""
+    """Score and label every commit message by the valences of its words.
+
+    `compound` lies between -1 and 1; within 0.05 of zero, as for a missing message, the label is
+    neutral.
+    """
     return sentiment.score_commits(read_table(spark, data_dir, "repo_events"), _lexicon(spark, data_dir))
 
 
 def commit_sentiment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every commit message, heeding negations, intensifiers and exclamation marks."""
+    """Score every commit message, heeding negations, intensifiers and exclamation marks.
+
+    Unlike in `commit_sentiment`, "not good" is negative and "very good!" outscores "good".
+    """
     events = read_table(spark, data_dir, "repo_events")
     return sentiment.score_commits(events, _lexicon(spark, data_dir), rule_score).drop("sha")
 
@@ -38,18 +45,28 @@ def commit_sentiment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_sentiment_custom_scorer(
     spark: SparkSession, data_dir: str, scorer: sentiment.Scorer | None = None
 ) -> DataFrame:
-    """Label every commit message with your own scorer, by default one for phrases and emoticons."""
+    """Label every commit message with your own scorer, by default one for phrases and emoticons.
+
+    `scorer` maps a pandas Series of messages to their scores. It never sees a null message; those are
+    neutral.
+    """
     events = read_table(spark, data_dir, "repo_events")
     return sentiment.score_commits_with(events, scorer or sentiment.phrase_scorer(_EXAMPLE_PHRASES))
 
 
 def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the lexicon's labels compare with people's ratings."""
+    """How the lexicon's labels compare with people's ratings.
+
+    A confusion table of nine rows. `rated_share` is a cell's part of all messages with that rating.
+    """
     return sentiment.lexicon_agreement(read_table(spark, data_dir, "commit_labels"), _lexicon(spark, data_dir))
 
 
 def repo_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mood of each repository by day and over the trailing week."""
+    """The mood of each repository by day and over the trailing week.
+
+    `mood_7d` is the surplus of positive over negative messages, as a share of all in those seven days.
+    """
     return sentiment.daily_repo_mood(read_table(spark, data_dir, "repo_events"), _lexicon(spark, data_dir))
 
 

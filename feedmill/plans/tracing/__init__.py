@@ -15,12 +15,19 @@ from feedmill.streaming.ingest import SpanLog
 
 
 def header_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's binary headers as pairs of text."""
+    """Each record's binary headers as pairs of text.
+
+    Of a repeated key the last value counts. A value that is no valid UTF-8 becomes null.
+    """
     return tracing.header_pairs(read_table(spark, data_dir, "topic_records"))
 
 
 def forward_trace_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward the event records with headers that continue their trace or start one."""
+    """Forward the event records with headers that continue their trace or start one.
+
+    Every record gets a `traceparent` of its own and keeps its other headers. `inherited_trace_id` is
+    null where a new trace began.
+    """
     topics = Workspace(spark, "forward_trace_headers").topics()
     forward(read_table(spark, data_dir, "topic_records"), topics)
     keys = F.array_join(F.sort_array("headers.key"), ",").alias("header_keys")
@@ -28,11 +35,18 @@ def forward_trace_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trace_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log one processing span per consumed event, linked to its producer's trace."""
+    """Log one processing span per consumed event, linked to its producer's trace.
+
+    `trace_id`, `parent_span_id` and `sampled` are null unless the record has a well-formed traceparent
+    header.
+    """
     work = Workspace(spark, "stream_trace_spans")
     return work.maintain(SpanLog(spark, work.output), stream_table(spark, data_dir, "topic_records"))
 
 
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, duration and dead letters of each producer trace."""
+    """Size, duration and dead letters of each producer trace.
+
+    Covers all topics; records without a well-formed traceparent header belong to no trace.
+    """
     return tracing.trace_summary(read_table(spark, data_dir, "topic_records"))

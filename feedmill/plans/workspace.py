@@ -32,9 +32,9 @@ class Workspace:
         """A new topic folder in the output folder."""
         return TopicFolder(self._spark, f"{self.output}/topics")
 
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = "date") -> DataFrame:
-        """Write the rows as Parquet and read them back."""
-        write_parquet(rows, f"{self.output}/{name}", partition_by)
+    def store(self, name: str, rows: DataFrame, partition_by: str | None = "date", rebalance: bool = True) -> DataFrame:
+        """Write the rows as `write_parquet` does and read them back."""
+        write_parquet(rows, f"{self.output}/{name}", partition_by, rebalance)
         return self._read_back(rows, f"{self.output}/{name}")
 
     def run(self, *stages: Sequence[Job]) -> None:

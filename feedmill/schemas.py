@@ -3,12 +3,11 @@
 COMMITS = "array<struct<sha: string, message: string, author: struct<name: string>>>"
 HEADERS = "array<struct<key: string, value: binary>>"
 
-# The part of a feed event that the jobs read. Other fields are allowed and ignored.
+# The part of a feed event that the jobs read. Other fields are allowed and skipped.
 EVENT_JSON = f"""
     id string, type string, created_at string,
-    actor struct<id: string, display_login: string, url: string>,
-    repo struct<id: string, name: string, url: string>,
-    payload struct<ref: string, commits: {COMMITS}>"""
+    actor struct<display_login: string>, repo struct<name: string>, payload struct<commits: {COMMITS}>"""
+# The payload fields of the feed's documented layout.
 PAYLOAD_FIELDS = ("ref", "commits")
 
 EVENTS = f"""
@@ -53,3 +52,6 @@ PULL_REQUEST = "PullRequestEvent"
 ISSUE = "IssuesEvent"
 ISSUE_COMMENT = "IssueCommentEvent"
 RELEASE = "ReleaseEvent"
+REVIEW = "PullRequestReviewEvent"
+CREATE = "CreateEvent"
+DELETE = "DeleteEvent"

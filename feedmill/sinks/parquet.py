@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
 
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = "date", rebalance: bool = True) -> None:
+    """Write a new folder.
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = "date", order: Sequence[Column | str] = ()
-) -> None:
-    """Write a new folder with few large files per partition; a hot partition is shared by many tasks.
-
-    With `order`, rows stay in their tasks instead and each file is sorted that way.
+    Rebalancing gives few large files per partition and shares a hot partition among many tasks.
+    Turn it off for whole events, where that shuffle costs more than compacting them later.
     """
     partition = [partition_by] if partition_by else []
-    arranged = rows.sortWithinPartitions(*partition, *order) if order else rows.hint("rebalance", *partition)
+    arranged = rows.hint("rebalance", *partition) if rebalance else rows
     arranged.write.partitionBy(*partition).parquet(path)

@@ -28,14 +28,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchTable:
+    """Rows that the passes of an algorithm add to, kept in the shared folder."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path = scratch_folder(spark, "step")
+        self._reader = spark.read.option("recursiveFileLookup", True)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read just these back."""
+        part = f"{self._path}/{uuid.uuid4().hex}"
+        rows.write.parquet(part)
+        self._reader = self._reader.schema(rows.schema)
+        return self._reader.parquet(part)
+
+    def read(self) -> DataFrame:
+        """All rows written so far."""
+        return self._reader.parquet(self._path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts their lineage, and gives Spark their true size for choosing join strategies.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows.sparkSession).append(rows)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -16,10 +16,10 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,11 +109,11 @@ class Table:
         replaced = {_partition_of(folder) for folder in folders if FULL in folder}
         return Changes(self.scan(folders), set(map(_partition_of, folders)), replaced)
 
-    def append(self, rows: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()) -> None:
-        """Add rows; with `order`, each file is sorted that way."""
+    def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = True) -> None:
+        """Add rows; see `write_parquet` for when not to `rebalance` them."""
         if not self.has(batch):
             draft = _new_draft()
-            write_parquet(rows, f"{self.path}/{draft}/{NEW}", self.partition_by, order)
+            write_parquet(rows, f"{self.path}/{draft}/{NEW}", self.partition_by, rebalance)
             self._publish(draft, rows.schema, batch)
 
     def replace(

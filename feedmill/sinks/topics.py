@@ -40,7 +40,7 @@ class TopicFolder:
         # Topic names come from the data, so the folder gets a spelling that any file system takes.
         safe_name = F.regexp_replace("topic", "[^A-Za-z0-9._-]", "_")
         filed = records.withColumn(_FOLDER_COLUMN, F.substring(safe_name, 1, _MAX_FOLDER_NAME))
-        self.table.append(filed, batch, order=["topic", *order])
+        self.table.append(filed.sortWithinPartitions(_FOLDER_COLUMN, *order), batch, rebalance=False)
 
     def read(self) -> DataFrame:
         """All records published so far."""

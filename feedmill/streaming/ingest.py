@@ -133,7 +133,7 @@ class FramedAvroLog(EventLog):
 
     def check(self, records: DataFrame) -> DataFrame:
         """Decode each frame with the schema that it names."""
-        decoded = decode_frames(spread(records, *RECORD_KEY), self._registry)
+        decoded = decode_frames(spread(records), self._registry)
         fields = {name: F.col(f"content.{path}") for name, path in self._PATHS.items()}
         content = json_text.parse_object("document", self._LAYOUT)
         return decoded.withColumn("content", content).withColumns({**fields, "date": utc_date("ingest_ts")})

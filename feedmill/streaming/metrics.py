@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import or_zero, present
+from feedmill.functions.offsets import offset_bits, offset_word
 from feedmill.functions.times import period_start, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.metrics import EVENTS_BY_REPO_1H, Metric, top_repos_per_hour
@@ -92,11 +93,8 @@ class Throughput(View):
     def process(self, rows: DataFrame, batch: str) -> None:
         """Note the offsets of one micro-batch and update the readings from its first day on."""
         interval = period_start("ingest_ts", THROUGHPUT_SECONDS).alias("interval_start")
-        word = F.shiftright("msg_offset", 6).alias("word")
-        bitmaps = rows.groupBy(utc_date("ingest_ts").alias("date"), interval, *PARTITION_KEY, word).agg(
-            F.expr("bit_or(shiftleft(1L, CAST(msg_offset & 63 AS int)))").alias("bits")
-        )
-        self._offsets.add(bitmaps, batch)
+        words = rows.groupBy(utc_date("ingest_ts").alias("date"), interval, *PARTITION_KEY, offset_word())
+        self._offsets.add(words.agg(offset_bits()), batch)
         self._update_readings(self._offsets.table.changes(batch).partitions, batch)
 
     def read(self) -> DataFrame:

@@ -87,7 +87,7 @@ class FeedPublisher:
         """Publish one micro-batch of polls."""
         with cached(good_pages(polls)) as pages:
             self._note_heads(pages, batch)
-            marked = pages.join(self._marks(batch), "poll_id")
+            marked = pages.join(self._marks(batch), "poll_id", "left")
             number = id_number(F.col("id"))
             elements = (
                 with_id_and_type(page_elements(marked))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _WATCH_SECONDS = 1
@@ -19,10 +20,14 @@ ProgressHandler = Callable[[list[dict]], None]
 
 @dataclass(frozen=True)
 class Job:
-    """A streaming query that lacks only its checkpoint and trigger."""
+    """A streaming query that lacks only its checkpoint and trigger.
+
+    If it ends before it has ever had input, `create_outputs` leaves empty results instead of none.
+    """
 
     name: str
     writer: DataStreamWriter
+    create_outputs: Callable[[], None] | None = None
 
 
 def batch_job(name: str, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> Job:
@@ -33,7 +38,10 @@ def batch_job(name: str, stream: DataFrame, process: Callable[[DataFrame, str],
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         process(rows, f"{query_id[:8]}-{batch_id}")
 
-    return Job(name, stream.writeStream.foreachBatch(handle))
+    def create_outputs() -> None:
+        process(stream.sparkSession.createDataFrame([], stream.schema).limit(0), "empty")
+
+    return Job(name, stream.writeStream.foreachBatch(handle), create_outputs)
 
 
 def parquet_job(name: str, stream: DataFrame, path: str) -> Job:
@@ -95,19 +103,26 @@ class Runner:
         return writer.option("checkpointLocation", f"{self.checkpoint}/{job.name}").start()
 
     def _supervise(self, jobs: Sequence[Job]) -> None:
-        running: dict[str, StreamingQuery] = {}
-        reported: dict[str, int] = {}
+        queries: dict[str, StreamingQuery] = {}
         try:
             for job in jobs:
-                running[job.name] = self._start(job)
-            while running:
-                patience = _WATCH_SECONDS / len(running)
-                ended = [name for name, query in running.items() if query.awaitTermination(patience)]
-                self._report(running, reported)
-                running = {name: query for name, query in running.items() if name not in ended}
+                queries[job.name] = self._start(job)
+            self._await(queries)
         finally:
-            for query in running.values():
+            for query in queries.values():
                 query.stop()
+        for job in jobs:
+            if job.create_outputs and not _has_had_input(queries[job.name]):
+                job.create_outputs()
+
+    def _await(self, running: dict[str, StreamingQuery]) -> None:
+        """Wait for the queries in turns, so that the failure of any is raised within a second."""
+        reported: dict[str, int] = {}
+        while running:
+            patience = _WATCH_SECONDS / len(running)
+            ended = [name for name, query in running.items() if query.awaitTermination(patience)]
+            self._report(running, reported)
+            running = {name: query for name, query in running.items() if name not in ended}
 
     def _report(self, queries: dict[str, StreamingQuery], reported: dict[str, int]) -> None:
         if not self.on_progress:
@@ -115,9 +130,19 @@ class Runner:
         fresh = []
         for name, query in queries.items():
             for progress in query.recentProgress:
-                # An idle query reports too, under the number of the batch that it is waiting for.
-                if "addBatch" in progress.durationMs and progress.batchId > reported.get(name, -1):
+                if _ran_batch(progress) and progress.batchId > reported.get(name, -1):
                     reported[name] = progress.batchId
                     fresh.append({**json.loads(progress.json), "name": name})
         if fresh:
             self.on_progress(fresh)
+
+
+def _ran_batch(progress: StreamingQueryProgress) -> bool:
+    """An idle query reports too, under the number of the batch that it is waiting for."""
+    return "addBatch" in progress.durationMs
+
+
+def _has_had_input(query: StreamingQuery) -> bool:
+    """Whether the query has run a batch, now or before a restart."""
+    progress = query.lastProgress
+    return progress is not None and (progress.batchId > 0 or _ran_batch(progress))

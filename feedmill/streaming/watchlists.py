@@ -7,10 +7,10 @@ which a team began or stopped watching. A team's numbers are differences of thos
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import or_zero, present
+from feedmill.functions.columns import one_row_each, present
 from feedmill.functions.times import utc_date
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordered import as_of, highest, merge_intervals, time_block, total
@@ -22,7 +22,8 @@ from feedmill.streaming.runner import View
 _TYPE_COUNTS = {"pushes": PUSH, "releases": RELEASE, "issues": ISSUE}
 _COUNTS = ("events", *_TYPE_COUNTS)
 _WATCH = ("team_id", "repo_name")
-_STILL_WATCHED = "TIMESTAMP '9999-12-31 23:59:59Z'"
+# The end of a period that has none: far beyond any four-digit year.
+_STILL_WATCHED = "timestamp_seconds(1000000000000)"
 
 
 class WatchlistDigest(View):
@@ -65,34 +66,26 @@ def watch_periods(watchlists: DataFrame) -> DataFrame:
 
 
 def _digest(moments: DataFrame, periods: DataFrame) -> DataFrame:
-    tally = [F.sum(name).alias(name) for name in _COUNTS] + [F.max("event_ts").alias("last_event_ts")]
-    days = moments.groupBy("repo_name", "date").agg(F.struct(*tally).alias("whole_day"))
-
-    day_so_far = _day_before_each_cut(moments, periods)
-    for cut in ("added_at", "removed_at"):
-        periods = lookup(periods, day_so_far.toDF("repo_name", cut, f"before_{cut}"), ["repo_name", cut])
-
-    def up_to(cut: str) -> Column:
-        return F.when(F.col("date") == utc_date(cut), F.col(f"before_{cut}"))
-
-    start, end = up_to("added_at"), up_to("removed_at").otherwise(F.col("whole_day"))
-    watched_days = (
-        lookup(periods, days, "repo_name")
-        .where(F.col("date").between(utc_date("added_at"), utc_date("removed_at")))
-        .select(
-            *_WATCH,
-            "date",
-            *[(end[name] - or_zero(start[name])).alias(name) for name in _COUNTS],
-            end["last_event_ts"].alias("event_ts"),
-        )
+    """A period's days in full but the last, plus that day until its end, less the first until its start."""
+    tally = [*[F.sum(name).alias(name) for name in _COUNTS], F.max("last_event_ts").alias("last_event_ts")]
+    days = moments.groupBy("repo_name", "date").agg(*tally)
+    whole_days = lookup(periods, days, "repo_name").where(
+        (F.col("date") >= utc_date("added_at")) & (F.col("date") < utc_date("removed_at"))
+    )
+    per_period = (
+        whole_days.unionByName(_part_days(moments, periods), allowMissingColumns=True)
+        .groupBy(*_WATCH, "date", "added_at")
+        .agg(*tally)
     )
-    return watched_days.where("events > 0").groupBy(*_WATCH, "date").agg(*tally)
+    return per_period.where("events > 0").groupBy(*_WATCH, "date").agg(*tally)
 
 
-def _day_before_each_cut(moments: DataFrame, periods: DataFrame) -> DataFrame:
-    """A repository's activity from midnight up to each start or end of a period."""
-    cuts = periods.select("repo_name", F.explode(F.array("added_at", "removed_at")).alias("event_ts"))
-    cuts = cuts.distinct().withColumn("date", utc_date("event_ts"))
+def _part_days(moments: DataFrame, periods: DataFrame) -> DataFrame:
+    """A repository's activity from midnight until the end of each period, and negated until its start."""
+    ends = {-1: {"event_ts": F.col("added_at")}, 1: {"event_ts": F.col("removed_at")}}
+    cuts = periods.select(*_WATCH, "added_at", one_row_each("sign", ends))
+    cuts = cuts.where(F.col("event_ts") < F.expr(_STILL_WATCHED)).withColumn("date", utc_date("event_ts"))
     running = {name: total(name) for name in _COUNTS} | {"last_event_ts": highest("last_event_ts")}
     counted = as_of(cuts, moments, ["repo_name", "date"], "event_ts", running, strictly_before=True)
-    return counted.select("repo_name", "event_ts", F.struct(*running))
+    signed = {name: F.col(name) * F.col("sign") for name in _COUNTS}
+    return counted.where("events > 0").withColumns(signed)

@@ -8,21 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import or_zero, present
 from feedmill.functions.times import HOUR, MINUTE, utc_date
-from feedmill.operators.metrics import EVENTS_BY_REPO_1H, TOP_PLACES, WINDOW_COLUMNS, Metric, window_columns
+from feedmill.operators.metrics import EVENTS_BY_REPO_1H, WINDOW_COLUMNS, Metric, top_repos_per_hour
 from feedmill.sinks.files import Folder
+from feedmill.sinks.table import Table
 from feedmill.sources.streams import stream_parquet
-from feedmill.streaming.runner import Job, Runner, parquet_job
+from feedmill.streaming.runner import Job, Runner, View, parquet_job
 
 DELAY_SECONDS = 10 * MINUTE
 DEDUP_HORIZON_SECONDS = HOUR
 
-# An hour's repositories are ranked in this many lots, whose winners are then ranked together.
-_RANKING_LOTS = 1024
+_DEDUP_LOTS = 1024
 
 
 def closed_windows(events: DataFrame, metric: Metric, delay: int = DELAY_SECONDS) -> DataFrame:
@@ -50,37 +50,48 @@ class ClosedWindowFolder:
         return self._spark.read.schema(layout).parquet(self._output).select(*WINDOW_COLUMNS, key, measure)
 
 
-def closed_top_repos(events: DataFrame, delay: int = DELAY_SECONDS) -> DataFrame:
-    """A stream of the ten most active repositories of each closed hour.
+class ClosedTopRepos(View):
+    """The ten most active repositories of each closed hour.
 
-    Streams have no ranking functions, so the ranking is a chain of aggregates over the window.
+    Streams have no ranking functions. But all counts of an hour leave the aggregate in the same
+    micro-batch, so ranking each batch on its own is exact.
     """
 
-    def best(entries: Column) -> Column:
-        return F.slice(F.sort_array(entries), 1, TOP_PLACES).alias("best")
-
-    weighed = EVENTS_BY_REPO_1H.weigh(events.where(present("id", "repo_name")))
-    counts = EVENTS_BY_REPO_1H.per_window(_watermarked(weighed, delay))
-    entry = F.struct((-F.col("events_count")).alias("negated"), "repo_name")
-    lot = F.pmod(F.xxhash64("repo_name"), F.lit(_RANKING_LOTS)).alias("lot")
-    lots = counts.groupBy("window", lot).agg(best(F.collect_list(entry)))
-    hours = lots.groupBy("window").agg(best(F.flatten(F.collect_list("best"))))
-    return hours.select("window", F.posexplode("best")).select(
-        *window_columns(),
-        (F.col("pos") + 1).alias("place"),
-        "col.repo_name",
-        (-F.col("col.negated")).alias("events_count"),
-    )
+    def __init__(self, spark: SparkSession, output: str, delay: int = DELAY_SECONDS) -> None:
+        self._table = Table(spark, output)
+        self._delay = delay
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The counts of the hours that the watermark closes."""
+        return closed_windows(stream.where(present("id", "repo_name")), EVENTS_BY_REPO_1H, self._delay)
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        """Append the ranking of the hours that this micro-batch closed."""
+        if self._table.has(batch):
+            # Spark saves the aggregate's state only when the batch is read to its end.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._table.append(top_repos_per_hour(rows), batch)
+
+    def read(self) -> DataFrame:
+        """One row per closed hour and place."""
+        return self._table.read()
 
 
 def recently_distinct(events: DataFrame, horizon: int = DEDUP_HORIZON_SECONDS) -> DataFrame:
     """A stream without the copies of an id that arrive within `horizon` seconds of each other.
 
-    The watermark is on arrival time, so an event that is merely late is not lost.
+    The watermark is on arrival time, so an event that is merely late is not lost. Spark sends all
+    copies of an id to one task, so they are first thinned out within lots.
     """
     identified = events.where("id != ''").withColumn("date", utc_date("event_ts"))
-    watermarked = identified.withWatermark("ingest_ts", f"{horizon} seconds")
-    return watermarked.dropDuplicatesWithinWatermark(["id"])
+    return (
+        identified.withWatermark("ingest_ts", f"{horizon} seconds")
+        .withColumn("_lot", F.spark_partition_id() % _DEDUP_LOTS)
+        .dropDuplicatesWithinWatermark(["id", "_lot"])
+        .drop("_lot")
+        .dropDuplicatesWithinWatermark(["id"])
+    )
 
 
 def with_dropped_rows(
