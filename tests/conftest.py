@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,22 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, awkward_tables: dict)
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def run_selected(request: pytest.FixtureRequest) -> Callable[[Callable[[str], object]], dict[str, Future]]:
+    """Calls a function for the `name` of each selected test of the module, several at a time.
+
+    Small queries mostly wait for planning, so this is much faster than running them in turn.
+    """
+    cases = [item.callspec for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(case.params["name"] for case in cases)
+
+    def run(function: Callable[[str], object]) -> dict[str, Future]:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {name: pool.submit(function, name) for name in names}
+
+    return run

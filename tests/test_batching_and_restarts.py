@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -37,41 +37,53 @@ EXACT_STREAMS = [
     "stream_watchlist_activity",
 ]
 CRASH = "simulated crash"
+# A job's writes are numbered from 1. It crashes just before one becomes visible and just after others.
+CRASH_BEFORE, CRASH_AFTER = (2,), (4, 5)
 
 
-@pytest.fixture
-def restarts(monkeypatch, configure) -> list[str]:
-    """One file per batch, early combining of totals, and a crash just before and just after a commit."""
-    configure({MAX_FILES_SETTING: 1})
-    monkeypatch.setattr(totals, "COMBINE_AT", 2)
-    commits, seen = itertools.count(1), []
+def make_jobs_crash(patch: pytest.MonkeyPatch) -> None:
+    """Have every job crash at some of its writes, and start it again until it finishes."""
+    writes = Counter()
     publish, run = Folder.publish, Workspace.run
 
-    def unreliable(self, draft, name):
-        number = next(commits) if name.startswith("batch=") else None
-        if number != 2:
-            publish(self, draft, name)
-        if number in (2, 4):
+    def unreliable_publish(folder, draft, name):
+        root = next(root for root in list(writes) if folder.path.startswith(root))
+        number = writes[root] = writes[root] + 1
+        if number not in CRASH_BEFORE:
+            publish(folder, draft, name)
+        if number in CRASH_BEFORE + CRASH_AFTER:
             raise RuntimeError(CRASH)
 
-    def run_until_done(self, *stages):
-        try:
-            run(self, *stages)
-        except StreamingQueryException as error:
-            if CRASH not in str(error):
-                raise
-            seen.append(str(error))
-            run_until_done(self, *stages)
+    def run_until_done(workspace, *stages):
+        writes[workspace.root], crashed = 0, False
+        while True:
+            try:
+                run(workspace, *stages)
+                break
+            except StreamingQueryException as error:
+                if CRASH not in str(error):
+                    raise
+                crashed = True
+        assert crashed
 
-    monkeypatch.setattr(Folder, "publish", unreliable)
-    monkeypatch.setattr(Workspace, "run", run_until_done)
-    return seen
+    patch.setattr(Folder, "publish", unreliable_publish)
+    patch.setattr(Workspace, "run", run_until_done)
+
+
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir, run_selected):
+    """The results with one file per batch, early combining of totals, and crashes."""
+    spark.conf.set(MAX_FILES_SETTING, 1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(totals, "COMBINE_AT", 2)
+        make_jobs_crash(patch)
+        finished = run_selected(lambda name: QUERIES[name](spark, awkward_dir).toArrow())
+    spark.conf.unset(MAX_FILES_SETTING)
+    return finished
 
 
 @pytest.mark.parametrize("name", EXACT_STREAMS)
-def test_shuffled_batches_with_crashes_change_no_row(spark, awkward_dir, request, name):
+def test_shuffled_batches_with_crashes_change_no_row(spark, awkward_dir, results, name):
     query, sql = QUERIES[name], expected_sql(QUERIES[name])
     expected = run_sql(sql, awkward_dir) if sql else query(spark, awkward_dir).toArrow()
-    restarts = request.getfixturevalue("restarts")
-    assert_same_table(query(spark, awkward_dir).toArrow(), expected)
-    assert restarts
+    assert_same_table(results[name].result(), expected)

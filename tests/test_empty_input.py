@@ -13,10 +13,11 @@ FIXED_ROWS = {"event_profile": 9, "analytics_report": 11, "lexicon_agreement": 9
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory, run_selected):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return run_selected(lambda name: QUERIES[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_tables(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)
