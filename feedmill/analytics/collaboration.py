@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import present
 from feedmill.functions.times import MICROS_PER_SECOND, MINUTE
 from feedmill.operators.communities import two_sided_communities
-from feedmill.operators.graphs import both_ways, connected_components
+from feedmill.operators.graphs import connected_components
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordered import neighbours, time_block
 from feedmill.operators.overlap import overlapping_pairs
-from feedmill.operators.ranking import top_per_group
+from feedmill.operators.similarity import nearest_by_jaccard
 from feedmill.schemas import PULL_REQUEST, PUSH, STAR
 from feedmill.sinks.scratch import materialize
 
@@ -46,18 +46,9 @@ def coordinated_stars(events: DataFrame, min_repos: int = 3, within_seconds: int
 
 def related_repos(events: DataFrame, places: int = 5, min_shared: int = 2) -> DataFrame:
     """Each repository's closest neighbours by the Jaccard similarity of those who starred them."""
-    holdings = _stars(events).selectExpr("repo_name AS item", "actor_login AS token", "0L AS at").distinct()
-    audiences = holdings.groupBy("item").count()
-    pairs = overlapping_pairs(holdings, min_shared)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, audiences.toDF(f"item_{side}", f"size_{side}"), f"item_{side}")
-    related = pairs.select(
-        both_ways("item_a", "item_b").alias("repo_name", "related_repo"),
-        F.col("shared").alias("shared_actors"),
-        F.expr("shared / (size_a + size_b - shared)").alias("similarity"),
-    )
-    ranked = top_per_group(related, ["repo_name"], [F.desc("similarity"), "related_repo"], places)
-    return ranked.select("repo_name", "place", "related_repo", "shared_actors", "similarity")
+    audiences = _stars(events).selectExpr("repo_name AS item", "actor_login AS token").distinct()
+    nearest = nearest_by_jaccard(audiences, places, min_shared)
+    return nearest.toDF("repo_name", "place", "related_repo", "shared_actors", "similarity")
 
 
 def components(events: DataFrame) -> DataFrame:
@@ -67,7 +58,7 @@ def components(events: DataFrame) -> DataFrame:
     anchors = edges.groupBy("actor_login").agg(F.min("repo_name").alias("node"))
     links = lookup(edges, anchors, "actor_login").selectExpr("node AS u", "repo_name AS v")
     repos = materialize(connected_components(materialize(links.distinct())))
-    nodes = _both_kinds(lookup(anchors, repos, "node"), repos.withColumnRenamed("node", "repo_name"), "leader")
+    nodes = _both_kinds(anchors.join(repos, "node"), repos.withColumnRenamed("node", "repo_name"), "leader")
     is_repo = F.col("node_kind") == REPO
     groups = nodes.groupBy("leader").agg(
         F.min(F.when(is_repo, F.col("node_name"))).alias("component"),
@@ -79,7 +70,7 @@ def components(events: DataFrame) -> DataFrame:
 
 def communities(events: DataFrame) -> DataFrame:
     """Tightly knit groups of developers and repositories, each named after a repository."""
-    sides = two_sided_communities(_contributions(events), "actor_login", "repo_name")
+    sides = two_sided_communities(materialize(_contributions(events)), "actor_login", "repo_name")
     nodes = _both_kinds(*sides, "community")
     sizes = nodes.groupBy("community").agg(F.count("*").alias("community_size"))
     return lookup(nodes, sizes, "community").select(*nodes.columns, "community_size")

@@ -101,7 +101,7 @@ def publish_feed(spark: SparkSession, args: Namespace) -> None:
     """Publish the new events of landed polls to one topic per type."""
     registry = registry_at(spark, args.avro) if args.avro else None
     sink = open_topics(spark, args.output)
-    publisher = FeedPublisher(spark, sink, f"{args.checkpoint}/poll_heads", topics_of(args), registry)
+    publisher = FeedPublisher(spark, sink, f"{args.checkpoint}/marks", topics_of(args), registry)
     look_ahead = args.once and not _intake(args).takes_whole(spark, args.input)
     _run(spark, args, *publisher.stages(_polls(spark, args), look_ahead))
 

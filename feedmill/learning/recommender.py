@@ -72,7 +72,8 @@ def _ranked(repos: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _ranks_up_to(rows: DataFrame, depth: Column, run: int = 4096) -> DataFrame:
-    """One row per `rank` from 1 to `depth`, generated in runs so that no array grows large."""
+    """One row per `rank` from 1 to `depth`, generated in runs so that many tasks share a long range."""
     runs = rows.withColumn("depth", depth)
     runs = runs.withColumn("start", F.explode(F.expr(f"sequence(1L, depth, {run}L)")))
-    return runs.withColumn("rank", F.explode(F.expr(f"sequence(start, least(start + {run - 1}, depth))")))
+    ranks = F.expr(f"sequence(start, least(start + {run - 1}, depth))")
+    return runs.repartition("actor_login", "list", "start").withColumn("rank", F.explode(ranks))

@@ -58,16 +58,15 @@ def _merge(
     between = materialize(
         ends.select(both_ways("u", "v")).groupBy("node", "other").agg(F.count("*").alias("links"))
     )
-    volumes = between.groupBy("node").agg(F.sum("links").cast("double").alias("volume"))
-    options = lookup(between.where("node != other"), volumes, "node")
-    options = lookup(options, volumes.toDF("other", "other_volume"), "other")
+    volumes = materialize(between.groupBy("node").agg(F.sum("links").cast("double").alias("volume")))
+    options = between.where("node != other").join(volumes, "node").join(volumes.toDF("other", "other_volume"), "other")
 
     gain = F.col("links") * 2 * size - F.col("volume") * F.col("other_volume")
     best = first_per_group(options.where(gain > 0), ["node"], [gain.desc(), "other"])
     wishes = best.where("volume < other_volume OR (volume = other_volume AND node > other)")
-    wishes = wishes.select(F.col("node").alias("community"), "other")
-    moves = lookup(wishes, wishes.select(F.col("community").alias("other")), "other", "left_anti")
-    moved = lookup(rights, moves, "community", "left")
+    wishes = materialize(wishes.select(F.col("node").alias("community"), "other"))
+    moves = wishes.join(wishes.select(F.col("community").alias("other")), "other", "left_anti")
+    moved = rights.join(moves, "community", "left")
     return materialize(moved.withColumn("community", F.coalesce("other", "community")).drop("other"))
 
 

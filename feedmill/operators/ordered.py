@@ -1,7 +1,7 @@
 """Calculations along an order that do not send a whole group to one task.
 
 A plain window sorts each group in a single task. Here the caller cuts the order into *blocks*,
-such as hours or runs of offsets. Rows are sorted only within their block, and just one summary
+such as minutes or runs of offsets. Rows are sorted only within their block, and just one summary
 row per block takes part in the pass over the whole group.
 
 In all functions the block must not be null and must not decrease along the order.
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import as_column
-from feedmill.functions.times import MICROS_PER_SECOND, MINUTE, period_index
+from feedmill.functions.times import MINUTE, period_index
 
-BLOCK_SECONDS = 10 * MINUTE
+BLOCK_SECONDS = MINUTE
 
 _BLOCK, _IS_CARRY = "_block", "_is_carry"
 
@@ -127,28 +127,3 @@ def neighbours(rows: DataFrame, keys: Sequence[str], block: Column, item: Sequen
     edges = edges.withColumn("previous_edge", F.lag("later").over(Window.partitionBy(*keys).orderBy("later")))
     across = edges.where("earlier IS NULL").select(*keys, "previous_edge", "later")
     return linked.select(*keys, "earlier", "later").union(across).where("earlier IS NOT NULL")
-
-
-def merge_intervals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    gap_seconds: int = 0,
-    sums: Sequence[str] = (),
-) -> DataFrame:
-    """Join a group's time intervals that overlap or are at most a gap apart, adding up `sums`.
-
-    This sorts each group in one task: merge within blocks first, by adding the block to `keys`,
-    unless the intervals per group are bounded already.
-    """
-    by_start = Window.partitionBy(*keys).orderBy(start)
-    reached = F.max(F.unix_micros(end)).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros(start) - reached > gap_seconds * MICROS_PER_SECOND
-    return (
-        rows.withColumn("_opens", opens)
-        .withColumn("_run", F.count_if("_opens").over(by_start))
-        .groupBy(*keys, "_run")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), *[F.sum(s).alias(s) for s in sums])
-        .drop("_run")
-    )

@@ -89,10 +89,11 @@ def refresh_view(
         successive = list(pairwise(sorted(source.partitions)))
         stale = stale | {date for date, following in successive if following in stale}
         needed = stale | {following for date, following in successive if date in stale}
-    recomputed = derive(having_key(read_combined(source, needed), changes.rows, scope))
+    changed = changes.rows
+    recomputed = derive(having_key(read_combined(source, needed), changed, scope))
     if needed != stale:
         recomputed = recomputed.where(F.col("date").cast("string").isin(*stale))
-    untouched = having_key(view.read(stale - changes.replaced), changes.rows, scope, wanted=False)
+    untouched = having_key(view.read(stale - changes.replaced), changed, scope, wanted=False)
     view.replace(recomputed.unionByName(untouched), stale, batch)
     view.drop_own_superseded()
 

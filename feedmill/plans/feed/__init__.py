@@ -26,7 +26,7 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "publish_feed")
     topics = work.topics()
-    publisher = FeedPublisher(spark, topics, f"{work.checkpoint}/poll_heads")
+    publisher = FeedPublisher(spark, topics, f"{work.checkpoint}/marks")
     one_batch = Intake.of(spark).takes_whole(spark, table_path(data_dir, "feed_polls"))
     work.run(*publisher.stages(stream_table(spark, data_dir, "feed_polls"), look_ahead=not one_batch))
     return delivered(topics).selectExpr(

@@ -39,12 +39,18 @@ Partition = str | None
 
 
 class Changes(NamedTuple):
-    """What one batch wrote: its `rows`, their `partitions`, and those of them that it `replaced`."""
+    """What one batch wrote: its `folders`, their `partitions`, and those of them that it `replaced`."""
 
-    rows: DataFrame
+    table: Table
+    folders: list[str]
     partitions: set[Partition]
     replaced: set[Partition]
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that the batch wrote."""
+        return self.table.scan(self.folders)
+
 
 class Table:
     """The table at `path`, partitioned by one column or none.
@@ -107,7 +113,7 @@ class Table:
         """What the named batch wrote, for bringing derived tables up to date."""
         folders = self._contents(self._batches()[batch])
         replaced = {_partition_of(folder) for folder in folders if FULL in folder}
-        return Changes(self.scan(folders), set(map(_partition_of, folders)), replaced)
+        return Changes(self, folders, set(map(_partition_of, folders)), replaced)
 
     def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = True) -> None:
         """Add rows; see `write_parquet` for when not to `rebalance` them."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import present
 from feedmill.functions.times import DAY, MICROS_PER_SECOND, MINUTE, period_index, seconds_between, utc_date
 from feedmill.operators.events import commit_count
-from feedmill.operators.ordered import as_of, lowest, merge_intervals
+from feedmill.operators.ordered import as_of, lowest
 from feedmill.operators.upserts import refresh_view
 from feedmill.schemas import FORK, PULL_REQUEST, STAR
 from feedmill.sinks.scratch import cached
@@ -98,16 +98,32 @@ class ActorSessions(View):
         reachable = self._reachable_dates(rows)
         if reachable:
             parts = parts.unionByName(self._table.read(reachable), allowMissingColumns=True)
-        sessions = merge_intervals(
-            parts, ["actor_login"], "session_start", "session_end", SESSION_GAP_SECONDS, ["events", "commits"]
-        )
-        self._table.replace(sessions.withColumn("date", utc_date("session_end")), reachable, batch)
+        self._table.replace(self._joined(parts), reachable, batch)
         self._table.drop_own_superseded()
 
     def read(self) -> DataFrame:
         """All sessions, unfinished ones included."""
         return self._table.read().drop("date")
 
+    def _joined(self, parts: DataFrame) -> DataFrame:
+        """Sessions from their parts: a part opens a new one if all earlier parts ended long enough ago."""
+        by_start = Window.partitionBy("actor_login").orderBy("session_start")
+        reached = F.max(F.unix_micros("session_end")).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.unix_micros("session_start") - reached
+        return (
+            parts.withColumn("opens", pause > SESSION_GAP_SECONDS * MICROS_PER_SECOND)
+            .withColumn("session", F.count_if("opens").over(by_start))
+            .groupBy("actor_login", "session")
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                F.sum("events").alias("events"),
+                F.sum("commits").alias("commits"),
+                utc_date(F.max("session_end")).alias("date"),
+            )
+            .drop("session")
+        )
+
     def _reachable_dates(self, events: DataFrame) -> set[str]:
         stored = self._table.partitions
         reach = F.timestamp_seconds(F.unix_seconds(F.min("event_ts")) - SESSION_GAP_SECONDS)

@@ -21,8 +21,10 @@ from feedmill.operators.polls import (
 )
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import route
+from feedmill.operators.upserts import refresh_view
 from feedmill.schemas import HEADERS
 from feedmill.sinks.scratch import cached
+from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicSink
 from feedmill.sinks.totals import RunningTotals
 from feedmill.sources.registry import Registry
@@ -69,7 +71,8 @@ class FeedPublisher:
         registry: Registry | None = None,
     ) -> None:
         self._sink = sink
-        self._heads = RunningTotals(spark, state, {"head": "max"})
+        self._heads = RunningTotals(spark, f"{state}/heads", {"head": "max"})
+        self._day_ends = Table(spark, f"{state}/day_ends")
         self._topics = topics
         self._registry = registry
 
@@ -103,12 +106,21 @@ class FeedPublisher:
 
     def _note_heads(self, pages: DataFrame, batch: str) -> None:
         self._heads.add(page_heads(pages).withColumn("date", utc_date("polled_at")), batch)
+        if self._other_dates(batch) or not self._day_ends.is_new():
+            refresh_view(self._day_ends, self._heads.table, batch, _last_heads, ["poller_id"])
 
     def _marks(self, batch: str) -> DataFrame:
         """`poll_id, mark` for the days of the batch's pages; of other days only the last head matters."""
-        dates = self._heads.table.changes(batch).partitions
-        heads = self._heads.read(dates)
-        if other_dates := self._heads.table.partitions - dates:
-            others = self._heads.table.read(other_dates).where(F.isnotnull("head"))
-            heads = heads.union(first_per_group(others, ["poller_id", "date"], [F.desc(c) for c in POLL_ORDER]))
+        heads = self._heads.read(self._heads.table.changes(batch).partitions)
+        if other_dates := self._other_dates(batch):
+            heads = heads.unionByName(self._day_ends.read(other_dates))
         return with_marks(heads).select("poll_id", "mark")
+
+    def _other_dates(self, batch: str) -> set[str]:
+        return self._heads.table.partitions - self._heads.table.changes(batch).partitions
+
+
+def _last_heads(heads: DataFrame) -> DataFrame:
+    """Each poller's last poll of each day that has a head."""
+    newest_first = [F.desc(name) for name in POLL_ORDER]
+    return first_per_group(heads.where(F.isnotnull("head")), ["poller_id", "date"], newest_first)

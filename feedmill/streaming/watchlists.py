@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import one_row_each, present
 from feedmill.functions.times import utc_date
 from feedmill.operators.joins import lookup
-from feedmill.operators.ordered import as_of, highest, merge_intervals, time_block, total
+from feedmill.operators.ordered import as_of, highest, time_block, total, with_running
 from feedmill.schemas import ISSUE, PUSH, RELEASE
 from feedmill.sinks.scratch import cached, materialize
 from feedmill.sinks.totals import RunningTotals
@@ -54,15 +54,14 @@ class WatchlistDigest(View):
 
 
 def watch_periods(watchlists: DataFrame) -> DataFrame:
-    """Each team's entries for a repository as periods that do not overlap."""
-    entries = (
-        watchlists.groupBy("team_id", F.lower("repo_name").alias("repo_name"), "added_at")
-        .agg(F.max(F.coalesce("removed_at", F.expr(_STILL_WATCHED))).alias("removed_at"))
-        .where("added_at < removed_at")
-        .withColumn("block", time_block("added_at"))
+    """Each team's entries for a repository, cut so that none overlaps an earlier one."""
+    entries = watchlists.groupBy("team_id", F.lower("repo_name").alias("repo_name"), "added_at").agg(
+        F.max(F.coalesce("removed_at", F.expr(_STILL_WATCHED))).alias("removed_at")
     )
-    per_block = merge_intervals(entries, [*_WATCH, "block"], "added_at", "removed_at")
-    return merge_intervals(per_block, _WATCH, "added_at", "removed_at")
+    earlier = {"covered_until": highest("removed_at")}
+    entries = with_running(entries, _WATCH, time_block("added_at"), ["added_at"], earlier, include_current=False)
+    uncovered = entries.select(*_WATCH, F.greatest("added_at", "covered_until").alias("added_at"), "removed_at")
+    return uncovered.where("added_at < removed_at")
 
 
 def _digest(moments: DataFrame, periods: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from feedmill.operators import overlap
+from feedmill.operators import overlap, similarity
 from feedmill.operators.graphs import chain_roots, connected_components, shortest_hops
 from feedmill.plans import networks
 from tests.comparison import assert_same_rows, rows_of
@@ -150,3 +150,23 @@ def test_a_token_that_every_item_holds_is_never_paired_up(spark):
     # Pairing its 300,000 holders would take hours.
     holdings = spark.range(300_000).selectExpr("id AS item", "explode(array(-1, id div 2)) AS token", "0L AS at")
     assert overlap.overlapping_pairs(holdings, 2).count() == 150_000
+
+
+@pytest.mark.parametrize("min_shared", [2, 3])
+def test_nearest_items_equal_all_pairs_checked(spark, monkeypatch, min_shared):
+    monkeypatch.setattr(similarity, "CROWDED_FROM", 60)
+    draw = random.Random(min_shared)
+    held = {f"item{n}": {str(t) for t in range(40) if draw.random() < (0.7 if t < 4 else 0.04)} for n in range(150)}
+    expected = []
+    for item, own in held.items():
+        others = [(-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in held.items() if own]
+        best = sorted(entry for entry in others if entry[1] != item and entry[2] >= min_shared)[:3]
+        expected += [(item, place, other, shared, -score) for place, (score, other, shared) in enumerate(best, 1)]
+    holdings = spark.createDataFrame([(item, token) for item, own in held.items() for token in own], "item string, token string")
+    assert_same_rows(rows_of(similarity.nearest_by_jaccard(holdings, 3, min_shared)), expected)
+
+
+def test_items_that_all_hold_the_same_tokens_are_never_all_paired_up(spark):
+    # Every one of the billion pairs qualifies.
+    holdings = spark.range(50_000).selectExpr("string(id) AS item", "explode(array('a', 'b', 'c')) AS token")
+    assert similarity.nearest_by_jaccard(holdings, 5, 2).count() == 5 * 50_000
