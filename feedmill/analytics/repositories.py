@@ -64,7 +64,7 @@ def commits_across_repos(events: DataFrame) -> DataFrame:
     )
     # Few commits spread. Storing them first lets Spark see that, and spares a second shuffle of all.
     spread = materialize(origins.where("has_spread").select("sha", "origin.*"))
-    traced = commits.join(spread, "sha").groupBy(*spread.columns).agg(
+    traced = lookup(commits, spread, "sha").groupBy(*spread.columns).agg(
         F.count_distinct("repo_name").alias("repos"),
         F.min(F.when(F.col("repo_name") != F.col("origin_repo"), F.col("event_ts"))).alias("spread_ts"),
     )

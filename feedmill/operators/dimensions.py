@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import length_or_zero
+from feedmill.operators.joins import lookup
 from feedmill.operators.ordered import as_of, highest
 from feedmill.operators.ranking import first_per_group, top_per_group
 from feedmill.sinks.scratch import materialize
@@ -47,7 +48,7 @@ class LanguageHistory:
 
     def attribute(self, weights: DataFrame) -> DataFrame:
         """Turn rows of `repo_name, event_ts, weight` into rows of `main_language, event_ts, weight`."""
-        joined = weights.join(self._histories, "repo_name", "left")
+        joined = lookup(weights, self._histories, "repo_name", "left")
         so_far = F.filter("history", lambda snapshot: snapshot["fetched_at"] <= F.col("event_ts"))
         dated = joined.where(~self._is_long).withColumn("current", F.array_max(so_far)).drop("history")
         if self._has_long:

@@ -61,7 +61,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     while True:
         above = climbing.union(arrived).toDF("ancestor", "next", "further", "next_is_root")
         jumped = materialize(
-            climbing.join(above, "ancestor", "left").selectExpr(
+            lookup(climbing, above, "ancestor", "left").selectExpr(
                 "node",
                 "coalesce(next, ancestor) AS ancestor",
                 "depth + coalesce(further, 0) AS depth",
@@ -84,7 +84,7 @@ def shortest_hops(starts: DataFrame, links: DataFrame) -> DataFrame:
         layer = reached.append(fresh.withColumn("hops", F.lit(hops)))
         if layer.isEmpty():
             break
-        onward = layer.join(links, "node").select("origin", F.col("target").alias("node"))
+        onward = lookup(layer, links, "node").select("origin", F.col("target").alias("node"))
         fresh = onward.distinct().join(reached.read(), ["origin", "node"], "left_anti")
     return reached.read()
 
@@ -134,5 +134,5 @@ def _waves(nodes: DataFrame, links: DataFrame, longest: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     for end in ("u", "v"):
-        edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = lookup(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
     return edges.where("u != v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v").distinct()

@@ -1,32 +1,36 @@
-"""Joins against lookup tables that grow with the data."""
+"""Joins whose keys may be hot, against tables that grow with the data.
+
+Adaptive execution broadcasts the table if it is small, and otherwise splits hot keys over many
+tasks. But it leaves a join whole if the step before or after it shares its partitioning, as an
+aggregate on the same key does. A null-safe comparison gives the join a partitioning of its own,
+so these joins can always be split, whatever surrounds them.
+"""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.columns import present
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose keys may be hot to a computed table of any size.
 
-    Adaptive execution measures the table, broadcasts it if it is small, and otherwise splits the
-    hot keys of `rows` over many tasks. It only splits a join that reads two shuffles directly, so
-    the table gets its own even if an earlier aggregate left it partitioned by the key. For a table
-    read straight from storage, a plain join does the same.
-    """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the other columns of `table` to the rows; as in any join, null keys match nothing."""
+    keys = [on] if isinstance(on, str) else on
+    matchable = present(*keys)
+    return _null_safe_join(rows.where(matchable) if how == "inner" else rows, table.where(matchable), keys, how)
 
 
-def having_key(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], wanted: bool = True
-) -> DataFrame:
+def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], wanted: bool = True) -> DataFrame:
     """The rows whose key occurs in `others`, or does not; null matches null."""
-    theirs = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys]).distinct()
-    same = reduce(
-        lambda left, right: left & right,
-        [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys],
-    )
-    return rows.join(theirs, same, "left_semi" if wanted else "left_anti")
+    return _null_safe_join(rows, others.select(*keys).distinct(), keys, "left_semi" if wanted else "left_anti")
+
+
+def _null_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_other_{key}" for key in keys}
+    same = reduce(operator.and_, [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()])
+    return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.columns import or_zero
 from feedmill.operators.graphs import both_ways
+from feedmill.operators.joins import lookup
 from feedmill.operators.overlap import overlapping_pairs
 from feedmill.operators.ranking import top_per_group
 from feedmill.sinks.scratch import materialize
@@ -72,7 +73,7 @@ def _ordinary_pairs(holdings: DataFrame, items: DataFrame, min_shared: int) -> D
     pairs = overlapping_pairs(tokens, min_shared)
     described = items.select("item", F.struct(*items.columns), stand_ins)
     for side in ("a", "b"):
-        pairs = pairs.join(described.toDF(f"item_{side}", side, f"stand_ins_{side}"), f"item_{side}")
+        pairs = lookup(pairs, described.toDF(f"item_{side}", side, f"stand_ins_{side}"), f"item_{side}")
     ordinary = F.col("shared") - F.least("stand_ins_a", "stand_ins_b")
     return pairs.select(both_ways("a", "b").alias("one", "two"), ordinary.alias("ordinary"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import or_zero
 from feedmill.functions.times import utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
+from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.upserts import append_new_records
 from feedmill.schemas import PARTITION_KEY, RECORD_KEY
@@ -48,7 +49,7 @@ class Backlog(View):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         """Copy the unread records of one micro-batch."""
-        positioned = rows.join(self._saved, list(PARTITION_KEY), "left")
+        positioned = lookup(rows, self._saved, PARTITION_KEY, "left")
         unread = positioned.where("saved IS NULL OR msg_offset >= saved").drop("saved")
         append_new_records(self.records, unread.withColumn("date", utc_date("ingest_ts")), RECORD_KEY, batch)
         extents = rows.groupBy(*PARTITION_KEY).agg(

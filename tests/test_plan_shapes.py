@@ -66,6 +66,6 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, plan_of, conf
         }
     )
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload")
-    joined = lookup(rows, rows.groupBy("key").count(), "key")
-    assert len(joined.collect()) == 90_000
-    assert "skew=true" in plan_of(joined)
+    between_aggregates = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg({"payload": "max"})
+    assert len(between_aggregates.collect()) == 60_001
+    assert "skew=true" in plan_of(between_aggregates)
