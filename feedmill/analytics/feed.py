@@ -84,9 +84,7 @@ def feed_freshness(polls: DataFrame) -> DataFrame:
     return hourly_latency(sightings.withColumnRenamed("polled_at", "ingest_ts"))
 
 
-def delivery_reconciliation(
-    polls: DataFrame, records: DataFrame, topics: Topics = DEFAULT_TOPICS
-) -> DataFrame:
+def delivery_reconciliation(polls: DataFrame, records: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """The fate of every polled id: delivered, dead_lettered, pending or missing."""
     text, dead = json_text.utf8_text("msg_value"), topics.is_dead_letter()
     original = json_text.member(text, "original", "struct<id: string>")

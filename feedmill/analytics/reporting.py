@@ -1,6 +1,8 @@
 """Statistics, chart data and the Markdown report of any stored event folder.
 
 The folder may have any columns: a statistic whose column is missing is empty, not an error.
+Events are counted in parallel, each statistic reading only its own column. Just the finished lists,
+of ten repositories, the event types or the sentiment labels, are numbered in one task.
 """
 
 from __future__ import annotations

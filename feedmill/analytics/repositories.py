@@ -41,9 +41,7 @@ def trending(events: DataFrame, places: int = TOP_PLACES) -> DataFrame:
 def activity_spikes(events: DataFrame, min_events: int = 10, factor: int = 5) -> DataFrame:
     """Hours in which a repository has `factor` times its mean hourly events of the day before."""
     usable = events.where(present("repo_name", "event_ts"))
-    hours = usable.groupBy("repo_name", period_index("event_ts", HOUR).alias("hour")).agg(
-        F.count("*").alias("events")
-    )
+    hours = usable.groupBy("repo_name", period_index("event_ts", HOUR).alias("hour")).agg(F.count("*").alias("events"))
     history = Window.partitionBy("repo_name").orderBy("hour").rangeBetween(-_HISTORY_HOURS, -1)
     first_hour = usable.agg(period_index(F.min("event_ts"), HOUR)).scalar()
     return (

@@ -23,9 +23,7 @@ Scorer = Callable[[pd.Series], pd.Series]
 _COMMIT_COLUMNS = ("id", "commit_pos", "sha")
 
 
-def score_commits(
-    events: DataFrame, lexicon: Lexicon, scoring: Scoring = sentiment.plain_score
-) -> DataFrame:
+def score_commits(events: DataFrame, lexicon: Lexicon, scoring: Scoring = sentiment.plain_score) -> DataFrame:
     """The `compound` score and `sentiment` label of every commit entry."""
     commits = commit_rows(events).select(*_COMMIT_COLUMNS, "message")
     return lexicon.score(commits, scoring).drop("message")
@@ -41,9 +39,7 @@ def score_commits_with(events: DataFrame, scorer: Scorer) -> DataFrame:
             scores[known] = pd.Series(scorer(messages[known])).to_numpy(float, na_value=0.0)
         return scores
 
-    scored = commit_rows(events).select(
-        *_COMMIT_COLUMNS, F.pandas_udf(score, "double")("message").alias("compound")
-    )
+    scored = commit_rows(events).select(*_COMMIT_COLUMNS, F.pandas_udf(score, "double")("message").alias("compound"))
     return scored.withColumn("sentiment", sentiment.label(F.col("compound")))
 
 

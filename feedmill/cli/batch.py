@@ -23,6 +23,7 @@ from feedmill.cli.options import (
     optional,
     registry_at,
     required,
+    sink_of,
     topics_of,
 )
 from feedmill.jobs import archive, publishing
@@ -32,7 +33,6 @@ from feedmill.plans.catalog import all_queries
 from feedmill.schemas import PUSH
 from feedmill.sinks.parquet import write_parquet
 from feedmill.sinks.table import Table
-from feedmill.sinks.topics import open_topics
 from feedmill.sinks.totals import read_combined
 from feedmill.sources.registry import bundled_push_schema, register
 from feedmill.sources.synthetic import synthetic_pushes
@@ -106,42 +106,42 @@ def publish_avro(spark: SparkSession, args: Namespace) -> None:
     schema_id = None
     if args.registry:
         schema_id = register(Table(spark, args.registry, partition_by=None), PUSH, schema_json).schema_id
-    events, sink = read_parquet(spark, args.parquet), open_topics(spark, args.output)
+    events, sink = read_parquet(spark, args.parquet), sink_of(spark, args)
     publishing.publish_pushes(events, schema_json, sink, schema_id, topics_of(args))
 
 
-@COMMANDS.add(RECORDS, REGISTRY, TOPIC_OUTPUT, REJECTS)
+@COMMANDS.add(RECORDS, REGISTRY, *SENDING, REJECTS)
 def upgrade_avro(spark: SparkSession, args: Namespace) -> None:
     """Rewrite framed Avro records in the newest schema of their type."""
-    records, sink = read_records(spark, args.source), open_topics(spark, args.output)
+    records, sink = read_records(spark, args.source), sink_of(spark, args)
     publishing.upgrade(records, registry_at(spark, args.registry), sink, Table(spark, args.rejects))
 
 
 @COMMANDS.add(EVENTS, *SENDING)
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Replay stored events to their topics as JSON."""
-    events, sink = read_parquet(spark, args.parquet), open_topics(spark, args.output)
+    events, sink = read_parquet(spark, args.parquet), sink_of(spark, args)
     publishing.republish(events, sink, topics_of(args))
 
 
 @COMMANDS.add(RECORDS, *SENDING)
 def forward(spark: SparkSession, args: Namespace) -> None:
     """Pass event records on with headers that continue their traces."""
-    records, sink = read_records(spark, args.source), open_topics(spark, args.output)
+    records, sink = read_records(spark, args.source), sink_of(spark, args)
     publishing.forward(records, sink, topics_of(args))
 
 
 @COMMANDS.add(RECORDS, *SENDING, REJECTS)
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the records that are no valid events and send them to the dead-letter topic."""
-    records, sink = read_records(spark, args.source), open_topics(spark, args.output)
+    records, sink = read_records(spark, args.source), sink_of(spark, args)
     publishing.quarantine(records, Table(spark, args.rejects), sink, topics_of(args))
 
 
 @COMMANDS.add(RECORDS, *SENDING, REJECTS)
 def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
     """Publish again the dead-lettered events that never got through."""
-    records, sink = read_records(spark, args.source), open_topics(spark, args.output)
+    records, sink = read_records(spark, args.source), sink_of(spark, args)
     publishing.replay_dead_letters(records, sink, Table(spark, args.rejects), topics_of(args))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
+from feedmill.sinks.topics import TopicSink, open_topics
 from feedmill.sources.registry import Registry
 from feedmill.sources.tables import read_parquet
 
@@ -59,6 +60,11 @@ def topics_of(args: Namespace) -> Topics:
     return Topics(args.topic_prefix, args.dead_letter_topic)
 
 
+def sink_of(spark: SparkSession, args: Namespace) -> TopicSink:
+    """The destination that `TOPIC_OUTPUT` chose."""
+    return open_topics(spark, args.output, topics_of(args))
+
+
 def registry_at(spark: SparkSession, path: str) -> Registry:
     """The schemas in a folder of schema files, or else in a table."""
     files = Registry.from_folder(spark, path)

@@ -18,12 +18,12 @@ from feedmill.cli.options import (
     optional,
     registry_at,
     required,
+    sink_of,
     topics_of,
 )
 from feedmill.operators import metrics
 from feedmill.operators.lexicon import Lexicon
 from feedmill.sinks.table import Table
-from feedmill.sinks.topics import open_topics
 from feedmill.sources import streams
 from feedmill.sources.streams import DEFAULT_INTAKE, Intake
 from feedmill.sources.tables import read_parquet
@@ -100,7 +100,7 @@ _WATCHLIST_VIEW = "watchlist_digest"
 def publish_feed(spark: SparkSession, args: Namespace) -> None:
     """Publish the new events of landed polls to one topic per type."""
     registry = registry_at(spark, args.avro) if args.avro else None
-    sink = open_topics(spark, args.output)
+    sink = sink_of(spark, args)
     publisher = FeedPublisher(spark, sink, f"{args.checkpoint}/marks", topics_of(args), registry)
     look_ahead = args.once and not _intake(args).takes_whole(spark, args.input)
     _run(spark, args, *publisher.stages(_polls(spark, args), look_ahead))
@@ -122,7 +122,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(
     *CONSUMING,
     required("--lexicon", "Parquet table of token and valence"),
-    optional("--watermark", "append each window once, this many seconds after its end, and drop later events", type=int),
+    optional("--watermark", "close windows this many seconds after their end, and drop later events", type=int),
 )
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Keep six windowed metrics and a span log from the event topics."""
@@ -213,9 +213,7 @@ def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return streams.stream_records(
-        spark, args.source, args.checkpoint, topics_of(args), args.start, _intake(args)
-    )
+    return streams.stream_records(spark, args.source, args.checkpoint, topics_of(args), args.start, _intake(args))
 
 
 def _consume(spark: SparkSession, args: Namespace, view: View) -> None:

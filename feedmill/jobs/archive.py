@@ -37,9 +37,7 @@ def upsert_latest(archive: Table, events: DataFrame) -> None:
     upsert_by_id(archive, latest.withColumn("date", utc_date("event_ts")), -F.unix_micros("ingest_ts"))
 
 
-def merge_records(
-    archive: Table, records: DataFrame, rejects: Table, topics: Topics = DEFAULT_TOPICS
-) -> None:
+def merge_records(archive: Table, records: DataFrame, rejects: Table, topics: Topics = DEFAULT_TOPICS) -> None:
     """Upsert the valid events of a broker log into the archive, and set the other records aside."""
     parsed = parse_records(records, topics).select(*EVENT_COLUMNS, *RECORD_KEY, "reason", value_if_rejected())
     with cached(parsed):

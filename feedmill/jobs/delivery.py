@@ -16,9 +16,7 @@ from feedmill.sinks.scratch import materialize
 _CANCEL_AGAIN_SECONDS = 0.1
 
 
-def bounded_delivery_check(
-    records: DataFrame, max_rows: int | None = None, timeout: float | None = None
-) -> DataFrame:
+def bounded_delivery_check(records: DataFrame, max_rows: int | None = None, timeout: float | None = None) -> DataFrame:
     """Run `delivery_check` now, on each partition's first `max_rows` offsets or on all.
 
     Raises `TimeoutError` if that takes more than `timeout` seconds.

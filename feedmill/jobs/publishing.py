@@ -77,18 +77,14 @@ def upgrade(records: DataFrame, registry: Registry, sink: TopicSink, rejects: Ta
         append_new_records(rejects, failed, RECORD_KEY)
 
 
-def quarantine(
-    records: DataFrame, rejects: Table, sink: TopicSink, topics: Topics = DEFAULT_TOPICS
-) -> None:
+def quarantine(records: DataFrame, rejects: Table, sink: TopicSink, topics: Topics = DEFAULT_TOPICS) -> None:
     """Store the event-topic records that are no valid events, and announce each as a dead letter."""
     with cached(set_aside(parse_records(records, topics)).distinct()) as unusable:
         sink.publish(as_dead_letters(unusable, topics))
         append_new_records(rejects, unusable, RECORD_KEY)
 
 
-def replay_dead_letters(
-    records: DataFrame, sink: TopicSink, rejects: Table, topics: Topics = DEFAULT_TOPICS
-) -> None:
+def replay_dead_letters(records: DataFrame, sink: TopicSink, rejects: Table, topics: Topics = DEFAULT_TOPICS) -> None:
     """Send each dead-lettered event again, once, unless the log shows that it got through."""
     letters = parse_events(read_dead_letters(records.distinct(), topics), F.col("original"))
     reason = F.when(F.col("readable"), F.col("reason")).otherwise(UNREADABLE_LETTER)

@@ -17,9 +17,7 @@ from feedmill.operators.ranking import first_per_group
 from feedmill.sinks.scratch import materialize, materialize_measuring
 
 
-def two_sided_communities(
-    edges: DataFrame, left: str, right: str, passes: int = 3
-) -> tuple[DataFrame, DataFrame]:
+def two_sided_communities(edges: DataFrame, left: str, right: str, passes: int = 3) -> tuple[DataFrame, DataFrame]:
     """The `community` of each node of either side, from distinct edges; labels are right nodes."""
     weighted = edges
     for side in (left, right):
@@ -49,15 +47,11 @@ def _choose(edges: DataFrame, size: float, side: str, other: str, others: DataFr
     return materialize(best.select(side, _degree(side), "community"))
 
 
-def _merge(
-    edges: DataFrame, size: float, left: str, right: str, lefts: DataFrame, rights: DataFrame
-) -> DataFrame:
+def _merge(edges: DataFrame, size: float, left: str, right: str, lefts: DataFrame, rights: DataFrame) -> DataFrame:
     """Relabel `rights` so that a community joins its best partner, if that is larger and stays."""
     ends = lookup(edges, lefts.select(left, F.col("community").alias("u")), left)
     ends = lookup(ends, rights.select(right, F.col("community").alias("v")), right)
-    between = materialize(
-        ends.select(both_ways("u", "v")).groupBy("node", "other").agg(F.count("*").alias("links"))
-    )
+    between = materialize(ends.select(both_ways("u", "v")).groupBy("node", "other").agg(F.count("*").alias("links")))
     volumes = materialize(between.groupBy("node").agg(F.sum("links").cast("double").alias("volume")))
     options = lookup(between.where("node != other"), volumes, "node")
     options = lookup(options, volumes.toDF("other", "other_volume"), "other")

@@ -31,9 +31,7 @@ class Lexicon:
         """Add the `compound` score and the `sentiment` label of each row's `message`."""
         source, valence = (rows, self._inline) if self._inline else self._joined(rows)
         scored = source.withColumn("compound", computed_once(scoring(F.col("message"), valence)))
-        return scored.select(
-            *rows.columns, "compound", sentiment.label(F.col("compound")).alias("sentiment")
-        )
+        return scored.select(*rows.columns, "compound", sentiment.label(F.col("compound")).alias("sentiment"))
 
     def _joined(self, rows: DataFrame) -> tuple[DataFrame, sentiment.Valence]:
         """Attach to each row the valences of its own words; equal messages are looked up once."""

@@ -52,9 +52,7 @@ def _matches(offered: DataFrame, tolerance: int) -> DataFrame:
     guests = lookup(visits, crowds, ["token", "cell"]).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
-    close = guests.join(hosts, ["token", "cell", "slice"]).where(
-        f"guest < host AND host.at - guest.at <= {tolerance}"
-    )
+    close = guests.join(hosts, ["token", "cell", "slice"]).where(f"guest < host AND host.at - guest.at <= {tolerance}")
     return close.select(
         F.least("guest.item", "host.item").alias("item_a"),
         F.greatest("guest.item", "host.item").alias("item_b"),
@@ -63,9 +61,7 @@ def _matches(offered: DataFrame, tolerance: int) -> DataFrame:
     )
 
 
-def _held_back_matches(
-    candidates: DataFrame, held_back: DataFrame, holdings: DataFrame, tolerance: int
-) -> DataFrame:
+def _held_back_matches(candidates: DataFrame, held_back: DataFrame, holdings: DataFrame, tolerance: int) -> DataFrame:
     """The tokens that either item of a candidate held back and that both do share."""
     pair = ["item_a", "item_b"]
     sides = candidates.select(*pair, F.explode(F.array(*pair)).alias("item"))
@@ -87,6 +83,4 @@ def _holder(name: str) -> Column:
 
 
 def _tally(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("item_a", "item_b").agg(
-        F.sum("shared").alias("shared"), F.min("first_at").alias("first_at")
-    )
+    return matches.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"), F.min("first_at").alias("first_at"))

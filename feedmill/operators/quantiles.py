@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 _BLOCK_BITS = 10
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group its `size` and, for each percent, the least whole `value` that covers that share.
 
     Each block of values is reduced to a small histogram. Only the blocks' sizes are summed along

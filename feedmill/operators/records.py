@@ -34,6 +34,13 @@ def dead_letter_json(original_json: Column, *fields: Column | str) -> Column:
     return F.concat(F.lit('{"original":'), original_json, F.lit(","), rest)
 
 
+def dead_letter_of_bytes(original: Column | str, *fields: Column | str) -> Column:
+    """A dead letter's value: `original` holds the bytes as a JSON string, or `original_hex` if they are no UTF-8."""
+    text = json_text.utf8_text(original)
+    as_hex = F.when(text.isNull(), F.hex(original)).alias("original_hex")
+    return dead_letter_json(json_text.quoted(text), *fields, as_hex).cast("binary")
+
+
 def route(
     rows: DataFrame,
     topics: Topics,
@@ -73,22 +80,12 @@ def set_aside(checked: DataFrame, identity: Sequence[str] = RECORD_KEY) -> DataF
 
 
 def as_dead_letters(rejects: DataFrame, topics: Topics) -> DataFrame:
-    """Rows from `set_aside` as records of the dead-letter topic.
-
-    `original` holds the bytes as a JSON string; those that are no UTF-8 go to `original_hex`.
-    """
-    text = json_text.utf8_text("original")
-    letter = dead_letter_json(
-        json_text.quoted(text),
-        "reason",
-        "ts",
-        F.when(text.isNull(), F.hex("original")).alias("original_hex"),
-        F.struct(*RECORD_KEY).alias("source"),
-    )
+    """Rows from `set_aside` as records of the dead-letter topic."""
+    letter = dead_letter_of_bytes("original", "reason", "ts", F.struct(*RECORD_KEY).alias("source"))
     return rejects.select(
         F.lit(topics.dead_letter).alias("topic"),
         F.col("reason").cast("binary").alias("msg_key"),
-        letter.cast("binary").alias("msg_value"),
+        letter.alias("msg_value"),
     )
 
 

@@ -24,9 +24,7 @@ def avro_publish_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topics = Workspace(spark, "avro_publish_plain").topics()
     publish_pushes(read_table(spark, data_dir, "repo_events"), bundled_push_schema(), topics)
-    return delivered(topics).selectExpr(
-        "id", "topic", "string(msg_key) AS msg_key", "hex(msg_value) AS value_hex"
-    )
+    return delivered(topics).selectExpr("id", "topic", "string(msg_key) AS msg_key", "hex(msg_value) AS value_hex")
 
 
 def avro_publish_framed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.topics import DEFAULT_TOPICS, Topics
+from feedmill.operators.records import dead_letter_of_bytes, rejection_time
 from feedmill.sinks.table import Table
 from feedmill.sources import kafka
 
+ILLEGAL_TOPIC = "illegal_topic"
+
 _FOLDER_COLUMN = "topic_folder"
 _MAX_FOLDER_NAME = 200
 
@@ -21,9 +25,7 @@ _MAX_FOLDER_NAME = 200
 class TopicSink(Protocol):
     """Takes records that name their own topic."""
 
-    def publish(
-        self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()
-    ) -> None:
+    def publish(self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()) -> None:
         """Send the records; each task sends its share of a topic in the given order."""
 
 
@@ -33,9 +35,7 @@ class TopicFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, partition_by=_FOLDER_COLUMN)
 
-    def publish(
-        self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()
-    ) -> None:
+    def publish(self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()) -> None:
         """Append the records to their topics' folders."""
         # Topic names come from the data, so the folder gets a spelling that any file system takes.
         safe_name = F.regexp_replace("topic", "[^A-Za-z0-9._-]", "_")
@@ -50,19 +50,28 @@ class TopicFolder:
 class KafkaTopics:
     """Records sent to Kafka, at least once; needs Spark's Kafka connector on the class path."""
 
-    def __init__(self, servers: str) -> None:
+    def __init__(self, servers: str, topics: Topics = DEFAULT_TOPICS) -> None:
         self._servers = servers
+        self._topics = topics
 
-    def publish(
-        self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()
-    ) -> None:
+    def publish(self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()) -> None:
         """Send the records. Kafka keeps no batch names, so a replayed batch is sent again."""
         ordered = records.sortWithinPartitions(*order) if order else records
-        writer = kafka.to_connector_columns(ordered).write.format("kafka")
-        writer.option(kafka.SERVERS_OPTION, self._servers).save()
+        options = kafka.client_options(records.sparkSession, self._servers)
+        self.outgoing(ordered).write.format("kafka").options(**options).save()
+
+    def outgoing(self, records: DataFrame) -> DataFrame:
+        """The rows for the connector. One whose topic Kafka would refuse becomes a dead letter."""
+        legal = F.col("topic").rlike(kafka.LEGAL_TOPIC)
+        notes = [F.lit(ILLEGAL_TOPIC).alias("reason"), rejection_time().alias("ts"), "topic"]
+        sendable = {
+            "topic": F.when(legal, F.col("topic")).otherwise(self._topics.dead_letter),
+            "msg_value": F.when(legal, F.col("msg_value")).otherwise(dead_letter_of_bytes("msg_value", *notes)),
+        }
+        return kafka.to_connector_columns(records.withColumns(sendable))
 
 
-def open_topics(spark: SparkSession, target: str) -> TopicSink:
+def open_topics(spark: SparkSession, target: str, topics: Topics = DEFAULT_TOPICS) -> TopicSink:
     """The sink for `kafka://host:port[,host:port]` or for a folder."""
     servers = kafka.servers_of(target)
-    return KafkaTopics(servers) if servers else TopicFolder(spark, target)
+    return KafkaTopics(servers, topics) if servers else TopicFolder(spark, target)

@@ -1,6 +1,7 @@
 """Kafka topics as records in this library's layout.
 
-Needs Spark's Kafka connector (spark-sql-kafka) on the class path.
+Needs Spark's Kafka connector (spark-sql-kafka) on the class path. Settings of the Kafka client,
+such as those for TLS or SASL, are session settings with the prefix `spark.feedmill.kafka.`.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEME = "kafka://"
-SERVERS_OPTION = "kafka.bootstrap.servers"
+LEGAL_TOPIC = r"^[A-Za-z0-9._-]{1,249}\z"
+
+_SETTING_PREFIX = "spark.feedmill."
 
 # The connector's column for each of ours.
 _CONNECTOR_COLUMNS = {
@@ -29,12 +32,16 @@ def servers_of(location: str) -> str | None:
     return location.removeprefix(SCHEME) if location.startswith(SCHEME) else None
 
 
-def reader_options(
-    servers: str, pattern: str, start: str, max_records: int | None = None
-) -> dict[str, str]:
+def client_options(spark: SparkSession, servers: str) -> dict[str, str]:
+    """Connector options for reaching the brokers."""
+    settings = {key: value for key, value in spark.conf.getAll.items() if key.startswith(f"{_SETTING_PREFIX}kafka.")}
+    options = {key.removeprefix(_SETTING_PREFIX): value for key, value in settings.items()}
+    return options | {"kafka.bootstrap.servers": servers}
+
+
+def reader_options(pattern: str, start: str, max_records: int | None = None) -> dict[str, str]:
     """Connector options for all topics that match `pattern`, headers included."""
     options = {
-        SERVERS_OPTION: servers,
         "subscribePattern": pattern,
         "startingOffsets": start,
         "includeHeaders": "true",
@@ -50,13 +57,13 @@ def stream_topics(
     spark: SparkSession, servers: str, pattern: str, start: str, max_records: int | None = None
 ) -> DataFrame:
     """Subscribe from `start` (latest, earliest or offsets as JSON), bounding each batch."""
-    options = reader_options(servers, pattern, start, max_records)
+    options = client_options(spark, servers) | reader_options(pattern, start, max_records)
     return from_connector_columns(spark.readStream.format("kafka").options(**options).load())
 
 
 def read_topics(spark: SparkSession, servers: str, pattern: str = ".*") -> DataFrame:
     """Everything from the earliest offsets to the present end."""
-    options = reader_options(servers, pattern, "earliest")
+    options = client_options(spark, servers) | reader_options(pattern, "earliest")
     return from_connector_columns(spark.read.format("kafka").options(**options).load())
 
 

@@ -54,9 +54,7 @@ class Intake:
 DEFAULT_INTAKE = Intake()
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, intake: Intake = DEFAULT_INTAKE
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
     """The Parquet files landing in a folder, or a single file, as a stream."""
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so name a file by a pattern of one choice.
@@ -101,9 +99,7 @@ def stream_records(
     return records.where(F.col("_metadata.file_modification_time") >= first_start)
 
 
-def stream_answer_files(
-    spark: SparkSession, path: str, intake: Intake = DEFAULT_INTAKE
-) -> DataFrame:
+def stream_answer_files(spark: SparkSession, path: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
     """Polls from raw answers of the feed: one file per answer, one sub-folder per poller."""
     reader = spark.readStream.options(**intake.file_options)
     file_path = F.col("_metadata.file_path")

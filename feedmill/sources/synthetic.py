@@ -13,19 +13,7 @@ _MAX_COMMITS = 5
 
 def synthetic_pushes(spark: SparkSession, count: int) -> DataFrame:
     """`count` numbered events in the layout of the event table, all stamped with the present."""
-    numbered = spark.range(count).select(
-        F.col("id").alias("value"), F.current_timestamp().alias("timestamp")
-    )
-    return _as_pushes(numbered)
-
-
-def synthetic_push_stream(spark: SparkSession, per_second: int) -> DataFrame:
-    """An endless stream of such events at a steady rate."""
-    return _as_pushes(spark.readStream.format("rate").option("rowsPerSecond", per_second).load())
-
-
-def _as_pushes(numbered: DataFrame) -> DataFrame:
-    number = F.col("value")
+    number, now = F.col("id"), F.current_timestamp()
     commits = F.transform(
         F.sequence(F.lit(0), (number % _MAX_COMMITS).cast("int")),
         lambda index: F.struct(
@@ -34,12 +22,12 @@ def _as_pushes(numbered: DataFrame) -> DataFrame:
             F.struct(F.lit("Synthetic Author")),
         ),
     )
-    return numbered.select(
-        F.concat_ws("-", F.lit("synthetic"), F.unix_millis("timestamp"), number).alias("id"),
+    return spark.range(count).select(
+        F.concat_ws("-", F.lit("synthetic"), F.unix_millis(now), number).alias("id"),
         F.lit(PUSH).alias("type"),
         F.lit("synthetic").alias("actor_login"),
         F.concat(F.lit("synthetic/repo-"), number % _REPOSITORIES).alias("repo_name"),
         commits.cast(COMMITS).alias("commits"),
-        F.col("timestamp").alias("event_ts"),
-        F.col("timestamp").alias("ingest_ts"),
+        now.alias("event_ts"),
+        now.alias("ingest_ts"),
     )

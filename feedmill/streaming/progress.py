@@ -31,11 +31,10 @@ class ProgressLog:
 
     A backlog that grows, or batches that outlast the trigger interval, call for more capacity.
     Kafka reports its backlog itself. For a folder, `landed_rows` tells how many rows it holds.
+    A batch that ends within a second of a crash may go unrecorded.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, landed_rows: Callable[[], int] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, landed_rows: Callable[[], int] | None = None) -> None:
         self._table = Table(spark, path)
         self._landed_rows = landed_rows
         self._totals: Counter[str] = Counter()

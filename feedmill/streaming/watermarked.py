@@ -94,18 +94,14 @@ def recently_distinct(events: DataFrame, horizon: int = DEDUP_HORIZON_SECONDS) -
     )
 
 
-def with_dropped_rows(
-    emitted: DataFrame, events: DataFrame, metric: Metric, delay: int = DELAY_SECONDS
-) -> DataFrame:
+def with_dropped_rows(emitted: DataFrame, events: DataFrame, metric: Metric, delay: int = DELAY_SECONDS) -> DataFrame:
     """Set what `closed_windows` emitted against all events: `dropped_rows` came too late.
 
     Spark's own counter of dropped rows counts partial aggregates, so it is only a lower bound.
     """
     watermark = events.agg(F.unix_millis(F.max("event_ts")) - delay * 1000).scalar()
     arrived = metric.count(events).where(F.unix_millis("window_end") <= watermark)
-    both = arrived.withColumnRenamed(metric.measure, "arrived").unionByName(
-        emitted, allowMissingColumns=True
-    )
+    both = arrived.withColumnRenamed(metric.measure, "arrived").unionByName(emitted, allowMissingColumns=True)
     counted = or_zero(F.sum(metric.measure))
     return both.groupBy(*WINDOW_COLUMNS, metric.key).agg(
         counted.alias(metric.measure), (F.sum("arrived") - counted).alias("dropped_rows")

@@ -73,7 +73,11 @@ SCHEMAS = {
         ),
     ),
     300: ("WatchEvent", 1, record_schema("Watch", payload=record_schema("Payload", size="long"), **_BASE)),
-    301: ("WatchEvent", 2, record_schema("Watch", **_BASE, payload=(record_schema("Payload", size="int"), {"size": 7}))),
+    301: (
+        "WatchEvent",
+        2,
+        record_schema("Watch", **_BASE, payload=(record_schema("Payload", size="int"), {"size": 7})),
+    ),
 }
 LEXICON = {"good": 2.0, "bad": -2.0, "schön": 1.5, "meh": 0.0, "fine": 0.125, "Ugly": -3.0, "not": -0.25, ":-)": 1.0}
 
@@ -140,6 +144,11 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def events_with(data_dir: str, *columns: str) -> list[dict]:
+    """The stored events of a data folder in which none of these columns is null."""
+    return [row for row in read_rows(data_dir, "repo_events") if all(row[name] is not None for name in columns)]
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All tables, drawn from few keys and times so that ties, boundaries and repeats abound."""
     draw = _Awkward(seed)
@@ -173,8 +182,11 @@ class _Awkward(random.Random):
     TYPES += ["IssuesEvent", "ReleaseEvent", "pushevent", "Pü sh/..=", ""]
     TOPICS = ["code_events.PushEvent"] * 6 + ["code_events.WatchEvent", "code_events_dlq"] * 2
     TOPICS += ["code_events.unknown", "code_events.PushEvent.retry", "code_events.", "code_eventsXA", "probe"]
-    WORDS = [*LEXICON, "GOOD", "very", "so", "isn't", "never", "fix", "!", "!!!", "\n", '"', "\\", "日本", "😀", "good2bad"]
+    WORDS = [*LEXICON, "GOOD", "very", "so", "isn't", "never", "fix"]
+    WORDS += ["!", "!!!", "\n", '"', "\\", "日本", "😀", "good2bad"]
+    # Credentials made up for the tests.
     LEAKS = ["token=" + "a" * 16, "my_SECRET : '" + "B-" * 9, "api_key=short", "password=password=" + "c" * 20]
+    JSON_VALUES = [None, "", "1", "{}", "null", 1, False, [], {}]
     # Seconds into a day that lie on or next to the edges of windows, gaps and tolerances.
     EDGES = [0, 0.000001, 10, 30, 60, 60.000001, 120, 299.999999, 300, 600, 1800, 1800.000001, 3600, 4200, 86399.999999]
 
@@ -231,7 +243,7 @@ class _Awkward(random.Random):
             "payload": {
                 "commits": self.choice([self.commits()] * 20 + ["none", [1], [{"author": "Ann"}]]),
                 "size": self.choice([0, 1, -65, 64, 2**31 - 1, 2**31, 2**63, "3", 1.5, True]),
-                self.choice(["ref", "Ref", "a.b", "", 'q"']): self.choice([None, "", "1", "{}", "null", 1, False, [], {}]),
+                self.choice(["ref", "Ref", "a.b", "", 'q"']): self.choice(self.JSON_VALUES),
             },
             "public": self.choice([True, False, False, "true"]),
         }
@@ -256,7 +268,8 @@ class _Awkward(random.Random):
             original = self.choice([content] * 8 + [json.dumps(content), None])
             content = {"original": original, "reason": self.some(["timeout", "refused"]), "ts": 1}
         as_json = json.dumps(content, ensure_ascii=self.random() < 0.5).encode()
-        return self.damaged(self.choice([as_json] * 8 + [b" " + as_json, self.avro_frame() + b"!", self.avro_frame()[5:]]))
+        unusual = [b" " + as_json, self.avro_frame() + b"!", self.avro_frame()[5:]]
+        return self.damaged(self.choice([as_json] * 8 + unusual))
 
     def headers(self) -> list | None:
         def context() -> bytes:

@@ -159,10 +159,11 @@ def test_nearest_items_equal_all_pairs_checked(spark, monkeypatch, min_shared):
     held = {f"item{n}": {str(t) for t in range(40) if draw.random() < (0.7 if t < 4 else 0.04)} for n in range(150)}
     expected = []
     for item, own in held.items():
-        others = [(-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in held.items() if own]
-        best = sorted(entry for entry in others if entry[1] != item and entry[2] >= min_shared)[:3]
-        expected += [(item, place, other, shared, -score) for place, (score, other, shared) in enumerate(best, 1)]
-    holdings = spark.createDataFrame([(item, token) for item, own in held.items() for token in own], "item string, token string")
+        overlaps = {other: len(own & theirs) for other, theirs in held.items() if other != item}
+        ranked = sorted((-n / len(own | held[other]), other, n) for other, n in overlaps.items() if n >= min_shared)
+        expected += [(item, place, other, n, -score) for place, (score, other, n) in enumerate(ranked[:3], 1)]
+    rows = [(item, token) for item, own in held.items() for token in own]
+    holdings = spark.createDataFrame(rows, "item string, token string")
     assert_same_rows(rows_of(similarity.nearest_by_jaccard(holdings, 3, min_shared)), expected)
 
 

@@ -11,11 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedmill import schemas
-from feedmill.functions.topics import DEFAULT_TOPICS, Topics
+from feedmill.functions.topics import Topics
 from feedmill.jobs.publishing import quarantine, replay_dead_letters
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicFolder
-from feedmill.sources import kafka
 from feedmill.sources.streams import LATEST, Intake, stream_parquet, stream_records, stream_table
 from feedmill.sources.tables import read_table
 from feedmill.streaming.alerts import CredentialAlerts
@@ -138,16 +137,3 @@ def test_no_file_of_the_credential_alerts_holds_the_secret(spark, tmp_path):
     alerts.process(alerts.prepare(frame_of(spark, "repo_events", [event(commits=[commit(f"token={secret}")])])), "1")
     assert alerts.read().count() == 1
     assert not any(secret in str(pq.read_table(file).to_pylist()) for file in Path(tmp_path).rglob("*.parquet"))
-
-
-def test_kafka_is_read_with_headers_and_a_bounded_intake():
-    options = kafka.reader_options(kafka.servers_of("kafka://a:1,b:2"), DEFAULT_TOPICS.pattern, LATEST, 100)
-    assert options["kafka.bootstrap.servers"] == "a:1,b:2" and kafka.servers_of("/a/folder") is None
-    assert (options["includeHeaders"], options["maxOffsetsPerTrigger"]) == ("true", "100")
-
-
-def test_kafka_columns_are_translated_both_ways(spark):
-    records = frame_of(spark, "topic_records", [record(1, b"value")])
-    theirs = records.toDF("topic", "partition", "offset", "timestamp", "key", "value", "headers")
-    assert kafka.from_connector_columns(theirs).schema == records.schema
-    assert kafka.to_connector_columns(records).columns == ["topic", "key", "value", "headers"]

@@ -14,7 +14,7 @@ from feedmill.learning import bots, forecast, recommender, sentiment_model
 from feedmill.learning.common import accuracy_report
 from feedmill.plans import learning
 from tests.comparison import assert_same_rows, rows_of
-from tests.made_up import at, event, frame_of, read_rows, write_tables
+from tests.made_up import at, event, events_with, frame_of, read_rows, write_tables
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -49,7 +49,7 @@ def test_a_saved_sentiment_model_scores_elsewhere(spark, tmp_path):
 def test_time_zones_beat_the_commonest_zone(spark, large_dir):
     profiles, rows = profiles_by_login(large_dir), rows_of(learning.infer_actor_timezone(spark, large_dir))
     zones = {predicted for _, _, predicted in rows}
-    held_out = [(profiles[login], predicted) for login, _, predicted in rows if profiles[login].get("timezone") in zones]
+    held_out = [(profiles[login], zone) for login, _, zone in rows if profiles[login].get("timezone") in zones]
     assert len(held_out) > 200 and all(profile["actor_id"] % 5 == 0 for profile, _ in held_out)
     assert gain_over_majority([(profile["timezone"], predicted) for profile, predicted in held_out]) > 0.25
 
@@ -102,7 +102,7 @@ def test_segments_halve_the_spread_of_mixes(spark, sample_dir):
 
 
 def test_forecast_beats_the_flat_mean(spark, large_dir):
-    events = [(row["type"], row["event_ts"]) for row in read_rows(large_dir, "repo_events") if row["type"] and row["event_ts"]]
+    events = [(row["type"], row["event_ts"]) for row in events_with(large_dir, "type", "event_ts")]
     dates = sorted({moment.date() for _, moment in events})
     training = Counter(kind for kind, moment in events if moment.date() < dates[-1])
     actuals = Counter((kind, moment.hour) for kind, moment in events if moment.date() == dates[-1])
@@ -122,7 +122,7 @@ def test_a_steady_rhythm_is_forecast_exactly(spark):
 
 
 def split_pairs(data_dir: str) -> tuple[dict[str, set], set]:
-    rows = [r for r in read_rows(data_dir, "repo_events") if None not in (r["actor_login"], r["repo_name"], r["event_ts"])]
+    rows = events_with(data_dir, "actor_login", "repo_name", "event_ts")
     cut = max(row["event_ts"] for row in rows).date() - timedelta(2)
     touched, later = defaultdict(set), set()
     for row in rows:
@@ -151,7 +151,10 @@ def test_recommendations_are_the_best_scores_of_all_untouched_repos(spark, data_
     weight, expected = recommender.POPULARITY_WEIGHT, []
     for actor, own in touched.items():
         known = Counter(owner[repo] for repo in own)
-        rate = {o: weight / audience.total() + (1 - weight) * known[o] / len(own) / n for o, n in owner_audience.items()}
+        rate = {
+            name: weight / audience.total() + (1 - weight) * known[name] / len(own) / size
+            for name, size in owner_audience.items()
+        }
         scores = sorted((audience[repo] * rate[owner[repo]] for repo in audience.keys() - own), reverse=True)
         expected += [(actor, place, score) for place, score in enumerate(scores[:10], start=1)]
     result = learning.recommend_repos(spark, data_dir).toArrow()
@@ -164,7 +167,8 @@ def test_a_sudden_change_is_more_unusual_than_constant_bustle(spark, tmp_path):
         return [event(actor_login=actor, event_ts=at(days=day)) for day in range(14)] * per_day
 
     events = [row for n in range(30) for row in days_of(f"dev{n}", 1 + n % 3)] + days_of("busy", 40)
-    events += [event(actor_login="dev7", type="DeleteEvent", repo_name=f"r/{n}", event_ts=at(days=5)) for n in range(12)]
+    deletion = event(actor_login="dev7", type="DeleteEvent", event_ts=at(days=5))
+    events += [deletion | {"repo_name": f"r/{n}"} for n in range(12)]
     events += [event(actor_login=None), event(event_ts=None), event(type=None, repo_name=None)]
     ranked = learning.unusual_actor_days(spark, write_tables(tmp_path, repo_events=events))
     rows = rows_of(ranked, "place", "actor_login", "date", "main_signal", "score")

@@ -14,7 +14,6 @@ from feedmill.operators.ordered import as_of, highest, neighbours, total, with_r
 from feedmill.operators.quantiles import exact_percentiles
 from feedmill.sources.tables import read_table
 from tests.comparison import assert_same_rows, in_order, rows_of
-from tests.made_up import at
 
 KEYS = ["hot", "hot", "hot", "cold", None]
 
@@ -53,24 +52,23 @@ def test_neighbours_within_and_across_blocks(spark, readings):
 @pytest.mark.parametrize("strictly_before", [False, True])
 @pytest.mark.parametrize("look_ahead", [False, True])
 def test_as_of_on_and_around_block_edges(spark, strictly_before, look_ahead):
-    moments = [at(seconds) for seconds in (0, 599, 600, 601, 1200, 90_000)]
+    moments = [0, 599, 600, 601, 1200, 90_000]
     history = [("a", moment, 2**number) for number, moment in enumerate(moments[1:-1])]
     probes = [(key, moment) for key in "ab" for moment in moments]
 
-    def counts(seen, asked) -> bool:
+    def counts(seen: int, asked: int) -> bool:
         return not strictly_before if seen == asked else (seen > asked) == look_ahead
 
-    expected = [(*probe, sum(n for key, ts, n in history if key == probe[0] and counts(ts, probe[1]))) for probe in probes]
-    answered = as_of(
-        spark.createDataFrame([(key, f"{ts}Z") for key, ts in probes]).selectExpr("_1 AS key", "timestamp(_2) AS ts"),
-        spark.createDataFrame([(f"{ts}Z", n) for _, ts, n in history]).selectExpr("'a' AS key", "timestamp(_1) AS ts", "_2"),
-        ["key"],
-        "ts",
-        {"sum": total("_2")},
-        strictly_before,
-        look_ahead,
-    )
-    assert_same_rows(rows_of(answered), expected)
+    def timed(rows: list[tuple], *columns: str):
+        return spark.createDataFrame(rows, ["key", "ts", *columns]).withColumn("ts", F.timestamp_seconds("ts"))
+
+    expected = [
+        (key, asked, sum(n for owner, seen, n in history if owner == key and counts(seen, asked)))
+        for key, asked in probes
+    ]
+    columns = {"sum": total("n")}
+    answered = as_of(timed(probes), timed(history, "n"), ["key"], "ts", columns, strictly_before, look_ahead)
+    assert_same_rows(rows_of(answered.withColumn("ts", F.unix_seconds("ts"))), expected)
 
 
 def test_exact_percentiles_across_many_blocks(spark):

@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows, rows_of
 
 
 def test_missing_columns_give_empty_statistics(spark):
-    rated = spark.createDataFrame([("positive", "none"), ("positive", "x"), (None, None)], "sentiment string, commits string")
+    rated = spark.createDataFrame([("positive", "none"), ("positive", "x"), (None, None)], ["sentiment", "commits"])
     assert_same_rows(
         rows_of(reporting.profile(rated)),
         [

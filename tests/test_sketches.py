@@ -12,7 +12,7 @@ from feedmill.plans import community, metrics, quality
 from feedmill.sources.tables import read_parquet
 from feedmill.streaming.metrics import HeavyRepos
 from tests.comparison import rows_of
-from tests.made_up import event, frame_of, read_rows
+from tests.made_up import event, events_with, frame_of
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -20,10 +20,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def events_with(data_dir: str, *columns: str) -> list[dict]:
-    return [row for row in read_rows(data_dir, "repo_events") if all(row[c] is not None for c in columns)]
-
-
 def is_near(estimate: int, actors: list) -> bool:
     return abs(estimate - len(set(actors))) <= max(0.05 * len(set(actors)), 2)
 

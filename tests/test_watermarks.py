@@ -38,7 +38,8 @@ def test_each_closed_hour_appears_once_with_its_dropped_rows(spark, tmp_path):
 
 def test_the_watermarked_consumer_gives_the_closed_windows_of_the_exact_one(spark, tmp_path):
     hours = [0, 0, 1, 23.99, 24, 30, 31.05]
-    pushes = [document(created_at=f"{at(hours=h).isoformat()}Z", payload={"commits": [commit("good"), None]}) for h in hours]
+    payload = {"commits": [commit("good"), None]}
+    pushes = [document(created_at=f"{at(hours=hour).isoformat()}Z", payload=payload) for hour in hours]
     records = [record(*numbered) for numbered in enumerate([*pushes, document(type=None, repo=None), None])]
     lexicon = [{"token": token, "valence": valence} for token, valence in LEXICON.items()]
     data_dir = write_tables(tmp_path, topic_records=records * 2, sentiment_lexicon=lexicon)
