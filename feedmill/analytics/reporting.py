@@ -16,9 +16,9 @@ from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 from feedmill.functions.columns import length_or_zero, one_row_each, or_zero
 from feedmill.functions.times import MINUTE, format_instant, period_start, utc_date
 from feedmill.operators.events import commit_count, commit_messages
-from feedmill.operators.lexicon import Lexicon
 from feedmill.operators.metrics import TOP_PLACES
 from feedmill.operators.ordered import total, with_running
+from feedmill.operators.scoring import Scorer
 from feedmill.sinks.files import Folder
 
 REPORT_NAME = "report.md"
@@ -62,15 +62,15 @@ def profile(events: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, parts, totals.select(one_row_each("metric", cases)))
 
 
-def dashboard_datasets(events: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
+def dashboard_datasets(events: DataFrame, scorer: Scorer | None = None) -> DataFrame:
     """The data of the four charts as rows of `figure, label, place, n`.
 
-    Sentiment comes from a `sentiment` column, or else from scoring the commits with `lexicon`.
+    Sentiment comes from a `sentiment` column, or else from scoring the commits with `scorer`.
     """
     figures = {
         "top_repos": _placed(top_repos(events)),
         "event_types": _placed(value_counts(events, "type")),
-        "sentiment": _placed(value_counts(_with_sentiment(events, lexicon), "sentiment")),
+        "sentiment": _placed(value_counts(_with_sentiment(events, scorer), "sentiment")),
     }
     if "event_ts" in events.columns:
         place = {"place": total(F.lit(1))}
@@ -153,7 +153,7 @@ def _commit_entries(events: DataFrame) -> Column:
     return commit_count() if "author" in fields else length_or_zero("commits")
 
 
-def _with_sentiment(events: DataFrame, lexicon: Lexicon | None) -> DataFrame:
-    if "sentiment" in events.columns or not lexicon or "message" not in (_commit_fields(events) or []):
+def _with_sentiment(events: DataFrame, scorer: Scorer | None) -> DataFrame:
+    if "sentiment" in events.columns or not scorer or "message" not in (_commit_fields(events) or []):
         return events
-    return lexicon.score(commit_messages(events).dropna())
+    return scorer.score(commit_messages(events).dropna())

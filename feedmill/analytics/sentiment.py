@@ -2,66 +2,27 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Mapping
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions import sentiment
 from feedmill.functions.columns import present
 from feedmill.functions.sentiment import LABELS, NEGATIVE, POSITIVE
 from feedmill.functions.times import WEEK_DAYS, utc_date
 from feedmill.operators.events import commit_messages, commit_rows
-from feedmill.operators.lexicon import Lexicon, Scoring
+from feedmill.operators.scoring import Scorer
 from feedmill.sources.tables import literal_rows
 
-# Takes a batch of messages, none null, and gives each a score between -1 and 1.
-Scorer = Callable[[pd.Series], pd.Series]
-
-_COMMIT_COLUMNS = ("id", "commit_pos", "sha")
-
 
-def score_commits(events: DataFrame, lexicon: Lexicon, scoring: Scoring = sentiment.plain_score) -> DataFrame:
+def score_commits(events: DataFrame, scorer: Scorer) -> DataFrame:
     """The `compound` score and `sentiment` label of every commit entry."""
-    commits = commit_rows(events).select(*_COMMIT_COLUMNS, "message")
-    return lexicon.score(commits, scoring).drop("message")
-
-
-def score_commits_with(events: DataFrame, scorer: Scorer) -> DataFrame:
-    """Like `score_commits`, with a scorer of your own that runs on Arrow batches in the tasks."""
-
-    def score(messages: pd.Series) -> pd.Series:
-        scores = pd.Series(0.0, index=messages.index)
-        known = messages.notna()
-        if known.any():
-            scores[known] = pd.Series(scorer(messages[known])).to_numpy(float, na_value=0.0)
-        return scores
-
-    scored = commit_rows(events).select(*_COMMIT_COLUMNS, F.pandas_udf(score, "double")("message").alias("compound"))
-    return scored.withColumn("sentiment", sentiment.label(F.col("compound")))
-
-
-def phrase_scorer(valences: Mapping[str, float]) -> Scorer:
-    """A scorer for phrases and emoticons, which a lexicon of single words cannot match."""
-    weights = {phrase.lower(): valence for phrase, valence in valences.items()}
-    longest_first = "|".join(map(re.escape, sorted(weights, key=len, reverse=True)))
-    pattern = re.compile(rf"(?<!\w)(?:{longest_first})(?!\w)")
-    normalisation = sentiment.NORMALISATION
-
-    def scorer(messages: pd.Series) -> pd.Series:
-        found = messages.str.lower().str.findall(pattern)
-        totals = found.map(lambda phrases: sum(weights.get(phrase, 0.0) for phrase in phrases))
-        return totals / (totals**2 + normalisation) ** 0.5
-
-    return scorer
+    commits = commit_rows(events).select("id", "commit_pos", "sha", "message")
+    return scorer.score(commits).drop("message")
 
 
-def lexicon_agreement(ratings: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The nine-cell confusion table of people's ratings against the lexicon's labels."""
+def agreement(ratings: DataFrame, scorer: Scorer) -> DataFrame:
+    """The nine-cell confusion table of people's ratings against the scorer's labels."""
     rated = ratings.where(F.col("sentiment").isin(*LABELS)).selectExpr("sentiment AS rated", "message")
-    found = lexicon.score(rated).selectExpr("rated", "sentiment AS scored", "1L AS n")
+    found = scorer.score(rated).selectExpr("rated", "sentiment AS scored", "1L AS n")
     every_cell = [{"rated": a, "scored": b, "n": 0} for a in LABELS for b in LABELS]
     cells = (
         found.union(literal_rows(ratings.sparkSession, every_cell, "rated string, scored string, n long"))
@@ -72,11 +33,11 @@ def lexicon_agreement(ratings: DataFrame, lexicon: Lexicon) -> DataFrame:
     return cells.withColumn("rated_share", F.try_divide("messages", rated_total))
 
 
-def daily_repo_mood(events: DataFrame, lexicon: Lexicon) -> DataFrame:
+def daily_repo_mood(events: DataFrame, scorer: Scorer) -> DataFrame:
     """Labels per repository and day, and their balance over the trailing week as `mood_7d`."""
     usable = events.where(present("repo_name", "event_ts"))
     messages = commit_messages(usable, "repo_name", utc_date("event_ts").alias("date")).dropna()
-    days = lexicon.score(messages).groupBy("repo_name", "date").agg(
+    days = scorer.score(messages).groupBy("repo_name", "date").agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("sentiment") == POSITIVE).alias("positives"),
         F.count_if(F.col("sentiment") == NEGATIVE).alias("negatives"),

@@ -16,6 +16,7 @@ from feedmill.cli.options import (
     REGISTRY,
     REJECTS,
     RESULT,
+    SENTIMENT,
     TOPIC_NAMES,
     TOPIC_OUTPUT,
     Commands,
@@ -23,12 +24,12 @@ from feedmill.cli.options import (
     optional,
     registry_at,
     required,
+    scorer_of,
     sink_of,
     topics_of,
 )
 from feedmill.jobs import archive, publishing
 from feedmill.jobs.delivery import bounded_delivery_check
-from feedmill.operators.lexicon import Lexicon
 from feedmill.plans.catalog import all_queries
 from feedmill.schemas import PUSH
 from feedmill.sinks.parquet import write_parquet
@@ -59,11 +60,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
     print(reporting.write_report(lines, args.output, args.name))
 
 
-@COMMANDS.add(EVENTS, RESULT, optional("--lexicon", "Parquet table of token and valence"))
+@COMMANDS.add(EVENTS, RESULT, *SENTIMENT)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """The data behind the dashboard's four charts."""
-    lexicon = Lexicon(read_parquet(spark, args.lexicon)) if args.lexicon else None
-    emit(reporting.dashboard_datasets(read_parquet(spark, args.parquet), lexicon), args)
+    emit(reporting.dashboard_datasets(read_parquet(spark, args.parquet), scorer_of(spark, args)), args)
 
 
 @COMMANDS.add(

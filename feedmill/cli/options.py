@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pkgutil
 from argparse import Namespace
 from collections.abc import Callable
 from typing import Any
@@ -9,7 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.sentiment import plain_score, rule_score
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
+from feedmill.operators.scoring import CustomScorer, Lexicon, Scorer
 from feedmill.sinks.topics import TopicSink, open_topics
 from feedmill.sources.registry import Registry
 from feedmill.sources.tables import read_parquet
@@ -53,6 +56,20 @@ TOPIC_NAMES = (
     optional("--topic-prefix", "event topics are <prefix>.<type>", default=DEFAULT_TOPICS.prefix),
     optional("--dead-letter-topic", "topic of dead letters", default=DEFAULT_TOPICS.dead_letter),
 )
+SENTIMENT = (
+    optional("--lexicon", "score commit messages by this Parquet table of token and valence"),
+    optional("--rules", "with the lexicon, heed negations, intensifiers and exclamation marks", action="store_true"),
+    optional("--scorer", "instead of a lexicon, module:function from a pandas Series of messages to their scores"),
+)
+
+
+def scorer_of(spark: SparkSession, args: Namespace) -> Scorer | None:
+    """The scorer that `SENTIMENT` chose, if any."""
+    if args.scorer:
+        return CustomScorer(pkgutil.resolve_name(args.scorer))
+    if args.lexicon:
+        return Lexicon(read_parquet(spark, args.lexicon), rule_score if args.rules else plain_score)
+    return None
 
 
 def topics_of(args: Namespace) -> Topics:

@@ -12,17 +12,19 @@ from feedmill.cli.options import (
     OUTPUT,
     RECORDS,
     REGISTRY,
+    SENTIMENT,
     TOPIC_NAMES,
     TOPIC_OUTPUT,
     Commands,
     optional,
     registry_at,
     required,
+    scorer_of,
     sink_of,
     topics_of,
 )
 from feedmill.operators import metrics
-from feedmill.operators.lexicon import Lexicon
+from feedmill.operators.scoring import Lexicon
 from feedmill.sinks.table import Table
 from feedmill.sources import streams
 from feedmill.sources.streams import DEFAULT_INTAKE, Intake
@@ -121,13 +123,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 @COMMANDS.add(
     *CONSUMING,
-    required("--lexicon", "Parquet table of token and valence"),
+    *SENTIMENT,
     optional("--watermark", "close windows this many seconds after their end, and drop later events", type=int),
 )
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Keep six windowed metrics and a span log from the event topics."""
-    lexicon = Lexicon(read_parquet(spark, args.lexicon))
-    consumer = MetricsConsumer(spark, args.output, lexicon, topics_of(args), args.watermark)
+    scorer = scorer_of(spark, args)
+    if not scorer:
+        raise SystemExit("consume needs --lexicon or --scorer")
+    consumer = MetricsConsumer(spark, args.output, scorer, topics_of(args), args.watermark)
     _run(spark, args, *consumer.stages(_records(spark, args)))
 
 

@@ -5,6 +5,7 @@ or a popular one of an owner whose repositories they already work in.
 
     score = audience of the repository * (w / all audiences + (1 - w) * affinity / owner's audiences)
 
+The weight w is the one that best predicts each of a developer's repositories from their others.
 Within an owner the order is that of popularity, so the best untouched repositories lie at the top
 of a few ranked lists. Reading just far enough down each gives the exact top places without scoring
 every pair.
@@ -12,8 +13,6 @@ every pair.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +24,10 @@ from feedmill.operators.ordered import total, with_running
 from feedmill.operators.ranking import top_per_group
 from feedmill.sinks.scratch import materialize, materialize_measuring
 
-POPULARITY_WEIGHT = 0.5
+CANDIDATE_WEIGHTS = tuple(step / 10 for step in range(1, 10))
 
+# The name of the list of all repositories; no owner's name has a slash.
+_EVERYTHING = "/"
 # Repositories of equal audience are ranked in this many lots, so that no task sorts them all.
 _TIE_LOTS = 256
 
@@ -43,16 +44,13 @@ def recommend(events: DataFrame, places: int = 10) -> DataFrame:
     touched = events.select("actor_login", "repo_name").dropna().distinct()
     touched, pairs = materialize_measuring(touched.withColumn("owner", owner_of("repo_name")), F.count("*"))
 
-    # Everything is listed once under its owner and once in the list of all, whose name no owner has.
-    listed = touched.withColumn("list", F.explode(F.array("owner", F.lit("/"))))
-    charts = materialize(_ranked(listed.groupBy("list", "repo_name").agg(F.count("*").alias("audience")), ["list"]))
-    sizes = charts.groupBy("list").agg(F.sum("audience").alias("list_audience"), F.count("*").alias("length"))
-    breadth = touched.groupBy("actor_login").agg(F.count("*").alias("breadth"))
+    listed = touched.withColumn("list", F.explode(F.array("owner", F.lit(_EVERYTHING))))
+    charts = materialize(_ranked(listed.groupBy("list", "repo_name").agg(F.count("*").alias("audience"))))
+    interests = materialize(_interests(listed, charts))
 
-    interests = listed.groupBy("actor_login", "list").agg(F.count("*").alias("known"))
-    interests = lookup(lookup(interests, breadth, "actor_login"), sizes, "list")
-    affinity = F.when(F.col("list") != "/", F.expr("known / breadth / list_audience"))
-    rate = POPULARITY_WEIGHT / max(pairs, 1) + (1 - POPULARITY_WEIGHT) * or_zero(affinity)
+    weight = _popularity_weight(interests, pairs)
+    affinity = F.when(F.col("list") != _EVERYTHING, F.expr("known / breadth / list_audience"))
+    rate = weight / max(pairs, 1) + (1 - weight) * or_zero(affinity)
     wanted = _ranks_up_to(interests.withColumn("rate", rate), F.least(F.col("known") + places, "length"))
 
     scored = (
@@ -65,10 +63,27 @@ def recommend(events: DataFrame, places: int = 10) -> DataFrame:
     return ranked.select("actor_login", "place", "repo_name", "score")
 
 
-def _ranked(repos: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _interests(listed: DataFrame, charts: DataFrame) -> DataFrame:
+    """Per developer and list, the repositories `known` there and the `breadth` of all they know."""
+    known = listed.groupBy("actor_login", "list").agg(F.count("*").alias("known"))
+    breadths = known.where(F.col("list") == _EVERYTHING).selectExpr("actor_login", "known AS breadth")
+    sizes = charts.groupBy("list").agg(F.sum("audience").alias("list_audience"), F.count("*").alias("length"))
+    return lookup(lookup(known, breadths, "actor_login"), sizes, "list")
+
+
+def _popularity_weight(interests: DataFrame, pairs: int) -> float:
+    """The candidate weight with the highest leave-one-out likelihood."""
+    examples = interests.where((F.col("list") != _EVERYTHING) & (F.col("breadth") > 1))
+    affinity = F.expr("(known - 1) / (breadth - 1) / list_audience")
+    likelihoods = [F.sum(F.col("known") * F.log(w / max(pairs, 1) + (1 - w) * affinity)) for w in CANDIDATE_WEIGHTS]
+    _, weight = max(zip(examples.agg(*map(or_zero, likelihoods)).first(), CANDIDATE_WEIGHTS))
+    return weight
+
+
+def _ranked(repos: DataFrame) -> DataFrame:
     """Number each list's repositories from 1, by falling audience."""
     block = -F.col("audience") * _TIE_LOTS + F.pmod(F.xxhash64("repo_name"), F.lit(_TIE_LOTS))
-    return with_running(repos, keys, block, ["repo_name"], {"rank": total(F.lit(1))})
+    return with_running(repos, ["list"], block, ["repo_name"], {"rank": total(F.lit(1))})
 
 
 def _ranks_up_to(rows: DataFrame, depth: Column, run: int = 4096) -> DataFrame:

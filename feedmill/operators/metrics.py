@@ -12,8 +12,8 @@ from feedmill.functions.columns import length_or_zero
 from feedmill.functions.times import DAY, HOUR, period_start, utc_date
 from feedmill.operators.dimensions import LanguageHistory, current_profiles
 from feedmill.operators.events import commit_messages
-from feedmill.operators.lexicon import Lexicon
 from feedmill.operators.ranking import top_per_group
+from feedmill.operators.scoring import Scorer
 
 WINDOW_COLUMNS = ("window_start", "window_end", "date")
 TOP_PLACES = 10
@@ -89,9 +89,9 @@ COMMITS_1H = Metric("commits_1h", HOUR, "repo_name", "commits", _commits_by_repo
 UNKNOWN_ZONES_24H = Metric("tz_24h", DAY, "timezone", "count", _events_by("string(NULL) AS timezone"))
 
 
-def sentiment_1h(lexicon: Lexicon) -> Metric:
+def sentiment_1h(scorer: Scorer) -> Metric:
     """Commit messages per hour and sentiment label."""
-    return Metric("sentiment_1h", HOUR, "sentiment", "count", _commits_by_message, lexicon.score)
+    return Metric("sentiment_1h", HOUR, "sentiment", "count", _commits_by_message, scorer.score)
 
 
 def timezones_24h(profiles: DataFrame) -> Metric:
@@ -116,9 +116,9 @@ def languages_1h(snapshots: DataFrame) -> Metric:
     return Metric("languages_1h", HOUR, "main_language", "commits", _commits_by_repo, with_language)
 
 
-def standard_metrics(lexicon: Lexicon) -> list[Metric]:
+def standard_metrics(scorer: Scorer) -> list[Metric]:
     """The six metrics that the consumer keeps."""
-    return [EVENTS_BY_REPO_1H, TYPES_1H, TYPES_24H, COMMITS_1H, UNKNOWN_ZONES_24H, sentiment_1h(lexicon)]
+    return [EVENTS_BY_REPO_1H, TYPES_1H, TYPES_24H, COMMITS_1H, UNKNOWN_ZONES_24H, sentiment_1h(scorer)]
 
 
 def top_repos_per_hour(counts: DataFrame, places: int = TOP_PLACES) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmill.jobs.publishing import quarantine
 from feedmill.operators.events import accepted, commit_count, parse_records
-from feedmill.operators.lexicon import Lexicon
 from feedmill.operators.metrics import TYPES_1H
+from feedmill.operators.scoring import Lexicon
 from feedmill.operators.tracing import spans
 from feedmill.plans.workspace import Workspace
 from feedmill.schemas import RECORD_KEY

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators import metrics
-from feedmill.operators.lexicon import Lexicon
+from feedmill.operators.scoring import Lexicon
 from feedmill.plans.workspace import Workspace
 from feedmill.sources.streams import stream_table
 from feedmill.sources.tables import read_table

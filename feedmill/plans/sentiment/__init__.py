@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.analytics import sentiment
-from feedmill.functions.sentiment import rule_score
-from feedmill.operators.lexicon import Lexicon
+from feedmill.functions.sentiment import plain_score, rule_score
+from feedmill.operators.scoring import CustomScorer, Formula, Lexicon, ScoreFunction, phrase_scores
 from feedmill.sources.tables import read_table
 
 # Valences of the scorer that stands in when the user supplies none.
@@ -39,11 +39,11 @@ def commit_sentiment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike in `commit_sentiment`, "not good" is negative and "very good!" outscores "good".
     """
     events = read_table(spark, data_dir, "repo_events")
-    return sentiment.score_commits(events, _lexicon(spark, data_dir), rule_score).drop("sha")
+    return sentiment.score_commits(events, _lexicon(spark, data_dir, rule_score)).drop("sha")
 
 
 def commit_sentiment_custom_scorer(
-    spark: SparkSession, data_dir: str, scorer: sentiment.Scorer | None = None
+    spark: SparkSession, data_dir: str, scorer: ScoreFunction | None = None
 ) -> DataFrame:
     """Label every commit message with your own scorer, by default one for phrases and emoticons.
 
@@ -51,7 +51,7 @@ def commit_sentiment_custom_scorer(
     neutral.
     """
     events = read_table(spark, data_dir, "repo_events")
-    return sentiment.score_commits_with(events, scorer or sentiment.phrase_scorer(_EXAMPLE_PHRASES))
+    return sentiment.score_commits(events, CustomScorer(scorer or phrase_scores(_EXAMPLE_PHRASES)))
 
 
 def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A confusion table of nine rows. `rated_share` is a cell's part of all messages with that rating.
     """
-    return sentiment.lexicon_agreement(read_table(spark, data_dir, "commit_labels"), _lexicon(spark, data_dir))
+    return sentiment.agreement(read_table(spark, data_dir, "commit_labels"), _lexicon(spark, data_dir))
 
 
 def repo_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +70,5 @@ def repo_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.daily_repo_mood(read_table(spark, data_dir, "repo_events"), _lexicon(spark, data_dir))
 
 
-def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
+def _lexicon(spark: SparkSession, data_dir: str, formula: Formula = plain_score) -> Lexicon:
+    return Lexicon(read_table(spark, data_dir, "sentiment_lexicon"), formula)

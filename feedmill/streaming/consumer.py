@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.events import parse_events
-from feedmill.operators.lexicon import Lexicon
 from feedmill.operators.metrics import Metric, standard_metrics
 from feedmill.operators.polls import good_pages, page_elements
+from feedmill.operators.scoring import Scorer
 from feedmill.operators.tracing import spans
 from feedmill.schemas import EVENTS, HEADERS
 from feedmill.sinks.topics import TopicFolder
@@ -39,7 +39,7 @@ class MetricsConsumer:
         self,
         spark: SparkSession,
         output: str,
-        lexicon: Lexicon,
+        scorer: Scorer,
         topics: Topics = DEFAULT_TOPICS,
         watermark_seconds: int | None = None,
     ) -> None:
@@ -50,7 +50,7 @@ class MetricsConsumer:
 
         self.log = EventLog(spark, output, topics)
         self.spans_path = f"{output}/spans"
-        self.folders = [folder_for(metric) for metric in standard_metrics(lexicon)]
+        self.folders = [folder_for(metric) for metric in standard_metrics(scorer)]
 
     def stages(self, records: DataFrame) -> list[list[Job]]:
         """The jobs to run on a stream of records."""

@@ -87,7 +87,7 @@ class PublishedFeedIngest(EventIngest):
 
     def check(self, records: DataFrame) -> DataFrame:
         """Parse every record."""
-        return parse_events(records, json_text.utf8_text("msg_value"))
+        return parse_events(spread(records), json_text.utf8_text("msg_value"))
 
 
 class MixedFormatLog(EventLog):

@@ -66,6 +66,12 @@ def test_the_consumer_writes_six_metrics_and_spans(run, stored, tmp_path):
         assert list((tmp_path / "out" / name).rglob("date=2025-03-06/*.parquet"))
 
 
+def test_the_consumer_takes_a_scorer_of_ones_own(run, stored):
+    # This function scores every message 0, where the lexicon finds the twice-sent commit positive.
+    run(f"consume --source ~/log --scorer pandas:isna --output ~/out --checkpoint ~/c {ONCE_FROM_EARLIEST}")
+    assert stored("out/sentiment_1h", "sentiment", "count") == [("neutral", 2)]
+
+
 def test_raw_answers_are_published_and_ranked(run, stored, tmp_path):
     answer = tmp_path / "answers" / "poller" / "1.json"
     answer.parent.mkdir(parents=True)

@@ -148,7 +148,17 @@ def test_recommendations_are_the_best_scores_of_all_untouched_repos(spark, data_
     audience = Counter(repo for repos in touched.values() for repo in repos)
     owner = {repo: repo.split("/")[0] for repo in audience}
     owner_audience = Counter(owner[repo] for repo in audience.elements())
-    weight, expected = recommender.POPULARITY_WEIGHT, []
+
+    def likelihood(weight: float) -> float:
+        affinities = [
+            sum(owner[other] == owner[repo] for other in own - {repo}) / (len(own) - 1) / owner_audience[owner[repo]]
+            for own in touched.values()
+            for repo in own
+            if len(own) > 1
+        ]
+        return sum(math.log(weight / audience.total() + (1 - weight) * affinity) for affinity in affinities)
+
+    weight, expected = max(recommender.CANDIDATE_WEIGHTS, key=likelihood), []
     for actor, own in touched.items():
         known = Counter(owner[repo] for repo in own)
         rate = {

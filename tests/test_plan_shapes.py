@@ -8,8 +8,8 @@ import pytest
 
 from feedmill.operators.events import accepted, parse_records
 from feedmill.operators.joins import lookup
-from feedmill.operators.lexicon import Lexicon
 from feedmill.operators.metrics import TYPES_1H, standard_metrics
+from feedmill.operators.scoring import Lexicon
 from feedmill.plans import broker, community, networks, reporting
 from feedmill.sources.tables import read_table
 

@@ -8,7 +8,7 @@ import pytest
 
 from feedmill.analytics.sentiment import score_commits
 from feedmill.functions.sentiment import plain_score, rule_score
-from feedmill.operators.lexicon import Lexicon
+from feedmill.operators.scoring import Lexicon
 from feedmill.plans.sentiment import commit_sentiment_custom_scorer
 from feedmill.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
@@ -19,10 +19,10 @@ def pushes_with(*messages: str | None) -> list[dict]:
     return [event(commits=[commit(message) for message in messages])]
 
 
-@pytest.mark.parametrize("scoring", [plain_score, rule_score])
-def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, awkward_dir, scoring):
+@pytest.mark.parametrize("formula", [plain_score, rule_score])
+def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, awkward_dir, formula):
     events, entries = (read_table(spark, awkward_dir, name) for name in ("repo_events", "sentiment_lexicon"))
-    inlined, joined = (score_commits(events, Lexicon(entries, limit), scoring) for limit in (100, 2))
+    inlined, joined = (score_commits(events, Lexicon(entries, formula, limit)) for limit in (100, 2))
     assert_same_rows(rows_of(joined), rows_of(inlined))
 
 
@@ -37,8 +37,8 @@ def test_rules_on_worked_examples(spark):
         "filler " * 20_000 + "bad": -2,
     }
     entries = [{"token": "good", "valence": 2.0}, {"token": "bad", "valence": -2.0}]
-    lexicon = Lexicon(frame_of(spark, "sentiment_lexicon", entries))
-    scored = score_commits(frame_of(spark, "repo_events", pushes_with(*sums)), lexicon, rule_score)
+    lexicon = Lexicon(frame_of(spark, "sentiment_lexicon", entries), rule_score)
+    scored = score_commits(frame_of(spark, "repo_events", pushes_with(*sums)), lexicon)
     expected = enumerate(total / math.sqrt(total**2 + 15) for total in sums.values())
     assert_same_rows(rows_of(scored, "commit_pos", "compound"), expected)
 
