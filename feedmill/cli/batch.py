@@ -170,10 +170,16 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     archive.backfill(counts, events)
 
 
-@COMMANDS.add(TABLE, optional("--parquet", "take the events from here instead of the table itself"))
+@COMMANDS.add(TABLE, optional("--parquet", "fill a new table with these events instead"))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite events into few large files per date, and switch the table over to them."""
-    archive.compact(read_parquet(spark, args.parquet or args.table), Table(spark, args.table))
+    """Rewrite a table into few large files per partition, and switch its readers over to them."""
+    if not args.parquet:
+        table = _existing_table(spark, args.table)
+        archive.compact(read_combined(table), table)
+    elif Table.find(spark, args.table):
+        raise SystemExit(f"{args.table} already holds a table")
+    else:
+        archive.compact(archive.with_event_date(read_parquet(spark, args.parquet)), Table(spark, args.table))
 
 
 @COMMANDS.add(TABLE, required("--output", "new folder"))

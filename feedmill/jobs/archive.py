@@ -34,7 +34,7 @@ def upsert_latest(archive: Table, events: DataFrame) -> None:
     # The columns after the first three only make the choice repeatable.
     order = ("ingest_ts", "event_ts", "repo_name", "type", "actor_login", "commits")
     latest = first_per_group(usable, ["id"], [F.desc(name) for name in order])
-    upsert_by_id(archive, latest.withColumn("date", utc_date("event_ts")), -F.unix_micros("ingest_ts"))
+    upsert_by_id(archive, with_event_date(latest), -F.unix_micros("ingest_ts"))
 
 
 def merge_records(archive: Table, records: DataFrame, rejects: Table, topics: Topics = DEFAULT_TOPICS) -> None:
@@ -87,19 +87,23 @@ def with_arrival_hour(events: DataFrame) -> DataFrame:
     return events.withColumn(ARRIVAL_HOUR, period_index("ingest_ts", HOUR))
 
 
-def compact(events: DataFrame, table: Table) -> None:
-    """Make `events` the whole content of `table`, in few large files per event date.
+def with_event_date(events: DataFrame) -> DataFrame:
+    """Add the `date` by which the event table is partitioned, in place of the hour of arrival."""
+    return events.drop(ARRIVAL_HOUR).withColumn("date", utc_date("event_ts"))
 
-    `events` may be that table's own rows. Readers are switched over only once the new files have
-    been read back and found to hold the same rows.
+
+def compact(rows: DataFrame, table: Table) -> None:
+    """Make `rows` the whole content of `table`, in few large files per partition.
+
+    They may be that table's own rows. Readers are switched over only once the new files have been
+    read back and found to hold the same rows.
     """
-    dated = events.drop(ARRIVAL_HOUR).withColumn("date", utc_date("event_ts"))
 
     def check(written: DataFrame) -> None:
-        if _fingerprint(written) != _fingerprint(dated):
+        if _fingerprint(written) != _fingerprint(rows):
             raise RowsChanged(f"compacting {table.path} changed its rows")
 
-    table.replace(dated, check=check)
+    table.replace(rows, check=check)
 
 
 def describe_dates(events: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = archive.with_arrival_hour(read_table(spark, data_dir, "repo_events"))
     landed = work.store("landed", arrivals, partition_by=archive.ARRIVAL_HOUR)
     compacted = work.table("events")
-    archive.compact(landed, compacted)
+    archive.compact(archive.with_event_date(landed), compacted)
     return archive.describe_dates(compacted.read())
 
 

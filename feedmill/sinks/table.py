@@ -38,6 +38,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partition = str | None
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer added a batch during a rewrite, which would have hidden that batch's rows."""
+
+
 class Changes(NamedTuple):
     """What one batch wrote: its `folders`, their `partitions`, and those of them that it `replaced`."""
 
@@ -136,7 +140,7 @@ class Table:
         """
         if self.has(batch):
             return
-        draft = _new_draft()
+        draft, newest_at_start = _new_draft(), self._newest()
         content = f"{self.path}/{draft}/{FULL}"
         write_parquet(rows, content, self.partition_by)
         if check:
@@ -147,6 +151,8 @@ class Table:
                 self._files.make(f"{draft}/{FULL}/{self.partition_by}={value or _NULL_PARTITION}")
         if also_append is not None:
             write_parquet(also_append, f"{self.path}/{draft}/{NEW}", self.partition_by)
+        if self._newest() != newest_at_start:
+            raise ConcurrentWrite(f"{self.path} changed while it was being rewritten")
         self._publish(draft, rows.schema, batch)
 
     def superseded_batches(self) -> list[str]:
@@ -167,8 +173,9 @@ class Table:
     def _publish(self, draft: str, schema: StructType, batch: str | None) -> None:
         layout = {"partition_by": self.partition_by, "schema": schema.jsonValue()}
         self._files.create_text(f"{draft}/{_LAYOUT}", [json.dumps(layout)])
-        numbers = [int(name.removeprefix("batch=").partition("_")[0]) for name in self._batches().values()]
-        name = f"batch={max(numbers, default=0) + 1:08d}_{batch or uuid.uuid4().hex}"
+        newest = self._newest()
+        number = _number_of(newest) + 1 if newest else 1
+        name = f"batch={number:08d}_{batch or uuid.uuid4().hex}"
         self._files.publish(draft, name)
         self._own_batches[name] = None
 
@@ -179,6 +186,9 @@ class Table:
         self._known_batches = known | {_batch_of(folder): folder for folder in newer}
         return self._known_batches
 
+    def _newest(self) -> str | None:
+        return max(self._batches().values(), default=None)
+
     def _contents(self, batch_folder: str) -> list[str]:
         """A batch's partition folders, full ones first. They never change, so are listed once."""
         if batch_folder not in self._listed:
@@ -187,7 +197,7 @@ class Table:
         return self._listed[batch_folder]
 
     def _layout(self) -> dict:
-        newest = max(self._batches().values(), default=None)
+        newest = self._newest()
         if not newest:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return json.loads(self._files.read_text(f"{newest}/{_LAYOUT}"))
@@ -202,6 +212,10 @@ def _new_draft() -> str:
     return f"_staging/{uuid.uuid4().hex}"
 
 
+def _number_of(batch_folder: str) -> int:
+    return int(batch_folder.removeprefix("batch=").partition("_")[0])
+
+
 def _batch_of(batch_folder: str) -> str:
     return batch_folder.partition("_")[2]
 

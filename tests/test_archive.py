@@ -55,7 +55,7 @@ def test_backfilling_twice_counts_late_events_once(spark, tmp_path):
 
 def test_compacting_a_table_in_place_keeps_every_row(spark, awkward_dir, tmp_path):
     events, table = read_table(spark, awkward_dir, "repo_events"), Table(spark, str(tmp_path))
-    archive.compact(events, table)
+    archive.compact(archive.with_event_date(events), table)
     table.append(table.read())
     archive.compact(table.read(), table)
     assert rows_of(table.read(), *EVENT_COLUMNS) == rows_of(events.union(events))
@@ -72,7 +72,7 @@ def test_compacting_a_table_in_place_keeps_every_row(spark, awkward_dir, tmp_pat
 )
 def test_a_compaction_that_changes_rows_is_not_published(spark, tmp_path, monkeypatch, damage):
     table = Table(spark, str(tmp_path))
-    archive.compact(frame_of(spark, "repo_events", [event(commits=[commit("fix"), None])] * 2), table)
+    table.append(archive.with_event_date(frame_of(spark, "repo_events", [event(commits=[commit("fix"), None])] * 2)))
     before = table.read().inputFiles()
     monkeypatch.setattr(table_module, "write_parquet", lambda rows, *where: write_parquet(damage(rows), *where))
     with pytest.raises(archive.RowsChanged):

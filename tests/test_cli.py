@@ -141,6 +141,15 @@ def test_upkeep_of_an_archive(run, stored):
     assert stored("counts", "events_count", "late_count") == [(3, 1)]
 
 
+def test_any_table_can_be_compacted_but_not_replaced_by_other_events(run, stored):
+    run("compact --parquet ~/events --table ~/archive")
+    with pytest.raises(SystemExit):
+        run("compact --parquet ~/events --table ~/archive")
+    run("republish --parquet ~/archive --output ~/topics")
+    run("compact --table ~/topics")
+    assert stored("topics", "id") == [("1",), ("9",)]
+
+
 def test_the_delivery_check_exits_with_two_on_a_gap_or_a_timeout(run, tmp_path):
     run("check-delivery --source ~/log")
     run("check-delivery --source ~/log --timeout 0", status=2)

@@ -9,7 +9,7 @@ import pytest
 from feedmill.sinks import totals as totals_module
 from feedmill.sinks.files import Folder
 from feedmill.sinks.scratch import materialize
-from feedmill.sinks.table import Table
+from feedmill.sinks.table import ConcurrentWrite, Table
 from feedmill.sinks.totals import RunningTotals
 from feedmill.sources.streams import stream_added_rows
 from feedmill.sources.tables import literal_rows, read_parquet
@@ -57,6 +57,14 @@ def test_replacing_spares_other_partitions_and_earlier_readers(spark, tmp_path,
     assert rows_of(changes.rows, "key") == [("added",), ("new",)] and changes.replaced == {MONDAY, None}
 
 
+def test_a_rewrite_never_hides_what_another_writer_added_meanwhile(spark, tmp_path, counts):
+    table, other = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    table.append(counts((MONDAY, "first", 1)))
+    with pytest.raises(ConcurrentWrite):
+        table.replace(table.read(), check=lambda _: other.append(counts((MONDAY, "meanwhile", 1))))
+    assert rows_of(table.read(), "key") == [("first",), ("meanwhile",)]
+
+
 def test_a_stream_of_added_rows_does_not_repeat_rewritten_ones(spark, tmp_path, counts):
     table, seen = Table(spark, f"{tmp_path}/table"), []
     job = batch_job("follow", stream_added_rows(table, "key string"), lambda rows, _: seen.extend(rows_of(rows)))
