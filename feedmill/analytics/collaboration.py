@@ -14,7 +14,7 @@ from feedmill.operators.ordered import neighbours, time_block
 from feedmill.operators.overlap import overlapping_pairs
 from feedmill.operators.similarity import nearest_by_jaccard
 from feedmill.schemas import PULL_REQUEST, PUSH, STAR
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 ACTOR, REPO = "actor", "repo"
 

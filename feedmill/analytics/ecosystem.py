@@ -10,7 +10,7 @@ from feedmill.operators.dimensions import latest_snapshots
 from feedmill.operators.graphs import chain_roots, page_rank, shortest_hops
 from feedmill.operators.joins import lookup
 from feedmill.schemas import RELEASE
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 
 def fork_networks(snapshots: DataFrame, events: DataFrame) -> DataFrame:

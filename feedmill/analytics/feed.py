@@ -25,7 +25,7 @@ from feedmill.operators.polls import (
 )
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import distinct_records
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 HTTP_NOT_MODIFIED = 304
 

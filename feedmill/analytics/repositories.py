@@ -17,7 +17,7 @@ from feedmill.operators.joins import lookup
 from feedmill.operators.metrics import TOP_PLACES
 from feedmill.operators.ranking import top_per_group
 from feedmill.schemas import FORK, PULL_REQUEST, STAR
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 _HISTORY_HOURS = 24
 

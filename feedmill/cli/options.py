@@ -46,7 +46,7 @@ def optional(flag: str, meaning: str, **settings: Any) -> Option:
 
 
 EVENTS = required("--parquet", "Parquet file or folder of events")
-RECORDS = required("--source", "kafka://host:port, or a Parquet folder of broker records")
+RECORDS = required("--source", "kafka://host:port, a Parquet folder of broker records, or a topic folder")
 OUTPUT = required("--output", "folder to write to")
 TOPIC_OUTPUT = required("--output", "kafka://host:port, or a folder to write the topics to")
 REJECTS = required("--rejects", "folder for the records that cannot be used")

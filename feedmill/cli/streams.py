@@ -25,7 +25,6 @@ from feedmill.cli.options import (
 )
 from feedmill.operators import metrics
 from feedmill.operators.scoring import Lexicon
-from feedmill.sinks.table import Table
 from feedmill.sources import streams
 from feedmill.sources.streams import DEFAULT_INTAKE, Intake
 from feedmill.sources.tables import read_parquet
@@ -169,10 +168,7 @@ def throughput(spark: SparkSession, args: Namespace) -> None:
 )
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep a metric, serving table or alert table up to date from flat events."""
-    if table := Table.find(spark, args.events):
-        events = streams.stream_added_rows(table, schemas.EVENTS, _intake(args))
-    else:
-        events = streams.stream_parquet(spark, args.events, schemas.EVENTS, _intake(args))
+    events = streams.stream_folder(spark, args.events, schemas.EVENTS, _intake(args))
     _run(spark, args, [_view(spark, args).job(args.view, events)])
 
 

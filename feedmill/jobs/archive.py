@@ -12,10 +12,10 @@ from feedmill.operators.dimensions import owner_of
 from feedmill.operators.events import accepted, commit_count, parse_records
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import set_aside, value_if_rejected
-from feedmill.operators.upserts import append_new_records, upsert_by_id
 from feedmill.schemas import EVENT_COLUMNS, RECORD_KEY
-from feedmill.sinks.scratch import cached
+from feedmill.scratch import cached
 from feedmill.sinks.table import Table, partitions_in
+from feedmill.sinks.upserts import append_new_records, upsert_by_id
 from feedmill.streaming.watermarked import DELAY_SECONDS
 
 ARRIVAL_HOUR = "arrival_hour"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.analytics.broker import delivery_check
 from feedmill.operators.joins import lookup
 from feedmill.schemas import PARTITION_KEY
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 _CANCEL_AGAIN_SECONDS = 0.1
 

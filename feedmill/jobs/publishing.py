@@ -14,11 +14,11 @@ from feedmill.operators.events import BAD_TIME, MISSING_ID, accepted, event_json
 from feedmill.operators.polls import good_pages, page_elements, with_id_and_type
 from feedmill.operators.records import as_dead_letters, read_dead_letters, route, set_aside
 from feedmill.operators.tracing import continue_traces
-from feedmill.operators.upserts import append_new_records
 from feedmill.schemas import PUSH, RECORD_KEY
-from feedmill.sinks.scratch import cached
+from feedmill.scratch import cached
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicSink
+from feedmill.sinks.upserts import append_new_records
 from feedmill.sources.registry import Registry
 from feedmill.streaming.producer import publish_elements
 

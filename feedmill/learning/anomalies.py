@@ -10,7 +10,7 @@ from feedmill.functions.times import utc_date
 from feedmill.operators.events import commit_count
 from feedmill.operators.ranking import top_per_group
 from feedmill.schemas import DELETE, FORK, PULL_REQUEST, PUSH, STAR
-from feedmill.sinks.scratch import materialize_measuring
+from feedmill.scratch import materialize_measuring
 
 _TYPE_SIGNALS = {
     "pushes": PUSH,

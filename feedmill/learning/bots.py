@@ -16,7 +16,7 @@ from feedmill.learning.segments import MIX_TYPES, type_shares
 from feedmill.operators.dimensions import BOT, HUMAN, current_profiles
 from feedmill.operators.ordered import total, with_running
 from feedmill.schemas import CREATE, DELETE, REVIEW
-from feedmill.sinks.scratch import materialize_measuring
+from feedmill.scratch import materialize_measuring
 
 # Branch housekeeping and reviews separate the two kinds as well as the main event types do.
 _TELLING_TYPES = (*MIX_TYPES, CREATE, DELETE, REVIEW)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.columns import or_zero, present
 from feedmill.functions.times import DAY, HOUR, WEEK_DAYS, period_index, utc_hour
-from feedmill.sinks.scratch import materialize_measuring
+from feedmill.scratch import materialize_measuring
 
 # The common hourly shares weigh as much as this many events of a type's own.
 _COMMON_SHAPE_WEIGHT = 2000

@@ -22,7 +22,7 @@ from feedmill.operators.dimensions import owner_of
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordered import total, with_running
 from feedmill.operators.ranking import top_per_group
-from feedmill.sinks.scratch import materialize, materialize_measuring
+from feedmill.scratch import materialize, materialize_measuring
 
 CANDIDATE_WEIGHTS = tuple(step / 10 for step in range(1, 10))
 

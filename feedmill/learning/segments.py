@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.columns import present
 from feedmill.schemas import FORK, ISSUE, ISSUE_COMMENT, PULL_REQUEST, PUSH, STAR
-from feedmill.sinks.scratch import materialize_measuring
+from feedmill.scratch import materialize_measuring
 
 MIX_TYPES = (PUSH, PULL_REQUEST, ISSUE, ISSUE_COMMENT, STAR, FORK)
 

@@ -11,7 +11,7 @@ from feedmill.functions.columns import present
 from feedmill.functions.times import utc_hour
 from feedmill.learning.common import is_held_out
 from feedmill.operators.dimensions import current_profiles, known_zone
-from feedmill.sinks.scratch import materialize_measuring
+from feedmill.scratch import materialize_measuring
 
 
 def infer_timezones(events: DataFrame, profiles: DataFrame) -> DataFrame:

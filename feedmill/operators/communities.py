@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedmill.operators.graphs import both_ways
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import first_per_group
-from feedmill.sinks.scratch import materialize, materialize_measuring
+from feedmill.scratch import materialize, materialize_measuring
 
 
 def two_sided_communities(edges: DataFrame, left: str, right: str, passes: int = 3) -> tuple[DataFrame, DataFrame]:

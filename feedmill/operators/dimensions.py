@@ -9,7 +9,7 @@ from feedmill.functions.columns import length_or_zero
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordered import as_of, highest
 from feedmill.operators.ranking import first_per_group, top_per_group
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 BOT, HUMAN = "bot", "human"
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import lookup
-from feedmill.sinks.scratch import ScratchTable, materialize
+from feedmill.scratch import ScratchTable, materialize
 
 # Keeping an order lets the leaves of a hub follow the same leader; changing it breaks up bad luck.
 _PASSES_PER_ORDER = 4

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import floor_div
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import top_per_group
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 # The holders of a common token are compared in slices of about this many.
 SLICE_SIZE = 512

@@ -19,7 +19,7 @@ from feedmill.operators.graphs import both_ways
 from feedmill.operators.joins import lookup
 from feedmill.operators.overlap import overlapping_pairs
 from feedmill.operators.ranking import top_per_group
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 
 CROWDED_FROM = 1000
 

@@ -100,8 +100,9 @@ def stream_closed_top_repos_1h(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly repository counts as a ten-minute watermark emits them, and the rows that it drops.
 
-    The stored events are replayed in their order of arrival. One row per closed hour and repository:
-    `events_count` is what was appended, and `dropped_rows` came after the hour had closed.
+    One row per closed hour and repository: `events_count` is what was appended, and `dropped_rows`
+    came after the hour had closed. The stored events are replayed in order of arrival, in a few large
+    batches. A live stream's small batches drop more; `late_event_audit` tells how many.
     """
     work, metric = Workspace(spark, "late_drops"), metrics.EVENTS_BY_REPO_1H
     events = read_table(spark, data_dir, "repo_events").select("id", "repo_name", "event_ts", "ingest_ts")

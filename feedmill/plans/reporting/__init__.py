@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.analytics import reporting
 from feedmill.operators.scoring import Lexicon
 from feedmill.plans.workspace import Workspace
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 from feedmill.sources.tables import read_parquet, read_table, table_path
 
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.functions.topics import DEFAULT_TOPICS
+from feedmill.scratch import scratch_folder
+from feedmill.session import fit_partitions_to_machine
 from feedmill.sinks.parquet import write_parquet
-from feedmill.sinks.scratch import scratch_folder
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicFolder
 from feedmill.streaming.runner import Job, Runner, View, parquet_job
@@ -18,6 +19,7 @@ class Workspace:
     """`output` and `checkpoint` folders of one run, below the session's shared folder."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
+        fit_partitions_to_machine(spark)
         self._spark = spark
         self._name = name
         self.root = scratch_folder(spark, name)

@@ -17,10 +17,17 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, these timestamps have statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep the state of watermarked streams off the heap, and checkpoint only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     app_name: str = "feedmill",
@@ -31,4 +38,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    fit_partitions_to_machine(spark)
+    return spark
+
+
+def fit_partitions_to_machine(spark: SparkSession) -> None:
+    """Give a local session one shuffle partition per core, unless its owner chose a number.
+
+    A stateful stream writes files for each partition in each batch, and Spark's default is 200.
+    """
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local" and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)

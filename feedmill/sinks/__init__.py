@@ -1 +1 @@
-"""Where rows go: Parquet tables with atomic batches, topics and the shared scratch folder."""
+"""Where rows go: Parquet tables with atomic batches and upserts, and topics."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import having_key
-from feedmill.sinks.scratch import cached
+from feedmill.scratch import cached
 from feedmill.sinks.table import Table, partitions_in
 from feedmill.sinks.totals import read_combined
 

@@ -13,7 +13,7 @@ from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.sinks.files import Folder
 from feedmill.sinks.table import BATCH_FOLDERS, NEW, Table
 from feedmill.sources import kafka
-from feedmill.sources.tables import table_path
+from feedmill.sources.tables import table_path, with_positions
 
 EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 
@@ -69,6 +69,12 @@ def stream_added_rows(table: Table, schema: str, intake: Intake = DEFAULT_INTAKE
     return reader.parquet(f"{table.path}/{BATCH_FOLDERS}/{NEW}", recursiveFileLookup=True)
 
 
+def stream_folder(spark: SparkSession, path: str, schema: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
+    """The rows that are added to a table that a job has begun to write, or else to a plain folder."""
+    table = Table.find(spark, path)
+    return stream_added_rows(table, schema, intake) if table else stream_parquet(spark, path, schema, intake)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables as a stream."""
     return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], Intake.of(spark))
@@ -82,14 +88,14 @@ def stream_records(
     start: str = EARLIEST,
     intake: Intake = DEFAULT_INTAKE,
 ) -> DataFrame:
-    """Broker records from `kafka://host:port` or from a folder that a log lands in.
+    """Broker records from `kafka://host:port`, a folder that a log lands in, or a topic folder.
 
     Starting at "latest" skips what was there when the job with this checkpoint first ran.
     """
     servers = kafka.servers_of(source)
     if servers:
         return kafka.stream_topics(spark, servers, topics.pattern, start, intake.max_records)
-    records = stream_parquet(spark, source, schemas.RECORDS, intake)
+    records = with_positions(stream_folder(spark, source, schemas.RECORDS, intake))
     if start == EARLIEST:
         return records
     state = Folder(spark, checkpoint)

@@ -31,9 +31,26 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, source: str) -> DataFrame:
-    """All records of a broker (`kafka://host:port`) or of its log stored as Parquet."""
-    servers = kafka.servers_of(source)
-    return kafka.read_topics(spark, servers) if servers else read_parquet(spark, source)
+    """All records of a broker (`kafka://host:port`), of its log stored as Parquet, or of a topic folder."""
+    if servers := kafka.servers_of(source):
+        return kafka.read_topics(spark, servers)
+    if table := Table.find(spark, source):
+        folders = [f"{table.path}/{folder}" for found in table.folders().values() for folder in found]
+        return with_positions(spark.read.schema(schemas.RECORDS).parquet(*folders))
+    return spark.read.parquet(source)
+
+
+def with_positions(files: DataFrame) -> DataFrame:
+    """Give the records of a topic folder what a broker would have: each file counts as a partition."""
+    path = F.col("_metadata.file_path")
+    # Offsets start at a second hash, so that two files with the same number still differ.
+    first_offset = F.shiftleft(F.pmod(F.xxhash64(path), F.lit(2**30)), 32)
+    stand_ins = {
+        "partition_no": F.hash(path).bitwiseAND(2**31 - 1),
+        "msg_offset": first_offset + F.col("_metadata.row_index"),
+        "ingest_ts": F.col("_metadata.file_modification_time"),
+    }
+    return files.withColumns({name: F.coalesce(name, value) for name, value in stand_ins.items()})
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:

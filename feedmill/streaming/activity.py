@@ -9,11 +9,11 @@ from feedmill.functions.columns import present
 from feedmill.functions.times import DAY, MICROS_PER_SECOND, MINUTE, period_index, seconds_between, utc_date
 from feedmill.operators.events import commit_count
 from feedmill.operators.ordered import as_of, lowest
-from feedmill.operators.upserts import refresh_view
 from feedmill.schemas import FORK, PULL_REQUEST, STAR
-from feedmill.sinks.scratch import cached
+from feedmill.scratch import cached
 from feedmill.sinks.table import Table, partitions_in
 from feedmill.sinks.totals import RunningTotals
+from feedmill.sinks.upserts import refresh_view
 from feedmill.streaming.runner import View
 
 SESSION_GAP_SECONDS = 30 * MINUTE

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.columns import present
 from feedmill.operators.metrics import WINDOW_COLUMNS, window_columns
-from feedmill.operators.upserts import refresh_view
 from feedmill.schemas import FORK
 from feedmill.sinks.table import Table
 from feedmill.sinks.totals import RunningTotals
+from feedmill.sinks.upserts import refresh_view
 from feedmill.streaming.runner import View
 
 # A credential's name, an assignment, and the secret as the only group.

@@ -17,10 +17,10 @@ from feedmill.operators.polls import ELEMENT_KEY
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import set_aside, value_if_rejected
 from feedmill.operators.tracing import spans
-from feedmill.operators.upserts import append_new_records, upsert_by_id
 from feedmill.schemas import EVENT_COLUMNS, RECORD_KEY
-from feedmill.sinks.scratch import cached
+from feedmill.scratch import cached
 from feedmill.sinks.table import Table
+from feedmill.sinks.upserts import append_new_records, upsert_by_id
 from feedmill.sources.registry import Registry
 from feedmill.streaming.runner import View
 

@@ -16,10 +16,10 @@ from feedmill.functions.times import period_start, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.metrics import EVENTS_BY_REPO_1H, Metric, top_repos_per_hour
 from feedmill.operators.ordered import total, with_running
-from feedmill.operators.upserts import refresh_view
 from feedmill.schemas import PARTITION_KEY, RECORD_KEY
 from feedmill.sinks.table import Table
 from feedmill.sinks.totals import RunningTotals
+from feedmill.sinks.upserts import refresh_view
 from feedmill.streaming.runner import View
 
 THROUGHPUT_SECONDS = 30

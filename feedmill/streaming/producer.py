@@ -21,12 +21,12 @@ from feedmill.operators.polls import (
 )
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import route
-from feedmill.operators.upserts import refresh_view
 from feedmill.schemas import HEADERS
-from feedmill.sinks.scratch import cached
+from feedmill.scratch import cached
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicSink
 from feedmill.sinks.totals import RunningTotals
+from feedmill.sinks.upserts import refresh_view
 from feedmill.sources.registry import Registry
 from feedmill.streaming.runner import Job, batch_job
 

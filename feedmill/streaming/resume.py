@@ -10,11 +10,11 @@ from feedmill.functions.times import utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import first_per_group
-from feedmill.operators.upserts import append_new_records
 from feedmill.schemas import PARTITION_KEY, RECORD_KEY
-from feedmill.sinks.scratch import materialize
+from feedmill.scratch import materialize
 from feedmill.sinks.table import Table
 from feedmill.sinks.totals import RunningTotals
+from feedmill.sinks.upserts import append_new_records
 from feedmill.streaming.runner import View
 
 

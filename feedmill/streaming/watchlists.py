@@ -15,7 +15,7 @@ from feedmill.functions.times import utc_date
 from feedmill.operators.joins import lookup
 from feedmill.operators.ordered import as_of, highest, time_block, total, with_running
 from feedmill.schemas import ISSUE, PUSH, RELEASE
-from feedmill.sinks.scratch import cached, materialize
+from feedmill.scratch import cached, materialize
 from feedmill.sinks.totals import RunningTotals
 from feedmill.streaming.runner import View
 

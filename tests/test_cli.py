@@ -72,13 +72,15 @@ def test_the_consumer_takes_a_scorer_of_ones_own(run, stored):
     assert stored("out/sentiment_1h", "sentiment", "count") == [("neutral", 2)]
 
 
-def test_raw_answers_are_published_and_ranked(run, stored, tmp_path):
+def test_raw_answers_are_published_consumed_and_ranked(run, stored, tmp_path):
     answer = tmp_path / "answers" / "poller" / "1.json"
     answer.parent.mkdir(parents=True)
     answer.write_text(json.dumps([document("2"), document("")], indent=2))
     polling = "--input ~/answers --raw-answers --topic-prefix feed --dead-letter-topic lost --checkpoint ~/c --once"
     run(f"publish-feed {polling} --output ~/topics")
     assert stored("topics", "topic") == [("feed.PushEvent",), ("lost",)]
+    run(f"ingest --source ~/topics --topic-prefix feed --output ~/lake --checkpoint ~/c {ONCE_FROM_EARLIEST}")
+    assert stored("lake/events", "id") == [("2",)]
     run(f"feed-to-top-repos {polling} --output ~/out")
     assert stored("out/top_repos_1h", "place", "repo_name") == [(1, "acme/api")]
 
@@ -123,6 +125,14 @@ def test_made_up_pushes_are_framed_with_their_registered_schema(run, stored, tmp
     assert sorted(push["payload"]["size"] for push in decoded) == [1, 2, 3]
 
 
+def test_equal_records_in_a_topic_folder_are_all_delivered(run, stored):
+    for _ in range(2):
+        run("publish-avro --parquet ~/events --registry ~/registry --output ~/topics")
+    assert json.loads(run("check-delivery --source ~/topics"))["delivered"] == 4
+    run(f"consume-avro --source ~/topics --registry ~/registry --output ~/out --checkpoint ~/c {ONCE_FROM_EARLIEST}")
+    assert stored("out/events", "id") == [("1",), ("1",), ("9",), ("9",)]
+
+
 def test_resuming_from_saved_positions(run, stored, tmp_path):
     position = dict(consumer="me", topic="code_events.PushEvent", partition_no=0, next_offset=2, committed_at=at())
     land(tmp_path / "positions", "consumer_offsets", [position])

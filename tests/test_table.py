@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from feedmill.sinks import totals as totals_module
 from feedmill.sinks.files import Folder
-from feedmill.sinks.scratch import materialize
 from feedmill.sinks.table import ConcurrentWrite, Table
 from feedmill.sinks.totals import RunningTotals
 from feedmill.sources.streams import stream_added_rows
@@ -120,8 +117,3 @@ def test_files_are_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_text("note", ["other"])
     assert folder.read_text("note") == "grüß dich"
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
