@@ -73,7 +73,8 @@ def dashboard_datasets(events: DataFrame, scorer: Scorer | None = None) -> DataF
         "sentiment": _placed(value_counts(_with_sentiment(events, scorer), "sentiment")),
     }
     if "event_ts" in events.columns:
-        place = {"place": total(F.lit(1))}
+        # Counting by way of `n` makes both passes of `with_running` share one aggregate of the events.
+        place = {"place": total((F.col("n") > 0).cast("int"))}
         series = with_running(events_per_minute(events), [], utc_date("minute"), ["minute"], place)
         figures["events_time_series"] = series.withColumn("label", format_instant("minute"))
     parts = [

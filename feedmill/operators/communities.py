@@ -21,7 +21,7 @@ def two_sided_communities(edges: DataFrame, left: str, right: str, passes: int =
     """The `community` of each node of either side, from distinct edges; labels are right nodes."""
     weighted = edges
     for side in (left, right):
-        weighted = lookup(weighted, edges.groupBy(side).agg(F.count("*").alias(_degree(side))), side)
+        weighted = lookup(weighted, edges.groupBy(side).agg(F.count("*").alias(_degree(side))), side, "left")
     edges, size = materialize_measuring(weighted, F.count("*"))
     size = float(size)
 

@@ -30,16 +30,17 @@ def both_ways(u: str, v: str) -> Column:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, leader` for the nodes of undirected edges `u, v`; a path means the same leader.
 
-    In each pass every node merges into its neighbour with the lowest hash, itself included. A
-    random order shrinks any component by a constant factor on average, so even a long chain needs
-    only logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020).
+    In each pass every node chooses its neighbour with the lowest hash, itself included, and merges
+    into that one's choice. A random order shrinks any component by a constant factor on average, so
+    even a long chain needs only logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020).
     """
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         seed = F.lit(len(merges) // _PASSES_PER_ORDER)
         ranked = [F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in ("node", "other")]
         arcs = edges.select(both_ways("u", "v"))
-        leaders = materialize(arcs.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("leader")))
+        choices = arcs.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("choice"))
+        leaders = materialize(lookup(choices, choices.toDF("choice", "leader"), "choice").drop("choice"))
         merges.append(leaders)
         edges = materialize(_contract(edges, leaders))
 

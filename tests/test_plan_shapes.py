@@ -45,6 +45,13 @@ def test_counting_commits_does_not_read_their_messages(spark, sample_dir, plan_o
     assert not any("message" in columns for columns in scanned)
 
 
+def test_each_chart_scans_only_its_own_column(spark, sample_dir, plan_of):
+    charts = reporting.dashboard_datasets(spark, sample_dir)
+    charts.collect()
+    scanned = re.findall(r"FileScan parquet \[(\w+)#\d+\]", plan_of(charts))
+    assert sorted(scanned) == ["commits", "event_ts", "repo_name", "type"]
+
+
 def test_rankings_are_cut_short_before_their_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(community.trending_repos(spark, sample_dir)))
 
