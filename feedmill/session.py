@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, these timestamps have statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # List a stream's many small folders in a few tasks, instead of one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Keep the state of watermarked streams off the heap, and checkpoint only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

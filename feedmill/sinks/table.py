@@ -36,6 +36,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A value of the partition column, as text.
 Partition = str | None
+# The first and last arrival among a batch's rows, in epoch microseconds.
+Span = tuple[int, int]
 
 
 class ConcurrentWrite(RuntimeError):
@@ -69,6 +71,7 @@ class Table:
         self._files = Folder(spark, path)
         self._known_batches: dict[str, str] = {}
         self._listed: dict[str, list[str]] = {}
+        self._spans: dict[str, Span | None] = {}
         self._own_batches: dict[str, float | None] = {}
 
     @classmethod
@@ -103,9 +106,13 @@ class Table:
         """The partitions that have been written; empty for a new table."""
         return set(self.folders())
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows of all or some partitions; later writes do not change the result."""
-        return self.scan(folder for found in self.folders(partitions).values() for folder in found)
+    def read(self, partitions: Collection[Partition] | None = None, near: Span | None = None) -> DataFrame:
+        """The current rows of all or some partitions; later writes do not change the result.
+
+        With `near`, batches whose span is known to lie elsewhere are left out unopened.
+        """
+        folders = (folder for found in self.folders(partitions).values() for folder in found)
+        return self.scan(folder for folder in folders if not near or self._may_overlap(folder, near))
 
     def scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the table's `folders`."""
@@ -119,12 +126,14 @@ class Table:
         replaced = {_partition_of(folder) for folder in folders if FULL in folder}
         return Changes(self, folders, set(map(_partition_of, folders)), replaced)
 
-    def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, rebalance: bool = True, span: Span | None = None
+    ) -> None:
         """Add rows; see `write_parquet` for when not to `rebalance` them."""
         if not self.has(batch):
             draft = _new_draft()
             write_parquet(rows, f"{self.path}/{draft}/{NEW}", self.partition_by, rebalance)
-            self._publish(draft, rows.schema, batch)
+            self._publish(draft, rows.schema, batch, span)
 
     def replace(
         self,
@@ -170,8 +179,8 @@ class Table:
                 self._files.remove(name)
                 del self._own_batches[name], self._listed[name], self._known_batches[_batch_of(name)]
 
-    def _publish(self, draft: str, schema: StructType, batch: str | None) -> None:
-        layout = {"partition_by": self.partition_by, "schema": schema.jsonValue()}
+    def _publish(self, draft: str, schema: StructType, batch: str | None, span: Span | None = None) -> None:
+        layout = {"partition_by": self.partition_by, "schema": schema.jsonValue(), "span": span}
         self._files.create_text(f"{draft}/{_LAYOUT}", [json.dumps(layout)])
         newest = self._newest()
         number = _number_of(newest) + 1 if newest else 1
@@ -196,11 +205,19 @@ class Table:
             self._listed[batch_folder] = self._files.glob(f"{batch_folder}/kind=*{below}")
         return self._listed[batch_folder]
 
-    def _layout(self) -> dict:
-        newest = self._newest()
-        if not newest:
+    def _may_overlap(self, folder: str, wanted: Span) -> bool:
+        batch_folder = folder.partition("/")[0]
+        if batch_folder not in self._spans:
+            self._spans[batch_folder] = self._layout(batch_folder).get("span")
+        first, last = self._spans[batch_folder] or wanted
+        return first <= wanted[1] and wanted[0] <= last
+
+    def _layout(self, batch_folder: str | None = None) -> dict:
+        """What a batch, by default the newest, noted about itself."""
+        batch_folder = batch_folder or self._newest()
+        if not batch_folder:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return json.loads(self._files.read_text(f"{newest}/{_LAYOUT}"))
+        return json.loads(self._files.read_text(f"{batch_folder}/{_LAYOUT}"))
 
 
 def partitions_in(rows: DataFrame, column: str = "date") -> set[Partition]:

@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.columns import or_zero
 from feedmill.operators.joins import having_key
 from feedmill.scratch import cached
 from feedmill.sinks.table import Table, partitions_in
@@ -31,11 +32,11 @@ def append_new_records(table: Table, rows: DataFrame, identity: Sequence[str], b
         return
     with cached(rows.distinct()) as fresh:
         arrival = F.unix_micros("ingest_ts")
-        first, last = fresh.agg(F.min(arrival), F.max(arrival)).first()
-        span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last)]
-        nearby = table.read(partitions_in(fresh)).where(F.col("ingest_ts").between(*span))
+        span = tuple(fresh.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first())
+        in_span = F.col("ingest_ts").between(*[F.timestamp_micros(F.lit(micros)) for micros in span])
+        nearby = table.read(partitions_in(fresh), near=span).where(in_span)
         unseen = fresh.join(nearby, list(identity), "left_anti")
-        table.append(unseen.select(*rows.columns), batch, rebalance=False)
+        table.append(unseen.select(*rows.columns), batch, rebalance=False, span=span)
 
 
 def upsert_by_id(table: Table, events: DataFrame, precedence: Column, batch: str | None = None) -> None:

@@ -62,6 +62,14 @@ def test_a_rewrite_never_hides_what_another_writer_added_meanwhile(spark, tmp_pa
     assert rows_of(table.read(), "key") == [("first",), ("meanwhile",)]
 
 
+def test_batches_known_to_have_arrived_at_other_times_are_not_opened(spark, tmp_path, counts):
+    spans = {"unknown": None, "before": (0, 9), "touching": (5, 10), "inside": (15, 15), "after": (21, 30)}
+    for name, span in spans.items():
+        Table(spark, str(tmp_path)).append(counts((MONDAY, name, 1)), span=span)
+    nearby = Table(spark, str(tmp_path)).read(near=(10, 20))
+    assert rows_of(nearby, "key") == [("inside",), ("touching",), ("unknown",)]
+
+
 def test_a_stream_of_added_rows_does_not_repeat_rewritten_ones(spark, tmp_path, counts):
     table, seen = Table(spark, f"{tmp_path}/table"), []
     job = batch_job("follow", stream_added_rows(table, "key string"), lambda rows, _: seen.extend(rows_of(rows)))
