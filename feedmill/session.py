@@ -5,7 +5,9 @@ The library gives the same results on any session; these settings only make it f
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,15 @@ def fit_partitions_to_machine(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context.master.partition("[")[0] == "local" and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+
+
+def share_package() -> None:
+    """Let the Python workers of a local session import this package, wherever it lies.
+
+    On a cluster the package is installed, or sent along with `--py-files`.
+    """
+    context = SparkSession.active().sparkContext
+    folder = str(Path(__file__).resolve().parent.parent)
+    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.partition("[")[0] == "local" and folder not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, folder]))

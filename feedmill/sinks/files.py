@@ -17,6 +17,10 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether the file or folder is there."""
         return self._fs.exists(self._resolve(name))
