@@ -28,7 +28,7 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disclaimer discussion foot footer gdpr login masthead menu modal nav navbar navigation "
+    "cookies copyright disclaimer discussion foot footer form gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo promotion recommended related replies reply share sharing side "
     "sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
@@ -38,38 +38,41 @@ _ARTICLE_NAME = re.compile(r"(?:^|\s)(?:article|entry|post|story)(?:[-_]?(?:body
 _STATE_NAME = re.compile(r"(?:^|\s)(?:category|has|no|tag|with)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# More characters than a site's name and motto have.
+_LEAST_WRAPPED = 200
 
 
 class Element:
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
 
-    __slots__ = ("article", "block", "container", "in_link", "is_furniture", "parent", "path", "suspect", "tag")
+    `block` is the nearest block-level element, `container` the nearest that is not itself a paragraph,
+    list or the like, and `article` and `suspect` the nearest that are marked as the article or as
+    furniture. Elements with the same tags and names all the way up have the same `path`.
+    """
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]) -> None:
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}" if attributes else ""
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip() if attributes else ""
         self.tag, self.parent = tag, parent
-        self.path = hash((parent and parent.path, tag, attributes.get("class"), attributes.get("id")))
+        self.path = hash((parent and parent.path, tag, names))
+        self.is_named = bool(names) or tag == "section"
         self.block = parent.block if parent and tag in _INLINE else self
         self.container = parent.container if parent and (tag in _INLINE or tag in _WITHIN_TEXT) else self
         self.in_link = "href" in attributes or bool(parent and parent.in_link)
         self.is_furniture = bool(parent and parent.is_furniture) or _is_furniture(tag, attributes)
         self.article = parent and parent.article
         self.suspect = parent and parent.suspect
-
-        words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))} if names else set()
-        is_page_header = (tag == "header" or "header" in words) and not self.article
-        if tag not in ("html", "body", "main") and (tag == "form" or is_page_header or words & _FURNITURE_WORDS):
+        if (names or tag in ("article", "form", "header")) and tag not in ("html", "body", "main"):
+            self._read_marks(names)
+
+    def _read_marks(self, names: str) -> None:
+        words = {self.tag, *(word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names)))}
+        is_page_header = "header" in words and not self.article
+        # By the HTML standard, an article within an article is a comment on it.
+        is_comment = self.tag == "article" and self.article and self.article.tag == "article"
+        if is_page_header or is_comment or words & _FURNITURE_WORDS:
             self.suspect = self
-        elif not self.article and (tag == "article" or names and _ARTICLE_NAME.search(names.lower())):
-            self.article = self if tag not in ("html", "body") else None
-
-    @property
-    def ancestry(self):
-        """The paths of this element and of those around it."""
-        element = self
-        while element:
-            yield element.path
-            element = element.parent
+        elif self.tag == "article" or not self.article and _ARTICLE_NAME.search(names.lower()):
+            self.article = self
 
 
 class Block(NamedTuple):
@@ -80,6 +83,11 @@ class Block(NamedTuple):
     ends_in_link: bool
     element: Element
 
+    @property
+    def is_title(self) -> bool:
+        """Whether the block is a heading of the first level."""
+        return self.element.tag == "h1"
+
     @property
     def is_heading(self) -> bool:
         """Whether the block is a heading of any level."""
@@ -103,8 +111,8 @@ def split_blocks(html: str) -> list[Block]:
     sizes: Counter[Element | None] = Counter()
     for block in splitter.blocks:
         sizes[block.element.suspect] += len(block.text)
-    with_heading = {block.element.suspect for block in splitter.blocks if block.element.tag == "h1"}
-    wrappers = {suspect for suspect in with_heading if sizes[suspect] > 4 * sizes[None]}
+    with_heading = {block.element.suspect for block in splitter.blocks if block.is_title}
+    wrappers = {suspect for suspect in with_heading if sizes[suspect] > max(4 * sizes[None], _LEAST_WRAPPED)}
     return [block for block in splitter.blocks if not block.element.suspect or block.element.suspect in wrappers]
 
 

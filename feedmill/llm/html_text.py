@@ -1,11 +1,12 @@
 """The main text of a web page, by two passes over its blocks (after Pomikálek, 2011).
 
-The first pass classifies each block by its length, link density and stop-word density, with
-stricter rules outside the article. The second gives the ambiguous blocks, such as headings and
-one-line paragraphs, the label of their nearest decided neighbours.
+The first pass classifies each block by its length, link density and stop-word density. The second
+gives the ambiguous blocks, such as headings and one-line paragraphs, the label of their nearest
+decided neighbours.
 
-The article is where the markup says it is, or else the element that holds the most prose. Parts
-that the markup calls a menu, advert, comment and the like are never text.
+Adverts and reader comments are prose as well, so good blocks must also lie in the article. That is
+where the markup says it is, or else the element with the most good text. Parts that the markup calls
+a menu, advert, comment and the like are never text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,12 +28,13 @@ _SENTENCE_END = re.compile(r"[.!?。…][\"'”’»)]?$")
 
 
 class Label(Enum):
-    """What a block is taken for; `LIKELY` and `SHORT` depend on the neighbours."""
+    """What a block is taken for; all but the first two depend on the neighbours."""
 
     GOOD = auto()
     BAD = auto()
     LIKELY = auto()
     SHORT = auto()
+    HEADING = auto()
 
 
 @dataclass(frozen=True)
@@ -46,53 +49,63 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         """The good blocks in page order, joined by one space."""
-        blocks = split_blocks(html)
-        prose = [self._is_prose(block) for block in blocks]
-        inside, marked = self._article(blocks, prose)
-        if marked:
-            blocks, prose = ([item for item, wanted in zip(items, inside) if wanted] for items in (blocks, prose))
-            inside = [True] * len(blocks)
-        labels = settle(list(map(self.classify, blocks, prose, inside)))
-        return " ".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
-
-    def classify(self, block: Block, is_prose: bool, in_article: bool) -> Label:
+        if not (blocks := split_blocks(html)):
+            return ""
+        labels = list(map(self.classify, blocks))
+        start, stop, is_marked = self._article(blocks, labels)
+        has_title = any(block.is_title for block in blocks[start:stop])
+
+        def outside(index: int) -> Label:
+            """Only a title that the article lacks, or long prose next to an uncertain one, may join it."""
+            continues = not is_marked and labels[index] is Label.GOOD and len(blocks[index].text) >= self.long_length
+            return Label.LIKELY if not has_title and (blocks[index].is_title or continues) else Label.BAD
+
+        within = settle(labels[start:stop], edge=Label.GOOD)
+        page = settle([*map(outside, range(start)), *within, *map(outside, range(stop, len(blocks)))], edge=Label.BAD)
+        return " ".join(block.text for block, label in zip(blocks, page) if label is Label.GOOD)
+
+    def classify(self, block: Block) -> Label:
         """The first pass: the label of a block by itself."""
         is_sentence = bool(_SENTENCE_END.search(block.text[-2:])) and not block.ends_in_link
+        if block.is_title:
+            return Label.LIKELY
         if block.link_density > self.max_link_density:
-            return Label.SHORT if in_article and (is_sentence or block.is_heading) else Label.BAD
-        if not in_article:
-            belongs = block.element.tag == "h1" or is_prose and len(block.text) >= self.long_length
-            return Label.LIKELY if belongs else Label.BAD
-        if is_prose:
-            return Label.GOOD
-        if block.text.startswith("©") and block.element.article is None:
+            return Label.SHORT if is_sentence else Label.BAD
+        if block.is_heading:
+            return Label.HEADING
+        if block.text.startswith("©") and not block.element.article:
             return Label.BAD
-        return Label.LIKELY if is_sentence or len(block.text) >= self.short_length else Label.SHORT
-
-    def _is_prose(self, block: Block) -> bool:
-        if len(block.text) < self.short_length or block.link_density > self.max_link_density:
-            return False
+        if len(block.text) < self.short_length:
+            return Label.LIKELY if is_sentence else Label.SHORT
         words = block.text.lower().split(" ")
-        return sum(map(self.stop_words.__contains__, words)) >= self.min_stop_density * len(words)
+        is_prose = sum(map(self.stop_words.__contains__, words)) >= self.min_stop_density * len(words)
+        return Label.GOOD if is_prose else Label.LIKELY
 
-    def _article(self, blocks: list[Block], prose: list[bool]) -> tuple[list[bool], bool]:
-        """Whether each block lies in the article, and whether the markup names that."""
+    def _article(self, blocks: list[Block], labels: list[Label]) -> tuple[int, int, bool]:
+        """`start, stop` of the article's blocks, and whether the markup names it."""
         marked: Counter[Element] = Counter()
         containers: Counter[Element] = Counter()
-        for block, is_prose in zip(blocks, prose):
-            weight = len(block.text) * (1 - block.link_density) * (1 if is_prose else 0.5)
+        for block, label in zip(blocks, labels):
+            weight = len(block.text) * (1 if label is Label.GOOD else 0 if label is Label.BAD else 0.5)
             containers[block.container] += weight
             if block.element.article:
                 marked[block.element.article] += weight
-        if not containers:
-            return [], False
 
         # A teaser may be marked as an article too, but is much smaller than the text beside it.
-        [(container, weight)] = containers.most_common(1)
-        if marked and 10 * marked.total() >= weight or marked and weight < 2 * self.long_length:
-            [(article, _)] = marked.most_common(1)
-            return [block.element.article is article for block in blocks], True
-        return [container.path in block.element.ancestry for block in blocks], False
+        [(fullest, weight)] = containers.most_common(1)
+        titled = {block.element.article for block in blocks if block.is_title} - {None}
+        is_marked = bool(titled or marked and weight <= max(10 * marked.total(), 2 * self.long_length))
+        if is_marked:
+            article = max(marked, key=lambda element: (element in titled, marked[element]))
+            places = [index for index, block in enumerate(blocks) if block.element.article is article]
+        else:
+            parts = {fullest}
+            # Some sites give every paragraph or section an element of its own.
+            if fullest.is_named or sum(block.container is fullest for block in blocks) == 1:
+                prose = (block.container for block, label in zip(blocks, labels) if label is Label.GOOD)
+                parts |= {container for container in prose if container.path == fullest.path}
+            places = [index for index, block in enumerate(blocks) if block.container in parts]
+        return places[0], places[-1] + 1, is_marked
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -108,27 +121,23 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     return pages.withColumn("text", map_texts(extract, "html", "string"))
 
 
-def settle(labels: list[Label]) -> list[Label]:
-    """The second pass: a likely block is good unless all its decided neighbours are bad, a short one if none is.
+def settle(labels: list[Label], edge: Label) -> list[Label]:
+    """The second pass, in which the ends of the list count as neighbours with the label `edge`.
 
-    A block at the edge has one such neighbour, and is good if there is none at all.
+    A likely block needs one of its nearest decided neighbours to be good, a short one both, and a
+    heading the one after it.
     """
-    before, after = _nearest_decided(labels), _nearest_decided(labels[::-1])[::-1]
-    has_good = Label.GOOD in labels
 
-    def settled(label: Label, *neighbours: Label | None) -> Label:
+    def settled(label: Label, before: Label, after: Label) -> Label:
         if label is Label.LIKELY:
-            return Label.GOOD if Label.GOOD in neighbours or not has_good else Label.BAD
+            return before if before is Label.GOOD else after
         if label is Label.SHORT:
-            return Label.BAD if Label.BAD in neighbours else Label.GOOD
-        return label
+            return before if before is Label.BAD else after
+        return after if label is Label.HEADING else label
 
-    return list(map(settled, labels, before, after))
+    return list(map(settled, labels, _last_decided(labels, edge), _last_decided(labels[::-1], edge)[::-1]))
 
 
-def _nearest_decided(labels: list[Label]) -> list[Label | None]:
-    nearest, last = [], None
-    for label in labels:
-        nearest.append(last)
-        last = label if label in (Label.GOOD, Label.BAD) else last
-    return nearest
+def _last_decided(labels: list[Label], edge: Label) -> list[Label]:
+    decided = (Label.GOOD, Label.BAD)
+    return list(accumulate(labels, lambda last, label: label if label in decided else last, initial=edge))[:-1]
