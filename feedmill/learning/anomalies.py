@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import present
 from feedmill.functions.times import utc_date
 from feedmill.operators.events import commit_count
-from feedmill.operators.ranking import top_per_group
+from feedmill.operators.ordered import with_place
 from feedmill.schemas import DELETE, FORK, PULL_REQUEST, PUSH, STAR
 from feedmill.scratch import materialize_measuring
 
@@ -27,8 +27,8 @@ _PRIOR_DAYS = 3
 _MIN_SPREAD = 0.25
 
 
-def unusual_days(events: DataFrame, places: int = 100) -> DataFrame:
-    """The account-days most above their baseline, with a `score` and its `main_signal`.
+def unusual_days(events: DataFrame) -> DataFrame:
+    """All account-days, ranked by how far they are above their baseline, with a `score` and its `main_signal`.
 
     Signals are daily counts on a logarithmic scale. What is normal is learned from all
     account-days and shifted towards the account's other days, so an account that is always busy
@@ -52,7 +52,7 @@ def unusual_days(events: DataFrame, places: int = 100) -> DataFrame:
     scored = days.withColumn("excess", F.array(*excesses)).withColumns(
         {"score": F.round(length, 6), "main_signal": F.get(F.lit(list(SIGNALS)), strongest)}
     )
-    ranked = top_per_group(scored, [], [F.desc("score"), "actor_login", "date"], places)
+    ranked = with_place(scored, [F.desc("score"), "actor_login", "date"])
     return ranked.select("place", "actor_login", "date", "score", "main_signal", *SIGNALS)
 
 

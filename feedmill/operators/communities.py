@@ -16,9 +16,15 @@ from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import first_per_group
 from feedmill.scratch import materialize, materialize_measuring
 
+# Modularity lies between -0.5 and 1, so a rise below this is none to speak of.
+TOLERANCE = 1e-3
 
-def two_sided_communities(edges: DataFrame, left: str, right: str, passes: int = 3) -> tuple[DataFrame, DataFrame]:
-    """The `community` of each node of either side, from distinct edges; labels are right nodes."""
+
+def two_sided_communities(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """The `community` of each node of either side, from distinct edges; labels are right nodes.
+
+    Passes go on until modularity no longer rises, and the best grouping is returned.
+    """
     weighted = edges
     for side in (left, right):
         weighted = lookup(weighted, edges.groupBy(side).agg(F.count("*").alias(_degree(side))), side, "left")
@@ -27,11 +33,17 @@ def two_sided_communities(edges: DataFrame, left: str, right: str, passes: int =
 
     rights = edges.select(right, _degree(right), F.col(right).alias("community")).distinct()
     lefts = _choose(edges, size, left, right, rights)
-    for _ in range(passes):
+    best = (-1.0, lefts, rights)
+    while True:
         rights = _choose(edges, size, right, left, lefts)
-        rights = _merge(edges, size, left, right, lefts, rights)
+        between, volumes = _links_between(edges, left, right, lefts, rights)
+        rise = _modularity(volumes, size) - best[0]
+        if rise > 0:
+            best = (best[0] + rise, lefts, rights)
+        if rise < TOLERANCE:
+            return best[1].select(left, "community"), best[2].select(right, "community")
+        rights = _merge(between, volumes, size, rights)
         lefts = _choose(edges, size, left, right, rights)
-    return lefts.select(left, "community"), rights.select(right, "community")
 
 
 def _choose(edges: DataFrame, size: float, side: str, other: str, others: DataFrame) -> DataFrame:
@@ -47,12 +59,27 @@ def _choose(edges: DataFrame, size: float, side: str, other: str, others: DataFr
     return materialize(best.select(side, _degree(side), "community"))
 
 
-def _merge(edges: DataFrame, size: float, left: str, right: str, lefts: DataFrame, rights: DataFrame) -> DataFrame:
-    """Relabel `rights` so that a community joins its best partner, if that is larger and stays."""
+def _links_between(
+    edges: DataFrame, left: str, right: str, lefts: DataFrame, rights: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """`node, other, links` for pairs of communities, and each community's `volume` and links `inside`."""
     ends = lookup(edges, lefts.select(left, F.col("community").alias("u")), left)
     ends = lookup(ends, rights.select(right, F.col("community").alias("v")), right)
     between = materialize(ends.select(both_ways("u", "v")).groupBy("node", "other").agg(F.count("*").alias("links")))
-    volumes = materialize(between.groupBy("node").agg(F.sum("links").cast("double").alias("volume")))
+    inside = F.expr("sum(if(node = other, links, 0)) AS inside")
+    return between, materialize(between.groupBy("node").agg(F.sum("links").cast("double").alias("volume"), inside))
+
+
+def _modularity(volumes: DataFrame, size: float) -> float:
+    """Sums are taken over whole numbers, so that the same grouping always gives the same figure."""
+    volume = F.col("volume").cast("decimal(18)")
+    inside, squares = volumes.agg(F.sum("inside"), F.sum(volume * volume)).first()
+    return inside / (2 * size) - float(squares) / (2 * size) ** 2 if size else 0.0
+
+
+def _merge(between: DataFrame, volumes: DataFrame, size: float, rights: DataFrame) -> DataFrame:
+    """Relabel `rights` so that a community joins its best partner, if that is larger and stays."""
+    volumes = volumes.drop("inside")
     options = lookup(between.where("node != other"), volumes, "node")
     options = lookup(options, volumes.toDF("other", "other_volume"), "other")
 

@@ -123,7 +123,7 @@ def _waves(nodes: DataFrame, links: DataFrame, longest: int) -> DataFrame:
     for length in range(longest + 1):
         if length:
             # A wave is already partitioned by node, and the waves of one write share a shuffle of the links.
-            sent = links.join(wave.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node"))
+            sent = links.join(wave, "node").groupBy(F.col("target").alias("node"))
             wave = sent.agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))
         pending.append(wave.withColumn("length", F.lit(length)))
         if length == longest or (length and length % _WAVES_PER_WRITE == 0):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.columns import as_column
 from feedmill.functions.times import MINUTE, period_index
+from feedmill.scratch import materialize
 
 BLOCK_SECONDS = MINUTE
 
@@ -90,6 +91,12 @@ def with_running(
     )
 
 
+def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 in `place`. They are sorted into ranges, which then serve as blocks."""
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return with_running(ranged, [], F.col("_range"), order, {"place": total(F.lit(1))}).drop("_range")
+
+
 def as_of(
     probes: DataFrame,
     history: DataFrame,

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import sentiment
 from feedmill.functions.columns import computed_once
-from feedmill.operators.joins import lookup
 
-# Lexicons up to this many words travel with the plan; larger ones are joined.
-INLINE_LIMIT = 50_000
+# A lexicon is configuration and travels with the plan. A larger table is refused as the wrong input.
+MAX_LEXICON_WORDS = 2_000_000
 
 Formula = Callable[[Column, sentiment.Valence], Column]
 # Takes a batch of messages, none null, and gives each a score between -1 and 1.
@@ -32,35 +31,19 @@ class Scorer(Protocol):
 
 
 class Lexicon:
-    """Scores by a table of `token, valence`, with each token once.
+    """Scores by a table of `token, valence`, with each token once, in batches and streams alike."""
 
-    One that is too large to inline works on batches and micro-batches, but not before a watermark.
-    """
-
-    def __init__(
-        self, entries: DataFrame, formula: Formula = sentiment.plain_score, inline_limit: int = INLINE_LIMIT
-    ) -> None:
-        self._entries = entries.select("token", "valence")
+    def __init__(self, entries: DataFrame, formula: Formula = sentiment.plain_score) -> None:
+        words = entries.select("token", "valence").take(MAX_LEXICON_WORDS + 1)
+        if len(words) > MAX_LEXICON_WORDS:
+            raise ValueError(f"a lexicon holds at most {MAX_LEXICON_WORDS} words")
         self._formula = formula
-        first = self._entries.take(inline_limit + 1)
-        self._inline = _hashed_lookup(first) if len(first) <= inline_limit else None
+        self._valence = _hashed_lookup(words)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `compound` and `sentiment`, with built-in expressions only."""
-        source, valence = (rows, self._inline) if self._inline else self._joined(rows)
-        compound = computed_once(self._formula(F.col("message"), valence))
-        return _labelled(source.select(*rows.columns, compound.alias("compound")))
-
-    def _joined(self, rows: DataFrame) -> tuple[DataFrame, sentiment.Valence]:
-        """Attach to each row the valences of its own words; equal messages are looked up once."""
-        keyed = rows.withColumn("_digest", F.unhex(F.sha2(F.coalesce("message", F.lit("")), 256)))
-        tokens = keyed.select("_digest", F.explode(sentiment.words("message")).alias("token"))
-        known = (
-            lookup(tokens.distinct(), self._entries, "token")
-            .groupBy("_digest")
-            .agg(F.map_from_entries(F.collect_list(F.struct("token", "valence"))).alias("_known"))
-        )
-        return lookup(keyed, known, "_digest", "left"), lambda word: F.coalesce(F.col("_known")[word], F.lit(0.0))
+        """Add `compound` and `sentiment`, with built-in expressions only and without a shuffle."""
+        compound = computed_once(self._formula(F.col("message"), self._valence))
+        return _labelled(rows.select("*", compound.alias("compound")))
 
 
 class CustomScorer:

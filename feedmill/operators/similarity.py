@@ -1,31 +1,33 @@
 """Each item's most similar items by the Jaccard index of their tokens, exactly.
 
 `overlapping_pairs` never pairs up the holders of one very common token. But where several such
-*crowded* tokens have the same holders, all pairs of them qualify. So each crowded token becomes a
-bit of its holders' *signature*, and candidates come from two sources:
+*crowded* tokens have the same holders, all pairs of them qualify. So an item's crowded tokens are
+set apart as its *signature*, and candidates come from two sources:
 
-* pairs that also share an ordinary token;
-* for pairs that share only crowded tokens, the few smallest items of each signature. Among items
-  of one signature the smaller is the more similar, so no other can win a place.
+* pairs that also share an ordinary token, of which each holding brings fewer than `CROWDED_FROM`;
+* for pairs that share only crowded tokens, each item's best few by signatures alone. Among items of
+  one signature the smaller is the more similar, so only the smallest few are on offer. They are
+  scored in blocks, as a product of matrices, and no other pair leaves its task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import or_zero
 from feedmill.operators.graphs import both_ways
 from feedmill.operators.joins import lookup
 from feedmill.operators.overlap import overlapping_pairs
 from feedmill.operators.ranking import top_per_group
 from feedmill.scratch import materialize
+from feedmill.session import share_package
 
 CROWDED_FROM = 1000
 
-_SIGNATURE_BITS = 63
-# The holders of a crowded token are shared among this many tasks.
-_LOTS = 64
+# Items on each side of a block, and tokens in each product of matrices.
+_BLOCK = 2048
 
 
 def nearest_by_jaccard(holdings: DataFrame, places: int, min_shared: int) -> DataFrame:
@@ -34,67 +36,94 @@ def nearest_by_jaccard(holdings: DataFrame, places: int, min_shared: int) -> Dat
     Only items that share at least `min_shared` tokens qualify; ties go to the smaller `other`.
     """
     holdings = materialize(holdings)
-    crowded = _crowded_tokens(holdings)
-    if len(crowded) < min_shared:
-        crowded = []
-    position = F.array_position(F.lit(crowded).cast("array<string>"), F.col("token")).cast("int")
-    holdings = holdings.withColumn("bit", F.when(position > 0, _bit(position - 1)))
-    items = materialize(
-        holdings.groupBy("item").agg(F.count("*").alias("size"), or_zero(F.bit_or("bit")).alias("signature"))
-    )
+    # Tokens with much the same holders tend to get the same cell, where these are compared only once.
+    cell = F.xxhash64(*[F.min(F.xxhash64("item", F.lit(seed))) for seed in range(2)]).alias("cell")
+    tokens = holdings.groupBy("token").agg(F.count("*").alias("holders"), cell)
+    crowded = materialize(tokens.where(F.col("holders") >= CROWDED_FROM).drop("holders"))
+    holdings = lookup(holdings, crowded, "token", "left")
+    signature = F.sort_array(F.collect_list(F.when(F.isnotnull("cell"), F.xxhash64("token")))).alias("signature")
+    items = holdings.groupBy("item").agg(F.count("*").alias("size"), signature, F.collect_set("cell").alias("cells"))
+    items = materialize(items)
 
     pairs = _ordinary_pairs(holdings, items, min_shared)
-    if crowded:
+    if not crowded.isEmpty():
         pairs = pairs.union(_signature_pairs(items, places, min_shared))
-        pairs = pairs.groupBy("one", "two").agg(F.max("ordinary").alias("ordinary"))
-    scored = (
-        pairs.withColumn("shared", F.expr("ordinary + bit_count(one.signature & two.signature)"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr("one.item", "two.item AS other", "shared", "shared / (one.size + two.size - shared) AS similarity")
-    )
+        pairs = pairs.groupBy("item", "other").agg(F.max("shared").alias("shared"), F.max("sizes").alias("sizes"))
+    scored = pairs.where(F.col("shared") >= min_shared).withColumn("similarity", F.expr("shared / (sizes - shared)"))
     ranked = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], places)
     return ranked.select("item", "place", "other", "shared", "similarity")
 
 
-def _crowded_tokens(holdings: DataFrame) -> list[str]:
-    """The commonest tokens with many holders, as many as a signature has bits."""
-    crowded = holdings.groupBy("token").count().where(F.col("count") >= CROWDED_FROM)
-    return [row.token for row in crowded.orderBy(F.desc("count"), "token").take(_SIGNATURE_BITS)]
-
-
 def _ordinary_pairs(holdings: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
-    """Ordered pairs `one, two` that may qualify, with the number of `ordinary` tokens they share."""
+    """`item, other, shared, sizes` for the ordered pairs with an ordinary token in common that may qualify."""
     # Crowded tokens give way to stand-ins that all their holders share, too few to make a pair alone.
-    stand_ins = F.least(F.bit_count("signature"), F.lit(min_shared - 1))
-    standing_in = items.where("signature != 0").select("item", F.explode(F.sequence(F.lit(1), stand_ins)))
-    tokens = holdings.where(F.isnull("bit")).selectExpr("item", "'=' || token AS token")
+    stand_ins = F.least(F.size("signature"), F.lit(min_shared - 1))
+    standing_in = items.where(stand_ins > 0).select("item", F.explode(F.sequence(F.lit(1), stand_ins)))
+    tokens = holdings.where(F.isnull("cell")).selectExpr("item", "'=' || token AS token")
     tokens = tokens.union(standing_in.selectExpr("item", "string(col)")).withColumn("at", F.lit(0))
 
     pairs = overlapping_pairs(tokens, min_shared)
-    described = items.select("item", F.struct(*items.columns), stand_ins)
+    described = items.select("item", F.struct("size", "signature", stand_ins.alias("stand_ins")))
     for side in ("a", "b"):
-        pairs = lookup(pairs, described.toDF(f"item_{side}", side, f"stand_ins_{side}"), f"item_{side}")
-    ordinary = F.col("shared") - F.least("stand_ins_a", "stand_ins_b")
-    return pairs.select(both_ways("a", "b").alias("one", "two"), ordinary.alias("ordinary"))
+        pairs = lookup(pairs, described.toDF(f"item_{side}", side), f"item_{side}")
+    return pairs.select(
+        both_ways("item_a", "item_b").alias("item", "other"),
+        F.expr("shared - least(a.stand_ins, b.stand_ins) + size(array_intersect(a.signature, b.signature)) AS shared"),
+        F.expr("a.size + b.size AS sizes"),
+    )
 
 
 def _signature_pairs(items: DataFrame, places: int, min_shared: int) -> DataFrame:
-    """Each item with the smallest items of every signature that has a bit of its own."""
-    signed = items.where(F.bit_count("signature") >= min_shared).withColumn("entry", F.struct(*items.columns))
+    """Each item's best few in every block of offers with which it may share crowded tokens."""
+    share_package()
+    signed = items.where(F.size("signature") >= min_shared)
     # One more than the places, since an item is not its own neighbour.
-    smallest = top_per_group(signed, ["signature"], ["size", "item"], places + 1)
-
-    every_bit = F.transform(F.sequence(F.lit(0), F.lit(_SIGNATURE_BITS - 1)), _bit)
-    own_bits = F.explode(F.filter(every_bit, lambda bit: bit.bitwiseAND(F.col("signature")) != 0)).alias("bit")
-    seekers = signed.select(F.col("entry").alias("one"), own_bits, F.pmod(F.hash("item"), F.lit(_LOTS)).alias("lot"))
-    offers = smallest.select(F.col("entry").alias("two"), own_bits)
-    offers = offers.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(_LOTS - 1))))
-
-    # Two items meet once per common bit; the lowest one stands for the pair.
-    met = seekers.join(offers, ["bit", "lot"]).withColumn("common", F.expr("one.signature & two.signature"))
-    once = met.where(f"bit = common & -common AND bit_count(common) >= {min_shared} AND one != two")
-    return once.select("one", "two", F.lit(0).alias("ordinary"))
-
-
-def _bit(index: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), index)
+    offers = top_per_group(signed, ["signature"], ["size", "item"], places + 1).drop("place")
+    sides = signed.withColumn("seeks", F.lit(True)).union(offers.withColumn("seeks", F.lit(False)))
+    members = materialize(sides).withColumn("cell", F.explode("cells")).drop("cells")
+    seeks = F.col("seeks")
+    blocks = [F.ceil(F.count_if(side) / _BLOCK).alias(name) for name, side in (("row", seeks), ("column", ~seeks))]
+
+    def own_or_all(count: str, is_own: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("item"), count))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    def best_of_block(rows: pa.Table) -> pa.Table:
+        is_seeker = rows["seeks"].to_numpy()
+        return _best_offers(rows.filter(is_seeker), rows.filter(~is_seeker).sort_by("item"), places, min_shared)
+
+    counted = lookup(members, members.groupBy("cell").agg(*blocks), "cell")
+    dealt = counted.withColumn("row", own_or_all("row", seeks)).withColumn("column", own_or_all("column", ~seeks))
+    layout = "item string, other string, shared long, sizes long"
+    return dealt.groupBy("cell", "row", "column").applyInArrow(best_of_block, layout)
+
+
+def _best_offers(seekers: pa.Table, offers: pa.Table, places: int, min_shared: int) -> pa.Table:
+    shared = _common_tokens(*(side["signature"].combine_chunks() for side in (seekers, offers)))
+    sizes = seekers["size"].to_numpy()[:, None] + offers["size"].to_numpy()
+    similarity = np.where(shared >= min_shared, shared / (sizes - shared), 0)
+    chosen, rows = np.zeros(shared.shape, bool), np.arange(len(seekers))
+    for _ in range(min(places + 1, len(offers))):
+        best = similarity.argmax(axis=1)
+        chosen[rows, best] |= similarity[rows, best] > 0
+        similarity[rows, best] = 0
+    one, two = np.nonzero(chosen)
+    item, other = seekers["item"].take(one), offers["item"].take(two)
+    pairs = pa.table({"item": item, "other": other, "shared": shared[chosen], "sizes": sizes[chosen]})
+    return pairs.filter(item.to_numpy() != other.to_numpy())
+
+
+def _common_tokens(*sides: pa.ListArray) -> np.ndarray:
+    """How many tokens each list of one side has in common with each of the other."""
+    tokens = [side.flatten().to_numpy() for side in sides]
+    owners = [side.value_parent_indices().to_numpy() for side in sides]
+    on_both = np.intersect1d(*tokens)
+    shared = np.zeros([len(side) for side in sides], np.int64)
+    for start in range(0, len(on_both), _BLOCK):
+        some, matrices = on_both[start : start + _BLOCK], []
+        for side, held, owner in zip(sides, tokens, owners):
+            wanted, matrix = np.isin(held, some), np.zeros((len(side), len(some)), np.float32)
+            matrix[owner[wanted], np.searchsorted(some, held[wanted])] = 1
+            matrices.append(matrix)
+        shared += (matrices[0] @ matrices[1].T).astype(np.int64)
+    return shared

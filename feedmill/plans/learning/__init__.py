@@ -83,7 +83,7 @@ def recommend_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_actor_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred account-days that depart most from learned normal behaviour, for security review.
+    """Every account-day, ranked by its departure from learned normal behaviour, for security review.
 
     Each has its `score`, the `main_signal` behind it, and the day's counts.
     """

@@ -6,6 +6,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedmill.operators import overlap, similarity
@@ -152,11 +154,13 @@ def test_a_token_that_every_item_holds_is_never_paired_up(spark):
     assert overlap.overlapping_pairs(holdings, 2).count() == 150_000
 
 
-@pytest.mark.parametrize("min_shared", [2, 3])
-def test_nearest_items_equal_all_pairs_checked(spark, monkeypatch, min_shared):
+@pytest.mark.parametrize("min_shared, busy", [(2, 4), (3, 4), (2, 1), (2, 200)])
+def test_nearest_items_equal_all_pairs_checked(spark, monkeypatch, min_shared, busy):
+    monkeypatch.setattr(similarity, "_BLOCK", 64)
     monkeypatch.setattr(similarity, "CROWDED_FROM", 60)
     draw = random.Random(min_shared)
-    held = {f"item{n}": {str(t) for t in range(40) if draw.random() < (0.7 if t < 4 else 0.04)} for n in range(150)}
+    chances = [0.7] * busy + [0.04] * 36
+    held = {f"item{n}": {str(t) for t, chance in enumerate(chances) if draw.random() < chance} for n in range(150)}
     expected = []
     for item, own in held.items():
         overlaps = {other: len(own & theirs) for other, theirs in held.items() if other != item}
@@ -167,6 +171,18 @@ def test_nearest_items_equal_all_pairs_checked(spark, monkeypatch, min_shared):
     assert_same_rows(rows_of(similarity.nearest_by_jaccard(holdings, 3, min_shared)), expected)
 
 
+def test_hundreds_of_busy_accounts_are_compared_without_storing_all_pairs(spark):
+    held = np.random.default_rng(1).random((3_000, 200)) < 0.8
+    item, token = np.nonzero(held)
+    holdings = spark.createDataFrame(pa.table({"item": item + 1_000, "token": token}))
+    nearest = similarity.nearest_by_jaccard(holdings.selectExpr("string(item)", "string(token)"), 5, 2)
+    shared = held.astype(float) @ held.T
+    scores = shared / (held.sum(axis=1)[:, None] + held.sum(axis=1) - shared) - np.eye(len(held))
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5] + 1_000
+    assert [int(other) for *_, other in rows_of(nearest, "item", "place", "other")] == expected.ravel().tolist()
+    assert spark.read.schema("item string").parquet(*nearest.inputFiles()).count() < len(item)
+
+
 def test_items_that_all_hold_the_same_tokens_are_never_all_paired_up(spark):
     # Every one of the billion pairs qualifies.
     holdings = spark.range(50_000).selectExpr("string(id) AS item", "explode(array('a', 'b', 'c')) AS token")

@@ -183,5 +183,5 @@ def test_a_sudden_change_is_more_unusual_than_constant_bustle(spark, tmp_path):
     ranked = learning.unusual_actor_days(spark, write_tables(tmp_path, repo_events=events))
     rows = rows_of(ranked, "place", "actor_login", "date", "main_signal", "score")
     assert rows[0][:4] == (1, "dev7", at(days=5).date(), "deletions")
-    assert [row[0] for row in rows] == list(range(1, 101))
+    assert [row[0] for row in rows] == list(range(1, 31 * 14 + 2))
     assert all(math.isfinite(row[4]) and row[4] >= following[4] for row, following in zip(rows, rows[1:]))

@@ -20,10 +20,11 @@ def pushes_with(*messages: str | None) -> list[dict]:
 
 
 @pytest.mark.parametrize("formula", [plain_score, rule_score])
-def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, awkward_dir, formula):
+def test_a_very_large_lexicon_gives_the_same_scores(spark, awkward_dir, formula):
     events, entries = (read_table(spark, awkward_dir, name) for name in ("repo_events", "sentiment_lexicon"))
-    inlined, joined = (score_commits(events, Lexicon(entries, formula, limit)) for limit in (100, 2))
-    assert_same_rows(rows_of(joined), rows_of(inlined))
+    padded = entries.union(spark.range(200_000).selectExpr("'unused' || id", "1D"))
+    small, large = (score_commits(events, Lexicon(words, formula)) for words in (entries, padded))
+    assert_same_rows(rows_of(large), rows_of(small))
 
 
 def test_rules_on_worked_examples(spark):
