@@ -32,10 +32,8 @@ from feedmill.jobs import archive, publishing
 from feedmill.jobs.delivery import bounded_delivery_check
 from feedmill.plans.catalog import all_queries
 from feedmill.schemas import PUSH
-from feedmill.sinks.parquet import write_parquet
-from feedmill.sinks.table import Table
-from feedmill.sinks.totals import read_combined
-from feedmill.sources.registry import bundled_push_schema, register
+from feedmill.sinks.table import REPLACED, Table
+from feedmill.sources.registry import bundled_push_schema, bundled_schema, register
 from feedmill.sources.synthetic import synthetic_pushes
 from feedmill.sources.tables import read_parquet, read_records
 
@@ -44,7 +42,8 @@ COMMANDS = Commands()
 CHECK_FAILED = 2
 
 TABLE = required("--table", "a table that one of these jobs wrote")
-SENDING = (TOPIC_OUTPUT, *TOPIC_NAMES)
+SCHEMA_FILE = optional("--schema-file", "local Avro schema file, instead of the bundled one", type=Path)
+SENDING = (*TOPIC_OUTPUT, *TOPIC_NAMES)
 
 
 @COMMANDS.add(EVENTS, RESULT)
@@ -97,7 +96,7 @@ def register_schema(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(
     EVENTS,
     *SENDING,
-    optional("--schema-file", "local Avro schema file, instead of the bundled one", type=Path),
+    SCHEMA_FILE,
     optional("--registry", "register the schema in this table and frame the records with its id"),
 )
 def publish_avro(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +109,13 @@ def publish_avro(spark: SparkSession, args: Namespace) -> None:
     publishing.publish_pushes(events, schema_json, sink, schema_id, topics_of(args))
 
 
+@COMMANDS.add(RECORDS, *SENDING, SCHEMA_FILE)
+def publish_audit(spark: SparkSession, args: Namespace) -> None:
+    """Publish an Avro record with the verdict on each record of the event topics."""
+    schema_json = args.schema_file.read_text("utf-8") if args.schema_file else bundled_schema("RecordAudit")
+    publishing.publish_audit(read_records(spark, args.source), schema_json, sink_of(spark, args), topics_of(args))
+
+
 @COMMANDS.add(RECORDS, REGISTRY, *SENDING, REJECTS)
 def upgrade_avro(spark: SparkSession, args: Namespace) -> None:
     """Rewrite framed Avro records in the newest schema of their type."""
@@ -165,8 +171,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Add late events to a table of hourly repository counts, which a first run creates."""
     counts, events = Table(spark, args.table), read_parquet(spark, args.parquet)
-    if counts.is_new():
-        counts.append(archive.hourly_counts(events, late=False))
+    counts.append(archive.hourly_counts(events, late=False), "punctual")
     archive.backfill(counts, events)
 
 
@@ -174,26 +179,18 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table into few large files per partition, and switch its readers over to them."""
     if not args.parquet:
-        table = _existing_table(spark, args.table)
-        archive.compact(read_combined(table), table)
-    elif Table.find(spark, args.table):
+        archive.compact(_existing_table(spark, args.table))
+    elif (table := Table(spark, args.table)).files() or not table.is_new():
         raise SystemExit(f"{args.table} already holds a table")
     else:
-        archive.compact(archive.with_event_date(read_parquet(spark, args.parquet)), Table(spark, args.table))
-
-
-@COMMANDS.add(TABLE, required("--output", "new folder"))
-def export(spark: SparkSession, args: Namespace) -> None:
-    """Copy a table's current rows to plain Parquet, with one folder per partition."""
-    table = _existing_table(spark, args.table)
-    write_parquet(read_combined(table), args.output, table.partition_by)
+        archive.write_checked(table, archive.with_event_date(read_parquet(spark, args.parquet)))
 
 
 @COMMANDS.add(TABLE)
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the batch folders that hold none of a table's current rows; nothing is deleted."""
+    """List the files that rewrites have taken out of a table; nothing reads them, and nothing is deleted."""
     table = _existing_table(spark, args.table)
-    for name in table.superseded_batches():
+    for name in table.folder.glob(f"{REPLACED}/{'*/' if table.partition_by else ''}*.parquet"):
         print(f"{table.path}/{name}")
 
 

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from feedmill.functions.sentiment import plain_score, rule_score
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.scoring import CustomScorer, Lexicon, Scorer
-from feedmill.sinks.topics import TopicSink, open_topics
+from feedmill.sinks.table import Table
+from feedmill.sinks.topics import MAX_RECORD_BYTES, GuardedTopics, TopicSink, open_topics
+from feedmill.sources import kafka
 from feedmill.sources.registry import Registry
 from feedmill.sources.tables import read_parquet
 
+MAX_PRINTED_ROWS = 100_000
+
 Option = tuple[str, dict[str, Any]]
 Run = Callable[[SparkSession, Namespace], int | None]
 
@@ -48,7 +52,11 @@ def optional(flag: str, meaning: str, **settings: Any) -> Option:
 EVENTS = required("--parquet", "Parquet file or folder of events")
 RECORDS = required("--source", "kafka://host:port, a Parquet folder of broker records, or a topic folder")
 OUTPUT = required("--output", "folder to write to")
-TOPIC_OUTPUT = required("--output", "kafka://host:port, or a folder to write the topics to")
+TOPIC_OUTPUT = (
+    required("--output", "kafka://host:port, or a folder to write the topics to"),
+    optional("--refused", "folder for the records that a broker would refuse; needed for Kafka"),
+    optional("--max-record-bytes", "the broker's size limit", type=int, default=MAX_RECORD_BYTES),
+)
 REJECTS = required("--rejects", "folder for the records that cannot be used")
 REGISTRY = required("--registry", "table of Avro schemas, or a folder of <event type>.avsc files")
 RESULT = optional("--output", "new Parquet folder for the result, instead of JSON lines on stdout")
@@ -79,7 +87,12 @@ def topics_of(args: Namespace) -> Topics:
 
 def sink_of(spark: SparkSession, args: Namespace) -> TopicSink:
     """The destination that `TOPIC_OUTPUT` chose."""
-    return open_topics(spark, args.output, topics_of(args))
+    sink = open_topics(spark, args.output, topics_of(args))
+    if args.refused:
+        return GuardedTopics(sink, Table(spark, args.refused), args.max_record_bytes, topics_of(args))
+    if kafka.servers_of(args.output):
+        raise SystemExit("sending to Kafka needs --refused, since one oversized record would block all others")
+    return sink
 
 
 def registry_at(spark: SparkSession, path: str) -> Registry:
@@ -93,5 +106,8 @@ def emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
         return
-    for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+    lines = rows.select(F.to_json(F.struct("*"))).take(MAX_PRINTED_ROWS + 1)
+    if len(lines) > MAX_PRINTED_ROWS:
+        raise SystemExit(f"the result has more than {MAX_PRINTED_ROWS} rows; name a folder with --output")
+    for (line,) in lines:
         print(line)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +26,13 @@ from feedmill.cli.options import (
 )
 from feedmill.operators import metrics
 from feedmill.operators.scoring import Lexicon
-from feedmill.sources import streams
-from feedmill.sources.streams import DEFAULT_INTAKE, Intake
+from feedmill.sources import kafka, streams
+from feedmill.sources.streams import DEFAULT_INTAKE, WHOLE_BACKLOG, Intake
 from feedmill.sources.tables import read_parquet
 from feedmill.streaming.activity import ActorSessions, ForkFollowUps, RepoTotals
 from feedmill.streaming.alerts import CredentialAlerts, MassForkAlerts
-from feedmill.streaming.consumer import FeedToTopRepos, MetricsConsumer
+from feedmill.streaming.consumer import ClosedMetricsConsumer, FeedToTopRepos, MetricsConsumer
+from feedmill.streaming.histories import IssueLifecycles, RepoNameHistory
 from feedmill.streaming.ingest import (
     DistinctEvents,
     EventIngest,
@@ -39,8 +41,10 @@ from feedmill.streaming.ingest import (
     SpanLog,
 )
 from feedmill.streaming.metrics import HeavyRepos, MetricFolder, Throughput, TopRepos
+from feedmill.streaming.ordering import in_arrival_order
 from feedmill.streaming.producer import FeedPublisher
 from feedmill.streaming.progress import ProgressLog
+from feedmill.streaming.relay import Relay
 from feedmill.streaming.resume import Backlog
 from feedmill.streaming.runner import Job, Runner, View
 from feedmill.streaming.watchlists import WatchlistDigest
@@ -60,13 +64,13 @@ STREAMING = (
     optional("--interval", "seconds between batches", type=float, default=10),
     optional("--once", "work off what is there and stop", action="store_true"),
 )
-CONSUMING = (
+READING = (
     RECORDS,
-    OUTPUT,
     *STREAMING,
     *TOPIC_NAMES,
     optional("--start", "where a first run begins", choices=streams.START_POSITIONS, default=streams.LATEST),
 )
+CONSUMING = (*READING, OUTPUT)
 POLLING = (
     required("--input", "folder that polls land in"),
     optional("--raw-answers", "polls are JSON files, one per answer, not Parquet", action="store_true"),
@@ -97,21 +101,20 @@ _PLAIN_VIEWS: dict[str, Callable[[SparkSession, str], View]] = {
 _WATCHLIST_VIEW = "watchlist_digest"
 
 
-@COMMANDS.add(*POLLING, TOPIC_OUTPUT, optional("--avro", "send Avro by these schemas: a table or folder"))
+@COMMANDS.add(*POLLING, *TOPIC_OUTPUT, optional("--avro", "send Avro by these schemas: a table or folder"))
 def publish_feed(spark: SparkSession, args: Namespace) -> None:
     """Publish the new events of landed polls to one topic per type."""
     registry = registry_at(spark, args.avro) if args.avro else None
     sink = sink_of(spark, args)
     publisher = FeedPublisher(spark, sink, f"{args.checkpoint}/marks", topics_of(args), registry)
-    look_ahead = args.once and not _intake(args).takes_whole(spark, args.input)
-    _run(spark, args, *publisher.stages(_polls(spark, args), look_ahead))
+    _run(spark, args, *publisher.stages(_polls(spark, args, WHOLE_BACKLOG), _intake(args)))
 
 
 @COMMANDS.add(*POLLING, OUTPUT)
 def feed_to_top_repos(spark: SparkSession, args: Namespace) -> None:
     """Run all stages from landed polls to the hourly top ten repositories."""
     application = FeedToTopRepos(spark, args.output, topics_of(args))
-    _run(spark, args, *application.stages(_polls(spark, args)))
+    _run(spark, args, *application.stages(_polls(spark, args, _intake(args)), _intake(args)))
 
 
 @COMMANDS.add(*CONSUMING)
@@ -130,21 +133,25 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     scorer = scorer_of(spark, args)
     if not scorer:
         raise SystemExit("consume needs --lexicon or --scorer")
-    consumer = MetricsConsumer(spark, args.output, scorer, topics_of(args), args.watermark)
-    _run(spark, args, *consumer.stages(_records(spark, args)))
+    if args.watermark is None:
+        stages = MetricsConsumer(spark, args.output, scorer, topics_of(args)).stages(_records(spark, args))
+    else:
+        consumer = ClosedMetricsConsumer(spark, args.output, args.checkpoint, scorer, topics_of(args), args.watermark)
+        stages = consumer.stages(_records(spark, args), _intake(args))
+    _run(spark, args, *stages)
 
 
 @COMMANDS.add(*CONSUMING, REGISTRY)
 def ingest_mixed(spark: SparkSession, args: Namespace) -> None:
     """Read topics that mix JSON and Avro into one event table."""
-    registry = registry_at(spark, args.registry)
+    registry = partial(registry_at, spark, args.registry)
     _consume(spark, args, MixedFormatLog(spark, args.output, registry, topics_of(args)))
 
 
 @COMMANDS.add(*CONSUMING, REGISTRY)
 def consume_avro(spark: SparkSession, args: Namespace) -> None:
-    """Decode framed Avro records, setting aside those that fail."""
-    _consume(spark, args, FramedAvroLog(spark, args.output, registry_at(spark, args.registry)))
+    """Decode framed Avro records; those that fail are set aside, or wait for their schema."""
+    _consume(spark, args, FramedAvroLog(spark, args.output, partial(registry_at, spark, args.registry)))
 
 
 @COMMANDS.add(*CONSUMING)
@@ -159,6 +166,24 @@ def throughput(spark: SparkSession, args: Namespace) -> None:
     _consume(spark, args, Throughput(spark, args.output, topics_of(args)))
 
 
+@COMMANDS.add(*CONSUMING)
+def track_issues(spark: SparkSession, args: Namespace) -> None:
+    """Follow issues and pull requests from their opening to the first response and their closing."""
+    _consume(spark, args, IssueLifecycles(spark, args.output, topics_of(args)))
+
+
+@COMMANDS.add(*CONSUMING)
+def track_renames(spark: SparkSession, args: Namespace) -> None:
+    """Keep the history of each repository's names."""
+    _consume(spark, args, RepoNameHistory(spark, args.output, topics_of(args)))
+
+
+@COMMANDS.add(*READING, *TOPIC_OUTPUT)
+def relay(spark: SparkSession, args: Namespace) -> None:
+    """Send the event topics on to another broker, dead-lettering the records that it would refuse."""
+    _consume(spark, args, Relay(spark, sink_of(spark, args), f"{args.checkpoint}/passed", topics_of(args)))
+
+
 @COMMANDS.add(
     ("view", {"choices": [*_PLAIN_METRICS, *_LOOKUP_METRICS, *_PLAIN_VIEWS, _WATCHLIST_VIEW]}),
     required("--events", "the event table that ingest writes, or a folder that flat events land in"),
@@ -168,8 +193,13 @@ def throughput(spark: SparkSession, args: Namespace) -> None:
 )
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep a metric, serving table or alert table up to date from flat events."""
-    events = streams.stream_folder(spark, args.events, schemas.EVENTS, _intake(args))
-    _run(spark, args, [_view(spark, args).job(args.view, events)])
+    view, state = _view(spark, args), f"{args.checkpoint}/{args.view}_input"
+    if isinstance(view, ClosedTopRepos):
+        backlog = streams.stream_events(spark, args.events, state, WHOLE_BACKLOG)
+        sorting, events = in_arrival_order(backlog.drop("commits"), f"{state}/arrivals", _intake(args))
+        _run(spark, args, [sorting], [view.job(args.view, events)])
+    else:
+        _run(spark, args, [view.job(args.view, streams.stream_events(spark, args.events, state, _intake(args)))])
 
 
 @COMMANDS.add(
@@ -185,7 +215,10 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     args.once, args.start = True, streams.EARLIEST
     saved = read_parquet(spark, args.positions)
     backlog = Backlog(spark, args.output, saved, args.consumer, topics_of(args))
-    _consume(spark, args, backlog)
+    if servers := kafka.servers_of(args.source):
+        partitions = kafka.list_partitions(spark, servers, topics_of(args).pattern)
+        args.start = kafka.starting_offsets(partitions, backlog.starts)
+    _run(spark, args, backlog.jobs(_records(spark, args)))
     backlog.save_positions()
 
 
@@ -206,10 +239,10 @@ def _intake(args: Namespace) -> Intake:
     return Intake(args.max_bytes, args.max_files, args.max_records)
 
 
-def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
+def _polls(spark: SparkSession, args: Namespace, intake: Intake) -> DataFrame:
     if args.raw_answers:
-        return streams.stream_answer_files(spark, args.input, _intake(args))
-    return streams.stream_parquet(spark, args.input, schemas.POLLS, _intake(args))
+        return streams.stream_answer_files(spark, args.input, intake)
+    return streams.stream_parquet(spark, args.input, schemas.POLLS, intake)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:

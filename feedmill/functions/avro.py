@@ -1,28 +1,9 @@
-"""Avro bodies and registry frames as column expressions.
-
-Spark's own `from_avro` and `to_avro` need an extra module and one fixed schema per column, while a
-topic mixes types and versions. Frames and the encoding of columns are built-in expressions here.
-Reading a body is sequential by nature, so that and JSON conversion run on Arrow batches.
-Whatever cannot be encoded or decoded gives null instead of an error.
-"""
+"""The registry's wire format, which tells readers the schema of an Avro body."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Hashable, Mapping
-from typing import Any
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructType
-
-from feedmill.functions import avro_codec
-from feedmill.functions.avro_codec import MISMATCH, Schema, reader, write_number, writer
-
-# The codec travels with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(avro_codec)
 
 # A frame is a zero byte, the schema id as four big-endian bytes, and the body.
 FRAME_MARK = b"\x00"
@@ -49,87 +30,3 @@ def frame_schema_id(value: Column) -> Column:
 def frame_body(value: Column) -> Column:
     """The bytes after a frame's header."""
     return F.substr(value, F.lit(FRAME_HEADER_BYTES + 1))
-
-
-def encode(schema: Schema, value: Column, value_type: DataType) -> Column:
-    """The Avro body of a column. Struct fields match by name; missing ones take their defaults."""
-    if isinstance(schema, list):
-        branch = 1 - schema.index("null")
-        tagged = F.concat(F.lit(write_number(branch)), encode(schema[branch], value, value_type))
-        return F.when(value.isNull(), F.lit(write_number(1 - branch))).otherwise(tagged)
-    if isinstance(schema, dict) and "fields" in schema and isinstance(value_type, StructType):
-        parts = [_encode_field(field, value, value_type) for field in schema["fields"]]
-        return F.when(value.isNotNull(), F.concat(F.lit(b""), *parts))
-    if schema == "string" and isinstance(value_type, StringType):
-        return F.concat(_varint(F.octet_length(value)), value.cast("binary"))
-    if schema in ("int", "long") and isinstance(value_type, IntegralType):
-        return _varint(value.try_cast(schema))
-    if schema == "boolean" and isinstance(value_type, BooleanType):
-        return F.unhex(F.hex(value.cast("int")))
-    return F.lit(None).cast("binary")
-
-
-def body_to_json(key: Column, body: Column, schemas: Mapping[Hashable, Schema]) -> Column:
-    """JSON text of the value that `body` begins with, read with the schema that `key` chooses."""
-
-    def converter(schema: Schema) -> Callable[[bytes], str]:
-        read, as_json = reader(schema), json.JSONEncoder(ensure_ascii=False, check_circular=False).encode
-        return lambda data: as_json(read(data, 0)[0])
-
-    return _convert(key, body, schemas, converter, "string")
-
-
-def json_to_body(key: Column, text: Column, schemas: Mapping[Hashable, Schema]) -> Column:
-    """The Avro body of a JSON object, written with the schema that `key` chooses."""
-
-    def converter(schema: Schema) -> Callable[[str], bytes]:
-        write = writer(schema)
-        return lambda document: write(json.loads(document))
-
-    return _convert(key, text, schemas, converter, "binary")
-
-
-def resolve_body(key: Column, body: Column, schema_pairs: Mapping[Hashable, tuple[Schema, Schema]]) -> Column:
-    """A body carried from the first to the second schema of the pair that `key` chooses."""
-
-    def converter(pair: tuple[Schema, Schema]) -> Callable[[bytes], bytes]:
-        read, write = reader(pair[0]), writer(pair[1])
-        return lambda data: write(read(data, 0)[0])
-
-    return _convert(key, body, schema_pairs, converter, "binary")
-
-
-def _convert(
-    key: Column, value: Column, schemas: Mapping[Hashable, Any], converter: Callable[[Any], Callable], result: str
-) -> Column:
-    def convert_batch(keys: pa.Array, values: pa.Array) -> pa.Array:
-        converters = {found: converter(schemas[found]) for found in keys.unique().to_pylist() if found in schemas}
-        results = []
-        for convert, item in zip(map(converters.get, keys.to_pylist()), values.to_pylist()):
-            try:
-                results.append(None if convert is None or item is None else convert(item))
-            except (*MISMATCH, RecursionError):
-                results.append(None)
-        return pa.array(results, pa.type_for_alias(result))
-
-    return F.arrow_udf(convert_batch, result)(key, value)
-
-
-def _encode_field(field: dict, record: Column, record_type: StructType) -> Column:
-    name = field["name"]
-    if name in record_type.names:
-        return encode(field["type"], record[name], record_type[name].dataType)
-    return F.lit(writer(field["type"])(field["default"]) if "default" in field else None).cast("binary")
-
-
-def _varint(number: Column) -> Column:
-    """`avro_codec.write_number` as an expression, with a shortcut for numbers of one byte."""
-    number = number.cast("bigint")
-    zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
-    rests = F.transform(F.expr("sequence(0, 63, 7)"), lambda by: F.call_function("shiftrightunsigned", zigzag, by))
-    digits = F.transform(
-        F.array_remove(rests, 0),
-        lambda rest: F.lpad(F.hex(F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)), 2, "0"),
-    )
-    one_byte = number.between(-64, 63)
-    return F.unhex(F.when(one_byte, F.hex(zigzag)).when(~one_byte, F.array_join(digits, "")))

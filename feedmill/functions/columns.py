@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,13 @@ def present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True where one of the conditions is; as a balanced tree, so that there may be thousands."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 def is_filled(text: Column | str) -> Column:
     """True where the text is neither null nor empty; never null itself."""
     return F.coalesce(F.octet_length(text) > 0, F.lit(False))

@@ -2,10 +2,13 @@
 
 Spark reads any JSON value into a string column, but drops the quotes of a JSON string, so that
 "12" and 12 look alike. Where that matters, every string of the document is first given a mark.
+Spark also respells numbers that are not whole, so those are read as strings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +20,23 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
-# A JSON string; the group is all of it but the opening quote.
-_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Everything up to the next number whose spelling Spark would change, and that number.
+_UP_TO_FRACTION = (
+    rf'\G((?:[^"\d-]++|{_STRING}|(?:-?[1-9]\d*+|0)(?![.eE\d]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+# A much cheaper pattern that every document with such a number has.
+_MAY_HAVE_FRACTION = r"\d(?:[.eE][\d.eE+-]*+|(?<=-0))\s*+[,\]}]"
+# A prefix for strings that stand for something else, which no real string has.
+_STAND_IN = "~q7Zk3-Vw9xT-p4Rb8~"
+# Objects with a repeated member are understood if their values nest no deeper than this.
+_MAX_DEPTH = 32
+
 # No other kind of JSON value begins with this letter.
-_STRING_MARK = "s"
+STRING_MARK = "s"
+# The only key of the object that stands for null; all other keys begin with the string mark.
+NULL_MARK = "n"
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -29,8 +45,25 @@ def utf8_text(value: Column | str) -> Column:
 
 
 def parse_object(text: Column | str, fields: str) -> Column:
-    """Read a JSON object into a struct of the DDL `fields`; check the result with `fits`."""
-    return F.from_json(text, f"{fields}, {_UNREADABLE} string", _STRICT)
+    """Read a JSON object into a struct of the DDL `fields`; check the result with `fits`.
+
+    The fields' leaves must be strings. A number there reads as it is written.
+    """
+    return F.from_json(_fractions_quoted(as_column(text)), f"{fields}, {_UNREADABLE} string", _STRICT)
+
+
+def parse_last_members(text: Column, fields: str, nested: Sequence[str]) -> Column:
+    """Like `parse_object`, but of a repeated member among the `nested` ones only the last needs to fit.
+
+    Only a document that does not fit at first is read a second time, with its earlier copies renamed.
+    """
+    inside = rf'(?:[^"{{}}\[\]]++|{_STRING})*+'
+    for _ in range(_MAX_DEPTH):
+        inside = rf'(?:[^"{{}}\[\]]++|{_STRING}|[{{\[]{inside}[}}\]])*+'
+    siblings = rf'(?:[^"{{}}\[\]]++|(?!"\1"\s*+:){_STRING}|[{{\[]{inside}[}}\]])*+'
+    earlier_copy = rf'(?<=[{{,\s])"({"|".join(nested)})"(?=\s*+:{siblings}"\1"\s*+:)'
+    again = parse_object(F.regexp_replace(text, earlier_copy, '""'), fields)
+    return let(parse_object(text, fields), lambda parsed: F.when(fits(parsed), parsed).otherwise(again))
 
 
 def fits(parsed: Column) -> Column:
@@ -38,6 +71,11 @@ def fits(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_UNREADABLE].isNull()
 
 
+def if_fitting(parsed: Column) -> Column:
+    """The fields that `parse_object` was asked for, or null unless it `fits`."""
+    return let(parsed, lambda fields: F.when(fits(fields), fields.dropFields(_UNREADABLE)))
+
+
 def member(text: Column, name: str, layout: str) -> Column:
     """One member of a JSON object, as the DDL type `layout`; null unless the object is whole and fits."""
     return let(parse_object(text, f"`{name}` {layout}"), lambda parsed: F.when(fits(parsed), parsed[name]))
@@ -49,8 +87,8 @@ def is_object(text: Column) -> Column:
 
 
 def is_array(text: Column | str) -> Column:
-    """True where the text holds a complete JSON array."""
-    return _items(text).isNotNull()
+    """True where the text is one complete JSON array and nothing else."""
+    return _items(as_column(text)).isNotNull()
 
 
 def quoted(text: Column) -> Column:
@@ -59,23 +97,31 @@ def quoted(text: Column) -> Column:
 
 
 def array_elements(text: Column) -> Column:
-    """The elements of a JSON array, each as JSON text; null if the text is no array."""
+    """The elements of a JSON array, each as JSON text of the same content; null unless `is_array`."""
 
     def restore(item: Column, marked: Column) -> Column:
-        return F.when(~marked.startswith(_STRING_MARK), item).otherwise(quoted(item))
+        return F.when(~marked.startswith(STRING_MARK), item).otherwise(quoted(item))
 
     def as_json(items: Column) -> Column:
-        # Nearly always all elements are objects, and no string could pose as one.
-        may_pose = text.contains('"{') | text.contains(r'"\u007')
-        only_objects = F.forall(items, lambda item: item.startswith("{")) & ~may_pose
-        return F.when(only_objects, items).otherwise(F.zip_with(items, _items(_marked(text)), restore))
+        # Nearly always all elements are objects with whole numbers, and no string could pose as one.
+        unusual = text.contains('"{') | text.contains(r'"\u007') | text.rlike(_MAY_HAVE_FRACTION)
+        plain = F.forall(items, lambda item: item.startswith("{")) & ~unusual
+        guarded = _fractions_quoted(text, _STAND_IN)
+        exact = F.zip_with(_items(guarded), _items(_marked(guarded)), restore)
+        return F.when(plain, items).when(items.isNotNull(), F.transform(exact, _fractions_restored))
 
     return let(_items(text), as_json)
 
 
 def member_object(text: Column, name: str) -> Column:
     """JSON text of the named member of an object, provided that it is an object itself."""
-    return F.when(member(text, name, "struct<id: string>").isNotNull(), member(text, name, "string"))
+    content = _fractions_restored(member(_fractions_quoted(text, _STAND_IN), name, "string"))
+    return F.when(member(text, name, "struct<id: string>").isNotNull(), content)
+
+
+def with_kinds_marked(text: Column) -> Column:
+    """JSON in which every string and key begins with `STRING_MARK`, and null is an object with `NULL_MARK`."""
+    return F.regexp_replace(_marked(text), rf'\G((?:[^"n]++|{_STRING})*+)null', f'$1{{"{NULL_MARK}":0}}')
 
 
 def member_kinds(text: Column, name: str) -> Column:
@@ -85,25 +131,36 @@ def member_kinds(text: Column, name: str) -> Column:
     """
 
     def described(field: Column) -> Column:
-        key = F.substr(field["key"], F.lit(len(_STRING_MARK) + 1))
+        key = F.substr(field["key"], F.lit(len(STRING_MARK) + 1))
         return F.struct(key.alias("key"), _kind(field["value"]).alias("kind"))
 
-    fields = member(_marked(text), _STRING_MARK + name, "map<string, string>")
+    fields = member(_marked(text), STRING_MARK + name, "map<string, string>")
     return last_per_key(F.transform(F.map_entries(fields), described))
 
 
-def _items(text: Column | str) -> Column:
-    return F.from_json(text, "array<string>", _STRICT)
+def _items(text: Column) -> Column:
+    """Spark ignores what follows a value, so the array is read within another, whose end must be reached."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_STAND_IN}"]]')), "array<array<string>>", _STRICT)
+    return let(pair, lambda both: F.when(F.get(F.get(both, 1), 0) == _STAND_IN, both[0]))
+
+
+def _fractions_quoted(text: Column, prefix: str = "") -> Column:
+    as_strings = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{prefix}$2"')
+    return F.when(text.rlike(_MAY_HAVE_FRACTION), as_strings).otherwise(text)
+
+
+def _fractions_restored(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_STAND_IN}([^"]*+)"', "$1")
 
 
 def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
+    return F.regexp_replace(text, f'"({_STRING[1:]})', f'"{STRING_MARK}$1')
 
 
 def _kind(marked: Column) -> Column:
     return (
         F.when(marked.isNull(), "null")
-        .when(marked.startswith(_STRING_MARK), "string")
+        .when(marked.startswith(STRING_MARK), "string")
         .when(marked.startswith("{"), "object")
         .when(marked.startswith("["), "array")
         .when(marked.isin("true", "false"), "boolean")

@@ -56,7 +56,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read ISO-8601 text that names its zone; anything else, or an impossible date, is null."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+    # Spark's zones end at 18 hours, so a larger offset is applied by arithmetic.
+    zone = F.regexp_substr(text, F.lit(r"[+-](1[89]|2[0-3]):[0-5]\d\z"))
+    size = F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")
+    as_if_utc = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    shifted = as_if_utc - F.make_dt_interval(mins=F.when(zone.startswith("-"), -size).otherwise(size))
+    return F.when(text.rlike(_INSTANT), F.coalesce(text.try_cast("timestamp"), shifted))
 
 
 def format_instant(ts: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,24 @@ from feedmill.functions.times import HOUR, MICROS_PER_SECOND, period_index, peri
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.dimensions import owner_of
 from feedmill.operators.events import accepted, commit_count, parse_records
+from feedmill.operators.joins import having_key
 from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import set_aside, value_if_rejected
 from feedmill.schemas import EVENT_COLUMNS, RECORD_KEY
 from feedmill.scratch import cached
-from feedmill.sinks.table import Table, partitions_in
+from feedmill.sinks.files import Folder
+from feedmill.sinks.rewrites import Extent, exchange
+from feedmill.sinks.table import FILE, Table
+from feedmill.sinks.topics import FOLDER_COLUMN
 from feedmill.sinks.upserts import append_new_records, upsert_by_id
+from feedmill.sources.tables import with_positions
+from feedmill.streaming.ingest import EventLog
 from feedmill.streaming.watermarked import DELAY_SECONDS
 
 ARRIVAL_HOUR = "arrival_hour"
 
+# The columns after the first three only make the choice among copies repeatable.
+_LATEST_FIRST = ("ingest_ts", "event_ts", "repo_name", "type", "actor_login", "commits")
 _HOURLY_KEY = ("window_start", "date", "repo_name")
 _ROLLUP_LEVELS = ("total", "day", "owner", "repo")
 
@@ -28,13 +38,24 @@ class RowsChanged(RuntimeError):
     """A rewrite did not reproduce its input, so the table was left as it was."""
 
 
-def upsert_latest(archive: Table, events: DataFrame) -> None:
-    """Store each id's latest delivery; it replaces a stored event only if it arrived later."""
+class LatestEvents(EventLog):
+    """Merges a stream of records into `<output>/events`, where the latest delivery of an id wins.
+
+    Of deliveries at the same time the later event wins, then the greater repository name.
+    """
+
+    def store(self, events: DataFrame, batch: str) -> None:
+        """Upsert the valid events of a micro-batch."""
+        upsert_latest(self.events, events, batch, by=_LATEST_FIRST[:3])
+
+
+def upsert_latest(
+    archive: Table, events: DataFrame, batch: str | None = None, by: tuple[str, ...] = _LATEST_FIRST[:1]
+) -> None:
+    """Store each id's latest delivery; it replaces a stored event only if it is greater `by` these columns."""
     usable = events.where("id != '' AND event_ts IS NOT NULL").select(*EVENT_COLUMNS)
-    # The columns after the first three only make the choice repeatable.
-    order = ("ingest_ts", "event_ts", "repo_name", "type", "actor_login", "commits")
-    latest = first_per_group(usable, ["id"], [F.desc(name) for name in order])
-    upsert_by_id(archive, with_event_date(latest), -F.unix_micros("ingest_ts"))
+    latest = first_per_group(usable, ["id"], [F.desc(name) for name in _LATEST_FIRST])
+    upsert_by_id(archive, with_event_date(latest), F.struct(*by), batch, wins=operator.gt)
 
 
 def merge_records(archive: Table, records: DataFrame, rejects: Table, topics: Topics = DEFAULT_TOPICS) -> None:
@@ -68,18 +89,18 @@ def hourly_counts(events: DataFrame, late: bool, delay: int = DELAY_SECONDS) ->
 
 
 def backfill(counts: Table, events: DataFrame, delay: int = DELAY_SECONDS) -> None:
-    """Add the late ones among `events` to stored `hourly_counts`, rewriting only their dates.
+    """Add the late ones among `events` to stored `hourly_counts`, rewriting only their files.
 
     `events` must hold all late events of the hours it covers. A group's late count is raised to
     that number instead of being added to, which is why a second run changes nothing.
     """
     with cached(hourly_counts(events, late=True, delay=delay)) as late:
-        dates = partitions_in(late)
+        old = having_key(Extent.of(late, counts, "window_start").locate(counts), late, _HOURLY_KEY)
         on_time = F.sum(F.col("events_count") - F.col("late_count"))
-        corrected = counts.read(dates).unionByName(late).groupBy(*_HOURLY_KEY).agg(
+        corrected = old.drop(FILE).unionByName(late).groupBy(*_HOURLY_KEY).agg(
             (on_time + F.max("late_count")).alias("events_count"), F.max("late_count").alias("late_count")
         )
-        counts.replace(corrected, dates)
+        exchange(counts, old, corrected, _HOURLY_KEY, order=["window_start", "repo_name"])
 
 
 def with_arrival_hour(events: DataFrame) -> DataFrame:
@@ -92,18 +113,27 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.drop(ARRIVAL_HOUR).withColumn("date", utc_date("event_ts"))
 
 
-def compact(rows: DataFrame, table: Table) -> None:
-    """Make `rows` the whole content of `table`, in few large files per partition.
+def compact(table: Table) -> None:
+    """Rewrite a table into few large files per partition; the streams that follow it see no change.
 
-    They may be that table's own rows. Readers are switched over only once the new files have been
-    read back and found to hold the same rows.
+    The records of a topic folder keep the positions that their old files gave them.
     """
+    files = table.files()
+    rows = table.scan(files)
+    if files and table.partition_by == FOLDER_COLUMN:
+        reader = table.spark.read.options(basePath=table.path, mergeSchema=True)
+        rows = with_positions(reader.parquet(*[f"{table.path}/{name}" for name in files]))
+    write_checked(table, rows, list(files))
+
+
+def write_checked(table: Table, rows: DataFrame, outgoing: list[str] | None = None) -> None:
+    """Write few large files, and switch readers over only once these are found to hold the same rows."""
 
-    def check(written: DataFrame) -> None:
-        if _fingerprint(written) != _fingerprint(rows):
+    def check(staged: Folder) -> None:
+        if _fingerprint(table.spark.read.schema(rows.schema).parquet(staged.path)) != _fingerprint(rows):
             raise RowsChanged(f"compacting {table.path} changed its rows")
 
-    table.replace(rows, check=check)
+    table.write(rows, outgoing=outgoing or (), rebalance=True, inspect=check)
 
 
 def describe_dates(events: DataFrame) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import avro
 from feedmill.functions.columns import is_filled
-from feedmill.functions.times import format_instant
+from feedmill.functions.times import MICROS_PER_SECOND, format_instant
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.avro_values import ENCODE_FAILED, encode_elements, encode_events, upgrade_frames
+from feedmill.operators.avro_values import ENCODE_FAILED, encode_elements, encode_events, encode_rows, upgrade_frames
 from feedmill.operators.events import BAD_TIME, MISSING_ID, accepted, event_json, parse_events, parse_records
 from feedmill.operators.polls import good_pages, page_elements, with_id_and_type
-from feedmill.operators.records import as_dead_letters, read_dead_letters, route, set_aside
+from feedmill.operators.records import as_dead_letters, batch_name, read_dead_letters, route, set_aside
 from feedmill.operators.tracing import continue_traces
 from feedmill.schemas import PUSH, RECORD_KEY
 from feedmill.scratch import cached
@@ -23,6 +23,7 @@ from feedmill.sources.registry import Registry
 from feedmill.streaming.producer import publish_elements
 
 MISSING_REPO, UNREADABLE_LETTER = "missing_repo", "unreadable"
+VALID = "valid"
 
 _LOG_ORDER = ("partition_no", "msg_offset")
 
@@ -47,6 +48,30 @@ def publish_pushes(
     sink.publish(route(pushes, topics, value, ["id", "ingest_ts"], event_json()), order=["ingest_ts"])
 
 
+def publish_audit(records: DataFrame, schema_json: str, sink: TopicSink, topics: Topics = DEFAULT_TOPICS) -> None:
+    """Send an Avro audit record to `<prefix>_audit` for each record of the event topics.
+
+    The schema may have any of the fields `verdict`, which is valid or else the reason, `original`,
+    `received_seconds`, and `delay_seconds` from event to arrival. It is an error if it does not match.
+    """
+    checked = parse_records(records.drop("msg_key", "headers").distinct(), topics)
+    received = F.unix_micros("ingest_ts")
+    delay = F.when(F.isnull("reason"), _as_seconds(received - F.unix_micros("event_ts")))
+    audit = F.struct(
+        F.coalesce("reason", F.lit(VALID)).alias("verdict"),
+        F.col("msg_value").alias("original"),
+        _as_seconds(received).alias("received_seconds"),
+        delay.cast("float").alias("delay_seconds"),
+    )
+    body = F.coalesce("body", F.raise_error("an audit record does not match its schema"))
+    keyed = encode_rows(checked, audit, schema_json).select(
+        F.lit(f"{topics.prefix}_audit").alias("topic"),
+        F.to_json(F.struct(*RECORD_KEY)).cast("binary").alias("msg_key"),
+        body.alias("msg_value"),
+    )
+    sink.publish(keyed)
+
+
 def publish_polled_events(
     polls: DataFrame, registry: Registry, sink: TopicSink, topics: Topics = DEFAULT_TOPICS
 ) -> None:
@@ -69,19 +94,24 @@ def forward(records: DataFrame, sink: TopicSink, topics: Topics = DEFAULT_TOPICS
 
 
 def upgrade(records: DataFrame, registry: Registry, sink: TopicSink, rejects: Table) -> None:
-    """Send framed Avro records on in their type's newest schema; set the others aside."""
+    """Send framed Avro records on in their type's newest schema; set the others aside.
+
+    Running this again on the same records adds nothing to a folder.
+    """
     with cached(upgrade_frames(records.distinct(), registry)) as checked:
         upgraded = accepted(checked).withColumn("msg_value", F.col("upgraded")).drop("upgraded")
-        sink.publish(upgraded, order=_LOG_ORDER)
+        sink.publish(upgraded, f"upgrade-{batch_name(upgraded)}", _LOG_ORDER)
         failed = set_aside(checked, [*RECORD_KEY, "from_schema_id", "to_schema_id"])
         append_new_records(rejects, failed, RECORD_KEY)
 
 
 def quarantine(records: DataFrame, rejects: Table, sink: TopicSink, topics: Topics = DEFAULT_TOPICS) -> None:
-    """Store the event-topic records that are no valid events, and announce each as a dead letter."""
-    with cached(set_aside(parse_records(records, topics)).distinct()) as unusable:
-        sink.publish(as_dead_letters(unusable, topics))
-        append_new_records(rejects, unusable, RECORD_KEY)
+    """Store the event-topic records that are no valid events, and announce each new one as a dead letter."""
+
+    def announce(new: DataFrame, _: None) -> None:
+        sink.publish(as_dead_letters(new, topics), f"quarantine-{batch_name(new)}")
+
+    append_new_records(rejects, set_aside(parse_records(records, topics)), RECORD_KEY, on_changes=announce)
 
 
 def replay_dead_letters(records: DataFrame, sink: TopicSink, rejects: Table, topics: Topics = DEFAULT_TOPICS) -> None:
@@ -101,3 +131,8 @@ def replay_dead_letters(records: DataFrame, sink: TopicSink, rejects: Table, top
         notes = ["id", "letter_reason", "letters", "ingest_ts"]
         sink.publish(route(undelivered, topics, F.col("original"), notes), order=["ingest_ts"])
         append_new_records(rejects, set_aside(checked), RECORD_KEY)
+
+
+def _as_seconds(micros: Column) -> Column:
+    """The nearest double; dividing as decimals avoids rounding twice."""
+    return (micros.cast("decimal(20)") / MICROS_PER_SECOND).cast("double")

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import avro, json_text
-from feedmill.functions.avro_codec import parse_schema
-from feedmill.functions.columns import computed_once, looked_up
+from feedmill.functions.avro_decoding import decode
+from feedmill.functions.avro_encoding import encode, encode_json
+from feedmill.functions.avro_schema import parse_schema, spark_type
+from feedmill.functions.columns import any_of, computed_once, looked_up
 from feedmill.functions.times import format_instant
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.events import commit_count, parse_events
+from feedmill.operators.events import commit_count, flatten_events, nested_event
 from feedmill.operators.partitioning import spread
+from feedmill.schemas import EVENT_JSON
 from feedmill.sources.registry import Registry
 
 EMPTY, BAD_FRAME, UNKNOWN_SCHEMA, BAD_BODY = "empty", "bad_frame", "unknown_schema", "bad_body"
-ENCODE_FAILED, UNRESOLVABLE = "encode_failed", "unresolvable"
+UNUSABLE_SCHEMA, ENCODE_FAILED, UNRESOLVABLE = "unusable_schema", "encode_failed", "unresolvable"
 JSON, AVRO, AVRO_PLAIN, AVRO_FRAMED = "json", "avro", "avro_plain", "avro_framed"
 
 
@@ -29,57 +32,71 @@ def encode_events(events: DataFrame, schema_json: str) -> DataFrame:
         F.when(F.isnotnull("actor_login"), F.struct(F.col("actor_login").alias("display_login"))).alias("actor"),
         F.struct(commit_count().alias("size")).alias("payload"),
     )
-    nested = events.withColumn("_record", record)
-    body = avro.encode(parse_schema(schema_json), F.col("_record"), nested.schema["_record"].dataType)
+    return encode_rows(events, record, schema_json)
+
+
+def encode_rows(rows: DataFrame, record: Column, schema_json: str) -> DataFrame:
+    """Add the Avro `body` of a struct whose fields are named like the schema's; null if it does not match."""
+    nested = rows.withColumn("_record", record)
+    body = encode(parse_schema(schema_json), "_record", nested.schema["_record"].dataType)
     return nested.withColumn("body", body).drop("_record")
 
 
+def decode_values(records: DataFrame, schema_json: str) -> DataFrame:
+    """Add the typed `content` of values that are plain bodies of one schema; null for any other value."""
+    schema = parse_schema(schema_json)
+    return records.withColumn("content", decode(F.lit(0), F.col("msg_value"), {0: schema}, spark_type(schema)))
+
+
 def encode_elements(elements: DataFrame, registry: Registry) -> DataFrame:
     """Serialise each JSON `element` as Avro if its `type` has a schema, else leave it as JSON.
 
     Adds `encoding` (avro, json or encode_failed) and the bytes as `value`, null on failure.
     """
     schemas = {event_type: entry.schema for event_type, entry in registry.newest().items()}
-    element, has_schema = F.col("element"), F.col("type").isin(list(schemas))
-    body = avro.json_to_body(F.col("type"), F.when(has_schema, element), schemas)
-    value = F.when(has_schema, body).otherwise(element.cast("binary"))
+    element, has_schema = F.col("element"), F.coalesce(F.col("type").isin(list(schemas)), F.lit(False))
+    usable = {event_type: schema for event_type, schema in schemas.items() if schema}
+    bodies = [F.when(F.col("type") == kind, encode_json(schema, "_marked")) for kind, schema in usable.items()]
+    value = computed_once(F.coalesce(F.when(~has_schema, element.cast("binary")), *bodies))
     encoding = F.when(F.isnull("value"), ENCODE_FAILED).when(has_schema, AVRO).otherwise(JSON)
-    return elements.withColumn("value", value).withColumn("encoding", encoding)
+    marked = elements.withColumn("_marked", json_text.with_kinds_marked(F.when(has_schema, element)))
+    return marked.withColumn("value", value).withColumn("encoding", encoding).drop("_marked")
 
 
-def decode_frames(records: DataFrame, registry: Registry) -> DataFrame:
-    """Add each frame's `schema_id` and its content as a JSON `document`, or else a `reason`."""
+def decode_frames(records: DataFrame, registry: Registry, fields: str) -> DataFrame:
+    """Add each frame's `schema_id` and its `content` as a struct of the DDL `fields`, or else a `reason`."""
     value = F.col("msg_value")
-    document = avro.body_to_json(F.col("schema_id"), avro.frame_body(value), registry.schemas_by_id())
     return (
         records.withColumn("schema_id", avro.frame_schema_id(value))
-        .withColumn("document", document)
-        .withColumn("reason", _frame_flaw(registry, "schema_id", F.isnull("document")))
+        .withColumn("content", decode(F.col("schema_id"), avro.frame_body(value), registry.schemas_by_id(), fields))
+        .withColumn("reason", _frame_flaw(registry, "schema_id", F.isnull("content")))
     )
 
 
 def upgrade_frames(records: DataFrame, registry: Registry) -> DataFrame:
     """Add each frame rewritten in its type's newest schema as `upgraded`, or a `reason`."""
-    newest = registry.newest()
-    targets = {entry.schema_id: newest[entry.event_type] for entry in registry.entries}
-    pairs = {entry.schema_id: (entry.schema, targets[entry.schema_id].schema) for entry in registry.entries}
+    newest, schemas = registry.newest(), registry.schemas_by_id()
+    targets = {entry.schema_id: newest[entry.event_type].schema_id for entry in registry.entries}
     old_id, body = F.col("from_schema_id"), avro.frame_body(F.col("msg_value"))
-    new_id = looked_up(old_id, {schema_id: target.schema_id for schema_id, target in targets.items()})
-    # Only failures are decoded a second time, to tell a bad body from one that does not resolve.
-    failed = F.isnull("upgraded")
-    unreadable = failed & avro.body_to_json(old_id, F.when(failed, body), registry.schemas_by_id()).isNull()
-    return (
-        records.withColumn("from_schema_id", avro.frame_schema_id(F.col("msg_value")))
-        .withColumn("to_schema_id", new_id)
-        .withColumn("upgraded", avro.frame(F.col("to_schema_id"), avro.resolve_body(old_id, body, pairs)))
-        .withColumn("reason", _frame_flaw(registry, "from_schema_id", unreadable).when(failed, UNRESOLVABLE))
-    )
+    framed = records.withColumn("from_schema_id", avro.frame_schema_id(F.col("msg_value")))
+
+    # Each version has a type of its own, so only those that occur become part of the plan.
+    occurring = framed.select(old_id).where(old_id.isin(list(schemas))).distinct().collect()
+    columns = {version: f"_version_{version}" for (version,) in sorted(occurring)}
+    contents = {name: decode(old_id, body, {n: schemas[n]}, spark_type(schemas[n])) for n, name in columns.items()}
+    decoded = framed.withColumns({"to_schema_id": looked_up(old_id, targets), **contents})
+    resolvable = {name: schemas[targets[n]] for n, name in columns.items() if targets[n] in schemas}
+    bodies = [encode(schema, name, decoded.schema[name].dataType) for name, schema in resolvable.items()]
+    upgraded = avro.frame(F.col("to_schema_id"), F.coalesce(*bodies, F.lit(None).cast("binary")))
+    flaw = _frame_flaw(registry, "from_schema_id", ~any_of([F.isnotnull(name) for name in contents]))
+    reason = flaw.when(F.isnull("upgraded"), UNRESOLVABLE)
+    return decoded.withColumn("upgraded", computed_once(upgraded)).withColumn("reason", reason).drop(*contents)
 
 
 def parse_mixed_records(records: DataFrame, registry: Registry, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
     """Like `parse_records` for topics that mix JSON, framed Avro and plain Avro; adds `encoding`.
 
-    Avro is turned into JSON, so that all three are flattened and validated alike. A plain body
+    All three are read into the same struct, and so flattened and validated alike. A plain body
     names no schema, and is read with the first version of its topic's type.
     """
     value, text = F.col("msg_value"), json_text.utf8_text("msg_value")
@@ -92,14 +109,14 @@ def parse_mixed_records(records: DataFrame, registry: Registry, topics: Topics =
         spread(records.where(topics.is_event_topic()))
         .withColumn("encoding", computed_once(detected.otherwise(AVRO_PLAIN)))
         .withColumn("schema_id", schema_id)
-        .withColumn("document", avro.body_to_json(F.col("schema_id"), body, registry.schemas_by_id()))
+        .withColumn("content", decode(F.col("schema_id"), body, registry.schemas_by_id(), EVENT_JSON))
     )
     is_avro = is_framed | is_plain
     undecodable = F.when(is_plain & F.isnull("schema_id"), UNKNOWN_SCHEMA).when(
-        is_avro, _frame_flaw(registry, "schema_id", F.isnull("document"))
+        is_avro, _frame_flaw(registry, "schema_id", F.isnull("content"))
     )
-    checked = parse_events(decoded, F.when(is_avro, F.col("document")).otherwise(text))
-    return checked.withColumn("reason", F.coalesce(undecodable, "reason")).drop("schema_id", "document")
+    checked = flatten_events(decoded, F.when(is_avro, F.col("content")).otherwise(nested_event(text)))
+    return checked.withColumn("reason", F.coalesce(undecodable, "reason")).drop("schema_id", "content")
 
 
 def _frame_flaw(registry: Registry, schema_id: str, has_bad_body: Column) -> Column:
@@ -107,5 +124,6 @@ def _frame_flaw(registry: Registry, schema_id: str, has_bad_body: Column) -> Col
         F.when(F.isnull("msg_value") | (F.length("msg_value") == 0), EMPTY)
         .when(F.isnull(schema_id), BAD_FRAME)
         .when(~F.col(schema_id).isin([entry.schema_id for entry in registry.entries]), UNKNOWN_SCHEMA)
+        .when(~F.col(schema_id).isin(list(registry.schemas_by_id())), UNUSABLE_SCHEMA)
         .when(has_bad_body, BAD_BODY)
     )

@@ -10,41 +10,48 @@ from feedmill.functions.columns import computed_once, is_filled, length_or_zero
 from feedmill.functions.times import format_instant, parse_instant, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.partitioning import spread
-from feedmill.schemas import EVENT_JSON
+from feedmill.schemas import EVENT_JSON, EVENT_JSON_NESTED
 
 BAD_JSON, MISSING_ID, BAD_TIME = "bad_json", "missing_id", "bad_time"
 
+_FLAT_FIELDS = {
+    "id": "id",
+    "type": "type",
+    "actor_login": "actor.display_login",
+    "repo_name": "repo.name",
+    "commits": "payload.commits",
+    "created_at": "created_at",
+}
 
-def parse_events(rows: DataFrame, text: Column) -> DataFrame:
+
+def parse_events(rows: DataFrame, text: Column, **more: str) -> DataFrame:
     """Add the flat fields of the event JSON in `text`, and the `reason` if it is not valid.
 
     No input stops the job: the reason is `bad_json`, `missing_id` or `bad_time`, whichever
-    applies first, and null for a valid event.
+    applies first, and null for a valid event. `more` names further columns by their paths in `EVENT_JSON`.
     """
-    parsed = rows.withColumn("_event", computed_once(json_text.parse_object(text, EVENT_JSON)))
-    flat = parsed.withColumns(
-        {
-            "id": F.col("_event.id"),
-            "type": F.col("_event.type"),
-            "actor_login": F.col("_event.actor.display_login"),
-            "repo_name": F.col("_event.repo.name"),
-            "commits": F.col("_event.payload.commits"),
-            "created_at": F.col("_event.created_at"),
-        }
-    )
-    reason = (
-        F.when(~json_text.fits(F.col("_event")), BAD_JSON)
-        .when(~is_filled("id"), MISSING_ID)
-        .when(F.isnull("event_ts"), BAD_TIME)
-    )
+    return flatten_events(rows, nested_event(text), **more)
+
+
+def nested_event(text: Column) -> Column:
+    """Event JSON as a struct of `EVENT_JSON`; null if it does not fit."""
+    return json_text.if_fitting(json_text.parse_last_members(text, EVENT_JSON, EVENT_JSON_NESTED))
+
+
+def flatten_events(rows: DataFrame, event: Column, **more: str) -> DataFrame:
+    """`parse_events` for a struct of `EVENT_JSON`."""
+    parsed = rows.withColumn("_event", computed_once(event))
+    flat = parsed.withColumns({name: F.col(f"_event.{path}") for name, path in (_FLAT_FIELDS | more).items()})
+    reason = F.when(F.isnull("_event"), BAD_JSON).when(~is_filled("id"), MISSING_ID)
     timed = flat.withColumn("event_ts", parse_instant(F.col("created_at")))
-    return timed.withColumns({"date": utc_date("event_ts"), "reason": reason}).drop("_event")
+    checked = timed.withColumns({"date": utc_date("event_ts"), "reason": reason.when(F.isnull("event_ts"), BAD_TIME)})
+    return checked.drop("_event")
 
 
-def parse_records(records: DataFrame, topics: Topics = DEFAULT_TOPICS) -> DataFrame:
+def parse_records(records: DataFrame, topics: Topics = DEFAULT_TOPICS, **more: str) -> DataFrame:
     """`parse_events` for the values of the broker's event topics."""
     on_event_topics = spread(records.where(topics.is_event_topic()))
-    return parse_events(on_event_topics, json_text.utf8_text("msg_value"))
+    return parse_events(on_event_topics, json_text.utf8_text("msg_value"), **more)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

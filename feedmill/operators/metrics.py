@@ -26,7 +26,8 @@ class Metric:
     """A count per tumbling window of event time and `key`, in a column named `measure`.
 
     `weigh` works row by row: it narrows events to `event_ts`, a `weight` and the key, or what
-    `look_up_key` needs to find that. A row of weight 0 makes its group appear without counting.
+    `look_up_key` needs to find that. A row of weight 0 makes its group appear without counting, and a
+    negative one takes an event back.
     """
 
     name: str
@@ -40,8 +41,9 @@ class Metric:
         """Summed weights with `window_start`, `window_end` and the UTC `date` of the start."""
         keyed = self.look_up_key(weighed) if self.look_up_key else weighed
         window = F.window("event_ts", f"{self.seconds} seconds")
-        summed = keyed.groupBy(window, self.key).agg(F.sum("weight").alias(self.measure))
-        return summed.select(*window_columns(), self.key, self.measure)
+        cancel_out = (F.sum("weight") == 0) & (F.min("weight") < 0)
+        summed = keyed.groupBy(window, self.key).agg(F.sum("weight").alias(self.measure), cancel_out.alias("_void"))
+        return summed.where("NOT _void").select(*window_columns(), self.key, self.measure)
 
     def count(self, events: DataFrame) -> DataFrame:
         """The metric of these events, in the columns of `total`."""
@@ -111,7 +113,7 @@ def languages_1h(snapshots: DataFrame) -> Metric:
     history = LanguageHistory(snapshots)
 
     def with_language(pushes: DataFrame) -> DataFrame:
-        return history.attribute(pushes.where("event_ts IS NOT NULL AND weight > 0"))
+        return history.attribute(pushes.where("event_ts IS NOT NULL AND weight != 0"))
 
     return Metric("languages_1h", HOUR, "main_language", "commits", _commits_by_repo, with_language)
 

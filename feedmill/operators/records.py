@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_text
-from feedmill.functions.columns import computed_once
+from feedmill.functions.columns import computed_once, or_zero
 from feedmill.functions.times import utc_date
 from feedmill.functions.topics import Topics, record_key
 from feedmill.operators.events import rejected
@@ -23,6 +23,24 @@ def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.select(*RECORD_KEY, *columns).distinct()
 
 
+def record_bytes(with_headers: bool = True) -> Column:
+    """The size of a record's key and value, and of all its headers' keys and values."""
+
+    def size(*parts: Column | str) -> Column:
+        return sum(or_zero(F.octet_length(part)).cast("bigint") for part in parts)
+
+    if not with_headers:
+        return size("msg_key", "msg_value")
+    headers = F.aggregate("headers", F.lit(0).cast("bigint"), lambda so_far, item: so_far + size(item.key, item.value))
+    return size("msg_key", "msg_value") + or_zero(headers)
+
+
+def batch_name(records: DataFrame) -> str:
+    """A name for a write that is the same for the same records, so that running it again repeats nothing."""
+    count, digest = records.agg(F.count("*"), F.sum(F.xxhash64(*RECORD_KEY, "ingest_ts").cast("decimal(38)"))).first()
+    return f"records-{count}-{digest}"
+
+
 def rejection_time() -> Column:
     """Epoch seconds at which the present query or micro-batch began."""
     return F.unix_seconds(F.current_timestamp())

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedmill.functions.columns import or_zero
 from feedmill.jobs import archive
 from feedmill.jobs.publishing import republish
 from feedmill.operators.events import commit_rows
 from feedmill.operators.metrics import EVENTS_BY_REPO_1H
 from feedmill.plans.workspace import Workspace
+from feedmill.schemas import EVENTS
+from feedmill.scratch import materialize
+from feedmill.sources.streams import Intake, stream_changes, stream_table
 from feedmill.sources.tables import read_table
+from feedmill.streaming.metrics import MetricFolder
 
 
 def commit_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +48,32 @@ def merge_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "merge_into_archive")
     events = work.table("events")
     archive.upsert_latest(events, read_table(spark, data_dir, "repo_events"))
-    before = events.read()
+    before = materialize(events.read().select("id", "ingest_ts"))
     archive.merge_records(events, read_table(spark, data_dir, "topic_records"), work.table("dead_letters"))
     return archive.merge_outcomes(before, events.read())
 
 
+def metrics_follow_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly repository counts that follow an event table while it is loaded, corrected and compacted.
+
+    The table starts from the stored events and then takes the broker's, the latest delivery of an id
+    winning. A replaced event leaves its group. `initial_count` is the follower's count before that
+    merge and `events_count` its final one, each 0 if the group was not there.
+    """
+    work = Workspace(spark, "metrics_follow_corrections")
+    merger = archive.LatestEvents(spark, work.output)
+    archive.upsert_latest(merger.events, read_table(spark, data_dir, "repo_events"), "load")
+    counts = MetricFolder(spark, f"{work.output}/{EVENTS_BY_REPO_1H.name}", EVENTS_BY_REPO_1H)
+    changes = stream_changes(merger.events, EVENTS, f"{work.checkpoint}/start", Intake.of(spark))
+    initial = materialize(work.maintain(counts, changes)).withColumnRenamed("events_count", "initial_count")
+
+    work.run([merger.job("merge", stream_table(spark, data_dir, "topic_records"))])
+    archive.compact(merger.events)
+    both = initial.unionByName(work.maintain(counts, changes), allowMissingColumns=True)
+    totals = [or_zero(F.sum(name)).alias(name) for name in ("initial_count", "events_count")]
+    return both.groupBy("window_start", "repo_name").agg(*totals)
+
+
 def backfill_late_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly counts of punctual events, then correct them with the late ones.
 
@@ -69,7 +96,7 @@ def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = archive.with_arrival_hour(read_table(spark, data_dir, "repo_events"))
     landed = work.store("landed", arrivals, partition_by=archive.ARRIVAL_HOUR)
     compacted = work.table("events")
-    archive.compact(archive.with_event_date(landed), compacted)
+    archive.write_checked(compacted, archive.with_event_date(landed))
     return archive.describe_dates(compacted.read())
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.analytics.broker import schema_usage
-from feedmill.jobs.publishing import publish_pushes, upgrade
-from feedmill.operators.avro_values import UNRESOLVABLE
+from feedmill.jobs.publishing import publish_audit, publish_pushes, upgrade
+from feedmill.operators.avro_values import UNRESOLVABLE, decode_values
 from feedmill.plans.workspace import Workspace, delivered
 from feedmill.schemas import PUSH, RECORD_KEY
-from feedmill.sources.registry import Registry, bundled_push_schema, register
+from feedmill.sources.registry import Registry, bundled_push_schema, bundled_schema, register
 from feedmill.sources.streams import stream_table
 from feedmill.sources.tables import read_table
 from feedmill.streaming.ingest import FramedAvroLog
@@ -52,13 +52,31 @@ def avro_publish_framed(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_consume_framed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every framed record with the schema that it names, or say why that fails.
 
-    One row per record. `status` is ok, empty, bad_frame, unknown_schema or bad_body; fields are null
-    unless it is ok and the schema has them.
+    One row per record. `status` is ok, empty, bad_frame, unknown_schema, unusable_schema or bad_body;
+    fields are null unless it is ok and the schema has them.
     """
     work = Workspace(spark, "avro_consume_framed")
-    registry = Registry.from_table(read_table(spark, data_dir, "avro_schemas"))
-    log = FramedAvroLog(spark, work.output, registry)
-    return work.maintain(log, stream_table(spark, data_dir, "avro_records"))
+    log = FramedAvroLog(spark, work.output, lambda: Registry.from_table(read_table(spark, data_dir, "avro_schemas")))
+    return work.maintain(log, stream_table(spark, data_dir, "avro_records")).drop("recovered")
+
+
+def avro_typed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish an Avro audit record for every record of the event topics, and read them back typed.
+
+    The schema file has an enum for the verdict, the value's bytes, a double for the time of arrival and
+    a float for the event's delay. Returns each body in hex with the fields decoded from it.
+    """
+    topics, schema_json = Workspace(spark, "avro_typed_round_trip").topics(), bundled_schema("RecordAudit")
+    publish_audit(read_table(spark, data_dir, "topic_records"), schema_json, topics)
+    source = F.from_json(F.col("msg_key").cast("string"), "topic string, partition_no int, msg_offset bigint")
+    return decode_values(topics.read().withColumn("source", source), schema_json).selectExpr(
+        "source.*",
+        "hex(msg_value) AS value_hex",
+        "content.verdict",
+        "hex(content.original) AS original_hex",
+        "content.received_seconds",
+        "content.delay_seconds",
+    )
 
 
 def avro_upgrade_records(spark: SparkSession, data_dir: str) -> DataFrame:

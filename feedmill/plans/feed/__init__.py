@@ -11,8 +11,8 @@ from feedmill.jobs.publishing import publish_polled_events
 from feedmill.operators.avro_values import AVRO
 from feedmill.plans.workspace import Workspace, delivered
 from feedmill.sources.registry import Registry
-from feedmill.sources.streams import Intake, stream_table
-from feedmill.sources.tables import read_table, table_path
+from feedmill.sources.streams import WHOLE_BACKLOG, Intake, stream_table
+from feedmill.sources.tables import read_table
 from feedmill.streaming.consumer import FeedToTopRepos
 from feedmill.streaming.producer import FeedPublisher
 
@@ -27,8 +27,7 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "publish_feed")
     topics = work.topics()
     publisher = FeedPublisher(spark, topics, f"{work.checkpoint}/marks")
-    one_batch = Intake.of(spark).takes_whole(spark, table_path(data_dir, "feed_polls"))
-    work.run(*publisher.stages(stream_table(spark, data_dir, "feed_polls"), look_ahead=not one_batch))
+    work.run(*publisher.stages(stream_table(spark, data_dir, "feed_polls", WHOLE_BACKLOG), Intake.of(spark)))
     return delivered(topics).selectExpr(
         "poll_id", "pos", "id", "topic", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value"
     )

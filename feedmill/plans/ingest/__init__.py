@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.times import HOUR
 from feedmill.jobs.publishing import quarantine
 from feedmill.operators.events import accepted, commit_count, parse_records
 from feedmill.operators.metrics import TYPES_1H
+from feedmill.operators.records import record_bytes
 from feedmill.operators.scoring import Lexicon
-from feedmill.operators.tracing import spans
-from feedmill.plans.workspace import Workspace
+from feedmill.plans.workspace import Workspace, delivered
 from feedmill.schemas import RECORD_KEY
+from feedmill.sinks.topics import GuardedTopics
 from feedmill.sources.registry import Registry
-from feedmill.sources.streams import stream_table
+from feedmill.sources.streams import WHOLE_BACKLOG, Intake, stream_table
 from feedmill.sources.tables import read_table
-from feedmill.streaming.consumer import MetricsConsumer
+from feedmill.streaming.consumer import ClosedMetricsConsumer, MetricsConsumer
 from feedmill.streaming.ingest import DistinctEvents, EventIngest, MixedFormatLog
+from feedmill.streaming.ordering import in_arrival_order
 from feedmill.streaming.progress import ProgressLog, counting_rejects
+from feedmill.streaming.relay import Relay
 from feedmill.streaming.resume import Backlog
-from feedmill.streaming.runner import Job, Runner, parquet_job
-from feedmill.streaming.watermarked import DELAY_SECONDS, closed_windows, recently_distinct, replay
-
-_MONITORED_STEPS = 3
+from feedmill.streaming.runner import Runner
+from feedmill.streaming.watermarked import ClosedWindowFolder, recently_distinct
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +47,23 @@ def consume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     commits per repository or sentiment and hour. A record counts once even if it is read twice or comes
     days late. A span log is written too.
     """
-    return _consumed(spark, data_dir, watermark_seconds=None)
+    work = Workspace(spark, "consume_metrics")
+    consumer = MetricsConsumer(spark, work.output, Lexicon(read_table(spark, data_dir, "sentiment_lexicon")))
+    work.run(*consumer.stages(stream_table(spark, data_dir, "topic_records")))
+    return consumer.read()
 
 
 def consume_closed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer with a ten-minute watermark: its six metrics, for the windows that have closed.
 
-    Unlike in `consume_metrics`, each row is appended once to plain Parquet and never changes.
+    Unlike in `consume_metrics`, each row is appended once to plain Parquet and never changes. Events
+    are taken in order of arrival, and those that miss their hour are kept in a folder of their own.
     """
-    return _consumed(spark, data_dir, DELAY_SECONDS)
+    work = Workspace(spark, "consume_closed_metrics")
+    lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
+    consumer = ClosedMetricsConsumer(spark, work.output, work.checkpoint, lexicon)
+    work.run(*consumer.stages(stream_table(spark, data_dir, "topic_records"), Intake.of(spark)))
+    return consumer.read()
 
 
 def mixed_format_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +73,7 @@ def mixed_format_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     event, with the `encoding` that it came in; the others are dead-lettered.
     """
     work = Workspace(spark, "mixed_format_ingest")
-    registry = Registry.from_table(read_table(spark, data_dir, "avro_schemas"))
-    log = MixedFormatLog(spark, work.output, registry)
+    log = MixedFormatLog(spark, work.output, lambda: Registry.from_table(read_table(spark, data_dir, "avro_schemas")))
     events = work.maintain(log, stream_table(spark, data_dir, "topic_records"))
     return events.select(*RECORD_KEY, "encoding", "id", "type", "repo_name", "event_ts")
 
@@ -81,6 +90,21 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.read().select(*RECORD_KEY, "reason", F.hex("original").alias("original_hex"), "ts")
 
 
+def divert_unsendable_records(spark: SparkSession, data_dir: str, max_bytes: int = 16_384) -> DataFrame:
+    """Send the event topics on to a broker with a size limit, setting aside what it would refuse.
+
+    One row per record. `outcome` is bad_topic, too_large or sent. A refused record is kept whole in a
+    table, and its dead letter points there. `value_sha256` is that of the value as sent or kept.
+    """
+    work = Workspace(spark, "divert_unsendable_records")
+    topics, refused = work.topics(), work.table("refused")
+    relay = Relay(spark, GuardedTopics(topics, refused, max_bytes), f"{work.checkpoint}/passed")
+    work.maintain(relay, stream_table(spark, data_dir, "topic_records"))
+    both = delivered(topics).withColumn("outcome", F.lit("sent")).unionByName(refused.read(), allowMissingColumns=True)
+    size, digest = record_bytes().alias("record_bytes"), F.sha2("msg_value", 256).alias("value_sha256")
+    return both.select(*RECORD_KEY, size, "outcome", "reason", digest)
+
+
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first copy of each event id, however much later it is delivered again.
 
@@ -92,13 +116,14 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_recent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids passed on by a de-duplication whose memory reaches back one hour of arrivals.
+    """The events passed on by a de-duplication whose memory reaches back one hour of arrivals.
 
-    Its cost does not grow with history, unlike that of `stream_dedup_events`.
+    Every id is passed on, and no copy that arrives within an hour of one that was; a later copy may
+    be. Its state does not grow with history, unlike that of `stream_dedup_events`.
     """
     work = Workspace(spark, "stream_dedup_recent_ids")
-    kept = recently_distinct(stream_table(spark, data_dir, "repo_events"))
-    return work.append_all(kept).select("id")
+    events = work.in_arrival_order(stream_table(spark, data_dir, "repo_events", WHOLE_BACKLOG), clock="ingest_ts")
+    return work.append_all(recently_distinct(events)).drop("commits", "date")
 
 
 def stream_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,35 +134,27 @@ def stream_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "stream_resume_from_offsets")
     backlog = Backlog(spark, work.output, read_table(spark, data_dir, "consumer_offsets"), "ingest")
-    progress = work.maintain(backlog, stream_table(spark, data_dir, "topic_records"))
+    work.run(backlog.jobs(stream_table(spark, data_dir, "topic_records")))
     backlog.save_positions()
-    return progress
+    return backlog.read()
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, rates, batch times, backlog and state size of two streams that catch up on the log.
+    """Rows, rates, batch times, backlog and state size of a stream that catches up on the log.
 
-    The log is replayed in order of arrival to an hourly count and a span log. One row per stream and
-    micro-batch; a backlog that does not shrink calls for more capacity.
+    The stream counts events per hour and type. It takes the log in order of arrival, in files of at
+    most an hour, two for each core at a time. One row per micro-batch; a backlog that does not shrink
+    calls for more capacity.
     """
     work = Workspace(spark, "stream_progress_log")
-    records = read_table(spark, data_dir, "topic_records")
-    backlog = records.count()
-    log = ProgressLog(spark, f"{work.output}/progress", lambda: backlog)
-
-    def jobs(stream: DataFrame) -> list[Job]:
-        events = accepted(counting_rejects(parse_records(stream)))
-        outputs = {TYPES_1H.name: closed_windows(events, TYPES_1H), "spans": spans(events)}
-        return [parquet_job(name, rows, f"{work.output}/{name}") for name, rows in outputs.items()]
-
-    runner = Runner(work.checkpoint, on_progress=log.record)
-    replay(records, f"{work.root}/landing", runner, jobs, _MONITORED_STEPS)
+    intake = Intake(max_files=Intake.of(spark).max_files or 2 * spark.sparkContext.defaultParallelism)
+    records = stream_table(spark, data_dir, "topic_records", WHOLE_BACKLOG).drop("msg_key", "headers")
+    sorting, arriving = in_arrival_order(records, f"{work.root}/arrivals", intake, HOUR, clock="ingest_ts")
+    work.run([sorting])
+
+    landed = read_table(spark, data_dir, "topic_records").count()
+    log = ProgressLog(spark, f"{work.output}/progress", lambda: landed)
+    counts = ClosedWindowFolder(spark, f"{work.output}/{TYPES_1H.name}", TYPES_1H)
+    events = accepted(counting_rejects(parse_records(arriving)))
+    Runner(work.checkpoint, on_progress=log.record).run([counts.job(TYPES_1H.name, events)])
     return log.read().drop("run_id")
-
-
-def _consumed(spark: SparkSession, data_dir: str, watermark_seconds: int | None) -> DataFrame:
-    work = Workspace(spark, "consume_metrics")
-    lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
-    consumer = MetricsConsumer(spark, work.output, lexicon, watermark_seconds=watermark_seconds)
-    work.run(*consumer.stages(stream_table(spark, data_dir, "topic_records")))
-    return consumer.read()

@@ -1,20 +1 @@
-WITH consumed AS MATERIALIZED {{valid_records}}, entries AS MATERIALIZED (
-    SELECT row_number() OVER () AS entry_no, event_ts, repo_name, entry ->> '$.message' AS message
-    FROM (SELECT event_ts, repo_name, unnest(commits) AS entry FROM consumed)
-), scores AS (
-    SELECT entry_no, sum(valence) / sqrt(sum(valence) ** 2 + 15) AS score
-    FROM (SELECT entry_no, unnest(regexp_extract_all(lower(message), '\pL+')) AS token FROM entries)
-    JOIN sentiment_lexicon USING (token) GROUP BY entry_no
-), counted (metric, span, event_ts, group_key, item) AS (
-    SELECT 'events_by_repo_1h', INTERVAL 1 HOUR, event_ts, repo_name, id FROM consumed
-    UNION ALL SELECT 'types_1h', INTERVAL 1 HOUR, event_ts, type, id FROM consumed
-    UNION ALL SELECT 'types_24h', INTERVAL 24 HOUR, event_ts, type, id FROM consumed
-    UNION ALL SELECT 'tz_24h', INTERVAL 24 HOUR, event_ts, NULL, id FROM consumed
-    UNION ALL SELECT 'commits_1h', INTERVAL 1 HOUR, event_ts, repo_name, message FROM entries
-    UNION ALL SELECT 'sentiment_1h', INTERVAL 1 HOUR, event_ts,
-        CASE WHEN score >= 0.05 THEN 'positive' WHEN score <= -0.05 THEN 'negative' ELSE 'neutral' END, message
-    FROM entries LEFT JOIN scores USING (entry_no)
-)
-SELECT metric, time_bucket(span, event_ts) AS window_start, time_bucket(span, event_ts) + span AS window_end,
-    group_key, count(item) AS n
-FROM counted GROUP BY ALL
+SELECT metric, window_start, window_end, group_key, count(item) AS n FROM {{counted_items}} GROUP BY ALL

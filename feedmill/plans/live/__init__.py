@@ -11,6 +11,7 @@ from feedmill.sources.streams import stream_table
 from feedmill.sources.tables import read_table
 from feedmill.streaming.activity import ActorSessions, ForkFollowUps, RepoTotals
 from feedmill.streaming.alerts import CredentialAlerts, MassForkAlerts
+from feedmill.streaming.histories import IssueLifecycles, RepoNameHistory
 from feedmill.streaming.runner import View
 from feedmill.streaming.watchlists import WatchlistDigest
 
@@ -67,6 +68,26 @@ def stream_watchlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _maintained(spark, data_dir, "watchlist_activity", WatchlistDigest, watchlists)
 
 
+def stream_issue_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every issue and pull request from its opening to its first response and its closing.
+
+    A response is a comment or review by someone other than the author. The steps may arrive in any
+    order; `response_ts` and `closed_ts` stay null until there is one from the opening on.
+    """
+    work = Workspace(spark, "issue_lifecycle")
+    return work.maintain(IssueLifecycles(spark, work.output), stream_table(spark, data_dir, "topic_records"))
+
+
+def stream_repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each repository id has had, so that metrics split by a rename can be joined again.
+
+    One row per period, from its first event to the start of the next one. At one instant the name
+    that arrived last counts. Late events can split or join periods.
+    """
+    work = Workspace(spark, "repo_name_history")
+    return work.maintain(RepoNameHistory(spark, work.output), stream_table(spark, data_dir, "topic_records"))
+
+
 def _maintained(
     spark: SparkSession, data_dir: str, name: str, view: Callable[..., View], *lookups: DataFrame
 ) -> DataFrame:

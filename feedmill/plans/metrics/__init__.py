@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.operators import metrics
 from feedmill.operators.scoring import Lexicon
 from feedmill.plans.workspace import Workspace
-from feedmill.sources.streams import stream_table
+from feedmill.sources.streams import WHOLE_BACKLOG, stream_table
 from feedmill.sources.tables import read_table
 from feedmill.streaming.metrics import HeavyRepos, MetricFolder, Throughput, TopRepos
-from feedmill.streaming.runner import Runner
-from feedmill.streaming.watermarked import ClosedTopRepos, ClosedWindowFolder, replay, with_dropped_rows
-
-_REPLAY_STEPS = 4
+from feedmill.streaming.watermarked import AuditedWindows, ClosedTopRepos
 
 
 def stream_events_by_repo_1h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,21 +91,20 @@ def stream_closed_top_repos_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike in `stream_top_repos_1h`, a published ranking is final.
     """
     work = Workspace(spark, "closed_top_repos_1h")
-    return work.maintain(ClosedTopRepos(spark, work.output), stream_table(spark, data_dir, "repo_events"))
+    return work.maintain(ClosedTopRepos(spark, work.output), _arriving(spark, data_dir, work))
 
 
 def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly repository counts as a ten-minute watermark emits them, and the rows that it drops.
 
     One row per closed hour and repository: `events_count` is what was appended, and `dropped_rows`
-    came after the hour had closed. The stored events are replayed in order of arrival, in a few large
-    batches. A live stream's small batches drop more; `late_event_audit` tells how many.
+    came after the hour had closed, with or without an id. Events are taken in order of arrival, and
+    the watermark moves every ten seconds of arrival time, as in a live stream.
     """
-    work, metric = Workspace(spark, "late_drops"), metrics.EVENTS_BY_REPO_1H
-    events = read_table(spark, data_dir, "repo_events").select("id", "repo_name", "event_ts", "ingest_ts")
-    folder, runner = ClosedWindowFolder(spark, work.output, metric), Runner(work.checkpoint)
-    replay(events, f"{work.root}/landing", runner, lambda stream: [folder.job(metric.name, stream)], _REPLAY_STEPS)
-    return with_dropped_rows(folder.read(), events, metric)
+    work = Workspace(spark, "late_drops")
+    windows = AuditedWindows(spark, work.output, metrics.EVENTS_BY_REPO_1H)
+    work.run(windows.jobs(_arriving(spark, data_dir, work)))
+    return windows.read()
 
 
 def stream_throughput_30s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +126,11 @@ def stream_heavy_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.maintain(HeavyRepos(spark, work.output), stream_table(spark, data_dir, "repo_events"))
 
 
+def _arriving(spark: SparkSession, data_dir: str, work: Workspace) -> DataFrame:
+    events = stream_table(spark, data_dir, "repo_events", WHOLE_BACKLOG)
+    return work.in_arrival_order(events.select("id", "repo_name", "event_ts", "ingest_ts"))
+
+
 def _maintained(spark: SparkSession, data_dir: str, metric: metrics.Metric) -> DataFrame:
     work = Workspace(spark, metric.name)
     folder = MetricFolder(spark, work.output, metric)

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.functions.times import DAY
 from feedmill.functions.topics import DEFAULT_TOPICS
 from feedmill.scratch import scratch_folder
-from feedmill.session import fit_partitions_to_machine
 from feedmill.sinks.parquet import write_parquet
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicFolder
+from feedmill.sources.streams import Intake
+from feedmill.streaming.ordering import in_arrival_order
 from feedmill.streaming.runner import Job, Runner, View, parquet_job
 
 
@@ -19,7 +21,6 @@ class Workspace:
     """`output` and `checkpoint` folders of one run, below the session's shared folder."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
-        fit_partitions_to_machine(spark)
         self._spark = spark
         self._name = name
         self.root = scratch_folder(spark, name)
@@ -48,6 +49,12 @@ class Workspace:
         self.run([view.job(self._name, stream)])
         return view.read()
 
+    def in_arrival_order(self, backlog: DataFrame, period: int = DAY, clock: str = "event_ts") -> DataFrame:
+        """Sort a whole stream as `ordering.in_arrival_order` does, and give it back in the session's batches."""
+        sorting, ordered = in_arrival_order(backlog, f"{self.root}/arrivals", Intake.of(self._spark), period, clock)
+        self.run([sorting])
+        return ordered
+
     def append_all(self, stream: DataFrame) -> DataFrame:
         """Append the whole stream to the output folder and return what it holds."""
         self.run([parquet_job(self._name, stream, self.output)])

@@ -6,7 +6,10 @@ HEADERS = "array<struct<key: string, value: binary>>"
 # The part of a feed event that the jobs read. Other fields are allowed and skipped.
 EVENT_JSON = f"""
     id string, type string, created_at string,
-    actor struct<display_login: string>, repo struct<name: string>, payload struct<commits: {COMMITS}>"""
+    actor struct<display_login: string>, repo struct<id: string, name: string>,
+    payload struct<commits: {COMMITS}, action: string, number: string>"""
+# The members of that layout that are objects or arrays.
+EVENT_JSON_NESTED = ("actor", "repo", "payload", "commits", "author")
 # The payload fields of the feed's documented layout.
 PAYLOAD_FIELDS = ("ref", "commits")
 

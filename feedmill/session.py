@@ -6,7 +6,8 @@ The library gives the same results on any session; these settings only make it f
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -43,18 +44,26 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    fit_partitions_to_machine(spark)
+    if _needs_fitting(spark):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
-def fit_partitions_to_machine(spark: SparkSession) -> None:
-    """Give a local session one shuffle partition per core, unless its owner chose a number.
+@contextmanager
+def partitions_fitted(spark: SparkSession) -> Iterator[None]:
+    """Let streams that start here on one machine use a shuffle partition per core, unless a number is set.
 
-    A stateful stream writes files for each partition in each batch, and Spark's default is 200.
+    A stateful stream writes files for each partition in each batch, and Spark's default is 200. A stream
+    keeps a copy of the settings, so the session is left as it was.
     """
-    context = spark.sparkContext
-    if context.master.partition("[")[0] == "local" and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    if not _needs_fitting(spark):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 def share_package() -> None:
@@ -62,8 +71,17 @@ def share_package() -> None:
 
     On a cluster the package is installed, or sent along with `--py-files`.
     """
-    context = SparkSession.active().sparkContext
+    spark = SparkSession.active()
     folder = str(Path(__file__).resolve().parent.parent)
-    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.partition("[")[0] == "local" and folder not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, folder]))
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if _is_local(spark) and folder not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, folder]))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _needs_fitting(spark: SparkSession) -> bool:
+    return _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -33,16 +32,12 @@ class Folder:
         """Create the folder or a sub-folder, with its parents."""
         self._fs.mkdirs(self._resolve(name))
 
-    def total_bytes(self) -> int:
-        """Size of everything in the folder."""
-        return self._fs.getContentSummary(self._new_path(self.path)).getLength()
-
-    def glob(self, pattern: str, after: str = "") -> list[str]:
-        """Relative names that match the pattern, sorted; only those `after` a name are fetched."""
+    def glob(self, pattern: str) -> dict[str, int]:
+        """The relative names that match the pattern, sorted, with their sizes in bytes."""
         depth = pattern.count("/") + 1
         matches = self._fs.globStatus(self._resolve(pattern)) or []
-        names = ("/".join(match.getPath().toString().split("/")[-depth:]) for match in reversed(matches))
-        return sorted(takewhile(lambda name: name > after, names))
+        found = (("/".join(match.getPath().toString().split("/")[-depth:]), match.getLen()) for match in matches)
+        return dict(sorted(found))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -67,11 +62,16 @@ class Folder:
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must not be taken."""
         self._require_unused(name)
+        self.make(name.rpartition("/")[0])
         if not self._fs.rename(self._resolve(draft), self._resolve(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set a file's time of modification."""
+        self._fs.setTimes(self._resolve(name), epoch_millis, -1)
+
     def remove(self, name: str) -> None:
-        """Delete a sub-folder; only for folders that the caller created in this run."""
+        """Delete a file or sub-folder; only for those that the caller created in this run."""
         self._fs.delete(self._resolve(name), True)
 
     def _require_unused(self, name: str) -> None:

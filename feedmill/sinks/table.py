@@ -1,14 +1,15 @@
-"""A partitioned Parquet folder that takes each batch whole and exactly once.
-
-Every write is staged out of sight and then renamed to a folder of its own::
-
-    events/batch=00000007_<batch>/kind=new/date=2025-03-01/part-00000.parquet
-
-So a job that stops midway changes nothing, and a replayed micro-batch finds its folder and is
-skipped. `kind=new` holds added rows; a table that only grows is plain Parquet for any reader.
-`kind=full` holds the complete new content of a partition and supersedes its earlier folders.
-
-Like Spark's checkpoints, this needs a file system with atomic renames and one writer at a time.
+"""A plain Parquet folder that takes each batch exactly once, by staging it and swapping files.
+
+    events/date=2025-03-01/part-00000.parquet    the current rows and no others, for any reader
+    events/_staging/...                          writes under way
+    events/_swapping/<batch>                     a finished write whose files are being moved in
+    events/_batches/<batch>                      an empty mark, by which a replay is recognised
+    events/_replaced/...                         files of earlier runs that were swapped out
+    events/_changes/...                          for event tables, what each batch added and removed
+
+Parquet readers skip names that begin with an underscore. The rename to `_swapping` decides a write:
+a job that stops before it has changed nothing, and after it the next writer completes the swap,
+which `read` takes as done meanwhile. This needs atomic renames and one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,46 +17,32 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Iterable
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.sinks.files import Folder
 from feedmill.sinks.parquet import write_parquet
 
-NEW, FULL = "kind=new", "kind=full"
-BATCH_FOLDERS = "batch=*_*"
-# How long readers get to finish with a batch after all of it has been superseded.
-GRACE_SECONDS = 3600
+CHANGES, REPLACED = "_changes", "_replaced"
+# The column in which `locate` names the file of each row.
+FILE = "_file"
 
-_LAYOUT = "_layout.json"
+_STAGING, _SWAPPING, _BATCHES = "_staging", "_swapping", "_batches"
+_LAYOUT, _OUTGOING = "_layout.json", "_outgoing.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A stream only ever replays its last batch, so a long run clears away its older marks.
+_MARKS_KEPT = 1000
 
 # A value of the partition column, as text.
 Partition = str | None
-# The first and last arrival among a batch's rows, in epoch microseconds.
-Span = tuple[int, int]
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another writer added a batch during a rewrite, which would have hidden that batch's rows."""
-
-
-class Changes(NamedTuple):
-    """What one batch wrote: its `folders`, their `partitions`, and those of them that it `replaced`."""
-
-    table: Table
-    folders: list[str]
-    partitions: set[Partition]
-    replaced: set[Partition]
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows that the batch wrote."""
-        return self.table.scan(self.folders)
+    """Another writer replaced a file during its rewrite, which would have doubled that file's rows."""
 
 
 class Table:
@@ -68,176 +55,189 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._files = Folder(spark, path)
-        self._known_batches: dict[str, str] = {}
-        self._listed: dict[str, list[str]] = {}
-        self._spans: dict[str, Span | None] = {}
-        self._own_batches: dict[str, float | None] = {}
+        self.folder = Folder(spark, path)
+        self._schema: StructType | None = None
+        self._hidden: dict[str, Table] = {}
+        self._own_files: set[str] = set()
+        self._own_marks: deque[str] = deque()
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Table | None:
-        """The table that was written to `path`; None if there is plain Parquet or nothing."""
+        """The table at `path`; None if there is plain Parquet or nothing, an error before its first write ends."""
         table = cls(spark, path)
-        if table.is_new():
+        if table.is_new() and not table.folder.exists(_STAGING):
             return None
         table.partition_by = table._layout()["partition_by"]
         return table
 
+    def hidden(self, name: str, partition_by: str | None) -> Table:
+        """A table of working state within this one, under a name that readers skip."""
+        if name not in self._hidden:
+            self._hidden[name] = Table(self.spark, f"{self.path}/{name}", partition_by)
+        return self._hidden[name]
+
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._batches()
+        return not self.folder.exists(_LAYOUT)
 
     def has(self, batch: str | None) -> bool:
-        """Whether a batch of this name has been written."""
-        return batch in self._batches()
-
-    def folders(self, partitions: Collection[Partition] | None = None) -> dict[Partition, list[str]]:
-        """The folders that hold the current rows of all or some partitions."""
-        current: dict[Partition, list[str]] = {}
-        for batch_folder in self._batches().values():
-            for folder in self._contents(batch_folder):
-                if FULL in folder:
-                    current.pop(_partition_of(folder), None)
-                current.setdefault(_partition_of(folder), []).append(folder)
-        return {key: found for key, found in current.items() if partitions is None or key in partitions}
+        """Whether a batch of this name has been written; a writer asks this first."""
+        self._complete_swaps()
+        return batch is not None and self.folder.exists(f"{_BATCHES}/{batch}")
 
     @property
     def partitions(self) -> set[Partition]:
-        """The partitions that have been written; empty for a new table."""
-        return set(self.folders())
+        """The partitions that have been written."""
+        return set(map(_partition_of, self.folder.glob(f"{self.partition_by}=*")))
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows of all or some partitions; use them before a later write replaces their files."""
+        if self.folder.glob(f"{_SWAPPING}/*"):
+            files, _ = self.snapshot()
+            return self.scan(name for name in files if partitions is None or _partition_of(name) in partitions)
+        return self._reader().parquet(*self._paths(partitions)).select(*self.schema.names)
+
+    def locate(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """For a writer, the rows of `read` with the `FILE` that holds each."""
+        self._complete_swaps()
+        name = F.substring_index("_metadata.file_path", "/", -2 if self.partition_by else -1)
+        return self._reader().parquet(*self._paths(partitions)).select(*self.schema.names, name.alias(FILE))
+
+    def files(self, partitions: Collection[Partition] | None = None) -> dict[str, int]:
+        """For a writer, the data files of all or some partitions with their sizes."""
+        self._complete_swaps()
+        return {name: size for files in self._patterns(partitions) for name, size in self.folder.glob(files).items()}
+
+    def scan(self, files: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's files."""
+        rows = self._reader().parquet(*[f"{self.path}/{name}" for name in files], recursiveFileLookup=True)
+        if not self.partition_by:
+            return rows
+        value = F.nullif(F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1), F.lit(_NULL_PARTITION))
+        return rows.withColumn(self.partition_by, value.cast(self.schema[self.partition_by].dataType))
+
+    def snapshot(self) -> tuple[list[str], str]:
+        """The data files at one moment, and the name of the last file of `CHANGES` that they reflect."""
+        earlier, seen = None, self._as_if_swapped()
+        while seen != earlier:
+            earlier, seen = seen, self._as_if_swapped()
+        return seen
 
-    def read(self, partitions: Collection[Partition] | None = None, near: Span | None = None) -> DataFrame:
-        """The current rows of all or some partitions; later writes do not change the result.
+    @property
+    def schema(self) -> StructType:
+        """The columns of the first write."""
+        self._schema = self._schema or StructType.fromJson(self._layout()["schema"])
+        return self._schema
 
-        With `near`, batches whose span is known to lie elsewhere are left out unopened.
-        """
-        folders = (folder for found in self.folders(partitions).values() for folder in found)
-        return self.scan(folder for folder in folders if not near or self._may_overlap(folder, near))
-
-    def scan(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of the table's `folders`."""
-        schema = StructType.fromJson(self._layout()["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
-
-    def changes(self, batch: str) -> Changes:
-        """What the named batch wrote, for bringing derived tables up to date."""
-        folders = self._contents(self._batches()[batch])
-        replaced = {_partition_of(folder) for folder in folders if FULL in folder}
-        return Changes(self, folders, set(map(_partition_of, folders)), replaced)
-
-    def append(
-        self, rows: DataFrame, batch: str | None = None, rebalance: bool = True, span: Span | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None, rebalance: bool = True) -> None:
         """Add rows; see `write_parquet` for when not to `rebalance` them."""
-        if not self.has(batch):
-            draft = _new_draft()
-            write_parquet(rows, f"{self.path}/{draft}/{NEW}", self.partition_by, rebalance)
-            self._publish(draft, rows.schema, batch, span)
+        self.write(rows, batch, rebalance=rebalance)
 
     def replace(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, batch: str | None = None
+    ) -> None:
+        """Put `rows` in place of the given partitions, by default all."""
+        self.write(rows, batch, self.files(partitions), rebalance=True)
+
+    def write(
         self,
         rows: DataFrame,
-        partitions: Collection[Partition] | None = None,
         batch: str | None = None,
-        also_append: DataFrame | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Make `rows` the content of their own partitions and of the given ones, by default all.
-
-        `check` sees the rows as they were written and can raise to leave the table as it is.
+        outgoing: Collection[str] = (),
+        rebalance: bool = False,
+        changes: DataFrame | None = None,
+        inspect: Callable[[Folder], None] | None = None,
+    ) -> set[Partition]:
+        """Put `rows` in place of the `outgoing` files, and return the partitions that got new files.
+
+        `changes` are logged for the streams that follow the table. `inspect` sees the staged files,
+        and can raise to leave the table as it is.
         """
+        batch = batch or uuid.uuid4().hex
         if self.has(batch):
-            return
-        draft, newest_at_start = _new_draft(), self._newest()
-        content = f"{self.path}/{draft}/{FULL}"
-        write_parquet(rows, content, self.partition_by)
-        if check:
-            check(self.spark.read.schema(rows.schema).parquet(content))
-        if self.partition_by:
-            # A partition that has lost all its rows is superseded by an empty folder.
-            for value in self.partitions if partitions is None else partitions:
-                self._files.make(f"{draft}/{FULL}/{self.partition_by}={value or _NULL_PARTITION}")
-        if also_append is not None:
-            write_parquet(also_append, f"{self.path}/{draft}/{NEW}", self.partition_by)
-        if self._newest() != newest_at_start:
-            raise ConcurrentWrite(f"{self.path} changed while it was being rewritten")
-        self._publish(draft, rows.schema, batch)
-
-    def superseded_batches(self) -> list[str]:
-        """Batch folders that hold no current rows, for the owner's retention policy."""
-        in_use = {folder.split("/")[0] for found in self.folders().values() for folder in found}
-        # The newest batch is needed in any case, to recognise its replay.
-        return [name for name in list(self._batches().values())[:-1] if name not in in_use]
-
-    def drop_own_superseded(self, grace_seconds: float = GRACE_SECONDS) -> None:
-        """Delete batches that this very object wrote and that were superseded a while ago."""
-        now = time.monotonic()
-        for name in self._own_batches.keys() & self.superseded_batches():
-            since = self._own_batches[name] = self._own_batches[name] or now
-            if now - since >= grace_seconds:
-                self._files.remove(name)
-                del self._own_batches[name], self._listed[name], self._known_batches[_batch_of(name)]
-
-    def _publish(self, draft: str, schema: StructType, batch: str | None, span: Span | None = None) -> None:
-        layout = {"partition_by": self.partition_by, "schema": schema.jsonValue(), "span": span}
-        self._files.create_text(f"{draft}/{_LAYOUT}", [json.dumps(layout)])
-        newest = self._newest()
-        number = _number_of(newest) + 1 if newest else 1
-        name = f"batch={number:08d}_{batch or uuid.uuid4().hex}"
-        self._files.publish(draft, name)
-        self._own_batches[name] = None
-
-    def _batches(self) -> dict[str, str]:
-        """Each batch's folder by its name, oldest first."""
-        known = self._known_batches
-        newer = self._files.glob(BATCH_FOLDERS, after=max(known.values(), default=""))
-        self._known_batches = known | {_batch_of(folder): folder for folder in newer}
-        return self._known_batches
-
-    def _newest(self) -> str | None:
-        return max(self._batches().values(), default=None)
-
-    def _contents(self, batch_folder: str) -> list[str]:
-        """A batch's partition folders, full ones first. They never change, so are listed once."""
-        if batch_folder not in self._listed:
-            below = f"/{self.partition_by}=*" if self.partition_by else ""
-            self._listed[batch_folder] = self._files.glob(f"{batch_folder}/kind=*{below}")
-        return self._listed[batch_folder]
-
-    def _may_overlap(self, folder: str, wanted: Span) -> bool:
-        batch_folder = folder.partition("/")[0]
-        if batch_folder not in self._spans:
-            self._spans[batch_folder] = self._layout(batch_folder).get("span")
-        first, last = self._spans[batch_folder] or wanted
-        return first <= wanted[1] and wanted[0] <= last
-
-    def _layout(self, batch_folder: str | None = None) -> dict:
-        """What a batch, by default the newest, noted about itself."""
-        batch_folder = batch_folder or self._newest()
-        if not batch_folder:
+            return set()
+        draft = f"{_STAGING}/{uuid.uuid4().hex}"
+        write_parquet(rows, f"{self.path}/{draft}", self.partition_by, rebalance)
+        if inspect:
+            inspect(Folder(self.spark, f"{self.path}/{draft}"))
+        if self.is_new():
+            layout = {"partition_by": self.partition_by, "schema": rows.schema.jsonValue()}
+            self.folder.create_text(f"{draft}/{_LAYOUT}", [json.dumps(layout)])
+        elif changes is not None:
+            changes.write.parquet(f"{self.path}/{draft}/{CHANGES}/{time.time_ns():020d}")
+        if outgoing:
+            if not all(map(self.folder.exists, outgoing)):
+                raise ConcurrentWrite(f"{self.path} changed while it was being rewritten")
+            self.folder.create_text(f"{draft}/{_OUTGOING}", [json.dumps(sorted(outgoing))])
+
+        incoming = [name.removeprefix(f"{draft}/") for name in self._staged(draft)]
+        self._own_files.update(incoming)
+        self.folder.publish(draft, f"{_SWAPPING}/{batch}")
+        self._complete_swaps()
+        self._own_marks.append(batch)
+        if len(self._own_marks) > _MARKS_KEPT:
+            self.folder.remove(f"{_BATCHES}/{self._own_marks.popleft()}")
+        return set(map(_partition_of, incoming))
+
+    def _complete_swaps(self) -> None:
+        """Carry out what is left of a decided write. Only files that this very object wrote are deleted."""
+        for swap in self.folder.glob(f"{_SWAPPING}/*"):
+            for name in filter(self.folder.exists, self._outgoing(swap)):
+                if name in self._own_files:
+                    self.folder.remove(name)
+                    self._own_files.remove(name)
+                else:
+                    self.folder.publish(name, f"{REPLACED}/{name}")
+            for name in self._staged(swap):
+                self.folder.publish(name, name.removeprefix(f"{swap}/"))
+            for name in self.folder.glob(f"{swap}/{CHANGES}/*/*.parquet"):
+                self.folder.publish(name, f"{CHANGES}/{_log_name(name)}")
+            if self.folder.exists(f"{swap}/{_LAYOUT}"):
+                self.folder.publish(f"{swap}/{_LAYOUT}", _LAYOUT)
+            self.folder.publish(swap, swap.replace(_SWAPPING, _BATCHES, 1))
+
+    def _as_if_swapped(self) -> tuple[list[str], str]:
+        files = set(self.folder.glob(*self._patterns(None)))
+        logged = [name.removeprefix(f"{CHANGES}/") for name in self.folder.glob(f"{CHANGES}/*.parquet")]
+        for swap in self.folder.glob(f"{_SWAPPING}/*"):
+            files = files.union(self._staged(swap)).difference(self._outgoing(swap))
+            logged += map(_log_name, self.folder.glob(f"{swap}/{CHANGES}/*/*.parquet"))
+        return sorted(files), max(logged, default="")
+
+    def _staged(self, draft: str) -> list[str]:
+        return list(self.folder.glob(f"{draft}/{self._patterns(None)[0]}"))
+
+    def _outgoing(self, swap: str) -> list[str]:
+        listed = f"{swap}/{_OUTGOING}"
+        return json.loads(self.folder.read_text(listed)) if self.folder.exists(listed) else []
+
+    def _patterns(self, partitions: Collection[Partition] | None) -> list[str]:
+        if not self.partition_by:
+            return ["*.parquet"]
+        return [f"{self._folder_of(value)}/*.parquet" for value in (["*"] if partitions is None else partitions)]
+
+    def _paths(self, partitions: Collection[Partition] | None) -> list[str]:
+        if partitions is None or not self.partition_by:
+            return [self.path]
+        return [f"{self.path}/{name}" for name in map(self._folder_of, partitions) if self.folder.exists(name)]
+
+    def _folder_of(self, value: Partition) -> str:
+        return f"{self.partition_by}={value or _NULL_PARTITION}"
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema).option("basePath", self.path)
+
+    def _layout(self) -> dict:
+        if self.is_new():
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return json.loads(self._files.read_text(f"{batch_folder}/{_LAYOUT}"))
-
-
-def partitions_in(rows: DataFrame, column: str = "date") -> set[Partition]:
-    """The partitions that the rows fall into; there are as many as a table has folders."""
-    return {row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()}
+        return json.loads(self.folder.read_text(_LAYOUT))
 
 
-def _new_draft() -> str:
-    return f"_staging/{uuid.uuid4().hex}"
-
-
-def _number_of(batch_folder: str) -> int:
-    return int(batch_folder.removeprefix("batch=").partition("_")[0])
-
-
-def _batch_of(batch_folder: str) -> str:
-    return batch_folder.partition("_")[2]
+def _partition_of(name: str) -> Partition:
+    value = name.rpartition("=")[2].partition("/")[0] if "=" in name else _NULL_PARTITION
+    return None if value == _NULL_PARTITION else value
 
 
-def _partition_of(folder: str) -> Partition:
-    _, _, *partition = folder.split("/")
-    value = partition[0].partition("=")[2] if partition else _NULL_PARTITION
-    return None if value == _NULL_PARTITION else value
+def _log_name(staged: str) -> str:
+    """A file of the change log is named after the time of its write, so that names sort in order."""
+    return "-".join(staged.split("/")[-2:])

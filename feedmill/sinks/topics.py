@@ -11,15 +11,23 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.times import utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.records import dead_letter_of_bytes, rejection_time
+from feedmill.operators.records import dead_letter_of_bytes, record_bytes, rejection_time
+from feedmill.scratch import cached
+from feedmill.sinks.rewrites import add_rows
 from feedmill.sinks.table import Table
 from feedmill.sources import kafka
 
 ILLEGAL_TOPIC = "illegal_topic"
+BAD_TOPIC, TOO_LARGE, PRODUCE_FAILED = "bad_topic", "too_large", "kafka_produce_failed"
+# A little below the megabyte that Kafka's clients and brokers allow by default.
+MAX_RECORD_BYTES = 1_000_000
+FOLDER_COLUMN = "topic_folder"
 
-_FOLDER_COLUMN = "topic_folder"
 _MAX_FOLDER_NAME = 200
+# Room for a dead letter that points to its original.
+_POINTER_BYTES = 256
 
 
 class TopicSink(Protocol):
@@ -33,18 +41,18 @@ class TopicFolder:
     """Records as Parquet, written exactly once; further columns are kept alongside."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, partition_by=_FOLDER_COLUMN)
+        self.table = Table(spark, path, partition_by=FOLDER_COLUMN)
 
     def publish(self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()) -> None:
         """Append the records to their topics' folders."""
         # Topic names come from the data, so the folder gets a spelling that any file system takes.
         safe_name = F.regexp_replace("topic", "[^A-Za-z0-9._-]", "_")
-        filed = records.withColumn(_FOLDER_COLUMN, F.substring(safe_name, 1, _MAX_FOLDER_NAME))
-        self.table.append(filed.sortWithinPartitions(_FOLDER_COLUMN, *order), batch, rebalance=False)
+        filed = records.withColumn(FOLDER_COLUMN, F.substring(safe_name, 1, _MAX_FOLDER_NAME))
+        self.table.append(filed.sortWithinPartitions(FOLDER_COLUMN, *order), batch, rebalance=False)
 
     def read(self) -> DataFrame:
         """All records published so far."""
-        return self.table.read().drop(_FOLDER_COLUMN)
+        return self.table.read().drop(FOLDER_COLUMN)
 
 
 class KafkaTopics:
@@ -71,6 +79,40 @@ class KafkaTopics:
         return kafka.to_connector_columns(records.withColumns(sendable))
 
 
+class GuardedTopics:
+    """Keeps from a sink the records that a broker would refuse, since one of them fails its batch for ever.
+
+    Such a record is stored whole in `refused`, with the `outcome` bad_topic or too_large. Its dead
+    letter has, in place of the original, the `pointer` under which it is stored.
+    """
+
+    def __init__(
+        self, sink: TopicSink, refused: Table, max_bytes: int = MAX_RECORD_BYTES, topics: Topics = DEFAULT_TOPICS
+    ) -> None:
+        if max_bytes < _POINTER_BYTES:
+            raise ValueError(f"dead letters need a size limit of at least {_POINTER_BYTES} bytes")
+        self._sink, self._refused, self._max_bytes, self._topics = sink, refused, max_bytes, topics
+
+    def publish(self, records: DataFrame, batch: str | None = None, order: Sequence[Column | str] = ()) -> None:
+        """Send the records that can be sent unchanged, and dead letters for the others."""
+        parts = [name for name in ("msg_key", "msg_value", "headers") if name in records.columns]
+        too_large = record_bytes("headers" in parts) > self._max_bytes
+        outcome = F.when(~F.col("topic").rlike(kafka.LEGAL_TOPIC), BAD_TOPIC).when(too_large, TOO_LARGE)
+        notes = {
+            "reason": F.lit(PRODUCE_FAILED),
+            "ts": rejection_time(),
+            "outcome": outcome,
+            "pointer": F.sha2(F.to_json(F.struct("topic", *parts)), 256),
+        }
+        letter = F.to_json(F.struct(*[value.alias(name) for name, value in notes.items()])).cast("binary")
+        instead = dict.fromkeys(parts) | {"topic": self._topics.dead_letter, "msg_value": letter}
+        with cached(records):
+            refused = records.where(outcome.isNotNull()).withColumns(notes | {"date": utc_date(F.current_timestamp())})
+            add_rows(self._refused, refused, batch)
+            sendable = {name: F.when(outcome.isNull(), F.col(name)).otherwise(other) for name, other in instead.items()}
+            self._sink.publish(records.withColumns(sendable), batch, order)
+
+
 def open_topics(spark: SparkSession, target: str, topics: Topics = DEFAULT_TOPICS) -> TopicSink:
     """The sink for `kafka://host:port[,host:port]` or for a folder."""
     servers = kafka.servers_of(target)

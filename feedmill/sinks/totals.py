@@ -1,29 +1,24 @@
-"""Aggregates that every batch adds to, however late its events and however large the table.
-
-Rewriting a day's totals for each late event would cost the whole day. Instead a batch appends its
-own partial totals, which are combined on reading and, once a partition has many, on disk.
-"""
+"""Aggregates that every batch adds to, however late its events, stored as one row per key."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.sinks.table import Partition, Table
-
-# A partition with this many batches of partial totals is rewritten as one.
-COMBINE_AT = 16
-
-# Column metadata that names a measure's aggregate, so that any reader can combine the partials.
-_AGGREGATE = "aggregate"
+from feedmill.operators.joins import having_key
+from feedmill.scratch import cached
+from feedmill.sinks.rewrites import Extent, add_rows, exchange
+from feedmill.sinks.table import FILE, Table
 
 
 class RunningTotals:
     """Stored totals. `measures` maps columns to their aggregate, such as `{"events": "sum"}`.
 
-    All other columns are the key.
+    All other columns are the key, by which files are sorted; put a time first if there is one. A key
+    is removed when negative additions take back all of its first measure's sum.
     """
 
     def __init__(
@@ -32,34 +27,79 @@ class RunningTotals:
         self.table = Table(spark, path, partition_by)
         self._measures = measures
 
-    def add(self, partials: DataFrame, batch: str | None = None, replacing: Collection[Partition] = ()) -> None:
-        """Add one row per key. In the partitions that they are `replacing`, counting starts anew."""
+    def add(self, partials: DataFrame, batch: str | None = None) -> None:
+        """Add one row per key, rewriting only the files that hold one of these keys."""
         if self.table.has(batch):
             return
-        for name, aggregate in self._measures.items():
-            partials = partials.withMetadata(name, {_AGGREGATE: aggregate})
-        crowded = {key for key, found in self.table.folders().items() if len(found) >= COMBINE_AT}
-        if crowded or replacing:
-            combined = self.read(crowded.difference(replacing))
-            self.table.replace(combined, crowded.union(replacing), batch, also_append=partials)
-            self.table.drop_own_superseded()
-        else:
-            self.table.append(partials, batch)
-
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """One row per key, of all or some partitions."""
-        return read_combined(self.table, partitions)
-
-
-def read_combined(table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
-    """The rows of any table; partial totals, if it holds such, are combined."""
-    folders = table.folders(partitions).values()
-    rows = table.scan(folder for found in folders for folder in found)
-    measures = {field.name: field.metadata for field in rows.schema if _AGGREGATE in field.metadata}
-    if not measures or all(len(found) == 1 for found in folders):
-        return rows
-    combined = [
-        F.call_function(notes[_AGGREGATE], F.col(name)).alias(name, metadata=notes) for name, notes in measures.items()
-    ]
-    keys = [name for name in rows.columns if name not in measures]
-    return rows.groupBy(*keys).agg(*combined).select(*rows.columns)
+        keys = [name for name in partials.columns if name not in self._measures]
+        order = [name for name in keys if name != self.table.partition_by]
+        if self.table.is_new():
+            add_rows(self.table, partials, batch, order)
+            return
+        with cached(partials):
+            nearby = Extent.of(partials, self.table, order[0]).locate(self.table)
+            with cached(having_key(nearby, partials, keys)) as old:
+                exchange(self.table, old, self._combined(partials.unionByName(old.drop(FILE)), keys), keys, batch, order)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self.table.read()
+
+    def _combined(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        totals = [F.call_function(aggregate, F.col(name)).alias(name) for name, aggregate in self._measures.items()]
+        first, aggregate = next(iter(self._measures.items()))
+        taken_back = (F.sum(first) == 0) & (F.min(first) < 0) if aggregate == "sum" else F.lit(False)
+        combined = parts.groupBy(*keys).agg(*totals, taken_back.alias("_taken_back"))
+        return combined.where("NOT _taken_back").select(*parts.columns)
+
+
+class DerivedTable:
+    """A table that is kept equal to `derive` of some totals, by recomputing the groups that a batch changes.
+
+    Both are partitioned alike. `derive` treats each group of the `scope` columns on its own, within
+    a partition or, if it `reads_next_day`, within two.
+    """
+
+    def __init__(
+        self,
+        totals: RunningTotals,
+        path: str,
+        derive: Callable[[DataFrame], DataFrame],
+        scope: Sequence[str],
+        reads_next_day: bool = False,
+    ) -> None:
+        self.totals = totals
+        self.table = Table(totals.table.spark, path, totals.table.partition_by)
+        self._derive = derive
+        self._scope = scope
+        self._reads_next_day = reads_next_day
+
+    def add(self, partials: DataFrame, batch: str | None = None) -> None:
+        """Add to the totals, and bring this table up to date."""
+        if self.table.has(batch):
+            return
+        if self.table.is_new():
+            self.totals.add(partials, batch)
+            add_rows(self.table, self._derive(self.totals.read()), batch, self._scope)
+            return
+        with cached(partials):
+            self.totals.add(partials, batch)
+            stale = needed = Extent.of(partials, self.table, self._scope[0])
+            if self._reads_next_day:
+                stale, needed = self._with_adjacent_days(stale)
+            new = self._derive(having_key(needed.locate(self.totals.table).drop(FILE), partials, self._scope))
+            if self._reads_next_day:
+                new = new.where(F.col("date").cast("string").isin(*stale.partitions))
+            with cached(having_key(stale.locate(self.table), partials, self._scope)) as old:
+                exchange(self.table, old, new, self._scope, batch, self._scope)
+
+    def read(self) -> DataFrame:
+        """The derived rows."""
+        return self.table.read()
+
+    def _with_adjacent_days(self, changed: Extent) -> tuple[Extent, Extent]:
+        """The days that read a changed one, and the days that those read."""
+        successive = list(pairwise(sorted(self.totals.table.partitions)))
+        stale = changed.partitions | {date for date, following in successive if following in changed.partitions}
+        needed = stale | {following for date, following in successive if date in stale}
+        return Extent(stale, changed.condition), Extent(needed, changed.condition)

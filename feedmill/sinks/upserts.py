@@ -1,107 +1,111 @@
-"""Bringing stored tables up to date from a batch, reading and rewriting as little as possible."""
+"""Storing records and events once each, at a cost that does not grow with the table's history."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import pairwise
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import or_zero
-from feedmill.operators.joins import having_key
 from feedmill.scratch import cached
-from feedmill.sinks.table import Table, partitions_in
-from feedmill.sinks.totals import read_combined
-
-# Ids of this length and longer share one range when stored rows are pruned.
-_LONG_ID = 40
-
-
-def append_new_records(table: Table, rows: DataFrame, identity: Sequence[str], batch: str | None = None) -> None:
-    """Append the rows of records that are not stored yet, each once.
+from feedmill.sinks.rewrites import Extent, add_rows, exchange
+from feedmill.sinks.table import FILE, Table
+
+# The column that says what a batch did with an event, and its values. A correction is the
+# retraction of the stored copy together with its replacement.
+CHANGE = "change"
+INSERT, RETRACT, REPLACE = "insert", "retract", "replace"
+
+# Takes the changes of a batch and its name. It is called before the table takes them, so that a
+# replay finds the same changes again, and must ignore a batch that it has seen.
+OnChanges = Callable[[DataFrame, str | None], None]
+
+_INDEX = "_ids"
+# Numeric ids rise with time, so a batch falls into few of these ranges, which are reused in a cycle.
+_IDS_PER_RANGE, _RANGES = 2**22, 4096
+_RANGES_OF_OTHER_IDS = 16
+
+
+def append_new_records(
+    table: Table,
+    rows: DataFrame,
+    identity: Sequence[str],
+    batch: str | None = None,
+    on_changes: OnChanges | None = None,
+    logged: bool = False,
+) -> None:
+    """Append the rows of records that are not stored yet, each once; if `logged`, streams can follow.
 
-    Copies of a record are equal, so only stored rows of the same dates and `ingest_ts` span are
-    compared, however long the history.
+    Copies of a record are equal, so only stored rows of the same dates and `ingest_ts` span are compared.
     """
     if table.has(batch):
         return
-    if table.is_new():
-        table.append(rows.distinct(), batch, rebalance=False)
-        return
-    with cached(rows.distinct()) as fresh:
-        arrival = F.unix_micros("ingest_ts")
-        span = tuple(fresh.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first())
-        in_span = F.col("ingest_ts").between(*[F.timestamp_micros(F.lit(micros)) for micros in span])
-        nearby = table.read(partitions_in(fresh), near=span).where(in_span)
-        unseen = fresh.join(nearby, list(identity), "left_anti")
-        table.append(unseen.select(*rows.columns), batch, rebalance=False, span=span)
-
-
-def upsert_by_id(table: Table, events: DataFrame, precedence: Column, batch: str | None = None) -> None:
-    """Store events with distinct ids; one replaces the stored copy if its `precedence` is lower.
+    with ExitStack() as kept:
+        new = rows.distinct()
+        if not table.is_new():
+            nearby = Extent.of(kept.enter_context(cached(new)), table, "ingest_ts").locate(table)
+            new = new.join(nearby, list(identity), "left_anti").select(*rows.columns)
+        if on_changes or logged and not table.is_new():
+            kept.enter_context(cached(new))
+        changes = new.withColumn(CHANGE, F.lit(INSERT))
+        if on_changes:
+            on_changes(changes, batch)
+        add_rows(table, new, batch, changes=changes if logged else None)
+
+
+def upsert_by_id(
+    table: Table,
+    events: DataFrame,
+    rank: Column,
+    batch: str | None = None,
+    on_changes: OnChanges | None = None,
+    wins: Callable[[Column, Column], Column] = operator.lt,
+) -> None:
+    """Store events with distinct ids; one replaces the stored copy if its `rank` `wins`, by default the lower.
 
-    New ids are appended. Only the dates of replaced events are rewritten.
+    A narrow index tells on which dates an id was ever stored, so only for ids that come again are any
+    events read, and only the files of replaced ones rewritten. The changes are logged for followers.
     """
     if table.has(batch):
         return
-    if table.is_new():
-        table.append(events, batch, rebalance=False)
+    if table.is_new() and not on_changes:
+        table.write(events, batch)
         return
     with cached(events):
-        rivals = table.read().where(_id_ranges(events))
-        rivals = rivals.select("id", precedence.alias("_rival"), F.col("date").alias("_rival_date"))
-        wins = F.isnull("_rival") | (precedence < F.col("_rival"))
-        with cached(events.join(rivals, "id", "left").where(wins)) as winners:
-            new = winners.where(F.isnull("_rival")).select(*events.columns)
-            better = winners.where(F.isnotnull("_rival"))
-            dates = partitions_in(better.select(F.explode(F.array("date", "_rival_date")).alias("date")))
-            if dates:
-                survivors = table.read(dates).join(better, "id", "left_anti")
-                corrected = better.select(*events.columns).unionByName(survivors)
-                table.replace(corrected, dates, batch, also_append=new)
-            else:
-                table.append(new, batch, rebalance=False)
-
-
-def refresh_view(
-    view: Table,
-    source: Table,
-    batch: str,
-    derive: Callable[[DataFrame], DataFrame],
-    scope: Sequence[str],
-    reads_next_day: bool = False,
-) -> None:
-    """Keep `view` equal to `derive(source)` by recomputing only the groups that `batch` changed.
-
-    Both are partitioned alike. `derive` treats each group of the `scope` columns on its own,
-    within a partition or, if it `reads_next_day`, within two.
-    """
-    if view.has(batch):
-        return
-    if view.is_new():
-        view.replace(derive(read_combined(source)), batch=batch)
-        return
-
-    changes = source.changes(batch)
-    stale = needed = changes.partitions
-    if reads_next_day:
-        successive = list(pairwise(sorted(source.partitions)))
-        stale = stale | {date for date, following in successive if following in stale}
-        needed = stale | {following for date, following in successive if date in stale}
-    changed = changes.rows
-    recomputed = derive(having_key(read_combined(source, needed), changed, scope))
-    if needed != stale:
-        recomputed = recomputed.where(F.col("date").cast("string").isin(*stale))
-    untouched = having_key(view.read(stale - changes.replaced), changed, scope, wanted=False)
-    view.replace(recomputed.unionByName(untouched), stale, batch)
-    view.drop_own_superseded()
-
-
-def _id_ranges(events: DataFrame) -> Column:
-    """A filter that all these ids pass. Ids rise with time, so Parquet skips most of the history."""
-    length = F.least(F.length("id"), F.lit(_LONG_ID))
-    ranges = events.groupBy(length).agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    within = [F.col("id").between(row.low, row.high) for row in ranges.collect()]
-    return reduce(lambda left, right: left | right, within, F.lit(False))
+        if table.is_new():
+            on_changes(events.withColumn(CHANGE, F.lit(INSERT)), batch)
+            table.write(events, batch)
+            return
+        index = _index_of(table)
+        with cached(_stored_copies(table, index, events)) as rivals:
+            compared = events.join(rivals.select("id", rank.alias("_rival")), "id", "left")
+            change = F.when(F.isnull("_rival"), INSERT).when(wins(rank, F.col("_rival")), REPLACE)
+            with cached(compared.select(*events.columns, change.alias(CHANGE)).dropna(subset=CHANGE)) as winners:
+                losers = rivals.join(winners, "id", "left_semi")
+                changes = winners.unionByName(losers.drop(FILE).withColumn(CHANGE, F.lit(RETRACT)), True)
+                if on_changes:
+                    on_changes(changes, batch)
+                # The index may name more than the table holds, but never less, so it is written first.
+                add_rows(index, _entries(winners), order=["id"])
+                exchange(table, losers, winners.drop(CHANGE), ["id"], batch, changes=changes)
+
+
+def _index_of(table: Table) -> Table:
+    """The table's index of ids, which is built when a second write first needs it."""
+    index = table.hidden(_INDEX, "id_range")
+    if not index.has("initial") and index.is_new():
+        add_rows(index, _entries(table.read()), "initial", ["id"])
+    return index
+
+
+def _entries(events: DataFrame) -> DataFrame:
+    by_number = F.pmod(F.floor(F.col("id").try_cast("bigint") / _IDS_PER_RANGE), F.lit(_RANGES))
+    by_hash = _RANGES + F.pmod(F.hash("id"), F.lit(_RANGES_OF_OTHER_IDS))
+    return events.select("id", "date", F.coalesce(by_number, by_hash).alias("id_range"))
+
+
+def _stored_copies(table: Table, index: Table, events: DataFrame) -> DataFrame:
+    known = Extent.of(_entries(events), index, "id").locate(index).join(events, "id", "left_semi")
+    return Extent.of(known, table, "id").locate(table).join(events, "id", "left_semi")

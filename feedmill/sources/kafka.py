@@ -6,6 +6,9 @@ such as those for TLS or SASL, are session settings with the prefix `spark.feedm
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ SCHEME = "kafka://"
 LEGAL_TOPIC = r"^[A-Za-z0-9._-]{1,249}\z"
 
 _SETTING_PREFIX = "spark.feedmill."
+_EARLIEST_OFFSET = -2
 
 # The connector's column for each of ours.
 _CONNECTOR_COLUMNS = {
@@ -53,6 +57,29 @@ def reader_options(pattern: str, start: str, max_records: int | None = None) ->
     return options
 
 
+def list_partitions(spark: SparkSession, servers: str, pattern: str) -> list[tuple[str, int]]:
+    """`topic, partition` for all topics that match `pattern`, from the connector's Kafka client."""
+    java, settings = spark._jvm, client_options(spark, servers)
+    as_bytes = java.org.apache.kafka.common.serialization.ByteArrayDeserializer()
+    client = java.org.apache.kafka.clients.consumer.KafkaConsumer(
+        {key.removeprefix("kafka."): value for key, value in settings.items()}, as_bytes, as_bytes
+    )
+    try:
+        topics = client.listTopics()
+        wanted = [topic for topic in topics if java.java.util.regex.Pattern.matches(pattern, topic)]
+        return [(topic, partition.partition()) for topic in wanted for partition in topics[topic]]
+    finally:
+        client.close()
+
+
+def starting_offsets(partitions: Iterable[tuple[str, int]], saved: Mapping[tuple[str, int], int]) -> str:
+    """The connector's JSON for starting at saved offsets; it must name the partitions without one too."""
+    starts: dict[str, dict[int, int]] = {}
+    for topic, partition in partitions:
+        starts.setdefault(topic, {})[partition] = saved.get((topic, partition), _EARLIEST_OFFSET)
+    return json.dumps(starts)
+
+
 def stream_topics(
     spark: SparkSession, servers: str, pattern: str, start: str, max_records: int | None = None
 ) -> DataFrame:

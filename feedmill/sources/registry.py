@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from importlib import resources
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill import schemas
-from feedmill.functions.avro_codec import parse_schema
+from feedmill.functions.avro_schema import UnsupportedSchema, parse_schema
 from feedmill.sinks.files import Folder
 from feedmill.sinks.table import Table
 from feedmill.sources.tables import literal_rows
@@ -28,14 +28,22 @@ class Entry(NamedTuple):
     schema_json: str
 
     @property
-    def schema(self) -> dict:
-        """The schema as the Avro functions take it."""
-        return parse_schema(self.schema_json)
+    def schema(self) -> dict | None:
+        """The schema as the Avro functions take it; None if they cannot, which fails only its own records."""
+        try:
+            return parse_schema(self.schema_json)
+        except UnsupportedSchema:
+            return None
+
+
+def bundled_schema(name: str) -> str:
+    """One of the schema files that ship with the library."""
+    return resources.files(__package__).joinpath(f"{name}.avsc").read_text(encoding="utf-8")
 
 
 def bundled_push_schema() -> str:
     """The schema file for push events that ships with the library."""
-    return resources.files(__package__).joinpath("PushEvent.avsc").read_text(encoding="utf-8")
+    return bundled_schema(schemas.PUSH)
 
 
 class Registry:
@@ -67,8 +75,8 @@ class Registry:
         return {entry.event_type: entry for entry in reversed(self.entries)}
 
     def schemas_by_id(self) -> dict[int, dict]:
-        """Every schema under the id that frames name it by."""
-        return {entry.schema_id: entry.schema for entry in self.entries}
+        """Every usable schema under the id that frames name it by."""
+        return {entry.schema_id: schema for entry in self.entries if (schema := entry.schema)}
 
     def entry_for(self, event_type: str, schema_json: str) -> Entry:
         """The entry of a known schema, or the one that a new schema gets: next id, next version."""
@@ -82,12 +90,16 @@ class Registry:
         return Entry(next_id, event_type, next_version, schema_json)
 
 
+# Gives the registry as it is now. Streams ask before every batch, and so learn of new versions.
+RegistrySource = Callable[[], Registry]
+
+
 def register(table: Table, event_type: str, schema_json: str, base: Registry | None = None) -> Entry:
     """Register a schema: a known one keeps its id, a new one gets the next and is stored in `table`.
 
     `base` holds schemas registered elsewhere, which count as known.
     """
-    stored = [] if table.is_new() else Registry.from_table(table.read()).entries
+    stored = Registry.from_table(table.read()).entries if table.files() else []
     known = Registry(stored + (base.entries if base else []))
     entry = known.entry_for(event_type, schema_json)
     if entry not in known.entries:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from feedmill import schemas
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.sinks.files import Folder
-from feedmill.sinks.table import BATCH_FOLDERS, NEW, Table
+from feedmill.sinks.table import CHANGES, Table
+from feedmill.sinks.upserts import CHANGE, INSERT
 from feedmill.sources import kafka
 from feedmill.sources.tables import table_path, with_positions
 
@@ -21,6 +23,7 @@ EARLIEST, LATEST = START_POSITIONS = ("earliest", "latest")
 MAX_FILES_SETTING = "spark.feedmill.maxFilesPerBatch"
 
 _FIRST_START = "first_start_millis"
+_FIRST_ROWS, _LAST_CHANGE = "first_rows", "_last_change"
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class Intake:
     Folders are bounded by `max_files` if given, else by `max_bytes`; Kafka by `max_records`.
     """
 
-    max_bytes: int = 64 * 2**30
+    max_bytes: int | None = 64 * 2**30
     max_files: int | None = None
     max_records: int = 50_000_000
 
@@ -44,14 +47,12 @@ class Intake:
         """The bound as options of Spark's file source."""
         if self.max_files:
             return {"maxFilesPerTrigger": self.max_files}
-        return {"maxBytesPerTrigger": self.max_bytes}
-
-    def takes_whole(self, spark: SparkSession, path: str) -> bool:
-        """Whether everything now at `path` is certain to fit into one micro-batch."""
-        return not self.max_files and Folder(spark, path).total_bytes() <= self.max_bytes
+        return {"maxBytesPerTrigger": self.max_bytes} if self.max_bytes else {}
 
 
 DEFAULT_INTAKE = Intake()
+# For a stage that sorts what has landed, and so has to see all of it.
+WHOLE_BACKLOG = Intake(max_bytes=None)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
@@ -64,20 +65,46 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, intake: Intake =
 
 
 def stream_added_rows(table: Table, schema: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
-    """The rows that are appended to a table, without its partition column; rewrites are not repeated."""
-    reader = table.spark.readStream.schema(schema).options(**intake.file_options)
-    return reader.parquet(f"{table.path}/{BATCH_FOLDERS}/{NEW}", recursiveFileLookup=True)
+    """The rows of a table that only grows, without its partition column.
+
+    Rows whose files are compacted meanwhile come with the new files instead, and may come twice.
+    """
+    table.folder.make()
+    reader = table.spark.readStream.schema(schema).options(**intake.file_options, ignoreMissingFiles=True)
+    return reader.parquet(table.path, recursiveFileLookup=True)
+
+
+def stream_changes(table: Table, schema: str, checkpoint: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
+    """An event table's current rows as inserts, and then every `CHANGE` to them; compaction is none.
+
+    The rows that the stream starts from are copied into its `checkpoint` folder, so that it does not
+    depend on files that the table's writer may replace, nor on changes from before its start.
+    """
+    spark, state = table.spark, Folder(table.spark, checkpoint)
+    if not state.exists(_FIRST_ROWS):
+        draft, (files, last_change) = f"_draft-{uuid.uuid4().hex}", table.snapshot()
+        table.scan(files).withColumn(CHANGE, F.lit(INSERT)).write.parquet(f"{state.path}/{draft}")
+        state.create_text(f"{draft}/{_LAST_CHANGE}", [last_change])
+        state.publish(draft, _FIRST_ROWS)
+    table.folder.make(CHANGES)
+    first_rows, changes = (
+        stream_parquet(spark, path, f"{schema}, {CHANGE} string", intake)
+        for path in (f"{state.path}/{_FIRST_ROWS}", f"{table.path}/{CHANGES}")
+    )
+    is_later = F.col("_metadata.file_name") > state.read_text(f"{_FIRST_ROWS}/{_LAST_CHANGE}")
+    return first_rows.union(changes.where(is_later).select(*first_rows.columns))
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
-    """The rows that are added to a table that a job has begun to write, or else to a plain folder."""
-    table = Table.find(spark, path)
-    return stream_added_rows(table, schema, intake) if table else stream_parquet(spark, path, schema, intake)
+def stream_events(spark: SparkSession, path: str, checkpoint: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
+    """`stream_changes` of an event table that a job writes, or else the events landing in a plain folder."""
+    if table := Table.find(spark, path):
+        return stream_changes(table, schemas.EVENTS, checkpoint, intake)
+    return stream_parquet(spark, path, schemas.EVENTS, intake)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], Intake.of(spark))
+def stream_table(spark: SparkSession, data_dir: str, name: str, intake: Intake | None = None) -> DataFrame:
+    """One of the input tables as a stream, by default with the session's intake."""
+    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], intake or Intake.of(spark))
 
 
 def stream_records(
@@ -90,13 +117,17 @@ def stream_records(
 ) -> DataFrame:
     """Broker records from `kafka://host:port`, a folder that a log lands in, or a topic folder.
 
-    Starting at "latest" skips what was there when the job with this checkpoint first ran.
+    Starting at "latest" skips what was there when the job with this checkpoint first ran. Kafka also
+    takes its offsets as JSON.
     """
     servers = kafka.servers_of(source)
     if servers:
         return kafka.stream_topics(spark, servers, topics.pattern, start, intake.max_records)
-    records = with_positions(stream_folder(spark, source, schemas.RECORDS, intake))
-    if start == EARLIEST:
+    if table := Table.find(spark, source):
+        records = with_positions(stream_added_rows(table, schemas.RECORDS, intake))
+    else:
+        records = stream_parquet(spark, source, schemas.RECORDS, intake)
+    if start != LATEST:
         return records
     state = Folder(spark, checkpoint)
     if not state.exists(_FIRST_START):

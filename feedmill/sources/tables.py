@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from feedmill import schemas
 from feedmill.sinks.table import Table
-from feedmill.sinks.totals import read_combined
 from feedmill.sources import kafka
 
 
@@ -27,16 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Any Parquet file or folder with its own schema, including the tables that jobs write."""
     table = Table.find(spark, path)
-    return read_combined(table) if table else spark.read.parquet(path)
+    return table.read() if table else spark.read.parquet(path)
 
 
 def read_records(spark: SparkSession, source: str) -> DataFrame:
     """All records of a broker (`kafka://host:port`), of its log stored as Parquet, or of a topic folder."""
     if servers := kafka.servers_of(source):
         return kafka.read_topics(spark, servers)
-    if table := Table.find(spark, source):
-        folders = [f"{table.path}/{folder}" for found in table.folders().values() for folder in found]
-        return with_positions(spark.read.schema(schemas.RECORDS).parquet(*folders))
+    if Table.find(spark, source):
+        return with_positions(spark.read.schema(schemas.RECORDS).parquet(source, recursiveFileLookup=True))
     return spark.read.parquet(source)
 
 
@@ -50,7 +48,8 @@ def with_positions(files: DataFrame) -> DataFrame:
         "msg_offset": first_offset + F.col("_metadata.row_index"),
         "ingest_ts": F.col("_metadata.file_modification_time"),
     }
-    return files.withColumns({name: F.coalesce(name, value) for name, value in stand_ins.items()})
+    kept = {name: F.coalesce(name, value) for name, value in stand_ins.items() if name in files.columns}
+    return files.withColumns(stand_ins | kept)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:

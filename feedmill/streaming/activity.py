@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import present
 from feedmill.functions.times import DAY, MICROS_PER_SECOND, MINUTE, period_index, seconds_between, utc_date
 from feedmill.operators.events import commit_count
+from feedmill.operators.joins import lookup
 from feedmill.operators.ordered import as_of, lowest
 from feedmill.schemas import FORK, PULL_REQUEST, STAR
 from feedmill.scratch import cached
-from feedmill.sinks.table import Table, partitions_in
-from feedmill.sinks.totals import RunningTotals
-from feedmill.sinks.upserts import refresh_view
+from feedmill.sinks.rewrites import Extent, add_rows, exchange
+from feedmill.sinks.table import FILE, Table
+from feedmill.sinks.totals import DerivedTable, RunningTotals
 from feedmill.streaming.runner import View
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -21,16 +22,16 @@ PULL_REQUEST_WAIT_SECONDS = DAY
 
 
 class RepoTotals(View):
-    """One current row per repository, in hash buckets of which a batch rewrites those it touches.
+    """One current row per repository.
 
-    Keep the number of `buckets` the same for the life of the table.
+    Files hold ranges of names, so their number follows the table's size. A batch rewrites those in
+    which it finds one of its repositories.
     """
 
     _COUNTS = ("events", "stars", "forks", "commits")
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = 16) -> None:
-        self._table = Table(spark, output, partition_by="bucket")
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._table = Table(spark, output, partition_by=None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each event as the totals of a repository that has had no other."""
@@ -47,34 +48,37 @@ class RepoTotals(View):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         """Upsert one micro-batch by combining its totals with the stored ones."""
+        if self._table.has(batch):
+            return
         if self._table.is_new():
-            self._table.replace(self._combined(rows), batch=batch)
-        elif not self._table.has(batch):
-            with cached(self._combined(rows)) as fresh:
-                touched = partitions_in(fresh, "bucket")
-                self._table.replace(self._combined(fresh.union(self._table.read(touched))), touched, batch)
-            self._table.drop_own_superseded()
+            add_rows(self._table, self._combined(rows), batch, ["repo_name"])
+            return
+        with cached(self._combined(rows)) as fresh:
+            nearby = Extent.of(fresh, self._table, "repo_name").locate(self._table)
+            with cached(nearby.join(fresh, "repo_name", "left_semi")) as old:
+                new = self._combined(fresh.unionByName(old.drop(FILE)))
+                exchange(self._table, old, new, ["repo_name"], batch, ["repo_name"])
 
     def read(self) -> DataFrame:
         """The serving table."""
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
     def _combined(self, totals: DataFrame) -> DataFrame:
         newest_first = F.struct(-F.unix_micros("last_event_ts"), F.isnull("last_actor"), "last_actor")
-        combined = totals.groupBy("repo_name").agg(
+        return totals.groupBy("repo_name").agg(
             *[F.sum(name).alias(name) for name in self._COUNTS],
             F.min("first_event_ts").alias("first_event_ts"),
             F.max("last_event_ts").alias("last_event_ts"),
             F.min(newest_first)["last_actor"].alias("last_actor"),
         )
-        return combined.withColumn("bucket", F.pmod(F.hash("repo_name"), F.lit(self._buckets)))
 
 
 class ActorSessions(View):
     """Each developer's working sessions: runs of events at most half an hour apart.
 
     Events are first summed per half hour, within which no gap can end a session. So the busiest
-    account has 48 rows a day to be sorted. Sessions are stored by the date on which they end.
+    account has 48 rows a day to be sorted. Sessions are stored in the order of their ends, so the
+    open ones lie together in a few files.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -86,7 +90,7 @@ class ActorSessions(View):
         return usable.select("actor_login", "event_ts", commit_count().alias("entries"))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        """Extend, join or add sessions; those that ended before the batch's reach stay untouched."""
+        """Extend, join or add sessions; only those within reach of their actor's new events are touched."""
         if self._table.has(batch):
             return
         parts = rows.groupBy("actor_login", period_index("event_ts", SESSION_GAP_SECONDS).alias("slot")).agg(
@@ -95,11 +99,12 @@ class ActorSessions(View):
             F.count("*").alias("events"),
             F.sum("entries").alias("commits"),
         )
-        reachable = self._reachable_dates(rows)
-        if reachable:
-            parts = parts.unionByName(self._table.read(reachable), allowMissingColumns=True)
-        self._table.replace(self._joined(parts), reachable, batch)
-        self._table.drop_own_superseded()
+        if self._table.is_new():
+            add_rows(self._table, self._joined(parts), batch, ["session_end"])
+            return
+        with cached(parts), cached(self._within_reach(parts)) as old:
+            new = self._joined(parts.unionByName(old, allowMissingColumns=True))
+            exchange(self._table, old, new, ["actor_login", "session_start"], batch, ["session_end"])
 
     def read(self) -> DataFrame:
         """All sessions, unfinished ones included."""
@@ -124,11 +129,16 @@ class ActorSessions(View):
             .drop("session")
         )
 
-    def _reachable_dates(self, events: DataFrame) -> set[str]:
-        stored = self._table.partitions
-        reach = F.timestamp_seconds(F.unix_seconds(F.min("event_ts")) - SESSION_GAP_SECONDS)
-        since = stored and events.agg(utc_date(reach).cast("string")).first()[0]
-        return {date for date in stored if since and date >= since}
+    def _within_reach(self, parts: DataFrame) -> DataFrame:
+        """The stored sessions that the new parts of their actor may extend or join."""
+        gap = F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+        reach = parts.groupBy("actor_login").agg(
+            (F.min("session_start") - gap).alias("since"), (F.max("session_end") + gap).alias("until")
+        )
+        micros, first_date = reach.agg(F.unix_micros(F.min("since")), utc_date(F.min("since")).cast("string")).first()
+        stored = self._table.locate([date for date in self._table.partitions if first_date and date >= first_date])
+        recent = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit(micros or 0)))
+        return lookup(recent, reach, "actor_login").where("session_end >= since AND session_start <= until")
 
 
 class ForkFollowUps(View):
@@ -137,8 +147,8 @@ class ForkFollowUps(View):
     _PAIR = ("actor_login", "repo_name")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._steps = RunningTotals(spark, f"{output}/forks_and_pull_requests", {"copies": "sum"})
-        self._outcomes = Table(spark, f"{output}/outcomes")
+        steps = RunningTotals(spark, f"{output}/forks_and_pull_requests", {"copies": "sum"})
+        self._outcomes = DerivedTable(steps, f"{output}/outcomes", self._settle, self._PAIR, reads_next_day=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The forks and pull requests."""
@@ -147,8 +157,7 @@ class ForkFollowUps(View):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         """Note one micro-batch's forks and pull requests, and settle the pairs they concern."""
-        self._steps.add(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), batch)
-        refresh_view(self._outcomes, self._steps.table, batch, self._settle, self._PAIR, reads_next_day=True)
+        self._outcomes.add(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), batch)
 
     def read(self) -> DataFrame:
         """One row per fork; `pull_ts` is null while no pull request has answered it."""

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import present
 from feedmill.operators.metrics import WINDOW_COLUMNS, window_columns
 from feedmill.schemas import FORK
-from feedmill.sinks.table import Table
-from feedmill.sinks.totals import RunningTotals
-from feedmill.sinks.upserts import refresh_view
+from feedmill.sinks.totals import DerivedTable, RunningTotals
 from feedmill.streaming.runner import View
 
 # A credential's name, an assignment, and the secret as the only group.
@@ -21,8 +19,8 @@ class MassForkAlerts(View):
     """Ten-minute windows, sliding by five, in which many accounts fork the same repository."""
 
     def __init__(self, spark: SparkSession, output: str, min_actors: int = 10) -> None:
-        self._forkers = RunningTotals(spark, f"{output}/forkers", {"first_fork_ts": "min", "last_fork_ts": "max"})
-        self._alerts = Table(spark, f"{output}/alerts")
+        forkers = RunningTotals(spark, f"{output}/forkers", {"first_fork_ts": "min", "last_fork_ts": "max"})
+        self._alerts = DerivedTable(forkers, f"{output}/alerts", self._crowded, ["window_start", "repo_name"])
         self._min_actors = min_actors
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -35,8 +33,7 @@ class MassForkAlerts(View):
         forkers = rows.groupBy(F.window("event_ts", "10 minutes", "5 minutes"), "repo_name", "actor_login").agg(
             F.min("event_ts").alias("first_fork_ts"), F.max("event_ts").alias("last_fork_ts")
         )
-        self._forkers.add(forkers.select(*window_columns(), "*").drop("window"), batch)
-        refresh_view(self._alerts, self._forkers.table, batch, self._crowded, ["window_start", "repo_name"])
+        self._alerts.add(forkers.select(*window_columns(), "*").drop("window"), batch)
 
     def read(self) -> DataFrame:
         """One row per window and repository with an alert."""
@@ -61,8 +58,8 @@ class CredentialAlerts(View):
     _ALERT_KEY = ("fingerprint", "repo_name")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._sightings = RunningTotals(spark, f"{output}/sightings", {"first_seen": "min"}, partition_by="shard")
-        self._alerts = Table(spark, f"{output}/alerts", partition_by="shard")
+        sightings = RunningTotals(spark, f"{output}/sightings", {"first_seen": "min"}, partition_by=None)
+        self._alerts = DerivedTable(sightings, f"{output}/alerts", self._summed, self._ALERT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """One row per secret found in the whole of any message."""
@@ -73,14 +70,13 @@ class CredentialAlerts(View):
     def process(self, rows: DataFrame, batch: str) -> None:
         """Note one micro-batch's sightings and update the alerts of those secrets."""
         sightings = rows.groupBy(*self._ALERT_KEY, "sha").agg(F.min("ingest_ts").alias("first_seen"))
-        self._sightings.add(sightings.withColumn("shard", F.substring("fingerprint", 1, 1)), batch)
-        refresh_view(self._alerts, self._sightings.table, batch, self._summed, self._ALERT_KEY)
+        self._alerts.add(sightings, batch)
 
     def read(self) -> DataFrame:
         """One row per secret and repository."""
-        return self._alerts.read().drop("shard")
+        return self._alerts.read()
 
     def _summed(self, sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*self._ALERT_KEY, "shard").agg(
+        return sightings.groupBy(*self._ALERT_KEY).agg(
             F.count("sha").alias("commits"), F.min("first_seen").alias("first_seen")
         )

@@ -1,66 +1,99 @@
-"""Applications of several stages that hand their work on through stored tables."""
+"""Applications that keep several results up to date from one reading of their input."""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.times import HOUR, utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.events import parse_events
-from feedmill.operators.metrics import Metric, standard_metrics
+from feedmill.operators.metrics import standard_metrics
 from feedmill.operators.polls import good_pages, page_elements
 from feedmill.operators.scoring import Scorer
 from feedmill.operators.tracing import spans
-from feedmill.schemas import EVENTS, HEADERS
+from feedmill.schemas import EVENT_COLUMNS, EVENTS
+from feedmill.sinks.rewrites import add_rows
+from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicFolder
-from feedmill.sources.streams import stream_added_rows
+from feedmill.sinks.upserts import CHANGE
+from feedmill.sources.streams import DEFAULT_INTAKE, WHOLE_BACKLOG, Intake, stream_added_rows
 from feedmill.streaming.ingest import EventLog, PublishedFeedIngest
 from feedmill.streaming.metrics import MetricFolder, TopRepos
+from feedmill.streaming.ordering import in_arrival_order
 from feedmill.streaming.producer import PUBLISHED_ELEMENTS, publish_elements
-from feedmill.streaming.runner import Job, batch_job, parquet_job
-from feedmill.streaming.watermarked import ClosedWindowFolder
-
-_LOGGED_EVENTS = f"{EVENTS}, headers {HEADERS}, topic string, partition_no int, msg_offset bigint"
+from feedmill.streaming.runner import Job, batch_job, parquet_job, side_by_side
+from feedmill.streaming.watermarked import DELAY_SECONDS, ClosedWindowFolder, is_late
 
 
 class MetricsConsumer:
-    """From raw records to six metric folders and a span log.
+    """From raw records to six metric folders and a span log; every event counts, however late.
+
+    Records are read and parsed once. The seven outputs are updated side by side from a batch's new
+    events, and each keeps its own checkpoint of the batches that it has taken. The event table takes
+    the batch last, so that a replay finds the same new events for the outputs that missed them.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, scorer: Scorer, topics: Topics = DEFAULT_TOPICS) -> None:
+        self.log = EventLog(spark, output, topics, on_changes=self._take)
+        self.folders = [MetricFolder(spark, f"{output}/{metric.name}", metric) for metric in standard_metrics(scorer)]
+        self._spans = Table(spark, f"{output}/spans")
+
+    def stages(self, records: DataFrame) -> list[list[Job]]:
+        """The jobs to run on a stream of records."""
+        return [[self.log.job("events", records)]]
+
+    def read(self) -> DataFrame:
+        """All six metrics stacked: `metric, window_start, window_end, group_key, n`."""
+        return _stacked(self.folders)
 
-    Records are read and parsed once, into an event table. The seven outputs follow that table as
-    separate queries, each with its own checkpoint and reading only the columns that it needs.
+    def _take(self, changes: DataFrame, batch: str) -> None:
+        events = changes.drop(CHANGE)
+        counting = [partial(folder.process, folder.prepare(events), batch) for folder in self.folders]
+        side_by_side(events.sparkSession, [*counting, partial(add_rows, self._spans, spans(events), batch)])
 
-    By default every event counts, however late. With `watermark_seconds`, each window is instead
-    appended once, that long after its end, and later events are dropped.
+
+class ClosedMetricsConsumer:
+    """Like `MetricsConsumer`, but each window is appended once, `delay` seconds after its end.
+
+    New events are put in order of arrival, in the folder `state`, and counted by one watermarked
+    stream per metric. Those that miss their hour are kept in `<output>/late_events`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
+        state: str,
         scorer: Scorer,
         topics: Topics = DEFAULT_TOPICS,
-        watermark_seconds: int | None = None,
+        delay: int = DELAY_SECONDS,
     ) -> None:
-        def folder_for(metric: Metric) -> MetricFolder | ClosedWindowFolder:
-            if watermark_seconds is None:
-                return MetricFolder(spark, f"{output}/{metric.name}", metric)
-            return ClosedWindowFolder(spark, f"{output}/{metric.name}", metric, watermark_seconds)
-
-        self.log = EventLog(spark, output, topics)
-        self.spans_path = f"{output}/spans"
-        self.folders = [folder_for(metric) for metric in standard_metrics(scorer)]
-
-    def stages(self, records: DataFrame) -> list[list[Job]]:
-        """The jobs to run on a stream of records."""
-        events = stream_added_rows(self.log.events, _LOGGED_EVENTS)
+        metrics = standard_metrics(scorer)
+        self.log = EventLog(spark, output, topics, on_changes=self._take)
+        self.folders = [ClosedWindowFolder(spark, f"{output}/{metric.name}", metric, delay) for metric in metrics]
+        self._spans = Table(spark, f"{output}/spans")
+        self._unsorted = Table(spark, f"{state}/unsorted", partition_by=None)
+        self._output, self._state, self._delay = output, state, delay
+
+    def stages(self, records: DataFrame, intake: Intake = DEFAULT_INTAKE) -> list[list[Job]]:
+        """The jobs to run on a stream of records; those that count take an `intake` at a time."""
+        backlog = stream_added_rows(self._unsorted, EVENTS, WHOLE_BACKLOG)
+        sorting, events = in_arrival_order(backlog, f"{self._state}/arrivals", intake)
+        late = events.where(is_late(HOUR, self._delay)).withColumn("date", utc_date("event_ts"))
         outputs = [folder.job(folder.metric.name, events) for folder in self.folders]
-        return [[self.log.job("events", records)], [*outputs, parquet_job("spans", spans(events), self.spans_path)]]
+        outputs.append(parquet_job("late_events", late, f"{self._output}/late_events"))
+        return [[self.log.job("events", records)], [sorting], outputs]
 
     def read(self) -> DataFrame:
-        """All six metrics stacked: `metric, window_start, window_end, group_key, n`."""
-        return reduce(DataFrame.union, [folder.metric.as_long_form(folder.read()) for folder in self.folders])
+        """The closed windows of all six metrics, stacked."""
+        return _stacked(self.folders)
+
+    def _take(self, events: DataFrame, batch: str) -> None:
+        add_rows(self._spans, spans(events), batch)
+        self._unsorted.append(events.select(*EVENT_COLUMNS), batch, rebalance=False)
 
 
 class FeedToTopRepos:
@@ -72,14 +105,14 @@ class FeedToTopRepos:
 
     def __init__(self, spark: SparkSession, output: str, topics: Topics = DEFAULT_TOPICS) -> None:
         self.records = TopicFolder(spark, f"{output}/topics")
-        self.ingest = PublishedFeedIngest(spark, output, topics)
+        self.ingest = PublishedFeedIngest(spark, output, topics, on_changes=self._rank)
         self._top = TopRepos(spark, output)
         self._topics = topics
 
-    def stages(self, polls: DataFrame) -> list[list[Job]]:
-        """The jobs to run on a stream of polls."""
-        records = self.ingest.prepare(stream_added_rows(self.records.table, PUBLISHED_ELEMENTS))
-        return [[batch_job("topics", polls, self._publish)], [batch_job("events", records, self._consume)]]
+    def stages(self, polls: DataFrame, intake: Intake = DEFAULT_INTAKE) -> list[list[Job]]:
+        """The jobs to run on a stream of polls; the topics are read an `intake` at a time."""
+        records = stream_added_rows(self.records.table, PUBLISHED_ELEMENTS, intake)
+        return [[batch_job("topics", polls, self._publish)], [self.ingest.job("events", records)]]
 
     def read(self) -> DataFrame:
         """One row per hour and place."""
@@ -89,8 +122,9 @@ class FeedToTopRepos:
         checked = parse_events(page_elements(good_pages(polls)), F.col("element"))
         publish_elements(checked, F.col("element"), self.records, self._topics, batch)
 
-    def _consume(self, records: DataFrame, batch: str) -> None:
-        """Each step reads what the one before has stored, and is skipped if a replay finds it done."""
-        self.ingest.process(records, batch)
-        self._top.counts.follow(self.ingest.events, batch)
-        self._top.rank(batch)
+    def _rank(self, changes: DataFrame, batch: str) -> None:
+        self._top.process(self._top.prepare(changes), batch)
+
+
+def _stacked(folders: list[MetricFolder] | list[ClosedWindowFolder]) -> DataFrame:
+    return reduce(DataFrame.union, [folder.metric.as_long_form(folder.read()) for folder in folders])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.functions import json_text
 from feedmill.functions.times import utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.avro_values import decode_frames, parse_mixed_records
+from feedmill.operators.avro_values import UNKNOWN_SCHEMA, decode_frames, parse_mixed_records
 from feedmill.operators.events import accepted, parse_events, parse_records
 from feedmill.operators.partitioning import spread
 from feedmill.operators.polls import ELEMENT_KEY
@@ -19,10 +20,11 @@ from feedmill.operators.records import set_aside, value_if_rejected
 from feedmill.operators.tracing import spans
 from feedmill.schemas import EVENT_COLUMNS, RECORD_KEY
 from feedmill.scratch import cached
+from feedmill.sinks.rewrites import exchange
 from feedmill.sinks.table import Table
-from feedmill.sinks.upserts import append_new_records, upsert_by_id
-from feedmill.sources.registry import Registry
-from feedmill.streaming.runner import View
+from feedmill.sinks.upserts import OnChanges, append_new_records, upsert_by_id
+from feedmill.sources.registry import Registry, RegistrySource
+from feedmill.streaming.runner import View, side_by_side
 
 STORED_EVENT_COLUMNS = (*EVENT_COLUMNS, "created_at", "headers", "date")
 
@@ -31,17 +33,20 @@ class EventLog(View):
     """Stores every valid JSON record of the event topics once; an id sent again is kept again.
 
     Below `output`, `events` holds the flat events by their date and `dead_letters` the other
-    records with their bytes and a reason.
+    records with their bytes and a reason. `on_changes` learns what each batch does to the events.
     """
 
     identity: Sequence[str] = RECORD_KEY
     columns: Sequence[str] = STORED_EVENT_COLUMNS
     reject_notes: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, output: str, topics: Topics = DEFAULT_TOPICS) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, topics: Topics = DEFAULT_TOPICS, on_changes: OnChanges | None = None
+    ) -> None:
         self.events = Table(spark, f"{output}/events")
         self.dead_letters = Table(spark, f"{output}/dead_letters")
         self.topics = topics
+        self._on_changes = on_changes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The records of the event topics; dead letters are never read back in."""
@@ -50,9 +55,9 @@ class EventLog(View):
     def process(self, rows: DataFrame, batch: str) -> None:
         """Decode one micro-batch once and write both outputs from it."""
         with cached(self.check(rows).select(*self.columns, *self.identity, "reason", value_if_rejected())) as checked:
-            rejects = set_aside(checked, [*self.identity, *self.reject_notes])
-            append_new_records(self.dead_letters, rejects, self.identity, batch)
-            self.store(accepted(checked).drop("msg_value"), batch)
+            setting_aside = partial(append_new_records, self.dead_letters, self._rejects(checked), self.identity, batch)
+            storing = partial(self.store, accepted(checked).drop("msg_value"), batch)
+            side_by_side(rows.sparkSession, [setting_aside, storing])
 
     def check(self, records: DataFrame) -> DataFrame:
         """The records with their decoded `columns`, and a `reason` if they cannot be used."""
@@ -60,12 +65,15 @@ class EventLog(View):
 
     def store(self, events: DataFrame, batch: str) -> None:
         """Write the usable records of a micro-batch."""
-        append_new_records(self.events, events, self.identity, batch)
+        append_new_records(self.events, events, self.identity, batch, self._on_changes, logged=True)
 
     def read(self) -> DataFrame:
         """The stored events."""
         return self.events.read()
 
+    def _rejects(self, checked: DataFrame) -> DataFrame:
+        return set_aside(checked, [*self.identity, *self.reject_notes])
+
 
 class EventIngest(EventLog):
     """Stores one event per id, the first to reach the broker, however far apart its copies are."""
@@ -73,7 +81,8 @@ class EventIngest(EventLog):
     def store(self, events: DataFrame, batch: str) -> None:
         """Keep the earliest copy, also when an earlier one is read after a later one."""
         arrival = ["ingest_ts", *self.identity]
-        upsert_by_id(self.events, first_per_group(events, ["id"], arrival), F.struct(*arrival), batch)
+        earliest = first_per_group(events, ["id"], arrival)
+        upsert_by_id(self.events, earliest, F.struct(*arrival), batch, self._on_changes)
 
 
 class PublishedFeedIngest(EventIngest):
@@ -90,22 +99,51 @@ class PublishedFeedIngest(EventIngest):
         return parse_events(spread(records), json_text.utf8_text("msg_value"))
 
 
-class MixedFormatLog(EventLog):
-    """`EventLog` for topics where JSON, plain Avro and framed Avro are mixed."""
+class AvroLog(EventLog):
+    """An `EventLog` that reads its registry before every batch.
 
-    columns = (*STORED_EVENT_COLUMNS, "encoding")
-    reject_notes = ("encoding",)
+    A record that comes before its schema waits among the dead letters, and is stored as `recovered`
+    once the schema has been registered.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, registry: Registry, topics: Topics = DEFAULT_TOPICS) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, registry: RegistrySource, topics: Topics = DEFAULT_TOPICS
+    ) -> None:
         super().__init__(spark, output, topics)
-        self._registry = registry
+        self._source = registry
+        self._registry = Registry()
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        """Learn of new schemas, and then decode one micro-batch."""
+        self.refresh()
+        super().process(rows.withColumn("recovered", F.lit(False)), batch)
+
+    def refresh(self) -> None:
+        """Read the registry, and if it has changed decode the waiting records again."""
+        before, self._registry = self._registry, self._source()
+        if self._registry.entries == before.entries or not self.dead_letters.files():
+            return
+        waiting = self.dead_letters.locate().where(F.col("reason") == UNKNOWN_SCHEMA)
+        records = waiting.withColumns({"msg_value": F.col("original"), "recovered": F.lit(True)})
+        with cached(self.check(records).where(~F.col("reason").eqNullSafe(UNKNOWN_SCHEMA))) as settled:
+            if not settled.isEmpty():
+                self.store(accepted(settled).select(*self.columns, *self.identity), None)
+                old = waiting.join(settled, list(self.identity), "left_semi")
+                exchange(self.dead_letters, old, self._rejects(settled), self.identity)
+
+
+class MixedFormatLog(AvroLog):
+    """`AvroLog` for topics where JSON, plain Avro and framed Avro are mixed."""
+
+    columns = (*STORED_EVENT_COLUMNS, "encoding", "recovered")
+    reject_notes = ("encoding", "headers")
 
     def check(self, records: DataFrame) -> DataFrame:
         """Decode each value by the format that it is in."""
         return parse_mixed_records(records, self._registry, self.topics)
 
 
-class FramedAvroLog(EventLog):
+class FramedAvroLog(AvroLog):
     """Decodes framed Avro records of any topic, by date of arrival, without judging the content."""
 
     _LAYOUT = """
@@ -120,30 +158,25 @@ class FramedAvroLog(EventLog):
         "payload_size": "payload.size",
     }
 
-    columns = ("schema_id", *_PATHS, "ingest_ts", "date")
+    columns = ("schema_id", *_PATHS, "recovered", "ingest_ts", "date")
     reject_notes = ("schema_id",)
 
-    def __init__(self, spark: SparkSession, output: str, registry: Registry) -> None:
-        super().__init__(spark, output)
-        self._registry = registry
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The values of all topics."""
         return stream.select(*RECORD_KEY, "ingest_ts", "msg_value")
 
     def check(self, records: DataFrame) -> DataFrame:
         """Decode each frame with the schema that it names."""
-        decoded = decode_frames(spread(records), self._registry)
         fields = {name: F.col(f"content.{path}") for name, path in self._PATHS.items()}
-        content = json_text.parse_object("document", self._LAYOUT)
-        return decoded.withColumn("content", content).withColumns({**fields, "date": utc_date("ingest_ts")})
+        decoded = decode_frames(spread(records), self._registry, self._LAYOUT)
+        return decoded.withColumns({**fields, "date": utc_date("ingest_ts")})
 
     def read(self) -> DataFrame:
-        """Every record with its `status`: ok and its fields, or why it failed."""
+        """Every record with its `status`: ok with its fields and whether it was `recovered`, or why it failed."""
         decoded = self.events.read().withColumn("status", F.lit("ok"))
         failed = self.dead_letters.read().withColumnRenamed("reason", "status")
         both = decoded.unionByName(failed, allowMissingColumns=True)
-        return both.select(*RECORD_KEY, "status", "schema_id", *self._PATHS)
+        return both.select(*RECORD_KEY, "status", "schema_id", *self._PATHS, "recovered")
 
 
 class SpanLog(View):

@@ -17,9 +17,10 @@ from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.metrics import EVENTS_BY_REPO_1H, Metric, top_repos_per_hour
 from feedmill.operators.ordered import total, with_running
 from feedmill.schemas import PARTITION_KEY, RECORD_KEY
+from feedmill.scratch import cached
 from feedmill.sinks.table import Table
-from feedmill.sinks.totals import RunningTotals
-from feedmill.sinks.upserts import refresh_view
+from feedmill.sinks.totals import DerivedTable, RunningTotals
+from feedmill.sinks.upserts import CHANGE, RETRACT
 from feedmill.streaming.runner import View
 
 THROUGHPUT_SECONDS = 30
@@ -28,47 +29,38 @@ THROUGHPUT_SECONDS = 30
 class MetricFolder(View):
     """One metric as Parquet partitioned by the date of its windows."""
 
+    takes_corrections = True
+
     def __init__(self, spark: SparkSession, output: str, metric: Metric) -> None:
         self.metric = metric
         self.totals = RunningTotals(spark, output, {metric.measure: "sum"})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The events' weights."""
-        return self.metric.weigh(stream)
+        """The events' weights, which are negative for the retractions among changes."""
+        if CHANGE not in stream.columns:
+            return self.metric.weigh(stream)
+        added, removed = (self.metric.weigh(stream.where((F.col(CHANGE) == RETRACT) == gone)) for gone in (False, True))
+        return added.union(removed.withColumn("weight", -F.col("weight")))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         """Add the counts of one micro-batch."""
         self.totals.add(self.metric.total(rows), batch)
 
-    def follow(self, events: Table, batch: str) -> None:
-        """Count what a batch wrote to an event table; the dates that it corrected are counted anew."""
-        changes = events.changes(batch)
-        self.totals.add(self.metric.count(changes.rows), batch, replacing=changes.replaced)
-
     def read(self) -> DataFrame:
         """One row per window and key."""
         return self.totals.read()
 
 
-class TopRepos(View):
+class TopRepos(MetricFolder):
     """The ten most active repositories of every hour, ranked from stored hourly counts."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.counts = MetricFolder(spark, f"{output}/{EVENTS_BY_REPO_1H.name}", EVENTS_BY_REPO_1H)
-        self._ranking = Table(spark, f"{output}/top_repos_1h")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The events' weights."""
-        return self.counts.prepare(stream)
+        super().__init__(spark, f"{output}/{EVENTS_BY_REPO_1H.name}", EVENTS_BY_REPO_1H)
+        self._ranking = DerivedTable(self.totals, f"{output}/top_repos_1h", top_repos_per_hour, ["window_start"])
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        """Count one micro-batch and rank again."""
-        self.counts.process(rows, batch)
-        self.rank(batch)
-
-    def rank(self, batch: str) -> None:
-        """Rank the hours whose counts the batch changed."""
-        refresh_view(self._ranking, self.counts.totals.table, batch, top_repos_per_hour, ["window_start"])
+        """Count one micro-batch, and rank the hours that it changed."""
+        self._ranking.add(self.metric.total(rows), batch)
 
     def read(self) -> DataFrame:
         """One row per hour and place."""
@@ -94,23 +86,26 @@ class Throughput(View):
         """Note the offsets of one micro-batch and update the readings from its first day on."""
         interval = period_start("ingest_ts", THROUGHPUT_SECONDS).alias("interval_start")
         words = rows.groupBy(utc_date("ingest_ts").alias("date"), interval, *PARTITION_KEY, offset_word())
-        self._offsets.add(words.agg(offset_bits()), batch)
-        self._update_readings(self._offsets.table.changes(batch).partitions, batch)
+        with cached(words.agg(offset_bits())) as noted:
+            self._offsets.add(noted, batch)
+            if not self._readings.has(batch):
+                self._update_readings(noted.agg(F.min("date").cast("string")).first()[0], batch)
 
     def read(self) -> DataFrame:
         """One row per interval that holds a record."""
         return self._readings.read().drop("date")
 
-    def _update_readings(self, changed: set[str], batch: str) -> None:
-        recounted = self._offsets.read(changed).groupBy("date", "interval_start")
+    def _update_readings(self, since: str | None, batch: str) -> None:
+        dates = self._offsets.table.partitions
+        stale = {date for date in dates if since and date >= since}
+        recounted = self._offsets.table.read(stale).groupBy("date", "interval_start")
         counts = recounted.agg(F.sum(F.bit_count("bits")).alias("records"))
-        if unchanged := self._readings.partitions - changed:
-            counts = counts.union(self._readings.read(unchanged).select(*counts.columns))
         rated = counts.withColumn("events_per_second", F.col("records") / THROUGHPUT_SECONDS)
         readings = with_running(rated, [], F.col("date"), ["interval_start"], {"events_processed": total("records")})
-        stale = [date for date in changed | unchanged if changed and date >= min(changed)]
-        self._readings.replace(readings.where(F.col("date").cast("string").isin(stale)), stale, batch)
-        self._readings.drop_own_superseded()
+        if earlier := dates - stale:
+            before = self._readings.read([max(earlier)]).agg(F.max("events_processed")).first()[0]
+            readings = readings.withColumn("events_processed", F.col("events_processed") + before)
+        self._readings.replace(readings, stale, batch)
 
 
 class HeavyRepos(View):
@@ -133,6 +128,8 @@ class HeavyRepos(View):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         """Merge one micro-batch into the summary; its row without a name holds the exact total."""
+        if self._summary.has(batch):
+            return
         counts = rows.rollup("repo_name").agg(F.count("*").alias("n"))
         if not self._summary.is_new():
             counts = counts.union(self._summary.read()).groupBy("repo_name").agg(F.sum("n").alias("n"))
@@ -142,7 +139,6 @@ class HeavyRepos(View):
         first_left_out = or_zero(F.nth_value("n", self._counters + 2).over(all_kept))
         lowered = F.col("n") - F.when(F.isnull("repo_name"), 0).otherwise(first_left_out)
         self._summary.replace(largest.withColumn("n", lowered).where("n > 0"), batch=batch)
-        self._summary.drop_own_superseded()
 
     def read(self) -> DataFrame:
         """Every repository that may have reached the share, with its estimate and the total."""

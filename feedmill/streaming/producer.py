@@ -11,6 +11,8 @@ from feedmill.functions.topics import DEFAULT_TOPICS, Topics
 from feedmill.operators.avro_values import ENCODE_FAILED, encode_elements
 from feedmill.operators.polls import (
     ELEMENT_KEY,
+    HTTP_OK,
+    POLL_COLUMNS,
     POLL_ORDER,
     good_pages,
     id_number,
@@ -23,11 +25,12 @@ from feedmill.operators.ranking import first_per_group
 from feedmill.operators.records import route
 from feedmill.schemas import HEADERS
 from feedmill.scratch import cached
-from feedmill.sinks.table import Table
+from feedmill.sinks.rewrites import Extent
 from feedmill.sinks.topics import TopicSink
-from feedmill.sinks.totals import RunningTotals
-from feedmill.sinks.upserts import refresh_view
+from feedmill.sinks.totals import DerivedTable, RunningTotals
 from feedmill.sources.registry import Registry
+from feedmill.sources.streams import DEFAULT_INTAKE, Intake
+from feedmill.streaming.ordering import in_order
 from feedmill.streaming.runner import Job, batch_job
 
 UNUSABLE_ID = "unusable_id"
@@ -72,25 +75,25 @@ class FeedPublisher:
     ) -> None:
         self._sink = sink
         self._heads = RunningTotals(spark, f"{state}/heads", {"head": "max"})
-        self._day_ends = Table(spark, f"{state}/day_ends")
+        self._day_ends = DerivedTable(self._heads, f"{state}/day_ends", _last_heads, ["poller_id"])
+        self._sorted_polls = f"{state}/polls"
         self._topics = topics
         self._registry = registry
 
-    def stages(self, polls: DataFrame, look_ahead: bool = True) -> list[list[Job]]:
-        """The jobs to run. Polls land out of order, so a backlog's marks are noted beforehand.
+    def stages(self, backlog: DataFrame, intake: Intake = DEFAULT_INTAKE) -> list[list[Job]]:
+        """The jobs to run on a stream that takes the `WHOLE_BACKLOG` of polls.
 
-        That `look_ahead` is needless when the backlog fits into one micro-batch.
+        Polls land out of order, so the first job sorts them. The second publishes an `intake` at a time.
         """
-        publishing = [batch_job("publish_feed", polls, self.process)]
-        if not look_ahead:
-            return [publishing]
-        return [[batch_job("note_marks", good_pages(polls), self._note_heads)], publishing]
+        answered = backlog.where(F.col("http_status") == HTTP_OK).select(*POLL_COLUMNS, "http_status", "body")
+        sorting, polls = in_order(answered, self._sorted_polls, POLL_ORDER, intake)
+        return [[sorting], [batch_job("publish_feed", polls, self.process)]]
 
     def process(self, polls: DataFrame, batch: str) -> None:
         """Publish one micro-batch of polls."""
         with cached(good_pages(polls)) as pages:
-            self._note_heads(pages, batch)
-            marked = pages.join(self._marks(batch), "poll_id", "left")
+            heads = page_heads(pages).select(*POLL_ORDER, "poller_id", "head", utc_date("polled_at").alias("date"))
+            marked = pages.join(self._marks(heads), "poll_id", "left")
             number = id_number(F.col("id"))
             elements = (
                 with_id_and_type(page_elements(marked))
@@ -103,22 +106,16 @@ class FeedPublisher:
                 failure = F.coalesce("reason", F.when(value.isNull(), ENCODE_FAILED))
                 elements = encode_elements(elements, self._registry).withColumn("reason", failure)
             publish_elements(elements, value, self._sink, self._topics, batch)
-
-    def _note_heads(self, pages: DataFrame, batch: str) -> None:
-        self._heads.add(page_heads(pages).withColumn("date", utc_date("polled_at")), batch)
-        if self._other_dates(batch) or not self._day_ends.is_new():
-            refresh_view(self._day_ends, self._heads.table, batch, _last_heads, ["poller_id"])
-
-    def _marks(self, batch: str) -> DataFrame:
-        """`poll_id, mark` for the days of the batch's pages; of other days only the last head matters."""
-        heads = self._heads.read(self._heads.table.changes(batch).partitions)
-        if other_dates := self._other_dates(batch):
-            heads = heads.unionByName(self._day_ends.read(other_dates))
+            self._day_ends.add(heads, batch)
+
+    def _marks(self, heads: DataFrame) -> DataFrame:
+        """`poll_id, mark` for the days of these heads; of other days only the last head matters."""
+        if not self._day_ends.table.is_new():
+            dates = Extent.of(heads, self._heads.table, "polled_at").partitions
+            day_ends = self._day_ends.table.read(self._day_ends.table.partitions - dates)
+            heads = heads.unionByName(self._heads.table.read(dates)).unionByName(day_ends).distinct()
         return with_marks(heads).select("poll_id", "mark")
 
-    def _other_dates(self, batch: str) -> set[str]:
-        return self._heads.table.partitions - self._heads.table.changes(batch).partitions
-
 
 def _last_heads(heads: DataFrame) -> DataFrame:
     """Each poller's last poll of each day that has a head."""

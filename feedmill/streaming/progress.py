@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import utc_date
+from feedmill.sinks.rewrites import add_rows
 from feedmill.sinks.table import Table
 from feedmill.sources.tables import literal_rows
 
@@ -46,10 +47,12 @@ class ProgressLog:
         """Append one row per progress report of Spark."""
         landed = self._landed_rows() if self._landed_rows else None
         rows = literal_rows(self._table.spark, [self._row(r, landed) for r in reports], _FIELDS)
-        self._table.append(rows.withColumn("date", utc_date("started_at")))
+        add_rows(self._table, rows.withColumn("date", utc_date("started_at")))
 
     def read(self) -> DataFrame:
         """One row per query and batch."""
+        if self._table.is_new():
+            return literal_rows(self._table.spark, [], _FIELDS)
         return self._table.read().drop("date")
 
     def _row(self, report: dict, landed: int | None) -> dict:

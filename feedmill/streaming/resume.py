@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.columns import or_zero
+from feedmill.functions.columns import any_of, or_zero
 from feedmill.functions.times import utc_date
 from feedmill.functions.topics import DEFAULT_TOPICS, Topics
-from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import first_per_group
 from feedmill.schemas import PARTITION_KEY, RECORD_KEY
 from feedmill.scratch import materialize
 from feedmill.sinks.table import Table
 from feedmill.sinks.totals import RunningTotals
 from feedmill.sinks.upserts import append_new_records
-from feedmill.streaming.runner import View
+from feedmill.streaming.runner import Job, batch_job
 
 
-class Backlog(View):
+class Backlog:
     """Copies the records that `consumer` has not read to `<output>/records`, each once.
 
     `saved` has the columns of the `consumer_offsets` table. The last position saved counts, even
@@ -40,22 +39,26 @@ class Backlog(View):
         own = saved.where(F.col("consumer") == consumer)
         latest = first_per_group(own, PARTITION_KEY, [F.desc("committed_at"), F.desc("next_offset")])
         self._saved = materialize(latest.select(*PARTITION_KEY, F.col("next_offset").alias("saved")))
+        # A broker has thousands of partitions at most, however long its log.
+        self.starts = {(topic, partition): offset for topic, partition, offset in self._saved.collect()}
         self._consumer = consumer
         self._topics = topics
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The records of the event topics."""
-        return stream.where(self._topics.is_event_topic())
+    def jobs(self, records: DataFrame) -> list[Job]:
+        """One job copies what is unread; the other reads offsets alone, to report every partition."""
+        records = records.where(self._topics.is_event_topic())
+        return [
+            batch_job("unread", self.unread(records), self._copy),
+            batch_job("extents", records.select(*RECORD_KEY), self._note_extents),
+        ]
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        """Copy the unread records of one micro-batch."""
-        positioned = lookup(rows, self._saved, PARTITION_KEY, "left")
-        unread = positioned.where("saved IS NULL OR msg_offset >= saved").drop("saved")
-        append_new_records(self.records, unread.withColumn("date", utc_date("ingest_ts")), RECORD_KEY, batch)
-        extents = rows.groupBy(*PARTITION_KEY).agg(
-            F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
-        )
-        self._extents.add(extents, batch)
+    def unread(self, records: DataFrame) -> DataFrame:
+        """The records from the saved positions on, by a filter that the scan can apply."""
+        read_before = [
+            (F.col("topic") == topic) & (F.col("partition_no") == partition) & (F.col("msg_offset") < start)
+            for (topic, partition), start in self.starts.items()
+        ]
+        return records.where(~any_of(read_before))
 
     def save_positions(self) -> None:
         """Append the new positions to `<output>/positions`, for a later run to start from.
@@ -89,6 +92,13 @@ class Backlog(View):
             )
         )
 
+    def _copy(self, rows: DataFrame, batch: str) -> None:
+        append_new_records(self.records, rows.withColumn("date", utc_date("ingest_ts")), RECORD_KEY, batch)
+
+    def _note_extents(self, rows: DataFrame, batch: str) -> None:
+        extremes = F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
+        self._extents.add(rows.groupBy(*PARTITION_KEY).agg(*extremes), batch)
+
     def _offsets(self) -> DataFrame:
         partitions = self._extents.read().join(self._saved, list(PARTITION_KEY), "left")
         return partitions.select(

@@ -6,12 +6,18 @@ import json
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from feedmill.session import partitions_fitted
+from feedmill.sinks.upserts import CHANGE, INSERT
+
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _WATCH_SECONDS = 1
 
@@ -26,6 +32,7 @@ class Job:
     """
 
     name: str
+    spark: SparkSession
     writer: DataStreamWriter
     create_outputs: Callable[[], None] | None = None
 
@@ -41,17 +48,31 @@ def batch_job(name: str, stream: DataFrame, process: Callable[[DataFrame, str],
     def create_outputs() -> None:
         process(stream.sparkSession.createDataFrame([], stream.schema).limit(0), "empty")
 
-    return Job(name, stream.writeStream.foreachBatch(handle), create_outputs)
+    return Job(name, stream.sparkSession, stream.writeStream.foreachBatch(handle), create_outputs)
 
 
 def parquet_job(name: str, stream: DataFrame, path: str) -> Job:
     """Append a stream to Parquet partitioned by date, with Spark's own exactly-once file sink."""
     writer = stream.writeStream.format("parquet").outputMode("append")
-    return Job(name, writer.partitionBy("date").option("path", path))
+    return Job(name, stream.sparkSession, writer.partitionBy("date").option("path", path))
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
+    """Run independent steps of a micro-batch at once. All have ended when this returns or raises."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
 
 
 class View(ABC):
-    """A stored result that a stream keeps up to date, one micro-batch at a time."""
+    """A stored result that a stream keeps up to date, one micro-batch at a time.
+
+    When it follows an event table, a view that `takes_corrections` gets every `CHANGE`. Any other gets
+    each id once, as it was when the view first met it.
+    """
+
+    takes_corrections = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The rows and columns that `process` needs.
@@ -70,6 +91,8 @@ class View(ABC):
 
     def job(self, name: str, stream: DataFrame) -> Job:
         """The streaming query that feeds this view."""
+        if CHANGE in stream.columns and not self.takes_corrections:
+            stream = stream.where(F.col(CHANGE) == INSERT).drop(CHANGE)
         return batch_job(name, self.prepare(stream), self.process)
 
 
@@ -86,11 +109,15 @@ class Runner:
     on_progress: ProgressHandler | None = None
 
     def run(self, *stages: Sequence[Job]) -> None:
-        """Run stages of jobs, later ones reading what earlier ones write. A failure stops all."""
+        """Run stages of jobs, later ones reading what earlier ones write. A failure stops all.
+
+        In any mode a stage has worked off its backlog before the next one starts.
+        """
         if self.interval_seconds is None:
             for stage in stages:
                 self._supervise(stage)
         else:
+            Runner(self.checkpoint, None, self.on_progress).run(*stages[:-1])
             self._supervise([job for stage in stages for job in stage])
 
     def _start(self, job: Job) -> StreamingQuery:
@@ -100,7 +127,8 @@ class Runner:
             writer = job.writer.trigger(processingTime=f"{self.interval_seconds} seconds")
         # Names must be unique within the session, which may run the same job for several outputs.
         writer = writer.queryName(f"{job.name}-{zlib.crc32(self.checkpoint.encode()):08x}")
-        return writer.option("checkpointLocation", f"{self.checkpoint}/{job.name}").start()
+        with partitions_fitted(job.spark):
+            return writer.option("checkpointLocation", f"{self.checkpoint}/{job.name}").start()
 
     def _supervise(self, jobs: Sequence[Job]) -> None:
         queries: dict[str, StreamingQuery] = {}

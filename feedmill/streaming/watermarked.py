@@ -2,22 +2,26 @@
 
 These trade completeness for plain, append-only Parquet. A window appears only after later events
 have moved the watermark past its end, so the newest one is always missing.
+
+All take their events from `ordering.in_arrival_order`. Its clock decides what is late, and is never
+behind Spark's watermark, so the size of the batches changes no count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import or_zero, present
-from feedmill.functions.times import HOUR, MINUTE, utc_date
+from feedmill.functions.times import HOUR, MINUTE, period_index, utc_date
 from feedmill.operators.metrics import EVENTS_BY_REPO_1H, WINDOW_COLUMNS, Metric, top_repos_per_hour
-from feedmill.sinks.files import Folder
+from feedmill.sinks.rewrites import add_rows
 from feedmill.sinks.table import Table
-from feedmill.sources.streams import stream_parquet
-from feedmill.streaming.runner import Job, Runner, View, parquet_job
+from feedmill.streaming.metrics import MetricFolder
+from feedmill.streaming.ordering import CLOCK
+from feedmill.streaming.runner import Job, View, parquet_job
 
 DELAY_SECONDS = 10 * MINUTE
 DEDUP_HORIZON_SECONDS = HOUR
@@ -25,9 +29,16 @@ DEDUP_HORIZON_SECONDS = HOUR
 _DEDUP_LOTS = 1024
 
 
+def is_late(window: int, delay: int = DELAY_SECONDS) -> Column:
+    """True for events that arrived when their window of so many seconds had ended `delay` seconds ago."""
+    closes = (period_index("event_ts", window) + 1) * window + delay
+    return F.coalesce(closes <= F.unix_seconds(CLOCK), F.lit(False))
+
+
 def closed_windows(events: DataFrame, metric: Metric, delay: int = DELAY_SECONDS) -> DataFrame:
     """A stream of the metric's counts, each emitted once, `delay` seconds after its window."""
-    return metric.total(_watermarked(metric.weigh(events), delay))
+    punctual = events.where(present("event_ts") & ~is_late(metric.seconds, delay))
+    return metric.total(metric.weigh(punctual).withWatermark("event_ts", f"{delay} seconds"))
 
 
 class ClosedWindowFolder:
@@ -50,6 +61,29 @@ class ClosedWindowFolder:
         return self._spark.read.schema(layout).parquet(self._output).select(*WINDOW_COLUMNS, key, measure)
 
 
+class AuditedWindows:
+    """A `ClosedWindowFolder` at `<output>/counts`, with the rows that it drops counted at `<output>/dropped`."""
+
+    def __init__(self, spark: SparkSession, output: str, metric: Metric, delay: int = DELAY_SECONDS) -> None:
+        def each_late_row(events: DataFrame) -> DataFrame:
+            return metric.weigh(events.where(is_late(metric.seconds, delay))).withColumn("weight", F.lit(1))
+
+        drops = replace(metric, measure="dropped_rows", weigh=each_late_row)
+        self._counts = ClosedWindowFolder(spark, f"{output}/counts", metric, delay)
+        self._dropped = MetricFolder(spark, f"{output}/dropped", drops)
+        self._metric = metric
+
+    def jobs(self, events: DataFrame) -> list[Job]:
+        """The streaming queries that feed the two folders."""
+        return [self._counts.job("counts", events), self._dropped.job("dropped", events)]
+
+    def read(self) -> DataFrame:
+        """Per window and key, what was appended and how many `dropped_rows` came after that."""
+        both = self._counts.read().unionByName(self._dropped.read(), allowMissingColumns=True)
+        totals = [or_zero(F.sum(name)).alias(name) for name in (self._metric.measure, "dropped_rows")]
+        return both.groupBy(*WINDOW_COLUMNS, self._metric.key).agg(*totals)
+
+
 class ClosedTopRepos(View):
     """The ten most active repositories of each closed hour.
 
@@ -71,7 +105,7 @@ class ClosedTopRepos(View):
             # Spark saves the aggregate's state only when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
         else:
-            self._table.append(top_repos_per_hour(rows), batch)
+            add_rows(self._table, top_repos_per_hour(rows).repartition("date"), batch)
 
     def read(self) -> DataFrame:
         """One row per closed hour and place."""
@@ -81,54 +115,17 @@ class ClosedTopRepos(View):
 def recently_distinct(events: DataFrame, horizon: int = DEDUP_HORIZON_SECONDS) -> DataFrame:
     """A stream without the copies of an id that arrive within `horizon` seconds of each other.
 
-    The watermark is on arrival time, so an event that is merely late is not lost. Spark sends all
-    copies of an id to one task, so they are first thinned out within lots.
+    The events' clock must be that of `ingest_ts`. The watermark follows it, and it never goes back,
+    so no row is ever too late and every id is passed on. Spark sends all copies of an id to one
+    task, so they are first thinned out within lots.
     """
     identified = events.where("id != ''").withColumn("date", utc_date("event_ts"))
     return (
-        identified.withWatermark("ingest_ts", f"{horizon} seconds")
+        identified.withColumn(CLOCK, F.greatest(CLOCK, "ingest_ts"))
+        .withWatermark(CLOCK, f"{horizon} seconds")
         .withColumn("_lot", F.spark_partition_id() % _DEDUP_LOTS)
         .dropDuplicatesWithinWatermark(["id", "_lot"])
         .drop("_lot")
         .dropDuplicatesWithinWatermark(["id"])
+        .drop(CLOCK)
     )
-
-
-def with_dropped_rows(emitted: DataFrame, events: DataFrame, metric: Metric, delay: int = DELAY_SECONDS) -> DataFrame:
-    """Set what `closed_windows` emitted against all events: `dropped_rows` came too late.
-
-    Spark's own counter of dropped rows counts partial aggregates, so it is only a lower bound.
-    """
-    watermark = events.agg(F.unix_millis(F.max("event_ts")) - delay * 1000).scalar()
-    arrived = metric.count(events).where(F.unix_millis("window_end") <= watermark)
-    both = arrived.withColumnRenamed(metric.measure, "arrived").unionByName(emitted, allowMissingColumns=True)
-    counted = or_zero(F.sum(metric.measure))
-    return both.groupBy(*WINDOW_COLUMNS, metric.key).agg(
-        counted.alias(metric.measure), (F.sum("arrived") - counted).alias("dropped_rows")
-    )
-
-
-def replay(
-    rows: DataFrame,
-    landing: str,
-    runner: Runner,
-    jobs_for: Callable[[DataFrame], Sequence[Job]],
-    steps: int,
-) -> None:
-    """Feed stored rows to streaming jobs in their order of arrival, as equal spans of `ingest_ts`.
-
-    Watermarks move only between batches, so more steps come closer to how the live stream behaved.
-    """
-    spark, arrival = rows.sparkSession, F.unix_micros("ingest_ts")
-    first, last = rows.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first()
-    cuts = [first + (last + 1 - first) * step // steps for step in range(steps + 1)]
-    Folder(spark, landing).make()
-    jobs = jobs_for(stream_parquet(spark, landing, rows.schema.toDDL()))
-    for start, end in zip(cuts, cuts[1:]):
-        span = [F.timestamp_micros(F.lit(micros)) for micros in (start, end - 1)]
-        rows.where(F.col("ingest_ts").between(*span)).write.mode("append").parquet(landing)
-        runner.run(jobs)
-
-
-def _watermarked(events: DataFrame, delay: int) -> DataFrame:
-    return events.where(present("event_ts")).withWatermark("event_ts", f"{delay} seconds")

@@ -10,10 +10,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.dataset as ds
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.schemas import TABLES
-from feedmill.sources.tables import table_path
+from feedmill.sources.tables import read_parquet, table_path
 
 # Text columns whose spelling is free, compared by their JSON content.
 JSON_COLUMNS = {"msg_value"}
@@ -37,6 +38,16 @@ def rows_of(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(tuple(_plain(row[name]) for name in names) for row in table.to_pylist())
 
 
+def rows_for_any_reader(spark: SparkSession, folder: object, *columns: str) -> list[tuple]:
+    """`rows_of` a folder, after checking that Spark and Arrow by themselves find the same columns and rows."""
+    path = str(folder)
+    ours, plain, arrow = read_parquet(spark, path), spark.read.parquet(path), ds.dataset(path, partitioning="hive")
+    assert sorted(ours.columns) == sorted(plain.columns) == sorted(arrow.schema.names)
+    rows = rows_of(ours, *columns)
+    assert rows == rows_of(plain, *columns) == rows_of(arrow.to_table(), *columns)
+    return rows
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows in a fixed order that tolerates nulls and float noise."""
 

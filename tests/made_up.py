@@ -165,6 +165,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "repo_snapshots": [draw.snapshot(number) for number in range(30)],
         "watchlists": draw.with_repeats([draw.watch() for _ in range(50)]),
     }
+    tables["topic_records"] += draw.with_repeats([draw.item_step(offset) for offset in range(150)])
     return {name: draw.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -249,6 +250,23 @@ class _Awkward(random.Random):
         }
         return {name: self.maybe(value, 0.98) for name, value in fields.items() if self.random() < 0.97}
 
+    def item_step(self, offset: int) -> dict:
+        """A record about an issue or pull request of a repository that is renamed back and forth."""
+        content = document(
+            f"step{offset}",
+            type=self.choice(["IssuesEvent", "IssueCommentEvent", "PullRequestEvent", "PullRequestReviewEvent"]),
+            created_at=f"{at(self.choice(self.EDGES), days=self.randrange(2)).isoformat()}Z",
+            actor={"display_login": self.maybe(self.choice(["ann", "bob", ""]), 0.8)},
+            repo={"id": self.some([1, "1", 2, 3, 4, "", " 1"]), "name": self.some(["acme/api"] * 5 + ["acme/web", ""])},
+            payload={
+                "number": self.some([1, 1, "01", 2, 2, "x", -1, "9" * 19]),
+                "action": self.some(["opened", "closed", "Opened"]),
+                "body": "long " * self.choice([0] * 20 + [4_000]),
+            },
+        )
+        topic = self.choice(["code_events.IssuesEvent"] * 9 + ["code_events.Issües"])
+        return record(offset, content, topic=topic, ingest_ts=self.moment(), headers=self.headers())
+
     def avro_frame(self) -> bytes:
         schema_id = self.choice(list(SCHEMAS))
         while True:

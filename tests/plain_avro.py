@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import struct
 
 _BITS = {"int": 32, "long": 64}
+_REALS = {"float": "<f", "double": "<d"}
 
 
 def encode(schema, value) -> bytes:
@@ -12,7 +14,16 @@ def encode(schema, value) -> bytes:
     if isinstance(schema, list):
         branch = next(n for n, choice in enumerate(schema) if (choice == "null") == (value is None))
         return _varint(branch) + (b"" if value is None else encode(schema[branch], value))
-    if isinstance(schema, dict) and isinstance(value, dict):
+    if "symbols" in schema:
+        return _varint(schema["symbols"].index(value))
+    if "items" in schema and isinstance(value, list):
+        block = _varint(len(value)) + b"".join(encode(schema["items"], item) for item in value)
+        return block + b"\x00" if value else block
+    if schema == "bytes" and isinstance(value, bytes):
+        return _varint(len(value)) + value
+    if schema in list(_REALS) and type(value) in (int, float):
+        return struct.pack(_REALS[schema], value)
+    if "fields" in schema and isinstance(value, dict):
         if any(f["name"] not in value and "default" not in f for f in schema["fields"]):
             raise ValueError("a field without default is absent")
         return b"".join(encode(f["type"], value.get(f["name"], f.get("default"))) for f in schema["fields"])

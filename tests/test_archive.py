@@ -10,7 +10,7 @@ from feedmill.sinks import table as table_module
 from feedmill.sinks.parquet import write_parquet
 from feedmill.sinks.table import Table
 from feedmill.sources.tables import read_table
-from tests.comparison import rows_of
+from tests.comparison import rows_for_any_reader, rows_of
 from tests.made_up import at, commit, document, event, frame_of, record
 
 QUIET_DAY = at(days=-3)
@@ -37,6 +37,7 @@ def test_merging_moves_a_corrected_event_to_its_new_date(spark, tmp_path):
             ("quiet", "acme/api", QUIET_DAY.date()),
             ("tie", "old", at().date()),
         ]
+        assert len(rows_for_any_reader(spark, table.path, "id", "repo_name")) == 4
         assert rows_of(rejects.read(), "reason") == [("missing_id",)]
     assert quiet_files(table) == untouched
 
@@ -49,16 +50,17 @@ def test_backfilling_twice_counts_late_events_once(spark, tmp_path):
     untouched = quiet_files(counts)
     for _ in range(2):
         archive.backfill(counts, events)
-        assert rows_of(counts.read(), "window_start", "events_count", "late_count") == [(QUIET_DAY, 1, 0), (at(), 3, 2)]
+        found = rows_for_any_reader(spark, tmp_path, "window_start", "events_count", "late_count")
+        assert found == [(QUIET_DAY, 1, 0), (at(), 3, 2)]
     assert quiet_files(counts) == untouched
 
 
 def test_compacting_a_table_in_place_keeps_every_row(spark, awkward_dir, tmp_path):
     events, table = read_table(spark, awkward_dir, "repo_events"), Table(spark, str(tmp_path))
-    archive.compact(archive.with_event_date(events), table)
+    archive.write_checked(table, archive.with_event_date(events))
     table.append(table.read())
-    archive.compact(table.read(), table)
-    assert rows_of(table.read(), *EVENT_COLUMNS) == rows_of(events.union(events))
+    archive.compact(table)
+    assert rows_for_any_reader(spark, tmp_path, *EVENT_COLUMNS) == rows_of(events.union(events))
     assert len(table.read().inputFiles()) == len(table.partitions)
 
 
@@ -76,5 +78,5 @@ def test_a_compaction_that_changes_rows_is_not_published(spark, tmp_path, monkey
     before = table.read().inputFiles()
     monkeypatch.setattr(table_module, "write_parquet", lambda rows, *where: write_parquet(damage(rows), *where))
     with pytest.raises(archive.RowsChanged):
-        archive.compact(table.read(), table)
+        archive.compact(table)
     assert table.read().inputFiles() == before

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.functions.avro_codec import MISMATCH, UnsupportedSchema, parse_schema, reader, writer
+from feedmill.functions.avro_schema import UnsupportedSchema, parse_schema, spark_type
 from feedmill.jobs.publishing import publish_pushes, upgrade
+from feedmill.operators.avro_values import decode_values, encode_elements, encode_rows
+from feedmill.operators.events import parse_records
 from feedmill.plans import avro, feed, ingest
 from feedmill.sinks.table import Table
 from feedmill.sinks.topics import TopicFolder
-from feedmill.sources.registry import Registry, bundled_push_schema, register
+from feedmill.sources.registry import Entry, Registry, bundled_push_schema, bundled_schema, register
 from feedmill.sources.tables import read_table
+from feedmill.streaming.ingest import FramedAvroLog, MixedFormatLog
 from tests import plain_avro
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import (
@@ -130,7 +134,8 @@ def test_upgrading_twice_changes_no_byte(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "avro_records")
     once, twice = TopicFolder(spark, f"{tmp_path}/once"), TopicFolder(spark, f"{tmp_path}/twice")
     rejects = Table(spark, f"{tmp_path}/rejects")
-    upgrade(records, registry, once, rejects)
+    for _ in range(2):
+        upgrade(records, registry, once, rejects)
     upgrade(once.read().select(*records.columns), registry, twice, rejects)
     assert rows_of(twice.read(), *records.columns) == rows_of(once.read(), *records.columns)
     assert once.read().count() + rejects.read().count() == records.distinct().count()
@@ -260,17 +265,79 @@ def test_schema_files_are_found_by_event_type(spark, tmp_path):
     assert not Registry.from_folder(spark, str(tmp_path / "missing")).entries
 
 
-@pytest.mark.parametrize("kind", ["double", ["int", "string"], {"type": "map", "values": "int"}, ["null", "Loop"]])
+@pytest.mark.parametrize("kind", ["null", ["int", "string"], {"type": "map", "values": "int"}, ["null", "Loop"]])
 def test_unsupported_schemas_are_refused(kind):
     with pytest.raises(UnsupportedSchema):
         parse_schema(json.dumps(record_schema("Loop", value=kind)))
 
 
-def test_arrays_follow_the_examples_of_the_specification():
-    schema = parse_schema(json.dumps(record_schema("Holder", sizes={"type": "array", "items": {"type": "long"}})))
-    assert writer(schema)({"sizes": [3, 27]}) == bytes.fromhex("04063600")
-    assert writer(schema)({"sizes": []}) == b"\x00"
-    one_block, sized_blocks = bytes.fromhex("04063600"), bytes.fromhex("010206023600")
-    assert reader(schema)(one_block, 0)[0] == reader(schema)(sized_blocks, 0)[0] == {"sizes": [3, 27]}
-    with pytest.raises(MISMATCH):
-        reader(schema)(bytes.fromhex("feffffff0f06"), 0)
+def decoded(spark, schema: dict, bodies: list[bytes]) -> list[dict | None]:
+    records = frame_of(spark, "avro_records", [record(*numbered) for numbered in enumerate(bodies)]).coalesce(1)
+    return decode_values(records, json.dumps(schema)).toArrow().sort_by("msg_offset")["content"].to_pylist()
+
+
+def test_arrays_follow_the_examples_of_the_specification(spark):
+    schema = record_schema("Holder", sizes={"type": "array", "items": {"type": "long"}})
+    holders = spark.sql("SELECT explode(array(array(3L, 27L), array())) AS sizes")
+    assert rows_of(encode_rows(holders, F.struct("sizes"), json.dumps(schema)), "body") == [(b"\0",), (b"\4\6\x36\0",)]
+    bodies = list(map(bytes.fromhex, ["04063600", "010206023600", "00", "feffffff0f06", "040636"]))
+    assert decoded(spark, schema, bodies) == [{"sizes": [3, 27]}] * 2 + [{"sizes": []}, None, None]
+
+
+def test_every_supported_type_is_written_from_columns_and_json_and_read_back(spark):
+    part = record_schema("Part", label=["string", "null"], marks={"type": "array", "items": "boolean"})
+    schema = record_schema(
+        "All",
+        mood={"type": "enum", "name": "Mood", "symbols": ["calm", "cross"]},
+        raw=("bytes", "\xff"),
+        ratio="float",
+        exact=(["double", "null"], 1.5),
+        parts=({"type": "array", "items": ["null", part]}, []),
+    )
+    parts = [{"label": "é", "marks": [True, False]}, None, {"label": None, "marks": []}]
+    values = [
+        {"mood": "cross", "raw": b"\0\xfe", "ratio": -0.25, "exact": 1e-300, "parts": parts},
+        {"mood": "calm", "raw": b"", "ratio": 3.0, "exact": None, "parts": parts[::-1] * 50},
+        {"mood": "calm", "raw": b"\xff", "ratio": 0.0, "exact": 1.5, "parts": []},
+    ]
+    bodies, text = [plain_avro.encode(schema, value) for value in values], json.dumps(schema)
+    assert decoded(spark, schema, [*bodies, b"\4" + bodies[0][1:]]) == [*values, None]
+    assert not any(decoded(spark, schema, [bodies[0][:cut] for cut in range(len(bodies[0]))]))
+
+    unfit = values[0] | {"mood": "glad"}
+    typed = spark.createDataFrame(list(enumerate([*values, unfit])), f"n int, value {spark_type(parse_schema(text))}")
+    assert rows_of(encode_rows(typed, F.col("value"), text), "n", "body") == list(enumerate([*bodies, None]))
+    documents = [*values[:2], {"mood": "calm", "ratio": 0}, unfit, values[0] | {"parts": [1]}, {"ratio": "1"}]
+    elements = [(n, "All", json.dumps(item, default=lambda raw: raw.decode("latin-1"))) for n, item in enumerate(documents)]
+    elements = spark.createDataFrame(elements, "n int, type string, element string")
+    encoded = encode_elements(elements, Registry([Entry(1, "All", 1, text)]))
+    assert rows_of(encoded, "n", "value") == list(enumerate([*bodies, None, None, None]))
+
+
+def test_audit_records_come_back_as_they_were_written(spark, data_dir):
+    schema, expected = json.loads(bundled_schema("RecordAudit")), []
+    checked = parse_records(read_table(spark, data_dir, "topic_records").distinct())
+    names = ("topic", "partition_no", "msg_offset", "reason", "msg_value", "ingest_ts", "event_ts")
+    for *key, reason, value, arrival, moment in rows_of(checked, *names):
+        received = (arrival - datetime(1970, 1, 1)).total_seconds()
+        delay = None if reason else struct.unpack("f", struct.pack("f", (arrival - moment).total_seconds()))[0]
+        audit = {"verdict": reason or "valid", "original": value, "received_seconds": received, "delay_seconds": delay}
+        original = None if value is None else value.hex().upper()
+        body = plain_avro.encode(schema, audit).hex().upper()
+        expected.append((*key, body, audit["verdict"], original, received, delay))
+    assert rows_of(avro.avro_typed_round_trip(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize("log_type", [FramedAvroLog, MixedFormatLog])
+def test_records_wait_for_their_schema_and_an_unusable_one_fails_only_its_own(spark, tmp_path, log_type):
+    schema, unusable = SCHEMAS[1][2], record_schema("Push", tags={"type": "map", "values": "int"})
+    entries = [Entry(1, "PushEvent", 1, json.dumps(schema)), Entry(3, "PushEvent", 3, json.dumps(unusable))]
+    body = plain_avro.encode(schema, document(payload={"size": 1}))
+    frames = [plain_avro.frame(*parts) for parts in [(1, body), (2, body), (2, body[:-1]), (3, body), (4, body)]]
+    log = log_type(spark, str(tmp_path), lambda: Registry(entries))
+    log.process(log.prepare(frame_of(spark, "avro_records", [record(*item) for item in enumerate(frames)])), "first")
+    entries.append(Entry(2, "PushEvent", 2, json.dumps(schema)))
+    log.process(log.prepare(frame_of(spark, "avro_records", [record(1, frames[1]), record(5, frames[1])])), "second")
+    assert rows_of(log.events.read(), "msg_offset", "id", "recovered") == [(0, "1", False), (1, "1", True), (5, "1", False)]
+    failures = [(2, "bad_body"), (3, "unusable_schema"), (4, "unknown_schema")]
+    assert rows_of(log.dead_letters.read(), "msg_offset", "reason") == failures

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedmill.plans.catalog import all_queries, expected_sql
 from feedmill.plans.workspace import Workspace
-from feedmill.sinks import totals
+from feedmill.sinks import rewrites
 from feedmill.sinks.files import Folder
 from feedmill.sources.streams import MAX_FILES_SETTING
 from tests.comparison import assert_same_table, run_sql
@@ -35,25 +35,43 @@ EXACT_STREAMS = [
     "stream_mass_fork_alerts",
     "stream_credential_alerts",
     "stream_watchlist_activity",
+    "stream_issue_lifecycle",
+    "stream_repo_name_history",
+    "metrics_follow_corrections",
+    "divert_unsendable_records",
+    "consume_closed_metrics",
+    "stream_closed_top_repos_1h",
+    "stream_late_drops",
 ]
 CRASH = "simulated crash"
-# A job's writes are numbered from 1. It crashes just before one becomes visible and just after others.
-CRASH_BEFORE, CRASH_AFTER = (2,), (4, 5)
+# A job's writes are numbered from 1. It crashes just before one is decided, just after others, and
+# in the middle of its first swap that takes a file out.
+CRASH_BEFORE, CRASH_AFTER = (2,), (1, 4, 5)
 
 
 def make_jobs_crash(patch: pytest.MonkeyPatch) -> None:
     """Have every job crash at some of its writes, and start it again until it finishes."""
-    writes = Counter()
-    publish, run = Folder.publish, Workspace.run
+    writes, interrupted = Counter(), set()
+    publish, remove, run = Folder.publish, Folder.remove, Workspace.run
+
+    def job_of(folder: Folder) -> str | None:
+        return next((root for root in list(writes) if folder.path.startswith(root)), None)
 
     def unreliable_publish(folder, draft, name):
-        root = next(root for root in list(writes) if folder.path.startswith(root))
-        number = writes[root] = writes[root] + 1
+        root, number = job_of(folder), 0
+        if root and name.startswith("_swapping"):
+            number = writes[root] = writes[root] + 1
         if number not in CRASH_BEFORE:
             publish(folder, draft, name)
         if number in CRASH_BEFORE + CRASH_AFTER:
             raise RuntimeError(CRASH)
 
+    def unreliable_remove(folder, name):
+        remove(folder, name)
+        if (root := job_of(folder)) and root not in interrupted:
+            interrupted.add(root)
+            raise RuntimeError(CRASH)
+
     def run_until_done(workspace, *stages):
         writes[workspace.root], crashed = 0, False
         while True:
@@ -65,17 +83,19 @@ def make_jobs_crash(patch: pytest.MonkeyPatch) -> None:
                     raise
                 crashed = True
         assert crashed
+        del writes[workspace.root]
 
     patch.setattr(Folder, "publish", unreliable_publish)
+    patch.setattr(Folder, "remove", unreliable_remove)
     patch.setattr(Workspace, "run", run_until_done)
 
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir, run_selected):
-    """The results with one file per batch, early combining of totals, and crashes."""
+    """The results with one file per batch, early merging of small files, and crashes."""
     spark.conf.set(MAX_FILES_SETTING, 1)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(totals, "COMBINE_AT", 2)
+        patch.setattr(rewrites, "MERGE_AT", 3)
         make_jobs_crash(patch)
         finished = run_selected(lambda name: QUERIES[name](spark, awkward_dir).toArrow())
     spark.conf.unset(MAX_FILES_SETTING)

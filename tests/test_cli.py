@@ -12,7 +12,7 @@ from feedmill.plans.catalog import all_queries
 from feedmill.sources.registry import bundled_push_schema
 from feedmill.sources.tables import read_parquet
 from tests import plain_avro
-from tests.comparison import rows_of
+from tests.comparison import rows_for_any_reader, rows_of
 from tests.made_up import SCHEMAS, at, commit, document, event, land, record, schema_rows, write_tables
 
 ONCE_FROM_EARLIEST = "--start earliest --once"
@@ -91,6 +91,8 @@ def test_raw_answers_are_published_consumed_and_ranked(run, stored, tmp_path):
         ("ingest-mixed --registry ~/schemas", "out/events", "id", ["1", "1", "2", "framed"]),
         ("consume-avro --registry ~/schemas", "out/events", "id", ["framed"]),
         ("trace", "out", "event_id", ["1", "1", "2"]),
+        ("track-issues", "out/items", "repo_name", []),
+        ("track-renames", "out/periods", "repo_name", []),
         ("throughput", "out/readings", "events_processed", [4]),
     ],
 )
@@ -103,6 +105,8 @@ def test_other_consumers(run, stored, command, path, column, expected):
     "command, topics",
     [
         ("republish --parquet ~/events", [".PushEvent"] * 2),
+        (f"relay --source ~/log --refused ~/refused --checkpoint ~/c {ONCE_FROM_EARLIEST}", [".PushEvent"] * 4),
+        ("publish-audit --source ~/log", ["_audit"] * 4),
         ("forward --source ~/log", [".PushEvent"] * 4),
         ("quarantine --source ~/log --rejects ~/rejects", ["_dlq"]),
         ("replay-dead-letters --source ~/log --rejects ~/rejects", [".PushEvent"]),
@@ -141,12 +145,12 @@ def test_resuming_from_saved_positions(run, stored, tmp_path):
     assert stored("out/positions", "next_offset") == [(4,)]
 
 
-def test_upkeep_of_an_archive(run, stored):
+def test_upkeep_of_an_archive(spark, run, stored, tmp_path):
     run("merge --table ~/archive --parquet ~/events --source ~/log --rejects ~/rejects")
+    small_files = sorted(file.name for file in tmp_path.glob("archive/date=*/*.parquet"))
     run("compact --table ~/archive")
-    assert len(run("superseded --table ~/archive").splitlines()) == 2
-    run("export --table ~/archive --output ~/plain")
-    assert stored("plain", "id") == [("1",), ("2",), ("9",)]
+    assert [Path(line).name for line in run("superseded --table ~/archive").splitlines()] == small_files
+    assert rows_for_any_reader(spark, tmp_path / "archive", "id") == [("1",), ("2",), ("9",)]
     run("backfill --table ~/counts --parquet ~/archive")
     assert stored("counts", "events_count", "late_count") == [(3, 1)]
 
@@ -156,8 +160,29 @@ def test_any_table_can_be_compacted_but_not_replaced_by_other_events(run, stored
     with pytest.raises(SystemExit):
         run("compact --parquet ~/events --table ~/archive")
     run("republish --parquet ~/archive --output ~/topics")
-    run("compact --table ~/topics")
-    assert stored("topics", "id") == [("1",), ("9",)]
+    for _ in range(2):
+        run(f"trace --source ~/topics --output ~/spans --checkpoint ~/c {ONCE_FROM_EARLIEST}")
+        run("compact --table ~/topics")
+    assert stored("topics", "id") == stored("spans", "event_id") == [("1",), ("9",)]
+    run("maintain types_24h --events ~/archive --output ~/types --checkpoint ~/c --once")
+    assert stored("types", "count") == [(2,)]
+
+
+def test_old_and_new_followers_agree_with_a_corrected_and_compacted_table(spark, run, stored, tmp_path):
+    def follow(name: str) -> list[tuple]:
+        run(f"maintain types_24h --events ~/lake/events --output ~/{name} --checkpoint ~/c/{name} --once")
+        return rows_for_any_reader(spark, tmp_path / name, "type", "count")
+
+    ingest = f"ingest --source ~/log --output ~/lake --checkpoint ~/c {ONCE_FROM_EARLIEST}"
+    run(ingest)
+    assert follow("old") == [("PushEvent", 1), ("WatchEvent", 1)]
+    earlier_copy = record(7, document("2", type="ForkEvent"), ingest_ts=at(-1))
+    land(tmp_path / "log", "topic_records", [earlier_copy, record(8, document("3", created_at="2025-03-06T09:00:00Z"))])
+    run(ingest)
+    run("compact --table ~/lake/events")
+    assert follow("old") == follow("new") == [("ForkEvent", 1), ("PushEvent", 2)]
+    run("maintain closed_top_repos_1h --events ~/lake/events --output ~/closed --checkpoint ~/c --once")
+    assert stored("closed", "window_start", "events_count") == [(at(), 2)]
 
 
 def test_the_delivery_check_exits_with_two_on_a_gap_or_a_timeout(run, tmp_path):

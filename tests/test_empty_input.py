@@ -9,7 +9,7 @@ from tests.made_up import write_tables
 
 QUERIES = all_queries()
 # Queries that describe their input even when it is empty.
-FIXED_ROWS = {"event_profile": 9, "analytics_report": 11, "lexicon_agreement": 9, "stream_progress_log": 6}
+FIXED_ROWS = {"event_profile": 9, "analytics_report": 11, "lexicon_agreement": 9}
 
 
 @pytest.fixture(scope="module")

@@ -37,6 +37,11 @@ def test_the_first_failed_check_is_the_reason(spark):
         (document(actor=""), "bad_json"),
         (document(payload={"commits": {}}), "bad_json"),
         (document(payload={"commits": [{"author": "Ann"}]}), "bad_json"),
+        (b'{"repo": "x", "payload": {"commits": 5, "a": {"b": ["}"]}}, "payload": null, ' + whole[1:], None),
+        (b'{"payload": {"commits": [{"author": 1, "author": {}}]}, ' + whole[1:], None),
+        (b'{"actor": "x", "org": {"actor": {}}, ' + whole[1:], "bad_json"),
+        (whole[:-1] + b', "repo": "x"}', "bad_json"),
+        (b'{1.5: 1, ' + whole[1:], "bad_json"),
         ({"original": document(), "reason": "timeout", "ts": 1}, "missing_id"),
         (document("", created_at="never"), "missing_id"),
         (document(created_at=None), "bad_time"),
@@ -49,6 +54,10 @@ def test_times_must_be_real_instants_with_a_zone(spark):
     cases = {
         "2024-01-01T00:00:00.5+02:00": datetime(2023, 12, 31, 22, 0, 0, 500_000),
         "2024-02-29T23:59:59.9999999Z": datetime(2024, 2, 29, 23, 59, 59, 999_999),
+        "2024-01-01T00:00:00.5+19:00": datetime(2023, 12, 31, 5, 0, 0, 500_000),
+        "2024-01-01T00:00:00-23:59": datetime(2024, 1, 1, 23, 59),
+        "2024-01-01T00:00:00+24:00": None,
+        "2025-02-29T00:00:00+19:00": None,
         "2025-02-29T00:00:00Z": None,
         "2025-03-01T24:00:00Z": None,
         "2025-03-01T10:00:00": None,
@@ -61,6 +70,8 @@ def test_times_must_be_real_instants_with_a_zone(spark):
 
 def test_numbers_read_as_their_digits_and_the_last_repeated_field_counts(spark):
     assert parsed(spark, [document(10**30), b'{"id": "first", "id": "last"}'], "id") == [str(10**30), "last"]
+    numbers = ["1.50", "1.5", "1e3", "-0", "-0.0", "1e400"]
+    assert parsed(spark, [f'{{"type": "2.50,", "n": 10, "id": {text} }}'.encode() for text in numbers], "id") == numbers
 
 
 def test_events_of_any_year_can_be_stored(spark, tmp_path):

@@ -93,7 +93,7 @@ def test_a_second_run_from_the_new_positions_reads_nothing(spark, awkward_dir, t
     saved, counts = read_table(spark, awkward_dir, "consumer_offsets"), []
     for run in ("first", "second"):
         backlog = Backlog(spark, f"{tmp_path}/{run}", saved, "ingest")
-        Runner(f"{tmp_path}/checkpoint").run([backlog.job(run, stream_table(spark, awkward_dir, "topic_records"))])
+        Runner(f"{tmp_path}/{run}/checkpoint").run(backlog.jobs(stream_table(spark, awkward_dir, "topic_records")))
         backlog.save_positions()
         saved = saved.unionByName(backlog.positions.read())
         counts.append(backlog.records.read().count())
@@ -105,7 +105,8 @@ def test_quarantined_bytes_can_be_recovered_from_their_dead_letters(spark, tmp_p
     values = [None, b"", b'{"cut": "\n', b"\x00\xff\xfe", "grüße".encode()]
     records = frame_of(spark, "topic_records", [record(*numbered) for numbered in enumerate(values)] * 2)
     sink = TopicFolder(spark, f"{tmp_path}/topics")
-    quarantine(records, Table(spark, f"{tmp_path}/rejects"), sink)
+    for seen in (2, 5, 5):
+        quarantine(records.where(f"msg_offset < {seen}"), Table(spark, f"{tmp_path}/rejects"), sink)
 
     def recovered(letter: dict) -> bytes | None:
         if "original_hex" in letter:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from feedmill.functions.topics import DEFAULT_TOPICS
-from feedmill.sinks.topics import open_topics
+from feedmill.operators.records import record_bytes
+from feedmill.sinks.table import Table
+from feedmill.sinks.topics import GuardedTopics, TopicFolder, open_topics
 from feedmill.sources import kafka
 from tests.comparison import rows_of
 from tests.made_up import frame_of, record
@@ -22,6 +26,24 @@ def test_topics_are_read_with_headers_and_a_bounded_intake():
     assert (options["includeHeaders"], options["maxOffsetsPerTrigger"]) == ("true", "100")
 
 
+def test_saved_positions_become_starting_offsets():
+    starts = kafka.starting_offsets([("a", 0), ("a", 1), ("b", 0)], {("a", 1): 7, ("gone", 0): 3})
+    assert json.loads(starts) == {"a": {"0": -2, "1": 7}, "b": {"0": -2}}
+
+
+def test_an_oversized_record_is_kept_whole_and_its_dead_letter_points_there(spark, tmp_path):
+    values = [b"x" * 291, b"\xff" * 292]
+    records = frame_of(spark, "topic_records", [record(*numbered) for numbered in enumerate(values)])
+    folder, refused = TopicFolder(spark, f"{tmp_path}/topics"), Table(spark, f"{tmp_path}/refused")
+    GuardedTopics(folder, refused, max_bytes=300).publish(records)
+    sent = dict(rows_of(folder.read().where(record_bytes() <= 300), "topic", "msg_value"))
+    letter = json.loads(sent.pop("code_events_dlq"))
+    assert sent == {"code_events.PushEvent": values[0]} and letter["reason"] == "kafka_produce_failed"
+    assert rows_of(refused.read(), "pointer", "outcome", "msg_value") == [(letter["pointer"], "too_large", values[1])]
+    with pytest.raises(ValueError):
+        GuardedTopics(folder, refused, max_bytes=10)
+
+
 def test_the_connectors_columns_become_ours(spark):
     records = frame_of(spark, "topic_records", [record(1, b"value")])
     theirs = records.toDF("topic", "partition", "offset", "timestamp", "key", "value", "headers")

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import json
 import re
+from decimal import Decimal
 
 import pytest
 
 from feedmill import schemas
+from feedmill.plans.feed import publish_feed
+from feedmill.plans.workspace import delivered
 from feedmill.sinks.topics import TopicFolder
 from feedmill.sources.registry import Entry, Registry
-from feedmill.sources.streams import stream_parquet
+from feedmill.sources.streams import WHOLE_BACKLOG, Intake, stream_parquet, stream_table
 from feedmill.streaming.producer import FeedPublisher
 from feedmill.streaming.runner import Runner
 from tests import plain_avro
-from tests.made_up import SCHEMAS, at, document, land, poll
+from tests.comparison import rows_of
+from tests.made_up import SCHEMAS, at, document, land, poll, read_rows, write_tables
 
 DEAD_LETTERS = "code_events_dlq"
 
@@ -27,7 +31,7 @@ def publish(spark, tmp_path):
         landed = stream_parquet(spark, land(tmp_path / "polls", "feed_polls", list(polls)), schemas.POLLS)
         sink = TopicFolder(spark, f"{tmp_path}/topics")
         publisher = FeedPublisher(spark, sink, f"{tmp_path}/state", registry=registry)
-        Runner(f"{tmp_path}/checkpoint").run(*publisher.stages(landed, look_ahead=False))
+        Runner(f"{tmp_path}/checkpoint").run(*publisher.stages(landed))
         return sink.read().toArrow().to_pylist()
 
     return run
@@ -58,6 +62,41 @@ def test_a_stale_page_lowers_the_mark(publish):
     assert sent(records) == [(1, 7), (3, 7)]
 
 
+def test_a_live_producer_takes_a_shuffled_backlog_in_time_order(spark, sample_dir, tmp_path, configure):
+    class CaughtUp(Exception):
+        """Ends the run, which would go on for ever."""
+
+    polls, sizes = read_rows(sample_dir, "feed_polls"), []
+    configure({"spark.sql.files.maxRecordsPerFile": len(polls) // 3})
+
+    def watch(reports: list[dict]) -> None:
+        sizes.extend(report["numInputRows"] for report in reports if report["name"] == "publish_feed")
+        if sum(sizes) >= sum(row["http_status"] == 200 for row in polls):
+            raise CaughtUp
+
+    sink = TopicFolder(spark, f"{tmp_path}/topics")
+    backlog = stream_table(spark, write_tables(tmp_path / "data", 4, feed_polls=polls), "feed_polls", WHOLE_BACKLOG)
+    stages = FeedPublisher(spark, sink, f"{tmp_path}/state").stages(backlog, Intake(max_files=1))
+    with pytest.raises(CaughtUp):
+        Runner(f"{tmp_path}/checkpoint", interval_seconds=0.1, on_progress=watch).run(*stages)
+    assert len(sizes) >= 3 and max(sizes) <= len(polls) // 3
+    assert rows_of(delivered(sink), "poll_id", "pos") == rows_of(publish_feed(spark, sample_dir), "poll_id", "pos")
+
+
+def test_numbers_are_sent_as_they_were_written(publish):
+    element = r'{"id": "1", "a": [0.12345678901234567890123, 1e400, -0, 1.50], "b": "2.50, \"3.50]", "c": 1E+2}'
+    values = [row["msg_value"] for row in publish(poll(1, [], body=f"[{element}, 1.50]"))]
+    as_written = [json.loads(value, parse_float=Decimal) for value in sorted(values)]
+    assert repr(as_written[0]) == repr(json.loads(element, parse_float=Decimal))
+    assert repr(as_written[1]["original"]) == "Decimal('1.50')"
+
+
+def test_a_body_with_anything_after_its_array_is_no_good_poll(publish):
+    endings = [" <html>", "]", ",[]", "[]", " \n"]
+    polls = [poll(n, [], body=json.dumps(page(n)) + ending) for n, ending in enumerate(endings)]
+    assert sent(publish(*polls)) == [(4, 4)]
+
+
 def test_a_poll_is_sent_oldest_first_as_one_trace(publish):
     records = publish(poll(1, page("3", "2", "1")))
     assert [row["id"] for row in records] == ["1", "2", "3"]

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pathlib import Path
 
 from feedmill.scratch import materialize
-from feedmill.session import fit_partitions_to_machine
+from feedmill.session import partitions_fitted
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def test_shuffle_partitions_follow_the_cores_only_if_unset(spark, configure):
+def test_shuffle_partitions_follow_the_cores_only_if_unset_and_only_for_a_moment(spark, configure):
     configure({PARTITIONS: 200})
-    fit_partitions_to_machine(spark)
-    assert spark.conf.get(PARTITIONS) == "200"
+    with partitions_fitted(spark):
+        assert spark.conf.get(PARTITIONS) == "200"
     spark.conf.unset(PARTITIONS)
-    fit_partitions_to_machine(spark)
-    assert spark.conf.get(PARTITIONS) == str(spark.sparkContext.defaultParallelism)
+    with partitions_fitted(spark):
+        assert spark.conf.get(PARTITIONS) == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(PARTITIONS, None) is None
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

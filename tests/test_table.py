@@ -1,17 +1,21 @@
-"""Tables take batches whole and once, and running totals keep their number of files small."""
+"""Tables take batches whole and once, and are plain Parquet with their current rows for any reader."""
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from feedmill.sinks import totals as totals_module
+from feedmill.jobs.archive import compact
+from feedmill.sinks import rewrites
+from feedmill.sinks import table as table_module
 from feedmill.sinks.files import Folder
-from feedmill.sinks.table import ConcurrentWrite, Table
+from feedmill.sinks.table import REPLACED, ConcurrentWrite, Table
 from feedmill.sinks.totals import RunningTotals
-from feedmill.sources.streams import stream_added_rows
 from feedmill.sources.tables import literal_rows, read_parquet
-from feedmill.streaming.runner import Runner, batch_job
-from tests.comparison import rows_of
+from tests.comparison import rows_for_any_reader, rows_of
 
 MONDAY, TUESDAY = "2025-03-03", "2025-03-04"
 
@@ -26,89 +30,78 @@ def counts(spark):
 
 
 def test_a_replayed_batch_is_ignored_and_the_folder_is_plain_parquet(spark, tmp_path, counts):
-    for batch in ("first", "first", "second", None, None):
+    for batch in ("first", "first", "second", "first", None, None):
         Table(spark, str(tmp_path)).append(counts((MONDAY, batch, 1)), batch)
-    plain = spark.read.parquet(str(tmp_path)).where(f"date = '{MONDAY}'")
-    assert rows_of(plain, "key") == [(None,), (None,), ("first",), ("second",)]
+    assert rows_for_any_reader(spark, tmp_path, "key") == [(None,), (None,), ("first",), ("second",)]
+    assert [path.name for path in tmp_path.glob("[!_.]*")] == [f"date={MONDAY}"]
 
 
-def test_a_write_that_stops_midway_is_never_read(spark, tmp_path, counts, monkeypatch):
-    table = Table(spark, str(tmp_path))
-    table.append(counts((MONDAY, "kept", 1)))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Folder, "publish", lambda *_: 1 / 0)
-        table.replace(counts((MONDAY, "lost", 1)))
-    assert rows_of(read_parquet(spark, str(tmp_path)), "key") == [("kept",)]
-    assert rows_of(spark.read.parquet(str(tmp_path)), "key") == [("kept",)]
+@pytest.mark.parametrize("renames", range(7))
+def test_a_write_that_stops_at_any_step_is_read_whole_or_not_at_all(spark, tmp_path, counts, monkeypatch, renames):
+    def replace() -> None:
+        Table(spark, str(tmp_path)).replace(counts((MONDAY, "new", 1), (None, "new", 1)), batch="fix")
+
+    Table(spark, str(tmp_path)).append(counts((MONDAY, "old", 1), (TUESDAY, "old", 1)))
+    publish, allowed = Folder.publish, iter(range(renames))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "publish", lambda *arguments: (next(allowed), publish(*arguments)))
+        replace()
+    assert rows_of(read_parquet(spark, str(tmp_path)), "key") == [("old" if renames < 2 else "new",)] * 2
+    replace()
+    assert rows_for_any_reader(spark, tmp_path, "key") == [("new",)] * 2
 
 
-def test_replacing_spares_other_partitions_and_earlier_readers(spark, tmp_path, counts):
+def test_replacing_spares_other_partitions(spark, tmp_path, counts):
     table = Table(spark, str(tmp_path))
     table.append(counts((MONDAY, "old", 1), (TUESDAY, "other", 1), (None, "emptied", 1)))
-    earlier, files = table.read(), table.read({TUESDAY}).inputFiles()
-    table.replace(counts((MONDAY, "new", 1)), {MONDAY, None}, "fix", also_append=counts((MONDAY, "added", 1)))
-    assert rows_of(read_parquet(spark, table.path), "key") == [("added",), ("new",), ("other",)]
-    assert rows_of(earlier, "key") == [("emptied",), ("old",), ("other",)]
-    assert table.read({TUESDAY}).inputFiles() == files
-    changes = table.changes("fix")
-    assert rows_of(changes.rows, "key") == [("added",), ("new",)] and changes.replaced == {MONDAY, None}
+    files = table.files({TUESDAY})
+    table.replace(counts((MONDAY, "new", 1)), {MONDAY, None})
+    assert rows_for_any_reader(spark, tmp_path, "key") == [("new",), ("other",)]
+    assert table.files({TUESDAY}) == files
 
 
-def test_a_rewrite_never_hides_what_another_writer_added_meanwhile(spark, tmp_path, counts):
+def test_a_rewrite_neither_hides_nor_doubles_what_another_writer_did_meanwhile(spark, tmp_path, counts):
     table, other = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     table.append(counts((MONDAY, "first", 1)))
+    table.write(table.read(), outgoing=table.files(), inspect=lambda _: other.append(counts((MONDAY, "meanwhile", 1))))
     with pytest.raises(ConcurrentWrite):
-        table.replace(table.read(), check=lambda _: other.append(counts((MONDAY, "meanwhile", 1))))
-    assert rows_of(table.read(), "key") == [("first",), ("meanwhile",)]
-
-
-def test_batches_known_to_have_arrived_at_other_times_are_not_opened(spark, tmp_path, counts):
-    spans = {"unknown": None, "before": (0, 9), "touching": (5, 10), "inside": (15, 15), "after": (21, 30)}
-    for name, span in spans.items():
-        Table(spark, str(tmp_path)).append(counts((MONDAY, name, 1)), span=span)
-    nearby = Table(spark, str(tmp_path)).read(near=(10, 20))
-    assert rows_of(nearby, "key") == [("inside",), ("touching",), ("unknown",)]
-
-
-def test_a_stream_of_added_rows_does_not_repeat_rewritten_ones(spark, tmp_path, counts):
-    table, seen = Table(spark, f"{tmp_path}/table"), []
-    job = batch_job("follow", stream_added_rows(table, "key string"), lambda rows, _: seen.extend(rows_of(rows)))
-    table.append(counts((MONDAY, "first", 1)))
-    table.replace(table.read(), also_append=counts((TUESDAY, "second", 1)))
-    Runner(f"{tmp_path}/checkpoint").run([job])
-    assert seen == [("first",), ("second",)]
+        table.write(table.read(), outgoing=table.files(), inspect=lambda _: compact(other))
+    assert rows_for_any_reader(spark, tmp_path, "key") == [("first",), ("meanwhile",)]
+
+
+@pytest.mark.parametrize("partition_by, batches", [("date", 20), (None, 4)])
+def test_totals_have_one_row_per_key_in_few_files(spark, tmp_path, counts, monkeypatch, partition_by, batches):
+    monkeypatch.setattr(rewrites, "MERGE_AT", 3)
+    totals, expected = RunningTotals(spark, str(tmp_path), {"n": "sum"}, partition_by), Counter()
+    for number in range(batches):
+        rows = [(MONDAY, "a", 1), (MONDAY, None, 2), (None, "b", 4), (TUESDAY, f"key {number % 11}", 8)]
+        totals.add(counts(*rows), str(number))
+        expected.update({key: n for _, key, n in rows})
+    assert len(totals.table.files()) <= 4
+    for _ in range(2):
+        found = rows_for_any_reader(spark, tmp_path, "key", "n")
+        assert len(found) == len(expected) and dict(found) == expected
+        compact(totals.table)
+
+
+def test_a_key_whose_count_is_taken_back_is_removed(spark, tmp_path, counts):
+    totals = RunningTotals(spark, str(tmp_path), {"n": "sum"})
+    totals.add(counts((MONDAY, "gone", 2), (MONDAY, "uncounted", 0), (MONDAY, "early", -1)))
+    totals.add(counts((MONDAY, "gone", -2), (MONDAY, "uncounted", 0), (MONDAY, "early", 1)))
+    assert rows_for_any_reader(spark, tmp_path, "key", "n") == [("uncounted", 0)]
 
 
-def test_partial_totals_are_read_as_one_row_per_key(spark, tmp_path, counts):
-    totals = RunningTotals(spark, str(tmp_path), {"n": "sum"})
-    totals.add(counts((MONDAY, "a", 1), (MONDAY, None, 2), (None, "a", 4)))
-    totals.add(counts((MONDAY, "a", 10), (MONDAY, None, 20), (TUESDAY, "a", 40)))
-    assert rows_of(read_parquet(spark, str(tmp_path)), "n") == [(4,), (11,), (22,), (40,)]
-    assert rows_of(totals.read({None, TUESDAY}), "n") == [(4,), (40,)]
-    totals.add(counts((MONDAY, "a", 5), (TUESDAY, "a", 1)), replacing={MONDAY})
-    assert rows_of(totals.read(), "n") == [(4,), (5,), (41,)]
-
-
-@pytest.mark.parametrize("partition_by", ["date", None])
-def test_many_partial_totals_are_combined_on_disk(spark, tmp_path, counts, monkeypatch, partition_by):
-    monkeypatch.setattr(totals_module, "COMBINE_AT", 3)
-    totals = RunningTotals(spark, str(tmp_path), {"n": "sum"}, partition_by)
-    for number in range(10):
-        totals.add(counts((MONDAY, "a", 1)), str(number))
-    assert len(totals.read().inputFiles()) == 2
-    assert rows_of(read_parquet(spark, str(tmp_path)), "n") == [(10,)]
-
-
-def test_only_batches_of_the_same_run_are_ever_deleted(spark, tmp_path, counts):
-    Table(spark, str(tmp_path)).append(counts((MONDAY, "earlier run", 1)))
+def test_only_files_and_marks_of_the_same_run_are_ever_deleted(spark, tmp_path, counts, monkeypatch):
+    monkeypatch.setattr(table_module, "_MARKS_KEPT", 1)
+    Table(spark, str(tmp_path)).append(counts((MONDAY, "earlier run", 1)), "earlier")
     table = Table(spark, str(tmp_path))
-    table.replace(counts((MONDAY, "replaced", 1)))
-    table.replace(counts((MONDAY, "current", 1)))
-    table.drop_own_superseded()
-    assert len(table.superseded_batches()) == 2
-    table.drop_own_superseded(grace_seconds=0)
-    assert rows_of(spark.read.parquet(str(tmp_path)), "key") == [("current",), ("earlier run",)]
-    assert rows_of(table.read(), "key") == [("current",)]
+    for key in ("replaced", "current"):
+        table.replace(counts((MONDAY, key, 1)), batch=key)
+    assert rows_for_any_reader(spark, tmp_path, "key") == [("current",)]
+    assert [pq.read_table(file)["key"][0].as_py() for file in Path(tmp_path, REPLACED).rglob("*.parquet")] == [
+        "earlier run"
+    ]
+    assert [table.has(batch) for batch in ("earlier", "replaced", "current")] == [True, False, True]
 
 
 def test_an_empty_table_has_its_columns_and_an_unwritten_one_is_an_error(spark, tmp_path, counts):
@@ -116,6 +109,7 @@ def test_an_empty_table_has_its_columns_and_an_unwritten_one_is_an_error(spark,
     with pytest.raises(FileNotFoundError):
         table.read()
     table.append(counts())
+    compact(table)
     assert table.read().columns == ["date", "key", "n"] and table.read().isEmpty()
 
 

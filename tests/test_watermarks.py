@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedmill import schemas
-from feedmill.plans import ingest, metrics
+from feedmill.plans import ingest, metrics, quality
 from feedmill.plans.catalog import expected_sql
 from feedmill.sinks.files import Folder
-from feedmill.sources.streams import stream_parquet
+from feedmill.sources.streams import MAX_FILES_SETTING, stream_parquet
+from feedmill.streaming.ordering import in_arrival_order
 from feedmill.streaming.progress import ProgressLog
 from feedmill.streaming.runner import Runner, parquet_job
 from feedmill.streaming.watermarked import ClosedTopRepos, recently_distinct
@@ -26,7 +28,7 @@ def test_each_closed_hour_appears_once_with_its_dropped_rows(spark, tmp_path):
 
     events = [arriving(hour, hour + 0.5) for hour in (0, 10, 20, 30)]
     events += [arriving(0, 0), arriving(0, 0, id=None), event(event_ts=None)]
-    events += [arriving(30, 0.25), arriving(30, 0.25), arriving(30, 1, repo_name=None), arriving(30, 20.75)]
+    events += [arriving(30, 0.25), arriving(30, 0.25, id=None), arriving(30, 1, repo_name=None), arriving(30, 20.75)]
     result = metrics.stream_late_drops(spark, write_tables(tmp_path, repo_events=events))
     assert rows_of(result, "window_start", "repo_name", "events_count", "dropped_rows") == [
         (at(), "acme/api", 2, 2),
@@ -36,12 +38,19 @@ def test_each_closed_hour_appears_once_with_its_dropped_rows(spark, tmp_path):
     ]
 
 
+def test_the_dropped_rows_are_those_that_the_audit_of_late_events_predicts(spark, sample_dir):
+    dropped = sum(n for (n,) in rows_of(metrics.stream_late_drops(spark, sample_dir), "dropped_rows"))
+    audit = quality.late_event_audit(spark, sample_dir).where("delay_minutes = 10")
+    assert dropped == sum(n for (n,) in rows_of(audit, "lost")) > 100
+
+
 def test_the_watermarked_consumer_gives_the_closed_windows_of_the_exact_one(spark, tmp_path):
     hours = [0, 0, 1, 23.99, 24, 30, 31.05]
     payload = {"commits": [commit("good"), None]}
     pushes = [document(created_at=f"{at(hours=hour).isoformat()}Z", payload=payload) for hour in hours]
     records = [record(*numbered) for numbered in enumerate([*pushes, document(type=None, repo=None), None])]
     lexicon = [{"token": token, "valence": valence} for token, valence in LEXICON.items()]
+    lexicon += [{"token": f"word{n}", "valence": 1.0} for n in range(60_000)]
     data_dir = write_tables(tmp_path, topic_records=records * 2, sentiment_lexicon=lexicon)
     exact = rows_of(run_sql(expected_sql(ingest.consume_metrics), data_dir))
     closed = [row for row in exact if row[2] <= at(hours=max(hours)) - timedelta(minutes=10)]
@@ -54,21 +63,40 @@ def test_closed_rankings_survive_a_crash_right_after_a_write(spark, tmp_path, mo
 
     def run_with(*events: dict) -> None:
         stream = stream_parquet(spark, land(tmp_path / "events", "repo_events", list(events)), schemas.EVENTS)
-        Runner(f"{tmp_path}/checkpoint").run([ranking.job("ranking", stream)])
+        sorting, arriving = in_arrival_order(stream, f"{tmp_path}/arrivals")
+        Runner(f"{tmp_path}/checkpoint").run([sorting], [ranking.job("ranking", arriving)])
+
+    def crash_in_ranking(folder: Folder, draft: str, name: str) -> None:
+        publish(folder, draft, name)
+        if folder.path.endswith("ranking") and name.startswith("_batches"):
+            raise ZeroDivisionError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        patch.setattr(Folder, "publish", lambda *arguments: publish(*arguments) or 1 / 0)
+        patch.setattr(Folder, "publish", crash_in_ranking)
         run_with(event(repo_name="a"), event(repo_name="b"))
     run_with(event(repo_name="b"), event(event_ts=at(hours=2)))
     assert rows_of(ranking.read(), "place", "repo_name", "events_count") == [(1, "b", 2), (2, "a", 1)]
 
 
 def test_an_id_is_remembered_only_within_the_horizon(spark, tmp_path):
-    for hours, ids in [(0, "aab"), (0.5, "a"), (5, "c"), (6, "b")]:
+    for hours, ids in [(0, "aab"), (0.5, "a"), (5, "c"), (6, "b"), (-100, "d")]:
         events = [event(id, ingest_ts=at(hours=hours)) for id in [*ids, "", None]]
         stream = stream_parquet(spark, land(tmp_path / "events", "repo_events", events), schemas.EVENTS)
-        Runner(f"{tmp_path}/checkpoint").run([parquet_job("kept", recently_distinct(stream), f"{tmp_path}/kept")])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/kept"), "id") == [("a",), ("b",), ("b",), ("c",)]
+        sorting, arriving = in_arrival_order(stream, f"{tmp_path}/arrivals", clock="ingest_ts")
+        keeping = parquet_job("kept", recently_distinct(arriving), f"{tmp_path}/kept")
+        Runner(f"{tmp_path}/checkpoint").run([sorting], [keeping])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/kept"), "id") == [("a",), ("b",), ("b",), ("c",), ("d",)]
+
+
+def test_bounded_de_duplication_of_shuffled_files_in_small_batches_loses_no_id(spark, awkward_dir, configure):
+    configure({MAX_FILES_SETTING: 1})
+    kept = ingest.stream_dedup_recent_ids(spark, awkward_dir)
+    given = rows_of(spark.read.parquet(f"{awkward_dir}/repo_events.parquet").where("id != ''"), *kept.columns)
+    arrivals = defaultdict(list)
+    for id, arrival in rows_of(kept, "id", "ingest_ts"):
+        arrivals[id].append(arrival)
+    assert set(rows_of(kept)) < set(given) and arrivals.keys() == {row[0] for row in given}
+    assert all(b - a >= timedelta(hours=1) for times in arrivals.values() for a, b in pairwise(times))
 
 
 def test_the_progress_log_accounts_for_every_row(spark, awkward_dir, awkward_tables):
@@ -78,7 +106,7 @@ def test_the_progress_log_accounts_for_every_row(spark, awkward_dir, awkward_tab
         read[row.query_name] += row.input_rows
         assert (row.total_rows, row.backlog_rows) == (read[row.query_name], landed - read[row.query_name])
         assert row.batch_ms >= row.sink_ms >= 0
-    assert read == {"types_1h": landed, "spans": landed}
+    assert read == {"types_1h": landed} and len(rows) > 2
     assert {row.query_name for row in rows if row.state_rows} == {"types_1h"}
     assert any(row.rejected_rows for row in rows)
 
