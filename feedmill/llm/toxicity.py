@@ -2,7 +2,8 @@
 
 Two zstandard dictionaries are trained, one on ordinary and one on toxic text. Every window of a
 text is compressed with both, and is *suspect* if the toxic dictionary makes it shorter by some
-bytes. That threshold, and the probability for a number of suspect windows, are calibrated on labels.
+bytes, or *doubtful* if by half as many. That threshold, and the probability for given numbers of such
+windows, are calibrated on labels.
 
 A toxic text is mostly ordinary words, so dictionaries trained on whole texts differ mainly by
 chance. Two steps make the difference in length mean something:
@@ -97,7 +98,7 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The score of each text."""
         counts = self.dictionaries.count_windows(texts).values.to_numpy().reshape(len(texts), len(_THRESHOLDS) + 1)
-        return pa.array(_logistic(_features(counts[:, 0], counts[:, self.threshold]) @ self.weights))
+        return pa.array(_logistic(_features(counts[:, _counts_used(self.threshold)]) @ self.weights))
 
 
 def fit_toxicity(
@@ -116,10 +117,11 @@ def fit_toxicity(
     dictionaries = train_dictionaries(*_samples(texts, known, sample_docs, sample_bytes))
 
     counted = texts.join(known, "doc_id").select("toxic", dictionaries.window_counts("text").alias("counts"))
-    by_threshold = counted.select("toxic", F.col("counts")[0].alias("windows"), F.posexplode("counts"))
-    cells = by_threshold.groupBy("pos", _coarse("windows"), _coarse("col"), "toxic").count()
-    table = np.array(sorted(cells.collect()), float).reshape(-1, 5)
-    fits = {threshold: calibrate(*table[table[:, 0] == threshold, 1:].T) for threshold in _THRESHOLDS}
+    options = F.array(*[F.array(*[F.col("counts")[n] for n in _counts_used(threshold)]) for threshold in _THRESHOLDS])
+    cells = counted.withColumn("counts", F.transform("counts", _coarse)).select("toxic", F.posexplode(options))
+    table = cells.groupBy("pos", "toxic", "col").count().collect()
+    table = np.array(sorted((_THRESHOLDS[pos], toxic, rows, *counts) for pos, toxic, counts, rows in table))
+    fits = {threshold: calibrate(table.reshape(-1, 6), threshold) for threshold in _THRESHOLDS}
     best = min(fits, key=lambda threshold: fits[threshold][1])
     return ToxicityModel(dictionaries, best, tuple(fits[best][0].tolist()))
 
@@ -135,11 +137,13 @@ def train_dictionaries(ordinary: pa.Array, toxic: pa.Array) -> Dictionaries:
     return Dictionaries(_trained(ordinary[start:stop]) + _trained(beginnings), _trained(telling))
 
 
-def calibrate(
-    windows: np.ndarray, suspect: np.ndarray, toxic: np.ndarray, rows: np.ndarray, ridge: float = 0.05
-) -> tuple[np.ndarray, float]:
-    """Logistic weights for cells of so many `rows` each, by Newton's method, and their log loss."""
-    features = _features(windows, suspect)
+def calibrate(cells: np.ndarray, threshold: int, ridge: float = 0.05) -> tuple[np.ndarray, float]:
+    """Logistic weights for one threshold, by Newton's method, and their log loss.
+
+    A cell is a threshold, a label, how many documents there are, and their `_counts_used`.
+    """
+    cells = cells[cells[:, 0] == threshold]
+    toxic, rows, features = cells[:, 1], cells[:, 2], _features(cells[:, 3:])
     weights = np.zeros(features.shape[1])
     for _ in range(60):
         chance = _logistic(features @ weights)
@@ -149,17 +153,22 @@ def calibrate(
     return weights, float(rows @ np.logaddexp(0, (1 - 2 * toxic) * (features @ weights)))
 
 
-def _features(windows: np.ndarray, suspect: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(windows)), np.log1p(np.maximum(windows, 1)), np.log1p(suspect)])
+def _counts_used(threshold: int) -> list[int]:
+    """Where `count_windows` has all windows, the doubtful and the suspect ones."""
+    return [0, (threshold + 1) // 2, threshold]
+
+
+def _features(counts: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(counts)), np.log1p(np.maximum(counts, [1, 0, 0]))])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _coarse(count: str) -> Column:
+def _coarse(count: Column) -> Column:
     """A count rounded to one of four levels per doubling, which bounds the calibration table."""
-    return F.pow(F.lit(2), F.round(4 * F.log2(F.col(count) + 1)) / 4) - 1
+    return F.pow(F.lit(2), F.round(4 * F.log2(count + 1)) / 4) - 1
 
 
 def _samples(texts: DataFrame, labels: DataFrame, most_docs: int, most_bytes: int) -> list[pa.Array]:

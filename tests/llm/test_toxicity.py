@@ -39,7 +39,7 @@ def test_held_out_documents_are_judged_well(spark, large_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
     outcomes = [(row.predicted, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
     caught, false_alarms, missed = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
-    assert caught / (caught + false_alarms) > 0.97 and caught / (caught + missed) > 0.85
+    assert caught / (caught + false_alarms) > 0.97 and caught / (caught + missed) > 0.88
 
 
 def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
