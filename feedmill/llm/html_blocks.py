@@ -27,13 +27,15 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disclaimer discussion foot footer form gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo promotion recommended related replies reply share sharing side "
-    "sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs "
+    "comment comments consent cookie cookies copyright disclaimer discussion foot footer form gdpr login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion recommended related "
+    "replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar "
+    "topbar widget".split()
 )
 # Class names or ids that mark the article.
 _ARTICLE_NAME = re.compile(r"(?:^|\s)(?:article|entry|post|story)(?:[-_]?(?:body|content|text))?(?:\s|$)")
+_MAIN_NAME = re.compile(r"(?:^|\s)(?:main|content|main[-_]?content)(?:\s|$)")
 # Class names that describe a page's state or topic, such as `has-sidebar`, and not the element.
 _STATE_NAME = re.compile(r"(?:^|\s)(?:category|has|no|tag|with)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -47,11 +49,12 @@ class Element:
 
     `block` is the nearest block-level element, `container` the nearest that is not itself a paragraph,
     list or the like, and `article` and `suspect` the nearest that are marked as the article or as
-    furniture. Elements with the same tags and names all the way up have the same `path`.
+    furniture. Elements with the same tags and names all the way up have the same `path`. `in_main` is
+    a weaker hint than `article`, since a page's main part often holds its comments too.
     """
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str | None]) -> None:
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip() if attributes else ""
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "itemprop", "role")))) if attributes else ""
         self.tag, self.parent = tag, parent
         self.path = hash((parent and parent.path, tag, names))
         self.is_named = bool(names) or tag == "section"
@@ -59,6 +62,7 @@ class Element:
         self.container = parent.container if parent and (tag in _INLINE or tag in _WITHIN_TEXT) else self
         self.in_link = "href" in attributes or bool(parent and parent.in_link)
         self.is_furniture = bool(parent and parent.is_furniture) or _is_furniture(tag, attributes)
+        self.in_main = tag == "main" or bool(parent and parent.in_main or names and _MAIN_NAME.search(names.lower()))
         self.article = parent and parent.article
         self.suspect = parent and parent.suspect
         if (names or tag in ("article", "form", "header")) and tag not in ("html", "body", "main"):

@@ -15,7 +15,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +25,8 @@ from feedmill.llm.html_blocks import Block, Element, split_blocks
 from feedmill.llm.stop_words import STOP_WORDS
 
 _SENTENCE_END = re.compile(r"[.!?。…][\"'”’»)]?$")
+# How much more an element's text weighs if it lies in the page's main part, or follows the title.
+_MAIN_GAIN, _TITLE_GAIN = 20, 5
 
 
 class Label(Enum):
@@ -57,8 +59,10 @@ class BlockRules:
 
         def outside(index: int) -> Label:
             """Only a title that the article lacks, or long prose next to an uncertain one, may join it."""
-            continues = not is_marked and labels[index] is Label.GOOD and len(blocks[index].text) >= self.long_length
-            return Label.LIKELY if not has_title and (blocks[index].is_title or continues) else Label.BAD
+            block = blocks[index]
+            is_long_prose = labels[index] is Label.GOOD and len(block.text) >= self.long_length
+            continues = is_long_prose and not is_marked and block.element.in_main == blocks[start].element.in_main
+            return Label.LIKELY if not has_title and (block.is_title or continues) else Label.BAD
 
         within = settle(labels[start:stop], edge=Label.GOOD)
         page = settle([*map(outside, range(start)), *within, *map(outside, range(stop, len(blocks)))], edge=Label.BAD)
@@ -91,10 +95,13 @@ class BlockRules:
             if block.element.article:
                 marked[block.element.article] += weight
 
+        headed = {one.container for one, two in pairwise(blocks) if one.is_title and one.container is two.container}
+        gains = {part: _MAIN_GAIN**part.in_main * _TITLE_GAIN ** (part in headed) for part in containers}
+        fullest = max(containers, key=lambda part: containers[part] * gains[part])
+
         # A teaser may be marked as an article too, but is much smaller than the text beside it.
-        [(fullest, weight)] = containers.most_common(1)
         titled = {block.element.article for block in blocks if block.is_title} - {None}
-        is_marked = bool(titled or marked and weight <= max(10 * marked.total(), 2 * self.long_length))
+        is_marked = bool(titled or marked and containers[fullest] <= max(10 * marked.total(), 2 * self.long_length))
         if is_marked:
             article = max(marked, key=lambda element: (element in titled, marked[element]))
             places = [index for index, block in enumerate(blocks) if block.element.article is article]

@@ -63,6 +63,12 @@ def test_stop_words_tell_prose_from_a_list_of_keywords():
     assert BlockRules().main_text(f"<div class=a>{keywords}</div><div class=b>{FIRST}</div>") == FIRST
 
 
+@pytest.mark.parametrize("article", ["<main><p>{}</p></main>", "<div><h1>{}</h1><p>{}</p></div>"])
+def test_a_short_article_wins_over_a_longer_comment_by_its_place(article):
+    text = BlockRules().main_text(f"{article.format(*[prose(1, 24)] * 2)}<div class=x><p>{prose(2, 96)}</p></div>")
+    assert text == " ".join([prose(1, 24)] * article.count("{}"))
+
+
 def test_ambiguous_blocks_follow_their_nearest_decided_neighbours():
     good, bad, likely, short, heading = Label
     labels = [short, bad, likely, short, bad, likely, heading, good, short, short, good, short, heading, bad]
