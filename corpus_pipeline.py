@@ -3,10 +3,14 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the labels and the
 benchmark. All but the last return the rows of `docs` that stay, with their columns unchanged. A null
 text counts as empty, ids may be null or repeat, and no rows give no rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.llm import queries
@@ -15,6 +19,7 @@ from feedmill.llm.exact_dedup import drop_copies
 from feedmill.llm.near_dedup import drop_near_copies
 from feedmill.operators.partitioning import spread
 from feedmill.scratch import materialize
+from feedmill.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
