@@ -33,6 +33,8 @@ BLOCK_BYTES = 4 << 20
 
 # What a node weighs besides its text; this bounds the number of short texts in a block.
 _NODE_BYTES = 4 << 10
+# Merging cells only saves work, so there is no need to go on until nothing moves.
+_MERGE_STEPS = 2
 
 
 def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -53,8 +55,10 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes
     first = F.min(F.struct(identity.alias("identity"), F.col("row").alias("node"), "weight")).alias("first")
     nodes = materialize(rows.where("n_shingles > 0").groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
 
-    signatures = rows.selectExpr("row AS node", "signature").join(nodes, "node", "left_semi")
-    members = materialize(_in_blocks(lookup(_cells(signatures, minhash), nodes, "node"), block_bytes))
+    signatures = rows.selectExpr("row AS node", "signature")
+    copies = sized_for_join(signatures.select("node").join(nodes, "node", "left_anti"))
+    cells = _merged(_cells(signatures.join(copies, "node", "left_anti"), minhash))
+    members = sized_for_join(_in_blocks(lookup(cells, nodes, "node"), block_bytes))
     texts = materialize(_texts(docs, having_key(nodes, members, ["node"])))
     leaders = connected_components(_links(members, texts, minhash, block_bytes))
 
@@ -78,7 +82,7 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
 
 
 def _cells(signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """`node, cell, typicality` for the cells of the lists in each node's prefix."""
+    """`node, typicality` and the `cells` of the lists in the node's prefix, if that has any shared ones."""
     # Ranges of key and node cut a long list over many tasks.
     postings = signatures.select(F.explode("signature").alias("key"), "node")
     in_lists = postings.repartitionByRange("key", "node").sortWithinPartitions("key")
@@ -91,7 +95,19 @@ def _cells(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     ranked = lookup(postings, lists, "key").groupBy("node").agg(shortest_first, F.sum("size").alias("typicality"))
     # The lists that a node has to itself are the shortest of all, and use up that much of its prefix.
     prefix = F.slice("lists.cell", 1, F.greatest(F.size("lists") - minhash.min_collisions + 1, F.lit(0)))
-    return ranked.select("node", F.explode(F.array_distinct(prefix)).alias("cell"), "typicality")
+    return materialize(ranked.select("node", "typicality", F.array_distinct(prefix).alias("cells")))
+
+
+def _merged(cells: DataFrame) -> DataFrame:
+    """`node, typicality, cell` after moving every cell into the first cell of the node that it is named after.
+
+    The lists of one group of near copies then meet in one cell, and each text travels about once.
+    """
+    moves = cells.select(F.col("node").alias("cell"), F.array_min("cells").alias("into"))
+    members = cells.select("node", "typicality", F.explode("cells").alias("cell"))
+    for _ in range(_MERGE_STEPS):
+        members = lookup(members, moves, "cell", "left").withColumn("cell", F.coalesce("into", "cell")).drop("into")
+    return members.distinct()
 
 
 def _without_loners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +140,7 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _links(members: DataFrame, texts: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     """Edges `u, v` that connect the same nodes as all pairs of near copies would."""
     is_anchor = F.col("node") == F.col("anchor")
-    anchored = lookup(members, texts, "node").withColumns({"group": F.col("node"), "probing": F.lit(True)})
+    anchored = lookup(texts, members, "node").withColumns({"group": F.col("node"), "probing": F.lit(True)})
     anchored = anchored.withColumn("block", F.explode(F.when(is_anchor, _all("blocks")).otherwise(_own("blocks"))))
     grouped = materialize(_join_groups(anchored, ["cell", "block"], minhash))
     links = grouped.selectExpr("node AS u", "joined AS v")
@@ -142,10 +158,11 @@ def _tiles(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     """Bring each block of the nodes apart from their cell's anchor together with each block of the cell."""
     is_stray = F.col("group") != F.col("anchor")
     stray_blocks = F.ceil(F.sum("weight") / block_bytes).alias("stray_blocks")
-    members = lookup(lookup(members, members.where(is_stray).groupBy("cell").agg(stray_blocks), "cell"), texts, "node")
+    members = sized_for_join(lookup(members, members.where(is_stray).groupBy("cell").agg(stray_blocks), "cell"))
     probing = F.col("probing")
     return (
-        members.withColumn("probing", F.explode(F.when(is_stray, F.lit([True, False])).otherwise(F.lit([False]))))
+        lookup(texts, members, "node")
+        .withColumn("probing", F.explode(F.when(is_stray, F.lit([True, False])).otherwise(F.lit([False]))))
         .withColumn("stray_block", F.explode(F.when(probing, _own("stray_blocks")).otherwise(_all("stray_blocks"))))
         .withColumn("block", F.explode(F.when(probing, _all("blocks")).otherwise(_own("blocks"))))
     )
