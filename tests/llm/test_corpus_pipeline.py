@@ -21,7 +21,8 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir, monkeypatch):
     rejected = {doc_id for doc_id, _ in set(given) - set(polite)}
     outcomes = [(doc_id in rejected, toxic) for doc_id, toxic in stored(sample_dir, "labels", "doc_id", "toxic")]
     assert outcomes.count((True, 1)) > 2 * outcomes.count((False, 1)) and outcomes.count((True, 0)) <= 2
-    assert sorted("".join(text.split()) for _, text in distinct) == sorted({"".join(text.split()) for _, text in polite})
+    contents = {"".join(text.split()) for _, text in polite}
+    assert sorted("".join(text.split()) for _, text in distinct) == sorted(contents)
     assert unlike == [doc for doc, component in zip(distinct, plain_components(distinct)) if doc[0] == component]
     items = stored(sample_dir, "benchmark", "text")
     assert clean == [(doc_id, text) for doc_id, text in unlike if not any(item in text for (item,) in items)]

@@ -12,7 +12,8 @@ from feedmill.scratch import materialize
 from tests.comparison import assert_same_table, rows_of
 from tests.llm.made_up import ODD_DOCS, docs_of, with_clashes
 
-COPIES = [(1, "a b"), (2, "a\t\tb"), (3, "a\x0b\rb"), (None, "a  b"), (4, "A b"), (5, "a\u00a0b"), (6, "éé"), (7, "é é")]
+COPIES = [(1, "a b"), (2, "a\t\tb"), (3, "a\x0b\rb"), (None, "a  b"), (4, "A b"), (5, "a\u00a0b")]
+COPIES += [(6, "éé"), (7, "é é")]
 
 
 def by_sql(docs):
@@ -60,4 +61,5 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = with_clashes(docs_of(spark, COPIES + ODD_DOCS))
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, -(2**63), 2, 4, 5, 7, 902, 903, 904, 905, 906, 906]
+    ids = [doc_id for (doc_id,) in rows_of(kept, "doc_id")]
+    assert ids == [None, -(2**63), 2, 4, 5, 7, 902, 903, 904, 905, 906, 906]

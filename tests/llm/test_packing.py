@@ -37,7 +37,8 @@ def test_all_three_limits_hold_and_every_token_is_placed_once(min_gap):
         for piece in sequence:
             bears_loss = [False] * (piece.length - piece.loss_tokens) + [True] * piece.loss_tokens
             placed[piece.example] += enumerate(bears_loss, piece.start)
-            assert min_gap or piece.length == sizes[piece.example] or sizes[piece.example] > 100 or losses[piece.example] > 60
+            too_large = sizes[piece.example] > 100 or losses[piece.example] > 60
+            assert min_gap or too_large or piece.length == sizes[piece.example]
     for example, (size, loss) in enumerate(zip(sizes, losses)):
         assert sorted(placed[example]) == [(place, place >= size - loss) for place in range(size)]
 

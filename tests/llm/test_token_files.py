@@ -16,7 +16,7 @@ from feedmill.llm.tokens import TokenIds, tokenizer_file
 from tests.comparison import in_order, rows_of
 from tests.llm.made_up import ODD_DOCS, WORD_BPE, docs_of, plain_ids, stored, unpacked, with_clashes
 
-VALUES = st.one_of(st.integers(0, 3), st.integers(0, 62).map(lambda bits: 2**bits - 1), st.integers(-(2**63), 2**63 - 1))
+VALUES = st.integers(0, 3) | st.integers(0, 62).map(lambda bits: 2**bits - 1) | st.integers(-(2**63), 2**63 - 1)
 RUNS = st.lists(st.tuples(VALUES, st.sampled_from([1, 2, 7, 130, 300])), max_size=12)
 
 

@@ -54,7 +54,8 @@ def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
 def test_insults_count_anywhere_in_a_text_but_not_inside_other_words(spark, model):
     texts = [insulting(999).upper(), f"{prose(1, 2_000)} {insulting(998) * 4}", insulting(997).replace(" zl", " bazl")]
     texts[2] = texts[2].replace(" gr", " begr").replace(" qu", " maqu")
-    assert rows_of(model.score(docs_of(spark, list(enumerate(texts)))), "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
+    scored = model.score(docs_of(spark, list(enumerate(texts))))
+    assert rows_of(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
 
 
 def test_odd_rows_and_clashing_columns(spark, model):

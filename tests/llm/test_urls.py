@@ -55,7 +55,8 @@ def test_the_sample_matches_a_plain_version(spark, sample_dir):
     expected = []
     for page_id, url in stored(sample_dir, "pages", "page_id", "url"):
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        fits = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fits = [rule for rule in of_host if path.startswith(rule.path)]
         rule = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
         words = set(re.findall("[a-z]+", url))
         suspect = words & STRICT_TERMS or sum(SOFT_TERMS.get(word, 0) for word in words) >= 2
