@@ -95,8 +95,9 @@ class TranscriptModel:
 
         A turn is `role, content, start, end`, where the last two give the content's place in the
         rendered text in code points, for loss masks. A null, empty or blank text has no turns and is
-        rendered as empty; one without markers is taken as the user's. Rows are read one by one,
-        whatever their other columns hold, and no rows give no rows.
+        rendered as empty; one without markers is taken as the user's. Of equally likely readings the
+        one with the earlier `ROLES` wins. Rows are read one by one, repeated ones too, whatever their other
+        columns hold; those named `turns` or `rendered` are replaced. No rows give no rows.
         """
 
         def chats(texts: pa.Array) -> pa.Array:

@@ -49,8 +49,9 @@ def flag_contaminated(
     `block_bytes` of benchmark, which bounds what is broadcast.
 
     Null, empty and wordless texts match nothing, on either side. Repeated items count once, and a
-    null `item_id` is reported as null. Documents are judged row by row, whatever their other columns
-    hold. Without items all documents are clean, and no documents give no rows.
+    null `item_id` is reported as null. Documents are judged row by row, repeated ones too, whatever
+    their other columns hold; those with the names of the results are replaced. Without items all
+    documents are clean, and no documents give no rows.
     """
     flagged = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for number, index in enumerate(_indexes(benchmark, error_rate, min_words, block_bytes)):

@@ -119,7 +119,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """Add `text`, the article in each row's whole `html`, with references decoded and white space folded.
 
     Null or empty html, and a page without an article, give an empty text. Unclosed and stray tags
-    are tolerated. Pages are read row by row, whatever their other columns hold; no rows give no rows.
+    are tolerated, and of equally full candidates for the article the first counts. Pages are read row
+    by row, repeated ones too, whatever their other columns hold; a column `text` is replaced. No rows
+    give no rows.
     """
 
     def extract(documents: pa.Array) -> pa.Array:

@@ -43,8 +43,9 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes
     Words are runs between ASCII white space, with A to Z in lower case. `component_id` is the
     smallest id that a chain of near copies reaches, and a row is `kept` if that is its own. Should
     several texts of a group have that id, only one of them `stays`. A null id counts as larger than
-    all others. Null, empty and blank texts have no shingles and are linked with nothing. Other
-    columns are ignored, and no rows give no rows. `block_bytes` sizes the tasks and changes no result.
+    all others, and repeated rows get the same result. Texts of any length are taken whole; null, empty
+    and blank ones have no shingles and are linked with nothing. Other columns are ignored, and no rows
+    give no rows. `block_bytes` sizes the tasks and changes no result.
     """
     sketch = map_texts(minhash.sketch, "text", SKETCH).alias("sketch")
     weight = (F.octet_length("text").cast("long") + _NODE_BYTES).alias("weight")

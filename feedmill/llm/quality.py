@@ -83,8 +83,8 @@ class QualityModel:
     def score(self, docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
         """Add `score`, the probability that the whole `text` is good, and whether it is `kept`.
 
-        Only the text counts, so repeated texts score alike. A null, empty or blank text scores 0.
-        No rows give no rows.
+        Only the text counts, so repeated texts score alike, and columns of those two names are replaced.
+        A null, empty or blank text scores 0. A score equal to `keep_from` is kept. No rows give no rows.
         """
         scored = docs.withColumn("score", map_texts(self.probabilities, "text", "double"))
         return scored.withColumn("kept", F.col("score") >= keep_from)

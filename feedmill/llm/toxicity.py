@@ -85,8 +85,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
         """Add `score`, the probability that the whole `text` is toxic, and `predicted`, 1 or 0.
 
-        Only the text counts. A null, empty or wordless one has no windows, and scores as a very short
-        text without a suspect one. No rows give no rows.
+        Only the text counts, so repeated texts score alike, and columns of those two names are replaced.
+        A null, empty or wordless text has no windows, and scores as a very short one without a suspect
+        window. A score equal to `reject_from` is predicted as toxic. No rows give no rows.
         """
         scored = docs.withColumn("score", map_texts(self.probabilities, "text", "double"))
         return scored.withColumn("predicted", (F.col("score") >= reject_from).cast("int"))

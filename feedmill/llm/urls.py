@@ -100,7 +100,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     from there to a `?` or `#`. Both are empty for a null address or one without `://`. The longest
     rule that fits decides, and of equally long ones the first; without one the vocabulary does, whose
     terms must be in lower case. So a null or empty address is allowed. Rows are judged one by one,
-    whatever their other columns hold, and no rows give no rows.
+    repeated and very long ones too, whatever their other columns hold; those with the names of the
+    results are replaced. No rows give no rows.
     """
     vocabulary = vocabulary or Vocabulary()
     host, path = (F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2))
