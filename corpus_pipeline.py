@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the labels and the
-benchmark. All but the last return the rows of `docs` that stay, with their columns unchanged. A null
-text counts as empty, ids may be null or repeat, and no rows give no rows.
+benchmark. All but the last return the rows of `docs` that stay, with their columns unchanged. Texts
+of any length are taken whole, and a null one counts as empty. Ids may be null or repeat, and of
+repeated rows the de-duplicating stages keep one. Other columns, whatever their names, affect nothing.
+No rows give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
