@@ -6,7 +6,8 @@ concern it. All others stay as they are.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -76,14 +77,21 @@ def add_rows(
     outgoing: Collection[str] = (),
 ) -> None:
     """Write rows, sorted into files if an `order` is given, and keep their partitions' files few."""
-    partitions = table.write(_arranged(table, rows, order), batch, outgoing, changes=changes)
-    small = [[name for name, size in table.files([key]).items() if size < SMALL_FILE_BYTES] for key in partitions]
-    if crowded := [name for names in small if len(names) >= MERGE_AT for name in names]:
-        table.write(_arranged(table, table.scan(crowded), order), outgoing=crowded, rebalance=not order)
-
-
-def _arranged(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.orderBy(*_partitioning(table), *order) if order else rows
+    arranged = rows.orderBy(*_partitioning(table), *order) if order else rows
+    partitions = table.write(arranged, batch, outgoing, changes=changes)
+    listed = (table.files([partition]).items() for partition in partitions)
+    small = [{name: size for name, size in files if size < SMALL_FILE_BYTES} for files in listed]
+    if crowded := [files for files in small if len(files) >= MERGE_AT]:
+        merged = reduce(DataFrame.union, [_merged(table, files, order) for files in crowded])
+        table.write(merged, outgoing=[name for files in crowded for name in files])
+
+
+def _merged(table: Table, files: Mapping[str, int], order: Sequence[str]) -> DataFrame:
+    """The rows of one partition's small files, in so few tasks that their new files are not small."""
+    rows, tasks = table.scan(files), max(1, sum(files.values()) // (2 * SMALL_FILE_BYTES))
+    if not order:
+        return rows.coalesce(tasks)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*_partitioning(table), *order)
 
 
 def _partitioning(table: Table) -> list[str]:

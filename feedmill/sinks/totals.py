@@ -39,7 +39,8 @@ class RunningTotals:
         with cached(partials):
             nearby = Extent.of(partials, self.table, order[0]).locate(self.table)
             with cached(having_key(nearby, partials, keys)) as old:
-                exchange(self.table, old, self._combined(partials.unionByName(old.drop(FILE)), keys), keys, batch, order)
+                new = self._combined(partials.unionByName(old.drop(FILE)), keys)
+                exchange(self.table, old, new, keys, batch, order)
 
     def read(self) -> DataFrame:
         """One row per key."""

@@ -308,8 +308,8 @@ def test_every_supported_type_is_written_from_columns_and_json_and_read_back(spa
     typed = spark.createDataFrame(list(enumerate([*values, unfit])), f"n int, value {spark_type(parse_schema(text))}")
     assert rows_of(encode_rows(typed, F.col("value"), text), "n", "body") == list(enumerate([*bodies, None]))
     documents = [*values[:2], {"mood": "calm", "ratio": 0}, unfit, values[0] | {"parts": [1]}, {"ratio": "1"}]
-    elements = [(n, "All", json.dumps(item, default=lambda raw: raw.decode("latin-1"))) for n, item in enumerate(documents)]
-    elements = spark.createDataFrame(elements, "n int, type string, element string")
+    texts = [json.dumps(item, default=lambda raw: raw.decode("latin-1")) for item in documents]
+    elements = spark.createDataFrame(list(enumerate(texts)), "n int, element string").withColumn("type", F.lit("All"))
     encoded = encode_elements(elements, Registry([Entry(1, "All", 1, text)]))
     assert rows_of(encoded, "n", "value") == list(enumerate([*bodies, None, None, None]))
 
@@ -338,6 +338,7 @@ def test_records_wait_for_their_schema_and_an_unusable_one_fails_only_its_own(sp
     log.process(log.prepare(frame_of(spark, "avro_records", [record(*item) for item in enumerate(frames)])), "first")
     entries.append(Entry(2, "PushEvent", 2, json.dumps(schema)))
     log.process(log.prepare(frame_of(spark, "avro_records", [record(1, frames[1]), record(5, frames[1])])), "second")
-    assert rows_of(log.events.read(), "msg_offset", "id", "recovered") == [(0, "1", False), (1, "1", True), (5, "1", False)]
+    stored = rows_of(log.events.read(), "msg_offset", "id", "recovered")
+    assert stored == [(0, "1", False), (1, "1", True), (5, "1", False)]
     failures = [(2, "bad_body"), (3, "unusable_schema"), (4, "unknown_schema")]
     assert rows_of(log.dead_letters.read(), "msg_offset", "reason") == failures

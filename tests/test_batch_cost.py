@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from feedmill.operators.scoring import Lexicon
-from feedmill.streaming.activity import ActorSessions, ForkFollowUps
-from feedmill.streaming.alerts import MassForkAlerts
+from feedmill.sinks import rewrites
+from feedmill.streaming.activity import ActorSessions, ForkFollowUps, RepoTotals
+from feedmill.streaming.alerts import CredentialAlerts, MassForkAlerts
 from feedmill.streaming.consumer import MetricsConsumer
 from feedmill.streaming.ingest import DistinctEvents, EventIngest
 from feedmill.streaming.metrics import Throughput, TopRepos
-from tests.made_up import at, document, event, frame_of, record
+from tests.made_up import at, commit, document, event, frame_of, record
 
 IDS_PER_DAY = 2**23
 
@@ -45,6 +46,7 @@ VIEWS: dict[str, tuple[Callable, str]] = {
     "forks": (ForkFollowUps, "repo_events"),
     "mass_forks": (MassForkAlerts, "repo_events"),
 }
+KEYED_VIEWS = {"repo_totals": RepoTotals, "credentials": CredentialAlerts}
 
 
 def data_files(path: Path) -> set[Path]:
@@ -79,10 +81,28 @@ def results(spark, tmp_path_factory, run_selected):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameReader, "parquet", noting)
-        return run_selected(lambda name: (cost(name, 3), cost(name, 30)))
+        return run_selected(lambda name: name in VIEWS and (cost(name, 3), cost(name, 30)))
 
 
 @pytest.mark.parametrize("name", VIEWS)
 def test_the_cost_of_a_batch_does_not_grow_with_history(results, name):
     (files, written), (files_later, written_later) = results[name].result()
     assert 0 < files_later <= files and 0 < written_later <= 1.1 * written
+
+
+@pytest.mark.parametrize("name", KEYED_VIEWS)
+def test_a_table_without_dates_rewrites_only_the_files_of_the_changed_keys(
+    spark, tmp_path, configure, monkeypatch, name
+):
+    configure({"spark.sql.files.maxRecordsPerFile": 50})
+    monkeypatch.setattr(rewrites, "SMALL_FILE_BYTES", 1)
+    # Credentials made up for this test.
+    events = [event(repo_name=f"repo/{n}", commits=[commit(f"token=made-up-secret-{n:04}")]) for n in range(1_000)]
+    written = []
+    for keys in (100, 1_000):
+        view, files = KEYED_VIEWS[name](spark, f"{tmp_path}/{keys}"), []
+        for batch, rows in enumerate([events[:keys], events[7:8]]):
+            view.process(view.prepare(frame_of(spark, "repo_events", rows)), str(batch))
+            files.append(set(tmp_path.glob(f"{keys}/**/*.parquet")))
+        written.append(sum(file.stat().st_size for file in files[1] - files[0]))
+    assert 0 < written[1] <= 1.1 * written[0]
