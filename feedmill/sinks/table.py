@@ -19,6 +19,8 @@ import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Iterable
+from itertools import groupby
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -188,8 +190,10 @@ class Table:
                     self._own_files.remove(name)
                 else:
                     self.folder.publish(name, f"{REPLACED}/{name}")
-            for name in self._staged(swap):
-                self.folder.publish(name, name.removeprefix(f"{swap}/"))
+            for staged, files in groupby(self._staged(swap), dirname):
+                is_first = self.partition_by and not self.folder.exists(basename(staged))
+                for name in [staged] if is_first else files:
+                    self.folder.publish(name, name.removeprefix(f"{swap}/"))
             for name in self.folder.glob(f"{swap}/{CHANGES}/*/*.parquet"):
                 self.folder.publish(name, f"{CHANGES}/{_log_name(name)}")
             if self.folder.exists(f"{swap}/{_LAYOUT}"):

@@ -23,9 +23,10 @@ INSERT, RETRACT, REPLACE = "insert", "retract", "replace"
 OnChanges = Callable[[DataFrame, str | None], None]
 
 _INDEX = "_ids"
-# Numeric ids rise with time, so a batch falls into few of these ranges, which are reused in a cycle.
-_IDS_PER_RANGE, _RANGES = 2**22, 4096
-_RANGES_OF_OTHER_IDS = 16
+# Numeric ids rise with time, so a batch falls into few of the ranges that their length and first two
+# digits make. Within a range, files are sorted by id.
+_NUMERIC_ID = r"^[0-9]{6,38}\z"
+_RANGES_OF_OTHER_IDS = 8
 
 
 def append_new_records(
@@ -101,9 +102,9 @@ def _index_of(table: Table) -> Table:
 
 
 def _entries(events: DataFrame) -> DataFrame:
-    by_number = F.pmod(F.floor(F.col("id").try_cast("bigint") / _IDS_PER_RANGE), F.lit(_RANGES))
-    by_hash = _RANGES + F.pmod(F.hash("id"), F.lit(_RANGES_OF_OTHER_IDS))
-    return events.select("id", "date", F.coalesce(by_number, by_hash).alias("id_range"))
+    by_number = F.when(F.col("id").rlike(_NUMERIC_ID), 100 * F.length("id") + F.substring("id", 1, 2).cast("int"))
+    by_hash = F.pmod(F.hash("id"), F.lit(_RANGES_OF_OTHER_IDS))
+    return events.select("id", "date", by_number.otherwise(by_hash).alias("id_range"))
 
 
 def _stored_copies(table: Table, index: Table, events: DataFrame) -> DataFrame:

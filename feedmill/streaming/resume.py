@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import any_of, or_zero
@@ -54,10 +56,10 @@ class Backlog:
 
     def unread(self, records: DataFrame) -> DataFrame:
         """The records from the saved positions on, by a filter that the scan can apply."""
-        read_before = [
-            (F.col("topic") == topic) & (F.col("partition_no") == partition) & (F.col("msg_offset") < start)
-            for (topic, partition), start in self.starts.items()
-        ]
+        by_topic = defaultdict(list)
+        for (topic, partition), start in sorted(self.starts.items()):
+            by_topic[topic].append((partition, start))
+        read_before = [(F.col("topic") == topic) & _is_before(starts) for topic, starts in by_topic.items()]
         return records.where(~any_of(read_before))
 
     def save_positions(self) -> None:
@@ -106,3 +108,12 @@ class Backlog:
             F.coalesce("saved", "lowest").alias("start_offset"),
             F.greatest("saved", F.col("highest") + 1).alias("next_offset"),
         )
+
+
+def _is_before(starts: list[tuple[int, int]]) -> Column:
+    """Whether a record lies before the start of its partition, by a binary search of sorted `partition, start`."""
+    partition, start = starts[middle := len(starts) // 2]
+    number = F.col("partition_no")
+    if len(starts) == 1:
+        return (number == partition) & (F.col("msg_offset") < start)
+    return ((number < partition) & _is_before(starts[:middle])) | ((number >= partition) & _is_before(starts[middle:]))

@@ -17,12 +17,12 @@ from feedmill.streaming.ingest import DistinctEvents, EventIngest
 from feedmill.streaming.metrics import Throughput, TopRepos
 from tests.made_up import at, commit, document, event, frame_of, record
 
-IDS_PER_DAY = 2**23
+IDS_PER_DAY = 10**10
 
 
 def events_of(day: int, hours: range) -> list[dict]:
     return [
-        event(str(10**12 + day * IDS_PER_DAY + hour), type="ForkEvent", event_ts=at(days=day, hours=hour))
+        event(str((50 + day) * IDS_PER_DAY + hour * 10**8), type="ForkEvent", event_ts=at(days=day, hours=hour))
         for hour in hours
     ]
 
