@@ -16,10 +16,8 @@ chance. Two steps make the difference in length mean something:
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +25,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.llm.batches import byte_lengths, lists, map_texts, offsets_of, ranges, readable, slices, sums
+from feedmill.llm.batches import lists, map_texts, offsets_of, ranges, readable, sums
 from feedmill.llm.rows import sized_for_join
-from feedmill.llm.words import plain_words
+from feedmill.llm.words import PLAIN_WORD, plain_words
+from feedmill.operators.joins import lookup
+from feedmill.scratch import materialize, materialize_measuring
 
 REJECT_FROM = 0.7
 WINDOW_WORDS = 16
@@ -37,7 +37,6 @@ WINDOW_WORDS = 16
 # The savings, in bytes per window, among which calibration chooses its threshold.
 _THRESHOLDS = range(1, 13)
 _DICTIONARY_BYTES = 32 << 10
-_TRAINING_BYTES = 100 * _DICTIONARY_BYTES
 # Lower levels do not look for the longest match, which makes lengths vary by chance.
 _LEVEL = 5
 # Units that close a word, so that a whole word saves more than its beginning does.
@@ -45,10 +44,14 @@ _WORD_END = 3
 # zstandard stores a block unchanged unless it shrinks by a few bytes; with this tail it always does.
 _TAIL = bytes(24)
 
-_STEM_LENGTHS = range(3, 13)
-_MIN_TEXTS = 3
-_MIN_LIFT = 20
-_MIN_CREDIT = 0.3
+# A word is *telling* if it has a stem, that is a beginning of these lengths or the whole word, which
+# toxic texts use this often, this many times as often as ordinary ones, and with this much credit.
+_SHORTEST_STEM, _LONGEST_STEM = 3, 12
+_MIN_USES, _MIN_LIFT, _MIN_CREDIT = 3, 20, 0.3
+# Far more words than a dictionary has room for.
+_MAX_TELLING_WORDS = 100_000
+# A letter that no word goes on with. It keeps a mere beginning from being spelled with a word's end.
+_BROKEN_OFF = "\u01c3"
 
 
 @dataclass(frozen=True)
@@ -102,22 +105,19 @@ class ToxicityModel:
         return pa.array(_logistic(_features(counts[:, _counts_used(self.threshold)]) @ self.weights))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 5_000, sample_bytes: int = 12 << 20
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_bytes: int = 1 << 20) -> ToxicityModel:
     """Learn from the `doc_id, text` rows that `labels` (`doc_id, toxic`) marks with 0 or 1.
 
-    The dictionaries are trained on at most `sample_docs` documents and `sample_bytes` of each class.
-    Calibration uses every labelled row. Null ids and labels are left out, and of several labels for
-    one id a 1 wins. Without examples of both classes all texts get about the same score, which is
-    0.5 if there are no labels at all.
+    Word statistics and calibration use every labelled row; zstandard's trainer gets at most
+    `sample_bytes` of ordinary text. Null ids and labels are left out, and of several labels for one
+    id a 1 wins. Without toxic examples nothing is rejected, and without any labels all score 0.5.
     """
-    usable = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
+    usable = labels.where(F.isnotnull("doc_id") & F.col("toxic").try_cast("int").isin(0, 1))
     known = sized_for_join(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
-    texts = docs.select("doc_id", readable("text").alias("text"))
-    dictionaries = train_dictionaries(*_samples(texts, known, sample_docs, sample_bytes))
+    labelled = docs.select("doc_id", readable("text").alias("text")).join(known, "doc_id").drop("doc_id")
+    dictionaries = train_dictionaries(labelled.distinct(), sample_bytes)
 
-    counted = texts.join(known, "doc_id").select("toxic", dictionaries.window_counts("text").alias("counts"))
+    counted = labelled.select("toxic", dictionaries.window_counts("text").alias("counts"))
     options = F.array(*[F.array(*[F.col("counts")[n] for n in _counts_used(threshold)]) for threshold in _THRESHOLDS])
     cells = counted.withColumn("counts", F.transform("counts", _coarse)).select("toxic", F.posexplode(options))
     table = cells.groupBy("pos", "toxic", "col").count().collect()
@@ -127,15 +127,17 @@ def fit_toxicity(
     return ToxicityModel(dictionaries, best, tuple(fits[best][0].tolist()))
 
 
-def train_dictionaries(ordinary: pa.Array, toxic: pa.Array) -> Dictionaries:
-    """Train on texts of the two classes.
+def train_dictionaries(labelled: DataFrame, sample_bytes: int) -> Dictionaries:
+    """Train on distinct rows of `text, toxic`.
 
     The ordinary dictionary also gets the beginnings that ordinary words share with the telling ones,
     so that those save nothing.
     """
-    telling, beginnings = _telling_words(ordinary, toxic)
-    start, stop = next(slices(byte_lengths(ordinary), _TRAINING_BYTES // 3))
-    return Dictionaries(_trained(ordinary[start:stop]) + _trained(beginnings), _trained(telling))
+    labelled = materialize(labelled)
+    found = _telling_words(labelled).toArrow().sort_by("word")
+    telling, beginnings = (found[name].unique() for name in ("word", "beginning"))
+    ordinary = _sample(labelled.where("toxic = 0"), sample_bytes)
+    return Dictionaries(_trained(ordinary) + _trained(beginnings), _trained(telling))
 
 
 def calibrate(cells: np.ndarray, threshold: int, ridge: float = 0.05) -> tuple[np.ndarray, float]:
@@ -172,66 +174,47 @@ def _coarse(count: Column) -> Column:
     return F.pow(F.lit(2), F.round(4 * F.log2(count + 1)) / 4) - 1
 
 
-def _samples(texts: DataFrame, labels: DataFrame, most_docs: int, most_bytes: int) -> list[pa.Array]:
-    """Distinct ordinary and toxic texts, chosen by hash."""
-    ordinary, toxic = (labels.where(F.col("toxic") == n).orderBy(F.xxhash64("doc_id")).limit(most_docs) for n in (0, 1))
-    chosen = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id").select("toxic", "text").distinct()
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
-    fitting = chosen.where(F.octet_length("text") <= most_bytes // 2).withColumn("so_far", so_far)
-    sample = fitting.where(F.col("so_far") <= most_bytes).toArrow().sort_by("so_far")
-    return [sample["text"].filter(sample["toxic"].to_numpy() == n).combine_chunks() for n in (0, 1)]
-
-
-def _telling_words(ordinary: pa.Array, toxic: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The words of toxic texts whose stem is far rarer in ordinary ones, and their harmless beginnings."""
-    vocabularies = list(_vocabularies(toxic))
-    toxic_words = Counter(chain.from_iterable(vocabularies))
-    ordinary_words = Counter(chain.from_iterable(_vocabularies(ordinary)))
-    in_toxic, in_ordinary = Counter(), Counter()
-    for word, texts in toxic_words.items():
-        for stem in _stems(word):
-            in_toxic[stem] += texts
-    for word, texts in ordinary_words.items():
-        for stem in filter(in_toxic.__contains__, _stems(word)):
-            in_ordinary[stem] += texts
-
-    toxic_size, ordinary_size = toxic_words.total(), ordinary_words.total()
-
-    def harmless(stem: str) -> bool:
-        return in_toxic[stem] * ordinary_size <= _MIN_LIFT * in_ordinary[stem] * toxic_size
-
-    stem_of = {}
-    for word in toxic_words:
-        if stems := [stem for stem in _stems(word) if in_toxic[stem] >= _MIN_TEXTS and not harmless(stem)]:
-            stem_of[word] = stems[0]
+def _sample(texts: DataFrame, most_bytes: int) -> pa.Array:
+    """Whole texts of at most so many bytes in all, chosen by hash."""
+    size, dice = F.octet_length("text"), F.xxhash64("text")
+    fitting = texts.where(size <= most_bytes // 4)
+    chosen = fitting.where(F.pmod(dice, F.lit(fitting.agg(F.sum(size)).first()[0] or 1)) < 2 * most_bytes)
+    running = chosen.withColumn("so_far", F.sum(size).over(Window.partitionBy("toxic").orderBy(dice)))
+    return running.where(F.col("so_far") <= most_bytes).toArrow().sort_by("so_far")["text"].combine_chunks()
+
+
+def _telling_words(labelled: DataFrame) -> DataFrame:
+    """The telling words of toxic texts, each `word` with its longest `beginning` that is harmless."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(PLAIN_WORD), 0))
+    uses = labelled.select("toxic", F.xxhash64("text").alias("text_hash"), words.alias("words"))
+    uses = uses.select("toxic", "text_hash", F.explode("words").alias("word"))
+    counted = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+    counted, sizes = materialize_measuring(counted, F.array(F.sum("toxic"), F.sum("ordinary")))
+    toxic_size, ordinary_size = (float(size or 0) for size in sizes)
+
+    ended = F.concat("word", F.lit(" "))
+    stems = [F.substring(ended, 1, length) for length in range(_SHORTEST_STEM, _LONGEST_STEM + 1)]
+    by_stem = counted.withColumn("stem", F.explode(F.array_distinct(F.array(*stems, ended))))
+    harmless = (F.sum("toxic") * ordinary_size <= _MIN_LIFT * F.sum("ordinary") * toxic_size).alias("harmless")
+    judged = by_stem.groupBy("stem").agg(F.sum("toxic").alias("uses"), harmless)
+    judged = judged.where(F.col("uses") >= F.when(F.col("harmless"), 1).otherwise(_MIN_USES))
+    shortest_telling = F.min(F.when(~F.col("harmless"), F.struct("stem", "uses"))).alias("telling")
+    longest_harmless = F.max(F.when(F.col("harmless"), F.col("stem")))
+    candidates = materialize(
+        lookup(by_stem.where("toxic > 0"), judged, "stem")
+        .groupBy("word")
+        .agg(shortest_telling, F.concat_ws("", longest_harmless, F.lit(_BROKEN_OFF)).alias("beginning"))
+        .where(F.isnotnull("telling"))
+        .select("word", "beginning", "telling.*")
+    )
 
     # Every text shares one credit among its stems. The many rare words of a much-copied text get little.
-    credit = Counter()
-    for vocabulary in vocabularies:
-        stems = {stem_of[word] for word in vocabulary if word in stem_of}
-        mentions = sum(in_toxic[stem] for stem in stems)
-        credit.update({stem: in_toxic[stem] / mentions for stem in stems})
-
-    telling = sorted(word for word, stem in stem_of.items() if credit[stem] >= _MIN_CREDIT)
-    # A beginning that is not a whole word gets a last letter that no such word has, and so no word end.
-    beginnings = {max(filter(harmless, _stems(word)), key=len, default="") + "ǃ" for word in telling}
-    return pa.array(telling, pa.string()), pa.array(sorted(beginnings), pa.string())
-
-
-def _stems(word: str) -> list[str]:
-    """The word's beginnings, shortest first; the last is the whole word followed by a space."""
-    return [*(word[:length] for length in _STEM_LENGTHS if length <= len(word)), f"{word} "]
-
-
-def _vocabularies(texts: pa.Array) -> Iterator[list[str]]:
-    """The distinct words of each text."""
-    spelled: dict[str, str] = {}
-    for start, stop in slices(byte_lengths(texts)):
-        words = plain_words(texts[start:stop])
-        letters = words.units.tobytes().decode("utf-32-le")
-        found = [letters[first:end] for first, end in zip(words.starts.tolist(), words.ends.tolist())]
-        for first, end in pairwise(words.bounds.tolist()):
-            yield [spelled.setdefault(word, word) for word in dict.fromkeys(found[first:end])]
+    per_text = lookup(uses.where("toxic = 1"), candidates, "word").groupBy("text_hash")
+    per_text = per_text.agg(F.collect_set(F.struct("stem", "uses")).alias("stems"))
+    shares = per_text.withColumn("all_uses", F.expr("aggregate(stems.uses, 0L, (sum, uses) -> sum + uses)"))
+    credits = shares.select(F.inline("stems"), "all_uses").groupBy("stem").agg(F.expr("sum(uses / all_uses) AS credit"))
+    telling = lookup(candidates, credits.where(F.col("credit") >= _MIN_CREDIT), "stem")
+    return telling.orderBy(F.desc("uses"), "word").limit(_MAX_TELLING_WORDS)
 
 
 def _trained(texts: pa.Array) -> bytes:

@@ -18,6 +18,9 @@ _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 # Kana and Chinese characters, which are written without spaces between words.
 _UNSPACED = (0x3040, 0xA000)
 
+# What `plain_words` takes for a word, as a pattern for Spark.
+PLAIN_WORD = r"[\p{L}\p{M}\p{N}&&[^\u3040-\u9fff]]+|[\p{L}\p{M}\p{N}]"
+
 
 class Words(NamedTuple):
     """Word i is `units[starts[i]:ends[i]]`.
