@@ -64,13 +64,16 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, intake: Intake =
     return spark.readStream.schema(schema).options(**intake.file_options).parquet(path)
 
 
-def stream_added_rows(table: Table, schema: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
+def stream_added_rows(
+    table: Table, schema: str, intake: Intake = DEFAULT_INTAKE, compactable: bool = False
+) -> DataFrame:
     """The rows of a table that only grows, without its partition column.
 
-    Rows whose files are compacted meanwhile come with the new files instead, and may come twice.
+    If it is `compactable`, rows whose files vanish come with the new files instead, and may come twice.
+    Otherwise a missing file is an error.
     """
     table.folder.make()
-    reader = table.spark.readStream.schema(schema).options(**intake.file_options, ignoreMissingFiles=True)
+    reader = table.spark.readStream.schema(schema).options(**intake.file_options, ignoreMissingFiles=compactable)
     return reader.parquet(table.path, recursiveFileLookup=True)
 
 
@@ -124,7 +127,7 @@ def stream_records(
     if servers:
         return kafka.stream_topics(spark, servers, topics.pattern, start, intake.max_records)
     if table := Table.find(spark, source):
-        records = with_positions(stream_added_rows(table, schemas.RECORDS, intake))
+        records = with_positions(stream_added_rows(table, schemas.RECORDS, intake, compactable=True))
     else:
         records = stream_parquet(spark, source, schemas.RECORDS, intake)
     if start != LATEST:

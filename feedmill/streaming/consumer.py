@@ -111,7 +111,7 @@ class FeedToTopRepos:
 
     def stages(self, polls: DataFrame, intake: Intake = DEFAULT_INTAKE) -> list[list[Job]]:
         """The jobs to run on a stream of polls; the topics are read an `intake` at a time."""
-        records = stream_added_rows(self.records.table, PUBLISHED_ELEMENTS, intake)
+        records = stream_added_rows(self.records.table, PUBLISHED_ELEMENTS, intake, compactable=True)
         return [[batch_job("topics", polls, self._publish)], [self.ingest.job("events", records)]]
 
     def read(self) -> DataFrame:
