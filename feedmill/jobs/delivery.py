@@ -38,12 +38,17 @@ def bounded_delivery_check(records: DataFrame, max_rows: int | None = None, time
 
     threading.Thread(target=cancel_when_due, daemon=True).start()
     context.addJobTag(tag)
+    too_slow = TimeoutError(f"the topics were not read within {timeout} seconds")
     try:
-        return materialize(delivery_check(records))
+        topics = materialize(delivery_check(records))
     except Exception as error:
         if expired.is_set():
-            raise TimeoutError(f"the topics were not read within {timeout} seconds") from error
+            raise too_slow from error
         raise
     finally:
         finished.set()
         context.removeJobTag(tag)
+    # Short jobs can all end between two cancellations.
+    if expired.is_set():
+        raise too_slow
+    return topics
