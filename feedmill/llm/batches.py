@@ -8,14 +8,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import as_column
 from feedmill.session import share_package
 
+BATCH_BYTES = 1 << 22
 SLICE_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers() -> None:
+    """Let Python workers import this package, and have Spark send them `BATCH_BYTES` at a time.
+
+    Its default batches are 16 times as large, and the JVM and the worker each hold several copies of
+    one. This is the only setting that these operators change, and only if the session leaves it open.
+    """
+    share_package()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def readable(text: Column | str) -> Column:
     """The text with null as empty, and U+FFFD for bytes that are not UTF-8."""
@@ -24,7 +39,7 @@ def readable(text: Column | str) -> Column:
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """One value per text, computed on slices of about `SLICE_BYTES` of `readable` texts."""
-    share_package()
+    prepare_workers()
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[start:stop]) for start, stop in slices(byte_lengths(texts))])

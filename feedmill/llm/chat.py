@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.batches import map_texts, readable
-from feedmill.session import share_package
+from feedmill.llm.batches import map_texts, prepare_workers, readable
 
 # The names under which each role appears in transcripts.
 ROLE_NAMES = {
@@ -136,7 +135,7 @@ def fit_transcripts(examples: DataFrame) -> TranscriptModel:
     Lines count from 0. Lines before the first opening, and turns of a null or unknown role, teach
     nothing. Without examples the model is the prior.
     """
-    share_package()
+    prepare_workers()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(prior_counts().shape, np.int64)

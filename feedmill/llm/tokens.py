@@ -14,14 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from feedmill.llm.batches import byte_lengths, offsets_of, ranges, slices, utf8
-from feedmill.session import share_package
+from feedmill.llm.batches import BATCH_BYTES, byte_lengths, offsets_of, prepare_workers, ranges, slices, utf8
 
 # How much text to encode at a time: enough to make one pass over the remembered words cheap.
-ENCODING_BYTES = 1 << 22
+ENCODING_BYTES = BATCH_BYTES
 
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 _CALL_BYTES = 1 << 14
+_WORDS_AT_ONCE = 1 << 15
 _PROBE = "It's 12.5, isn't it?\nYes:  two\n\n spaces ;\tÉté à côté.\n1\n'll  \n x  ́e ΟΔΟΣ. 中文 a\r\nb "
 
 
@@ -56,7 +56,7 @@ class SharedTokenizer:
     """A tokenizer file, read once by the application and usable in any task."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        share_package()
+        prepare_workers()
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
     def encode(self, texts: pa.Array) -> TokenIds:
@@ -76,6 +76,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._forget()
         self.cuts_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -90,9 +91,12 @@ class WordEncoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
 
-        entries = self._entries(words.dictionary)
-        starts, sizes, which = self._bounds[entries], np.diff(self._bounds)[entries], words.indices.to_numpy()
-        ids = self._ids[ranges(starts[which], sizes[which])]
+        entries = self._entries(words.dictionary.cast(pa.string()))
+        starts, which = self._bounds[entries], words.indices.to_numpy()
+        sizes = self._bounds[entries + 1] - starts
+        parts = np.array_split(which, len(which) // _WORDS_AT_ONCE + 1)
+        ids = np.concatenate([self._ids[ranges(starts[part], sizes[part])] for part in parts], dtype=np.uint32)
+        pa.default_memory_pool().release_unused()
         return TokenIds(ids, offsets_of(sizes[which])[np.searchsorted(cuts, text_bounds)])
 
     def _entries(self, words: pa.Array) -> np.ndarray:
@@ -105,19 +109,20 @@ class WordEncoder:
 
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, sizes = [self._ids], [np.diff(self._bounds)]
+        ids, sizes = [self._ids], [self._bounds[-1:]]
         for start, stop in slices(byte_lengths(new), _CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(new[start:stop].to_pylist(), add_special_tokens=False)
             found = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            ids.append(np.fromiter(chain.from_iterable(found), self._id_type))
             sizes.append(np.fromiter(map(len, found), np.int64))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._bounds = np.concatenate(ids), offsets_of(np.concatenate(sizes))
+        self._ids = np.concatenate(ids)
+        self._bounds = np.concatenate([self._bounds[:-1], np.cumsum(np.concatenate(sizes), dtype=np.int32)])
         return entries
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.string())
+        self._ids, self._bounds = np.empty(0, self._id_type), np.zeros(1, np.int32)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
