@@ -20,7 +20,8 @@ from feedmill.llm.batches import BATCH_BYTES, byte_lengths, offsets_of, prepare_
 ENCODING_BYTES = BATCH_BYTES
 
 _MEMORY_BYTES = 32 << 20
-_CALL_BYTES = 1 << 14
+# New words go to the tokenizer a few hundred at a time, which stay in the processor's cache.
+_CALL_BYTES = 1 << 11
 _WORDS_AT_ONCE = 1 << 15
 _PROBE = "It's 12.5, isn't it?\nYes:  two\n\n spaces ;\tÉté à côté.\n1\n'll  \n x  ́e ΟΔΟΣ. 中文 a\r\nb "
 
