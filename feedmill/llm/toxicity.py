@@ -8,7 +8,7 @@ windows, are calibrated on labels.
 A toxic text is mostly ordinary words, so dictionaries trained on whole texts differ mainly by
 chance. Two steps make the difference in length mean something:
 
-- The toxic dictionary is trained on the words that set toxic texts apart, on top of the ordinary
+- The toxic dictionary holds all the words that set toxic texts apart, on top of the ordinary
   one. An ordinary window then compresses equally well with both.
 - Before compression each character is chained to those before it in its word, so that only
   beginnings of words match, and never an offensive word inside a harmless one.
@@ -17,6 +17,7 @@ chance. Two steps make the difference in length mean something:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import lists, map_texts, offsets_of, ranges, readable, sums
+from feedmill.llm.near_dedup import group_near_copies
 from feedmill.llm.rows import sized_for_join
 from feedmill.llm.words import PLAIN_WORD, plain_words
 from feedmill.operators.joins import lookup
@@ -36,6 +38,7 @@ WINDOW_WORDS = 16
 
 # The savings, in bytes per window, among which calibration chooses its threshold.
 _THRESHOLDS = range(1, 13)
+# What zstandard's trainer makes of ordinary text. Lists of words take whatever room they need.
 _DICTIONARY_BYTES = 32 << 10
 # Lower levels do not look for the longest match, which makes lengths vary by chance.
 _LEVEL = 5
@@ -48,8 +51,8 @@ _TAIL = bytes(24)
 # toxic texts use this often, this many times as often as ordinary ones, and with this much credit.
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 _MIN_USES, _MIN_LIFT, _MIN_CREDIT = 3, 20, 0.3
-# Far more words than a dictionary has room for.
-_MAX_TELLING_WORDS = 100_000
+# Sums of weights are rounded, so that the shares of a group add up to one in any order.
+_WEIGHT_DIGITS = 6
 # A letter that no word goes on with. It keeps a mere beginning from being spelled with a word's end.
 _BROKEN_OFF = "\u01c3"
 
@@ -66,8 +69,7 @@ class Dictionaries:
         windows, bounds = _windows(texts)
         padded = [window + _TAIL for window in windows]
         ordinary, toxic = (
-            np.fromiter(map(len, map(_compressor(content).compress, padded)), np.int64)
-            for content in (self.ordinary, self.toxic + self.ordinary)
+            np.fromiter(map(len, map(compressor.compress, padded)), np.int64) for compressor in _compressors(self)
         )
         counts = np.column_stack([np.diff(bounds), *(sums(ordinary - toxic >= n, bounds) for n in _THRESHOLDS)])
         return lists(counts.ravel(), np.arange(len(texts) + 1) * counts.shape[1])
@@ -108,9 +110,10 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_bytes: int = 1 << 20) -> ToxicityModel:
     """Learn from the `doc_id, text` rows that `labels` (`doc_id, toxic`) marks with 0 or 1.
 
-    Word statistics and calibration use every labelled row; zstandard's trainer gets at most
-    `sample_bytes` of ordinary text. Null ids and labels are left out, and of several labels for one
-    id a 1 wins. Without toxic examples nothing is rejected, and without any labels all score 0.5.
+    Word statistics and calibration use every labelled row, and in the statistics a group of near
+    copies weighs as much as one text; zstandard's trainer gets at most `sample_bytes` of ordinary
+    text. Null ids and labels are left out, and of several labels for one id a 1 wins. Without toxic
+    examples nothing is rejected, and without any labels all score 0.5.
     """
     usable = labels.where(F.isnotnull("doc_id") & F.col("toxic").try_cast("int").isin(0, 1))
     known = sized_for_join(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
@@ -131,13 +134,13 @@ def train_dictionaries(labelled: DataFrame, sample_bytes: int) -> Dictionaries:
     """Train on distinct rows of `text, toxic`.
 
     The ordinary dictionary also gets the beginnings that ordinary words share with the telling ones,
-    so that those save nothing.
+    so that those save nothing. Both lists are kept whole, however long they are.
     """
-    labelled = materialize(labelled)
+    labelled = _weighted(materialize(labelled.withColumn("doc_id", F.monotonically_increasing_id())))
     found = _telling_words(labelled).toArrow().sort_by("word")
     telling, beginnings = (found[name].unique() for name in ("word", "beginning"))
-    ordinary = _sample(labelled.where("toxic = 0"), sample_bytes)
-    return Dictionaries(_trained(ordinary) + _trained(beginnings), _trained(telling))
+    ordinary = _sample(labelled.where("toxic = 0 AND leads"), sample_bytes)
+    return Dictionaries(_trained(ordinary) + _spelled(beginnings), _spelled(telling))
 
 
 def calibrate(cells: np.ndarray, threshold: int, ridge: float = 0.05) -> tuple[np.ndarray, float]:
@@ -183,12 +186,25 @@ def _sample(texts: DataFrame, most_bytes: int) -> pa.Array:
     return running.where(F.col("so_far") <= most_bytes).toArrow().sort_by("so_far")["text"].combine_chunks()
 
 
+def _weighted(labelled: DataFrame) -> DataFrame:
+    """Near copies with the same label share a `weight` of one, and one of them `leads` the group."""
+    group = ["component_id", "toxic"]
+    members = group_near_copies(labelled).join(labelled.select("doc_id", "toxic"), "doc_id")
+    members = materialize(members.select("doc_id", "text_hash", *group))
+    shares = members.groupBy(*group).agg((1 / F.count("*")).alias("weight"), F.min("text_hash").alias("leader"))
+    copies = lookup(members, shares.where("weight < 1"), group)
+    copies = sized_for_join(copies.selectExpr("doc_id", "weight", "text_hash = leader AS leads"))
+    return labelled.join(copies, "doc_id", "left").fillna({"weight": 1.0, "leads": True})
+
+
 def _telling_words(labelled: DataFrame) -> DataFrame:
-    """The telling words of toxic texts, each `word` with its longest `beginning` that is harmless."""
+    """The telling words of weighted texts, each `word` with its longest `beginning` that is harmless."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(PLAIN_WORD), 0))
-    uses = labelled.select("toxic", F.xxhash64("text").alias("text_hash"), words.alias("words"))
-    uses = uses.select("toxic", "text_hash", F.explode("words").alias("word"))
-    counted = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+    uses = labelled.select("toxic", "doc_id", "weight", words.alias("words"))
+    uses = uses.select("toxic", "doc_id", "weight", F.explode("words").alias("word"))
+    counted = uses.groupBy("word").agg(
+        F.expr("sum(weight * toxic) AS toxic"), F.expr("sum(weight * (1 - toxic)) AS ordinary")
+    )
     counted, sizes = materialize_measuring(counted, F.array(F.sum("toxic"), F.sum("ordinary")))
     toxic_size, ordinary_size = (float(size or 0) for size in sizes)
 
@@ -197,7 +213,7 @@ def _telling_words(labelled: DataFrame) -> DataFrame:
     by_stem = counted.withColumn("stem", F.explode(F.array_distinct(F.array(*stems, ended))))
     harmless = (F.sum("toxic") * ordinary_size <= _MIN_LIFT * F.sum("ordinary") * toxic_size).alias("harmless")
     judged = by_stem.groupBy("stem").agg(F.sum("toxic").alias("uses"), harmless)
-    judged = judged.where(F.col("uses") >= F.when(F.col("harmless"), 1).otherwise(_MIN_USES))
+    judged = judged.where("uses > 0").where(F.col("harmless") | (F.round("uses", _WEIGHT_DIGITS) >= _MIN_USES))
     shortest_telling = F.min(F.when(~F.col("harmless"), F.struct("stem", "uses"))).alias("telling")
     longest_harmless = F.max(F.when(F.col("harmless"), F.col("stem")))
     candidates = materialize(
@@ -208,13 +224,19 @@ def _telling_words(labelled: DataFrame) -> DataFrame:
         .select("word", "beginning", "telling.*")
     )
 
-    # Every text shares one credit among its stems. The many rare words of a much-copied text get little.
-    per_text = lookup(uses.where("toxic = 1"), candidates, "word").groupBy("text_hash")
+    # Every text shares its weight as credit among its stems, so rare words beside a common insult get little.
+    per_text = lookup(uses.where("toxic = 1"), candidates, "word").groupBy("doc_id", "weight")
     per_text = per_text.agg(F.collect_set(F.struct("stem", "uses")).alias("stems"))
-    shares = per_text.withColumn("all_uses", F.expr("aggregate(stems.uses, 0L, (sum, uses) -> sum + uses)"))
-    credits = shares.select(F.inline("stems"), "all_uses").groupBy("stem").agg(F.expr("sum(uses / all_uses) AS credit"))
-    telling = lookup(candidates, credits.where(F.col("credit") >= _MIN_CREDIT), "stem")
-    return telling.orderBy(F.desc("uses"), "word").limit(_MAX_TELLING_WORDS)
+    shares = per_text.withColumn("all_uses", F.expr("aggregate(stems.uses, 0D, (sum, uses) -> sum + uses)"))
+    shares = shares.select(F.inline("stems"), "weight", "all_uses")
+    credits = shares.groupBy("stem").agg(F.expr("sum(weight * uses / all_uses) AS credit"))
+    telling = lookup(candidates, credits.where(F.round("credit", _WEIGHT_DIGITS) >= _MIN_CREDIT), "stem")
+    return telling.select("word", "beginning")
+
+
+def _spelled(words: pa.Array) -> bytes:
+    """Dictionary content that holds every one of the words."""
+    return b"".join(_windows(words)[0])
 
 
 def _trained(texts: pa.Array) -> bytes:
@@ -227,14 +249,32 @@ def _trained(texts: pa.Array) -> bytes:
     return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=6).as_bytes()
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """Matches against the content only; entropy tables of its own would blur the comparison."""
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, min_match=6, source_size=512, dict_size=3 * _DICTIONARY_BYTES
+def _compressors(dictionaries: Dictionaries) -> list[zstandard.ZstdCompressor]:
+    """The ordinary and the toxic compressor."""
+    settings, indexed = _indexed(dictionaries)
+    return [zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings) for dictionary in indexed]
+
+
+@lru_cache(maxsize=1)
+def _indexed(
+    dictionaries: Dictionaries,
+) -> tuple[zstandard.ZstdCompressionParameters, list[zstandard.ZstdCompressionDict]]:
+    """Both dictionaries as raw content under equal settings; entropy tables would blur the comparison."""
+    contents = [_TAIL + dictionaries.ordinary, _TAIL + dictionaries.toxic + dictionaries.ordinary]
+    settings = _settings(len(contents[1]))
+    indexed = [zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) for content in contents]
+    for dictionary in indexed:
+        dictionary.precompute_compress(compression_params=settings)
+    return settings, indexed
+
+
+def _settings(content_bytes: int) -> zstandard.ZstdCompressionParameters:
+    """Window and tables grow with the content, as zstandard forgets whatever they have no room for."""
+    bits = max(content_bytes, 3 * _DICTIONARY_BYTES).bit_length()
+    room = {"window_log": bits, "chain_log": bits, "hash_log": bits + 1}
+    return zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, min_match=6, source_size=512, dict_size=3 * _DICTIONARY_BYTES, **room
     )
-    dictionary = zstandard.ZstdCompressionDict(_TAIL + content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import zlib
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from feedmill.llm import queries
-from feedmill.llm.toxicity import fit_toxicity
+from feedmill.llm.toxicity import fit_toxicity, train_dictionaries
 from tests.comparison import rows_of
-from tests.llm.made_up import ODD_DOCS, docs_of, prose, stored, table, with_clashes
+from tests.llm.made_up import ODD_DOCS, changed, docs_of, prose, stored, table, with_clashes
 
 # Insults made up for these tests.
 INSULTS = ["grobnik", "zlurp", "quexwit"]
@@ -21,6 +23,18 @@ def insulting(seed: int) -> str:
     return " ".join(f"{prose(3 * seed + n, 20)} {INSULTS[(seed + n) % 3]}" for n in range(2))
 
 
+def many_insults(count: int, seed: int = 0) -> list[str]:
+    """Random letters, made up to stand for a large toxic vocabulary."""
+    dice = random.Random(seed)
+    return ["".join(dice.choices(ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def known_words(dictionaries, words: list[str]) -> int:
+    """How many of the words make an ordinary window suspect even at the highest threshold."""
+    windows = pa.array([f"that is the {word} in it" for word in words])
+    return sum(counts[-1] for counts in dictionaries.count_windows(windows).to_pylist())
+
+
 def labels_of(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
@@ -58,6 +72,36 @@ def test_insults_count_anywhere_in_a_text_but_not_inside_other_words(spark, mode
     assert rows_of(scored, "doc_id", "predicted") == [(0, 1), (1, 1), (2, 0)]
 
 
+def test_a_large_vocabulary_is_recalled_in_held_out_texts(spark):
+    insults = many_insults(4_000)
+    toxic = [f"{prose(n, 10)} {insult}" for n, insult in enumerate(insults * 3)]
+    texts = toxic + [prose(20_000 + n, 11) for n in range(len(toxic))]
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    fitted = fit_toxicity(docs_of(spark, list(enumerate(texts))), labels)
+    held_out = [f"{prose(50_000 + n, 10)} {insult}" for n, insult in enumerate(insults)]
+    harmless = [prose(60_000 + n, 11) for n in range(len(insults))]
+    assert (fitted.probabilities(pa.array(held_out)).to_numpy() >= 0.7).mean() > 0.99
+    assert (fitted.probabilities(pa.array(harmless)).to_numpy() >= 0.7).mean() < 0.02
+    assert len(fitted.dictionaries.toxic) > 32 << 10
+
+
+def test_every_word_of_a_huge_vocabulary_is_known(spark):
+    insults = [stem + ending for stem in many_insults(400) for ending in many_insults(300, seed=1)]
+    rows = [(" ".join(insults[at : at + 300]), 1) for at in range(0, len(insults), 300)]
+    rows += [(prose(n), 0) for n in range(100)]
+    dictionaries = train_dictionaries(table(spark, rows, text=pa.string(), toxic=pa.int32()), 1 << 20)
+    assert known_words(dictionaries, insults) == len(insults)
+
+
+def test_near_copies_count_as_one_text(spark):
+    rare = many_insults(40)
+    toxic, ordinary = " ".join([*rare, insulting(500)]), f"{prose(501, 80)} {INSULTS[0]}"
+    rows = [(prose(n, 100), 0) if n % 5 else (insulting(n), 1) for n in range(400)]
+    rows += [(changed(text, [50], n), label) for text, label in [(toxic, 1), (ordinary, 0)] for n in range(200)]
+    dictionaries = train_dictionaries(table(spark, rows, text=pa.string(), toxic=pa.int32()), 1 << 20)
+    assert (known_words(dictionaries, rare), known_words(dictionaries, INSULTS[:1])) == (0, 1)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = with_clashes(docs_of(spark, [*ODD_DOCS, (None, insulting(999))]))
     assert rows_of(model.score(docs), "predicted") == [(0,)] * len(ODD_DOCS) + [(1,)]
