@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.batches import lists, map_texts, offsets_of, ranges, readable, slices, sums
@@ -27,7 +27,7 @@ ERROR_RATE = 0.25
 MIN_WORDS = 8
 BLOCK_BYTES = 8 << 20
 
-_LEAKS = "array<struct<distance long, item_id long, start long, end long>>"
+_MATCHES = "array<struct<distance long, item_id long, start long, end long, short_quote boolean>>"
 # A longer piece is looked up by its beginning, which finds every exact occurrence as well.
 _LOOKUP_WORDS = 8
 _WINDOW_WORDS_AT_ONCE = 1 << 20
@@ -43,21 +43,23 @@ def flag_contaminated(
     """Add `leaks`, the items of `benchmark` (`item_id, text`) that each whole `text` holds, and `contaminated`.
 
     An item of n words may differ by `floor(error_rate * n)` inserted, deleted or replaced words. One
-    with fewer than `min_words` would occur by chance, so it matches only a text of just its words.
-    Each leak is `distance, item_id, start, end` for the item's closest occurrence, the first of equal
-    ones, in code points; the closest item comes first. The documents are read once for every
-    `block_bytes` of benchmark, which bounds what is broadcast.
+    with fewer than `min_words` may occur by chance, so it is a leak only in a text of just its words.
+    Where it stands unchanged in a longer text it is listed in `short_quotes`, for the caller to judge.
+    Each entry of the two lists is `distance, item_id, start, end` for the item's closest occurrence,
+    the first of equal ones, in code points; the closest item comes first. The documents are read once
+    for every `block_bytes` of benchmark, which bounds what is broadcast.
 
     Null, empty and wordless texts match nothing, on either side. Repeated items count once, and a
     null `item_id` is reported as null. Documents are judged row by row, repeated ones too, whatever
     their other columns hold; those with the names of the results are replaced. Without items all
     documents are clean, and no documents give no rows.
     """
-    flagged = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    flagged = docs.withColumn("leaks", F.array().cast(_MATCHES))
     for number, index in enumerate(_indexes(benchmark, error_rate, min_words, block_bytes)):
         flagged = materialize(flagged) if number else flagged
-        flagged = flagged.withColumn("leaks", F.concat("leaks", map_texts(partial(_search, index), "text", _LEAKS)))
-    return flagged.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+        flagged = flagged.withColumn("leaks", F.concat("leaks", _matches(index)))
+    leaks, quotes = (F.sort_array(_of_kind(F.col("leaks"), short_quote)) for short_quote in (False, True))
+    return flagged.withColumns({"leaks": leaks, "contaminated": F.size(leaks) > 0, "short_quotes": quotes})
 
 
 def drop_contaminated(
@@ -66,11 +68,16 @@ def drop_contaminated(
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    reject_short_quotes: bool = False,
 ) -> DataFrame:
-    """The rows in which `flag_contaminated` finds nothing, with their columns unchanged."""
+    """The rows in which `flag_contaminated` finds no leak, with their columns unchanged.
+
+    With `reject_short_quotes`, rows that have `short_quotes` go as well.
+    """
     for number, index in enumerate(_indexes(benchmark, error_rate, min_words, block_bytes)):
         docs = materialize(docs) if number else docs
-        docs = docs.where(F.size(map_texts(partial(_search, index), "text", _LEAKS)) == 0)
+        found = _matches(index)
+        docs = docs.where(F.size(found if reject_short_quotes else _of_kind(found, short_quote=False)) == 0)
     return docs
 
 
@@ -80,8 +87,8 @@ class PieceIndex:
     def __init__(self, item_ids: pa.Array, texts: pa.Array, error_rate: float, min_words: int) -> None:
         words = plain_words(texts)
         self._item_ids, self._words, self._bounds, self._sizes = item_ids, words.hashes(), words.bounds, words.counts
-        self._whole_only = self._sizes < min_words
-        self._budgets = np.where(self._whole_only, 0, (self._sizes * error_rate).astype(np.int64))
+        self._short = self._sizes < min_words
+        self._budgets = np.where(self._short, 0, (self._sizes * error_rate).astype(np.int64))
         self._item_words = _Sieve(mix(self._words + words.owners().view(np.uint64)))
 
         cuts = np.where(self._sizes > 0, self._budgets + 1, 0)
@@ -97,15 +104,18 @@ class PieceIndex:
         self._lengths, self._pieces = set(length.tolist()), _Sieve(keys)
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """For each text a list of `distance, item_id, start, end`."""
+        """For each text a list of `distance, item_id, start, end, short_quote`."""
         words = plain_words(texts)
         hashes = words.hashes()
         closest: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text, item, first, stop in self._windows(hashes, words.bounds):
+            to_beat = closest.get((text, item), [self._budgets[item] + 1])[0]
+            if to_beat == 0:
+                continue
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
             window = hashes[first:stop].tolist()
             distance, end = closest_occurrence(pattern, window)
-            if distance < closest.get((text, item), [self._budgets[item] + 1])[0]:
+            if distance < to_beat:
                 _, length = closest_occurrence(pattern[::-1], window[:end][::-1])
                 start, stop = words.starts[first + end - length], words.ends[first + end - 1]
                 closest[text, item] = distance, start - words.text_starts[text], stop - words.text_starts[text]
@@ -113,6 +123,7 @@ class PieceIndex:
         found = np.array(sorted((*key, *leak) for key, leak in closest.items()), np.int64).reshape(-1, 5)
         text, item, distance, start, end = found.T
         fields = {"distance": distance, "item_id": self._item_ids.take(item), "start": start, "end": end}
+        fields["short_quote"] = self._short[item] & (words.counts[text] > self._sizes[item])
         return lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(text, np.arange(len(texts) + 1)))
 
     def _hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,8 +146,7 @@ class PieceIndex:
         aligned, budget = position - self._offsets[piece], self._budgets[item]
         first = np.maximum(aligned - budget, bounds[text])
         stop = np.minimum(aligned + self._sizes[item] + budget, bounds[text + 1])
-        possible = ~self._whole_only[item] | (np.diff(bounds)[text] == self._sizes[item])
-        windows = _merged(np.column_stack([text, item, first, stop])[possible])
+        windows = _merged(np.column_stack([text, item, first, stop]))
 
         # Most hits are common phrases, around which too few of the item's words occur.
         for start, end in slices(windows[:, 3] - windows[:, 2], _WINDOW_WORDS_AT_ONCE):
@@ -203,5 +213,15 @@ def _indexes(benchmark: DataFrame, error_rate: float, min_words: int, block_byte
         yield benchmark.sparkSession.sparkContext.broadcast(PieceIndex(item_ids, texts, error_rate, min_words))
 
 
+def _matches(index: Broadcast) -> Column:
+    return map_texts(partial(_search, index), "text", _MATCHES)
+
+
+def _of_kind(matches: Column, short_quote: bool) -> Column:
+    """`distance, item_id, start, end` of the short quotes among the matches, or of the leaks."""
+    chosen = F.filter(matches, lambda match: match["short_quote"] == short_quote)
+    return F.transform(chosen, lambda match: match.dropFields("short_quote"))
+
+
 def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
     return index.value.search(texts)

@@ -57,10 +57,14 @@ WINDOW best_first AS (PARTITION BY content ORDER BY n_chars DESC, doc_id NULLS L
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, with the closest item and where it stands."""
+    """Whether each document holds benchmark items, with the closest item and where it stands.
+
+    `n_short_quotes` counts the items that it quotes exactly but that are too short to prove a leak.
+    """
     flagged = flag_contaminated(spread(read(spark, data_dir, "documents")), read(spark, data_dir, "benchmark"))
     closest = [F.get("leaks", 0)[name].alias(name) for name in ("item_id", "distance", "start", "end")]
-    return flagged.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), *closest)
+    quotes = F.size("short_quotes").cast("long").alias("n_short_quotes")
+    return flagged.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), *closest, quotes)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,21 @@ def test_edited_items_odd_rows_and_clashing_columns(spark, block_bytes):
     assert kept.columns == docs.columns and (len(flagged), kept.count()) == (len(rows), len(rows) - len(found))
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 30])
+def test_short_items_inside_longer_texts_are_reported_apart(spark, block_bytes):
+    short = prose(9, 6)
+    texts = [f"{prose(3)} {short} {prose(4)} {short}", short, f"{short} {ITEM}", f"{prose(3)} {changed(short, [2])}"]
+    docs, items = docs_of(spark, list(enumerate(texts))), items_of(spark, [(1, ITEM), (2, short)])
+    flagged = sorted(flag_contaminated(docs, items, block_bytes=block_bytes).collect())
+    quotes = [(0, 2, at, at + len(short)) for at in (len(prose(3)) + 1, 0)]
+    assert [row.short_quotes for row in flagged] == [quotes[:1], [], quotes[1:], []]
+    assert [[leak.item_id for leak in row.leaks] for row in flagged] == [[], [2], [1], []]
+    assert [row.contaminated for row in flagged] == [False, True, True, False]
+    for reject, ids in [(False, [(0,), (3,)]), (True, [(3,)])]:
+        kept = drop_contaminated(docs, items, block_bytes=block_bytes, reject_short_quotes=reject)
+        assert rows_of(kept, "doc_id") == ids
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(docs_of(spark, []), items_of(spark, ITEMS)).isEmpty()
     assert rows_of(flag_contaminated(docs_of(spark, LEAKING[:1]), items_of(spark, [])), "contaminated") == [(False,)]
