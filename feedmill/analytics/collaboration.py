@@ -9,7 +9,7 @@ from feedmill.functions.columns import present
 from feedmill.functions.times import MICROS_PER_SECOND, MINUTE
 from feedmill.operators.communities import two_sided_communities
 from feedmill.operators.graphs import connected_components
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import lookup, shuffled_lookup
 from feedmill.operators.ordered import neighbours, time_block
 from feedmill.operators.overlap import overlapping_pairs
 from feedmill.operators.similarity import nearest_by_jaccard
@@ -73,7 +73,7 @@ def communities(events: DataFrame) -> DataFrame:
     sides = two_sided_communities(materialize(_contributions(events)), "actor_login", "repo_name")
     nodes = _both_kinds(*sides, "community")
     sizes = nodes.groupBy("community").agg(F.count("*").alias("community_size"))
-    return lookup(nodes, sizes, "community").select(*nodes.columns, "community_size")
+    return shuffled_lookup(nodes, sizes, "community").select(*nodes.columns, "community_size")
 
 
 def _stars(events: DataFrame) -> DataFrame:

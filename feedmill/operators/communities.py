@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.graphs import both_ways
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import shuffled_lookup
 from feedmill.operators.ranking import first_per_group
 from feedmill.scratch import materialize, materialize_measuring
 
@@ -25,9 +25,28 @@ def two_sided_communities(edges: DataFrame, left: str, right: str) -> tuple[Data
 
     Passes go on until modularity no longer rises, and the best grouping is returned.
     """
-    weighted = edges
-    for side in (left, right):
-        weighted = lookup(weighted, edges.groupBy(side).agg(F.count("*").alias(_degree(side))), side, "left")
+    nodes = {side: _numbered(edges, side) for side in (left, right)}
+    for side, numbers in nodes.items():
+        edges = shuffled_lookup(edges, numbers, side, "left").drop(side).withColumnRenamed("number", side)
+
+    def named(members: DataFrame, side: str) -> DataFrame:
+        for column, kind in ((side, side), ("community", right)):
+            names = nodes[kind].select(F.col("number").alias(column), F.col(kind).alias("_name"))
+            members = shuffled_lookup(members, names, column).drop(column).withColumnRenamed("_name", column)
+        return materialize(members)
+
+    lefts, rights = _best_grouping(edges, left, right)
+    return named(lefts, left), named(rights, right)
+
+
+def _numbered(edges: DataFrame, side: str) -> DataFrame:
+    """The nodes of one side with their degree and a `number`, which sorts like the name but is cheaper to shuffle."""
+    degrees = edges.groupBy(side).agg(F.count("*").alias(_degree(side)))
+    return materialize(degrees.orderBy(side).withColumn("number", F.monotonically_increasing_id()))
+
+
+def _best_grouping(weighted: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """The `community` of each node of either side, from edges with the degrees of both ends."""
     edges, size = materialize_measuring(weighted, F.count("*"))
     size = float(size)
 
@@ -50,12 +69,12 @@ def _choose(edges: DataFrame, size: float, side: str, other: str, others: DataFr
     """Each node of `side` joins the community that it has most links to beyond chance."""
     volumes = others.groupBy("community").agg(F.sum(_degree(other)).alias("volume"))
     options = (
-        lookup(edges, others.select(other, "community"), other)
+        shuffled_lookup(edges, others.select(other, "community"), other)
         .groupBy(side, _degree(side), "community")
         .agg(F.count("*").alias("links"))
     )
     gain = F.col("links") * size - F.col(_degree(side)).cast("double") * F.col("volume")
-    best = first_per_group(lookup(options, volumes, "community"), [side], [gain.desc(), "community"])
+    best = first_per_group(shuffled_lookup(options, volumes, "community"), [side], [gain.desc(), "community"])
     return materialize(best.select(side, _degree(side), "community"))
 
 
@@ -63,8 +82,8 @@ def _links_between(
     edges: DataFrame, left: str, right: str, lefts: DataFrame, rights: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """`node, other, links` for pairs of communities, and each community's `volume` and links `inside`."""
-    ends = lookup(edges, lefts.select(left, F.col("community").alias("u")), left)
-    ends = lookup(ends, rights.select(right, F.col("community").alias("v")), right)
+    ends = shuffled_lookup(edges, lefts.select(left, F.col("community").alias("u")), left)
+    ends = shuffled_lookup(ends, rights.select(right, F.col("community").alias("v")), right)
     between = materialize(ends.select(both_ways("u", "v")).groupBy("node", "other").agg(F.count("*").alias("links")))
     inside = F.expr("sum(if(node = other, links, 0)) AS inside")
     return between, materialize(between.groupBy("node").agg(F.sum("links").cast("double").alias("volume"), inside))
@@ -80,15 +99,15 @@ def _modularity(volumes: DataFrame, size: float) -> float:
 def _merge(between: DataFrame, volumes: DataFrame, size: float, rights: DataFrame) -> DataFrame:
     """Relabel `rights` so that a community joins its best partner, if that is larger and stays."""
     volumes = volumes.drop("inside")
-    options = lookup(between.where("node != other"), volumes, "node")
-    options = lookup(options, volumes.toDF("other", "other_volume"), "other")
+    options = shuffled_lookup(between.where("node != other"), volumes, "node")
+    options = shuffled_lookup(options, volumes.toDF("other", "other_volume"), "other")
 
     gain = F.col("links") * 2 * size - F.col("volume") * F.col("other_volume")
     best = first_per_group(options.where(gain > 0), ["node"], [gain.desc(), "other"])
     wishes = best.where("volume < other_volume OR (volume = other_volume AND node > other)")
     wishes = materialize(wishes.select(F.col("node").alias("community"), "other"))
-    moves = lookup(wishes, wishes.select(F.col("community").alias("other")), "other", "left_anti")
-    moved = lookup(rights, moves, "community", "left")
+    moves = shuffled_lookup(wishes, wishes.select(F.col("community").alias("other")), "other", "left_anti")
+    moved = shuffled_lookup(rights, moves, "community", "left")
     return materialize(moved.withColumn("community", F.coalesce("other", "community")).drop("other"))
 
 

@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return _null_safe_join(rows.where(matchable) if how == "inner" else rows, table.where(matchable), keys, how)
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup` that broadcasts neither side, for algorithms that join in pass after pass.
+
+    A broadcast goes through the application's process. Spark limits each one by its compressed size,
+    but not their sum. A merge join stays on the executors, and can spill.
+    """
+    return lookup(rows, table.hint("merge"), on, how)
+
+
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], wanted: bool = True) -> DataFrame:
     """The rows whose key occurs in `others`, or does not; null matches null."""
     return _null_safe_join(rows, others.select(*keys).distinct(), keys, "left_semi" if wanted else "left_anti")
