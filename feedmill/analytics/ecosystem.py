@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import or_zero, present
 from feedmill.operators.dimensions import latest_snapshots
 from feedmill.operators.graphs import chain_roots, page_rank, shortest_hops
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import lookup, shuffled_lookup
 from feedmill.schemas import RELEASE
 from feedmill.scratch import materialize
 
@@ -45,7 +45,7 @@ def dependency_exposure(watchlists: DataFrame, snapshots: DataFrame, events: Dat
         .groupBy(name.alias("node"))
         .agg(F.max("event_ts").alias("last_release_ts"))
     )
-    exposed = lookup(shortest_hops(starts, links), releases, "node", "left")
+    exposed = shuffled_lookup(shortest_hops(starts, links), releases, "node", "left")
     return exposed.selectExpr("origin AS team_id", "node AS repo_name", "hops", "last_release_ts")
 
 

@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Passes are written to the shared folder, which keeps plans short and lets a lost executor cost a few
-passes at most. Spark then knows each side's size: it broadcasts a small one, and splits the hot
-keys of a large join. Only a few numbers per pass come back to the application.
+passes at most. Their joins are shuffled, since broadcasts would add up from pass to pass, and Spark
+splits the hot keys of a large lookup. Only a few numbers per pass come back to the application.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import shuffled_lookup
 from feedmill.scratch import ScratchTable, materialize
 
 # Keeping an order lets the leaves of a hub follow the same leader; changing it breaks up bad luck.
@@ -40,12 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = [F.struct(F.xxhash64(end, seed), F.col(end).alias("id")) for end in ("node", "other")]
         arcs = edges.select(both_ways("u", "v"))
         choices = arcs.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("choice"))
-        leaders = materialize(lookup(choices, choices.toDF("choice", "leader"), "choice").drop("choice"))
+        leaders = materialize(shuffled_lookup(choices, choices.toDF("choice", "leader"), "choice").drop("choice"))
         merges.append(leaders)
         edges = materialize(_contract(edges, leaders))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = lookup(earlier, later.toDF("leader", "final"), "leader", "left")
+        onward = shuffled_lookup(earlier, later.toDF("leader", "final"), "leader", "left")
         return onward.select("node", F.coalesce("final", "leader").alias("leader"))
 
     return reduce(follow, reversed(merges))
@@ -62,7 +62,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     while True:
         above = climbing.union(arrived).toDF("ancestor", "next", "further", "next_is_root")
         jumped = materialize(
-            lookup(climbing, above, "ancestor", "left").selectExpr(
+            shuffled_lookup(climbing, above, "ancestor", "left").selectExpr(
                 "node",
                 "coalesce(next, ancestor) AS ancestor",
                 "depth + coalesce(further, 0) AS depth",
@@ -85,8 +85,8 @@ def shortest_hops(starts: DataFrame, links: DataFrame) -> DataFrame:
         layer = reached.append(fresh.withColumn("hops", F.lit(hops)))
         if layer.isEmpty():
             break
-        onward = lookup(layer, links, "node").select("origin", F.col("target").alias("node"))
-        fresh = onward.distinct().join(reached.read(), ["origin", "node"], "left_anti")
+        onward = shuffled_lookup(layer, links, "node").select("origin", F.col("target").alias("node"))
+        fresh = onward.distinct().join(reached.read().hint("merge"), ["origin", "node"], "left_anti")
     return reached.read()
 
 
@@ -112,7 +112,7 @@ def page_rank(adjacency: DataFrame, passes: int, damping: float) -> DataFrame:
         even_shares.insert(0, (1 - travelling) / totals.get(0, 1.0))
 
     score = F.sum(F.col("weight") * F.get(F.lit(even_shares), "length")).alias("score")
-    return waves.groupBy("node").agg(score).join(nodes, "node")
+    return waves.groupBy("node").agg(score).join(nodes.hint("merge"), "node")
 
 
 def _waves(nodes: DataFrame, links: DataFrame, longest: int) -> DataFrame:
@@ -123,7 +123,7 @@ def _waves(nodes: DataFrame, links: DataFrame, longest: int) -> DataFrame:
     for length in range(longest + 1):
         if length:
             # A wave is already partitioned by node, and the waves of one write share a shuffle of the links.
-            sent = links.join(wave, "node").groupBy(F.col("target").alias("node"))
+            sent = links.join(wave.hint("merge"), "node").groupBy(F.col("target").alias("node"))
             wave = sent.agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))
         pending.append(wave.withColumn("length", F.lit(length)))
         if length == longest or (length and length % _WAVES_PER_WRITE == 0):
@@ -135,5 +135,5 @@ def _waves(nodes: DataFrame, links: DataFrame, longest: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     for end in ("u", "v"):
-        edges = lookup(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = shuffled_lookup(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
     return edges.where("u != v").selectExpr("least(u, v) AS u", "greatest(u, v) AS v").distinct()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from feedmill.analytics import collaboration
+from feedmill.analytics import collaboration, ecosystem
+from feedmill.operators.graphs import chain_roots, connected_components, page_rank
 from feedmill.scratch import ScratchTable, materialize
 from tests.comparison import assert_same_rows, rows_of
-from tests.made_up import event, frame_of
+from tests.made_up import at, event, frame_of
 
 
 @pytest.fixture
@@ -36,3 +37,34 @@ def test_communities_stay_on_the_executors(spark, without_broadcasts):
     shared = [("actor", "ann"), ("actor", "bob"), ("repo", "a/one"), ("repo", "a/two")]
     expected = [(*node, "a/one", 4) for node in shared] + [("actor", "cy", "c/own", 2), ("repo", "c/own", "c/own", 2)]
     assert_same_rows(without_broadcasts(collaboration.communities(events)), expected)
+
+
+def test_the_search_for_dependencies_stays_on_the_executors(spark, without_broadcasts):
+    needs = {"a/app": ["a/Lib", None], "a/lib": ["a/core", "a/app"]}
+    snapshots = [
+        dict(snapshot_id=n, repo_name=name, fetched_at=at(), depends_on=needed)
+        for n, (name, needed) in enumerate(needs.items())
+    ]
+    exposed = ecosystem.dependency_exposure(
+        frame_of(spark, "watchlists", [dict(team_id=1, repo_name="a/App", added_at=at())]),
+        frame_of(spark, "repo_snapshots", snapshots),
+        frame_of(spark, "repo_events", [event(type="ReleaseEvent", repo_name="a/core")]),
+    )
+    rows = without_broadcasts(exposed.selectExpr("team_id", "repo_name", "hops", "unix_seconds(last_release_ts) AS ts"))
+    assert_same_rows(rows, [(1, "a/app", 0, None), (1, "a/lib", 1, None), (1, "a/core", 2, int(at().timestamp()))])
+
+
+def test_components_stay_on_the_executors(spark, without_broadcasts):
+    edges = spark.range(7).where("id != 3").selectExpr("id AS u", "id + 1 AS v")
+    leaders = dict(without_broadcasts(connected_components(edges)))
+    assert leaders == {node: leaders[node // 4 * 4] for node in range(8)} and leaders[0] != leaders[4]
+
+
+def test_chains_stay_on_the_executors(spark, without_broadcasts):
+    parents = spark.range(1, 4).selectExpr("id AS node", "id - 1 AS parent")
+    assert_same_rows(without_broadcasts(chain_roots(parents)), [(node, 0, node) for node in range(1, 4)])
+
+
+def test_ranks_stay_on_the_executors(spark, without_broadcasts):
+    ring = spark.range(4).selectExpr("id AS node", "array((id + 1) % 4) AS targets")
+    assert_same_rows(without_broadcasts(page_rank(ring, 2, 0.85)), [(node, 0.25, 1) for node in range(4)])
